@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinherit.functions.text import strip
+from coinherit.parallel.scratch import materialize
 
 # The nine fixed fields of a VCF record, and their titles on the column line.
 FIELDS = (
@@ -21,6 +22,12 @@ FIELDS = (
 )
 FIELD_TITLES = ("#CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO", "FORMAT")
 
+RECORD_SCHEMA = (
+    "file_name string, chrom string, pos bigint, snp_id string, ref_allele string,"
+    " alt_alleles string, qual string, filter_status string, info string, format_keys string,"
+    " calls string"
+)
+
 
 @dataclass(frozen=True)
 class CallSet:
@@ -39,6 +46,9 @@ class CallSet:
     def with_records(self, records: DataFrame) -> "CallSet":
         return replace(self, records=records)
 
+    def materialized(self) -> "CallSet":
+        return self.with_records(materialize(self.records))
+
     def where(self, condition: Column | str) -> "CallSet":
         return self.with_records(self.records.where(condition))
 

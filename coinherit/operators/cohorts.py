@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinherit.callset import CallSet, column_lines, rename_samples
@@ -35,9 +35,18 @@ class Selector:
             return cls("pop", tuple(parse_codes(populations)))
         raise ValueError("no selector: give populations or super-populations")
 
+    @property
+    def options(self) -> dict[str, str]:
+        """The arguments of `parse`, and of the jobs, that give this selector."""
+        return {"populations" if self.level == "pop" else "superpopulations": ",".join(self.codes)}
+
+    @property
+    def condition(self) -> Column:
+        """Whether a panel row's label equals one of the codes exactly."""
+        return F.col(self.level).isin(list(self.codes))
+
     def select(self, panel: DataFrame) -> DataFrame:
-        """The panel rows whose label equals one of the codes exactly."""
-        return panel.where(F.col(self.level).isin(*self.codes))
+        return panel.where(self.condition)
 
 
 def roster(cohort: DataFrame) -> pa.Table:
@@ -45,7 +54,14 @@ def roster(cohort: DataFrame) -> pa.Table:
     samples = cohort.limit(MAX_SAMPLES + 1).toArrow()
     if len(samples) > MAX_SAMPLES:
         raise ValueError(f"a cohort can have at most {MAX_SAMPLES} samples")
-    return samples.sort_by("line_no")
+    return samples.sort_by([("line_no", "ascending"), ("sample_name", "ascending")])
+
+
+def samples_in_files(callset: CallSet) -> DataFrame:
+    """A cohort, without labels, of every sample that any file of `callset` names."""
+    named = r"posexplode(split(sample_names, '\t')) AS (line_no, sample_name)"
+    samples = column_lines(callset.headers).selectExpr(named)
+    return samples.groupBy("sample_name").agg(F.min("line_no").alias("line_no"))
 
 
 def select_chromosomes(records: DataFrame, chromosomes: Iterable[int | str]) -> DataFrame:

@@ -229,7 +229,7 @@ def _longest_first(candidates: DataFrame, max_bp: int) -> DataFrame:
                 near = [(low, high) for low, high in doubtful if low <= end and start <= high]
                 if near:
                     hull = (min(start, near[0][0]), max(end, near[-1][1]))
-                    doubtful = sorted({*doubtful, hull}.difference(near) | {hull})
+                    doubtful = sorted([hull, *(span for span in doubtful if span not in near)])
                 else:
                     insort(taken, (start, end))
                 verdicts.append((*row, not near))

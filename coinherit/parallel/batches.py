@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,12 @@ def ddl(frame: DataFrame, names: Iterable[str]) -> list[str]:
     return [f"{name} {kinds[name]}" for name in names]
 
 
+def local_frame(spark: SparkSession, schema: str, **columns) -> DataFrame:
+    """A small table from local columns, whose size Spark knows when it plans a join."""
+    batch = to_batch(columns, to_arrow_schema(StructType.fromDDL(schema)))
+    return spark.createDataFrame(pa.Table.from_batches([batch]))
+
+
 def _for_arrow(function: BatchFunction, schema: str) -> tuple[Callable, StructType]:
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)

@@ -1,11 +1,8 @@
 """The archive of retired SNP numbers, and the merge table that is made from it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from coinherit.sources.text import Paths, scan_text, write_text_files
-
-HEADER = "old_rsid\tnew_rsid"
+from coinherit.sources.text import Paths, scan_text, write_tsv
 
 
 def _first_two_fields(lines: DataFrame) -> DataFrame:
@@ -32,9 +29,4 @@ def read_merge_table(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def write_merge_table(merges: DataFrame, path: str) -> str:
     """Write `merges`, which is read twice, as one sorted, tab-separated file with a header."""
-    folder, _, name = str(path).rpartition("/")
-    header = merges.sparkSession.sql("SELECT false AS is_row, ? AS line_text", [HEADER])
-    rows = merges.selectExpr("true", r"concat_ws('\t', old_rsid, new_rsid)")
-    lines = header.union(rows).withColumn("file_name", F.lit(name.removesuffix(".gz")))
-    (written,) = write_text_files(lines, folder or ".", ["is_row", "line_text"], name.endswith(".gz"))
-    return written
+    return write_tsv(merges.select("old_rsid", "new_rsid"), path)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from coinherit.functions.genome import chromosome_label
 from coinherit.functions.text import tokens
-from coinherit.parallel.scratch import concurrently, materialize
 from coinherit.sources.text import Paths, read_lines, scan_text, write_text_files
 
 # The columns of a report; its header line spells them in capitals.
@@ -70,17 +69,13 @@ def read_reports(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def write_reports(
     pairs: DataFrame, reports: DataFrame, folder: str, order: tuple[str, ...] = REPORT_COLUMNS
-) -> DataFrame:
+) -> None:
     """Write each `report_name` of `reports` as a tab-separated file of its `pairs`.
 
     A report without pairs is still written, so it too replaces the earlier report of its name.
-    Returns the pairs as they were checkpointed for writing.
+    `pairs` is read twice.
     """
-    pairs, names = concurrently(
-        pairs.sparkSession,
-        lambda: materialize(pairs),
-        lambda: materialize(reports.select("report_name").distinct()),
-    )
+    names = reports.select("report_name").distinct()
     cells = ", ".join(REPORT_COLUMNS[:-1])
     rows = pairs.selectExpr(
         "report_name",

@@ -1,5 +1,6 @@
 """Named text files as tables of lines, and back."""
 
+import logging
 import os
 import re
 from collections import defaultdict
@@ -149,6 +150,28 @@ def write_text_files(
     return list(targets)
 
 
+def write_tsv(rows: DataFrame, path: str) -> str:
+    """Write `rows`, which is read twice, as one sorted, tab-separated file with a header line."""
+    folder, _, name = str(path).rpartition("/")
+    header = rows.sparkSession.sql("SELECT false AS _is_row, ? AS _line", ["\t".join(rows.columns)])
+    cells = ", ".join(f"coalesce(string({column}), '')" for column in rows.columns)
+    body = rows.selectExpr("true AS _is_row", rf"concat_ws('\t', {cells}) AS _line", "struct(*) AS _row")
+    lines = header.unionByName(body, allowMissingColumns=True).withColumns(
+        {"file_name": F.lit(name.removesuffix(".gz")), "line_text": F.col("_line")}
+    )
+    (written,) = write_text_files(lines, folder or ".", ["_is_row", "_row"], name.endswith(".gz"))
+    return written
+
+
+def write_findings(findings: DataFrame, path: str) -> DataFrame:
+    """Write what a job had to refuse or set aside with `write_tsv`, warn of it, and return it."""
+    findings = materialize(findings)
+    written = write_tsv(findings, path)
+    if count := findings.count():
+        logging.getLogger(__name__).warning("%d findings are listed in %s", count, written)
+    return findings
+
+
 def _publish_file(files: FileSystem, parts: list[str], target: str, suffix: str) -> None:
     whole = parts[0]
     if len(parts) > 1:
@@ -162,3 +185,9 @@ def _publish_parts(files: FileSystem, parts: list[str], target: str, suffix: str
         files.write(surplus)
     for number, part in enumerate(parts):
         files.move(part, f"{target}/part-{number:07}{suffix}")
+    files.write(f"{target}/_SUCCESS")
+
+
+def is_complete(files: FileSystem, path: str) -> bool:
+    """Whether `write_text_files` has finished writing the file at `path`."""
+    return files.exists(f"{path}/_SUCCESS" if files.is_folder(path) else path)

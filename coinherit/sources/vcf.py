@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coinherit.callset import FIELDS, CallSet, column_lines, header_lines
 from coinherit.functions.text import chomp, whole_number
 from coinherit.parallel.joins import attach
-from coinherit.parallel.scratch import concurrently, materialize
+from coinherit.parallel.scratch import materialize
 from coinherit.sources.text import Paths, read_lines, write_text_files
 
 # A record_id read from text is its file's number, shifted by this many bits, plus its line number.
@@ -89,28 +89,32 @@ def read_vcf(spark: SparkSession, paths: Paths, tolerant: bool = False) -> CallS
     return parse_vcf(with_record_ids(read_lines(spark, paths)), tolerant)
 
 
+def n_calls() -> Column:
+    """The number of calls that a record holds."""
+    return F.expr(r"coalesce(octet_length(calls) - octet_length(replace(calls, '\t')) + 1L, 0)")
+
+
+def record_line() -> Column:
+    """A record as a line of text."""
+    fields = ", ".join(f"coalesce(string({name}), '.')" for name in FIELDS)
+    return F.expr(rf"concat_ws('\t', {fields}, calls)")
+
+
 def write_vcf(
     callset: CallSet, folder: str, order: Sequence[str] = ("record_id",), compress: bool = False
-) -> CallSet:
+) -> None:
     """Write one VCF per `file_name`: its header lines, then its records with null spelled `.`.
 
-    `order` holds SQL expressions. Earlier files of the same names are replaced. Returns the call
-    set as it was checkpointed for writing, so that further steps need not compute it again.
+    `order` holds SQL expressions. Earlier files of the same names are replaced. The records are
+    read twice.
     """
-    records, headers = concurrently(
-        callset.records.sparkSession,
-        lambda: materialize(callset.records),
-        lambda: materialize(header_lines(callset.headers)),
-    )
-    fields = ", ".join(f"coalesce(string({name}), '.')" for name in FIELDS)
     keys = {f"key_{number}": key for number, key in enumerate(order)}
-    body = records.selectExpr(
+    body = callset.records.withColumn("line_text", record_line()).selectExpr(
         "file_name",
         "true AS is_record",
-        rf"concat_ws('\t', {fields}, calls) AS line_text",
+        "line_text",
         *(f"{key} AS {name}" for name, key in keys.items()),
     )
-    top = headers.selectExpr("file_name", "false AS is_record", "line_text", "line_no")
+    top = header_lines(callset.headers).withColumn("is_record", F.lit(False))
     lines = top.unionByName(body, allowMissingColumns=True)
     write_text_files(lines, folder, ["is_record", "line_no", *keys], compress)
-    return CallSet(records, headers)
