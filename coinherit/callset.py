@@ -4,6 +4,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from coinherit.functions.text import strip
 from coinherit.parallel.scratch import materialize
@@ -34,8 +35,8 @@ class CallSet:
     """The records of any number of VCF files, with the headers that say whose calls they hold.
 
     `records` has `file_name`, `record_id` (unique, ascending within a file), the nine `FIELDS`
-    and `calls`: the sample fields as one tab-separated string, null if there are none. One string
-    per record stays cheap at sample counts that a column, or an array element, per call does not.
+    and `calls`: the sample fields, as an array or as one tab-separated string, null if there are
+    none. The string is far cheaper to shuffle and to hand to Python, so the library only makes those.
 
     `headers` has `file_name`, `line_no` and `line_text`, and may hold other lines of the files too.
     """
@@ -47,33 +48,52 @@ class CallSet:
         return replace(self, records=records)
 
     def materialized(self) -> "CallSet":
-        return self.with_records(materialize(self.records))
+        return self.with_records(materialize(with_call_text(self.records)))
 
     def where(self, condition: Column | str) -> "CallSet":
         return self.with_records(self.records.where(condition))
 
 
-def column_line_candidates(lines: DataFrame) -> DataFrame:
-    return lines.where("startswith(line_text, '#CHROM')").select("file_name", "line_no", "line_text")
+def has_call_arrays(records: DataFrame) -> bool:
+    return isinstance(records.schema["calls"].dataType, ArrayType)
 
 
-def column_lines(lines: DataFrame) -> DataFrame:
-    """Per file, its first `#CHROM` line: `column_line_no`, `n_fields` and `sample_names`.
+def call_text(array: str = "calls", condition: str = "size(calls) > 0") -> str:
+    """The SQL that joins an array of calls into one string, or gives null unless `condition`."""
+    joined = rf"if({condition}, array_join({array}, '\t', '.'), NULL)"
+    # Spark generates an expression that occurs twice as a method of its own. The JVM compiles such
+    # a small loop at once; inlined into the scan, it would run many times slower for seconds.
+    return f"concat({joined}, left({joined}, 0))"
+
+
+def with_call_text(records: DataFrame) -> DataFrame:
+    """The records with their calls as one string."""
+    return records.withColumn("calls", F.expr(call_text())) if has_call_arrays(records) else records
+
+
+def column_line_candidates(lines: DataFrame) -> DataFrame:
+    """Every `#CHROM` line: its `file_name`, `column_line_no`, `n_fields` and `sample_names`.
 
-    `sample_names` is tab-separated like `calls`, and null in a file without samples.
+    `sample_names` is tab-separated like `calls`, and null on a line without samples.
     """
-    first = column_line_candidates(lines).groupBy("file_name").agg(
-        F.min("line_no").alias("column_line_no"),
-        strip(F.min_by("line_text", "line_no")).alias("titles"),
-    )
-    return first.selectExpr(
-        "file_name",
-        "column_line_no",
-        r"size(split(titles, '\t')) AS n_fields",
-        r"get(split(titles, '\t', 10), 9) AS sample_names",
+    return (
+        lines.where("startswith(line_text, '#CHROM')")
+        .withColumn("titles", strip("line_text"))
+        .selectExpr(
+            "file_name",
+            "line_no AS column_line_no",
+            r"size(split(titles, '\t')) AS n_fields",
+            r"get(split(titles, '\t', 10), 9) AS sample_names",
+        )
     )
 
 
+def column_lines(lines: DataFrame) -> DataFrame:
+    """Each file's column line, which is the first of its `column_line_candidates`."""
+    first = F.expr("min(struct(column_line_no, n_fields, sample_names)) AS line")
+    return column_line_candidates(lines).groupBy("file_name").agg(first).selectExpr("file_name", "line.*")
+
+
 def header_lines(lines: DataFrame) -> DataFrame:
     """Each file's column line and the `#` lines before it (`is_meta`), stripped."""
     return (

@@ -34,6 +34,8 @@ def tuples(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
 
 def raw_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """A view of all bytes of a text or binary column, and the offsets at which its values start."""
+    if len(column) == 0:
+        return np.zeros(0, np.uint8), np.zeros(1, np.int32)
     values = contiguous(column).cast(pa.binary())
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)

@@ -143,9 +143,9 @@ class Calls:
 
     def _one_digit_alleles(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """With up to nine ALTs, the first four bytes of a call settle its genotype."""
-        starts = self._starts.take(self._chosen)
+        starts, last = self._starts.take(self._chosen), len(self._bytes) - 1
         first, joint, second, after = (
-            self._bytes[shift:].take(starts, mode="clip") for shift in range(4)
+            self._bytes[min(shift, last) :].take(starts, mode="clip") for shift in range(4)
         )
         haploid = (joint == TAB) | (joint == COLON)
         diploid = ((joint == BAR) | (joint == SLASH)) & ((after == TAB) | (after == COLON))

@@ -6,16 +6,16 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinherit.callset import CallSet, column_line_candidates, column_lines, rename_samples
+from coinherit.callset import CallSet, rename_samples
 from coinherit.functions.arrays import Columns
-from coinherit.functions.calls import NO_COLUMN, Calls, Genotypes
+from coinherit.functions.calls import Calls, Genotypes
 from coinherit.functions.genome import n_alts
 from coinherit.functions.measures import MEASURES, Measure
 from coinherit.operators.cohorts import Selector, roster
+from coinherit.operators.layouts import Layouts, find_columns, read_layouts
 from coinherit.parallel.batches import ddl, map_partitions
 from coinherit.parallel.joins import attach, fits_broadcast
 from coinherit.parallel.scratch import concurrently, materialize
@@ -30,26 +30,20 @@ Chunks = Iterator[tuple[pa.RecordBatch, Calls]]
 class CohortCalls:
     """Records whose calls can be read in the order of a cohort's `samples`.
 
-    Calls are matched to samples by name, through the column line of each record's own file. The
-    column lines are broadcast if they measure small, and are joined to the records otherwise.
+    Calls are matched to samples by name, through the column line of each record's own file.
     """
 
     records: DataFrame
     samples: pa.Table
-    _sample_names: Broadcast | DataFrame
+    _layouts: Layouts
 
     @classmethod
     def bind(cls, callset: CallSet, cohort: DataFrame) -> "CohortCalls":
         """View `callset` through `cohort`, which holds rows of the panel."""
-        spark = cohort.sparkSession
-
-        def names_by_file():
-            names = column_lines(callset.headers).select("file_name", "sample_names")
-            if fits_broadcast(column_line_candidates(callset.headers)):
-                return spark.sparkContext.broadcast(dict(names.collect()))
-            return names
-
-        return cls(callset.records, *concurrently(spark, lambda: roster(cohort), names_by_file))
+        samples, layouts = concurrently(
+            cohort.sparkSession, lambda: roster(cohort), lambda: read_layouts(callset.headers)
+        )
+        return cls(callset.records, samples, layouts)
 
     @property
     def names(self) -> pa.Array:
@@ -90,20 +84,15 @@ class CohortCalls:
         self, function: Callable[[Chunks], Iterable[Columns]], schema: str, carry: Sequence[str] = ()
     ) -> DataFrame:
         """Apply `function` to each partition's chunks: the `carry` columns, and the `Calls`."""
-        records, shared, samples = self.records, self._sample_names, self.names
-        if isinstance(shared, DataFrame):
-            records, shared = attach(records, shared, ["file_name"], "pos", "left"), None
-        layout = "sample_names" if shared is None else "file_name"
-        rows = records.select(
-            *carry, F.expr(f"{layout} AS _layout"), F.expr("calls AS _calls"), n_alts().alias("_n_alts")
-        )
+        samples = self.names
+        records, names_of = self._layouts.attach(self.records, samples)
+        rows = records.withColumn("_n_alts", n_alts()).selectExpr(*carry, "_layout", "_calls", "_n_alts")
 
         def chunks(batches) -> Chunks:
             for chunk in rechunk(batches, len(samples)):
                 layouts = chunk["_layout"].dictionary_encode("encode")
-                names = layouts.dictionary.to_pylist()
-                names = names if shared is None else map(shared.value.get, names)
-                columns = np.stack([_find_columns(samples, line) for line in names])
+                in_files = map(names_of, layouts.dictionary.to_pylist())
+                columns = np.stack([find_columns(samples, names) for names in in_files])
                 if len(columns) > 1:
                     columns = columns[layouts.indices.to_numpy()]
                 yield chunk, Calls(chunk["_calls"], chunk["_n_alts"].to_numpy(), columns)
@@ -174,13 +163,11 @@ class CohortCalls:
 
     def _plan(self, columns: Sequence[str], custom: Mapping[str, Measure]):
         measures = {name: MEASURES[name] for name in columns if name in MEASURES} | custom
-        plain = [name for name in columns if name not in measures]
+        carry = [name for name in columns if name not in measures and name != "calls"]
         kinds = [f"{name} {measure.kind}" for name, measure in measures.items()]
-        return (
-            [name for name in plain if name != "calls"],
-            {name: measure.of for name, measure in measures.items()},
-            ", ".join(ddl(self.records, plain) + kinds),
-        )
+        kinds += ["calls string"] if "calls" in columns else []
+        functions = {name: measure.of for name, measure in measures.items()}
+        return carry, functions, ", ".join(ddl(self.records, carry) + kinds)
 
 
 def rechunk(batches: Iterable[pa.RecordBatch], n_samples: int = 0) -> Iterator[pa.RecordBatch]:
@@ -190,12 +177,6 @@ def rechunk(batches: Iterable[pa.RecordBatch], n_samples: int = 0) -> Iterator[p
         yield from (batch.slice(start, step) for start in range(0, len(batch), step))
 
 
-def _find_columns(samples: pa.Array, sample_names: str | None) -> np.ndarray:
-    """Each sample's first column among a file's tab-separated `sample_names`."""
-    in_file = pa.array([] if sample_names is None else sample_names.split("\t"), pa.string())
-    return pc.index_in(samples, in_file).fill_null(NO_COLUMN).to_numpy()
-
-
 def tally_schema(names: Sequence[str]) -> str:
     return ", ".join(["sample_name string", *(f"{name} bigint" for name in names)])
 

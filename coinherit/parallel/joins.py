@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 64 * 2**20
 SALTS = 32
 
+_FIELD_BYTES = 16
+
 
 def row_bytes(frame: DataFrame) -> Column:
     """The size of a row of `frame`, whose columns are scalars or arrays of binary values."""
-    sizes = [f"{16 * len(frame.columns)}L"]
+    sizes = [f"{_FIELD_BYTES * len(frame.columns)}L"]
     for name, kind in frame.dtypes:
         if kind in ("string", "binary"):
             sizes.append(f"coalesce(octet_length({name}), 0)")
@@ -22,8 +24,10 @@ def row_bytes(frame: DataFrame) -> Column:
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure `frame` and tell whether every executor can hold a copy."""
-    (size,) = frame.agg(F.sum(row_bytes(frame))).first()
-    return (size or 0) <= BROADCAST_BYTES
+    # So many rows are too large whatever they hold, which ends the measurement early.
+    too_many = BROADCAST_BYTES // (_FIELD_BYTES * len(frame.columns)) + 1
+    sizes = frame.select(row_bytes(frame)).limit(too_many).toArrow()
+    return sizes[0].to_numpy().sum() <= BROADCAST_BYTES
 
 
 def attach(

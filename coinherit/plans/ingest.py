@@ -1,19 +1,20 @@
-"""Loading VCF files into a Parquet store, once each."""
+"""Checking VCF files, and loading them into a Parquet store once each."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinherit.callset import RECORD_SCHEMA, CallSet, column_lines, header_lines
+from coinherit.operators.deliveries import validate_lines
 from coinherit.parallel.batches import local_frame
 from coinherit.parallel.joins import first_per_key
 from coinherit.parallel.scratch import concurrently, materialize
 from coinherit.session import tune
 from coinherit.sources.store import Store, Table
-from coinherit.sources.text import Paths, list_files, literal_path, read_lines
+from coinherit.sources.text import Paths, list_files, literal_path, read_lines, write_findings
 from coinherit.sources.vcf import check_lines, rejected_lines, sound_records, with_record_ids
 
 TABLES = {
-    "records": Table(f"record_id bigint, line_no bigint, {RECORD_SCHEMA}", partition="chrom"),
+    "records": Table(f"record_id bigint, line_no bigint, pos_text string, {RECORD_SCHEMA}", "chrom"),
     "headers": Table("file_name string, line_no bigint, line_text string"),
     "samples": Table("file_name string, sample_idx int, sample_name string"),
     "quarantine": Table("file_name string, line_no bigint, reason string, line_text string"),
@@ -34,6 +35,22 @@ def read_ingested(spark: SparkSession, folder: str) -> CallSet:
     return CallSet(store.read("records"), store.read("headers"))
 
 
+def validate_vcf(spark: SparkSession, paths: Paths | DataFrame, output: str) -> DataFrame:
+    """Check VCF files, or their lines, without loading them, and return a row per faulty line.
+
+    The folder `output` gets `quarantine.tsv`, with the reason and text of each rejected line, and
+    `warnings.tsv`.
+    """
+    faults = validate_lines(paths if isinstance(paths, DataFrame) else read_lines(tune(spark), paths))
+    rejected, warnings = faults.where("rejected"), faults.where("NOT rejected").drop("line_text")
+    written = concurrently(
+        spark,
+        lambda: write_findings(rejected, f"{output}/quarantine.tsv").drop("line_text"),
+        lambda: write_findings(warnings, f"{output}/warnings.tsv"),
+    )
+    return written[0].union(written[1])
+
+
 def ingest_vcf(spark: SparkSession, paths: Paths, folder: str) -> DataFrame:
     """Load the plain or gzipped VCF files at `paths` that the store at `folder` does not have yet.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinherit.callset import CallSet, column_lines
+from coinherit.callset import CallSet, column_lines, with_call_text
 from coinherit.operators.cohorts import Selector, name_by_position
 from coinherit.operators.genotypes import subset_samples
 from coinherit.operators.identifiers import merge_table, update_ids, update_report_ids
@@ -71,7 +71,7 @@ def update_identifiers(spark: SparkSession, merges: Rows, variants: Variants, ou
     require(merges=merges, variants=variants, output=output)
     merges = open_merges(spark, merges)
     callset = open_variants(spark, variants, tolerant=True, all_headed=True)
-    updated = callset.with_records(update_ids(callset.records, merges))
+    updated = callset.with_records(update_ids(with_call_text(callset.records), merges))
     write_vcf(updated.materialized(), output, order=("record_id", "snp_id"))
     return updated
 

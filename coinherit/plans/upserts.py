@@ -66,8 +66,9 @@ class SiteStore:
         known = self.read().selectExpr(*SITE, "'updated' AS outcome")
         outcomes = records.select(*SITE).distinct().join(known, list(SITE), "left")
         self._merge(records.selectExpr("*", "bigint(NULL) AS record_id"))
-        merged = self.read().join(outcomes.fillna("inserted", ["outcome"]), list(SITE), "left")
-        return merged.fillna("kept", ["outcome"])
+        sites = self.read()
+        merged = sites.join(outcomes.fillna("inserted", ["outcome"]), list(SITE), "left")
+        return merged.selectExpr(*sites.columns, "coalesce(outcome, 'kept') AS outcome")
 
     def _merge(self, records: DataFrame) -> None:
         delivered_in = F.expr("nvl2(fetched_at, file_name, NULL)")

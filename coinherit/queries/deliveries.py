@@ -7,6 +7,7 @@ from coinherit.operators import deliveries
 from coinherit.operators.cohorts import Selector
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.parallel.scratch import concurrently
+from coinherit.plans.ingest import validate_vcf
 from coinherit.plans.upserts import ReportStore, SiteStore
 from coinherit.queries import sql
 from coinherit.queries.defaults import EUROPEANS, output_folder
@@ -26,10 +27,8 @@ QUALIFY bool_and(starts_with(lines.line_text, '#')) OVER so_far"""
 
 
 def vcf_validate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """What is wrong with each faulty delivered line. Rejected lines go to `output`/quarantine."""
-    faults = deliveries.validate_lines(Study(spark, folder).table("vcf_lines"))
-    faults.where("rejected").drop("rejected").write.parquet(f"{output_folder(spark, output)}/quarantine")
-    return faults.drop("line_text")
+    """What is wrong with each faulty delivered line. Rejected lines are quarantined in `output`."""
+    return validate_vcf(spark, Study(spark, folder).table("vcf_lines"), output_folder(spark, output))
 
 
 VCF_VALIDATE_SQL = f"""

@@ -12,7 +12,7 @@ from coinherit.queries.defaults import EUROPEANS, HAN_CHINESE, output_folder
 from coinherit.streaming.ld import GrowingReport, ListAnswers
 from coinherit.streaming.records import FilterAndUpdate, LineIngest
 from coinherit.streaming.tables import BestProxies, CurrentMerges
-from coinherit.study import Study, as_records
+from coinherit.study import Study
 
 _PAIR = ("record_a", "record_b", "snp_a", "snp_b", "r2")
 
@@ -37,7 +37,7 @@ def stream_filter_and_update(
     """Keep a cohort's calls and update IDs as records arrive."""
     study, output = Study(spark, folder), output_folder(spark, output)
     job = FilterAndUpdate(spark, output, study.callset.headers, cohort.select(study.panel), study.merges)
-    records = job.catch_up(as_records(study.stream("variants")))
+    records = job.catch_up(study.stream("variants"))
     return records.select("record_id", "chrom", "pos", "snp_id", "calls").fillna("", ["calls"])
 
 
@@ -53,7 +53,7 @@ def stream_population_ld(
     """Grow the LD report while records are still arriving."""
     study, output = Study(spark, folder), output_folder(spark, output)
     job = GrowingReport(spark, output, study.callset.headers, cohort.select(study.panel), study.listed)
-    return job.catch_up(as_records(study.stream("variants"))).select(*_PAIR)
+    return job.catch_up(study.stream("variants")).select(*_PAIR)
 
 
 STREAM_POPULATION_LD_SQL = f"""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinherit.callset import FIELDS, CallSet, column_lines, header_lines
+from coinherit.callset import FIELDS, CallSet, column_lines, header_lines, with_call_text
 from coinherit.functions.text import chomp, whole_number
 from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import materialize
@@ -30,7 +30,9 @@ def _split_fields(lines: DataFrame) -> DataFrame:
 
 
 def _name_fields(pos: Column) -> dict[str, Column]:
-    return {name: F.expr(f"get(fields, {place})") for place, name in enumerate(FIELDS)} | {"pos": pos}
+    """The fields by name. POS is there twice: as the number `pos` and verbatim as `pos_text`."""
+    named = {name: F.expr(f"get(fields, {place})") for place, name in enumerate(FIELDS)}
+    return named | {"pos": pos, "pos_text": named["pos"]}
 
 
 def check_lines(lines: DataFrame, columns: DataFrame) -> DataFrame:
@@ -94,9 +96,10 @@ def n_calls() -> Column:
     return F.expr(r"coalesce(octet_length(calls) - octet_length(replace(calls, '\t')) + 1L, 0)")
 
 
-def record_line() -> Column:
-    """A record as a line of text."""
-    fields = ", ".join(f"coalesce(string({name}), '.')" for name in FIELDS)
+def record_line(records: DataFrame) -> Column:
+    """A row of `records` as a line of text."""
+    pos = "pos_text" if "pos_text" in records.columns else "string(pos)"
+    fields = ", ".join(pos if name == "pos" else f"coalesce({name}, '.')" for name in FIELDS)
     return F.expr(rf"concat_ws('\t', {fields}, calls)")
 
 
@@ -109,7 +112,8 @@ def write_vcf(
     read twice.
     """
     keys = {f"key_{number}": key for number, key in enumerate(order)}
-    body = callset.records.withColumn("line_text", record_line()).selectExpr(
+    records = with_call_text(callset.records)
+    body = records.withColumn("line_text", record_line(records)).selectExpr(
         "file_name",
         "true AS is_record",
         "line_text",

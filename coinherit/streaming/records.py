@@ -83,7 +83,7 @@ def _lines_to_reread(store: Store, files: DataFrame, former: DataFrame) -> DataF
     lines = _read_by(store.read("quarantine"), former).select(*_LINE)
     if not former.join(files, "file_name").isEmpty():
         records = _read_by(store.read("records"), former)
-        lines = lines.union(records.select("file_name", "line_no", record_line()))
+        lines = lines.union(records.select("file_name", "line_no", record_line(records)))
     return lines.join(files, "file_name", "left_semi")
 
 

@@ -3,7 +3,6 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coinherit.callset import CallSet
 from coinherit.operators.cohorts import Selector
@@ -37,12 +36,6 @@ SCHEMAS = {
 }
 
 
-def as_records(variants: DataFrame) -> DataFrame:
-    """Rows of the `variants` table in the form that a `CallSet` holds."""
-    joined = r"if(size(calls) > 0, array_join(calls, '\t', '.'), NULL)"
-    return variants.withColumn("calls", F.expr(joined))
-
-
 class Study:
     """The tables `<folder>/<name>.parquet`, each one file or a folder of files; see `SCHEMAS`."""
 
@@ -66,7 +59,7 @@ class Study:
     @cached_property
     def callset(self) -> CallSet:
         """The loaded variants."""
-        return CallSet(as_records(self.table("variants")), self.table("vcf_headers"))
+        return CallSet(self.table("variants"), self.table("vcf_headers"))
 
     @cached_property
     def delivery(self) -> CallSet:
