@@ -15,14 +15,15 @@ class FileSystem:
         self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
-        if self._fs.getUri().getScheme() == "file":
+        self._is_local = self._fs.getUri().getScheme() == "file"
+        if self._is_local:
             # The checksumming wrapper cannot concatenate, and litters folders with .crc files.
             self._fs = self._fs.getRawFileSystem()
 
     def glob(self, pattern: str) -> list[str]:
         """Paths that match `pattern`, sorted."""
-        found = self._fs.globStatus(self._path(pattern)) or []
-        return sorted(status.getPath().toString() for status in found)
+        found = self._hadoop.FileUtil.stat2Paths(self._fs.globStatus(self._path(pattern)))
+        return sorted(path.toString() for path in found or [])
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -30,6 +31,9 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._fs.isDirectory(self._path(path))
 
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
     def read(self, path: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._path(path))
@@ -49,10 +53,11 @@ class FileSystem:
     def move(self, source: str, target: str) -> None:
         """Rename the file `source`, replacing an earlier file `target` in one step."""
         old, new = self._path(source), self._path(target)
-        self._fs.mkdirs(new.getParent())
-        if not self._fs.rename(old, new):
+        if not self._is_local and self._fs.exists(new):
             rename = self._hadoop.Options.Rename
             self._hadoop.FileUtil.rename(self._fs, old, new, self._array(rename, [rename.OVERWRITE]))
+        elif not self._fs.rename(old, new):
+            raise OSError(f"cannot move {source} to {target}")
 
     def can_concatenate(self, folder: str) -> bool:
         return self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
@@ -65,7 +70,7 @@ class FileSystem:
     def temporary_folder(self, parent: str, label: str) -> str:
         """Make a new folder in `parent` that is removed when the application ends."""
         folder = f"{parent}/{label}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
+        self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
         return folder
 

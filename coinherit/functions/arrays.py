@@ -62,8 +62,11 @@ def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 def pack(values: np.ndarray) -> pa.Array:
     """Rows of 0, 1, 2 and `MISSING` at two bits per value, the form in which they are shuffled."""
-    stored = (values + 1).view(np.uint8)
-    return from_rows(np.hstack([np.packbits(stored & 1, axis=1), np.packbits(stored & 2, axis=1)]))
+    (n_rows, width), stored = values.shape, np.ascontiguousarray(values + 1).view(np.uint8)
+    n_bytes = -(-width // 8)
+    planes = np.zeros((n_rows, 2, 8 * n_bytes), np.uint8)
+    planes[:, 0, :width], planes[:, 1, :width] = stored & 1, stored & 2
+    return from_rows(np.packbits(planes).reshape(n_rows, 2 * n_bytes))
 
 
 def unpack(column: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
@@ -76,6 +79,11 @@ def unpack(column: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.n
     return (low + high + high - 1)[:, :width]
 
 
+def marked_cells(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns at which a matrix is true; several times faster than `np.nonzero`."""
+    return np.divmod(np.flatnonzero(marks), marks.shape[1])
+
+
 def ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
     """The quotient, or 0 where the denominator is 0."""
     shape = np.broadcast_shapes(np.shape(numerator), np.shape(denominator))

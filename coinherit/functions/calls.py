@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from coinherit.functions.arrays import MISSING, from_bytes, raw_bytes
+from coinherit.functions.arrays import MISSING, from_bytes, marked_cells, raw_bytes
 
 # A column number beyond the end of every record, which therefore reads as the call `.`.
 NO_COLUMN = np.iinfo(np.int32).max
@@ -39,8 +39,11 @@ class Genotypes:
 
     def of_samples(self, samples: np.ndarray) -> "Genotypes":
         """The genotypes of a smaller cohort, which tracks its own ALTs."""
-        grids = (self.first, self.second, self.diploid, self.phased)
-        return type(self)(*(grid.take(samples, axis=1) for grid in grids), self.n_alts)
+        return type(self)(*(grid[samples].T for grid in self._by_sample), self.n_alts)
+
+    @cached_property
+    def _by_sample(self) -> list[np.ndarray]:
+        return [grid.T.copy() for grid in (self.first, self.second, self.diploid, self.phased)]
 
     @cached_property
     def called(self) -> np.ndarray:
@@ -51,24 +54,34 @@ class Genotypes:
         """The number of alleles in each genotype: 0, 1 or 2."""
         return self.called.view(np.int8) + self.diploid
 
-    def copies(self, allele: np.ndarray | int, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+    def copies(self, allele: np.ndarray | int) -> np.ndarray:
         """The copies of `allele` in each genotype."""
-        in_second = (self.second[rows] == allele) & self.diploid[rows]
-        return (self.first[rows] == allele).view(np.int8) + in_second
+        return (self.first == allele).view(np.int8) + ((self.second == allele) & self.diploid)
 
     @cached_property
     def alt_counts(self) -> np.ndarray:
         """The copies of ALT 1, 2, ... per record, padded with zeros."""
-        counts = np.zeros((len(self.n_alts), self.n_alts.max()), np.int64)
-        for alt in range(1, counts.shape[1] + 1):
-            rows = np.flatnonzero(self.n_alts >= alt)
-            counts[rows, alt - 1] = self.copies(alt, rows).sum(axis=1, dtype=np.int32)
+        rows, of_several = self._counts_of_several_alts
+        counts = np.zeros((len(self.n_alts), of_several.shape[1]), np.int64)
+        counts[:, 0] = self.copies(1).sum(axis=1, dtype=np.int32)
+        counts[rows] = of_several
         return counts
 
+    @cached_property
+    def _counts_of_several_alts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The few records with more than one ALT, and their `alt_counts`."""
+        rows, width = np.flatnonzero(self.n_alts > 1), self.n_alts.max() + 1
+        alleles = np.maximum(np.hstack([self.first[rows], self.second[rows] * self.diploid[rows]]), 0)
+        cells = alleles + width * np.arange(len(rows))[:, None]
+        return rows, np.bincount(cells.ravel(), minlength=width * len(rows)).reshape(-1, width)[:, 1:]
+
     @cached_property
     def tracked_alt(self) -> np.ndarray:
         """The ALT that LD follows, as a column: the most frequent, ties to the lowest number."""
-        return (self.alt_counts.argmax(axis=1, keepdims=True) + 1).astype(self.first.dtype)
+        rows, counts = self._counts_of_several_alts
+        tracked = np.ones((len(self.n_alts), 1), self.first.dtype)
+        tracked[rows, 0] = counts.argmax(axis=1) + 1
+        return tracked
 
     @cached_property
     def dosages(self) -> np.ndarray:
@@ -116,11 +129,11 @@ class Calls:
         if n_samples == 0:
             return pa.nulls(n_records, pa.binary())
         data, offsets = raw_bytes(self._with_tabs(self._chosen))
-        return without_last_byte(from_bytes(data, np.diff(offsets[::n_samples])))
+        return pc.binary_slice(from_bytes(data, np.diff(offsets[::n_samples])), 0, -1)
 
     def has_bad_call(self) -> np.ndarray:
         """Whether a record has a genotype that is neither called nor marked missing by a dot."""
-        rows, samples = np.nonzero(~self.genotypes.called)
+        rows, samples = marked_cells(~self.genotypes.called)
         dotted = pc.match_substring_regex(self._with_tabs(self._chosen[rows, samples]), r"^[^:]*\.")
         bad_rows = rows[~dotted.to_numpy(zero_copy_only=False)]
         return np.bincount(bad_rows, minlength=len(self._chosen)) > 0
@@ -173,7 +186,3 @@ class Calls:
         buffers = [None, pa.py_buffer(self._starts), pa.py_buffer(self._bytes)]
         every_call = pa.Array.from_buffers(pa.large_binary(), len(self._starts) - 1, buffers)
         return every_call.take(calls.ravel())
-
-
-def without_last_byte(values: pa.Array) -> pa.Array:
-    return pc.binary_slice(values, 0, -1)

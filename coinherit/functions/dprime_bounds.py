@@ -3,9 +3,11 @@
 import numpy as np
 
 # The likelihood is evaluated at D' = 0, 0.01, ..., 1, and this share is cut from each of its tails.
-_GRID = np.linspace(0, 1, 101, dtype=np.float32)
+_GRID = np.linspace(0, 1, 101, dtype=np.float32)[:, None]
 _TAIL = 0.05
-_PAIRS_PER_STEP = 512
+
+_RUNNING_SUM = np.tri(len(_GRID), dtype=np.float32)
+_PAIRS_PER_STEP = 1024
 
 
 def dprime_bounds(
@@ -16,7 +18,7 @@ def dprime_bounds(
     Only a sample that is heterozygous at both records leaves its two haplotypes in doubt; it
     enters the likelihood with both of its possible phases.
     """
-    sums = np.stack([n, sum_a, sum_b, sum_ab, n_double_het]).astype(np.float32)[:, :, None]
+    sums = np.stack([n, sum_a, sum_b, sum_ab, n_double_het]).astype(np.float32)
     steps = range(0, max(len(n), 1), _PAIRS_PER_STEP)
     lower, upper = np.hstack([_bounds(*sums[:, start : start + _PAIRS_PER_STEP]) for start in steps])
     return lower, upper
@@ -39,5 +41,5 @@ def _bounds(n, sum_a, sum_b, sum_ab, doubtful) -> np.ndarray:
         + n_neither * np.log(neither)
         + doubtful * np.log(both * neither + only_a * only_b)
     )
-    mass = np.exp(np.maximum(logs - logs.max(axis=1, keepdims=True), -50)).cumsum(axis=1)
-    return np.stack([(mass < share * mass[:, -1:]).sum(axis=1) for share in (_TAIL, 1 - _TAIL)])
+    mass = _RUNNING_SUM @ np.exp(np.maximum(logs - logs.max(axis=0), -50))
+    return np.stack([(mass < share * mass[-1]).sum(axis=0, dtype=np.int8) for share in (_TAIL, 1 - _TAIL)])

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinherit.functions.arrays import Columns, centre, ratio, unit_rows, unpack
+from coinherit.functions.arrays import Columns, centre, marked_cells, ratio, unit_rows, unpack
 from coinherit.functions.correlation import Scores
 from coinherit.functions.genome import is_autosomal
 from coinherit.operators.genotypes import CohortCalls
@@ -164,7 +164,7 @@ def long_range_pairs(
         a, b = unpack(tile.a["dosages"]), unpack(tile.b["dosages"])
         rough = unit_rows(centre(a)[0]) @ unit_rows(centre(b)[0]).T
         keep = tile.paired & (np.abs(rough) >= SCREEN_R * min_r2)
-        rows, columns = np.nonzero(keep)
+        rows, columns = marked_cells(keep)
         scores = Scores(a[rows], b[columns], aligned=True)
         keep[rows, columns] = reached = scores.reaches(min_r2)
         return pair_columns(tile, keep, carry) | {"r2": scores.r2[reached]}

@@ -1,14 +1,23 @@
 """Renewing SNP identifiers that the catalogue has retired, and auditing the effect."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinherit.functions.genome import SITE, rsid
+from coinherit.parallel.batches import map_partitions
 from coinherit.parallel.scratch import materialize
 
 # Each pass of `resolve_merges` follows this many links, so it multiplies their reach by four.
 _LINKS_PER_PASS = 3
 
+# Once no more than this many long walks are left, one task finishes them without further passes.
+LAST_WALKS = 200_000
+
 
 def merge_table(archive: DataFrame) -> DataFrame:
     """`old_rsid` and `new_rsid` for each archive row with both numbers. Nothing else is cleaned."""
@@ -50,13 +59,16 @@ def resolve_merges(merges: DataFrame) -> DataFrame:
             "old_rsid", "new_rsid AS reached", "1L AS hops", "new_rsid IS NULL AS ended"
         )
     )
-    n_before, n_walking = None, links.where("NOT ended").count()
-    while n_walking not in (0, n_before):
+    n_before, n_walking = None, math.inf
+    while n_walking != n_before:
         walks = links.where("NOT ended")
         for _ in range(_LINKS_PER_PASS):
             walks = _follow(walks, links)
         links = materialize(links.where("ended").union(walks))
         n_before, n_walking = n_walking, links.where("NOT ended").count()
+        if n_walking <= LAST_WALKS:
+            links = materialize(links.where("ended").union(_finish_walks(links)))
+            break
     return links.selectExpr(
         "old_rsid",
         "CASE WHEN NOT ended THEN 'cycle' WHEN reached IS NULL THEN 'conflict' ELSE 'resolved' END"
@@ -78,6 +90,29 @@ def _follow(walks: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _finish_walks(links: DataFrame) -> DataFrame:
+    """Finish the walks that have not ended, given them and the ended links that they lead to."""
+    walks = links.where("NOT ended")
+    ends = links.where("ended").join(walks.selectExpr("reached AS old_rsid"), "old_rsid", "left_semi")
+
+    def finish(batches):
+        if not (batches := list(batches)):
+            return
+        rows = pa.concat_batches(batches)
+        own = np.arange(len(rows))
+        onward = pc.index_in(rows["reached"], rows["old_rsid"]).fill_null(-1).to_numpy()
+        is_last, hops = onward < 0, rows["hops"].to_numpy()
+        last, to_last = np.where(is_last, own, onward), hops * ~is_last
+        for _ in range(len(rows).bit_length()):
+            last, to_last = last[last], to_last + to_last[last]
+        walked = {"reached": rows["reached"].take(last), "hops": to_last + hops[last], "ended": is_last[last]}
+        mine = np.flatnonzero(pc.invert(rows["ended"]))
+        yield {name: values.take(mine) for name, values in (walked | {"old_rsid": rows["old_rsid"]}).items()}
+
+    schema = "old_rsid string, reached string, hops bigint, ended boolean"
+    return map_partitions(walks.union(ends).repartition(1), finish, schema)
+
+
 def update_to_newest(rows: DataFrame, resolved: DataFrame, spread_by: str = "pos") -> DataFrame:
     """Bring each `snp_id` to the end of its chain in `resolve_merges`; no row is multiplied.
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from coinherit.functions.arrays import MISSING, Columns, centre, pack, ratio, unit_rows, unpack
+from coinherit.functions.arrays import MISSING, Columns, centre, marked_cells, pack, ratio, unit_rows, unpack
 from coinherit.functions.calls import keep_known
 from coinherit.functions.genome import is_autosomal
 from coinherit.functions.measures import Measure
@@ -130,5 +130,5 @@ def _fit_weights(
 
 
 def _cells(records: pa.RecordBatch, targets: np.ndarray, samples: pa.Array, marked: np.ndarray):
-    rows, columns = np.nonzero(marked)
+    rows, columns = marked_cells(marked)
     return {"record_id": records["record_id"].take(targets[rows]), "sample_name": samples.take(columns)}

@@ -28,9 +28,11 @@ NamesOf = Callable[[str | None], str | None]
 
 # Joining an array of calls costs more than all later steps together, and Spark prunes columns but
 # not array elements. So if a cohort lies within a few slices that make up a small enough share of
-# the most usual layout, only those slices are joined.
+# the most usual layout, only those slices are joined. On small inputs that would not repay the
+# longer planning.
 MAX_SLICES = 12
 MAX_SLICED_SHARE = 0.5
+MIN_SLICED_BYTES = 100 * 2**20
 
 
 class BroadcastLayouts:
@@ -43,22 +45,26 @@ class BroadcastLayouts:
 
     def attach(self, records: DataFrame, samples: pa.Array) -> tuple[DataFrame, NamesOf]:
         shared = self._shared
-        usual = mode(self._by_file.values() or [None])
-        runs = _runs(find_columns(samples, usual))
-        names = usual.split("\t") if runs else []
-        kept = [name for start, stop in runs for name in names[start:stop]]
-        if not has_call_arrays(records) or len(kept) >= MAX_SLICED_SHARE * len(names):
-            texts = with_call_text(records).selectExpr("*", "file_name AS _layout", "calls AS _calls")
-            return texts, lambda file_name: shared.value.get(file_name)
+        if has_call_arrays(records) and _estimated_bytes(records) >= MIN_SLICED_BYTES:
+            usual = mode(self._by_file.values() or [None])
+            runs = _runs(find_columns(samples, usual))
+            if runs and sum(map(len, runs)) <= MAX_SLICED_SHARE * usual.count("\t"):
+                return self._attach_slices(records, usual, runs)
+        texts = with_call_text(records).selectExpr("*", "file_name AS _layout", "calls AS _calls")
+        return texts, lambda file_name: shared.value.get(file_name)
+
+    def _attach_slices(self, records: DataFrame, usual: str, runs: list[range]) -> tuple[DataFrame, NamesOf]:
+        shared, names = self._shared, usual.split("\t")
+        sliced = "\t".join(names[column] for run in runs for column in run)
 
         def names_of(file_name: str) -> str | None:
             layout = shared.value.get(file_name)
-            return "\t".join(kept) if layout == usual else layout
+            return sliced if layout == usual else layout
 
         usual_files = [file_name for file_name, layout in self._by_file.items() if layout == usual]
         pieces = [call_text(condition="NOT _usual AND size(calls) > 0")] + [
-            call_text(f"slice(calls, {start + 1}, {stop - start})", f"_usual AND size(calls) > {start}")
-            for start, stop in runs
+            call_text(f"slice(calls, {run.start + 1}, {len(run)})", f"_usual AND size(calls) > {run.start}")
+            for run in runs
         ]
         texts = records.withColumn("_usual", F.col("file_name").isin(usual_files)).selectExpr(
             "*", "file_name AS _layout", rf"concat_ws('\t', {', '.join(pieces)}, '.') AS _calls"
@@ -91,10 +97,14 @@ def find_columns(samples: pa.Array, layout: str | None) -> np.ndarray:
     return pc.index_in(samples, in_file).fill_null(NO_COLUMN).to_numpy()
 
 
-def _runs(columns: np.ndarray) -> list[tuple[int, int]]:
+def _estimated_bytes(records: DataFrame) -> int:
+    return 0 if records.isStreaming else int(records._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
+def _runs(columns: np.ndarray) -> list[range]:
     """At most `MAX_SLICES` ascending ranges that cover `columns` and leave out the widest gaps."""
     columns = np.unique(columns[columns != NO_COLUMN])
     gaps = np.diff(columns)
     widest = np.argsort(-gaps, kind="stable")[: MAX_SLICES - 1]
     runs = np.split(columns, np.sort(widest[gaps[widest] > 2]) + 1)
-    return [(int(run[0]), int(run[-1]) + 1) for run in runs if len(run)]
+    return [range(run[0], run[-1] + 1) for run in runs if len(run)]

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinherit.functions.arrays import Columns, unpack
+from coinherit.functions.arrays import Columns, marked_cells, unpack
 from coinherit.functions.correlation import Scores
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.identifiers import update_ids, update_to_newest
@@ -48,7 +48,7 @@ def pair_columns(tile: Tile, keep: np.ndarray, carry: Sequence[str]) -> Columns:
     """The `carry` columns of both records, for each cell of the tile that `keep` marks."""
     return {
         side_name(name, side): rows[name].take(places)
-        for side, rows, places in zip("ab", (tile.a, tile.b), np.nonzero(keep))
+        for side, rows, places in zip("ab", (tile.a, tile.b), marked_cells(keep))
         for name in carry
     }
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinherit.functions.arrays import Columns
+from coinherit.functions.arrays import Columns, marked_cells
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.ld import (
     LOCATION,
@@ -89,7 +89,7 @@ def linked_groups(calls: CohortCalls, min_r2: float = STRONG_R2, window_bp: int
         """One link per record instead of one per linked pair, which connects the same records."""
         both = pa.concat_batches([tile.a, tile.b])
         nodes, first_row, numbers = np.unique(both["record_id"], True, True)
-        a, b = np.nonzero(tile.paired & tile.scores().reaches(min_r2))
+        a, b = marked_cells(tile.paired & tile.scores().reaches(min_r2))
         roots = nodes[lowest_connected(len(nodes), numbers[a], numbers[len(tile.a) + b])]
         linked = both.take(first_row[roots != nodes])
         return {

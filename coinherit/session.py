@@ -10,6 +10,7 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 

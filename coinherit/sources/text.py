@@ -181,6 +181,7 @@ def _publish_file(files: FileSystem, parts: list[str], target: str, suffix: str)
 
 
 def _publish_parts(files: FileSystem, parts: list[str], target: str, suffix: str) -> None:
+    files.make_folder(target)
     for surplus in files.glob(f"{target}/part-*")[len(parts) :]:
         files.write(surplus)
     for number, part in enumerate(parts):

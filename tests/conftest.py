@@ -3,7 +3,15 @@ from pathlib import Path
 
 import pytest
 
-from coinherit.operators import ancestry, genome_wide, genotypes, haplotypes, populations, relatedness
+from coinherit.operators import (
+    ancestry,
+    genome_wide,
+    genotypes,
+    haplotypes,
+    identifiers,
+    populations,
+    relatedness,
+)
 from coinherit.parallel import graphs, joins, running, tiles
 from coinherit.session import build_session
 from tests.made_up import make_tables, write_study
@@ -18,6 +26,7 @@ _TINY_LIMITS = [
     (running, "SLICE_WIDTH", 16),
     (genotypes, "CHUNK_BYTES", 5000),
     (haplotypes, "WINDOWS_PER_CONTEST", 5),
+    (identifiers, "LAST_WALKS", 0),
     (populations, "REQUESTS_PER_PASS", 4),
     (relatedness, "SAMPLES_PER_BLOCK", 11),
     (genome_wide, "BUCKET_RECORDS", 16),

@@ -87,13 +87,13 @@ def test_scores_ignore_allele_coding_sample_order_and_layout(values):
 @pytest.mark.parametrize("copies", [1, 511, 513, 99_991])
 @pytest.mark.parametrize(
     ("a", "b", "threshold"),
-    [([0, 1, 1, 2], [0, 0, 1, 1], 0.5), ([0, 0, 0, 0, 1, 1], [0, 0, 0, 1, 2, 2], 49 / 58), ([0, 1, 2], [2, 1, 0], 1.0)],
+    [([0, 1, 1, 2], [0, 0, 1, 1], 0.5), ([0, 0, 0, 1, 1, 1], [0, 0, 0, 1, 1, 2], 0.8), ([0, 1, 2], [2, 1, 0], 1.0)],
 )
 def test_scores_stay_exact_in_cohorts_of_any_size(a, b, threshold, copies):
     scores = Scores(*(np.tile(np.array([side], np.int8), copies) for side in (a, b)))
     assert scores.r2[0, 0] == pytest.approx(threshold, rel=1e-15)
-    assert scores.reaches(round(threshold - 4e-14, 13))[0, 0]
-    assert not scores.reaches(threshold + 1e-13)[0, 0]
+    assert scores.reaches(threshold)[0, 0]
+    assert not scores.reaches(threshold + 1e-15)[0, 0]
 
 
 def test_hardy_weinberg_matches_exact_fractions():

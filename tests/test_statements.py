@@ -2,6 +2,7 @@
 
 import pytest
 
+from coinherit.operators import layouts
 from coinherit.queries.catalog import analyses, statement
 from tests.compare import assert_same_rows, run_sql
 
@@ -21,6 +22,7 @@ SPLIT_WHEN_LARGE = [
     "ld_window_pairs",
     "population_ld",
     "proxy_counts_by_population",
+    "rsid_resolve",
     "sample_kinship",
     "shard_summary",
     "stream_filter_and_update",
@@ -45,6 +47,13 @@ def test_when_nothing_fits_one_task_or_a_broadcast(spark, study, tiny_limits, na
     check(spark, name, study)
 
 
+@pytest.mark.parametrize("name", ["genotype_dosage", "filter_samples_by_position"])
+def test_when_call_arrays_are_sliced(spark, study, monkeypatch, name):
+    monkeypatch.setattr(layouts, "MIN_SLICED_BYTES", 0)
+    monkeypatch.setattr(layouts, "MAX_SLICED_SHARE", 1)
+    check(spark, name, study)
+
+
 @pytest.mark.parametrize("name", ["population_ld", "filter_samples_by_position", "ld_after_qc", "variant_qc"])
 def test_on_a_wide_panel(spark, data_dir, name):
     check(spark, name, str(data_dir / "sf0.01"))
