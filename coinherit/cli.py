@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from coinherit.functions.text import parse_codes
 from coinherit.operators.cohorts import Selector
@@ -64,7 +64,10 @@ _COMMANDS = {
         ld_reports.population_ld,
         *("panel", "snp_lists", "variants", "output", *_SELECTOR, "--merges", "--min-r2"),
     ),
-    "ld-by-label": (ld_reports.ld_by_label, "panel", "snp_lists", "variants", "output", "--level", "--min-r2"),
+    "ld-by-label": (
+        ld_reports.ld_by_label,
+        *("panel", "snp_lists", "variants", "output", "--level", "--min-r2"),
+    ),
     "genome-run": (
         genome.run_genome,
         *("panel", "merges", "snp_lists", "variants", "output", *_SELECTOR, "--chromosomes", "--min-r2"),

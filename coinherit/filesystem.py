@@ -1,12 +1,20 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_collections import JavaArray
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """A pattern for Hadoop and Spark's readers that matches exactly `path`."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds `location`."""
 
@@ -20,10 +28,10 @@ class FileSystem:
             # The checksumming wrapper cannot concatenate, and litters folders with .crc files.
             self._fs = self._fs.getRawFileSystem()
 
-    def glob(self, pattern: str) -> list[str]:
-        """Paths that match `pattern`, sorted."""
-        found = self._hadoop.FileUtil.stat2Paths(self._fs.globStatus(self._path(pattern)))
-        return sorted(path.toString() for path in found or [])
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The paths below `folder` that match `pattern`, sorted."""
+        found = self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
+        return sorted(path.toString() for path in self._hadoop.FileUtil.stat2Paths(found) or [])
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -83,7 +91,7 @@ class FileSystem:
         finally:
             self._fs.delete(self._path(folder), True)
 
-    def _array(self, java_class, items: list):
+    def _array(self, java_class: JavaClass, items: list) -> JavaArray:
         array = self._gateway.new_array(java_class, len(items))
         for place, item in enumerate(items):
             array[place] = item

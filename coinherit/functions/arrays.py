@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 MISSING = -1
 
 Columns = Mapping[str, pa.Array | pa.ChunkedArray | np.ndarray | list]
+Batches = Iterable[pa.RecordBatch]
 
 
 def contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
@@ -26,7 +27,7 @@ def to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def tuples(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
+def tuples(batches: Batches, *names: str) -> Iterator[tuple]:
     """The named columns, row by row."""
     for batch in batches:
         yield from zip(*(batch[name].to_pylist() for name in names))

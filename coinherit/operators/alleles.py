@@ -1,6 +1,7 @@
 """Rewriting what a record says about its alleles, for a cohort."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ def split_multiallelic(calls: CohortCalls) -> DataFrame:
     )
 
 
-def _spell_biallelic(genotypes: Genotypes, rows: np.ndarray, alt: int):
+def _spell_biallelic(genotypes: Genotypes, rows: np.ndarray, alt: int) -> pa.Array:
     """Lay out a tab and three characters per genotype, then drop the places that stay empty."""
     diploid = genotypes.diploid[rows]
     cells = np.zeros((*diploid.shape, 4), np.uint8)
@@ -52,7 +53,7 @@ def _spell_biallelic(genotypes: Genotypes, rows: np.ndarray, alt: int):
 
 def refresh_info(calls: CohortCalls) -> DataFrame:
     """Each record's `info` with AC, AF and AN recounted in the cohort and its other entries kept."""
-    # Ten-thousandths in integer arithmetic, so that exact halves round up.
+    # Ten-thousandths in integer arithmetic, so that exact halves go up.
     units = "((20000 * ac + an) div (2 * an))"
     frequency = f"if(an = 0, '.', concat({units} div 10000, '.', lpad({units} % 10000, 4, '0')))"
     others = "entry NOT IN ('', '.') AND substring_index(entry, '=', 1) NOT IN ('AC', 'AF', 'AN')"

@@ -103,7 +103,7 @@ def assign_superpopulations(calls: CohortCalls, test_every: int | None = 5) -> D
     """Predict each sample's super-population as the one whose allele frequencies fit it best.
 
     Labelled samples whose `line_no` is a multiple of `test_every` are held out to test the model.
-    A training sample is judged without its own alleles, so that a doubtful label shows.
+    A training sample is scored without its own alleles, so that a doubtful label shows.
     """
     n_samples, line_no = len(calls.samples), calls.samples["line_no"].to_numpy()
     held_out = line_no % test_every == 0 if test_every else np.zeros(n_samples, bool)

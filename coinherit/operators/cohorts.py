@@ -27,7 +27,7 @@ class Selector:
     codes: tuple[str, ...]
 
     @classmethod
-    def parse(cls, populations: str | None = None, superpopulations: str | None = None):
+    def parse(cls, populations: str | None = None, superpopulations: str | None = None) -> "Selector":
         """Read comma-separated codes. Super-populations win if both kinds are given."""
         if superpopulations:
             return cls("super_pop", tuple(parse_codes(superpopulations)))

@@ -1,6 +1,7 @@
 """Checks of newly delivered VCF lines: on their own, and against the variants already stored."""
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +50,8 @@ def validate_lines(lines: DataFrame) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def has_bad_call(calls: pa.Array, alts: pa.Array) -> pa.Array:
-        chunks = rechunk([pa.record_batch({"calls": calls, "alts": alts})])
+        most_calls = (pc.max(pc.binary_length(calls)).as_py() or 0) // len("0|0\t")
+        chunks = rechunk([pa.record_batch({"calls": calls, "alts": alts})], most_calls)
         found = (Calls(chunk["calls"], chunk["alts"].to_numpy()).has_bad_call() for chunk in chunks)
         return pa.concat_arrays([*map(pa.array, found)])
 

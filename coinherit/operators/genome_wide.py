@@ -141,8 +141,9 @@ def background_level(calls: CohortCalls, groups: Mapping[str, np.ndarray]) -> Da
         *common.columns, f"pmod(xxhash64(record_id), {n_groups}) AS hand"
     )
     schema = "cohort string, n_scored bigint, r2_sum double"
+    other_chromosomes = _farther_than(math.inf)
     means = (
-        map_group_tiles(dealt, ["cohort", "hand"], ["chrom", "pos"], _farther_than(math.inf), partial_sums, schema)
+        map_group_tiles(dealt, ["cohort", "hand"], ["chrom", "pos"], other_chromosomes, partial_sums, schema)
         .groupBy("cohort")
         .agg(F.expr("try_divide(sum(r2_sum), sum(n_scored)) AS mean_r2"))
     )

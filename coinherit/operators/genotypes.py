@@ -17,7 +17,7 @@ from coinherit.functions.measures import MEASURES, Measure
 from coinherit.operators.cohorts import Selector, roster
 from coinherit.operators.layouts import Layouts, find_columns, read_layouts
 from coinherit.parallel.batches import ddl, map_partitions
-from coinherit.parallel.joins import attach, fits_broadcast
+from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import concurrently, materialize
 
 # Records are read in chunks of about this much call text, which keeps the matrices in cache.
@@ -66,9 +66,7 @@ class CohortCalls:
     def with_ids(self, record_ids: DataFrame) -> "CohortCalls":
         """The records whose `record_id` is in `record_ids`."""
         wanted = materialize(record_ids.select("record_id"))
-        if fits_broadcast(wanted):
-            wanted = F.broadcast(wanted)
-        return self.with_records(self.records.join(wanted, "record_id", "left_semi"))
+        return self.with_records(attach(self.records, wanted, ["record_id"], "record_id", "left_semi"))
 
     def members(self, selector: Selector) -> np.ndarray:
         """The places in `samples` of those that `selector` picks."""
@@ -150,7 +148,10 @@ class CohortCalls:
         return self.map(decode, f"cohort string, {schema}", carry)
 
     def count_per_sample(
-        self, flags: Callable[[pa.RecordBatch, Genotypes], Columns], names: Sequence[str], carry=()
+        self,
+        flags: Callable[[pa.RecordBatch, Genotypes], Columns],
+        names: Sequence[str],
+        carry: Sequence[str] = (),
     ) -> DataFrame:
         """For every `sample_name`, at how many records each of the named `flags` is set."""
         samples = self.names
@@ -161,7 +162,8 @@ class CohortCalls:
 
         return sum_tallies(self.map(count, tally_schema(names), carry), self.samples, names)
 
-    def _plan(self, columns: Sequence[str], custom: Mapping[str, Measure]):
+    def _plan(self, columns: Sequence[str], custom: Mapping[str, Measure]) -> tuple[list[str], dict, str]:
+        """The columns to carry over, the functions that compute the others, and the schema of all."""
         measures = {name: MEASURES[name] for name in columns if name in MEASURES} | custom
         carry = [name for name in columns if name not in measures and name != "calls"]
         kinds = [f"{name} {measure.kind}" for name, measure in measures.items()]

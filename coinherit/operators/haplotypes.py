@@ -1,6 +1,7 @@
 """Haplotypes around listed SNPs, and haplotype blocks along the chromosomes."""
 
 from bisect import bisect_right, insort
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count, groupby
 from operator import itemgetter
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinherit.functions.arrays import Columns, tuples, unpack
+from coinherit.functions.arrays import Batches, Columns, tuples, unpack
 from coinherit.functions.calls import Calls
 from coinherit.functions.dprime_bounds import dprime_bounds
 from coinherit.functions.genome import is_autosomal, n_alts, stretch
@@ -63,7 +64,7 @@ def haplotype_frequencies(calls: CohortCalls, snp_ids: DataFrame, flank: int = 2
     return map_partitions(windows, _count_haplotypes, schema)
 
 
-def _count_haplotypes(batches):
+def _count_haplotypes(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         for record_id, window in zip(batch["record_id"], batch["members"]):
             members = window.values
@@ -100,7 +101,7 @@ class _Run(NamedTuple):
         return self.opens_block or self.chrom != chrom or self.start_bp - bp > max_bp or conflicts
 
 
-def four_gamete_blocks(calls: CohortCalls, max_bp: int = WINDOW_BP, min_percent: int = 1):
+def four_gamete_blocks(calls: CohortCalls, max_bp: int = WINDOW_BP, min_percent: int = 1) -> DataFrame:
     """Cut the autosomes into blocks of common, phased records that show no recombination.
 
     Two records conflict if all four of their allele combinations reach `min_percent` of the
@@ -213,12 +214,12 @@ def confidence_blocks(calls: CohortCalls, max_bp: int = WINDOW_BP) -> DataFrame:
 def _longest_first(candidates: DataFrame, max_bp: int) -> DataFrame:
     """Take candidates by falling length, skipping each that overlaps one already taken.
 
-    A stretch cannot judge the candidates near its ends, nor those that depend on them. They wait
+    A stretch cannot decide the candidates near its ends, nor those that depend on them. They wait
     for the next pass, whose stretches are shifted by half their width.
     """
     width, columns = WINDOWS_PER_CONTEST * (max_bp + 1), candidates.columns
 
-    def judge(batches):
+    def decide(batches):
         rows = tuples(batches, "chrom", "origin", "start_bp", "end_bp", *columns)
         for (_, origin), contest in groupby(rows, itemgetter(0, 1)):
             taken, verdicts = [(origin - 1, origin - 1)], []
@@ -245,8 +246,8 @@ def _longest_first(candidates: DataFrame, max_bp: int) -> DataFrame:
             .repartition("chrom", "origin")
             .sortWithinPartitions("chrom", "origin", *priority)
         )
-        judged = materialize(map_partitions(contests, judge, schema))
-        blocks.append(judged.where("taken").select(columns))
-        candidates = judged.where("NOT taken").select(columns)
+        decided = materialize(map_partitions(contests, decide, schema))
+        blocks.append(decided.where("taken").select(columns))
+        candidates = decided.where("NOT taken").select(columns)
         if candidates.isEmpty():
             return reduce(DataFrame.union, blocks)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from coinherit.functions.genome import SITE, rsid
 from coinherit.parallel.batches import map_partitions
+from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import materialize
 
 # Each pass of `resolve_merges` follows this many links, so it multiplies their reach by four.
@@ -25,19 +26,30 @@ def merge_table(archive: DataFrame) -> DataFrame:
     return complete.select(rsid("old_num").alias("old_rsid"), rsid("new_num").alias("new_rsid"))
 
 
-def _look_up(rows: DataFrame, by_old_id: DataFrame, id_column="snp_id", spread_by="pos"):
-    """Left join on `old_rsid`. Unnamed rows, often a large share, get scattered keys instead."""
-    key = rf"if(coalesce({id_column}, '.') = '.', concat('\t', {spread_by}), {id_column})"
-    return rows.withColumn("old_rsid", F.expr(key)).join(by_old_id, "old_rsid", "left").drop("old_rsid")
+def _look_up(
+    rows: DataFrame,
+    by_old_id: DataFrame,
+    spread_by: str,
+    id_column: str = "snp_id",
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Left join of `id_column` to `old_rsid` with `attach`. An unnamed row never matches."""
 
+    def keyed(frame: DataFrame) -> DataFrame:
+        return frame.selectExpr("*", f"coalesce({id_column}, '.') AS old_rsid")
 
-def update_ids(records: DataFrame, merges: DataFrame) -> DataFrame:
+    named, counted = by_old_id.where("old_rsid != '.'"), None if census is None else keyed(census)
+    return attach(keyed(rows), named, ["old_rsid"], spread_by, "left", counted).drop("old_rsid")
+
+
+def update_ids(records: DataFrame, merges: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """Replace each `snp_id` by one hop through `merges`, and keep the former one as `old_id`.
 
-    Only a whole ID matches. A record with several matching merges appears once for each.
+    Only a whole ID matches. A record with several matching merges appears once for each. If
+    `records` is costly to compute, pass the records that it is computed from as `census`.
     """
     renewed = {"old_id": F.col("snp_id"), "snp_id": F.coalesce("new_rsid", "snp_id")}
-    return _look_up(records, merges).withColumns(renewed).drop("new_rsid")
+    return _look_up(records, merges, "record_id", census=census).withColumns(renewed).drop("new_rsid")
 
 
 def _successors(merges: DataFrame) -> DataFrame:
@@ -105,15 +117,21 @@ def _finish_walks(links: DataFrame) -> DataFrame:
         last, to_last = np.where(is_last, own, onward), hops * ~is_last
         for _ in range(len(rows).bit_length()):
             last, to_last = last[last], to_last + to_last[last]
-        walked = {"reached": rows["reached"].take(last), "hops": to_last + hops[last], "ended": is_last[last]}
-        mine = np.flatnonzero(pc.invert(rows["ended"]))
-        yield {name: values.take(mine) for name, values in (walked | {"old_rsid": rows["old_rsid"]}).items()}
+        walked = np.flatnonzero(pc.invert(rows["ended"]))
+        yield {
+            "old_rsid": rows["old_rsid"].take(walked),
+            "reached": rows["reached"].take(last[walked]),
+            "hops": to_last[walked] + hops[last[walked]],
+            "ended": is_last[last[walked]],
+        }
 
     schema = "old_rsid string, reached string, hops bigint, ended boolean"
     return map_partitions(walks.union(ends).repartition(1), finish, schema)
 
 
-def update_to_newest(rows: DataFrame, resolved: DataFrame, spread_by: str = "pos") -> DataFrame:
+def update_to_newest(
+    rows: DataFrame, resolved: DataFrame, census: DataFrame | None = None, spread_by: str = "record_id"
+) -> DataFrame:
     """Bring each `snp_id` to the end of its chain in `resolve_merges`; no row is multiplied.
 
     Adds `old_id` and `status`: `current`, `updated`, `conflict` or `cycle`.
@@ -123,29 +141,29 @@ def update_to_newest(rows: DataFrame, resolved: DataFrame, spread_by: str = "pos
         "snp_id": F.coalesce("newest_rsid", "snp_id"),
         "status": F.expr("if(status = 'resolved', 'updated', coalesce(status, 'current'))"),
     }
-    found = _look_up(rows, resolved.drop("hops"), spread_by=spread_by)
+    found = _look_up(rows, resolved.drop("hops"), spread_by, census=census)
     return found.withColumns(renewed).drop("newest_rsid")
 
 
 def update_report_ids(pairs: DataFrame, merges: DataFrame) -> DataFrame:
     """Renew `snp_a` and `snp_b` by one hop where the merges agree, and add `n_changed`."""
-    successors = _successors(merges)
-    pairs = pairs.withColumn("n_changed", F.lit(0))
+    successors = materialize(_successors(merges))
+    census, pairs = pairs, pairs.withColumn("n_changed", F.lit(0))
     for side in "ab":
         renewed = f"coalesce(new_rsid, snp_{side})"
         changes = {
             f"snp_{side}": F.expr(renewed),
             "n_changed": F.expr(f"n_changed + int({renewed} != snp_{side})"),
         }
-        found = _look_up(pairs, successors, f"snp_{side}", f"bp_{side}")
+        found = _look_up(pairs, successors, "line_no", f"snp_{side}", census)
         pairs = found.withColumns(changes).drop("new_rsid")
     return pairs
 
 
-def mark_listed(rows: DataFrame, snp_ids: DataFrame, name: str, spread_by="pos") -> DataFrame:
+def mark_listed(rows: DataFrame, snp_ids: DataFrame, name: str, spread_by: str = "record_id") -> DataFrame:
     """Add the column `name`: whether the row's `snp_id` is among `snp_ids`."""
     marks = snp_ids.selectExpr("snp_id AS old_rsid", f"true AS {name}").distinct()
-    return _look_up(rows, marks, spread_by=spread_by).fillna(False, [name])
+    return _look_up(rows, marks, spread_by).fillna(False, [name])
 
 
 def _records_per_id(records: DataFrame) -> DataFrame:
@@ -179,7 +197,7 @@ def audit_archive(archive: DataFrame, records: DataFrame) -> DataFrame:
 
 def _before_and_after(counts: DataFrame, merges: DataFrame) -> DataFrame:
     """Counted records under the ID they bear before the update and under each one they bear after."""
-    after = _look_up(counts, merges.distinct(), spread_by="n_records")
+    after = counts.join(merges.distinct().withColumnRenamed("old_rsid", "snp_id"), "snp_id", "left")
     others = [name for name in counts.columns if name not in ("snp_id", "n_records")]
     return counts.selectExpr("snp_id", *others, "n_records AS n_before", "0L AS n_after").union(
         after.selectExpr("coalesce(new_rsid, snp_id)", *others, "0L", "n_records")

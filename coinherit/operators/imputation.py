@@ -29,7 +29,7 @@ MIN_EVIDENCE = 8
 
 TARGETS_PER_FIT = 128
 
-# A model gets the targets with their neighbours, the targets' rows, and the cells held out.
+# A model gets some target records among their neighbours, and the numbers of the targets' rows.
 Model = Callable[[pa.RecordBatch, np.ndarray], Columns]
 
 
@@ -90,7 +90,9 @@ def infer_phase(calls: CohortCalls, hide_every: int | None = None) -> DataFrame:
     return _map_neighbourhoods(calls, model, "alt_slot int", alt_slots=Measure("binary", alt_slots))
 
 
-def _map_neighbourhoods(calls: CohortCalls, model: Model, prediction: str, **measures: Measure):
+def _map_neighbourhoods(calls: CohortCalls, model: Model, prediction: str, **measures: Measure) -> DataFrame:
+    """Apply `model` to the common autosomal records, a few at a time with all their neighbours."""
+
     def fit(batches) -> Iterator[Columns]:
         group = pa.concat_batches(list(batches)).sort_by([("pos", "ascending"), ("record_id", "ascending")])
         pos, owned = group["pos"].to_numpy(), np.flatnonzero(group["_owned"])
@@ -129,6 +131,6 @@ def _fit_weights(
     return weights
 
 
-def _cells(records: pa.RecordBatch, targets: np.ndarray, samples: pa.Array, marked: np.ndarray):
+def _cells(records: pa.RecordBatch, targets: np.ndarray, samples: pa.Array, marked: np.ndarray) -> Columns:
     rows, columns = marked_cells(marked)
     return {"record_id": records["record_id"].take(targets[rows]), "sample_name": samples.take(columns)}

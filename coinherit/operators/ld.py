@@ -1,6 +1,7 @@
 """Linkage disequilibrium between records: r2 from dosages, and D and D-prime from haplotypes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from coinherit.functions.arrays import Columns, marked_cells, unpack
 from coinherit.functions.correlation import Scores
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.identifiers import update_ids, update_to_newest
-from coinherit.parallel.scratch import materialize
+from coinherit.parallel.scratch import concurrently, materialize
 from coinherit.parallel.tiles import Kernel, Tile, map_index_tiles, map_nearby_tiles
 
 # The score from which two variants are reported as linked, and from which the link is strong.
@@ -106,15 +107,24 @@ def listed_ld(
     return index_ld(index, partners, carry, min_r2, () if across_chromosomes else ("chrom",))
 
 
-def _renamed_ld(calls: CohortCalls, snp_ids: DataFrame, renames: DataFrame, rename, min_r2: float):
-    """`listed_ld` after `rename`, which is applied to decoded records as they are far smaller."""
+def _renamed_ld(
+    calls: CohortCalls, snp_ids: DataFrame, renames: DataFrame, rename: Callable, min_r2: float
+) -> DataFrame:
+    """`listed_ld` after `rename`, which is applied to decoded records as they are far smaller.
+
+    `renames` holds the old and the new ID of each change that `rename` can make.
+    """
     listed = snp_ids.select("snp_id")
-    soon_listed = renames.toDF("snp_id", "new").join(listed.toDF("new"), "new", "left_semi")
-    candidates = calls.listed(materialize(listed.union(soon_listed.select("snp_id"))))
-    index, partners = (
-        rename(dosages_for(side, LOCATION)).select(*LOCATION, "dosages") for side in (candidates, calls)
-    )
-    return index_ld(index.join(listed, "snp_id", "left_semi"), partners, LOCATION, min_r2)
+
+    def renamed(side: CohortCalls) -> DataFrame:
+        return rename(dosages_for(side, LOCATION), census=side.records).select(*LOCATION, "dosages")
+
+    def index() -> DataFrame:
+        soon_listed = renames.toDF("snp_id", "new").join(listed.toDF("new"), "new", "left_semi")
+        candidates = calls.listed(listed.union(soon_listed.select("snp_id")))
+        return renamed(candidates).join(listed, "snp_id", "left_semi")
+
+    return index_ld(*concurrently(listed.sparkSession, index, lambda: renamed(calls)), LOCATION, min_r2)
 
 
 def updated_ld(
@@ -122,16 +132,16 @@ def updated_ld(
 ) -> DataFrame:
     """`listed_ld` after a one-hop update of the records' IDs. The list itself is not updated."""
     renames = merges.select("old_rsid", "new_rsid")
-    return _renamed_ld(calls, snp_ids, renames, lambda rows: update_ids(rows, merges), min_r2)
+    return _renamed_ld(calls, snp_ids, renames, partial(update_ids, merges=merges), min_r2)
 
 
 def newest_ld(
     calls: CohortCalls, snp_ids: DataFrame, resolved: DataFrame, min_r2: float = MIN_R2
 ) -> DataFrame:
     """`listed_ld` with records and list both at their newest IDs, so that an old list matches."""
-    renewed = update_to_newest(snp_ids.select("snp_id"), resolved, spread_by="snp_id")
+    renewed = materialize(update_to_newest(snp_ids.select("snp_id"), resolved, spread_by="snp_id"))
     renames = resolved.select("old_rsid", "newest_rsid")
-    return _renamed_ld(calls, renewed, renames, lambda rows: update_to_newest(rows, resolved), min_r2)
+    return _renamed_ld(calls, renewed, renames, partial(update_to_newest, resolved=resolved), min_r2)
 
 
 def nearby_ld(
@@ -144,7 +154,7 @@ def nearby_ld(
     return map_nearby_tiles(records, window_bp, *scored_pairs(records, carry, min_r2))
 
 
-def window_pairs(calls: CohortCalls, min_r2: float = MIN_R2, window_bp: int = WINDOW_BP):
+def window_pairs(calls: CohortCalls, min_r2: float = MIN_R2, window_bp: int = WINDOW_BP) -> DataFrame:
     """Every linked pair of different nearby records, once, with the earlier record as a."""
     carry = ("record_id", "chrom", "pos")
     pairs = nearby_ld(materialize(dosages_for(calls, carry)), carry, min_r2, window_bp)

@@ -110,7 +110,9 @@ def proxy_counts(calls: CohortCalls, groups: Groups, snp_ids: DataFrame) -> Data
     )
 
 
-def shared_proxies(calls: CohortCalls, groups: Groups, snp_ids: DataFrame, min_r2: float = MIN_R2):
+def shared_proxies(
+    calls: CohortCalls, groups: Groups, snp_ids: DataFrame, min_r2: float = MIN_R2
+) -> DataFrame:
     """The proxies that hold in every cohort, with their range of scores and the `weakest` cohort."""
     return (
         ld_per_cohort(calls, groups, snp_ids, min_r2)
@@ -127,7 +129,7 @@ def shared_proxies(calls: CohortCalls, groups: Groups, snp_ids: DataFrame, min_r
     )
 
 
-def contrast(calls: CohortCalls, groups: Groups, snp_ids: DataFrame, min_r2: float = MIN_R2):
+def contrast(calls: CohortCalls, groups: Groups, snp_ids: DataFrame, min_r2: float = MIN_R2) -> DataFrame:
     """The proxies that hold in either of two cohorts, with `r2_<cohort>` for each of them.
 
     `holds_in` is `both` or the name of the cohort in which the pair reaches `min_r2`.

@@ -132,13 +132,13 @@ def screen(
         WHEN n_dosages = 0 OR 100 * n_dosages < {min_call_percent * len(calls.samples)} THEN 'call_rate'
         WHEN 100 * minor_copies < {min_maf_percent} * 2 * n_dosages THEN 'frequency'
     END AS reason"""
-    judged = materialize(
+    marked = materialize(
         calls.with_records(calls.records.withColumn("single_base", is_single_base()))
         .decode(*LOCATION, "filter_status", "single_base", "n_dosages", "minor_copies", "dosages")
         .selectExpr(*LOCATION, "dosages", reason)
     )
     return Screened(
-        judged.where("reason IS NULL").drop("reason"),
+        marked.where("reason IS NULL").drop("reason"),
         samples.where(poor).select("sample_name", "missing_rate"),
-        judged.where("reason IS NOT NULL").drop("dosages"),
+        marked.where("reason IS NOT NULL").drop("dosages"),
     )

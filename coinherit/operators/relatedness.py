@@ -1,5 +1,6 @@
 """How closely populations, and samples, are related."""
 
+import math
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -11,7 +12,7 @@ from coinherit.functions.arrays import MISSING, Columns, membership, pack, ratio
 from coinherit.functions.calls import keep_known
 from coinherit.functions.genome import is_autosomal, n_alts
 from coinherit.operators.genotypes import CohortCalls
-from coinherit.parallel.batches import map_groups
+from coinherit.parallel.batches import map_groups, parallelism
 
 # Samples are compared block against block, which bounds the matrices that a task holds.
 SAMPLES_PER_BLOCK = 1024
@@ -95,7 +96,7 @@ def kinship(calls: CohortCalls, level: str = "super_pop") -> DataFrame:
         yield pairs | dict(zip(names, counts[:, rows, columns]))
 
     names = ("n_records", "n_both_het", "n_opposite", "n_het")
-    n_portions = -(-2 * spark.sparkContext.defaultParallelism // max(len(meetings), 1))
+    n_portions = math.ceil(2 * parallelism(spark) / max(len(meetings), 1))
     no_records = spark.range(len(meetings), numPartitions=1).selectExpr("id", "0", "array()")
     portions = (
         _biallelic_autosomal(calls)

@@ -17,7 +17,7 @@ from coinherit.operators.ld import (
     nearby_ld,
 )
 from coinherit.parallel.graphs import components, first_come, greedy_cover, lowest_connected
-from coinherit.parallel.joins import first_per_key
+from coinherit.parallel.joins import attach, first_per_key
 from coinherit.parallel.scratch import materialize
 from coinherit.parallel.tiles import Tile, map_nearby_tiles
 
@@ -64,7 +64,7 @@ def prune(calls: CohortCalls, min_r2: float = MIN_R2, window_bp: int = WINDOW_BP
     )
 
 
-def select_tags(calls: CohortCalls, min_r2: float = STRONG_R2, window_bp: int = WINDOW_BP):
+def select_tags(calls: CohortCalls, min_r2: float = STRONG_R2, window_bp: int = WINDOW_BP) -> DataFrame:
     """Greedily choose tag SNPs until each common record is one or is linked to one nearby.
 
     This is the binning of Carlson et al. (2004).
@@ -82,13 +82,13 @@ def select_tags(calls: CohortCalls, min_r2: float = STRONG_R2, window_bp: int =
     )
 
 
-def linked_groups(calls: CohortCalls, min_r2: float = STRONG_R2, window_bp: int = WINDOW_BP):
+def linked_groups(calls: CohortCalls, min_r2: float = STRONG_R2, window_bp: int = WINDOW_BP) -> DataFrame:
     """Group all records that nearby links connect, directly or through other records."""
 
     def spanning_links(tile: Tile) -> Columns:
         """One link per record instead of one per linked pair, which connects the same records."""
         both = pa.concat_batches([tile.a, tile.b])
-        nodes, first_row, numbers = np.unique(both["record_id"], True, True)
+        nodes, first_row, numbers = np.unique(both["record_id"], return_index=True, return_inverse=True)
         a, b = marked_cells(tile.paired & tile.scores().reaches(min_r2))
         roots = nodes[lowest_connected(len(nodes), numbers[a], numbers[len(tile.a) + b])]
         linked = both.take(first_row[roots != nodes])
@@ -107,10 +107,13 @@ def linked_groups(calls: CohortCalls, min_r2: float = STRONG_R2, window_bp: int
             "record_id", "pos", "coalesce(root, record_id) AS group_id"
         )
     )
-    groups = grouped.groupBy("group_id").agg(
-        F.count("*").alias("group_size"), F.expr("max(pos) - min(pos) AS span_bp")
+    extents = (F.count("*").alias("group_size"), F.expr("max(pos) - min(pos) AS span_bp"))
+    groups = materialize(grouped.groupBy("group_id").agg(*extents).where("group_size > 1"))
+    return (
+        attach(grouped, groups, ["group_id"], "record_id", "left")
+        .fillna({"group_size": 1, "span_bp": 0})
+        .select("record_id", "group_id", "group_size", "span_bp")
     )
-    return grouped.join(groups, "group_id").select("record_id", "group_id", "group_size", "span_bp")
 
 
 def clump(calls: CohortCalls, mentions: DataFrame, min_r2: float = MIN_R2) -> DataFrame:

@@ -15,6 +15,11 @@ BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 _CELLS_PER_PIECE = 2**14
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks the cluster is meant to run at once, even if its executors are yet to come."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def ddl(frame: DataFrame, names: Iterable[str]) -> list[str]:
     """The schema entries, such as `pos bigint`, of the named columns of `frame`."""
     kinds = dict(frame.dtypes)
@@ -76,8 +81,7 @@ def sum_matrices(
         yield {"start": batch["start"][:1], "cells": [total.tobytes()]}
 
     schema = "start bigint, cells binary"
-    tasks = 4 * frame.sparkSession.sparkContext.defaultParallelism
-    partial = map_partitions(frame.coalesce(tasks), task_total, schema)
+    partial = map_partitions(frame.coalesce(4 * parallelism(frame.sparkSession)), task_total, schema)
     result = np.zeros(shape)
     for start, cells in map_groups(partial, ["start"], piece_total, schema).collect():
         result.ravel()[start : start + _CELLS_PER_PIECE] = np.frombuffer(cells)

@@ -10,7 +10,7 @@ An edge table has `chrom`, `node`, `other` and `pos`, the position of `node`.
 import heapq
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
@@ -20,17 +20,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinherit.functions.arrays import tuples
+from coinherit.functions.arrays import Batches, Columns, tuples
 from coinherit.parallel.batches import map_partitions
 from coinherit.parallel.scratch import materialize
 
 ROWS_PER_SLICE = 500_000
 
+# Up to this many slices' worth of rows are only divided by chromosome, which takes a single pass.
+UNCUT_SLICES = 4
+
 
 def cut(rows: DataFrame, *order: str) -> tuple[DataFrame, bool]:
     """Partition `rows` into bounded slices, and tell whether every chromosome stayed whole."""
     n_slices = math.ceil(rows.count() / ROWS_PER_SLICE)
-    if n_slices <= 4:
+    if n_slices <= UNCUT_SLICES:
         return rows.repartition("chrom"), True
     return rows.repartitionByRange(n_slices, "chrom", *order), False
 
@@ -58,7 +61,8 @@ def first_come(edges: DataFrame, rank: Sequence[str]) -> DataFrame:
         )
 
 
-def _first_come(batches):
+def _first_come(batches: Batches) -> Iterator[Columns]:
+    """One slice's verdicts: kept, dropped, or None for a node that has to wait."""
     verdicts = {}
     for node, edges in groupby(tuples(batches, "node", "other", "beaten"), itemgetter(0)):
         rivals = {beaten or verdicts.get(other) for _, other, beaten in edges if other != node}
@@ -86,7 +90,8 @@ def greedy_cover(edges: DataFrame) -> DataFrame:
         edges = _without(edges, assigned[-1])
 
 
-def _greedy_cover(batches):
+def _greedy_cover(batches: Batches) -> Iterator[Columns]:
+    """The assignments that one slice can be sure of."""
     neighbours, weights = defaultdict(list), {}
     for node, other, weight in tuples(batches, "node", "other", "weight"):
         neighbours[node].append(other)
@@ -161,7 +166,8 @@ def components(edges: DataFrame) -> DataFrame:
     return roots.join(merged, "root", "left").selectExpr("node", "coalesce(merged, root) AS root")
 
 
-def _stars(batches):
+def _stars(batches: Batches) -> Iterator[Columns]:
+    """One slice's components, as an edge from each node to the lowest node that it reaches."""
     if batches := list(batches):
         edges = pa.concat_batches(batches)
         ends = np.concatenate([edges["node"].to_numpy(), edges["other"].to_numpy()])

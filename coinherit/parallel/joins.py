@@ -5,8 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coinherit.parallel.scratch import materialize
+
 BROADCAST_BYTES = 64 * 2**20
-SALTS = 32
+
+# A key with more rows than this is hot. Salting the hottest ones leaves no key with more than
+# 1 / SALTED_KEYS of all rows; the others are joined as they are.
+HOT_KEY_ROWS = 200_000
+SALTED_KEYS = 10_000
 
 _FIELD_BYTES = 16
 
@@ -31,18 +37,40 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    census: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many `rows` to a `lookup` that has one row per key and is cheap to read twice.
+    """Join many `rows` to a `lookup` that has few rows per key and is cheap to read twice.
 
-    The lookup is broadcast if it measures small enough. Otherwise the join is salted with the
-    column `spread_by`, so that a key with many rows is shared among several tasks.
+    The lookup is broadcast if it measures small enough, or else if the part of it that has a match
+    does, so that `rows` is not shuffled. Failing that, each hot key is salted with the column
+    `spread_by` into pieces of about `HOT_KEY_ROWS`. The keys are counted in `census`, for when it
+    has the same keys as `rows` and is cheaper to read. A stream cannot be counted, and is left to
+    Spark's adaptive splitting of skewed partitions, as are null keys.
     """
+    keys = list(keys)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({spread_by}), {SALTS}))"))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(lookup), keys, how)
+    if rows.isStreaming:
+        return rows.join(materialize(lookup), keys, how)
+    pieces = F.ceil(F.count("*") / HOT_KEY_ROWS).alias("_pieces")
+    counts = materialize((rows if census is None else census).groupBy(keys).agg(pieces))
+    matched = materialize(lookup.join(counts, keys, "left_semi"))
+    if fits_broadcast(matched):
+        return rows.join(F.broadcast(matched), keys, how)
+    hot = F.broadcast(materialize(counts.where("_pieces > 1").sort(F.desc("_pieces")).limit(SALTED_KEYS)))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(hot, keys, "left").fillna(1, ["_pieces"])
+        return marked.withColumn("_salt", F.expr(salt)).drop("_pieces")
+
+    spread = salted(rows, f"pmod(xxhash64({spread_by}), _pieces)")
+    copies = salted(matched, "explode(sequence(0L, _pieces - 1))")
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:

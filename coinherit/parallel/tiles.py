@@ -72,7 +72,7 @@ def map_index_tiles(
     return pairing(index, partners, kernel, schema)
 
 
-def _stream_past_index(index: DataFrame, partners: DataFrame, kernel: Kernel, schema: str):
+def _stream_past_index(index: DataFrame, partners: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     shared = index.sparkSession.sparkContext.broadcast(dict(_scopes(index.toArrow())))
 
     def score(batches):
@@ -91,7 +91,7 @@ def _scopes(table: pa.Table) -> Iterator[tuple[str, pa.RecordBatch]]:
         yield scope.as_py(), pa.concat_batches(table.take(rows.values).to_batches())
 
 
-def _meet_in_grid(index: DataFrame, partners: DataFrame, kernel: Kernel, schema: str):
+def _meet_in_grid(index: DataFrame, partners: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     sides = {"a": materialize(index), "b": materialize(partners)}
     counts = [_count_parts(rows, ["_scope"], f"_parts_{side}") for side, rows in sides.items()]
     grid = materialize(counts[0].join(counts[1], "_scope"))

@@ -147,7 +147,7 @@ class _Run:
         return (
             local_frame(self._spark, "chrom string", chrom=self._chroms)
             .unionByName(records(FILTERED), allowMissingColumns=True)
-            .unionByName(mark_listed(records(UPDATED), snp_ids, "is_index"), allowMissingColumns=True)
+            .unionByName(mark_listed(records(UPDATED), snp_ids, "is_index", "pos"), allowMissingColumns=True)
             .unionByName(pairs.selectExpr("chr_a AS chrom", "r2"), allowMissingColumns=True)
             .groupBy("chrom")
             .agg(*map(F.expr, counts))

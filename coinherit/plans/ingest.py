@@ -1,16 +1,19 @@
 """Checking VCF files, and loading them into a Parquet store once each."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinherit.callset import RECORD_SCHEMA, CallSet, column_lines, header_lines
+from coinherit.filesystem import escape_glob
 from coinherit.operators.deliveries import validate_lines
 from coinherit.parallel.batches import local_frame
 from coinherit.parallel.joins import first_per_key
 from coinherit.parallel.scratch import concurrently, materialize
 from coinherit.session import tune
 from coinherit.sources.store import Store, Table
-from coinherit.sources.text import Paths, list_files, literal_path, read_lines, write_findings
+from coinherit.sources.text import Paths, list_files, read_lines, write_findings
 from coinherit.sources.vcf import check_lines, rejected_lines, sound_records, with_record_ids
 
 TABLES = {
@@ -81,7 +84,7 @@ def ingest_vcf(spark: SparkSession, paths: Paths, folder: str) -> DataFrame:
 def _load(
     spark: SparkSession, store: Store, files: dict[str, list[str]], rejected_before: set, first_no: int
 ) -> None:
-    paths = [literal_path(uri) for uris in files.values() for uri in uris]
+    paths = [escape_glob(unquote(uri)) for uris in files.values() for uri in uris]
     lines = with_record_ids(read_lines(spark, paths), first_no)
     columns = materialize(column_lines(lines))
     unchanged = rejected_before.intersection(files)

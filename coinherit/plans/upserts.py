@@ -116,7 +116,7 @@ class ReportStore:
         arrival = ("fetched_at", "file_name", "line_no")
         self._replace_sites(latest_per_site(delivery.decode(*self._COLUMNS, *arrival)))
         after = self.read().withColumnRenamed("r2", "r2_after")
-        outcome = "CASE WHEN r2_before IS NULL THEN 'gained' WHEN r2_after IS NULL THEN 'lost' ELSE 'kept' END"
+        outcome = "if(r2_before IS NULL, 'gained', if(r2_after IS NULL, 'lost', 'kept'))"
         return before.join(after, list(self.KEY), "full").withColumn("outcome", F.expr(outcome))
 
     def _replace_sites(self, changed: DataFrame) -> None:

@@ -113,7 +113,8 @@ def ld_after_qc(
 
 
 _RELIABLE = " AND ".join(
-    f"""{side}.filter_status = 'PASS' AND 50 * {side}.copies BETWEEN {side}.n_dosages AND 99 * {side}.n_dosages
+    f"""{side}.filter_status = 'PASS'
+    AND 50 * {side}.copies BETWEEN {side}.n_dosages AND 99 * {side}.n_dosages
     AND regexp_full_match({side}.ref_allele || '>' || {side}.alt_alleles, '[ACGT]>[ACGT]')
     AND {side}.n_dosages >= 0.95 * {side}.n_members"""
     for side in "ab"

@@ -127,7 +127,7 @@ report_pairs AS (
     WHERE len(t) = 7 AND regexp_full_match(t[2] || ' ' || t[5], '[0-9]{{1,18}} [0-9]{{1,18}}'))"""
 
 
-def calls(members: str = "true", source: str = "loaded", cohort: str = "''", panel: str = "panel"):
+def calls(members: str = "true", source: str = "loaded", cohort: str = "''", panel: str = "panel") -> str:
     """`raw_calls`: the `raw` call, or null, of each member of each cohort at each record."""
     return f"""
 members AS (SELECT {cohort} AS cohort, sample_name, line_no AS place, pop FROM {panel} WHERE {members}),
@@ -146,7 +146,7 @@ kept_calls AS (
     FROM raw_calls GROUP BY record_id)"""
 
 
-def genotypes(members: str = "true", source: str = "loaded", cohort: str = "''", panel="panel"):
+def genotypes(members: str = "true", source: str = "loaded", cohort: str = "''", panel: str = "panel") -> str:
     """`genotypes` with alleles `a1` and `a2`, their `dosages`, and `records` with summaries."""
     return f"""{calls(members, source, cohort, panel)}, {LISTED},
 split_calls AS (

@@ -39,7 +39,8 @@ diploid AS (
     WHERE {sql.AUTOSOMAL} AND n_alts = 1 AND a2 IS NOT NULL),
 shared AS (
     SELECT a.sample_name AS sample_a, b.sample_name AS sample_b, count(*) AS n,
-           count(*) FILTER (a.g = 1 AND b.g = 1) AS both_het, count(*) FILTER (abs(a.g - b.g) = 2) AS opposite,
+           count(*) FILTER (a.g = 1 AND b.g = 1) AS both_het,
+           count(*) FILTER (abs(a.g - b.g) = 2) AS opposite,
            count(*) FILTER (a.g = 1) + count(*) FILTER (b.g = 1) AS hets
     FROM diploid a JOIN diploid b USING (record_id, super_pop)
     WHERE a.sample_name < b.sample_name GROUP BY ALL)

@@ -9,6 +9,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }

@@ -47,7 +47,7 @@ class Store:
         self._load()
 
     def _load(self) -> None:
-        versions = self._files.glob(f"{self._path}/{VERSIONS}/*.json")
+        versions = self._files.glob(self._path, f"{VERSIONS}/*.json")
         state = json.loads(self._files.read(versions[-1])) if versions else {}
         self.version = state.get("version", 0)
         self._last_batch = state.get("last_batch", -1)
@@ -120,7 +120,7 @@ class Store:
 
     def unused_folders(self, name: str) -> list[str]:
         """Folders that were replaced or never published. Removing them is left to the operator."""
-        changes = [path.rsplit("/", 1)[1] for path in self._files.glob(f"{self._path}/{name}/*=*")]
+        changes = [path.rsplit("/", 1)[1] for path in self._files.glob(self._path, f"{name}/*=*")]
         found, used = (self._partition_folders(name, each) for each in (changes, self._folders[name]))
         return [f"{self._path}/{name}/{folder}" for folder in sorted(set(found) - set(used))]
 
@@ -131,7 +131,7 @@ class Store:
         return [folder for folder in folders if "/" in folder] + [
             "/".join(path.split("/")[-2:])
             for folder in whole
-            for path in self._files.glob(f"{self._path}/{name}/{folder}/*=*")
+            for path in self._files.glob(self._path, f"{name}/{folder}/*=*")
         ]
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:

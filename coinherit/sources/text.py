@@ -59,11 +59,6 @@ def _group_parts(uris: Iterable[str]) -> dict[str, list[str]]:
     return dict(files)
 
 
-def literal_path(uri: str) -> str:
-    """A path for Spark's readers that matches exactly the file at `uri`."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
-
-
 def _natural_order(path: str) -> str:
     return re.sub(r"\d+", lambda digits: digits[0].zfill(12), path)
 
@@ -142,7 +137,7 @@ def write_text_files(
             .text(f"{staging}/parts", compression="gzip" if compress else "none")
         )
         targets = defaultdict(list)
-        for part in sorted(files.glob(f"{literal_path(staging)}/parts/*/part-*"), key=_natural_order):
+        for part in sorted(files.glob(staging, "parts/*/part-*"), key=_natural_order):
             name = unquote_plus(unquote(part.split("/")[-2].removeprefix("file=-")))
             targets[f"{folder}/{stored_name(name)}{suffix}"].append(part)
         for target, parts in targets.items():
@@ -182,7 +177,7 @@ def _publish_file(files: FileSystem, parts: list[str], target: str, suffix: str)
 
 def _publish_parts(files: FileSystem, parts: list[str], target: str, suffix: str) -> None:
     files.make_folder(target)
-    for surplus in files.glob(f"{target}/part-*")[len(parts) :]:
+    for surplus in files.glob(target, "part-*")[len(parts) :]:
         files.write(surplus)
     for number, part in enumerate(parts):
         files.move(part, f"{target}/part-{number:07}{suffix}")

@@ -59,7 +59,7 @@ class StoreJob(StreamJob):
                 self._apply(self._adopt(batch), store)
 
     def _adopt(self, batch: DataFrame) -> DataFrame:
-        """The batch in the job's session, as the stream's own runs without adaptive execution."""
+        """The batch in the job's session, as a stateful stream's own has no adaptive execution."""
         return self.spark.createDataFrame([], batch.schema).limit(0).union(batch)
 
     @abstractmethod

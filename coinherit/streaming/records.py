@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from coinherit.callset import FIELDS, RECORD_SCHEMA, CallSet, column_lines
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.identifiers import update_ids
+from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import concurrently, materialize
 from coinherit.sources.store import Store, Table
 from coinherit.sources.vcf import check_lines, record_line, rejected_lines, sound_records
@@ -19,7 +20,7 @@ _READING = ["file_name", "column_line_no"]
 class LineIngest(StoreJob):
     """Loads numbered VCF lines, in any order and with repeats, into a store of records.
 
-    A line can only be judged by its file's column line, which may arrive after it or be displaced
+    A line can only be read by its file's column line, which may arrive after it or be displaced
     by an earlier one. So each stored row names the column line that it was read by. When a file's
     column line changes its lines are read again, and rows of the former reading no longer count.
     """
@@ -71,8 +72,8 @@ class LineIngest(StoreJob):
 def _read_by(rows: DataFrame, readings: DataFrame) -> DataFrame:
     """The rows read by their file's column line in `readings`, or by none if it has none there."""
     current = readings.select(_READING).toDF("file_name", "current_no")
-    found = rows.join(current, "file_name", "left").where("column_line_no <=> current_no")
-    return found.drop("column_line_no", "current_no")
+    found = attach(rows, current, ["file_name"], "line_no", "left")
+    return found.where("column_line_no <=> current_no").drop("column_line_no", "current_no")
 
 
 def _in_force(store: Store, table: str) -> DataFrame:

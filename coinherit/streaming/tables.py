@@ -32,7 +32,8 @@ class CurrentMerges(_BucketedJob):
         return merges.select(rsid("old_num").alias("old_rsid"), rsid("new_num").alias("new_rsid"), "build_no")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where("old_num != new_num").withColumn("bucket", hash_bucket(self._n_buckets, "old_num"))
+        merges = stream.where("old_num != new_num")
+        return merges.withColumn("bucket", hash_bucket(self._n_buckets, "old_num"))
 
     def _apply(self, batch: DataFrame, store: Store) -> None:
         store.upsert("merges", batch, ["old_num"], F.desc("build_no"), F.desc("updated_at"), "new_num")

@@ -50,7 +50,8 @@ class Record:
         both = [pair for pair in zip(self.dosages, other.dosages) if None not in pair]
 
         def scatter(i: int, j: int) -> int:
-            return len(both) * sum(p[i] * p[j] for p in both) - sum(p[i] for p in both) * sum(p[j] for p in both)
+            products = sum(pair[i] * pair[j] for pair in both)
+            return len(both) * products - sum(pair[i] for pair in both) * sum(pair[j] for pair in both)
 
         spread = scatter(0, 0) * scatter(1, 1)
         return Fraction(scatter(0, 1) ** 2, spread) if spread else None
@@ -60,7 +61,8 @@ class Record:
 
 
 def read_tables(folder: Path) -> dict[str, list[dict]]:
-    return {name: pq.read_table(folder / f"{name}.parquet").to_pylist() for name in ("panel", "variants", "vcf_headers")}
+    names = ("panel", "variants", "vcf_headers")
+    return {name: pq.read_table(folder / f"{name}.parquet").to_pylist() for name in names}
 
 
 def samples(tables: dict, cohort: Selector | None = None) -> list[dict]:
@@ -82,6 +84,10 @@ def decode(tables: dict, cohort: Selector | None = None) -> list[Record]:
         alleles, phased = zip(*(parse_call(calls.get(column.get(m["sample_name"])), n_alts) for m in members))
         copies = Counter(allele for genotype in alleles for allele in genotype)
         tracked = max(range(1, n_alts + 1), key=lambda alt: copies[alt])
-        dosages = [2 * each.count(tracked) // len(each) if each and {*each} <= {0, tracked} else None for each in alleles]
-        records.append(Record(row["record_id"], row["chrom"], row["pos"], row["snp_id"], alleles, phased, dosages))
+        dosages = [
+            2 * genotype.count(tracked) // len(genotype) if genotype and {*genotype} <= {0, tracked} else None
+            for genotype in alleles
+        ]
+        location = (row["record_id"], row["chrom"], row["pos"], row["snp_id"])
+        records.append(Record(*location, alleles, phased, dosages))
     return sorted(records, key=lambda record: (record.chrom, record.pos, record.id))

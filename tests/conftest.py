@@ -19,7 +19,7 @@ from tests.made_up import make_tables, write_study
 # Limits so low that the made-up study takes the paths that are meant for very large inputs.
 _TINY_LIMITS = [
     (joins, "BROADCAST_BYTES", 0),
-    (joins, "SALTS", 3),
+    (joins, "HOT_KEY_ROWS", 6),
     (tiles, "PART_ROWS", 30),
     (tiles, "TILE_ROWS", (8, 16)),
     (graphs, "ROWS_PER_SLICE", 40),

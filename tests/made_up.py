@@ -137,8 +137,13 @@ def _archive(rng: random.Random, numbers: list[int]) -> list[dict]:
     links += [(retired[1], 201), (201, 202), (202, 203), (203, 201), (300, 301), (301, 300)]
     links += [(retired[2], 400), (400, 401), (401, 402), (401, 403)]
     return [
-        {"old_num": old, "new_num": new, "build_no": rng.choice([None, 130, 150]), "flipped": 0}
-        | {"updated_at": rng.choice([None, _SPRING, _SPRING - timedelta(9)]), "remark": rng.choice([None, '"'])}
+        {
+            "old_num": old,
+            "new_num": new,
+            "build_no": rng.choice([None, 130, 150]),
+            "updated_at": rng.choice([None, _SPRING, _SPRING - timedelta(9)]),
+            "remark": rng.choice([None, '"']),
+        }
         for old, new in links
     ]
 
@@ -147,7 +152,8 @@ def _lists(rng: random.Random, ids: list[str], repeated: str) -> list[dict]:
     rows = numbered("list_name", "blank.txt", ["", " . "])
     for name in ("b.txt", "a.txt", "Z.txt"):
         texts = [rng.choice([" ", "\t\v"]).join(rng.sample(ids, rng.randint(0, 3))) for _ in range(18)]
-        rows += numbered("list_name", name, [*texts, f"  {repeated} RS5\r", "rs5\xa0 rs170 rs1;rs2", texts[0]])
+        texts += [f"  {repeated} RS5\r", "rs5\xa0 rs170 rs1;rs2", texts[0]]
+        rows += numbered("list_name", name, texts)
     return rows
 
 
@@ -170,14 +176,15 @@ def _delivery(rng: random.Random, variants: list[dict], names: list[str]) -> lis
             fields = ["." if record[name] is None else str(record[name]) for name in FIELDS]
             texts.append("\t".join(fields + [call or "" for call in fresh["calls"] or []]))
         sound = texts[0].split("\t")
-        faults = [(0, ""), (3, ""), (1, "-5"), (1, "1" * 19), (1, "١"), (1, "047"), (0, "﻿1")]
+        faults = [(0, ""), (3, ""), (1, "-5"), (1, "1" * 19), (1, "١"), (1, "047"), (0, "\ufeff1")]
         texts += ["\t".join(sound[:at] + [text] + sound[at + 1 :]) for at, text in faults]
         texts += ["", " ", "# resumed", texts[1], texts[2] + "\t", texts[3][:12]]
         texts += [column_line(samples[::-1])] * (no == 0)
         rng.shuffle(texts)
         top = ["##a ", "##a ", *[texts[4], ""] * (no == 1), "##b", *[column_line(samples)] * (no != 3)]
         lines = numbered("file_name", file_name, [text + "\r" * (no == 2) for text in top + texts])
-        rows += [row | {"fetched_at": _SPRING + timedelta(no // 2 * 2 + row["line_no"] // 60)} for row in lines]
+        first_day = _SPRING + timedelta(no // 2 * 2)
+        rows += [row | {"fetched_at": first_day + timedelta(row["line_no"] // 60)} for row in lines]
     rows += numbered("file_name", "bare.vcf", [column_line(names)], fetched_at=_SPRING)
     rows += numbered("file_name", "short.vcf", ["", "#CHROM\tPOS", "1\t5"], fetched_at=_SPRING)
     return rows + rng.sample(rows, 40)
@@ -190,7 +197,9 @@ def _reports(rng: random.Random, variants: list[dict]) -> list[dict]:
         texts = ["  CHR_A  BP_A SNP_A CHR_B BP_B SNP_B   R2 ", "", "1 5 rs1 1 6 rs2", "1 +5 a 1 6 b 1"]
         for _ in range(50):
             pair = rng.choices(rng.choice([variants[18:24], variants[300:335], variants]), k=2)
-            cells = [f"{row['chrom'].replace('X', '23')}\t{row['pos']}  {row['snp_id'] or '.'}" for row in pair]
+            cells = [
+                f"{row['chrom'].replace('X', '23')}\t{row['pos']}  {row['snp_id'] or '.'}" for row in pair
+            ]
             texts.append(rng.choice(["", " \f"]) + " ".join([*cells, rng.choice(scores)]) + " \r"[: no % 3])
         written_at = _SPRING + timedelta(no % 3 * 4)
         rows += numbered("report_name", f"run {no}.ld", texts, study=study, written_at=written_at)

@@ -35,8 +35,9 @@ def as_matrix(frame, tables, label: str, value: str) -> np.ndarray:
 
 
 def test_quantiles_are_scores_of_the_right_rank(spark, wide_study):
-    exact = f"WITH {sql.cohort(sql.EUR)}, {sql.scores(sql.OTHER_INDEX_PAIRS)} FROM scores WHERE r2 IS NOT NULL"
-    scores = {chrom: np.sort(each.r2) for chrom, each in run_sql(exact, wide_study).to_pandas().groupby("chr_a")}
+    exact = f"WITH {sql.cohort(sql.EUR)}, {sql.scores(sql.OTHER_INDEX_PAIRS)} SELECT chr_a, r2 FROM scores"
+    pairs = run_sql(exact, wide_study).to_pandas().dropna()
+    scores = {chrom: np.sort(each.r2) for chrom, each in pairs.groupby("chr_a")}
     found = listed_snps.ld_r2_quantiles(spark, wide_study).collect()
     assert sorted(row[:2] for row in found) == [(chrom, at) for chrom in scores for at in (50, 90, 95, 99)]
     for chrom, percent, n_pairs, r2 in found:
@@ -60,7 +61,8 @@ def test_background_level(spark, study, tables, monkeypatch, group, error):
 
 def test_long_range_search_finds_true_pairs_only_and_nearly_all(spark, wide_study, wide_tables, monkeypatch):
     monkeypatch.setattr(genome_wide_operators, "BUCKET_RECORDS", 32)
-    eligible = [each for each in common_autosomal(wide_tables, EUROPEANS) if len(each.known) >= 0.95 * len(each.dosages)]
+    common = common_autosomal(wide_tables, EUROPEANS)
+    eligible = [each for each in common if len(each.known) >= 0.95 * len(each.dosages)]
     rough = np.ma.corrcoef(np.ma.masked_invalid(np.array([each.dosages for each in eligible], float)))
     pairs = [(eligible[i], eligible[j]) for i, j in zip(*np.nonzero(rough**2 > 0.5))]
     expected = {
@@ -98,7 +100,8 @@ def test_principal_components_are_eigenvectors(spark, study, tables, any_limits)
 def test_ancestry_mixes_fit_as_well_as_a_long_em_run(spark, study, tables):
     dosages = np.array([record.dosages for record in common_autosomal(tables)], float)
     alt, ref = np.nan_to_num(dosages), np.nan_to_num(2 - dosages)
-    member = np.array([[row["super_pop"] == each for each in SUPERPOPULATIONS] for row in brute_force.samples(tables)])
+    labels = [row["super_pop"] for row in brute_force.samples(tables)]
+    member = np.array([[label == each for each in SUPERPOPULATIONS] for label in labels])
     rates = (alt @ member + 1) / ((alt + ref) @ member + 2)
 
     def fit(mixes):
@@ -177,7 +180,8 @@ def edit_calls(tables, edit) -> dict:
 
 
 def test_hidden_dosages_inform_no_prediction(spark, study, tables, tmp_path, any_limits):
-    safely_common = {each.id for each in common_autosomal(tables, EUROPEANS) if 0.5 < np.mean(each.known) < 1.5}
+    common = common_autosomal(tables, EUROPEANS)
+    safely_common = {each.id for each in common if 0.5 < np.mean(each.known) < 1.5}
 
     def change(row, sample, call):
         hidden = (row["pos"] + sample["line_no"]) % 50 == 0 and row["record_id"] in safely_common
@@ -185,8 +189,11 @@ def test_hidden_dosages_inform_no_prediction(spark, study, tables, tmp_path, any
 
     changed = write_study(tmp_path, edit_calls(tables, change))
     before, after = (sorted(genotypes.genotype_impute(spark, each).collect()) for each in (study, changed))
-    wanted = [1 for record, sample, dosage, *_ in cells(tables) if dosage is None or not (record.pos + sample["line_no"]) % 50]
-    assert before == after and len(before) == len(wanted)
+    assert before == after
+    assert len(before) == sum(
+        dosage is None or (record.pos + sample["line_no"]) % 50 == 0
+        for record, sample, dosage, _, _ in cells(tables)
+    )
 
 
 def test_hidden_phase_informs_no_prediction(spark, study, tables, tmp_path):

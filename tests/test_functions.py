@@ -22,17 +22,16 @@ settings.register_profile("patient", deadline=None, database=None, derandomize=T
 settings.load_profile("patient")
 
 pieces = st.sampled_from(["0", "1", "2", "9", "10", "130", "|", "/", ".", ":", " ", "é"])
-records = st.lists(
-    st.tuples(st.lists(st.lists(pieces, max_size=4).map("".join), max_size=8), st.sampled_from([1, 2, 9, 10, 200])),
-    min_size=1,
-    max_size=6,
-)
-dosage_matrices = arrays(np.int8, array_shapes(min_dims=2, max_dims=2, max_side=12), elements=st.integers(-1, 2))
+call_lists = st.lists(st.lists(pieces, max_size=4).map("".join), max_size=8)
+records = st.lists(st.tuples(call_lists, st.sampled_from([1, 2, 9, 10, 200])), min_size=1, max_size=6)
+shapes = array_shapes(min_dims=2, max_dims=2, max_side=12)
+dosage_matrices = arrays(np.int8, shapes, elements=st.integers(-1, 2))
 
 
 def read(rows: list, columns: list[int] | None = None) -> Calls:
     text = pa.array(["\t".join(calls) if calls else None for calls, _ in rows], pa.string())
-    return Calls(text, np.array([n_alts for _, n_alts in rows]), None if columns is None else np.array(columns, int))
+    chosen = None if columns is None else np.array(columns, int)
+    return Calls(text, np.array([n_alts for _, n_alts in rows]), chosen)
 
 
 @settings(max_examples=500)
@@ -87,7 +86,11 @@ def test_scores_ignore_allele_coding_sample_order_and_layout(values):
 @pytest.mark.parametrize("copies", [1, 511, 513, 99_991])
 @pytest.mark.parametrize(
     ("a", "b", "threshold"),
-    [([0, 1, 1, 2], [0, 0, 1, 1], 0.5), ([0, 0, 0, 1, 1, 1], [0, 0, 0, 1, 1, 2], 0.8), ([0, 1, 2], [2, 1, 0], 1.0)],
+    [
+        ([0, 1, 1, 2], [0, 0, 1, 1], 0.5),
+        ([0, 0, 0, 1, 1, 1], [0, 0, 0, 1, 1, 2], 0.8),
+        ([0, 1, 2], [2, 1, 0], 1.0),
+    ],
 )
 def test_scores_stay_exact_in_cohorts_of_any_size(a, b, threshold, copies):
     scores = Scores(*(np.tile(np.array([side], np.int8), copies) for side in (a, b)))
@@ -110,7 +113,9 @@ def test_hardy_weinberg_matches_exact_fractions():
     assert np.isnan(exact_p(*np.zeros((3, 1), int)))
 
 
-@pytest.mark.parametrize("haplotype_shares", [(0.6, 0, 0, 0.4), (0.25,) * 4, (0.1, 0.4, 0.5, 0), (0.5, 0.1, 0.05, 0.35)])
+@pytest.mark.parametrize(
+    "haplotype_shares", [(0.6, 0, 0, 0.4), (0.25,) * 4, (0.1, 0.4, 0.5, 0), (0.5, 0.1, 0.05, 0.35)]
+)
 def test_dprime_bounds_match_the_genotype_likelihood(haplotype_shares):
     haplotypes = np.random.default_rng(3).choice(4, (2, 80), p=haplotype_shares)
     a, b = (haplotypes // 2).sum(axis=0), (haplotypes % 2).sum(axis=0)
@@ -126,4 +131,5 @@ def test_dprime_bounds_match_the_genotype_likelihood(haplotype_shares):
 
     mass = np.cumsum([likelihood(d_max * percent / 100) for percent in range(101)])
     sums = [[len(a)], [a.sum()], [b.sum()], [a @ b], [((a == 1) & (b == 1)).sum()]]
-    assert np.ravel(dprime_bounds(*np.array(sums))).tolist() == np.searchsorted(mass / mass[-1], [0.05, 0.95]).tolist()
+    expected = np.searchsorted(mass / mass[-1], [0.05, 0.95])
+    np.testing.assert_array_equal(np.ravel(dprime_bounds(*np.array(sums))), expected)

@@ -60,8 +60,8 @@ def test_linked_groups(spark, study, records, any_limits):
 
 def test_clumping(spark, study, tables, records, any_limits):
     lines = sorted(tables["snp_lists"], key=lambda line: (line["list_name"], line["line_no"]))
-    listed = [each for line in lines for each in re.findall(r"\S+", line["line_text"], re.ASCII) if each != "."]
-    index = [record for record in records if record.snp_id in listed]
+    listed = [each for line in lines for each in re.findall(r"\S+", line["line_text"], re.ASCII)]
+    index = [record for record in records if record.snp_id in listed and record.snp_id != "."]
     lead_of = {}
     for lead in sorted(index, key=lambda record: (listed.index(record.snp_id), record.id)):
         if lead not in lead_of:
@@ -87,11 +87,13 @@ def test_four_gamete_blocks(spark, study, records, any_limits):
     blocks = []
     for record in records:
         if record.common and record.autosomal and (1, False) not in zip(record.dosages, record.phased):
-            if blocks and record.is_near(blocks[-1][0]) and not any(conflict(each, record) for each in blocks[-1]):
+            in_reach = blocks and record.is_near(blocks[-1][0])
+            if in_reach and not any(conflict(each, record) for each in blocks[-1]):
                 blocks[-1].append(record)
             else:
                 blocks.append([record])
-    expected = [(each[0].id, each[-1].id, each[0].chrom, each[0].pos, each[-1].pos, len(each)) for each in blocks]
+    ends = [(block[0], block[-1], len(block)) for block in blocks]
+    expected = [(first.id, last.id, first.chrom, first.pos, last.pos, size) for first, last, size in ends]
     assert rows(genome_wide.haplotype_blocks(spark, study)) == sorted(expected)
 
 
@@ -122,8 +124,10 @@ def test_confidence_blocks(spark, study, records, any_limits):
 
 def test_one_long_chain_is_settled_across_all_slices(spark, monkeypatch):
     monkeypatch.setattr(graphs, "ROWS_PER_SLICE", 20)
-    links = [("1", node, node, other, 1) for node in range(60) for other in range(60) if abs(node - other) <= 1]
+    nodes = range(60)
+    links = [("1", node, node, other, 1) for node in nodes for other in nodes if abs(node - other) <= 1]
     chain = spark.createDataFrame(links, "chrom string, pos long, node long, other long, weight long")
-    assert rows(graphs.first_come(chain.where("other <= node"), ["pos"])) == [(node,) for node in range(0, 60, 2)]
-    assert rows(graphs.components(chain)) == [(node, 0) for node in range(60)]
-    assert rows(graphs.greedy_cover(chain)) == [(node, node // 3 * 3 + 1, 3) for node in range(60)]
+    kept = graphs.first_come(chain.where("other <= node"), ["pos"])
+    assert rows(kept) == [(node,) for node in nodes[::2]]
+    assert rows(graphs.components(chain)) == [(node, 0) for node in nodes]
+    assert rows(graphs.greedy_cover(chain)) == [(node, node // 3 * 3 + 1, 3) for node in nodes]

@@ -182,7 +182,8 @@ def test_a_stopped_genome_run_keeps_finished_files_and_makes_the_rest(spark, wor
         ("Y", 1, 1, 0, 0, 0),
     ]
     assert (work / "out/ld/chr21.ld").read_text() == tabbed(EUROPEAN_REPORT)
-    assert (work / "out/updated/chr21.vcf").read_text().startswith(tabbed(f"##fileformat=VCFv4.1\n{TITLES} N1 N2 N4 N6"))
+    header = tabbed(f"##fileformat=VCFv4.1\n{TITLES} N1 N2 N4 N6")
+    assert (work / "out/updated/chr21.vcf").read_text().startswith(header)
     with pytest.raises(ValueError, match="other settings"):
         start(populations="CHB")
 
@@ -222,7 +223,9 @@ def test_ingest_loads_each_file_once_whatever_happens(spark, work, monkeypatch):
 
 
 def test_normalizing_reports_twice_changes_nothing(spark, work):
-    (work / "raw.ld").write_text(f"  {REPORT_HEADER} \n\t23  7 rs1 24 9 rs2  nan \r\n\n1 5 a 1 6 b 1e-05\n1 5 cut\n")
+    # A made-up report with uneven padding and a line that is cut short on purpose.
+    raw = f"  {REPORT_HEADER} \n\t23  7 rs1 24 9 rs2  nan \r\n\n1 5 a 1 6 b 1e-05\n1 5 cut\n"
+    (work / "raw.ld").write_text(raw)
     run(work, "normalize-reports @raw.ld @once")
     run(work, "normalize-reports @once @twice")
     expected = tabbed(f"{REPORT_HEADER}\nX 7 rs1 Y 9 rs2 nan\n1 5 a 1 6 b 1.0E-5")

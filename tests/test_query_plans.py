@@ -7,12 +7,12 @@ import pytest
 from coinherit.operators.cohorts import select_chromosomes
 from coinherit.operators.genotypes import subset_samples
 from coinherit.operators.ld import listed_ld
-from coinherit.parallel import tiles
-from coinherit.parallel.joins import first_per_key
+from coinherit.parallel import joins, tiles
 from coinherit.queries import identifiers, quality
 from coinherit.queries.defaults import EUROPEANS
 from coinherit.sources.store import Store, Table
 from coinherit.study import Study
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -45,12 +45,27 @@ def test_choosing_chromosomes_prunes_partitions(spark, study, tmp_path, plan_of)
     store = Store(spark, tmp_path, records=Table("chrom string, pos bigint", "chrom"))
     with store.change():
         store.append("records", Study(spark, study).callset.records)
-    assert re.search(r"PartitionFilters: .*IN \(21,X\)", plan_of(select_chromosomes(store.read("records"), [21, 23])))
+    plan = plan_of(select_chromosomes(store.read("records"), [21, 23]))
+    assert re.search(r"PartitionFilters: .*IN \(21,X\)", plan)
+
+
+@pytest.mark.parametrize(("limit", "method"), [(10**6, "Broadcast"), (10**4, "Broadcast"), (0, "_salt")])
+def test_a_lookup_is_broadcast_whole_or_in_part_or_else_hot_keys_are_salted(
+    spark, monkeypatch, plan_of, limit, method
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
+    key = "CASE WHEN id < 100 THEN 0 WHEN id < 200 THEN -1 WHEN id < 295 THEN id END AS key"
+    rows = spark.range(300).selectExpr("id", key)
+    lookup = spark.range(5000).selectExpr("id div 2 * 3 AS key", "id AS value")
+    joined = joins.attach(rows, lookup, ["key"], "id", "left")
+    assert method in plan_of(joined) and ("_salt" in plan_of(joined)) == (limit == 0)
+    assert_same_rows(joined.toArrow(), rows.join(lookup, "key", "left").toArrow())
 
 
 def test_a_hot_key_is_reduced_before_the_shuffle(spark, study, plan_of):
     records = Study(spark, study).callset.records
-    assert re.search("row_number.*Partial", plan_of(first_per_key(records, ["chrom"], "pos")))
+    assert re.search("row_number.*Partial", plan_of(joins.first_per_key(records, ["chrom"], "pos")))
 
 
 def test_a_crowded_position_is_shared_among_bounded_tasks(spark, monkeypatch):

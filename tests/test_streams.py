@@ -39,7 +39,7 @@ class Arrivals:
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_shuffled_batches_with_a_stop_between_store_and_checkpoint(spark, tables, tmp_path, monkeypatch, name):
+def test_shuffled_batches_and_a_replayed_one(spark, tables, tmp_path, monkeypatch, name):
     def commit_and_stop(self, batch, batch_id, commit=StoreJob._commit):
         commit(self, batch, batch_id)
         raise InterruptedError

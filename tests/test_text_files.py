@@ -18,7 +18,10 @@ def lines_of(spark, names: list[str], count: int):
 @pytest.fixture
 def many_tasks(spark):
     """Splits of a few hundred bytes and no merging of tasks, so that files span many of them."""
-    settings = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "700",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     for key, value in settings.items():
         spark.conf.set(key, value)
     yield
@@ -41,7 +44,7 @@ def test_only_files_of_the_same_name_are_replaced(spark, tmp_path):
     assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"a": "1\t'a' \n", "notes": "mine"}
 
 
-def test_a_file_system_that_cannot_concatenate_gets_folders_of_parts(spark, tmp_path, many_tasks, monkeypatch):
+def test_without_concatenation_a_file_is_a_folder_of_parts(spark, tmp_path, many_tasks, monkeypatch):
     monkeypatch.setattr(FileSystem, "can_concatenate", lambda self, folder: False)
     for count in (90, 2):
         lines = lines_of(spark, ["a.txt"], count)
