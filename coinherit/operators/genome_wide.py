@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coinherit.functions.arrays import Columns, centre, marked_cells, ratio, unit_rows, unpack
 from coinherit.functions.correlation import Scores
 from coinherit.functions.genome import is_autosomal
+from coinherit.operators.copies import fold_copies, with_nodes
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.ld import LOCATION, MIN_R2, WINDOW_BP, pair_columns, pair_schema
 from coinherit.parallel.batches import ddl, map_partitions
@@ -41,25 +42,27 @@ def ld_scores(calls: CohortCalls, window_bp: int = WINDOW_BP) -> DataFrame:
         r2 = np.where(counted, scores.r2, 0)
         adjusted = r2 - ratio(counted - r2, scores.n - 2)
         terms = {"n_partners": counted, "ld_score": r2, "ld_score_adjusted": adjusted}
-        both, others = pa.concat_batches([tile.a, tile.b]), tile.others
-        return {name: both[name] for name in LOCATION} | {
-            name: np.concatenate([term.sum(axis=1), (term * others).sum(axis=0)])
+        copies_a, copies_b = (side.ravel().astype(np.float64) for side in tile.sides("copies"))
+        others = tile.others
+        return {"node": pa.concat_arrays([tile.a["record_id"], tile.b["record_id"]])} | {
+            name: np.concatenate([term @ copies_b, copies_a @ (term * others)])
             for name, term in terms.items()
         }
 
     common = materialize(calls.where(is_autosomal()).decode(*LOCATION, "dosages", "common").where("common"))
-    sums = {"n_partners": "bigint", "ld_score": "double", "ld_score_adjusted": "double"}
-    schema = ", ".join(ddl(common, LOCATION) + [f"{name} {kind}" for name, kind in sums.items()])
-    return (
-        map_nearby_tiles(common, window_bp, partial_sums, schema)
-        .groupBy(*LOCATION)
-        .agg(*(F.sum(name).alias(name) for name in sums))
+    nodes, names = fold_copies(common), ("n_partners", "ld_score", "ld_score_adjusted")
+    schema = "node bigint, n_partners bigint, ld_score double, ld_score_adjusted double"
+    sums = (
+        map_nearby_tiles(nodes, window_bp, partial_sums, schema)
+        .groupBy("node")
+        .agg(*(F.sum(name).alias(name) for name in names))
     )
+    return with_nodes(common, nodes).join(materialize(sums), "node").select(*LOCATION, *names)
 
 
 def _common_per_cohort(calls: CohortCalls, groups: Mapping[str, np.ndarray]) -> DataFrame:
     columns = ("record_id", "chrom", "pos", "dosages")
-    return materialize(calls.where(is_autosomal()).decode_groups(groups, *columns, only="common"))
+    return calls.where(is_autosomal()).decode_groups(groups, *columns, only="common")
 
 
 def decay(
@@ -72,22 +75,24 @@ def decay(
 
     def partial_sums(tile: Tile) -> Columns:
         scores = tile.scores()
-        counted = tile.others & scores.defined
-        pos_a, pos_b = tile.sides("pos")
+        counted = tile.paired & scores.defined
+        (pos_a, pos_b), (copies_a, copies_b) = tile.sides("pos"), tile.sides("copies")
+        weights = np.where(tile.others, copies_a * copies_b, copies_a * (copies_a - 1) // 2)[counted]
         bins = (pos_b - pos_a)[counted] // bin_bp
-        n_pairs = np.bincount(bins)
+        n_pairs = np.bincount(bins, weights)
         used = np.flatnonzero(n_pairs)
         return {
             "cohort": pa.repeat(tile.a["cohort"][0], len(used)),
             "bin_start": used * bin_bp,
             "n_pairs": n_pairs[used],
-            "r2_sum": np.bincount(bins, scores.r2[counted])[used],
-            "n_linked": np.bincount(bins, scores.reaches(MIN_R2)[counted])[used],
+            "r2_sum": np.bincount(bins, weights * scores.r2[counted])[used],
+            "n_linked": np.bincount(bins, weights * scores.reaches(MIN_R2)[counted])[used],
         }
 
     schema = "cohort string, bin_start bigint, n_pairs bigint, r2_sum double, n_linked bigint"
+    nodes = fold_copies(_common_per_cohort(calls, groups), "cohort")
     return (
-        map_nearby_tiles(_common_per_cohort(calls, groups), below_bp - 1, partial_sums, schema, ["cohort"])
+        map_nearby_tiles(nodes, below_bp - 1, partial_sums, schema, ["cohort"])
         .groupBy("cohort", "bin_start")
         .agg(
             F.expr("sum(n_pairs) AS n_pairs"),
@@ -122,7 +127,7 @@ def background_level(calls: CohortCalls, groups: Mapping[str, np.ndarray]) -> Da
         r2 = scores.r2[tile.paired & scores.defined]
         return {"cohort": tile.a["cohort"][:1], "n_scored": [len(r2)], "r2_sum": [r2.sum()]}
 
-    common = _common_per_cohort(calls, groups)
+    common = materialize(_common_per_cohort(calls, groups))
     no_records = common.sparkSession.range(1).select(F.explode(F.lit(list(groups))), F.lit(0))
     sizes = materialize(
         common.groupBy("cohort", "chrom")

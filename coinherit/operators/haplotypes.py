@@ -16,6 +16,7 @@ from coinherit.functions.arrays import Batches, Columns, tuples, unpack
 from coinherit.functions.calls import Calls
 from coinherit.functions.dprime_bounds import dprime_bounds
 from coinherit.functions.genome import is_autosomal, n_alts, stretch
+from coinherit.operators.copies import SAME, fold_copies
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.ld import WINDOW_BP, pair_columns, pair_schema
 from coinherit.parallel.batches import map_partitions
@@ -174,9 +175,10 @@ def confidence_blocks(calls: CohortCalls, max_bp: int = WINDOW_BP) -> DataFrame:
 
     A stretch qualifies if its two ends are in strong LD, as are nearly all informative pairs in it
     (Gabriel et al. 2002). Of stretches that share a position the longest, then the earliest, is
-    taken. Phase is not used. Records outside every block get no row.
+    taken. Phase is not used. Copies of a record are no further evidence, so they count once in
+    `n_strong` and `n_recombined`, though each in `n_records`. Records outside blocks get no row.
     """
-    carry = ("record_id", "chrom", "pos")
+    carry = ("record_id", "chrom", "pos", "copies")
 
     def classify(tile: Tile) -> Columns:
         scores, pairs = tile.scores(), tile.others
@@ -190,7 +192,7 @@ def confidence_blocks(calls: CohortCalls, max_bp: int = WINDOW_BP) -> DataFrame:
         kinds = {"strong": strong[pairs], "recombined": recombined[pairs]}
         return pair_columns(tile, pairs, carry) | kinds
 
-    common = materialize(calls.where(is_autosomal()).decode(*carry, "dosages", "common").where("common"))
+    common = fold_copies(calls.where(is_autosomal()).decode("record_id", *SAME, "common").where("common"))
     schema = f"{pair_schema(common, carry)}, strong int, recombined int"
     # Running sums along b, and then back along a, count the pairs between every a and b.
     up_to_b = Window.partitionBy("record_a").orderBy("bp_b", "record_b")
@@ -199,7 +201,7 @@ def confidence_blocks(calls: CohortCalls, max_bp: int = WINDOW_BP) -> DataFrame:
         map_nearby_tiles(common, max_bp, classify, schema)
         .withColumns(
             {f"n_{kind}": F.sum(kind).over(up_to_b) for kind in ("strong", "recombined")}
-            | {"n_records": F.count("*").over(up_to_b) + 1}
+            | {"n_records": F.col("copies_a") + F.sum("copies_b").over(up_to_b)}
         )
         .withColumns({name: F.sum(name).over(back_to_a) for name in ("n_strong", "n_recombined")})
         .where(f"strong = 1 AND 100 * n_strong >= {STRONG_SHARE} * (n_strong + n_recombined)")

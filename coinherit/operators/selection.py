@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinherit.functions.arrays import Columns, marked_cells
+from coinherit.operators.copies import SAME, fold_copies, with_nodes
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.ld import (
     LOCATION,
@@ -22,22 +23,16 @@ from coinherit.parallel.scratch import materialize
 from coinherit.parallel.tiles import Tile, map_nearby_tiles
 
 
-def _common_nodes(calls: CohortCalls) -> tuple[DataFrame, DataFrame]:
-    """Fold common records of equal position and dosages into one node, named by the lowest.
+def _graph_nodes(calls: CohortCalls, only_common: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The nodes of the LD graph, and every record with its `node`.
 
-    Copies are linked to one another and to the same neighbours, so the graph needs them only once.
-    Returns the nodes with their number of `copies`, and every common record with its `node`, which
-    is null for a constant record as that links to nothing.
+    Copies are linked to one another and to the same neighbours, so they share a node. A constant
+    record links to nothing, not even to its copies, and stays out of the graph.
     """
-    same = ["chrom", "pos", "dosages"]
-    records = materialize(calls.decode("record_id", *same, "common", "varies").where("common"))
-    nodes = materialize(
-        records.where("varies")
-        .groupBy(*same)
-        .agg(F.min("record_id").alias("record_id"), F.count("*").alias("copies"))
-    )
-    members = records.join(nodes.selectExpr(*same, "record_id AS node"), same, "left")
-    return nodes, members.select("record_id", "chrom", "pos", "node")
+    records = calls.decode("record_id", *SAME, "common", "varies")
+    records = materialize(records.where("common") if only_common else records)
+    nodes = fold_copies(records.where("varies"))
+    return nodes, with_nodes(records, nodes)
 
 
 def prune(calls: CohortCalls, min_r2: float = MIN_R2, window_bp: int = WINDOW_BP) -> DataFrame:
@@ -45,7 +40,7 @@ def prune(calls: CohortCalls, min_r2: float = MIN_R2, window_bp: int = WINDOW_BP
 
     `pruned_by` is the earliest such record.
     """
-    nodes, members = _common_nodes(calls)
+    nodes, members = _graph_nodes(calls)
     pairs = nearby_ld(nodes, ("record_id", "chrom", "pos"), min_r2, window_bp)
     edges = materialize(
         pairs.selectExpr("chr_b AS chrom", "bp_b AS pos", "record_b AS node", "record_a AS other", "bp_a")
@@ -69,7 +64,7 @@ def select_tags(calls: CohortCalls, min_r2: float = STRONG_R2, window_bp: int =
 
     This is the binning of Carlson et al. (2004).
     """
-    nodes, members = _common_nodes(calls)
+    nodes, members = _graph_nodes(calls)
     pairs = nearby_ld(nodes, ("record_id", "chrom", "pos", "copies"), min_r2, window_bp)
     both_ways = """stack(2, true, bp_a, record_a, record_b, copies_b,
         record_a != record_b, bp_b, record_b, record_a, copies_a) AS (new, pos, node, other, weight)"""
@@ -88,23 +83,23 @@ def linked_groups(calls: CohortCalls, min_r2: float = STRONG_R2, window_bp: int
     def spanning_links(tile: Tile) -> Columns:
         """One link per record instead of one per linked pair, which connects the same records."""
         both = pa.concat_batches([tile.a, tile.b])
-        nodes, first_row, numbers = np.unique(both["record_id"], return_index=True, return_inverse=True)
+        ids, first_row, numbers = np.unique(both["record_id"], return_index=True, return_inverse=True)
         a, b = marked_cells(tile.paired & tile.scores().reaches(min_r2))
-        roots = nodes[lowest_connected(len(nodes), numbers[a], numbers[len(tile.a) + b])]
-        linked = both.take(first_row[roots != nodes])
+        roots = ids[lowest_connected(len(ids), numbers[a], numbers[len(tile.a) + b])]
+        linked = both.take(first_row[roots != ids])
         return {
             "chrom": linked["chrom"],
             "pos": linked["pos"],
             "node": linked["record_id"],
-            "other": roots[roots != nodes],
+            "other": roots[roots != ids],
         }
 
-    records = materialize(calls.decode("record_id", "chrom", "pos", "dosages", "varies"))
+    nodes, members = _graph_nodes(calls, only_common=False)
     schema = "chrom string, pos bigint, node bigint, other bigint"
-    edges = materialize(map_nearby_tiles(records.where("varies"), window_bp, spanning_links, schema))
+    edges = materialize(map_nearby_tiles(nodes, window_bp, spanning_links, schema))
     grouped = materialize(
-        records.join(components(edges).toDF("record_id", "root"), "record_id", "left").selectExpr(
-            "record_id", "pos", "coalesce(root, record_id) AS group_id"
+        members.join(components(edges), "node", "left").selectExpr(
+            "record_id", "pos", "coalesce(root, node) AS group_id"
         )
     )
     extents = (F.count("*").alias("group_size"), F.expr("max(pos) - min(pos) AS span_bp"))

@@ -2,17 +2,23 @@
 
 from pyspark.sql import SparkSession
 
-# Genotypes compress about fortyfold and cost far more CPU per byte than ordinary rows, so small
-# inputs and small shuffles are still worth spreading over every core. Joins on SNP identifiers
-# and sites can have hot keys, which are split even when that costs another shuffle.
 RUNTIME_DEFAULTS = {
+    # Genotypes compress very well and cost far more CPU per byte than ordinary rows, so small
+    # inputs and small shuffles are still worth spreading over every core. Rows are wide.
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Joins on identifiers and sites can be skewed; split them early, even at the cost of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Listing a few hundred input files does not need a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Streams remember every line that they have seen, which would outgrow the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -107,13 +107,17 @@ def test_confidence_blocks(spark, study, records, any_limits):
         lower, upper = dprime_bounds(*np.array(sums)[:, None])
         return "strong" if lower >= 70 and upper >= 98 else "recombined" if upper < 90 else None
 
-    used, candidates = [record for record in records if record.common and record.autosomal], []
+    copies, candidates = defaultdict(list), []
+    for record in filter(lambda record: record.common and record.autosomal, records):
+        copies[record.chrom, record.pos, *record.dosages].append(record)
+    used, sizes = [each[0] for each in copies.values()], [len(each) for each in copies.values()]
     for (i, a), (j, b) in combinations(enumerate(used), 2):
         if a.is_near(b) and kind(a, b) == "strong":
             kinds = Counter(kind(*pair) for pair in combinations(used[i : j + 1], 2))
             if kinds["strong"] >= 19 * kinds["recombined"]:
-                block = (a.id, b.id, a.chrom, a.pos, b.pos, j - i + 1, kinds["strong"], kinds["recombined"])
-                candidates.append(((a.pos - b.pos, a.pos, i - j), block))
+                size = sum(sizes[i : j + 1])
+                block = (a.id, b.id, a.chrom, a.pos, b.pos, size, kinds["strong"], kinds["recombined"])
+                candidates.append(((a.pos - b.pos, a.pos, -size), block))
     taken = defaultdict(list)
     for _, block in sorted(candidates):
         chrom, start, end = block[2:5]
