@@ -12,6 +12,7 @@ from coinherit.functions.arrays import Columns, marked_cells, unpack
 from coinherit.functions.correlation import Scores
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.identifiers import update_ids, update_to_newest
+from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import concurrently, materialize
 from coinherit.parallel.tiles import Kernel, Tile, map_index_tiles, map_nearby_tiles
 
@@ -23,6 +24,7 @@ STRONG_R2 = 0.8
 WINDOW_BP = 100_000
 
 LOCATION = ("record_id", "chrom", "pos", "snp_id")
+WINDOW_PAIRS = "record_a bigint, record_b bigint, chrom string, bp_a bigint, bp_b bigint, r2 double"
 
 # In a pair, a record's column appears as `<name>_a` and `<name>_b`, under these report names.
 _SHORT_NAMES = {
@@ -163,6 +165,14 @@ def window_pairs(calls: CohortCalls, min_r2: float = MIN_R2, window_bp: int = WI
     )
 
 
+def look_up_pairs(pairs: DataFrame, index: DataFrame) -> DataFrame:
+    """The proxies of the `index` records in a stored table of `window_pairs`; no call is read."""
+    both_ways = "stack(2, record_a, bp_a, record_b, bp_b, record_b, bp_b, record_a, bp_a)"
+    directed = pairs.selectExpr(f"{both_ways} AS (record_a, bp_a, record_b, bp_b)", "chrom", "r2")
+    wanted = materialize(index.selectExpr("record_id AS record_a"))
+    return attach(directed, wanted, ["record_a"], "record_b", "left_semi").select(pairs.columns)
+
+
 def pair_sums(a: str, b: str) -> Column:
     """For two packed columns of one row, the struct of `n`, `sum_a`, `sum_b`, `sum_ab` and `r2`."""
     counts = ("n", "sum_a", "sum_b", "sum_ab")

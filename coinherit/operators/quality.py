@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinherit.functions.genome import is_autosomal, is_single_base
-from coinherit.functions.text import strip
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.ld import LOCATION
 from coinherit.parallel.running import Ordered
@@ -59,13 +58,14 @@ def check_sex(calls: CohortCalls) -> DataFrame:
 
     names = ("x_called", "x_haploid", "y_called")
     inferred = "CASE WHEN 2 * x_haploid > x_called THEN 'male' WHEN x_called > 0 THEN 'female' END"
-    status = """CASE WHEN inferred = stated THEN 'match'
-                     WHEN inferred != stated AND stated IN ('male', 'female') THEN 'mismatch'
-                     ELSE 'unknown' END AS status"""
+    status = r"""CASE WHEN inferred IS NULL OR gender IS NULL THEN 'unknown'
+                      WHEN gender RLIKE concat(r'(?i)\A\s*', inferred, r'\s*\z') THEN 'match'
+                      WHEN gender RLIKE r'(?i)\A\s*(fe)?male\s*\z' THEN 'mismatch'
+                      ELSE 'unknown' END AS status"""
     return (
         calls.where("chrom IN ('X', 'Y')")
         .count_per_sample(flags, names, ["chrom"])
-        .withColumns({"inferred": F.expr(inferred), "stated": F.lower(strip("gender"))})
+        .withColumn("inferred", F.expr(inferred))
         .selectExpr("sample_name", "gender", *names, "inferred", status)
     )
 

@@ -25,6 +25,18 @@ WITH {sql.cohort(sql.EUR)}, {sql.scores(f"{sql.LATER_PAIRS} AND b.pos - a.pos <=
 SELECT record_a, record_b, chr_a AS chrom, bp_a, bp_b, r2 FROM scores WHERE r2 >= 0.5"""
 
 
+def ld_table_lookup(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The listed SNPs' nearby proxies from the `table` of `ld_window_pairs`, built if not given."""
+    study = Study(spark, folder)
+    pairs = spark.read.schema(ld.WINDOW_PAIRS).parquet(table) if table else ld_window_pairs(spark, folder)
+    return ld.look_up_pairs(pairs, study.callset.records.join(study.listed, "snp_id", "left_semi"))
+
+
+LD_TABLE_LOOKUP_SQL = f"""
+WITH {sql.cohort(sql.EUR)}, {sql.scores(f"{sql.OTHER_INDEX_PAIRS} AND abs(b.pos - a.pos) <= 100000")}
+SELECT record_a, record_b, chr_a AS chrom, bp_a, bp_b, r2 FROM scores WHERE r2 >= 0.5"""
+
+
 def ld_decay(spark: SparkSession, folder: str) -> DataFrame:
     """How LD falls with distance in each super-population."""
     calls = Study(spark, folder).calls(ALL_SUPERPOPULATIONS)

@@ -24,7 +24,10 @@ RUNTIME_DEFAULTS = {
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply `RUNTIME_DEFAULTS` wherever the session has no value of its own."""
-    for key, value in RUNTIME_DEFAULTS.items():
+    defaults, context = dict(RUNTIME_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

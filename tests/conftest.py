@@ -3,36 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from coinherit.operators import (
-    ancestry,
-    genome_wide,
-    genotypes,
-    haplotypes,
-    identifiers,
-    populations,
-    relatedness,
-)
-from coinherit.parallel import graphs, joins, running, tiles
 from coinherit.session import build_session
 from tests.made_up import make_tables, write_study
-
-# Limits so low that the made-up study takes the paths that are meant for very large inputs.
-_TINY_LIMITS = [
-    (joins, "BROADCAST_BYTES", 0),
-    (joins, "HOT_KEY_ROWS", 6),
-    (tiles, "PART_ROWS", 30),
-    (tiles, "TILE_ROWS", (8, 16)),
-    (graphs, "ROWS_PER_SLICE", 40),
-    (running, "SLICE_WIDTH", 16),
-    (genotypes, "CHUNK_BYTES", 5000),
-    (haplotypes, "WINDOWS_PER_CONTEST", 5),
-    (identifiers, "LAST_WALKS", 0),
-    (populations, "REQUESTS_PER_PASS", 4),
-    (relatedness, "SAMPLES_PER_BLOCK", 11),
-    (genome_wide, "BUCKET_RECORDS", 16),
-    (ancestry, "FULL_BASIS_SAMPLES", 0),
-    (ancestry, "BASIS_WIDTH", 24),
-]
+from tests.running import limits
 
 
 @pytest.fixture(scope="session")
@@ -42,8 +15,11 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
+            # Tests are thousands of tiny jobs, for which splitting and optimizing do not pay.
+            "spark.sql.files.openCostInBytes": "4m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -66,12 +42,12 @@ def data_dir() -> Path:
 
 
 @pytest.fixture
-def tiny_limits(monkeypatch):
-    for module, name, value in _TINY_LIMITS:
-        monkeypatch.setattr(module, name, value)
+def tiny_limits():
+    with limits(tiny=True):
+        yield
 
 
-@pytest.fixture(params=["usual_limits", "tiny_limits"])
+@pytest.fixture(params=[False, True], ids=["usual_limits", "tiny_limits"])
 def any_limits(request):
-    if request.param == "tiny_limits":
-        request.getfixturevalue("tiny_limits")
+    with limits(tiny=request.param):
+        yield

@@ -125,7 +125,7 @@ def _records(rng: random.Random, chrom: str, count: int, samples: list[str], hap
             "filter_status": rng.choice(["PASS"] * 9 + ["pass", ".", None]),
             "info": rng.choice(["AC=3;OLD_AC=1;;AF;DP=7", ".", None, 'NOTE="a#b" ü;.;AN=4', ""]),
             "format_keys": rng.choice(["GT", "GT:DP", None]),
-            "calls": rng.choice([calls] * 50 + [None, [], [""], calls[:9], calls + ["1|1"], *constant]),
+            "calls": rng.choice([calls] * 110 + [None, [], [""], calls[:9], calls + ["1|1"], *constant]),
         }
 
 

@@ -10,9 +10,18 @@ import pytest
 
 from coinherit.functions.dprime_bounds import dprime_bounds
 from coinherit.parallel import graphs
-from coinherit.queries import genome_wide, listed_snps
 from coinherit.queries.defaults import EUROPEANS
 from tests import brute_force
+from tests.running import side_by_side
+
+RULES = [
+    "ld_prune",
+    "tag_snp_selection",
+    "ld_components",
+    "ld_clump",
+    "haplotype_blocks",
+    "haplotype_blocks_by_confidence",
+]
 
 
 @pytest.fixture(scope="module")
@@ -20,20 +29,26 @@ def records(tables):
     return brute_force.decode(tables, EUROPEANS)
 
 
+@pytest.fixture(scope="module", params=[False, True], ids=["usual_limits", "tiny_limits"])
+def rows_of(spark, study, request):
+    results = side_by_side(spark, study, RULES, tiny=request.param)
+    return lambda name: sorted(tuple(row.values()) for row in results[name].result().to_pylist())
+
+
 def rows(frame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()))
 
 
-def test_pruning(spark, study, records, any_limits):
+def test_pruning(rows_of, records):
     kept, expected = [], []
     for record in filter(lambda record: record.common, records):
         rival = next((each.id for each in kept if record.is_near(each) and record.reaches(each, "0.5")), None)
         kept += [record] * (rival is None)
         expected.append((record.id, record.chrom, record.pos, rival is None, rival))
-    assert rows(genome_wide.ld_prune(spark, study)) == sorted(expected)
+    assert rows_of("ld_prune") == sorted(expected)
 
 
-def test_tag_selection(spark, study, records, any_limits):
+def test_tag_selection(rows_of, records):
     free = {record for record in records if record.common}
     covers = {a: {b for b in free if a is b or (a.is_near(b) and a.reaches(b, "0.8"))} for a in free}
     expected = []
@@ -42,10 +57,10 @@ def test_tag_selection(spark, study, records, any_limits):
         taken = covers[tag] & free
         expected += [(record.id, tag.id, record is tag, len(taken)) for record in taken]
         free -= taken
-    assert rows(genome_wide.tag_snp_selection(spark, study)) == sorted(expected)
+    assert rows_of("tag_snp_selection") == sorted(expected)
 
 
-def test_linked_groups(spark, study, records, any_limits):
+def test_linked_groups(rows_of, records):
     group_of = {record: {record} for record in records}
     for a, b in combinations(records, 2):
         if a.is_near(b) and a.reaches(b, "0.8"):
@@ -55,10 +70,10 @@ def test_linked_groups(spark, study, records, any_limits):
         (record.id, min(each.id for each in group), len(group), np.ptp([each.pos for each in group]))
         for record, group in group_of.items()
     ]
-    assert rows(genome_wide.ld_components(spark, study)) == sorted(expected)
+    assert rows_of("ld_components") == sorted(expected)
 
 
-def test_clumping(spark, study, tables, records, any_limits):
+def test_clumping(rows_of, tables, records):
     lines = sorted(tables["snp_lists"], key=lambda line: (line["list_name"], line["line_no"]))
     listed = [each for line in lines for each in re.findall(r"\S+", line["line_text"], re.ASCII)]
     index = [record for record in records if record.snp_id in listed and record.snp_id != "."]
@@ -71,10 +86,10 @@ def test_clumping(spark, study, tables, records, any_limits):
         (record.id, record.snp_id, record in index, lead.id, record.r2(lead) and float(record.r2(lead)))
         for record, lead in lead_of.items()
     ]
-    assert rows(listed_snps.ld_clump(spark, study)) == sorted(expected)
+    assert rows_of("ld_clump") == sorted(expected)
 
 
-def test_four_gamete_blocks(spark, study, records, any_limits):
+def test_four_gamete_blocks(rows_of, records):
     def conflict(a, b) -> bool:
         usable = [
             (x, y)
@@ -94,10 +109,10 @@ def test_four_gamete_blocks(spark, study, records, any_limits):
                 blocks.append([record])
     ends = [(block[0], block[-1], len(block)) for block in blocks]
     expected = [(first.id, last.id, first.chrom, first.pos, last.pos, size) for first, last, size in ends]
-    assert rows(genome_wide.haplotype_blocks(spark, study)) == sorted(expected)
+    assert rows_of("haplotype_blocks") == sorted(expected)
 
 
-def test_confidence_blocks(spark, study, records, any_limits):
+def test_confidence_blocks(rows_of, records):
     @cache
     def kind(a, b) -> str | None:
         if a.r2(b) is None:
@@ -123,7 +138,7 @@ def test_confidence_blocks(spark, study, records, any_limits):
         chrom, start, end = block[2:5]
         if all(end < other[3] or other[4] < start for other in taken[chrom]):
             taken[chrom].append(block)
-    assert rows(genome_wide.haplotype_blocks_by_confidence(spark, study)) == sorted(sum(taken.values(), []))
+    assert rows_of("haplotype_blocks_by_confidence") == sorted(sum(taken.values(), []))
 
 
 def test_one_long_chain_is_settled_across_all_slices(spark, monkeypatch):

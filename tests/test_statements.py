@@ -5,6 +5,7 @@ import pytest
 from coinherit.operators import layouts
 from coinherit.queries.catalog import analyses, statement
 from tests.compare import assert_same_rows, run_sql
+from tests.running import side_by_side
 
 STATED = [name for name in analyses() if statement(name)]
 
@@ -31,29 +32,44 @@ SPLIT_WHEN_LARGE = [
 ]
 
 
-def check(spark, name: str, folder: str) -> None:
+def check(rows, name: str, folder: str) -> None:
     expected = run_sql(statement(name), folder)
     assert len(expected), "an empty result would prove little"
-    assert_same_rows(analyses()[name](spark, folder).toArrow(), expected)
+    assert_same_rows(rows, expected)
+
+
+def selected(request, test) -> list[str]:
+    return [item.callspec.params["name"] for item in request.session.items if item.function is test]
+
+
+@pytest.fixture(scope="module")
+def results(spark, study, request):
+    return side_by_side(spark, study, selected(request, test_on_odd_rows))
+
+
+@pytest.fixture(scope="module")
+def split_results(spark, study, request):
+    return side_by_side(spark, study, selected(request, test_when_nothing_fits_in_one_place), tiny=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, study, name):
-    check(spark, name, study)
+def test_on_odd_rows(results, study, name):
+    check(results[name].result(), name, study)
 
 
 @pytest.mark.parametrize("name", SPLIT_WHEN_LARGE)
-def test_when_nothing_fits_one_task_or_a_broadcast(spark, study, tiny_limits, name):
-    check(spark, name, study)
+def test_when_nothing_fits_in_one_place(split_results, study, name):
+    check(split_results[name].result(), name, study)
 
 
 @pytest.mark.parametrize("name", ["genotype_dosage", "filter_samples_by_position"])
 def test_when_call_arrays_are_sliced(spark, study, monkeypatch, name):
     monkeypatch.setattr(layouts, "MIN_SLICED_BYTES", 0)
     monkeypatch.setattr(layouts, "MAX_SLICED_SHARE", 1)
-    check(spark, name, study)
+    check(analyses()[name](spark, study).toArrow(), name, study)
 
 
 @pytest.mark.parametrize("name", ["population_ld", "filter_samples_by_position", "ld_after_qc", "variant_qc"])
 def test_on_a_wide_panel(spark, data_dir, name):
-    check(spark, name, str(data_dir / "sf0.01"))
+    folder = str(data_dir / "sf0.01")
+    check(analyses()[name](spark, folder).toArrow(), name, folder)
