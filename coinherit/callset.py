@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from coinherit.functions.text import strip
+from coinherit.functions.text import chomp, strip
 from coinherit.parallel.scratch import materialize
 
 # The nine fixed fields of a VCF record, and their titles on the column line.
@@ -95,17 +95,14 @@ def column_lines(lines: DataFrame) -> DataFrame:
 
 
 def header_lines(lines: DataFrame) -> DataFrame:
-    """Each file's column line and the `#` lines before it (`is_meta`), stripped."""
+    """Each file's column line and the `#` lines before it (`is_meta`), which are stripped."""
+    is_meta = F.expr("line_no < column_line_no")
+    text = F.when(is_meta, strip("line_text")).otherwise(chomp("line_text"))
     return (
         lines.where("startswith(line_text, '#')")
         .join(column_lines(lines).select("file_name", "column_line_no"), "file_name")
         .where("line_no <= column_line_no")
-        .select(
-            "file_name",
-            "line_no",
-            strip("line_text").alias("line_text"),
-            F.expr("line_no < column_line_no AS is_meta"),
-        )
+        .select("file_name", "line_no", text.alias("line_text"), is_meta.alias("is_meta"))
         .distinct()
     )
 

@@ -12,11 +12,9 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def chomp(line: Column | str) -> Column:
-    """The line without the carriage return of a CRLF ending."""
-    return F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1)).otherwise(
-        F.col(line) if isinstance(line, str) else line
-    )
+def chomp(name: str) -> Column:
+    """The line in the named column without the carriage return of a CRLF ending."""
+    return F.expr(rf"if(endswith({name}, '\r'), left({name}, length({name}) - 1), {name})")
 
 
 def tokens(text: Column | str) -> Column:

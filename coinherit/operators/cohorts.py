@@ -128,6 +128,7 @@ def name_by_position(callset: CallSet, panel: DataFrame) -> tuple[CallSet, DataF
     accepted = counts.where(f"n_samples = {len(names)}").select("file_name")
     renamed = CallSet(
         attach(callset.records, accepted, ["file_name"], "record_id", "left_semi"),
-        rename_samples(callset.headers, names).join(accepted, "file_name"),
+        # A spare last title keeps white space in the last name from being stripped off the line.
+        rename_samples(callset.headers, [*names, "."]).join(accepted, "file_name"),
     )
     return renamed, counts.where(f"n_samples != {len(names)}")

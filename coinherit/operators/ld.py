@@ -1,7 +1,6 @@
 """Linkage disequilibrium between records: r2 from dosages, and D and D-prime from haplotypes."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from coinherit.functions.correlation import Scores
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.identifiers import update_ids, update_to_newest
 from coinherit.parallel.joins import attach
-from coinherit.parallel.scratch import concurrently, materialize
+from coinherit.parallel.scratch import materialize
 from coinherit.parallel.tiles import Kernel, Tile, map_index_tiles, map_nearby_tiles
 
 # The score from which two variants are reported as linked, and from which the link is strong.
@@ -69,17 +68,28 @@ def scored_pairs(records: DataFrame, carry: Sequence[str], min_r2: float | None)
     return kernel, f"{pair_schema(records, carry)}, n bigint, r double, r2 double"
 
 
-def dosages_for(calls: CohortCalls, carry: Sequence[str], varying: bool = True) -> DataFrame:
-    """The `dosages` and `carry` columns that pairing needs.
+def dosages_for(calls: CohortCalls, carry: Sequence[str] = (), varying: bool = True) -> DataFrame:
+    """The `LOCATION`, `dosages` and `carry` columns of each record, ready for pairing.
 
     A constant record, of which a small cohort has many, reaches no threshold; `varying` drops it.
     """
-    columns = dict.fromkeys(["record_id", "chrom", "pos", "dosages", *carry])
+    columns = dict.fromkeys([*LOCATION, "dosages", *carry])
     if not varying:
         return calls.decode(*columns)
     return calls.decode(*columns, "varies").where("varies").drop("varies")
 
 
+def select_index(records: DataFrame, snp_ids: DataFrame) -> DataFrame:
+    """The decoded records whose whole `snp_id` is in `snp_ids`, checkpointed."""
+    return materialize(records.join(snp_ids.select("snp_id"), "snp_id", "left_semi"))
+
+
+def index_and_partners(records: DataFrame, snp_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a pairing from one reading of the calls; only their dosages are read again."""
+    partners = materialize(records)
+    return select_index(partners, snp_ids), partners
+
+
 def index_ld(
     index: DataFrame,
     partners: DataFrame,
@@ -90,9 +100,9 @@ def index_ld(
     """Score each decoded index record (a) against every partner (b) that shares its `on` columns.
 
     Distance plays no part. Pairs below `min_r2` are dropped where they are computed; with None,
-    all pairs stay and an undefined score is null.
+    all pairs stay and an undefined score is null. `index` is read twice.
     """
-    return map_index_tiles(materialize(index), partners, on, *scored_pairs(partners, carry, min_r2))
+    return map_index_tiles(index, partners, on, *scored_pairs(partners, carry, min_r2))
 
 
 def listed_ld(
@@ -103,47 +113,28 @@ def listed_ld(
     across_chromosomes: bool = False,
 ) -> DataFrame:
     """Score each record with a listed ID against every record of its chromosome, or of all."""
-    index, partners = (
-        dosages_for(side, carry, varying=min_r2 is not None) for side in (calls.listed(snp_ids), calls)
-    )
-    return index_ld(index, partners, carry, min_r2, () if across_chromosomes else ("chrom",))
-
-
-def _renamed_ld(
-    calls: CohortCalls, snp_ids: DataFrame, renames: DataFrame, rename: Callable, min_r2: float
-) -> DataFrame:
-    """`listed_ld` after `rename`, which is applied to decoded records as they are far smaller.
-
-    `renames` holds the old and the new ID of each change that `rename` can make.
-    """
-    listed = snp_ids.select("snp_id")
-
-    def renamed(side: CohortCalls) -> DataFrame:
-        return rename(dosages_for(side, LOCATION), census=side.records).select(*LOCATION, "dosages")
-
-    def index() -> DataFrame:
-        soon_listed = renames.toDF("snp_id", "new").join(listed.toDF("new"), "new", "left_semi")
-        candidates = calls.listed(listed.union(soon_listed.select("snp_id")))
-        return renamed(candidates).join(listed, "snp_id", "left_semi")
-
-    return index_ld(*concurrently(listed.sparkSession, index, lambda: renamed(calls)), LOCATION, min_r2)
+    sides = index_and_partners(dosages_for(calls, carry, varying=min_r2 is not None), snp_ids)
+    return index_ld(*sides, carry, min_r2, () if across_chromosomes else ("chrom",))
 
 
 def updated_ld(
     calls: CohortCalls, snp_ids: DataFrame, merges: DataFrame, min_r2: float = MIN_R2
 ) -> DataFrame:
-    """`listed_ld` after a one-hop update of the records' IDs. The list itself is not updated."""
-    renames = merges.select("old_rsid", "new_rsid")
-    return _renamed_ld(calls, snp_ids, renames, partial(update_ids, merges=merges), min_r2)
+    """`listed_ld` after a one-hop update of the records' IDs. The list itself is not updated.
+
+    The update is applied to the decoded records, as they are far cheaper to move than the calls.
+    """
+    updated = update_ids(dosages_for(calls), merges, census=calls.records).drop("old_id")
+    return index_ld(*index_and_partners(updated, snp_ids), min_r2=min_r2)
 
 
 def newest_ld(
     calls: CohortCalls, snp_ids: DataFrame, resolved: DataFrame, min_r2: float = MIN_R2
 ) -> DataFrame:
     """`listed_ld` with records and list both at their newest IDs, so that an old list matches."""
-    renewed = materialize(update_to_newest(snp_ids.select("snp_id"), resolved, spread_by="snp_id"))
-    renames = resolved.select("old_rsid", "newest_rsid")
-    return _renamed_ld(calls, renewed, renames, partial(update_to_newest, resolved=resolved), min_r2)
+    renewed_list = update_to_newest(snp_ids.select("snp_id"), resolved, spread_by="snp_id")
+    renewed = update_to_newest(dosages_for(calls), resolved, census=calls.records).drop("old_id", "status")
+    return index_ld(*index_and_partners(renewed, renewed_list), min_r2=min_r2)
 
 
 def nearby_ld(
@@ -159,7 +150,7 @@ def nearby_ld(
 def window_pairs(calls: CohortCalls, min_r2: float = MIN_R2, window_bp: int = WINDOW_BP) -> DataFrame:
     """Every linked pair of different nearby records, once, with the earlier record as a."""
     carry = ("record_id", "chrom", "pos")
-    pairs = nearby_ld(materialize(dosages_for(calls, carry)), carry, min_r2, window_bp)
+    pairs = nearby_ld(materialize(dosages_for(calls).drop("snp_id")), carry, min_r2, window_bp)
     return pairs.where("record_a != record_b").selectExpr(
         "record_a", "record_b", "chr_a AS chrom", "bp_a", "bp_b", "r2"
     )

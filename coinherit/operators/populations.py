@@ -15,6 +15,7 @@ from coinherit.operators.ld import (
     LOCATION,
     MIN_R2,
     STRONG_R2,
+    index_and_partners,
     index_ld,
     listed_ld,
     pair_columns,
@@ -61,7 +62,7 @@ def ld_per_cohort(
         side.decode_groups(groups, *LOCATION, "dosages", only="varies", chroms=chroms)
         for side in (calls.listed(snp_ids), calls)
     )
-    pairs = index_ld(index, partners, ("cohort", *LOCATION), min_r2, on=("cohort", "chrom"))
+    pairs = index_ld(materialize(index), partners, ("cohort", *LOCATION), min_r2, on=("cohort", "chrom"))
     return pairs.withColumnRenamed("cohort_a", "cohort").drop("cohort_b")
 
 
@@ -151,9 +152,9 @@ def contrast(calls: CohortCalls, groups: Groups, snp_ids: DataFrame, min_r2: flo
         return Measure("binary", lambda genotypes: pack(genotypes.of_samples(members).dosages))
 
     measures = {f"dosages_{name}": dosages_of(members) for name, members in groups.items()}
-    index, partners = (side.decode(*carry, "chrom", **measures) for side in (calls.listed(snp_ids), calls))
+    index, partners = index_and_partners(calls.decode(*carry, "chrom", **measures), snp_ids)
     schema = f"{pair_schema(index, carry)}, r2_{first} double, r2_{second} double, holds_in string"
-    return map_index_tiles(materialize(index), partners, ["chrom"], compare, schema)
+    return map_index_tiles(index, partners, ["chrom"], compare, schema)
 
 
 def adjusted_ld(calls: CohortCalls, snp_ids: DataFrame, min_r2: float = MIN_R2) -> DataFrame:

@@ -13,7 +13,7 @@ from coinherit.operators.ld import (
     MIN_R2,
     STRONG_R2,
     WINDOW_BP,
-    dosages_for,
+    index_and_partners,
     index_ld,
     nearby_ld,
 )
@@ -118,13 +118,13 @@ def clump(calls: CohortCalls, mentions: DataFrame, min_r2: float = MIN_R2) -> Da
     lead has claimed yet becomes a lead. `r2` is a record's score with its lead.
     """
     turns = mentions.groupBy("snp_id").agg(F.expr("min(struct(list_name, line_no, place)) AS turn"))
-    index = materialize(calls.listed(mentions).decode(*LOCATION, "dosages", "varies"))
+    index, partners = index_and_partners(calls.decode(*LOCATION, "dosages", "varies"), mentions)
     # Of index records with equal dosages only the first can become a lead.
     contenders = materialize(
         first_per_key(index.where("varies").join(turns, "snp_id"), ["chrom", "dosages"], "turn", "record_id")
     )
     carry = ("record_id", "snp_id")
-    pairs = materialize(index_ld(contenders.drop("turn"), dosages_for(calls, carry), carry, min_r2))
+    pairs = materialize(index_ld(contenders.drop("turn"), partners.where("varies"), carry, min_r2))
     order = contenders.selectExpr("record_id", "struct(turn, record_id) AS turn", "chrom", "pos")
     claims = pairs.join(order.selectExpr("record_id AS record_a", "turn AS turn_a"), "record_a")
     edges = materialize(

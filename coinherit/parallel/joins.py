@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coinherit.parallel.scratch import materialize
 
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 32 * 2**20
 
 # A key with more rows than this is hot. Salting the hottest ones leaves no key with more than
 # 1 / SALTED_KEYS of all rows; the others are joined as they are.

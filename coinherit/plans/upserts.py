@@ -8,7 +8,7 @@ from coinherit.functions.genome import SITE
 from coinherit.functions.text import or_dot
 from coinherit.operators.deliveries import first_per_site, latest_per_site
 from coinherit.operators.genotypes import CohortCalls
-from coinherit.operators.ld import MIN_R2, index_ld
+from coinherit.operators.ld import MIN_R2, index_ld, select_index
 from coinherit.operators.reported import scored
 from coinherit.parallel.scratch import concurrently, materialize
 from coinherit.sources.store import Store, Table
@@ -144,7 +144,7 @@ class ReportStore:
 
     def _score(self, candidates: DataFrame, partners: DataFrame) -> DataFrame:
         """The listed ones of `candidates` against `partners`; a hash stands in for the record_id."""
-        index = candidates.join(self._snp_ids, "snp_id", "left_semi")
+        index = select_index(candidates, self._snp_ids)
         sides = (rows.withColumn("record_id", F.xxhash64(*SITE)) for rows in (index, partners))
         pairs = index_ld(*sides, carry=SITE, min_r2=self._min_r2)
         return pairs.withColumnRenamed("chr_a", "chrom").select(*self.KEY, "r2")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinherit.operators import quality
 from coinherit.operators.cohorts import Selector
-from coinherit.operators.ld import index_ld
+from coinherit.operators.ld import index_ld, select_index
 from coinherit.parallel.scratch import concurrently
 from coinherit.queries import sql
 from coinherit.queries.defaults import EUROPEANS, output_folder
@@ -105,7 +105,7 @@ def ld_after_qc(
     kept, removed_samples, removed_records = quality.screen(study.calls(cohort))
     pairs, _, _ = concurrently(
         spark,
-        lambda: index_ld(kept.join(study.listed, "snp_id", "left_semi"), kept, ["record_id"]),
+        lambda: index_ld(select_index(kept, study.listed), kept, ["record_id"]),
         lambda: write_tsv(removed_samples, f"{output}/removed_samples.tsv"),
         lambda: write_tsv(removed_records, f"{output}/removed_records.tsv"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinherit.callset import CallSet
 from coinherit.operators.genotypes import CohortCalls
-from coinherit.operators.ld import LOCATION, MIN_R2, dosages_for, index_ld
+from coinherit.operators.ld import MIN_R2, dosages_for, index_ld, select_index
 from coinherit.parallel.scratch import concurrently, materialize
 from coinherit.sources.snp_lists import mentions
 from coinherit.sources.store import Store, Table
@@ -42,7 +42,7 @@ class GrowingReport(StoreJob):
         return self.store().read("pairs")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return dosages_for(CohortCalls.bind(CallSet(stream, self._headers), self._cohort), LOCATION)
+        return dosages_for(CohortCalls.bind(CallSet(stream, self._headers), self._cohort))
 
     def _apply(self, batch: DataFrame, store: Store) -> None:
         earlier = store.read("records")
@@ -66,7 +66,7 @@ class ListAnswers(StoreJob):
 
     def __init__(self, spark: SparkSession, folder: str, calls: CohortCalls, min_r2: float = MIN_R2):
         super().__init__(spark, folder)
-        self._records, self._min_r2 = materialize(dosages_for(calls, LOCATION)), min_r2
+        self._records, self._min_r2 = materialize(dosages_for(calls)), min_r2
 
     def read(self) -> DataFrame:
         return self.store().read("answers")
@@ -75,6 +75,5 @@ class ListAnswers(StoreJob):
         return mentions(stream).select("list_name", "snp_id").dropDuplicates()
 
     def _apply(self, batch: DataFrame, store: Store) -> None:
-        index = self._records.join(batch, "snp_id", "left_semi")
-        pairs = index_ld(index, self._records, min_r2=self._min_r2)
+        pairs = index_ld(select_index(self._records, batch), self._records, min_r2=self._min_r2)
         store.append("answers", pairs.join(batch.withColumnRenamed("snp_id", "snp_a"), "snp_a"))
