@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -50,9 +50,6 @@ class CallSet:
     def materialized(self) -> "CallSet":
         return self.with_records(materialize(with_call_text(self.records)))
 
-    def where(self, condition: Column | str) -> "CallSet":
-        return self.with_records(self.records.where(condition))
-
 
 def has_call_arrays(records: DataFrame) -> bool:
     return isinstance(records.schema["calls"].dataType, ArrayType)
@@ -98,9 +95,10 @@ def header_lines(lines: DataFrame) -> DataFrame:
     """Each file's column line and the `#` lines before it (`is_meta`), which are stripped."""
     is_meta = F.expr("line_no < column_line_no")
     text = F.when(is_meta, strip("line_text")).otherwise(chomp("line_text"))
+    first = F.min("column_line_no").alias("column_line_no")
     return (
         lines.where("startswith(line_text, '#')")
-        .join(column_lines(lines).select("file_name", "column_line_no"), "file_name")
+        .join(column_line_candidates(lines).groupBy("file_name").agg(first), "file_name")
         .where("line_no <= column_line_no")
         .select("file_name", "line_no", text.alias("line_text"), is_meta.alias("is_meta"))
         .distinct()

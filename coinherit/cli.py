@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from coinherit.filesystem import FileSystem
 from coinherit.functions.text import parse_codes
 from coinherit.operators.cohorts import Selector
 from coinherit.plans import genome, ingest, ld_reports, rewrite
@@ -39,14 +40,20 @@ _SELECTOR = ("-p --populations", "-s --superpopulations")
 
 
 def analyse(spark: SparkSession, name: str, study: str, output: str, **selector: str) -> None:
-    """Run a ready-made analysis of a study folder and write its rows to `output`/result."""
+    """Run a ready-made analysis of a study folder.
+
+    Its rows go to the Parquet table `output`/result-N, where N counts the runs, and any files of its
+    own to `output`/files. A stream resumes from there.
+    """
     analysis = analyses()[name]
     accepted = inspect.signature(analysis).parameters
     if selector and "cohort" not in accepted:
         raise ValueError(f"{name} does not take a cohort")
     options = {"cohort": Selector.parse(**selector)} if selector else {}
     options |= {"output": f"{output}/files"} if "output" in accepted else {}
-    analysis(spark, study, **options).write.parquet(f"{output}/result")
+    result = f"{output}/result-{len(FileSystem(spark, output).glob(output, 'result-*')) + 1}"
+    analysis(spark, study, **options).write.parquet(result)
+    print(result)
 
 
 # Each command's job, and its arguments under the names of that job's parameters.

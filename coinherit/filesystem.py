@@ -22,8 +22,9 @@ class FileSystem:
         self._gateway = spark.sparkContext._gateway
         self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path
-        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path(str(location)).getFileSystem(spark._jsc.hadoopConfiguration())
         self._is_local = self._fs.getUri().getScheme() == "file"
+        self._on_one_machine = spark.sparkContext.master.startswith("local")
         if self._is_local:
             # The checksumming wrapper cannot concatenate, and litters folders with .crc files.
             self._fs = self._fs.getRawFileSystem()
@@ -68,6 +69,9 @@ class FileSystem:
             raise OSError(f"cannot move {source} to {target}")
 
     def can_concatenate(self, folder: str) -> bool:
+        """Whether files can be joined without pulling a cluster's output through this process."""
+        if self._is_local:
+            return self._on_one_machine
         return self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
 
     def concatenate(self, parts: list[str], target: str) -> None:

@@ -55,9 +55,9 @@ class Scores:
         with np.errstate(invalid="ignore"):
             return self.cov * self.cov / np.multiply(self.var_a, self.var_b, dtype=np.float64)
 
-    @property
-    def r(self) -> np.ndarray:
-        return np.sign(self.cov) * np.sqrt(self.r2)
+    def r(self, cells: np.ndarray | tuple) -> np.ndarray:
+        """The signed correlation in the chosen cells."""
+        return np.sign(self.cov[cells]) * np.sqrt(self.r2[cells])
 
     @property
     def defined(self) -> np.ndarray:

@@ -80,7 +80,8 @@ class JoinedLayouts:
 
     def attach(self, records: DataFrame, samples: pa.Array) -> tuple[DataFrame, NamesOf]:
         texts = with_call_text(records).selectExpr("*", "calls AS _calls")
-        return attach(texts, self._by_file, ["file_name"], "pos", "left"), lambda layout: layout
+        identity = "record_id" if "record_id" in records.columns else "line_no"
+        return attach(texts, self._by_file, ["file_name"], identity, "left"), lambda layout: layout
 
 
 Layouts = BroadcastLayouts | JoinedLayouts

@@ -61,9 +61,8 @@ def scored_pairs(records: DataFrame, carry: Sequence[str], min_r2: float | None)
     def kernel(tile: Tile) -> Columns:
         scores = tile.scores()
         keep = tile.paired if min_r2 is None else tile.paired & scores.reaches(min_r2)
-        r2 = scores.r2[keep]
-        r = np.sign(scores.cov[keep]) * np.sqrt(r2)
-        return pair_columns(tile, keep, carry) | {"n": scores.n[keep], "r": r, "r2": r2}
+        found = {"n": scores.n[keep], "r": scores.r(keep), "r2": scores.r2[keep]}
+        return pair_columns(tile, keep, carry) | found
 
     return kernel, f"{pair_schema(records, carry)}, n bigint, r double, r2 double"
 

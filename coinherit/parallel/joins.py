@@ -18,14 +18,10 @@ _FIELD_BYTES = 16
 
 
 def row_bytes(frame: DataFrame) -> Column:
-    """The size of a row of `frame`, whose columns are scalars or arrays of binary values."""
-    sizes = [f"{_FIELD_BYTES * len(frame.columns)}L"]
-    for name, kind in frame.dtypes:
-        if kind in ("string", "binary"):
-            sizes.append(f"coalesce(octet_length({name}), 0)")
-        elif kind == "array<binary>":
-            sizes.append(f"aggregate({name}, 0L, (total, item) -> total + 8 + length(item))")
-    return F.expr(" + ".join(sizes))
+    """The size of a row of `frame`, whose columns are scalars."""
+    texts = [name for name, kind in frame.dtypes if kind in ("string", "binary")]
+    lengths = (f"coalesce(octet_length({name}), 0)" for name in texts)
+    return F.expr(" + ".join([f"{_FIELD_BYTES * len(frame.columns)}L", *lengths]))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

@@ -1,5 +1,7 @@
 """Opening a job's inputs, each of which may be given as paths or as data already loaded."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coinherit.callset import CallSet, with_column_lines
@@ -35,7 +37,7 @@ def open_variants(
     tune(spark)
     if isinstance(source, CallSet):
         return source
-    if isinstance(source, str):
+    if isinstance(source, str | os.PathLike):
         files = FileSystem(spark, source)
         if files.exists(f"{source}/{VERSIONS}"):
             return read_ingested(spark, source)

@@ -121,10 +121,10 @@ def write_text_files(
 
     Tasks write ranges of lines, so a large file is shared among many, and the file system joins
     the parts. A file appears only when it is complete, and replaces an earlier file of its name;
-    nothing else in `folder` is touched. Object stores cannot join files, so there each file is a
-    folder of numbered parts. `lines` is read twice. Returns the paths written.
+    nothing else in `folder` is touched. Where the file system cannot join files, as on object stores,
+    each file is a folder of numbered parts. `lines` is read twice. Returns the paths written.
     """
-    files = FileSystem(lines.sparkSession, folder)
+    folder, files = str(folder), FileSystem(lines.sparkSession, folder)
     suffix = ".gz" if compress else ""
     publish = _publish_file if files.can_concatenate(folder) else _publish_parts
     with files.staging_folder(folder) as staging:

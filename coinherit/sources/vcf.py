@@ -98,7 +98,9 @@ def n_calls() -> Column:
 
 def record_line(records: DataFrame) -> Column:
     """A row of `records` as a line of text."""
-    pos = "pos_text" if "pos_text" in records.columns else "string(pos)"
+    pos = "string(pos)"
+    if "pos_text" in records.columns:
+        pos = f"if(try_cast(pos_text AS bigint) = pos, pos_text, {pos})"
     fields = ", ".join(pos if name == "pos" else f"coalesce({name}, '.')" for name in FIELDS)
     return F.expr(rf"concat_ws('\t', {fields}, calls)")
 

@@ -11,7 +11,7 @@ from coinherit.streaming.jobs import StoreJob
 
 
 class _BucketedJob(StoreJob):
-    """A batch rewrites only the hash buckets that it touches. A folder keeps its `n_buckets`."""
+    """A batch rewrites only the hash buckets that it touches. A folder must keep its `n_buckets`."""
 
     def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 8):
         super().__init__(spark, folder)

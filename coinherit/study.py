@@ -47,7 +47,8 @@ class Study:
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default Spark would skip files that are a week older than the newest one.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         # A stream takes a plain path for a folder; a pattern also matches a single file.
         pattern = f"{self._folder}/{{{name}.parquet}}"
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

@@ -71,7 +71,7 @@ def test_scores_are_pearson_correlations_over_shared_samples(values):
         defined = len(set(a[shared])) > 1 and len(set(b[shared])) > 1
         assert (scores.n[i, j], scores.defined[i, j]) == (shared.sum(), defined)
         if defined:
-            assert scores.r[i, j] == pytest.approx(np.corrcoef(a[shared], b[shared])[0, 1], abs=1e-12)
+            assert scores.r((i, j)) == pytest.approx(np.corrcoef(a[shared], b[shared])[0, 1], abs=1e-12)
 
 
 @given(dosage_matrices)

@@ -10,6 +10,7 @@ from coinherit.operators.cohorts import Selector
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.ld import listed_dprime
 from coinherit.plans import genome, ingest, ld_reports, rewrite
+from coinherit.queries import populations
 from coinherit.sources import text
 from coinherit.sources.panel import read_panel
 from coinherit.sources.snp_lists import read_snp_ids
@@ -222,6 +223,29 @@ def test_ingest_loads_each_file_once_whatever_happens(spark, work, monkeypatch):
     assert records.count() == records.select("record_id").distinct().count() == 12
 
 
+def test_validation_and_export(work):
+    # Made-up faults: a record out of order, one with an impossible call, and one cut short.
+    with (work / "vcf/chrY.vcf").open("a") as file:
+        file.write(tabbed("Y 5 . A G . . . GT 0 0 0 1\nY 6 . A G . . . GT 2 0 0 0\nY 7"))
+    run(work, "validate @vcf @checked")
+    assert (work / "checked/quarantine.tsv").read_text().endswith(tabbed("chrY.vcf 5 field_count true Y 7"))
+    assert (work / "checked/warnings.tsv").read_text().endswith(
+        tabbed("chrY.vcf 3 unsorted false\nchrY.vcf 4 bad_call false")
+    )
+    run(work, "export --compress @panel.tsv @vcf @sorted")
+    exported = gzip.decompress((work / "sorted/chrY.vcf.gz").read_bytes()).decode()
+    assert exported.splitlines(keepends=True)[1] == tabbed("Y 5 . A G . . . GT 0 . . 0 0 . . 1")
+
+
+def test_requests_get_a_report_each_or_an_error(spark, study, tmp_path):
+    pairs = populations.ld_by_request(spark, study, str(tmp_path)).groupBy("request_id").count()
+    written = {path.name: len(path.read_text().splitlines()) - 1 for path in tmp_path.glob("*.ld")}
+    assert written == {f"request{request_id}.ld": count for request_id, count in pairs.collect()}
+    assert (tmp_path / ld_reports.REQUEST_ERRORS).read_text() == tabbed(
+        "request_id error\n8 no_selector\n13 no_samples\n18 no_selector"
+    )
+
+
 def test_normalizing_reports_twice_changes_nothing(spark, work):
     # A made-up report with uneven padding and a line that is cut short on purpose.
     raw = f"  {REPORT_HEADER} \n\t23  7 rs1 24 9 rs2  nan \r\n\n1 5 a 1 6 b 1e-05\n1 5 cut\n"
@@ -235,4 +259,4 @@ def test_normalizing_reports_twice_changes_nothing(spark, work):
 
 def test_an_analysis_takes_another_cohort(spark, study, tmp_path):
     main(["analyse", "genotype_dosage", "-p", "YRI", study, str(tmp_path)])
-    assert {len(row.dosages) for row in spark.read.parquet(f"{tmp_path}/result").collect()} == {6}
+    assert {len(row.dosages) for row in spark.read.parquet(f"{tmp_path}/result-1").collect()} == {6}

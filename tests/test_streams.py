@@ -1,5 +1,7 @@
 """Streams end in the same state however their rows are ordered, batched and interrupted."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -21,7 +23,7 @@ STREAMED_TABLES = {
 
 
 class Arrivals:
-    """A study in which one table arrives file by file."""
+    """A study in which one table arrives file by file, each a month older than the one before."""
 
     def __init__(self, spark, folder, tables: dict, name: str):
         self._spark, self._name, self._table = spark, name, STREAMED_TABLES[name]
@@ -31,7 +33,9 @@ class Arrivals:
 
     def deliver(self, rows: list[dict]):
         self._n_files += 1
-        write_rows(self.study / f"{self._table}.parquet" / f"{self._n_files}.parquet", self._table, rows)
+        path = self.study / f"{self._table}.parquet" / f"{self._n_files}.parquet"
+        write_rows(path, self._table, rows)
+        os.utime(path, (0, path.stat().st_mtime - self._n_files * 30 * 86_400))
         return analyses()[self._name](self._spark, str(self.study), output=self.output)
 
     def check(self, result) -> None:

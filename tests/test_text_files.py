@@ -53,6 +53,15 @@ def test_without_concatenation_a_file_is_a_folder_of_parts(spark, tmp_path, many
         assert sorted(read_lines(spark, tmp_path).drop("file_no").collect()) == sorted(lines.collect())
 
 
+def test_moving_over_a_file_as_on_a_distributed_file_system(spark, tmp_path):
+    files = FileSystem(spark, tmp_path)
+    files._is_local = False
+    for text in ("first", "second"):
+        files.write(f"{tmp_path}/draft", text)
+        files.move(f"{tmp_path}/draft", f"{tmp_path}/final")
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"final": "second"}
+
+
 def test_unreadable_ambiguous_and_missing_inputs_are_refused(spark, tmp_path):
     (tmp_path / "a.vcf").write_text("#")
     for name in ("a.vcf.gz", "b.vcf.bgz"):
