@@ -31,7 +31,11 @@ class FileSystem:
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The paths below `folder` that match `pattern`, sorted."""
-        found = self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
+        return self.expand(f"{escape_glob(folder)}/{pattern}")
+
+    def expand(self, pattern: str) -> list[str]:
+        """The paths that match `pattern`, sorted."""
+        found = self._fs.globStatus(self._path(pattern))
         return sorted(path.toString() for path in self._hadoop.FileUtil.stat2Paths(found) or [])
 
     def exists(self, path: str) -> bool:

@@ -3,6 +3,8 @@
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from posixpath import normpath
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +13,15 @@ from coinherit.filesystem import FileSystem
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """This application's folder within `spark.checkpoint.dir`."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
+    """This application's folder within `spark.checkpoint.dir`, which only a local run may leave unset."""
+    context, shared = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir() or ""
+    if shared and not (current and normpath(urlparse(shared).path or "/") in current):
+        context.setCheckpointDir(shared)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="coinherit-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="coinherit-"))
     return context.getCheckpointDir()
 
 

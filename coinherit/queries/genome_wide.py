@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinherit.operators import genome_wide, haplotypes, ld, selection
+from coinherit.operators import blocks, genome_wide, ld, selection
 from coinherit.operators.cohorts import SUPERPOPULATIONS, Selector
 from coinherit.parallel.scratch import write_table
 from coinherit.queries import sql
@@ -95,11 +95,11 @@ def tag_snp_selection(spark: SparkSession, folder: str, cohort: Selector = EUROP
 
 def haplotype_blocks(spark: SparkSession, folder: str, cohort: Selector = EUROPEANS) -> DataFrame:
     """Haplotype blocks by the four-gamete rule."""
-    return haplotypes.four_gamete_blocks(Study(spark, folder).calls(cohort))
+    return blocks.four_gamete_blocks(Study(spark, folder).calls(cohort))
 
 
 def haplotype_blocks_by_confidence(
     spark: SparkSession, folder: str, cohort: Selector = EUROPEANS
 ) -> DataFrame:
     """Haplotype blocks by confidence bounds of D-prime, which also works on unphased calls."""
-    return haplotypes.confidence_blocks(Study(spark, folder).calls(cohort))
+    return blocks.confidence_blocks(Study(spark, folder).calls(cohort))

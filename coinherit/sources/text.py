@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinherit.filesystem import FileSystem
+from coinherit.filesystem import FileSystem, escape_glob
 from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import materialize, scratch_folder, write_table
 
@@ -27,7 +27,9 @@ _MISLEADING = re.compile(r"^[._]|^p(?=art-\d)|\.(?=(b?gz|gzip|bz2|deflate|lz4|sn
 
 def scan_text(spark: SparkSession, paths: Paths) -> DataFrame:
     """The lines of plain or compressed files, folders or glob patterns, as `line_text`."""
-    paths = [paths] if isinstance(paths, str | os.PathLike) else paths
+    if isinstance(paths, str | os.PathLike):
+        # Given a lone pattern, Spark logs a stack trace before it thinks of expanding it.
+        paths = [*map(escape_glob, FileSystem(spark, paths).expand(str(paths)))] or [paths]
     try:
         lines = spark.read.text([str(path) for path in paths], recursiveFileLookup=True)
     except AnalysisException as error:
