@@ -23,10 +23,10 @@ from coinherit.parallel.graphs import cut
 from coinherit.parallel.scratch import materialize
 from coinherit.parallel.tiles import Tile, map_nearby_tiles
 
-# The criteria of Gabriel et al. (2002), in percent. A pair is in strong LD if the bounds of its
-# D' reach the first two, and shows recombination if the upper bound is below the third. In a block,
-# the pairs in strong LD make up the fourth of the pairs that are of either kind.
-STRONG_LOWER, STRONG_UPPER, RECOMBINED_UPPER, STRONG_SHARE = 70, 98, 90, 95
+# The criteria of Gabriel et al. (2002), in percent.
+STRONG_LOWER, STRONG_UPPER = 70, 98  # A pair is in strong LD if the bounds of its D' reach these.
+RECOMBINED_UPPER = 90  # A pair shows recombination if its upper bound is below this.
+STRONG_SHARE = 95  # Of a block's pairs of either kind, at least this share are in strong LD.
 
 # Competing blocks are weighed against each other in stretches of this many windows.
 WINDOWS_PER_CONTEST = 64

@@ -113,9 +113,10 @@ def concordance(stored: CohortCalls, delivered: CohortCalls) -> DataFrame:
         .agg(F.min("record_id").alias("record_id"))
     )
     old = _with_site(stored.with_ids(first_ids).decode(*SITE, "calls"))
+    # The hint keeps Spark, which underestimates decoded calls, from broadcasting either side.
     pairs = (
         new.withColumnRenamed("calls", "new")
-        .join(old.withColumnRenamed("calls", "old").hint("shuffle_hash"), list(SITE))
+        .join(old.withColumnRenamed("calls", "old").hint("merge"), list(SITE))
         .select("old", "new", n_alts().alias("n_alts"))
     )
     return sum_tallies(map_partitions(pairs, tally, tally_schema(names)), stored.samples, names)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from coinherit.parallel.scratch import concurrently, materialize
 
 # Records are read in chunks of about this much call text, which keeps the matrices in cache.
 CHUNK_BYTES = 2**21
+MIN_CHUNK_ROWS = 16
 
 Chunks = Iterator[tuple[pa.RecordBatch, Calls]]
 
@@ -87,10 +89,10 @@ class CohortCalls:
         rows = records.withColumn("_n_alts", n_alts()).selectExpr(*carry, "_layout", "_calls", "_n_alts")
 
         def chunks(batches) -> Chunks:
+            columns_of = lru_cache(lambda layout: find_columns(samples, names_of(layout)))
             for chunk in rechunk(batches, len(samples)):
                 layouts = chunk["_layout"].dictionary_encode("encode")
-                in_files = map(names_of, layouts.dictionary.to_pylist())
-                columns = np.stack([find_columns(samples, names) for names in in_files])
+                columns = np.stack([columns_of(layout) for layout in layouts.dictionary.to_pylist()])
                 if len(columns) > 1:
                     columns = columns[layouts.indices.to_numpy()]
                 yield chunk, Calls(chunk["_calls"], chunk["_n_alts"].to_numpy(), columns)
@@ -175,7 +177,7 @@ class CohortCalls:
 def rechunk(batches: Iterable[pa.RecordBatch], n_samples: int = 0) -> Iterator[pa.RecordBatch]:
     """Slices of about `CHUNK_BYTES`, counting at least `n_samples` calls to a row."""
     for batch in batches:
-        step = max(1, CHUNK_BYTES // max(batch.nbytes // len(batch), 4 * n_samples, 1))
+        step = max(MIN_CHUNK_ROWS, CHUNK_BYTES // max(batch.nbytes // len(batch), 4 * n_samples, 1))
         yield from (batch.slice(start, step) for start in range(0, len(batch), step))
 
 

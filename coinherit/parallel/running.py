@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from coinherit.functions.genome import stretch
 from coinherit.parallel.scratch import materialize
 
-SLICE_WIDTH = 2**18
+SLICE_WIDTH = 2**14
 
 
 class Ordered:
