@@ -5,13 +5,13 @@ layouts to the tasks add two columns to the records: `_calls`, their calls as te
 from which a function that runs in the task gives the names that go with those calls.
 """
 
+from collections import Counter
 from collections.abc import Callable
-from statistics import mode
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinherit.callset import (
@@ -28,11 +28,12 @@ NamesOf = Callable[[str | None], str | None]
 
 # Joining an array of calls costs more than all later steps together, and Spark prunes columns but
 # not array elements. So if a cohort lies within a few slices that make up a small enough share of
-# the most usual layout, only those slices are joined. On small inputs that would not repay the
+# a frequent layout, only those slices are joined. On small inputs that would not repay the
 # longer planning.
 MAX_SLICES = 12
-MAX_SLICED_SHARE = 0.5
-MIN_SLICED_BYTES = 100 * 2**20
+MAX_SLICED_SHARE = 0.75
+MAX_SLICED_LAYOUTS = 8
+MIN_SLICED_BYTES = 32 * 2**20
 
 
 class BroadcastLayouts:
@@ -44,32 +45,37 @@ class BroadcastLayouts:
         self._shared = headers.sparkSession.sparkContext.broadcast(self._by_file)
 
     def attach(self, records: DataFrame, samples: pa.Array) -> tuple[DataFrame, NamesOf]:
-        shared = self._shared
+        shared, runs = self._shared, {}
         if has_call_arrays(records) and _estimated_bytes(records) >= MIN_SLICED_BYTES:
-            usual = mode(self._by_file.values() or [None])
-            runs = _runs(find_columns(samples, usual))
-            if runs and sum(map(len, runs)) <= MAX_SLICED_SHARE * usual.count("\t"):
-                return self._attach_slices(records, usual, runs)
-        texts = with_call_text(records).selectExpr("*", "file_name AS _layout", "calls AS _calls")
-        return texts, lambda file_name: shared.value.get(file_name)
-
-    def _attach_slices(self, records: DataFrame, usual: str, runs: list[range]) -> tuple[DataFrame, NamesOf]:
-        shared, names = self._shared, usual.split("\t")
-        sliced = "\t".join(names[column] for run in runs for column in run)
+            for layout, _ in Counter(self._by_file.values()).most_common(MAX_SLICED_LAYOUTS):
+                needed = _runs(find_columns(samples, layout))
+                if needed and sum(map(len, needed)) <= MAX_SLICED_SHARE * layout.count("\t"):
+                    runs[layout] = needed
+        sliced = {layout: _slice_layout(layout, needed) for layout, needed in runs.items()}
 
         def names_of(file_name: str) -> str | None:
             layout = shared.value.get(file_name)
-            return sliced if layout == usual else layout
-
-        usual_files = [file_name for file_name, layout in self._by_file.items() if layout == usual]
-        pieces = [call_text(condition="NOT _usual AND size(calls) > 0")] + [
-            call_text(f"slice(calls, {run.start + 1}, {len(run)})", f"_usual AND size(calls) > {run.start}")
-            for run in runs
-        ]
-        texts = records.withColumn("_usual", F.col("file_name").isin(usual_files)).selectExpr(
-            "*", "file_name AS _layout", rf"concat_ws('\t', {', '.join(pieces)}, '.') AS _calls"
+            return sliced.get(layout, layout)
+
+        texts = self._join_slices(records, runs) if runs else with_call_text(records)
+        return texts.selectExpr("*", "file_name AS _layout", "calls AS _calls"), names_of
+
+    def _join_slices(self, records: DataFrame, runs: dict[str, list[range]]) -> DataFrame:
+        """The records with the `runs` of their layout, or else all their calls, as one string."""
+
+        def literal(ranges: list[range]) -> Column:
+            return F.expr(f"array({', '.join(f'array({run.start + 1}, {len(run)})' for run in ranges)})")
+
+        own_runs = literal([range(NO_COLUMN // 2)])
+        for layout, needed in runs.items():
+            files = [file_name for file_name, its_layout in self._by_file.items() if its_layout == layout]
+            own_runs = F.when(F.col("file_name").isin(files), literal(needed)).otherwise(own_runs)
+        pieces = (
+            call_text(f"slice(calls, _runs[{no}][0], _runs[{no}][1])", f"size(calls) >= get(_runs, {no})[0]")
+            for no in range(max(map(len, runs.values())))
         )
-        return texts, names_of
+        joined = F.expr(rf"concat_ws('\t', {', '.join(pieces)}, '.')")
+        return records.withColumn("_runs", own_runs).withColumn("calls", joined)
 
 
 class JoinedLayouts:
@@ -109,3 +115,8 @@ def _runs(columns: np.ndarray) -> list[range]:
     widest = np.argsort(-gaps, kind="stable")[: MAX_SLICES - 1]
     runs = np.split(columns, np.sort(widest[gaps[widest] > 2]) + 1)
     return [range(run[0], run[-1] + 1) for run in runs if len(run)]
+
+
+def _slice_layout(layout: str, runs: list[range]) -> str:
+    names = layout.split("\t")
+    return "\t".join(names[column] for run in runs for column in run)

@@ -4,10 +4,12 @@ from pyspark.sql import SparkSession
 
 RUNTIME_DEFAULTS = {
     # Genotypes compress very well and cost far more CPU per byte than ordinary rows, so small
-    # inputs and small shuffles are still worth spreading over every core. Rows are wide.
+    # inputs and small shuffles are still worth spreading over every core.
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Rows are wide, and small batches let the JVM and Python work at the same time.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Joins on identifiers and sites can be skewed; split them early, even at the cost of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
