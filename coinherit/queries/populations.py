@@ -98,12 +98,15 @@ def ld_population_adjusted(spark: SparkSession, folder: str) -> DataFrame:
 LD_POPULATION_ADJUSTED_SQL = f"""
 WITH {sql.cohort("pop IS NOT NULL")}, {sql.scores(sql.OTHER_INDEX_PAIRS)},
 remainders AS (
-    SELECT record_a, record_b, r2, a.dosage - avg(a.dosage) OVER same_pop AS x,
-           b.dosage - avg(b.dosage) OVER same_pop AS y
-    FROM scores JOIN dosages a ON a.record_id = record_a
-    JOIN dosages b ON b.record_id = record_b AND a.sample_name = b.sample_name
-    WHERE r2 >= 0.5 AND a.dosage + b.dosage IS NOT NULL
-    WINDOW same_pop AS (PARTITION BY record_a, record_b, a.pop))
+    WITH lists AS (
+        SELECT record_id, list(dosage ORDER BY place) AS vector, list(pop ORDER BY place) AS pops
+        FROM dosages GROUP BY record_id)
+    SELECT record_a, record_b, r2, at_a - avg(at_a) OVER same_pop AS x, at_b - avg(at_b) OVER same_pop AS y
+    FROM (SELECT record_a, record_b, r2, unnest(a.pops) AS pop,
+                 unnest(a.vector) AS at_a, unnest(b.vector) AS at_b
+          FROM scores JOIN lists a ON a.record_id = record_a JOIN lists b ON b.record_id = record_b
+          WHERE r2 >= 0.5)
+    WHERE at_a + at_b IS NOT NULL WINDOW same_pop AS (PARTITION BY record_a, record_b, pop))
 SELECT record_a, record_b, r2 AS r2_pooled,
        sum(x * y) * sum(x * y) / nullif(sum(x * x) * sum(y * y), 0) AS r2_adjusted
 FROM remainders GROUP BY ALL"""

@@ -190,13 +190,15 @@ pairs AS (
     SELECT a.cohort, a.record_id AS record_a, a.chrom AS chr_a, a.pos AS bp_a, a.snp_id AS snp_a,
            b.record_id AS record_b, b.chrom AS chr_b, b.pos AS bp_b, b.snp_id AS snp_b
     FROM records a JOIN records b ON a.cohort = b.cohort AND {pairs}),
-vectors AS (SELECT cohort, record_id, list(dosage ORDER BY place) AS vector FROM dosages GROUP BY ALL),
+vectors AS (
+    SELECT record_id || ' in ' || cohort AS owner, list(dosage ORDER BY place) AS vector
+    FROM dosages GROUP BY cohort, record_id),
 moments AS (
     SELECT cohort, record_a, record_b, count(*) AS n, (n * sum(x * y) - sum(x) * sum(y))::DOUBLE AS cov,
            ((n * sum(x * x) - sum(x) * sum(x)) * (n * sum(y * y) - sum(y) * sum(y)))::DOUBLE AS spread
-    FROM (SELECT pairs.cohort, record_a, record_b, unnest(a.vector) AS x, unnest(b.vector) AS y
-          FROM pairs JOIN vectors a ON a.cohort = pairs.cohort AND a.record_id = record_a
-                     JOIN vectors b ON b.cohort = pairs.cohort AND b.record_id = record_b)
+    FROM (SELECT cohort, record_a, record_b, unnest(a.vector) AS x, unnest(b.vector) AS y
+          FROM pairs JOIN vectors a ON a.owner = record_a || ' in ' || cohort
+                     JOIN vectors b ON b.owner = record_b || ' in ' || cohort)
     WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY cohort, record_a, record_b),
 scores AS (
     SELECT pairs.*, coalesce(n, 0) AS n, cov * cov / nullif(spread, 0) AS r2,
