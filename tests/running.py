@@ -8,9 +8,9 @@ import pytest
 
 from coinherit.operators import (
     ancestry,
+    blocks,
     genome_wide,
     genotypes,
-    haplotypes,
     identifiers,
     populations,
     relatedness,
@@ -26,7 +26,7 @@ _TINY_LIMITS = [
     (graphs, "ROWS_PER_SLICE", 40),
     (running, "SLICE_WIDTH", 16),
     (genotypes, "CHUNK_BYTES", 5000),
-    (haplotypes, "WINDOWS_PER_CONTEST", 5),
+    (blocks, "WINDOWS_PER_CONTEST", 5),
     (identifiers, "LAST_WALKS", 0),
     (populations, "REQUESTS_PER_PASS", 4),
     (relatedness, "SAMPLES_PER_BLOCK", 11),
