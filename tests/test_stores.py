@@ -2,9 +2,10 @@ import pytest
 
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.plans.upserts import ScoreStore, SiteStore
+from coinherit.queries import genome_wide
 from coinherit.sources.store import Store, Table
 from coinherit.study import Study
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 TABLE = Table("chrom string, pos bigint, version bigint", partition="chrom")
 
@@ -51,6 +52,13 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     assert stored(spark, tmp_path) == [("2", 2, 2)]
 
 
+def test_a_stored_pair_table_answers_lists_like_a_fresh_one(spark, study, tmp_path):
+    genome_wide.ld_window_pairs(spark, study, output=str(tmp_path))
+    answers = genome_wide.ld_table_lookup(spark, study, table=f"{tmp_path}/pairs")
+    assert (tmp_path / "pairs/chrom=21").is_dir()
+    assert_same_rows(answers.toArrow(), run_sql(genome_wide.LD_TABLE_LOOKUP_SQL, study))
+
+
 def test_merging_reports_again_changes_nothing(spark, study, tmp_path):
     store, pairs = ScoreStore(spark, tmp_path), Study(spark, study).report_pairs
     store.merge(pairs)
