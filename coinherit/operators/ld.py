@@ -160,7 +160,8 @@ def look_up_pairs(pairs: DataFrame, index: DataFrame) -> DataFrame:
     both_ways = "stack(2, record_a, bp_a, record_b, bp_b, record_b, bp_b, record_a, bp_a)"
     directed = pairs.selectExpr(f"{both_ways} AS (record_a, bp_a, record_b, bp_b)", "chrom", "r2")
     wanted = materialize(index.selectExpr("record_id AS record_a"))
-    return attach(directed, wanted, ["record_a"], "record_b", "left_semi").select(pairs.columns)
+    found = attach(directed, wanted, ["record_a"], "record_b", "left_semi")
+    return found.select("record_a", "record_b", "chrom", "bp_a", "bp_b", "r2")
 
 
 def pair_sums(a: str, b: str) -> Column:
