@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType
 
 from coinherit.llm.ragged import slices
 from coinherit.parallel.batches import parallelism
-from coinherit.parallel.joins import first_per_key
+from coinherit.parallel.joins import attach, first_per_key
 from coinherit.parallel.scratch import scratch_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -70,6 +70,14 @@ def documents(docs: DataFrame) -> DataFrame:
     return one_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text"))
 
 
+def with_ids(docs: DataFrame, ids: DataFrame, how: str = "semi") -> DataFrame:
+    """The `docs` whose `doc_id` is in the stored table `ids`, or with "anti" is not.
+
+    The texts stay where they are if the ids measure small enough to broadcast, and are shuffled if not.
+    """
+    return attach(docs, ids.select("doc_id"), ["doc_id"], "doc_id", how)
+
+
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One whole row of `docs` for each `doc_id` of `kept`: the row that `documents` takes."""
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")

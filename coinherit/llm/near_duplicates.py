@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from coinherit.functions.arrays import Batches, Columns, marked_cells
 from coinherit.llm.components import lowest_reachable
-from coinherit.llm.frames import column_function, documents, lane, spread_join, stored
+from coinherit.llm.frames import column_function, documents, lane, spread_join, stored, with_ids
 from coinherit.llm.partenum import Scheme
 from coinherit.llm.ragged import owners_of, runs
 from coinherit.llm.recurrence import map_recurrences
@@ -44,19 +44,19 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, threshold: float = 0.8, width: int = 5):
         self._scheme = scheme = Scheme(width, Fraction(threshold).limit_denominator(10_000))
-        self._docs = docs = documents(docs)
+        docs = documents(docs)
         profile = column_function(partial(_profiles, scheme), "struct<n_shingles bigint, digest binary>")
         sets = stored(docs.select("doc_id", profile("text").alias("set")).select("doc_id", "set.*"))
         firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("representative"))
         self._membership = stored(spread_join(sets, firsts, ["digest"], "doc_id", "left").drop("digest"))
 
-        representatives = self._membership.where("doc_id = representative")
-        n_shingles = representatives.agg(F.sum("n_shingles")).first()[0] or 0
-        texts = docs.join(representatives, "doc_id", "left_semi")
+        n_shingles = self._membership.where("doc_id = representative").agg(F.sum("n_shingles")).first()[0] or 0
+        texts = with_ids(docs, self._membership.where("NOT doc_id <=> representative"), "anti")
         schema = "pivot bigint, doc_id bigint, size bigint"
         self._members = stored(
             map_recurrences(texts, scheme.signatures, scheme.candidates, schema, n_shingles, SIGNATURE_BITS)
         )
+        self._candidates = with_ids(docs, self._members.select("doc_id").distinct())
 
     def membership(self) -> DataFrame:
         """Each `doc_id` with its `n_shingles` and `representative`, the first document with its set."""
@@ -93,7 +93,7 @@ class JaccardJoin:
         return found.select("doc_id", "n_shingles", "component_id")
 
     def _compare(self, tiles: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
-        return map_groups(tiles.join(self._docs, "doc_id"), ["tile"], function, schema)
+        return map_groups(tiles.join(self._candidates, "doc_id"), ["tile"], function, schema)
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame, key: str) -> DataFrame:
