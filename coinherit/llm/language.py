@@ -93,7 +93,7 @@ class LanguageModel:
             if len(features) and self.languages:
                 cosines = weights @ self.centroids.take(features, axis=0)
                 nearest, score = self.languages[cosines.argmax()], min(float(cosines.max()), 1.0)
-                rejected = bool(score <= np.interp(np.log2(len(features)), self.floor_sizes, self.floors))
+                rejected = bool(score <= self._floor(len(features)))
             verdicts.append((UNDETERMINED if rejected else nearest, nearest, score, rejected, len(features)))
         return verdicts
 
@@ -112,6 +112,11 @@ class LanguageModel:
         sizes, floors = zip((0.0, 0.0), *floors)
         return replace(self, floor_sizes=sizes, floors=floors)
 
+    def _floor(self, n_features: int) -> float:
+        """Beyond the longest examples it falls as a cosine does with each n-gram that no centroid has."""
+        size = np.log2(n_features)
+        return np.interp(size, self.floor_sizes, self.floors) * min(2 ** ((self.floor_sizes[-1] - size) / 2), 1)
+
 
 def _ngram_counts(texts: pa.Array) -> Bags:
     """Counts of the n-grams of lower-case letters, with a space for each run of anything else."""
