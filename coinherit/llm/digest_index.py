@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coinherit.functions.arrays import from_rows, raw_bytes, to_lists
 from coinherit.llm.cuckoo import DIGEST, CuckooFilter
-from coinherit.llm.frames import documents, lane, spread_join, stored
+from coinherit.llm.frames import documents, lane, spread_join, stored, with_ids
 from coinherit.parallel.batches import parallelism
 
 KEYS_PER_SHARD = 2**18
@@ -81,8 +81,7 @@ class DigestIndex:
     def groups(self) -> DataFrame:
         """Each live `doc_id` with its `digest`, `group_size` and `keep_id`, the largest id of its text."""
         shared = self.shards.select(F.inline("keys")).where("copies > 1").select("digest")
-        hits = spread_join(self.members, shared, ["digest"], "doc_id")
-        hits = stored(hits.join(self.content.select("doc_id", "text"), "doc_id"))
+        hits = stored(with_ids(self.content, stored(spread_join(self.members, shared, ["digest"], "doc_id"))))
         alone = {"keep_id": F.coalesce("keep_id", "doc_id"), "group_size": F.coalesce("group_size", F.lit(1))}
         return self.members.join(_verify(hits, hits), "doc_id", "left").withColumns(alone)
 

@@ -56,9 +56,11 @@ def one_per_id(rows: DataFrame) -> DataFrame:
     """
     key, value = rows.columns
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
-        return rows
-    return rows.groupBy(key).agg(F.max(value).alias(value))
+    return rows.groupBy(key).agg(F.max(value).alias(value)) if _repeats(rows, key) else rows
+
+
+def _repeats(rows: DataFrame, key: str) -> bool:
+    return not rows.groupBy(key).count().where("count > 1").isEmpty()
 
 
 def documents(docs: DataFrame) -> DataFrame:
@@ -78,11 +80,13 @@ def with_ids(docs: DataFrame, ids: DataFrame, how: str = "semi") -> DataFrame:
     return attach(docs, ids.select("doc_id"), ["doc_id"], "doc_id", how)
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One whole row of `docs` for each `doc_id` of `kept`: the row that `documents` takes."""
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
-    order = F.col("row.text").desc(), F.to_json(F.col("row").dropFields("text"))
-    return first_per_key(rows, ["doc_id"], *order).select("row.*")
+def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The whole rows that `documents` takes from `docs`, without those whose `doc_id` is in `dropped`."""
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
+    kept = with_ids(rows, stored(dropped.select("doc_id")), "anti")
+    if _repeats(rows, "doc_id"):
+        kept = first_per_key(kept, ["doc_id"], F.desc("row.text"), F.to_json(F.col("row").dropFields("text")))
+    return kept.select("row.*")
 
 
 def column_function(function: Callable[..., pa.Array | list], returns: str) -> Callable[..., Column]:
