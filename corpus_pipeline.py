@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinherit.llm.digest_index import exact_duplicates
-from coinherit.llm.frames import keep_documents, stored
+from coinherit.llm.frames import drop_documents, stored
 from coinherit.llm.near_duplicates import JaccardJoin
 from coinherit.llm.packing import pack
 from coinherit.llm.queries import MIN_QUALITY, SEQUENCE_TOKENS, quality_score, read_table, token_pieces
@@ -27,13 +27,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts, keep the one with the largest id. An id keeps one row, and a null id none."""
-    return keep_documents(docs, exact_duplicates(docs).where("doc_id = keep_id"))
+    return drop_documents(docs, exact_duplicates(docs).where("doc_id != keep_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of linked near copies, keep the one with the smallest id. An id keeps one row, and a null id none."""
     groups = JaccardJoin(docs, threshold=0.8, width=5).components()
-    return keep_documents(docs, groups.where("doc_id = component_id"))
+    return drop_documents(docs, groups.where("doc_id != component_id"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
