@@ -23,6 +23,8 @@ FIELDS = (
 )
 FIELD_TITLES = ("#CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO", "FORMAT")
 
+DROPPED_COLUMNS = ("file_name", "line_no", "reason", "line_text")
+
 RECORD_SCHEMA = (
     "file_name string, chrom string, pos bigint, snp_id string, ref_allele string,"
     " alt_alleles string, qual string, filter_status string, info string, format_keys string,"
@@ -39,14 +41,20 @@ class CallSet:
     none. The string is far cheaper to shuffle and to hand to Python, so the library only makes those.
 
     `headers` has `file_name`, `line_no` and `line_text`, and may hold other lines of the files too.
+
+    A call set that comes from text also has the data lines that were `dropped`, with `DROPPED_COLUMNS`.
     """
 
     records: DataFrame
     headers: DataFrame
+    dropped: DataFrame | None = None
 
     def with_records(self, records: DataFrame) -> "CallSet":
         return replace(self, records=records)
 
+    def with_headers(self, headers: DataFrame) -> "CallSet":
+        return replace(self, headers=headers)
+
     def materialized(self) -> "CallSet":
         return self.with_records(materialize(with_call_text(self.records)))
 

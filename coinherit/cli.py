@@ -12,6 +12,7 @@ from coinherit.operators.cohorts import Selector
 from coinherit.plans import genome, ingest, ld_reports, rewrite
 from coinherit.queries.catalog import analyses
 from coinherit.session import build_session
+from coinherit.study import StudyFiles
 
 _ARGUMENTS = {
     "panel": {"help": "tab-separated file with the columns sample, pop and super_pop"},
@@ -22,15 +23,23 @@ _ARGUMENTS = {
     "reports": {"help": "file, folder or pattern of LD reports"},
     "paths": {"help": "file, folder or pattern of plain or gzipped VCFs"},
     "folder": {"help": "folder of the store"},
-    "output": {"help": "where to write"},
+    "output": {"help": "where to write: a folder, or a file ending in .vcf, .vcf.gz or .ld"},
+    "filtered": {"help": "where the filtered VCFs go: a folder, a file or a pattern like {stem}-eur.vcf"},
+    "updated": {"help": "where the VCFs with updated identifiers go, likewise"},
+    "report": {"help": "path of the report, to which .ld is added"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(analyses()), "metavar": "name"},
-    "study": {"help": "folder of a study's Parquet tables"},
+    "study": {"help": "folder of a study's Parquet tables, an ingested store, or VCF files"},
     "-p --populations": {"help": "comma-separated population codes, which are pooled"},
     "-s --superpopulations": {"help": "comma-separated super-population codes; these win over -p"},
     "--chromosomes": {"help": "comma-separated chromosomes; 23 is X and 24 is Y", "type": parse_codes},
     "--min-r2": {"help": "least r2 that is reported (default 0.5)", "type": float},
     "--panel": {"help": "use only the samples of this panel"},
     "--merges": {"help": "update identifiers from this merge table first"},
+    "--snp-lists": {"help": "file, folder or pattern of SNP identifiers, without a study folder"},
+    "--archive": {"help": "archive of retired SNP numbers, without a study folder"},
+    "--table": {"help": "table that ld_window_pairs has stored, for ld_table_lookup"},
+    "--dprime": {"help": "add a column with D-prime", "action": "store_true"},
+    "--strict": {"help": "drop lines that do not fit their column line", "action": "store_true"},
     "--level": {"help": "panel column that defines the cohorts", "choices": ["pop", "super_pop"]},
     "--by-position": {"help": "give the i-th call to the i-th panel row", "action": "store_true"},
     "--across-chromosomes": {"help": "also pair across chromosomes", "action": "store_true"},
@@ -39,18 +48,33 @@ _ARGUMENTS = {
 _SELECTOR = ("-p --populations", "-s --superpopulations")
 
 
-def analyse(spark: SparkSession, name: str, study: str, output: str, **selector: str) -> None:
-    """Run a ready-made analysis of a study folder.
+def analyse(
+    spark: SparkSession,
+    name: str,
+    study: str,
+    output: str,
+    panel: str | None = None,
+    snp_lists: str | None = None,
+    archive: str | None = None,
+    table: str | None = None,
+    **selector: str,
+) -> None:
+    """Run a ready-made analysis of a study folder, or of a store or VCFs with their text files.
 
     Its rows go to the Parquet table `output`/result-N, where N counts the runs, and any files of its
     own to `output`/files. A stream resumes from there.
     """
     analysis = analyses()[name]
     accepted = inspect.signature(analysis).parameters
-    if selector and "cohort" not in accepted:
-        raise ValueError(f"{name} does not take a cohort")
     options = {"cohort": Selector.parse(**selector)} if selector else {}
+    options |= {"table": table} if table else {}
+    if refused := options.keys() - accepted:
+        raise ValueError(f"{name} does not take a {' or a '.join(sorted(refused))}")
     options |= {"output": f"{output}/files"} if "output" in accepted else {}
+    if not FileSystem(spark, study).glob(study, "*.parquet"):
+        study = StudyFiles(study, panel, snp_lists, archive)
+    elif panel or snp_lists or archive:
+        raise ValueError("a study folder has its own panel, lists and archive")
     result = f"{output}/result-{len(FileSystem(spark, output).glob(output, 'result-*')) + 1}"
     analysis(spark, study, **options).write.parquet(result)
     print(result)
@@ -61,15 +85,23 @@ _COMMANDS = {
     "validate": (ingest.validate_vcf, "paths", "output"),
     "ingest": (ingest.ingest_vcf, "paths", "folder"),
     "merge-table": (rewrite.build_merge_table, "archive", "output"),
-    "filter-samples": (rewrite.filter_samples, "panel", "variants", "output", *_SELECTOR, "--by-position"),
-    "update-ids": (rewrite.update_identifiers, "merges", "variants", "output"),
+    "filter-samples": (
+        rewrite.filter_samples,
+        *("panel", "variants", "output", *_SELECTOR, "--by-position", "--strict"),
+    ),
+    "update-ids": (rewrite.update_identifiers, "merges", "variants", "output", "--strict"),
     "calculate-ld": (
         ld_reports.calculate_ld,
-        *("snp_lists", "variants", "output", "--panel", "--min-r2", "--across-chromosomes"),
+        *("snp_lists", "variants", "output", "--panel", "--min-r2", "--across-chromosomes", "--dprime"),
     ),
     "population-ld": (
         ld_reports.population_ld,
-        *("panel", "snp_lists", "variants", "output", *_SELECTOR, "--merges", "--min-r2"),
+        *("panel", "snp_lists", "variants", "output", *_SELECTOR, "--merges", "--min-r2", "--dprime"),
+    ),
+    "cohort-report": (
+        genome.cohort_report,
+        *("panel", "merges", "snp_lists", "variants", "filtered", "updated", "report"),
+        *(*_SELECTOR, "--min-r2", "--dprime"),
     ),
     "ld-by-label": (
         ld_reports.ld_by_label,
@@ -79,10 +111,10 @@ _COMMANDS = {
         genome.run_genome,
         *("panel", "merges", "snp_lists", "variants", "output", *_SELECTOR, "--chromosomes", "--min-r2"),
     ),
-    "export": (rewrite.export_vcf, "panel", "variants", "output", "--compress"),
+    "export": (rewrite.export_vcf, "panel", "variants", "output", "--compress", "--strict"),
     "normalize-reports": (rewrite.normalize_reports, "reports", "output"),
     "reidentify-reports": (rewrite.reidentify_reports, "merges", "reports", "output"),
-    "analyse": (analyse, "name", "study", "output", *_SELECTOR),
+    "analyse": (analyse, "name", "study", "output", *_SELECTOR, "--panel", "--snp-lists", "--archive", "--table"),
 }
 
 # The jobs whose result is a short summary, which is printed.

@@ -2,8 +2,6 @@
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from py4j.java_collections import JavaArray
 from py4j.java_gateway import JavaClass
@@ -44,6 +42,10 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._fs.isDirectory(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -63,6 +65,12 @@ class FileSystem:
         finally:
             stream.close()
 
+    def publish(self, path: str, text: str) -> None:
+        """`write`, such that a reader sees either the whole earlier text or the whole new one."""
+        draft = f"{path}.{uuid.uuid4().hex}"
+        self.write(draft, text)
+        self.move(draft, path)
+
     def move(self, source: str, target: str) -> None:
         """Rename the file `source`, replacing an earlier file `target` in one step."""
         old, new = self._path(source), self._path(target)
@@ -79,7 +87,15 @@ class FileSystem:
         return self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
 
     def concatenate(self, parts: list[str], target: str) -> None:
-        """Join files of one folder into the new file `target`; on HDFS no byte is copied."""
+        """Turn `parts` into the new file `target`; on HDFS no byte is copied."""
+        if len(parts) == 1:
+            return self.move(parts[0], target)
+        if not self._is_local:
+            # HDFS only joins files of one folder.
+            gathered = [f"{target.rpartition('/')[0]}/_part-{number}" for number in range(len(parts))]
+            for part, place in zip(parts, gathered):
+                self.move(part, place)
+            parts = gathered
         self.write(target)
         self._fs.concat(self._path(target), self._array(self._path, [*map(self._path, parts)]))
 
@@ -90,14 +106,9 @@ class FileSystem:
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
-    @contextmanager
-    def staging_folder(self, parent: str) -> Iterator[str]:
-        """A new folder in `parent` that readers ignore and that is removed after the block."""
-        folder = self.temporary_folder(parent, "_staging")
-        try:
-            yield folder
-        finally:
-            self._fs.delete(self._path(folder), True)
+    def remove(self, folder: str) -> None:
+        """Remove a folder that the caller has just made under a new, random name."""
+        self._fs.delete(self._path(folder), True)
 
     def _array(self, java_class: JavaClass, items: list) -> JavaArray:
         array = self._gateway.new_array(java_class, len(items))

@@ -20,9 +20,7 @@ from coinherit.parallel.scratch import materialize
 
 MAX_PASSES = 200
 
-# Up to this many samples, one pass builds the whole covariance matrix. Beyond it, a basis of
-# `BASIS_WIDTH` vectors is refined until each axis leaves less than `AXIS_RESIDUAL` unexplained.
-FULL_BASIS_SAMPLES = 2560
+# A basis of so many vectors is refined until each axis leaves less than this share unexplained.
 BASIS_WIDTH = 64
 AXIS_RESIDUAL = 0.005
 
@@ -60,23 +58,21 @@ def principal_components(calls: CohortCalls, n_components: int = 4) -> DataFrame
 
 
 def _leading_axes(records: DataFrame, n_samples: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Subspace iteration; with a basis that spans all samples, its first pass is exact."""
-    full = n_samples <= FULL_BASIS_SAMPLES
-    width = n_samples if full else max(BASIS_WIDTH, 2 * count)
-    start = np.eye(width) if full else np.random.default_rng(0).standard_normal((n_samples, width))
-    basis = start if full else np.linalg.qr(start).Q
+    """Subspace iteration, which never forms the samples-by-samples covariance."""
+    width = min(max(BASIS_WIDTH, 2 * count), n_samples)
+    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((n_samples, width))).Q
 
-    def times_covariance(vectors: np.ndarray | None):
+    def times_covariance(vectors: np.ndarray):
         def terms(batch):
             for dosages in _dosage_chunks(batch, n_samples):
                 centred, mean = centre(dosages)
                 scaled = centred / np.sqrt(mean * (1 - mean / 2))
-                yield scaled.T @ (scaled if vectors is None else scaled @ vectors)
+                yield scaled.T @ (scaled @ vectors)
 
         return terms
 
     for _ in range(MAX_PASSES):
-        image = sum_matrices(records, times_covariance(None if full else basis), basis.shape)
+        image = sum_matrices(records, times_covariance(basis), basis.shape)
         values, rotation = np.linalg.eigh(basis.T @ image)
         values, rotation = values[::-1][:count], rotation[:, ::-1][:, :count]
         axes = basis @ rotation

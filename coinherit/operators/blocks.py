@@ -8,18 +8,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinherit.functions.arrays import Columns, tuples, unpack
 from coinherit.functions.dprime_bounds import dprime_bounds
 from coinherit.functions.genome import is_autosomal, stretch
-from coinherit.operators.copies import SAME, fold_copies
+from coinherit.operators.copies import SAME, fold_consecutive_copies, fold_copies
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.ld import WINDOW_BP, pair_columns, pair_schema
 from coinherit.parallel.batches import ddl, map_partitions
 from coinherit.parallel.graphs import cut
+from coinherit.parallel.joins import first_per_key
 from coinherit.parallel.scratch import materialize
 from coinherit.parallel.tiles import Tile, map_nearby_tiles
 
@@ -74,7 +74,8 @@ def four_gamete_blocks(calls: CohortCalls, max_bp: int = WINDOW_BP, min_percent:
 
     columns = ("record_id", "chrom", "pos", "diploid_haplotypes", "common", "phase_known")
     records = materialize(calls.where(is_autosomal()).decode(*columns).where("common AND phase_known"))
-    records = _fold_consecutive_copies(records)
+    # Copies that follow one another always share a block, so they are paired as a single row.
+    records = fold_consecutive_copies(records, "diploid_haplotypes").drop("members")
     schema = ", ".join([*ddl(records, carry), "conflict_bp bigint, conflict_record bigint"])
     runs = (
         map_nearby_tiles(records, max_bp, last_conflicts, schema)
@@ -88,24 +89,6 @@ def four_gamete_blocks(calls: CohortCalls, max_bp: int = WINDOW_BP, min_percent:
     return blocks.select("first_record", "last_record", "chrom", "start_bp", "end_bp", "n_records")
 
 
-def _fold_consecutive_copies(records: DataFrame) -> DataFrame:
-    """Copies that follow one another always share a block, so they are paired as a single row."""
-    same, order = ("chrom", "pos", "diploid_haplotypes"), ("chrom", "pos", "record_id")
-
-    def fold(batches):
-        for batch in batches:
-            differs = np.any([pc.not_equal(batch[name][1:], batch[name][:-1]) for name in same], axis=0)
-            bounds = np.flatnonzero(np.r_[True, differs, True])
-            yield {name: batch[name].take(bounds[:-1]) for name in (*same, "record_id")} | {
-                "last_record": batch["record_id"].take(bounds[1:] - 1),
-                "n_records": np.diff(bounds),
-            }
-
-    schema = ", ".join([*ddl(records, same), "record_id bigint, last_record bigint, n_records bigint"])
-    in_order = records.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(map_partitions(in_order, fold, schema))
-
-
 def _close_runs(runs: DataFrame, max_bp: int) -> DataFrame:
     """Join runs into blocks, slice by slice.
 
@@ -212,7 +195,8 @@ def _longest_first(candidates: DataFrame, max_bp: int) -> DataFrame:
 
     schema = ", ".join([*ddl(candidates, columns), "taken boolean"])
     priority = [F.expr("start_bp - end_bp"), "start_bp", F.desc("n_records"), "first_record"]
-    blocks = []
+    # Of candidates with the same ends only the first can be taken, however crowded those positions are.
+    candidates, blocks = first_per_key(candidates, ["chrom", "start_bp", "end_bp"], *priority[2:]), []
     for step in count(1):
         shift = step % 2 * (width // 2)
         contests = (

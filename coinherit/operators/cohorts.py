@@ -18,6 +18,9 @@ SUPERPOPULATIONS = ("AFR", "AMR", "EAS", "EUR", "SAS")
 # Every record holds a call per sample, so a list of samples is never larger than a few records.
 MAX_SAMPLES = 2_000_000
 
+# So many chromosomes can be named in a filter that reaches the scan; more are joined instead.
+MAX_NAMED_CHROMOSOMES = 1000
+
 
 @dataclass(frozen=True)
 class Selector:
@@ -69,6 +72,15 @@ def select_chromosomes(records: DataFrame, chromosomes: Iterable[int | str]) ->
     return records.where(F.col("chrom").isin([parse_chromosome(code) for code in chromosomes]))
 
 
+def on_chromosomes_of(records: DataFrame, others: DataFrame) -> DataFrame:
+    """The records on the chromosomes on which `others` has rows."""
+    chroms = others.select("chrom").distinct()
+    named = chroms.limit(MAX_NAMED_CHROMOSOMES + 1).toArrow()["chrom"].to_pylist()
+    if len(named) > MAX_NAMED_CHROMOSOMES:
+        return attach(records, materialize(chroms), ["chrom"], "record_id", "left_semi")
+    return records.where(F.col("chrom").isin(named))
+
+
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Per request, the level it is `selected_by`, its `codes` and its `chroms` (empty for all)."""
     by_super_pop = "coalesce(superpopulations, '') != ''"
@@ -130,5 +142,6 @@ def name_by_position(callset: CallSet, panel: DataFrame) -> tuple[CallSet, DataF
         attach(callset.records, accepted, ["file_name"], "record_id", "left_semi"),
         # A spare last title keeps white space in the last name from being stripped off the line.
         rename_samples(callset.headers, [*names, "."]).join(accepted, "file_name"),
+        callset.dropped,
     )
     return renamed, counts.where(f"n_samples != {len(names)}")

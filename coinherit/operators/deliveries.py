@@ -1,13 +1,17 @@
 """Checks of newly delivered VCF lines: on their own, and against the variants already stored."""
 
+from itertools import chain
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinherit.callset import column_lines
+from coinherit.functions.arrays import Columns, marked_cells
 from coinherit.functions.calls import Calls
-from coinherit.functions.genome import SITE, n_alts
+from coinherit.functions.genome import SITE, n_alts, stretch
 from coinherit.functions.text import or_dot, strip
 from coinherit.operators.genotypes import (
     CohortCalls,
@@ -16,11 +20,17 @@ from coinherit.operators.genotypes import (
     tally_per_sample,
     tally_schema,
 )
-from coinherit.parallel.batches import map_partitions
-from coinherit.parallel.joins import first_per_key
+from coinherit.parallel.batches import map_groups, map_partitions
+from coinherit.parallel.joins import attach, first_per_key
 from coinherit.parallel.running import Ordered
 from coinherit.parallel.scratch import materialize
-from coinherit.sources.vcf import check_lines
+from coinherit.sources.vcf import check_lines, rejected_text, split_lines
+
+# A task compares so many suspects with everybody, at the records of so many lines of one file.
+SUSPECTS_PER_TASK = 256
+LINES_PER_PORTION = 2**14
+
+_COUNTS = ("n_compared", "n_discordant")
 
 
 def leading_header(lines: DataFrame) -> DataFrame:
@@ -57,9 +67,9 @@ def validate_lines(lines: DataFrame) -> DataFrame:
 
     # Repeated rows are dropped once they are narrow, so the calls themselves are never shuffled.
     checked = materialize(
-        check_lines(lines, materialize(column_lines(lines)))
+        check_lines(split_lines(lines), materialize(column_lines(lines)))
         .withColumn("bad_call", has_bad_call(F.expr("if(reason IS NULL, calls, NULL)"), n_alts()))
-        .withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
+        .withColumn("line_text", rejected_text())
         .select("file_name", "line_no", "chrom", "pos", "reason", "bad_call", "line_text")
         .distinct()
     )
@@ -87,36 +97,107 @@ def latest_per_site(records: DataFrame) -> DataFrame:
     return first_per_key(_with_site(records), SITE, *map(F.desc, ("fetched_at", "file_name", "line_no")))
 
 
+def _with_stored_calls(stored: CohortCalls, delivered: CohortCalls) -> DataFrame:
+    """Each delivered record of a known site: `file_name`, `line_no`, `n_alts`, its `new` and the `old` calls."""
+    new = materialize(delivered.decode("file_name", "line_no", *SITE, "calls").distinct())
+    first_ids = (
+        attach(_with_site(stored.records), new.select(*SITE).distinct(), SITE, "record_id", "left_semi")
+        .groupBy(*SITE)
+        .agg(F.min("record_id").alias("record_id"))
+    )
+    old = materialize(_with_site(stored.with_ids(first_ids).decode(*SITE, "calls")))
+    pairs = attach(new, old.withColumnRenamed("calls", "old"), SITE, "file_name, line_no")
+    return pairs.select("file_name", "line_no", n_alts().alias("n_alts"), F.col("calls").alias("new"), "old")
+
+
+def _genotype_codes(chunk: pa.RecordBatch, side: str) -> np.ndarray:
+    """A number per genotype that ignores the order and phase of alleles but not ploidy; 0 if missing."""
+    genotypes = Calls(chunk[side], chunk["n_alts"].to_numpy()).genotypes
+    low, high = (pick(genotypes.first, genotypes.second, dtype=np.int64) for pick in (np.minimum, np.maximum))
+    return (high * (high + 1) + 2 * low + genotypes.diploid + 1) * genotypes.called
+
+
+def _compare(chunk: pa.RecordBatch) -> Columns:
+    old, new = (_genotype_codes(chunk, side) for side in ("old", "new"))
+    compared = (old > 0) & (new > 0)
+    return {"n_compared": compared, "n_discordant": compared & (old != new)}
+
+
 def concordance(stored: CohortCalls, delivered: CohortCalls) -> DataFrame:
     """Per sample, how often a delivered genotype differs from the one stored for its site.
 
     Order and phase of the alleles are ignored, ploidy is not. Both views must be of one cohort.
     """
-    samples, names = stored.names, ("n_compared", "n_discordant")
-
-    def compare(chunk: pa.RecordBatch):
-        old, new = (Calls(chunk[side], chunk["n_alts"].to_numpy()).genotypes for side in ("old", "new"))
-        straight = (old.first == new.first) & (old.second == new.second)
-        crossed = (old.first == new.second) & (old.second == new.first)
-        agree = (straight | crossed) & (old.diploid == new.diploid)
-        compared = old.called & new.called
-        return {"n_compared": compared, "n_discordant": compared & ~agree}
+    samples = stored.names
 
     def tally(batches):
-        yield tally_per_sample(samples, names, map(compare, rechunk(batches)))
+        yield tally_per_sample(samples, _COUNTS, map(_compare, rechunk(batches)))
 
-    new = materialize(delivered.decode("file_name", "line_no", *SITE, "calls").distinct())
-    first_ids = (
-        _with_site(stored.records)
-        .join(new.select(*SITE), list(SITE), "left_semi")
-        .groupBy(*SITE)
-        .agg(F.min("record_id").alias("record_id"))
-    )
-    old = _with_site(stored.with_ids(first_ids).decode(*SITE, "calls"))
-    # The hint keeps Spark, which underestimates decoded calls, from broadcasting either side.
-    pairs = (
-        new.withColumnRenamed("calls", "new")
-        .join(old.withColumnRenamed("calls", "old").hint("merge"), list(SITE))
-        .select("old", "new", n_alts().alias("n_alts"))
+    tallies = map_partitions(_with_stored_calls(stored, delivered), tally, tally_schema(_COUNTS))
+    return sum_tallies(tallies, stored.samples, _COUNTS)
+
+
+def sample_swaps(
+    stored: CohortCalls, delivered: CohortCalls, suspect_percent: int = 10, match_percent: int = 5
+) -> DataFrame:
+    """For each delivered file's discordant samples, the stored sample that their calls match best.
+
+    A sample is suspect in a file if more than `suspect_percent` of its genotypes differ from its
+    stored ones. Only suspects are compared with everybody, and a candidate needs half as many
+    comparisons. The `status` is `swapped` if one candidate differs in at most `match_percent`,
+    `ambiguous` if several do, and else `unmatched`.
+    """
+    samples, pairs = stored.names, materialize(_with_stored_calls(stored, delivered))
+    sums = [F.sum(name).alias(name) for name in _COUNTS]
+
+    def with_itself(batches):
+        first = next(batches)
+        tallies = tally_per_sample(samples, _COUNTS, map(_compare, rechunk(chain([first], batches))))
+        yield {"file_name": pa.repeat(first["file_name"][0], len(samples))} | tallies
+
+    def with_everybody(batches):
+        first = next(batches)
+        suspects = pc.index_in(first["suspects"][0].as_py().split("\t"), samples).to_numpy()
+        counts = sum(_cross_counts(chunk, suspects) for chunk in rechunk(chain([first], batches)))
+        rows, columns = marked_cells(counts[0] > 0)
+        yield {
+            "file_name": pa.repeat(first["file_name"][0], len(rows)),
+            "sample_name": samples.take(suspects[rows]),
+            "candidate": samples.take(columns),
+        } | dict(zip(_COUNTS, counts[:, rows, columns]))
+
+    portions = pairs.withColumn("portion", stretch("line_no", LINES_PER_PORTION))
+    schema, sample = f"file_name string, {tally_schema(_COUNTS)}", ["file_name", "sample_name"]
+    own = map_groups(portions, ["file_name", "portion"], with_itself, schema).groupBy(sample).agg(*sums)
+    own = materialize(own.where(f"100 * n_discordant > {suspect_percent} * n_compared"))
+
+    turn = F.expr(f"(row_number() OVER (PARTITION BY file_name ORDER BY sample_name)) div {SUSPECTS_PER_TASK}")
+    listed = F.concat_ws("\t", F.collect_list("sample_name")).alias("suspects")
+    turns = materialize(own.withColumn("turn", turn).groupBy("file_name", "turn").agg(listed))
+    meetings = attach(portions, turns, ["file_name"], "line_no")
+    counts = map_groups(meetings, ["file_name", "portion", "turn"], with_everybody, f"{schema}, candidate string")
+    best = "min(struct(differing / compared AS discordance, -compared, candidate, compared)) AS best"
+    return (
+        counts.groupBy(*sample, "candidate")
+        .agg(F.sum("n_compared").alias("compared"), F.sum("n_discordant").alias("differing"))
+        .join(own, sample)
+        .where("2 * compared >= n_compared")
+        .groupBy(*sample, *_COUNTS)
+        .agg(F.expr(best), F.expr(f"count_if(100 * differing <= {match_percent} * compared) AS n_matches"))
+        .selectExpr(
+            *(*sample, "n_compared", "n_discordant / n_compared AS discordance", "best.candidate AS best_match"),
+            *("best.compared AS match_compared", "best.discordance AS match_discordance"),
+            "CASE n_matches WHEN 0 THEN 'unmatched' WHEN 1 THEN 'swapped' ELSE 'ambiguous' END AS status",
+        )
     )
-    return sum_tallies(map_partitions(pairs, tally, tally_schema(names)), stored.samples, names)
+
+
+def _cross_counts(chunk: pa.RecordBatch, suspects: np.ndarray) -> np.ndarray:
+    """`_COUNTS` for the delivered genotypes of each suspect against the stored ones of each sample."""
+    old, new = _genotype_codes(chunk, "old"), _genotype_codes(chunk, "new")[:, suspects]
+    compared = np.matmul((new > 0).T, old > 0, dtype=np.float32)
+    differing = compared.copy()
+    for code in np.unique(new[new > 0]):
+        rows = (new == code).any(axis=1)
+        differing -= np.matmul((new[rows] == code).T, old[rows] == code, dtype=np.float32)
+    return np.stack([compared, differing]).astype(np.int64)

@@ -18,16 +18,12 @@ from coinherit.parallel.batches import ddl, map_partitions
 from coinherit.parallel.scratch import materialize
 from coinherit.parallel.tiles import Reach, Tile, map_group_tiles, map_nearby_tiles
 
-# The background level is measured within random groups of about this many records, or within
-# larger ones if that is needed to score this many pairs.
-BACKGROUND_GROUP = 256
-BACKGROUND_PAIRS = 500_000
+# The background level is measured within random groups of at least about this many records.
+BACKGROUND_GROUP = 128
 
-# The long-range search aims at buckets of this many records, and at this chance of missing a pair
-# that only just qualifies. Pairs whose rough correlation is below the screen are not scored.
+# The long-range search aims at buckets of this many records, and never hashes by fewer planes.
 BUCKET_RECORDS = 1024
-MISS_CHANCE = 0.005
-SCREEN_R = 0.5
+MIN_PLANES = 4
 
 
 def ld_scores(calls: CohortCalls, window_bp: int = WINDOW_BP) -> DataFrame:
@@ -115,11 +111,15 @@ def _farther_than(gap_bp: float) -> Reach:
     return reach
 
 
-def background_level(calls: CohortCalls, groups: Mapping[str, np.ndarray]) -> DataFrame:
+def background_level(
+    calls: CohortCalls, groups: Mapping[str, np.ndarray], max_error: float = 0.05, deviations: float = 4
+) -> DataFrame:
     """Per cohort, an estimate of the mean r2 of common records on different autosomes.
 
-    Every record is dealt into one random group, and all such pairs within a group are scored. Each
-    pair has the same chance to be scored, and the work grows in step with the number of records.
+    Every record is dealt into one random group, and all such pairs within a group are scored, so
+    each pair has the same chance. The groups are sized for `deviations` standard errors to be at
+    most `max_error` of the mean. A score lies between 0 and 1, so its variance is at most its mean,
+    which among n samples is about 1 / n or more; n * (deviations / max_error) ** 2 pairs suffice.
     """
 
     def partial_sums(tile: Tile) -> Columns:
@@ -140,7 +140,8 @@ def background_level(calls: CohortCalls, groups: Mapping[str, np.ndarray]) -> Da
             F.expr("(sum(count) * sum(count) - sum(count * count)) div 2 AS n_pairs"),
         )
     )
-    n_groups = f"greatest(1, least(n_records div {BACKGROUND_GROUP}, n_pairs div {BACKGROUND_PAIRS}))"
+    needed = math.ceil(max(1, *map(len, groups.values())) * (deviations / max_error) ** 2)
+    n_groups = f"greatest(1, least(n_records div {BACKGROUND_GROUP}, n_pairs div {needed}))"
     # There is one row of sizes per cohort of `groups`, which every task holds anyway.
     dealt = common.join(F.broadcast(sizes), "cohort").selectExpr(
         *common.columns, f"pmod(xxhash64(record_id), {n_groups}) AS hand"
@@ -156,20 +157,27 @@ def background_level(calls: CohortCalls, groups: Mapping[str, np.ndarray]) -> Da
 
 
 def long_range_pairs(
-    calls: CohortCalls, min_r2: float = 0.9, gap_bp: int = WINDOW_BP, min_call_percent: int = 95
+    calls: CohortCalls,
+    min_r2: float = 0.9,
+    gap_bp: int = WINDOW_BP,
+    min_call_percent: int = 95,
+    miss_chance: float = 0.005,
+    screen: float = 0.5,
 ) -> DataFrame:
     """Common, well-called autosomal records in near-perfect LD, yet far apart or on two chromosomes.
 
     Scoring all pairs would be quadratic. Random hyperplanes (Charikar 2002) send records with
     nearly parallel or opposite dosages to one bucket, and only buckets are searched. Every pair
-    returned has its exact score; a pair at the threshold is missed with about `MISS_CHANCE`.
+    returned has its exact score; a pair at the threshold is missed with about `miss_chance`. Within
+    a bucket, a pair is only scored if its correlation with the mean in place of missing dosages is
+    at least `screen` times `min_r2`; 0 scores them all.
     """
     carry = ("record_id", "chrom")
 
     def verify(tile: Tile) -> Columns:
         a, b = unpack(tile.a["dosages"]), unpack(tile.b["dosages"])
         rough = unit_rows(centre(a)[0]) @ unit_rows(centre(b)[0]).T
-        keep = tile.paired & (np.abs(rough) >= SCREEN_R * min_r2)
+        keep = tile.paired & (np.abs(rough) >= screen * min_r2)
         rows, columns = marked_cells(keep)
         scores = Scores(a[rows], b[columns], aligned=True)
         keep[rows, columns] = reached = scores.reaches(min_r2)
@@ -181,7 +189,7 @@ def long_range_pairs(
         .where(f"common AND 100 * n_dosages >= {min_call_percent * len(calls.samples)}")
         .drop("common", "n_dosages")
     )
-    buckets = _hash_by_direction(eligible, math.sqrt(min_r2) * min_call_percent / 100)
+    buckets = _hash_by_direction(eligible, math.sqrt(min_r2) * min_call_percent / 100, miss_chance)
     schema = f"{pair_schema(eligible, carry)}, r2 double"
     pairs = map_group_tiles(buckets, ["bucket"], ["chrom", "pos"], _farther_than(gap_bp), verify, schema)
     return pairs.selectExpr(
@@ -193,13 +201,11 @@ def long_range_pairs(
     ).distinct()
 
 
-def _hash_by_direction(records: DataFrame, min_cosine: float) -> DataFrame:
+def _hash_by_direction(records: DataFrame, min_cosine: float, miss_chance: float) -> DataFrame:
     """Copy each record into one `bucket` of each of several hash tables."""
-    n_planes = 1 + math.ceil(math.log2(max(records.count() / BUCKET_RECORDS, 1)))
-    if n_planes == 1:
-        return records.withColumn("bucket", F.lit(0))
+    n_planes = max(1 + math.ceil(math.log2(max(records.count() / BUCKET_RECORDS, 1))), MIN_PLANES)
     together = min(1 - math.acos(min_cosine) / math.pi, 0.99) ** n_planes
-    n_tables = math.ceil(math.log(MISS_CHANCE) / math.log1p(-together))
+    n_tables = math.ceil(math.log(miss_chance) / math.log1p(-together))
 
     def assign(batches):
         for batch in batches:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from coinherit.callset import CallSet, rename_samples
 from coinherit.functions.arrays import Columns
 from coinherit.functions.calls import Calls, Genotypes
-from coinherit.functions.genome import n_alts
+from coinherit.functions.genome import n_alts, stretch
 from coinherit.functions.measures import MEASURES, Measure
-from coinherit.operators.cohorts import Selector, roster
+from coinherit.operators.cohorts import Selector, on_chromosomes_of, roster
 from coinherit.operators.layouts import Layouts, find_columns, read_layouts
 from coinherit.parallel.batches import ddl, map_partitions
 from coinherit.parallel.joins import attach
@@ -65,6 +65,19 @@ class CohortCalls:
         wanted = snp_ids.select("snp_id")
         return self.with_records(attach(self.records, wanted, ["snp_id"], "record_id", "left_semi"))
 
+    def on_listed_chromosomes(self, snp_ids: DataFrame) -> "CohortCalls":
+        """The records of the chromosomes that have an index record, which are found from the IDs alone."""
+        index = self.records.join(snp_ids.select("snp_id"), "snp_id", "left_semi")
+        return self.with_records(on_chromosomes_of(self.records, index.where("snp_id != '.'")))
+
+    def near(self, centres: DataFrame, radius_bp: int) -> "CohortCalls":
+        """The records within `radius_bp` of a `chrom` and `pos` of `centres`, and some a little beyond."""
+        width = radius_bp // 2 + 1
+        covered = F.sequence(stretch(f"pos - {radius_bp}", width), stretch(f"pos + {radius_bp}", width))
+        wanted = materialize(centres.select("chrom", F.explode(covered).alias("_near")).distinct())
+        records = on_chromosomes_of(self.records, wanted).withColumn("_near", stretch("pos", width))
+        return self.with_records(attach(records, wanted, wanted.columns, "record_id", "left_semi").drop("_near"))
+
     def with_ids(self, record_ids: DataFrame) -> "CohortCalls":
         """The records whose `record_id` is in `record_ids`."""
         wanted = materialize(record_ids.select("record_id"))
@@ -207,7 +220,5 @@ def subset_samples(callset: CallSet, cohort: DataFrame) -> CallSet:
     No record is dropped, and INFO is left as it is.
     """
     calls = CohortCalls.bind(callset, cohort)
-    return CallSet(
-        calls.decode(*callset.records.columns),
-        rename_samples(callset.headers, calls.names.to_pylist()),
-    )
+    headers = rename_samples(callset.headers, calls.names.to_pylist())
+    return callset.with_records(calls.decode(*callset.records.columns)).with_headers(headers)

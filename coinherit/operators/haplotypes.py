@@ -11,7 +11,9 @@ from coinherit.functions.arrays import Batches, Columns
 from coinherit.functions.calls import Calls
 from coinherit.functions.genome import n_alts
 from coinherit.operators.genotypes import CohortCalls
+from coinherit.operators.identifiers import mark_listed
 from coinherit.parallel.batches import map_partitions
+from coinherit.parallel.joins import attach
 from coinherit.parallel.running import Ordered
 from coinherit.parallel.scratch import materialize
 
@@ -21,27 +23,28 @@ def haplotype_frequencies(calls: CohortCalls, snp_ids: DataFrame, flank: int = 2
 
     Only samples that are diploid and phased at all of those records count.
     """
-    marked = calls.listed(snp_ids).records.selectExpr("record_id", "true AS is_index")
-    records = materialize(
-        calls.decode("record_id", "chrom", "pos", "alt_alleles", "calls", "common")
-        .join(marked, "record_id", "left")
-        .where("common OR is_index")
+    calls = calls.on_listed_chromosomes(snp_ids)
+    # The windows are found from narrow rows, and only their members' calls are fetched afterwards.
+    narrow = materialize(calls.decode("record_id", "chrom", "pos", "snp_id", "common"))
+    records = mark_listed(narrow, snp_ids, "is_index").where("common OR is_index")
+    places = materialize(
+        Ordered.by_columns(records, ["chrom"], ["pos", "record_id"]).sum_before(F.expr("int(common)"), "rank")
     )
-    places = Ordered.by_columns(records, ["chrom"], ["pos", "record_id"]).sum_before(
-        F.expr("int(common)"), "rank"
-    )
-    places = places.withColumn("member", F.struct("pos", "record_id", n_alts().alias("n_alts"), "calls"))
-    index = places.where("is_index")
+    index = places.where("is_index").withColumnRenamed("record_id", "centre")
     ranks = f"sequence(rank - {flank}, rank + {flank} - int(NOT common))"
-    neighbours = (
-        index.selectExpr("record_id", "chrom", f"explode({ranks}) AS rank")
-        .join(places.where("common").select("chrom", "rank", "member"), ["chrom", "rank"])
-        .select("record_id", "member")
+    members = materialize(
+        index.selectExpr("centre", "chrom", f"explode({ranks}) AS rank")
+        .join(places.where("common").select("chrom", "rank", "record_id"), ["chrom", "rank"])
+        .select("centre", "record_id")
+        .union(index.where("NOT common").select("centre", "centre"))
     )
+    fetched = calls.with_ids(members).decode("record_id", "pos", "alt_alleles", "calls")
+    member = F.struct("pos", "record_id", n_alts().alias("n_alts"), "calls")
     windows = (
-        neighbours.union(index.where("NOT common").select(neighbours.columns))
-        .groupBy("record_id")
-        .agg(F.expr("sort_array(collect_list(member)) AS members"))
+        attach(members, materialize(fetched), ["record_id"], "centre")
+        .groupBy("centre")
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .withColumnRenamed("centre", "record_id")
     )
     schema = "record_id bigint, haplotype string, n_copies bigint, frequency double"
     return map_partitions(windows, _count_haplotypes, schema)

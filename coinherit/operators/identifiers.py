@@ -13,9 +13,6 @@ from coinherit.parallel.batches import map_partitions
 from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import materialize
 
-# Each pass of `resolve_merges` follows this many links, so it multiplies their reach by four.
-_LINKS_PER_PASS = 3
-
 # Once no more than this many long walks are left, one task finishes them without further passes.
 LAST_WALKS = 200_000
 
@@ -73,10 +70,7 @@ def resolve_merges(merges: DataFrame) -> DataFrame:
     )
     n_before, n_walking = None, math.inf
     while n_walking != n_before:
-        walks = links.where("NOT ended")
-        for _ in range(_LINKS_PER_PASS):
-            walks = _follow(walks, links)
-        links = materialize(links.where("ended").union(walks))
+        links = materialize(links.where("ended").union(_follow(links.where("NOT ended"), links)))
         n_before, n_walking = n_walking, links.where("NOT ended").count()
         if n_walking <= LAST_WALKS:
             links = materialize(links.where("ended").union(_finish_walks(links)))
@@ -91,10 +85,8 @@ def resolve_merges(merges: DataFrame) -> DataFrame:
 
 
 def _follow(walks: DataFrame, links: DataFrame) -> DataFrame:
-    onward = links.toDF("start", "next_reached", "next_hops", "next_ended")
-    # A walk that ended in a conflict has reached no ID; a key of its own keeps those apart.
-    keyed = walks.selectExpr("*", r"coalesce(reached, concat('\t', old_rsid)) AS start")
-    return keyed.join(onward, "start", "left").selectExpr(
+    onward = links.toDF("reached", "next_reached", "next_hops", "next_ended")
+    return attach(walks, onward, ["reached"], "old_rsid", "left").selectExpr(
         "old_rsid",
         "if(next_hops IS NULL, reached, next_reached) AS reached",
         "hops + coalesce(next_hops, 0) AS hops",

@@ -1,18 +1,24 @@
 """Filling in dosages and phase from the records in LD with a record.
 
-Both use one model: a record's dosage as a sparse linear function of its neighbours' dosages,
-fitted by stagewise regression. Dosages are sums of haplotypes, so the same weights also predict
-the difference between a sample's two haplotypes, which is its phase.
+Both use one model: a record's dosage as a sparse linear function of the dosages of its best-correlated
+neighbours, fitted by stagewise regression. Dosages are sums of haplotypes, so the same weights also
+predict the difference between a sample's two haplotypes, which is its phase.
+
+The neighbours are chosen from all records in the target's own window. A crowded stretch splits only
+its targets, and each part reads the whole stretch, so no prediction depends on how work is split.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from coinherit.functions.arrays import MISSING, Columns, centre, marked_cells, pack, ratio, unit_rows, unpack
+from coinherit.functions.arrays import MISSING, Batches, Columns, centre, marked_cells, pack, ratio, unpack
 from coinherit.functions.calls import keep_known
+from coinherit.functions.correlation import Scores
 from coinherit.functions.genome import is_autosomal
 from coinherit.functions.measures import Measure
 from coinherit.operators.genotypes import CohortCalls
@@ -21,16 +27,23 @@ from coinherit.parallel.batches import map_groups
 from coinherit.parallel.scratch import materialize
 from coinherit.parallel.tiles import WINDOWS_PER_STRETCH, into_stretches, split_crowded
 
+NEIGHBOURS = 32
+
 # Each step gives the most helpful neighbour this share of its least-squares weight, provided that
 # its squared t statistic exceeds what chance would give.
 STEPS = 16
 SHRINKAGE = 0.5
 MIN_EVIDENCE = 8
 
-TARGETS_PER_FIT = 128
+# Targets and candidates are unpacked in blocks of at most so many records, and so many dosages.
+BLOCK_RECORDS = 128
+BLOCK_CELLS = 2**22
 
-# A model gets some target records among their neighbours, and the numbers of the targets' rows.
-Model = Callable[[pa.RecordBatch, np.ndarray], Columns]
+# A view gives the dosages that a model may see of some records, and which of them may be neighbours.
+View = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray | bool]]
+
+# A model gets some targets, and `NEIGHBOURS` rows for each, of which the spare ones are null.
+Model = Callable[[pa.RecordBatch, pa.RecordBatch], Columns]
 
 
 def impute_dosages(calls: CohortCalls, hide_every: int | None = None) -> DataFrame:
@@ -41,22 +54,22 @@ def impute_dosages(calls: CohortCalls, hide_every: int | None = None) -> DataFra
     """
     samples, line_no = calls.names, calls.samples["line_no"].to_numpy()
 
-    def model(records: pa.RecordBatch, targets: np.ndarray) -> Columns:
-        dosages = unpack(records["dosages"], len(samples))
-        visible = dosages
+    def view(records: pa.RecordBatch) -> tuple[np.ndarray, bool]:
+        dosages = _unpacked(records, "dosages", len(samples))
         if hide_every:
-            shown = (records["pos"].to_numpy()[:, None] + line_no) % hide_every != 0
-            visible = keep_known(dosages, shown)
-        centred, mean = centre(visible)
-        unknown = visible[targets] == MISSING
-        mean = np.where(unknown.all(axis=1, keepdims=True), 1, mean[targets])
-        predicted = np.clip(mean + _fit_weights(centred, ~unknown, targets) @ centred, 0, 2)
-        return _cells(records, targets, samples, unknown) | {
-            "hidden": dosages[targets][unknown] != MISSING,
-            "imputed": predicted[unknown],
-        }
+            pos = records["pos"].fill_null(0).to_numpy()[:, None]
+            dosages = keep_known(dosages, pos % hide_every != -line_no % hide_every)
+        return dosages, True
 
-    return _map_neighbourhoods(calls, model, "imputed double")
+    def model(targets: pa.RecordBatch, neighbours: pa.RecordBatch) -> Columns:
+        visible, around = view(targets)[0], _per_target(centre(view(neighbours)[0])[0])
+        unknown = visible == MISSING
+        mean = np.where(unknown.all(axis=1, keepdims=True), 1, centre(visible)[1])
+        predicted = np.clip(mean + np.vecmat(_fit(visible, around)[0], around), 0, 2)
+        hidden = unpack(targets["dosages"], len(samples))[unknown] != MISSING
+        return _cells(targets, samples, unknown) | {"hidden": hidden, "imputed": predicted[unknown]}
+
+    return _map_neighbourhoods(calls, view, model, "imputed double")
 
 
 def infer_phase(calls: CohortCalls, hide_every: int | None = None) -> DataFrame:
@@ -67,19 +80,22 @@ def infer_phase(calls: CohortCalls, hide_every: int | None = None) -> DataFrame:
     """
     samples = calls.names
 
-    def model(records: pa.RecordBatch, targets: np.ndarray) -> Columns:
-        dosages, alt_slots = (unpack(records[name], len(samples)) for name in ("dosages", "alt_slots"))
-        leaning = (alt_slots == 1).astype(np.float32) - (alt_slots == 2)
-        if hide_every:
-            leaning[records["pos"].to_numpy() % hide_every == 0] = 0
-        centred, _ = centre(dosages)
+    def leaning(records: pa.RecordBatch) -> np.ndarray:
+        slots, pos = _unpacked(records, "alt_slots", len(samples)), records["pos"].fill_null(0).to_numpy()
+        shown = (pos % hide_every != 0)[:, None] if hide_every else True
+        return ((slots == 1).view(np.int8) - (slots == 2)) * shown
+
+    def view(records: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return _unpacked(records, "dosages", len(samples)), leaning(records).any(axis=1)
+
+    def model(targets: pa.RecordBatch, neighbours: pa.RecordBatch) -> Columns:
+        dosages = view(targets)[0]
+        weights, r = _fit(dosages, _per_target(centre(view(neighbours)[0])[0]))
         # Plain correlations cast a weak vote, for samples that are homozygous at all chosen records.
-        r = unit_rows(centred)[targets] @ unit_rows(centred).T
-        weights = _fit_weights(centred, dosages[targets] != MISSING, targets, leaning.any(axis=1))
-        votes = (weights + 0.1 * r**3) @ leaning
-        unknown = (dosages[targets] == 1) & (leaning[targets] == 0)
-        return _cells(records, targets, samples, unknown) | {
-            "hidden": alt_slots[targets][unknown] != MISSING,
+        votes = np.vecmat(weights + 0.1 * r**3, _per_target(leaning(neighbours)))
+        unknown = (dosages == 1) & (leaning(targets) == 0)
+        return _cells(targets, samples, unknown) | {
+            "hidden": unpack(targets["alt_slots"], len(samples))[unknown] != MISSING,
             "alt_slot": np.where(votes[unknown] >= 0, 1, 2),
         }
 
@@ -87,50 +103,99 @@ def infer_phase(calls: CohortCalls, hide_every: int | None = None) -> DataFrame:
         slots = 1 + (genotypes.first == 0).view(np.int8)
         return pack(keep_known(slots, genotypes.phased & (genotypes.dosages == 1)))
 
-    return _map_neighbourhoods(calls, model, "alt_slot int", alt_slots=Measure("binary", alt_slots))
-
-
-def _map_neighbourhoods(calls: CohortCalls, model: Model, prediction: str, **measures: Measure) -> DataFrame:
-    """Apply `model` to the common autosomal records, a few at a time with all their neighbours."""
-
-    def fit(batches) -> Iterator[Columns]:
-        group = pa.concat_batches(list(batches)).sort_by([("pos", "ascending"), ("record_id", "ascending")])
-        pos, owned = group["pos"].to_numpy(), np.flatnonzero(group["_owned"])
-        for start in range(0, len(owned), TARGETS_PER_FIT):
-            targets = owned[start : start + TARGETS_PER_FIT]
-            low = np.searchsorted(pos, pos[targets[0]] - WINDOW_BP)
-            high = np.searchsorted(pos, pos[targets[-1]] + WINDOW_BP, "right")
-            yield model(group[low:high], targets - low)
+    return _map_neighbourhoods(calls, view, model, "alt_slot int", alt_slots=Measure("binary", alt_slots))
+
+
+def _map_neighbourhoods(
+    calls: CohortCalls, view: View, model: Model, prediction: str, **measures: Measure
+) -> DataFrame:
+    """Apply `model` to the common autosomal records, a few at a time with their neighbours."""
+    block = max(1, min(BLOCK_RECORDS, BLOCK_CELLS // max(len(calls.samples), 1)))
+    per_fit = max(1, min(BLOCK_RECORDS, BLOCK_CELLS // max(NEIGHBOURS * len(calls.samples), 1)))
+
+    def predict(batches: Batches) -> Iterator[Columns]:
+        leading = []
+        for batch in batches:
+            leading.append(batch)
+            if not batch["_target"][-1].as_py():
+                break
+        targets = pa.concat_batches([batch.filter(batch["_target"]) for batch in leading])
+        if len(targets):
+            pool, chosen = _choose_neighbours(targets, chain(leading, batches), view, block)
+            for start in range(0, len(targets), per_fit):
+                rows = chosen[start : start + per_fit].ravel()
+                yield model(targets[start : start + per_fit], pool.take(pa.array(rows, mask=rows < 0)))
 
     columns = ("record_id", "chrom", "pos", "dosages", "common")
     common = materialize(calls.where(is_autosomal()).decode(*columns, **measures).where("common"))
     stretches = into_stretches(common, WINDOWS_PER_STRETCH * WINDOW_BP, WINDOW_BP, WINDOW_BP)
-    # Every record of a crowded stretch is predicted, from the thousands of others in its part.
-    parts = split_crowded(stretches, ["chrom", "_stretch"])
+    copies = (
+        split_crowded(stretches, ["chrom", "_stretch"])
+        .selectExpr("*", "explode(sequence(0L, _parts - 1)) AS _for_part")
+        .withColumn("_target", F.expr("_owned AND _part = _for_part"))
+    )
     schema = f"record_id bigint, sample_name string, hidden boolean, {prediction}"
-    return map_groups(parts, ["chrom", "_stretch", "_part"], fit, schema)
-
-
-def _fit_weights(
-    centred: np.ndarray, known: np.ndarray, targets: np.ndarray, usable: np.ndarray | bool = True
-) -> np.ndarray:
-    """Per target, weights on the `usable` other rows, fitted on the samples where it is `known`."""
-    rows, known = np.arange(len(targets)), known.astype(np.float32)
-    squares = (known @ (centred * centred).T) * usable
-    squares[rows, targets] = 0
-    scale = ratio(np.float32(1), squares)
-    residual, weights = centred[targets], np.zeros_like(squares)
+    return map_groups(copies, ["chrom", "_stretch", "_for_part"], predict, schema, [F.desc("_target"), "pos"])
+
+
+def _choose_neighbours(
+    targets: pa.RecordBatch, candidates: Batches, view: View, block: int
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The candidates that are among some target's best, and each target's rows there; -1 is none.
+
+    The best have the greatest r2, then the lowest id. Records at the target's own position are
+    copies of it, which lack what it lacks. Only the best so far are held while candidates stream by.
+    """
+    pool, pos = targets[:0], targets["pos"].to_numpy()
+    chosen, scores = np.full((len(targets), NEIGHBOURS), -1), np.zeros((len(targets), NEIGHBOURS))
+    for batch in candidates:
+        first_new, pool = len(pool), pa.concat_batches([pool, batch.sort_by("pos")])
+        ids, pool_pos = pool["record_id"].to_numpy(), pool["pos"].to_numpy()
+        for own in (slice(start, start + block) for start in range(0, len(targets), block)):
+            bounds = pos[own].min() - WINDOW_BP, pos[own].max() + WINDOW_BP + 1
+            (low, high), dosages = first_new + np.searchsorted(pool_pos[first_new:], bounds), view(targets[own])[0]
+            for rows in (np.arange(start, min(start + block, high)) for start in range(low, high, block)):
+                theirs, usable = view(pool.take(rows))
+                distance = np.abs(pool_pos[rows] - pos[own, None])
+                r2 = np.nan_to_num(Scores(dosages, theirs).r2) * (usable & (distance > 0) & (distance <= WINDOW_BP))
+                rivals, r2 = np.hstack([chosen[own], np.where(r2 > 0, rows, -1)]), np.hstack([scores[own], r2])
+                best = np.lexsort((ids[rivals], -r2))[:, :NEIGHBOURS]
+                chosen[own], scores[own] = np.take_along_axis(rivals, best, 1), np.take_along_axis(r2, best, 1)
+        needed, chosen[chosen >= 0] = np.unique(chosen[chosen >= 0], return_inverse=True)
+        pool = pool.take(needed)
+    return pool, chosen
+
+
+def _unpacked(records: pa.RecordBatch, column: str, width: int) -> np.ndarray:
+    values = unpack(records[column], width)
+    return values if values.shape[1] else np.full((len(records), width), MISSING, np.int8)
+
+
+def _per_target(rows: np.ndarray) -> np.ndarray:
+    return rows.astype(np.float64).reshape(-1, NEIGHBOURS, rows.shape[1])
+
+
+def _fit(dosages: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per target, weights on its centred neighbours and its correlations with them.
+
+    Both are taken from the samples whose dosage is known at the target.
+    """
+    rows, known, own = np.arange(len(dosages)), dosages != MISSING, centre(dosages)[0].astype(np.float64)
+    products, left = np.matvec(around, own), np.vecdot(own, own)
+    between = (around * known[:, None, :]) @ around.mT
+    scale = ratio(1.0, np.linalg.diagonal(between))
+    r, weights = ratio(products * np.sqrt(scale), np.sqrt(left)[:, None]), np.zeros_like(products)
     for _ in range(STEPS):
-        products = residual @ centred.T
         gains = products * products * scale
         best = gains.argmax(axis=1)
-        evident = gains[rows, best] * known.sum(axis=1) > MIN_EVIDENCE * (residual**2).sum(axis=1)
+        evident = gains[rows, best] * known.sum(axis=1) > MIN_EVIDENCE * left
         step = SHRINKAGE * products[rows, best] * scale[rows, best] * evident
         weights[rows, best] += step
-        residual = residual - step[:, None] * centred[best] * known
-    return weights
+        left = left - step * (2 - SHRINKAGE) * products[rows, best]
+        products = products - step[:, None] * between[rows, best]
+    return weights, r
 
 
-def _cells(records: pa.RecordBatch, targets: np.ndarray, samples: pa.Array, marked: np.ndarray) -> Columns:
+def _cells(targets: pa.RecordBatch, samples: pa.Array, marked: np.ndarray) -> Columns:
     rows, columns = marked_cells(marked)
-    return {"record_id": records["record_id"].take(targets[rows]), "sample_name": samples.take(columns)}
+    return {"record_id": targets["record_id"].take(rows), "sample_name": samples.take(columns)}

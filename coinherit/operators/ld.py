@@ -1,6 +1,8 @@
 """Linkage disequilibrium between records: r2 from dosages, and D and D-prime from haplotypes."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from coinherit.functions.arrays import Columns, marked_cells, unpack
 from coinherit.functions.correlation import Scores
+from coinherit.functions.genome import stretch
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.identifiers import update_ids, update_to_newest
 from coinherit.parallel.joins import attach
@@ -22,6 +25,9 @@ STRONG_R2 = 0.8
 # How far apart, in base pairs, two variants may be and still count as neighbours.
 WINDOW_BP = 100_000
 
+# A lookup hands the scan at most so many ranges of positions, and coarser ones if need be.
+MAX_PUSHED_RANGES = 128
+
 LOCATION = ("record_id", "chrom", "pos", "snp_id")
 WINDOW_PAIRS = "record_a bigint, record_b bigint, chrom string, bp_a bigint, bp_b bigint, r2 double"
 
@@ -110,21 +116,31 @@ def listed_ld(
     carry: Sequence[str] = LOCATION,
     min_r2: float | None = MIN_R2,
     across_chromosomes: bool = False,
+    dprime: bool = False,
 ) -> DataFrame:
-    """Score each record with a listed ID against every record of its chromosome, or of all."""
+    """Score each record with a listed ID against every record of its chromosome, or of all.
+
+    With `dprime` the pairs also get the columns of `with_dprime`.
+    """
+    carry, on = _with_haplotypes(carry, dprime), () if across_chromosomes else ("chrom",)
+    calls = calls.on_listed_chromosomes(snp_ids) if on else calls
     sides = index_and_partners(dosages_for(calls, carry, varying=min_r2 is not None), snp_ids)
-    return index_ld(*sides, carry, min_r2, () if across_chromosomes else ("chrom",))
+    pairs = index_ld(*sides, carry, min_r2, on)
+    return with_dprime(pairs) if dprime else pairs
 
 
 def updated_ld(
-    calls: CohortCalls, snp_ids: DataFrame, merges: DataFrame, min_r2: float = MIN_R2
+    calls: CohortCalls, snp_ids: DataFrame, merges: DataFrame, min_r2: float = MIN_R2, dprime: bool = False
 ) -> DataFrame:
     """`listed_ld` after a one-hop update of the records' IDs. The list itself is not updated.
 
     The update is applied to the decoded records, as they are far cheaper to move than the calls.
     """
-    updated = update_ids(dosages_for(calls), merges, census=calls.records).drop("old_id")
-    return index_ld(*index_and_partners(updated, snp_ids), min_r2=min_r2)
+    carry = _with_haplotypes(LOCATION, dprime)
+    calls = calls.on_listed_chromosomes(_with_former_ids(snp_ids, merges, "new_rsid"))
+    updated = update_ids(dosages_for(calls, carry), merges, census=calls.records).drop("old_id")
+    pairs = index_ld(*index_and_partners(updated, snp_ids), carry, min_r2)
+    return with_dprime(pairs) if dprime else pairs
 
 
 def newest_ld(
@@ -132,10 +148,21 @@ def newest_ld(
 ) -> DataFrame:
     """`listed_ld` with records and list both at their newest IDs, so that an old list matches."""
     renewed_list = update_to_newest(snp_ids.select("snp_id"), resolved, spread_by="snp_id")
+    calls = calls.on_listed_chromosomes(_with_former_ids(renewed_list, resolved, "newest_rsid"))
     renewed = update_to_newest(dosages_for(calls), resolved, census=calls.records).drop("old_id", "status")
     return index_ld(*index_and_partners(renewed, renewed_list), min_r2=min_r2)
 
 
+def _with_former_ids(snp_ids: DataFrame, merges: DataFrame, new_id: str) -> DataFrame:
+    """The listed IDs, and those that an update would turn into one of them."""
+    former = merges.withColumnRenamed(new_id, "snp_id").join(snp_ids, "snp_id", "left_semi")
+    return snp_ids.select("snp_id").union(former.select("old_rsid"))
+
+
+def _with_haplotypes(carry: Sequence[str], wanted: bool) -> Sequence[str]:
+    return (*carry, "haplotypes", "phase_known") if wanted else carry
+
+
 def nearby_ld(
     records: DataFrame,
     carry: Sequence[str],
@@ -155,15 +182,29 @@ def window_pairs(calls: CohortCalls, min_r2: float = MIN_R2, window_bp: int = WI
     )
 
 
-def look_up_pairs(pairs: DataFrame, index: DataFrame) -> DataFrame:
-    """The proxies of the `index` records in a stored table of `window_pairs`; no call is read."""
+def look_up_pairs(pairs: DataFrame, index: DataFrame, window_bp: int = WINDOW_BP) -> DataFrame:
+    """The proxies of the `index` records in a stored table of `window_pairs`; no call is read.
+
+    Only the chromosomes and position ranges around the index records are scanned.
+    """
+    index = materialize(index.selectExpr("record_id AS record_a", "chrom", "pos"))
     both_ways = "stack(2, record_a, bp_a, record_b, bp_b, record_b, bp_b, record_a, bp_a)"
-    directed = pairs.selectExpr(f"{both_ways} AS (record_a, bp_a, record_b, bp_b)", "chrom", "r2")
-    wanted = materialize(index.selectExpr("record_id AS record_a"))
-    found = attach(directed, wanted, ["record_a"], "record_b", "left_semi")
+    nearby = pairs.where(_starts_near(index, window_bp))
+    directed = nearby.selectExpr(f"{both_ways} AS (record_a, bp_a, record_b, bp_b)", "chrom", "r2")
+    found = attach(directed, index.select("record_a"), ["record_a"], "record_b", "left_semi")
     return found.select("record_a", "record_b", "chrom", "bp_a", "bp_b", "r2")
 
 
+def _starts_near(index: DataFrame, window_bp: int) -> Column:
+    """A filter of few ranges that keeps each pair whose a is at most `window_bp` before an index record."""
+    for width in (10 * window_bp + 1, 1000 * window_bp + 1, 2**62):
+        bounds = index.groupBy("chrom", stretch("pos", width)).agg(F.min("pos") - window_bp, F.max("pos"))
+        if len(ranges := bounds.take(MAX_PUSHED_RANGES + 1)) <= MAX_PUSHED_RANGES:
+            tests = ((F.col("chrom") == chrom) & F.col("bp_a").between(low, high) for chrom, _, low, high in ranges)
+            return F.col("chrom").isin([row.chrom for row in ranges]) & reduce(or_, tests, F.lit(False))
+    return F.lit(True)
+
+
 def pair_sums(a: str, b: str) -> Column:
     """For two packed columns of one row, the struct of `n`, `sum_a`, `sum_b`, `sum_ab` and `r2`."""
     counts = ("n", "sum_a", "sum_b", "sum_ab")
@@ -178,13 +219,12 @@ def pair_sums(a: str, b: str) -> Column:
     return sums(F.expr(f"nvl2({b}, {a}, NULL)"), F.expr(f"nvl2({a}, {b}, NULL)"))
 
 
-def listed_dprime(calls: CohortCalls, snp_ids: DataFrame, min_r2: float = MIN_R2) -> DataFrame:
-    """`listed_ld` with `d` and Lewontin's `dprime`, counted from haplotypes.
+def with_dprime(pairs: DataFrame) -> DataFrame:
+    """Turn the `haplotypes` and `phase_known` of both sides into `d` and Lewontin's `dprime`.
 
     Both are null if either record has an unphased heterozygous genotype, since leaving out only
     those genotypes would bias the counts.
     """
-    pairs = listed_ld(calls, snp_ids, (*LOCATION, "haplotypes", "phase_known"), min_r2)
     kept = [name for name in pairs.columns if not name.startswith(("haplotypes", "phase_known"))]
     excess = "if(phase_known_a AND phase_known_b, h.n * h.sum_ab - h.sum_a * h.sum_b, NULL)"
     bound = """if(excess >= 0,

@@ -1,6 +1,7 @@
 """LD and allele frequencies of several cohorts side by side, from one reading of the calls."""
 
 from collections.abc import Collection, Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from coinherit.functions.arrays import MISSING, Columns, membership, pack, ratio, unpack
 from coinherit.functions.measures import Measure
 from coinherit.operators.cohorts import Selector, parse_requests
+from coinherit.operators.copies import fold_copies, with_nodes
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.ld import (
     LOCATION,
@@ -21,13 +23,14 @@ from coinherit.operators.ld import (
     pair_columns,
     pair_schema,
 )
+from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import materialize
 from coinherit.parallel.tiles import Tile, map_index_tiles
 
 Groups = Mapping[str, np.ndarray]
 
-# Requests are answered this many to a reading of the calls.
-REQUESTS_PER_PASS = 256
+# So many different requested cohorts are scored from one reading of the calls.
+COHORTS_PER_PASS = 256
 
 
 def allele_frequencies(calls: CohortCalls, level: str = "pop") -> DataFrame:
@@ -60,7 +63,7 @@ def ld_per_cohort(
     """`listed_ld` for each `cohort` of `groups`, each with its own tracked ALTs."""
     index, partners = (
         side.decode_groups(groups, *LOCATION, "dosages", only="varies", chroms=chroms)
-        for side in (calls.listed(snp_ids), calls)
+        for side in (calls.listed(snp_ids), calls.on_listed_chromosomes(snp_ids))
     )
     pairs = index_ld(materialize(index), partners, ("cohort", *LOCATION), min_r2, on=("cohort", "chrom"))
     return pairs.withColumnRenamed("cohort_a", "cohort").drop("cohort_b")
@@ -69,19 +72,29 @@ def ld_per_cohort(
 def ld_per_request(
     calls: CohortCalls, requests: DataFrame, snp_ids: DataFrame, min_r2: float = MIN_R2
 ) -> DataFrame:
-    """`listed_ld` for each request's pooled cohort, on the chromosomes that it asks for."""
-    waiting, answers = parse_requests(requests), None
-    while True:
-        batch = {str(row.request_id): row for row in waiting.sort("request_id").take(REQUESTS_PER_PASS)}
-        groups = {
-            key: calls.members(Selector(row.selected_by, tuple(row.codes))) for key, row in batch.items()
-        }
-        chroms = {key: row.chroms for key, row in batch.items()}
-        pairs = ld_per_cohort(calls, groups, snp_ids, min_r2, chroms)
-        answers = pairs if answers is None else answers.union(pairs)
-        if len(batch) < REQUESTS_PER_PASS:
-            return answers.selectExpr("bigint(cohort) AS request_id", "* EXCEPT (cohort)")
-        waiting = waiting.where(F.col("request_id") > max(map(int, batch)))
+    """`listed_ld` for each request's pooled cohort, on the chromosomes that it asks for.
+
+    Requests that select the same labels share a cohort, which is scored once.
+    """
+    known = {level: F.lit(list(calls.groups(level))).cast("array<string>") for level in ("pop", "super_pop")}
+    labels = F.when(F.col("selected_by") == "pop", known["pop"]).otherwise(known["super_pop"])
+    requests = materialize(
+        parse_requests(requests)
+        .withColumn("codes", F.array_intersect(labels, "codes"))
+        .withColumn("cohort", F.concat_ws("\t", "selected_by", "codes"))
+    )
+    wanted = requests.withColumn("chrom", F.explode_outer("chroms")).groupBy("cohort", "selected_by", "codes")
+    waiting = materialize(wanted.agg(F.expr("if(count(chrom) < count(*), NULL, collect_set(chrom)) AS chroms")))
+    answers, last = [], ""
+    while last is not None:
+        page = waiting.where(F.col("cohort") > last).sort("cohort").take(COHORTS_PER_PASS)
+        groups = {row.cohort: calls.members(Selector(row.selected_by, tuple(row.codes))) for row in page}
+        chroms = {row.cohort: row.chroms for row in page}
+        answers.append(materialize(ld_per_cohort(calls, groups, snp_ids, min_r2, chroms)))
+        last = page[-1].cohort if len(page) == COHORTS_PER_PASS else None
+    askers = requests.selectExpr("cohort", "request_id", "explode_outer(array_distinct(chroms)) AS asked")
+    pairs = attach(reduce(DataFrame.union, answers), askers, ["cohort"], "record_b")
+    return pairs.where("asked IS NULL OR asked = chr_a").selectExpr("request_id", "* EXCEPT (cohort, request_id, asked)")
 
 
 def proxy_counts(calls: CohortCalls, groups: Groups, snp_ids: DataFrame) -> DataFrame:
@@ -92,23 +105,21 @@ def proxy_counts(calls: CohortCalls, groups: Groups, snp_ids: DataFrame) -> Data
         scores, others = tile.scores(), tile.others
         counts = {name: (scores.reaches(r2) & others).sum(axis=1) for name, r2 in thresholds.items()}
         rows = np.flatnonzero(counts["n_proxies"])
-        found = {"cohort": tile.a["cohort"], "record_id": tile.a["record_id"]} | counts
+        found = {"cohort": tile.a["cohort"], "node": tile.a["record_id"]} | counts
         return {name: values.take(rows) for name, values in found.items()}
 
-    columns = ("record_id", "chrom", "dosages")
+    columns = ("record_id", "chrom", "pos", "dosages")
     index = materialize(calls.listed(snp_ids).decode_groups(groups, *columns, "snp_id", "frequency"))
-    partners = calls.decode_groups(groups, *columns, only="varies")
-    schema = ", ".join(["cohort string, record_id bigint", *(f"{name} bigint" for name in thresholds)])
-    counts = (
-        map_index_tiles(index, partners, ["cohort", "chrom"], count, schema)
-        .groupBy("cohort", "record_id")
+    folded = fold_copies(index, "cohort")
+    partners = calls.on_listed_chromosomes(snp_ids).decode_groups(groups, *columns, only="varies")
+    schema = ", ".join(["cohort string, node bigint", *(f"{name} bigint" for name in thresholds)])
+    counts = materialize(
+        map_index_tiles(folded, partners, ["cohort", "chrom"], count, schema)
+        .groupBy("cohort", "node")
         .agg(*(F.sum(name).alias(name) for name in thresholds))
     )
-    return (
-        index.select("cohort", "record_id", "snp_id", "frequency")
-        .join(counts, ["cohort", "record_id"], "left")
-        .fillna(0, list(thresholds))
-    )
+    found = attach(with_nodes(index, folded, "cohort"), counts, ["cohort", "node"], "record_id", "left")
+    return found.select("cohort", "record_id", "snp_id", "frequency", *thresholds).fillna(0, list(thresholds))
 
 
 def shared_proxies(
@@ -152,7 +163,8 @@ def contrast(calls: CohortCalls, groups: Groups, snp_ids: DataFrame, min_r2: flo
         return Measure("binary", lambda genotypes: pack(genotypes.of_samples(members).dosages))
 
     measures = {f"dosages_{name}": dosages_of(members) for name, members in groups.items()}
-    index, partners = index_and_partners(calls.decode(*carry, "chrom", **measures), snp_ids)
+    decoded = calls.on_listed_chromosomes(snp_ids).decode(*carry, "chrom", **measures)
+    index, partners = index_and_partners(decoded, snp_ids)
     schema = f"{pair_schema(index, carry)}, r2_{first} double, r2_{second} double, holds_in string"
     return map_index_tiles(index, partners, ["chrom"], compare, schema)
 

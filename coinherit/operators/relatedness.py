@@ -1,6 +1,9 @@
 """How closely populations, and samples, are related."""
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import cache
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -8,11 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinherit.functions.arrays import MISSING, Columns, membership, pack, ratio, to_lists, unpack
+from coinherit.functions.arrays import MISSING, Batches, Columns, membership, pack, ratio, to_lists, tuples, unpack
 from coinherit.functions.calls import keep_known
 from coinherit.functions.genome import is_autosomal, n_alts
 from coinherit.operators.genotypes import CohortCalls
-from coinherit.parallel.batches import map_groups, parallelism
+from coinherit.parallel.batches import local_frame, map_groups, parallelism
+from coinherit.parallel.graphs import components
+from coinherit.parallel.scratch import materialize
 
 # Samples are compared block against block, which bounds the matrices that a task holds.
 SAMPLES_PER_BLOCK = 1024
@@ -61,8 +66,8 @@ def population_distances(calls: CohortCalls) -> DataFrame:
     )
 
 
-def kinship(calls: CohortCalls, level: str = "super_pop") -> DataFrame:
-    """The KING-robust kinship of every two samples that share a label at `level`.
+def kinship(calls: CohortCalls, level: str | None = "super_pop") -> DataFrame:
+    """The KING-robust kinship of every two samples that share a label at `level`, or with None of all.
 
     Each pair of sample blocks receives its two-bit genotypes in many portions of records, turns
     each portion into counts with matrix products, and Spark adds the counts up.
@@ -70,7 +75,8 @@ def kinship(calls: CohortCalls, level: str = "super_pop") -> DataFrame:
     samples, spark = calls.names, calls.records.sparkSession
     meetings = [
         blocks
-        for members in calls.groups(level).values()
+        for members in (calls.groups(level).values() if level else [np.arange(len(samples))])
+        if len(members)
         for blocks in combinations_with_replacement(
             np.split(members, range(SAMPLES_PER_BLOCK, len(members), SAMPLES_PER_BLOCK)), 2
         )
@@ -131,3 +137,66 @@ def _sharing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         het_a @ called_b + called_a @ het_b,
     ]
     return np.stack(products).astype(np.int64)
+
+
+def unrelated_samples(calls: CohortCalls, max_kinship: float = RELATIONS["second"]) -> tuple[DataFrame, DataFrame]:
+    """A largest set of samples in which no kinship exceeds `max_kinship`, and the samples left out.
+
+    Of equally large sets, the one with the earliest sample in which they differ wins. The set comes
+    as panel rows, and each other `sample_name` with its kept `relatives`. Families are solved apart.
+    """
+    spark = calls.records.sparkSession
+    places = local_frame(spark, "name string, node bigint", name=calls.names, node=np.arange(len(calls.names)))
+    related = materialize(
+        kinship(calls, level=None)
+        .where(F.col("kinship") > max_kinship)
+        .join(places.toDF("sample_a", "node"), "sample_a")
+        .join(places.toDF("sample_b", "other"), "sample_b")
+        .selectExpr("'' AS chrom", "node AS pos", "node", "other")
+    )
+    families = related.join(components(related), "node")
+    removed = materialize(
+        map_groups(families, ["root"], _removals, "node bigint, relative bigint")
+        .join(places.toDF("sample_name", "node"), "node")
+        .join(places.toDF("name", "relative"), "relative")
+        .groupBy("sample_name")
+        .agg(F.expr("array_join(sort_array(collect_list(name)), ',') AS relatives"))
+    )
+    return spark.createDataFrame(calls.samples).join(removed, "sample_name", "left_anti"), removed
+
+
+def _removals(batches: Batches) -> Iterator[Columns]:
+    """Each member that one family loses, once for each of its relatives who stay."""
+    relatives = defaultdict(set)
+    for node, other in tuples(batches, "node", "other"):
+        relatives[node].add(other)
+        relatives[other].add(node)
+    kept = largest_independent_set(relatives)
+    pairs = [(node, relative) for node in relatives for relative in relatives[node] & kept]
+    yield dict(zip(("node", "relative"), zip(*pairs)))
+
+
+def largest_independent_set(neighbours: dict[int, set[int]]) -> frozenset[int]:
+    """The exact solution by branching, which is quick on pedigrees as they soon fall apart."""
+
+    def reachable(start: int, nodes: frozenset[int]) -> frozenset[int]:
+        found, border = set(), {start}
+        while border:
+            found |= border
+            border = {other for node in border for other in neighbours[node] & nodes} - found
+        return frozenset(found)
+
+    @cache
+    def solve(nodes: frozenset[int]) -> frozenset[int]:
+        options, settled = [], frozenset()
+        while nodes:
+            hub = max(nodes, key=lambda node: len(neighbours[node] & nodes))
+            if not neighbours[hub] & nodes:
+                break
+            part = reachable(hub, nodes)
+            settled |= solve(nodes - part)
+            options.append(settled | {hub} | solve(part - neighbours[hub] - {hub}))
+            nodes = part - {hub}
+        return min([*options, settled | nodes], key=lambda chosen: (-len(chosen), sorted(chosen)))
+
+    return solve(frozenset(neighbours))

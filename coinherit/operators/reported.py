@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coinherit.functions.text import or_dot
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.ld import LOCATION, MIN_R2, pair_sums, side_name
-from coinherit.parallel.joins import first_per_key
+from coinherit.parallel.joins import attach, first_per_key
 from coinherit.parallel.scratch import materialize
 
 
@@ -24,10 +24,10 @@ def replicate(pairs: DataFrame, calls: CohortCalls, min_r2: float = MIN_R2) -> D
     """
     decoded = calls.decode(*LOCATION, "dosages").withColumn("snp_id", or_dot("snp_id"))
     records = materialize(first_per_key(decoded, ["chrom", "pos", "snp_id"], "record_id"))
-    pairs = pairs.withColumnRenamed("r2", "reported_r2")
+    pairs = census = materialize(pairs.withColumnRenamed("r2", "reported_r2"))
     for side in "ab":
         named = records.toDF(*(side_name(name, side) for name in records.columns))
-        pairs = pairs.join(named, [f"chr_{side}", f"bp_{side}", f"snp_{side}"], "left")
+        pairs = attach(pairs, named, [f"chr_{side}", f"bp_{side}", f"snp_{side}"], "line_no", "left", census)
     status = f"""CASE WHEN record_a IS NULL OR record_b IS NULL THEN 'not_found'
                       WHEN r2 IS NULL THEN 'undefined'
                       WHEN r2 >= {min_r2}D THEN 'replicated' ELSE 'weaker' END AS status"""

@@ -118,7 +118,8 @@ def clump(calls: CohortCalls, mentions: DataFrame, min_r2: float = MIN_R2) -> Da
     lead has claimed yet becomes a lead. `r2` is a record's score with its lead.
     """
     turns = mentions.groupBy("snp_id").agg(F.expr("min(struct(list_name, line_no, place)) AS turn"))
-    index, partners = index_and_partners(calls.decode(*LOCATION, "dosages", "varies"), mentions)
+    decoded = calls.on_listed_chromosomes(mentions).decode(*LOCATION, "dosages", "varies")
+    index, partners = index_and_partners(decoded, mentions)
     # Of index records with equal dosages only the first can become a lead.
     contenders = materialize(
         first_per_key(index.where("varies").join(turns, "snp_id"), ["chrom", "dosages"], "turn", "record_id")

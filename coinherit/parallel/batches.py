@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -50,9 +50,15 @@ def map_partitions(frame: DataFrame, function: BatchFunction, schema: str) -> Da
 
 
 def map_groups(
-    frame: DataFrame, keys: Sequence[str], function: BatchFunction, schema: str
+    frame: DataFrame,
+    keys: Sequence[str],
+    function: BatchFunction,
+    schema: str,
+    order: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Apply `function` to the batches of each group."""
+    """Apply `function` to the batches of each group, whose rows it gets in `order`."""
+    if order:
+        frame = frame.repartition(*keys).sortWithinPartitions(*keys, *order)
     return frame.groupBy(*keys).applyInArrow(*_for_arrow(function, schema))
 
 

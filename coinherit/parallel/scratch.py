@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from posixpath import normpath
 from urllib.parse import urlparse
@@ -37,13 +37,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, *partition_by: str, sort_by: Sequence[str] = ()) -> DataFrame:
     """Write `frame` as a new Parquet table and read it back.
 
-    Unlike a checkpoint, the table lets later passes skip columns and pages.
+    Unlike a checkpoint, the table lets later passes skip columns and pages, the more so on `sort_by`.
     """
     if partition_by:
         frame = frame.hint("rebalance", *partition_by)
+    if sort_by:
+        frame = frame.sortWithinPartitions(*partition_by, *sort_by)
     frame.write.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 

@@ -1,27 +1,30 @@
-"""The whole analysis for all chromosomes, keeping every stage's files and resuming after a stop."""
+"""The whole analysis from files to files, keeping every stage's files."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinherit.callset import CallSet, header_lines, rename_samples, with_column_lines
-from coinherit.filesystem import FileSystem
+from coinherit.filesystem import FileSystem, escape_glob
 from coinherit.functions.genome import CHROMOSOMES, parse_chromosome
-from coinherit.operators.cohorts import Selector, roster, select_chromosomes
+from coinherit.operators.cohorts import Selector, roster
 from coinherit.operators.genotypes import CohortCalls, subset_samples
 from coinherit.operators.identifiers import mark_listed, update_ids
 from coinherit.operators.ld import MIN_R2, listed_ld
 from coinherit.parallel.batches import local_frame
-from coinherit.parallel.scratch import materialize
+from coinherit.parallel.scratch import concurrently, materialize
+from coinherit.plans.findings import REPORT_SUFFIX, listing_dropped
 from coinherit.plans.inputs import open_variants, require
-from coinherit.plans.ld_reports import chromosome_report, write_by_chromosome
+from coinherit.plans.ld_reports import chromosome_report, write_pairs
+from coinherit.plans.rewrite import UPDATED_ORDER
 from coinherit.sources.merges import read_merge_table
+from coinherit.sources.outputs import OutputFolder
 from coinherit.sources.panel import read_panel
-from coinherit.sources.reports import read_reports
+from coinherit.sources.reports import read_reports, report_rows
 from coinherit.sources.snp_lists import read_snp_ids
-from coinherit.sources.text import Paths, is_complete, scan_text, stored_name
+from coinherit.sources.text import Paths, scan_files, scan_text, stored_name
 from coinherit.sources.vcf import read_vcf, write_vcf
 
 FILTERED, UPDATED, REPORTS = "filtered", "updated", "ld"
@@ -52,26 +55,89 @@ def run_genome(
     require(**inputs, output=output)
     scan_text(spark, variants)
     merges, snp_ids = read_merge_table(spark, merges), read_snp_ids(spark, snp_lists)
-    cohort = selector.select(read_panel(spark, panel))
-    names = roster(cohort)["sample_name"].to_pylist()
-    if not names:
-        raise ValueError(f"the selector {','.join(selector.codes)} selects nobody")
+    cohort, names = _cohort(spark, panel, selector)
 
     run = _Run(spark, output, list(dict.fromkeys(map(parse_chromosome, chromosomes))))
     run.claim(inputs | {"level": selector.level, "codes": sorted(selector.codes), "min_r2": min_r2})
-    if chroms := run.unfinished(FILTERED):
-        source = open_variants(spark, variants, tolerant=True)
-        subset = subset_samples(source.with_records(select_chromosomes(source.records, chroms)), cohort)
-        run.write(FILTERED, chroms, _file_per_chromosome(subset.materialized(), chroms, names))
-    if chroms := run.unfinished(UPDATED):
-        filtered = run.read(FILTERED, chroms)
-        run.write(UPDATED, chroms, filtered.with_records(update_ids(filtered.records, merges)).materialized())
-    if chroms := run.unfinished(REPORTS):
-        pairs = listed_ld(CohortCalls.bind(run.read(UPDATED, chroms), cohort), snp_ids, min_r2=min_r2)
-        write_by_chromosome(pairs, local_frame(spark, "chrom string", chrom=chroms), f"{output}/{REPORTS}")
+    to_filter, to_update, to_score = map(run.unfinished, (FILTERED, UPDATED, REPORTS))
+
+    def update(filtered: CallSet, chroms: list[str]) -> list[Callable]:
+        """The writes that the two later stages still lack for `chroms`."""
+        updated = filtered.with_records(update_ids(filtered.records, merges))
+        return [
+            lambda: run.write(UPDATED, [chrom for chrom in chroms if chrom in to_update], updated),
+            lambda: score(updated, [chrom for chrom in chroms if chrom in to_score]),
+        ]
+
+    def score(updated: CallSet, chroms: list[str]) -> None:
+        if chroms:
+            calls = CohortCalls.bind(updated, cohort).where(F.col("chrom").isin(chroms))
+            labels = local_frame(spark, "chrom string", chrom=chroms)
+            write_pairs(listed_ld(calls, snp_ids, min_r2=min_r2), labels, f"{output}/{REPORTS}", keep_others=True)
+
+    if resumed := [chrom for chrom in dict.fromkeys(to_update + to_score) if chrom not in to_filter]:
+        concurrently(spark, *update(read_vcf(spark, run.patterns(FILTERED, resumed), tolerant=True), resumed))
+    if to_filter:
+        # The cohort's calls are checkpointed once, and all three stages are written from them.
+        subset = subset_samples(open_variants(spark, variants, chroms=to_filter), cohort).materialized()
+        filtered = _file_per_chromosome(subset, to_filter, names)
+        concurrently(
+            spark,
+            lambda: listing_dropped(subset, output, lambda: run.write(FILTERED, to_filter, filtered)),
+            lambda: concurrently(spark, *update(filtered, to_filter)),
+        )
     return run.summary(snp_ids)
 
 
+def cohort_report(
+    spark: SparkSession,
+    panel: str,
+    merges: Paths,
+    snp_lists: Paths,
+    variants: Paths,
+    filtered: str,
+    updated: str,
+    report: str,
+    populations: str | None = None,
+    superpopulations: str | None = None,
+    min_r2: float = MIN_R2,
+    dprime: bool = False,
+) -> DataFrame:
+    """Filter samples, update IDs and write the one report `report`.ld for all inputs together.
+
+    `variants` are VCF files or a store ingested from them, with the same result: a line that does
+    not fit its column line is set aside in `DROPPED_LINES`. `filtered` and `updated` say where each
+    input's two VCFs go, such as `out/{stem}-filtered.vcf`. Returns the rows, read from the report.
+    """
+    selector, path = Selector.parse(populations, superpopulations), f"{report}{REPORT_SUFFIX}"
+    require(panel=panel, merges=merges, snp_lists=snp_lists, variants=variants)
+    require(filtered=filtered, updated=updated, report=report)
+    merges, snp_ids = read_merge_table(spark, merges), read_snp_ids(spark, snp_lists)
+    cohort, _ = _cohort(spark, panel, selector)
+    subset = subset_samples(open_variants(spark, variants, strict=True), cohort).materialized()
+    subset = subset.with_headers(materialize(subset.headers))
+    renewed = subset.with_records(update_ids(subset.records, merges))
+
+    def write_vcfs() -> None:
+        write_vcf(subset, filtered)
+        write_vcf(renewed, updated, UPDATED_ORDER)
+
+    def write_report() -> None:
+        pairs = listed_ld(CohortCalls.bind(renewed, cohort), snp_ids, min_r2=min_r2, dprime=dprime)
+        write_pairs(pairs, renewed.records, path)
+
+    concurrently(spark, write_vcfs, lambda: listing_dropped(subset, path, write_report))
+    return read_reports(spark, escape_glob(path), dprime)
+
+
+def _cohort(spark: SparkSession, panel: str, selector: Selector) -> tuple[DataFrame, list[str]]:
+    """The selected rows of the panel, and their names in order."""
+    cohort = selector.select(read_panel(spark, panel))
+    if not (names := roster(cohort)["sample_name"].to_pylist()):
+        raise ValueError(f"the selector {','.join(selector.codes)} selects nobody")
+    return cohort, names
+
+
 def _vcf_name(chrom: str) -> str:
     return f"chr{chrom}.vcf"
 
@@ -94,49 +160,50 @@ def _file_per_chromosome(callset: CallSet, chroms: Sequence[str], names: list[st
 
 
 class _Run:
-    """The output folder of a run, and what this attempt has written into it."""
+    """The output folder of a run."""
 
     def __init__(self, spark: SparkSession, folder: str, chroms: list[str]):
         self._spark, self._folder, self._chroms = spark, folder, chroms
         self._files = FileSystem(spark, folder)
-        self._just_written = {}
 
     def claim(self, settings: dict) -> None:
         """Make sure that files found in the folder come from a run with the same settings."""
         path, text = f"{self._folder}/_settings.json", json.dumps(settings, default=str, indent=1)
         if not self._files.exists(path):
-            self._files.write(f"{path}.draft", text)
-            self._files.move(f"{path}.draft", path)
+            self._files.publish(path, text)
         elif self._files.read(path) != text:
             raise ValueError(f"{self._folder} holds a run with other settings; see {path}")
 
     def _paths(self, stage: str, chroms: Sequence[str]) -> list[str]:
         name = chromosome_report if stage == REPORTS else _vcf_name
-        return [f"{self._folder}/{stage}/{stored_name(name(chrom))}" for chrom in chroms]
+        folder = OutputFolder(self._files, f"{self._folder}/{stage}")
+        return [folder.locate(stored_name(name(chrom))) for chrom in chroms]
+
+    def patterns(self, stage: str, chroms: Sequence[str]) -> list[str]:
+        return [*map(escape_glob, self._paths(stage, chroms))]
 
     def unfinished(self, stage: str) -> list[str]:
+        OutputFolder(self._files, f"{self._folder}/{stage}").settle()
         paths = zip(self._chroms, self._paths(stage, self._chroms))
-        return [chrom for chrom, path in paths if not is_complete(self._files, path)]
+        return [chrom for chrom, path in paths if not self._files.exists(path)]
 
     def write(self, stage: str, chroms: list[str], callset: CallSet) -> None:
-        write_vcf(callset, f"{self._folder}/{stage}", order=("record_id", "snp_id"))
-        self._just_written[stage, tuple(chroms)] = callset
-
-    def read(self, stage: str, chroms: list[str]) -> CallSet:
-        at_hand = self._just_written.get((stage, tuple(chroms)))
-        return at_hand or read_vcf(self._spark, self._paths(stage, chroms), tolerant=True)
+        if chroms:
+            wanted = F.col("file_name").isin(*map(_vcf_name, chroms))
+            chosen = CallSet(callset.records.where(wanted), callset.headers.where(wanted))
+            write_vcf(chosen, f"{self._folder}/{stage}", UPDATED_ORDER, keep_others=True)
 
     def summary(self, snp_ids: DataFrame) -> DataFrame:
         def records(stage: str) -> DataFrame:
             return (
-                scan_text(self._spark, self._paths(stage, self._chroms))
+                scan_files(self._spark, self.patterns(stage, self._chroms))
                 .where("NOT startswith(line_text, '#')")
                 .selectExpr(r"split(substring_index(line_text, '\t', 3), '\t') AS fields")
                 .selectExpr("fields[0] AS chrom", "fields[1] AS pos", "fields[2] AS snp_id")
                 .withColumn("stage", F.lit(stage))
             )
 
-        pairs = read_reports(self._spark, self._paths(REPORTS, self._chroms))
+        pairs = report_rows(scan_files(self._spark, self.patterns(REPORTS, self._chroms)))
         counts = (
             f"count_if(stage = '{FILTERED}') AS n_filtered",
             f"count_if(stage = '{UPDATED}') AS n_updated",

@@ -5,22 +5,28 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinherit.callset import RECORD_SCHEMA, CallSet, column_lines, header_lines
-from coinherit.filesystem import escape_glob
+from coinherit.callset import DROPPED_COLUMNS, RECORD_SCHEMA, CallSet, column_lines, header_lines
+from coinherit.filesystem import FileSystem, escape_glob
 from coinherit.operators.deliveries import validate_lines
 from coinherit.parallel.batches import local_frame
 from coinherit.parallel.joins import first_per_key
 from coinherit.parallel.scratch import concurrently, materialize
-from coinherit.session import tune
-from coinherit.sources.store import Store, Table
-from coinherit.sources.text import Paths, list_files, read_lines, write_findings
-from coinherit.sources.vcf import check_lines, rejected_lines, sound_records, with_record_ids
+from coinherit.sources.store import VERSIONS, Store, Table
+from coinherit.sources.text import Paths, list_files, read_lines, scan_files, write_findings
+from coinherit.sources.vcf import (
+    LINE_BITS,
+    check_lines,
+    comment_lines,
+    rejected_lines,
+    sound_records,
+    split_text,
+)
 
 TABLES = {
     "records": Table(f"record_id bigint, line_no bigint, pos_text string, {RECORD_SCHEMA}", "chrom"),
     "headers": Table("file_name string, line_no bigint, line_text string"),
     "samples": Table("file_name string, sample_idx int, sample_name string"),
-    "quarantine": Table("file_name string, line_no bigint, reason string, line_text string"),
+    "quarantine": Table("file_name string, file_no bigint, line_no bigint, reason string, line_text string"),
     "files": Table(
         "file_name string, file_no bigint, loaded boolean,"
         " n_samples bigint, n_records bigint, n_bad bigint"
@@ -29,13 +35,20 @@ TABLES = {
 
 
 def open_store(spark: SparkSession, folder: str) -> Store:
-    return Store(tune(spark), folder, **TABLES)
+    return Store(spark, folder, **TABLES)
+
+
+def is_ingested(spark: SparkSession, folder: str) -> bool:
+    return FileSystem(spark, folder).exists(f"{folder}/{VERSIONS}")
 
 
 def read_ingested(spark: SparkSession, folder: str) -> CallSet:
     """Everything that `ingest_vcf` has loaded into the store at `folder`."""
     store = open_store(spark, folder)
-    return CallSet(store.read("records"), store.read("headers"))
+    # A file that was rejected and then delivered again has left its first lines in quarantine too.
+    readings = store.read("files").groupBy("file_name").agg(F.max("file_no").alias("file_no"))
+    dropped = store.read("quarantine").join(readings, ["file_name", "file_no"], "left_semi")
+    return CallSet(store.read("records"), store.read("headers"), dropped.select(*DROPPED_COLUMNS))
 
 
 def validate_vcf(spark: SparkSession, paths: Paths | DataFrame, output: str) -> DataFrame:
@@ -44,7 +57,7 @@ def validate_vcf(spark: SparkSession, paths: Paths | DataFrame, output: str) ->
     The folder `output` gets `quarantine.tsv`, with the reason and text of each rejected line, and
     `warnings.tsv`.
     """
-    faults = validate_lines(paths if isinstance(paths, DataFrame) else read_lines(tune(spark), paths))
+    faults = validate_lines(paths if isinstance(paths, DataFrame) else read_lines(spark, paths))
     rejected, warnings = faults.where("rejected"), faults.where("NOT rejected").drop("line_text")
     written = concurrently(
         spark,
@@ -85,8 +98,9 @@ def _load(
     spark: SparkSession, store: Store, files: dict[str, list[str]], rejected_before: set, first_no: int
 ) -> None:
     paths = [escape_glob(unquote(uri)) for uris in files.values() for uri in uris]
-    lines = with_record_ids(read_lines(spark, paths), first_no)
-    columns = materialize(column_lines(lines))
+    lines = split_text(scan_files(spark, paths), first_no)
+    comments = comment_lines(lines)
+    columns = materialize(column_lines(comments))
     unchanged = rejected_before.intersection(files)
     if unchanged:
         unchanged -= {name for (name,) in columns.select("file_name").collect()}
@@ -95,22 +109,23 @@ def _load(
         return
     checked = check_lines(lines.where(~F.col("file_name").isin(unchanged)), columns)
     samples = r"posexplode(split(sample_names, '\t')) AS (sample_idx, sample_name)"
+    counts = checked.groupBy("file_name").agg(
+        F.expr("count_if(reason IS NULL) AS n_records"), F.expr("count(reason) AS n_bad")
+    )
+    summary = (
+        local_frame(spark, "file_name string, file_no bigint", file_name=[*numbers], file_no=[*numbers.values()])
+        .join(columns, "file_name", "left")
+        .join(counts, "file_name", "left")
+        .fillna(0, ["n_records", "n_bad"])
+        .selectExpr("*", "n_fields IS NOT NULL AS loaded", "greatest(n_fields - 9, 0L) AS n_samples")
+    )
+    bad = rejected_lines(checked).withColumn("file_no", F.shiftright("record_id", LINE_BITS))
     with store.change():
-        records, bad, _, _ = concurrently(
+        concurrently(
             spark,
             lambda: store.append("records", sound_records(checked)),
-            lambda: store.append("quarantine", rejected_lines(checked)),
-            lambda: store.append("headers", header_lines(lines)),
+            lambda: store.append("quarantine", bad),
+            lambda: store.append("headers", header_lines(comments)),
             lambda: store.append("samples", columns.selectExpr("file_name", samples)),
+            lambda: store.append("files", summary),
         )
-        summary = (
-            local_frame(
-                spark, "file_name string, file_no bigint", file_name=[*numbers], file_no=[*numbers.values()]
-            )
-            .join(columns, "file_name", "left")
-            .join(records.groupBy("file_name").agg(F.count("*").alias("n_records")), "file_name", "left")
-            .join(bad.groupBy("file_name").agg(F.count("*").alias("n_bad")), "file_name", "left")
-            .fillna(0, ["n_records", "n_bad"])
-            .selectExpr("*", "n_fields IS NOT NULL AS loaded", "greatest(n_fields - 9, 0L) AS n_samples")
-        )
-        store.append("files", summary)

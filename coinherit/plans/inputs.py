@@ -1,17 +1,17 @@
 """Opening a job's inputs, each of which may be given as paths or as data already loaded."""
 
 import os
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coinherit.callset import CallSet, with_column_lines
 from coinherit.filesystem import FileSystem
-from coinherit.plans.ingest import read_ingested
-from coinherit.session import tune
+from coinherit.operators.cohorts import select_chromosomes
+from coinherit.plans.ingest import is_ingested, read_ingested
 from coinherit.sources.merges import read_merge_table
 from coinherit.sources.panel import read_panel
 from coinherit.sources.snp_lists import read_snp_ids
-from coinherit.sources.store import VERSIONS
 from coinherit.sources.text import Paths
 from coinherit.sources.vcf import read_vcf
 from coinherit.study import Study
@@ -28,24 +28,25 @@ def require(**arguments) -> None:
 
 
 def open_variants(
-    spark: SparkSession, source: Variants, tolerant: bool = False, all_headed: bool = False
+    spark: SparkSession, source: Variants, strict: bool = False, chroms: Collection[str] | None = None
 ) -> CallSet:
-    """Open VCF files, a store made by `ingest_vcf`, or a study folder.
+    """Open VCF files, a store made by `ingest_vcf` or a study folder, or just the given `chroms` of it.
 
-    A study may hold records of files whose header it lacks; `all_headed` gives those a bare one.
+    With `strict`, a line of text is only a record if it has exactly the fields of its column line.
     """
-    tune(spark)
-    if isinstance(source, CallSet):
-        return source
     if isinstance(source, str | os.PathLike):
-        files = FileSystem(spark, source)
-        if files.exists(f"{source}/{VERSIONS}"):
-            return read_ingested(spark, source)
-        if files.exists(f"{source}/variants.parquet"):
-            loaded = Study(spark, source).callset
-            headers = with_column_lines(loaded.headers, loaded.records) if all_headed else loaded.headers
-            return CallSet(loaded.records, headers)
-    return read_vcf(spark, source, tolerant)
+        if is_ingested(spark, source):
+            source = read_ingested(spark, source)
+        elif FileSystem(spark, source).exists(f"{source}/variants.parquet"):
+            source = Study(spark, source).callset
+    if not isinstance(source, CallSet):
+        return read_vcf(spark, source, not strict, chroms)
+    return source if chroms is None else source.with_records(select_chromosomes(source.records, chroms))
+
+
+def all_headed(callset: CallSet) -> CallSet:
+    """Give a bare column line to each file that has records but none of its own."""
+    return callset.with_headers(with_column_lines(callset.headers, callset.records))
 
 
 def open_panel(spark: SparkSession, source: Rows) -> DataFrame:

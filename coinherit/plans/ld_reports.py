@@ -9,6 +9,7 @@ from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.ld import MIN_R2, listed_ld, updated_ld
 from coinherit.operators.populations import ld_per_cohort, ld_per_request
 from coinherit.parallel.scratch import concurrently, materialize
+from coinherit.plans.findings import REPORT_SUFFIX, REQUEST_ERRORS, listing_dropped
 from coinherit.plans.inputs import (
     Rows,
     Variants,
@@ -18,29 +19,32 @@ from coinherit.plans.inputs import (
     open_variants,
     require,
 )
-from coinherit.sources.reports import REPORT_COLUMNS, write_reports
+from coinherit.sources.reports import report_columns, write_report, write_reports
 from coinherit.sources.text import write_findings
 
-REQUEST_ERRORS = "_findings/request_errors.tsv"
-
 
 def chromosome_report(chrom: str) -> str:
     return f"chr{chrom}.ld"
 
 
-def _write_by(pairs: DataFrame, keys: DataFrame, pattern: str, output: str) -> DataFrame:
+def _write_by(pairs: DataFrame, keys: DataFrame, pattern: str, output: str, **options) -> DataFrame:
     """Write one report per value of the single column of `keys`, and return the pairs."""
     (key,) = keys.columns
     pairs, name = materialize(pairs), F.format_string(pattern, key)
-    named = pairs.fillna(".", ["snp_a", "snp_b"]).withColumn("report_name", name)
-    write_reports(named, keys.distinct().withColumn("report_name", name), output)
+    write_reports(*(rows.withColumn("report_name", name) for rows in (pairs, keys.distinct())), output, **options)
     return pairs
 
 
-def write_by_chromosome(pairs: DataFrame, chroms: DataFrame, output: str) -> DataFrame:
-    """Write `chr<N>.ld` for each `chrom` of `chroms`, and return the reports' rows."""
-    rows = pairs.select(*REPORT_COLUMNS).fillna(".", ["snp_a", "snp_b"])
-    return _write_by(rows, chroms.selectExpr("chrom AS chr_a"), chromosome_report("%s"), output)
+def write_pairs(pairs: DataFrame, chroms: DataFrame, output: str, **options) -> DataFrame:
+    """Write `chr<N>.ld` for each `chrom` of `chroms`, or one report if `output` ends in .ld.
+
+    Returns the reports' rows. `options` are those of `write_reports`.
+    """
+    rows = pairs.select(*report_columns("dprime" in pairs.columns)).fillna(".", ["snp_a", "snp_b"])
+    if str(output).endswith(REPORT_SUFFIX):
+        write_report(rows := materialize(rows), output)
+        return rows
+    return _write_by(rows, chroms.selectExpr("chrom AS chr_a"), chromosome_report("%s"), output, **options)
 
 
 def bind_selected(callset: CallSet, panel: DataFrame, selector: Selector) -> CohortCalls:
@@ -58,21 +62,26 @@ def calculate_ld(
     panel: Rows | None = None,
     min_r2: float = MIN_R2,
     across_chromosomes: bool = False,
+    dprime: bool = False,
 ) -> DataFrame:
     """Report the records in LD with each listed SNP, over the samples of `panel` or else all.
 
-    The folder `output` gets one report per chromosome of the input, or the one report `genome.ld`
-    with `across_chromosomes`. Returns the reports' rows.
+    An `output` that ends in .ld is the report. Any other is a folder, which gets one report per
+    chromosome of the input, or the one report `genome.ld` with `across_chromosomes`. `dprime` adds
+    D-prime to r2. Returns the reports' rows.
     """
     require(snp_lists=snp_lists, variants=variants, output=output)
-    snp_ids, callset = open_snp_ids(spark, snp_lists), open_variants(spark, variants, tolerant=True)
-    cohort = samples_in_files(callset) if panel is None else open_panel(spark, panel)
-    calls = CohortCalls.bind(callset, cohort)
-    pairs = listed_ld(calls, snp_ids, min_r2=min_r2, across_chromosomes=across_chromosomes)
-    if not across_chromosomes:
-        return write_by_chromosome(pairs, callset.records, output)
-    rows = pairs.select(*REPORT_COLUMNS).fillna(".", ["snp_b"]).withColumn("name", F.lit("genome"))
-    return _write_by(rows, spark.sql("SELECT 'genome' AS name"), "%s.ld", output).drop("name")
+    snp_ids, callset = open_snp_ids(spark, snp_lists), open_variants(spark, variants)
+    calls = CohortCalls.bind(callset, samples_in_files(callset) if panel is None else open_panel(spark, panel))
+
+    def report() -> DataFrame:
+        pairs = listed_ld(calls, snp_ids, min_r2=min_r2, across_chromosomes=across_chromosomes, dprime=dprime)
+        if not across_chromosomes or str(output).endswith(REPORT_SUFFIX):
+            return write_pairs(pairs, callset.records, output)
+        rows = pairs.select(*report_columns(dprime)).fillna(".", ["snp_b"]).withColumn("name", F.lit("genome"))
+        return _write_by(rows, spark.sql("SELECT 'genome' AS name"), "%s.ld", output).drop("name")
+
+    return listing_dropped(callset, output, report)
 
 
 def population_ld(
@@ -85,20 +94,23 @@ def population_ld(
     superpopulations: str | None = None,
     merges: Rows | None = None,
     min_r2: float = MIN_R2,
+    dprime: bool = False,
 ) -> DataFrame:
     """Keep a cohort, update IDs if `merges` is given, and report LD per chromosome, in one plan.
 
-    No intermediate VCF is written. Returns the reports' rows.
+    No intermediate VCF is written. `output` and `dprime` are as for `calculate_ld`. Returns the
+    reports' rows.
     """
     selector = Selector.parse(populations, superpopulations)
     require(panel=panel, snp_lists=snp_lists, variants=variants, output=output)
     panel, snp_ids = open_panel(spark, panel), open_snp_ids(spark, snp_lists)
-    calls = bind_selected(open_variants(spark, variants, tolerant=True), panel, selector)
+    merges, callset = None if merges is None else open_merges(spark, merges), open_variants(spark, variants)
+    calls = bind_selected(callset, panel, selector)
     if merges is None:
-        pairs = listed_ld(calls, snp_ids, min_r2=min_r2)
+        pairs = listed_ld(calls, snp_ids, min_r2=min_r2, dprime=dprime)
     else:
-        pairs = updated_ld(calls, snp_ids, open_merges(spark, merges), min_r2)
-    return write_by_chromosome(pairs, calls.records, output)
+        pairs = updated_ld(calls, snp_ids, merges, min_r2, dprime)
+    return listing_dropped(callset, output, lambda: write_pairs(pairs, calls.records, output))
 
 
 def ld_by_label(
@@ -113,9 +125,10 @@ def ld_by_label(
     """Write `<label>.ld` for every super-population, or population, and return all their pairs."""
     require(panel=panel, snp_lists=snp_lists, variants=variants, output=output)
     labelled, snp_ids = open_panel(spark, panel).dropna(subset=[level]), open_snp_ids(spark, snp_lists)
-    calls = CohortCalls.bind(open_variants(spark, variants, tolerant=True), labelled)
-    pairs = ld_per_cohort(calls, calls.groups(level), snp_ids, min_r2)
-    return _write_by(pairs.withColumnRenamed("cohort", level), labelled.select(level), "%s.ld", output)
+    callset = open_variants(spark, variants)
+    calls = CohortCalls.bind(callset, labelled)
+    pairs = ld_per_cohort(calls, calls.groups(level), snp_ids, min_r2).withColumnRenamed("cohort", level)
+    return listing_dropped(callset, output, lambda: _write_by(pairs, labelled.select(level), "%s.ld", output))
 
 
 def answer_requests(
@@ -133,11 +146,12 @@ def answer_requests(
     """
     require(panel=panel, snp_lists=snp_lists, variants=variants, output=output)
     panel, snp_ids = open_panel(spark, panel), open_snp_ids(spark, snp_lists)
-    calls = CohortCalls.bind(open_variants(spark, variants, tolerant=True), panel)
+    callset = open_variants(spark, variants)
+    calls = CohortCalls.bind(callset, panel)
     errors, pairs = concurrently(
         spark,
         lambda: write_findings(request_errors(requests, panel), f"{output}/{REQUEST_ERRORS}"),
         lambda: ld_per_request(calls, requests, snp_ids, min_r2),
     )
     answered = requests.select("request_id").join(errors, "request_id", "left_anti")
-    return _write_by(pairs, answered, "request%s.ld", output)
+    return listing_dropped(callset, output, lambda: _write_by(pairs, answered, "request%s.ld", output))

@@ -1,14 +1,16 @@
 """Jobs that rewrite VCF files, merge tables and LD reports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coinherit.callset import CallSet, column_lines, with_call_text
+from coinherit.callset import DROPPED_COLUMNS, CallSet, column_lines, with_call_text
 from coinherit.operators.cohorts import Selector, name_by_position
 from coinherit.operators.genotypes import subset_samples
 from coinherit.operators.identifiers import merge_table, update_ids, update_report_ids
 from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import concurrently, materialize
-from coinherit.plans.inputs import Rows, Variants, open_merges, open_panel, open_variants, require
+from coinherit.plans.findings import MALFORMED_LINES, REFUSED_FILES, findings_path, listing_dropped
+from coinherit.plans.inputs import Rows, Variants, all_headed, open_merges, open_panel, open_variants, require
 from coinherit.sources.merges import read_merge_archive, read_merge_table, write_merge_table
 from coinherit.sources.reports import (
     malformed_lines,
@@ -17,11 +19,10 @@ from coinherit.sources.reports import (
     write_reports,
 )
 from coinherit.sources.text import Paths, write_findings
-from coinherit.sources.vcf import write_vcf
+from coinherit.sources.vcf import record_line, write_vcf
 
-# Readers pass over names that start with an underscore, so these can lie among a job's output.
-REFUSED_FILES = "_findings/refused_files.tsv"
-MALFORMED_LINES = "_findings/malformed_lines.tsv"
+# Where a merge table gives a record several new IDs, its copies are written in the order of those.
+UPDATED_ORDER = ("record_id", "snp_id")
 
 _POSITION_ORDER = (
     "chrom",
@@ -49,43 +50,66 @@ def filter_samples(
     populations: str | None = None,
     superpopulations: str | None = None,
     by_position: bool = False,
+    strict: bool = False,
 ) -> CallSet:
-    """Write each input VCF into the folder `output` with only the selected samples' calls.
+    """Write each input VCF with only the selected samples' calls.
 
-    With `by_position` the files' own sample names are ignored (see `name_by_position`), and the
-    files refused for their number of samples are listed in `REFUSED_FILES`.
+    `output` is a folder, a file or a pattern (see `write_vcf`). A sample beyond the end of a line
+    has no call, unless `strict` drops every line that does not fit its column line. Dropped lines
+    are listed in `DROPPED_LINES`. With `by_position` the files' own sample names are ignored (see
+    `name_by_position`), and the files refused for their number of samples are listed in `REFUSED_FILES`.
     """
     selector = Selector.parse(populations, superpopulations)
     require(panel=panel, variants=variants, output=output)
-    panel, callset = open_panel(spark, panel), open_variants(spark, variants, all_headed=True)
+    panel, callset = open_panel(spark, panel), all_headed(open_variants(spark, variants, strict))
     if by_position:
         callset, refused = name_by_position(callset, panel)
-        write_findings(refused, f"{output}/{REFUSED_FILES}")
-    subset = subset_samples(callset, selector.select(panel)).materialized()
-    write_vcf(subset, output)
+        write_findings(refused, findings_path(output, REFUSED_FILES))
+    subset = _ready_to_write(subset_samples(callset, selector.select(panel)))
+    listing_dropped(subset, output, lambda: write_vcf(subset, output))
     return subset
 
 
-def update_identifiers(spark: SparkSession, merges: Rows, variants: Variants, output: str) -> CallSet:
-    """Write each input VCF into the folder `output` with retired IDs replaced, by one hop."""
+def _ready_to_write(callset: CallSet) -> CallSet:
+    """Checkpoint the records if `write_vcf` would otherwise compute them twice."""
+    return callset if "line_no" in callset.records.columns else callset.materialized()
+
+
+def update_identifiers(
+    spark: SparkSession, merges: Rows, variants: Variants, output: str, strict: bool = False
+) -> CallSet:
+    """Write each input VCF with retired IDs replaced, by one hop.
+
+    `output` and `strict` are as for `filter_samples`.
+    """
     require(merges=merges, variants=variants, output=output)
-    merges = open_merges(spark, merges)
-    callset = open_variants(spark, variants, tolerant=True, all_headed=True)
+    merges, callset = open_merges(spark, merges), all_headed(open_variants(spark, variants, strict))
     updated = callset.with_records(update_ids(with_call_text(callset.records), merges))
-    write_vcf(updated.materialized(), output, order=("record_id", "snp_id"))
+    listing_dropped(updated, output, lambda: write_vcf(_ready_to_write(updated), output, UPDATED_ORDER))
     return updated
 
 
 def export_vcf(
-    spark: SparkSession, panel: Rows, variants: Variants, output: str, compress: bool = False
+    spark: SparkSession,
+    panel: Rows,
+    variants: Variants,
+    output: str,
+    compress: bool = False,
+    strict: bool = False,
 ) -> None:
-    """Write each file that has a column line sorted by position, with all the panel's samples."""
+    """Write each file that has a column line sorted by position, with all the panel's samples.
+
+    `output` and `strict` are as for `filter_samples`. The records of other files count as dropped.
+    """
     require(panel=panel, variants=variants, output=output)
-    panel, callset = open_panel(spark, panel), open_variants(spark, variants)
-    headed = column_lines(callset.headers).select("file_name")
-    records = attach(callset.records, headed, ["file_name"], "record_id", "left_semi")
-    aligned = subset_samples(callset.with_records(records), panel)
-    write_vcf(aligned.materialized(), output, _POSITION_ORDER, compress)
+    panel, callset = open_panel(spark, panel), open_variants(spark, variants, strict)
+    headed = materialize(column_lines(callset.headers).select("file_name"))
+    records, headless = (attach(callset.records, headed, ["file_name"], "record_id", how) for how in ("semi", "anti"))
+    headless, line_no = with_call_text(headless), "line_no" if "line_no" in records.columns else F.lit(None)
+    dropped = headless.select("file_name", line_no, F.lit("no_header"), record_line(headless)).toDF(*DROPPED_COLUMNS)
+    dropped = dropped if callset.dropped is None else dropped.union(callset.dropped)
+    aligned = subset_samples(CallSet(records, callset.headers, dropped), panel).materialized()
+    listing_dropped(aligned, output, lambda: write_vcf(aligned, output, _POSITION_ORDER, compress))
 
 
 def normalize_reports(spark: SparkSession, reports: Paths, output: str) -> DataFrame:

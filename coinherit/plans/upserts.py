@@ -10,8 +10,9 @@ from coinherit.operators.deliveries import first_per_site, latest_per_site
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.ld import MIN_R2, index_ld, select_index
 from coinherit.operators.reported import scored
+from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import concurrently, materialize
-from coinherit.sources.store import Store, Table
+from coinherit.sources.store import Store, Table, greatest_by
 
 
 class ScoreStore:
@@ -22,6 +23,8 @@ class ScoreStore:
         "study string, chr_a string, bp_a bigint, snp_a string, chr_b string, bp_b bigint,"
         " snp_b string, r2 double, report_name string, line_no bigint, written_at timestamp",
         partition="chr_a",
+        key=KEY,
+        combine=greatest_by("written_at", "report_name", "line_no"),
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -31,10 +34,9 @@ class ScoreStore:
         return self._store.read("scores")
 
     def merge(self, pairs: DataFrame) -> None:
-        """Merge report pairs, which are read twice. An older score never replaces a newer one."""
-        latest = map(F.desc, ("written_at", "report_name", "line_no"))
+        """Merge report pairs. An older score never replaces a newer one."""
         with self._store.change():
-            self._store.upsert("scores", scored(pairs), self.KEY, *latest)
+            self._store.upsert("scores", scored(pairs))
 
 
 class SiteStore:
@@ -43,6 +45,8 @@ class SiteStore:
     _TABLE = Table(
         f"{RECORD_SCHEMA}, n_called bigint, record_id bigint, fetched_at timestamp, line_no bigint",
         partition="chrom",
+        key=SITE,
+        combine=greatest_by("fetched_at", "nvl2(fetched_at, file_name, NULL)", "line_no", "~record_id"),
     )
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -64,33 +68,39 @@ class SiteStore:
         columns = ("file_name", *FIELDS, "calls", "n_called", "fetched_at", "line_no")
         records = materialize(delivery.decode(*columns).withColumn("alt_alleles", or_dot("alt_alleles")))
         known = self.read().selectExpr(*SITE, "'updated' AS outcome")
-        outcomes = records.select(*SITE).distinct().join(known, list(SITE), "left")
+        delivered = materialize(records.select(*SITE).distinct())
+        outcomes = delivered.join(attach(known, delivered, SITE, "pos", "semi"), list(SITE), "left")
         self._merge(records.selectExpr("*", "bigint(NULL) AS record_id"))
         sites = self.read()
-        merged = sites.join(outcomes.fillna("inserted", ["outcome"]), list(SITE), "left")
+        merged = attach(sites, materialize(outcomes.fillna("inserted", ["outcome"])), SITE, "pos", "left")
         return merged.selectExpr(*sites.columns, "coalesce(outcome, 'kept') AS outcome")
 
     def _merge(self, records: DataFrame) -> None:
-        delivered_in = F.expr("nvl2(fetched_at, file_name, NULL)")
-        latest = [F.desc("fetched_at"), delivered_in.desc(), F.desc("line_no"), "record_id"]
         with self._store.change():
-            self._store.upsert("sites", records.fillna(".", ["alt_alleles"]), SITE, *latest)
+            self._store.upsert("sites", records.fillna(".", ["alt_alleles"]))
 
 
 class ReportStore:
-    """The LD report of a SNP list between sites, kept up to date as calls are delivered."""
+    """The LD report of a SNP list between sites, kept up to date as calls are delivered.
+
+    A refresh appends the changed sites and pairs under its `version`; a null score deletes a pair.
+    """
 
     KEY = ("chrom", "bp_a", "ref_a", "alt_a", "bp_b", "ref_b", "alt_b")
     _TABLES = {
         "sites": Table(
             "chrom string, pos bigint, ref_allele string, alt_alleles string, snp_id string,"
-            " dosages binary",
+            " dosages binary, version bigint",
             partition="chrom",
+            key=SITE,
+            combine=greatest_by("version"),
         ),
         "pairs": Table(
             "chrom string, bp_a bigint, ref_a string, alt_a string,"
-            " bp_b bigint, ref_b string, alt_b string, r2 double",
+            " bp_b bigint, ref_b string, alt_b string, r2 double, version bigint",
             partition="chrom",
+            key=KEY,
+            combine=greatest_by("version", "r2"),
         ),
     }
     _COLUMNS = (*SITE, "snp_id", "dosages")
@@ -100,7 +110,7 @@ class ReportStore:
         self._snp_ids, self._min_r2 = snp_ids, min_r2
 
     def read(self) -> DataFrame:
-        return self._store.read("pairs")
+        return self._store.read("pairs").where("r2 IS NOT NULL").drop("version")
 
     def load(self, calls: CohortCalls) -> None:
         """Compute the report for the first record of each site."""
@@ -121,25 +131,21 @@ class ReportStore:
 
     def _replace_sites(self, changed: DataFrame) -> None:
         changed = materialize(changed.select(*self._COLUMNS))
-        others = self._store.read("sites").join(changed, list(SITE), "left_anti")
-        rescored = self._score(changed, changed.unionByName(others))
+        sites, pairs = self._store.read("sites").drop("version"), self.read()
+        others = attach(sites, changed.select(*SITE), SITE, "pos", "anti")
+        edits = self._score(changed, changed.unionByName(others))
         if self._store.version:
-            rescored = rescored.union(self._score(others, changed))
-
-        def edit_sites(sites: DataFrame) -> DataFrame:
-            return sites.join(changed, list(SITE), "left_anti").unionByName(changed)
-
-        def edit_pairs(pairs: DataFrame) -> DataFrame:
-            for side in "ab":
+            edits = edits.union(self._score(others, changed))
+            for side, other in ("ab", "ba"):
                 site = ["chrom", f"bp_{side}", f"ref_{side}", f"alt_{side}"]
-                pairs = pairs.join(changed.select(*SITE).toDF(*site), site, "left_anti")
-            return pairs.unionByName(rescored)
-
+                outdated = attach(pairs, changed.select(*SITE).toDF(*site), site, f"bp_{other}", "semi")
+                edits = edits.unionByName(outdated.drop("r2"), allowMissingColumns=True)
+        version = F.lit(self._store.version).cast("bigint")
         with self._store.change():
             concurrently(
                 self._spark,
-                lambda: self._store.rewrite("sites", changed, edit_sites),
-                lambda: self._store.rewrite("pairs", changed, edit_pairs),
+                lambda: self._store.upsert("sites", changed.withColumn("version", version)),
+                lambda: self._store.upsert("pairs", edits.withColumn("version", version)),
             )
 
     def _score(self, candidates: DataFrame, partners: DataFrame) -> DataFrame:

@@ -124,3 +124,33 @@ compared AS (
 SELECT sample_name, count(differ) AS n_compared, count(*) FILTER (differ) AS n_discordant,
        n_discordant / nullif(n_compared, 0) AS discordance
 FROM panel LEFT JOIN compared USING (sample_name) GROUP BY sample_name"""
+
+
+def delivery_sample_swaps(spark: SparkSession, folder: str) -> DataFrame:
+    """For each delivered file's discordant samples, the stored sample that their calls really match."""
+    return deliveries.sample_swaps(*_stored_and_delivered(Study(spark, folder)))
+
+
+DELIVERY_SAMPLE_SWAPS_SQL = f"""
+WITH {sql.SITE_HISTORY},
+matches AS (
+    SELECT delivered.file_name, sites_before.record_id AS old_id, delivered.record_id AS new_id
+    FROM sites_before JOIN delivered USING (chrom, pos, ref_allele, alt_alleles)),
+either AS (FROM sites_before WHERE record_id IN (SELECT old_id FROM matches)
+           UNION ALL BY NAME FROM delivered),
+{sql.genotypes(source="either")},
+called AS (SELECT record_id, sample_name, list_sort([a1, a2])::VARCHAR AS alleles FROM genotypes WHERE is_called),
+fresh AS (SELECT file_name, old_id, sample_name, alleles FROM matches JOIN called ON record_id = new_id),
+suspects AS (
+    SELECT file_name, a.sample_name, count(*) AS n_compared, avg((a.alleles != b.alleles)::INT) AS discordance
+    FROM fresh a JOIN called b ON record_id = old_id AND a.sample_name = b.sample_name
+    GROUP BY ALL HAVING 10 * count_if(a.alleles != b.alleles) > n_compared),
+candidates AS (
+    SELECT suspects.*, b.sample_name AS best_match, count(*) AS match_compared,
+           count_if(a.alleles != b.alleles) / count(*) AS match_discordance
+    FROM suspects JOIN fresh a USING (file_name, sample_name) JOIN called b ON record_id = old_id
+    GROUP BY ALL HAVING 2 * match_compared >= n_compared)
+SELECT *, CASE count(*) FILTER (match_discordance <= 0.05) OVER suspect
+          WHEN 0 THEN 'unmatched' WHEN 1 THEN 'swapped' ELSE 'ambiguous' END AS status
+FROM candidates WINDOW suspect AS (PARTITION BY file_name, sample_name)
+QUALIFY 1 = row_number() OVER (suspect ORDER BY match_discordance, match_compared DESC, best_match)"""

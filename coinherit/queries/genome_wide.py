@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinherit.operators import blocks, genome_wide, ld, selection
+from coinherit.operators import blocks, genome_wide, ld, regions, selection, sweeps
 from coinherit.operators.cohorts import SUPERPOPULATIONS, Selector
-from coinherit.parallel.scratch import write_table
+from coinherit.parallel.scratch import concurrently, materialize, write_table
 from coinherit.queries import sql
 from coinherit.queries.defaults import ALL_SUPERPOPULATIONS, EUROPEANS, output_folder
 from coinherit.study import Study
@@ -17,7 +17,7 @@ def ld_window_pairs(
 ) -> DataFrame:
     """All linked nearby pairs, written to `output`/pairs so that any later list is a lookup."""
     pairs = ld.window_pairs(Study(spark, folder).calls(cohort))
-    return write_table(pairs, f"{output_folder(spark, output)}/pairs", "chrom")
+    return write_table(pairs, f"{output_folder(spark, output)}/pairs", "chrom", sort_by=["bp_a"])
 
 
 LD_WINDOW_PAIRS_SQL = f"""
@@ -78,6 +78,30 @@ def ld_long_range_search(spark: SparkSession, folder: str, cohort: Selector = EU
     return genome_wide.long_range_pairs(Study(spark, folder).calls(cohort))
 
 
+def ld_reference_panel(
+    spark: SparkSession, folder: str, cohort: Selector = EUROPEANS, output: str | None = None
+) -> DataFrame:
+    """Nearly independent regions for polygenic scoring, and each record's summed r2 within its own.
+
+    The regions' records go to the table `output`/records, and their matrices to `output`/matrices.
+    """
+    records, output = materialize(regions.cut_regions(Study(spark, folder).calls(cohort))), output_folder(spark, output)
+    members, matrices = concurrently(
+        spark,
+        lambda: write_table(records.drop("dosages"), f"{output}/records", "chrom", sort_by=["pos", "record_id"]),
+        lambda: write_table(regions.correlation_matrices(records), f"{output}/matrices", "chrom"),
+    )
+    sums = matrices.selectExpr("inline(arrays_zip(record_ids, r))").selectExpr(
+        "record_ids AS record_id", "aggregate(r, 0D, (total, cell) -> total + coalesce(cell * cell, 0)) AS region_r2"
+    )
+    return members.join(sums, "record_id").select("record_id", "chrom", "pos", "region_no", "region_r2")
+
+
+def selection_scan(spark: SparkSession, folder: str, cohort: Selector = EUROPEANS) -> DataFrame:
+    """Alleles on unusually long shared haplotypes, the trace that recent selection leaves in LD."""
+    return sweeps.shared_lengths(Study(spark, folder).calls(cohort))
+
+
 def ld_prune(spark: SparkSession, folder: str, cohort: Selector = EUROPEANS) -> DataFrame:
     """The common records, thinned to a set without nearby LD."""
     return selection.prune(Study(spark, folder).calls(cohort))

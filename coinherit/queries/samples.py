@@ -10,7 +10,8 @@ from coinherit.operators.cohorts import Selector
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.identifiers import mark_listed
 from coinherit.parallel.scratch import concurrently
-from coinherit.plans.rewrite import REFUSED_FILES, export_vcf
+from coinherit.plans.findings import REFUSED_FILES
+from coinherit.plans.rewrite import export_vcf
 from coinherit.queries import sql
 from coinherit.queries.defaults import EUROPEANS, output_folder
 from coinherit.sources.text import read_lines, write_findings

@@ -126,6 +126,24 @@ report_pairs AS (
     FROM (SELECT DISTINCT *, {tokens("line_text")} AS t FROM ld_report_lines)
     WHERE len(t) = 7 AND regexp_full_match(t[2] || ' ' || t[5], '[0-9]{{1,18}} [0-9]{{1,18}}'))"""
 
+# The linked pairs of `scores` with `d` and `dprime`.
+DPRIMES = """
+haplotypes AS (
+    SELECT record_id, flatten(list(if(dosage >= 0, [a1 > 0, a2 > 0], [NULL, NULL]) ORDER BY place)) AS carry
+    FROM dosages GROUP BY record_id),
+counts AS (
+    SELECT record_a, record_b, r2, count(*) AS m, count(*) FILTER (at_a) AS x, count(*) FILTER (at_b) AS y,
+           m * count(*) FILTER (at_a AND at_b) - x * y AS u
+    FROM (SELECT record_a, record_b, r2, unnest(a.carry) AS at_a, unnest(b.carry) AS at_b
+          FROM scores JOIN haplotypes a ON a.record_id = record_a JOIN haplotypes b ON b.record_id = record_b
+          WHERE r2 >= 0.5)
+    WHERE at_a IS NOT NULL AND at_b IS NOT NULL GROUP BY record_a, record_b, r2),
+dprimes AS (
+    SELECT record_a, record_b, r2, if(a.phase_known AND b.phase_known, u / (m * m), NULL) AS d,
+           if(d IS NULL, NULL, abs(u)) / nullif(
+               if(u >= 0, least(x * (m - y), (m - x) * y), least(x * y, (m - x) * (m - y))), 0) AS dprime
+    FROM counts JOIN records a ON a.record_id = record_a JOIN records b ON b.record_id = record_b)"""
+
 
 def calls(members: str = "true", source: str = "loaded", cohort: str = "''", panel: str = "panel") -> str:
     """`raw_calls`: the `raw` call, or null, of each member of each cohort at each record."""

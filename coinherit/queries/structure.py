@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coinherit.operators import ancestry, relatedness
-from coinherit.operators.cohorts import SUPERPOPULATIONS
+from coinherit.operators.cohorts import SUPERPOPULATIONS, Selector
+from coinherit.operators.ld import listed_ld
+from coinherit.parallel.scratch import concurrently
 from coinherit.queries import sql
+from coinherit.queries.defaults import EUROPEANS, output_folder
+from coinherit.sources.text import write_tsv
 from coinherit.study import Study
 
 
@@ -53,6 +57,23 @@ FROM (SELECT a.sample_name AS sample_a, b.sample_name AS sample_b
 LEFT JOIN shared USING (sample_a, sample_b)"""
 
 
+def unrelated_cohort(
+    spark: SparkSession, folder: str, cohort: Selector = EUROPEANS, output: str | None = None
+) -> DataFrame:
+    """LD among a largest set of unrelated samples; `output` lists who is kept and who is not."""
+    study, output = Study(spark, folder), output_folder(spark, output)
+    calls = study.calls(cohort)
+    kept, removed = relatedness.unrelated_samples(calls)
+    calls = calls.with_samples(kept)
+    pairs, _, _ = concurrently(
+        spark,
+        lambda: listed_ld(calls, study.listed, ["record_id"]),
+        lambda: write_tsv(kept.select("line_no", "sample_name", "pop", "super_pop"), f"{output}/kept_samples.tsv"),
+        lambda: write_tsv(removed, f"{output}/removed_samples.tsv"),
+    )
+    return pairs.drop("r").selectExpr("*", f"{len(calls.samples)}L AS cohort_size")
+
+
 def sample_pca(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's place on the four main axes of population structure."""
     return ancestry.principal_components(Study(spark, folder).calls())

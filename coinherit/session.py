@@ -24,24 +24,23 @@ RUNTIME_DEFAULTS = {
 }
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply `RUNTIME_DEFAULTS` wherever the session has no value of its own."""
-    defaults, context = dict(RUNTIME_DEFAULTS), spark.sparkContext
-    if context.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
-
-
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session; the master and resources come from `spark-submit` or `settings`."""
-    defaults = {
+    """Start or join a session; the master and resources come from `spark-submit` or `settings`.
+
+    `RUNTIME_DEFAULTS` are applied wherever the session has no value of its own.
+    """
+    startup = {
         "spark.app.name": "coinherit",
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return tune(SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate())
+    spark = SparkSession.builder.config(map=startup | (settings or {})).getOrCreate()
+    defaults, context = dict(RUNTIME_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

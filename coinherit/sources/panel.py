@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinherit.sources.text import scan_text
+from coinherit.operators.cohorts import MAX_SAMPLES
+from coinherit.parallel.batches import local_frame
+from coinherit.sources.text import read_small_file
 
 # Each column of the panel, with the titles that it may have in a file.
 _TITLES = {
@@ -16,15 +18,13 @@ _OPTIONAL = {"gender"}
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    """Read one tab-separated panel file by the titles on its first line.
+    """Read one tab-separated panel file, whole or in parts, by the titles on its first line.
 
     Other columns are ignored, an empty label is null, and `line_no` ascends in row order.
     """
-    lines = scan_text(spark, path).selectExpr(
-        "_metadata.file_block_start + monotonically_increasing_id() + 1 AS line_no", "line_text"
-    )
-    first = lines.first()
-    titles = first.line_text.split("\t") if first else []
+    texts = read_small_file(spark, path, MAX_SAMPLES + 1)
+    lines = local_frame(spark, "line_no bigint, line_text string", line_no=range(1, len(texts) + 1), line_text=texts)
+    titles = texts[0].split("\t") if texts else []
     fields = {}
     for name, accepted in _TITLES.items():
         place = next((titles.index(title) for title in accepted if title in titles), -1)

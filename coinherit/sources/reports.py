@@ -1,11 +1,14 @@
 """LD reports: a header, then one scored pair of variants per line."""
 
+from collections.abc import Sequence
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinherit.functions.genome import chromosome_label
 from coinherit.functions.text import tokens
-from coinherit.sources.text import Paths, read_lines, scan_text, write_text_files
+from coinherit.sources.text import Paths, read_lines, scan_text, write_text_file, write_text_files
 
 # The columns of a report; its header line spells them in capitals.
 REPORT_COLUMNS = ("chr_a", "bp_a", "snp_a", "chr_b", "bp_b", "snp_b", "r2")
@@ -53,37 +56,54 @@ def read_report_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return read_lines(spark, paths).selectExpr("file_name AS report_name", "line_no", "line_text")
 
 
-def read_reports(spark: SparkSession, paths: Paths) -> DataFrame:
+def report_columns(dprime: bool) -> tuple[str, ...]:
+    return (*REPORT_COLUMNS, "dprime") if dprime else REPORT_COLUMNS
+
+
+def read_reports(spark: SparkSession, paths: Paths, dprime: bool = False) -> DataFrame:
     """The pairs in tab-separated reports, as `write_reports` writes them."""
-    fields = scan_text(spark, paths).selectExpr(r"split(line_text, '\t') AS fields")
-    named = fields.selectExpr(
-        *(f"get(fields, {place}) AS {name}" for place, name in enumerate(REPORT_COLUMNS))
-    )
-    typed = {
-        "bp_a": F.expr("try_cast(bp_a AS bigint)"),
-        "bp_b": F.expr("try_cast(bp_b AS bigint)"),
-        "r2": F.expr("nanvl(try_cast(r2 AS double), NULL)"),
-    }
-    return named.withColumns(typed).where("bp_a IS NOT NULL")
+    return report_rows(scan_text(spark, paths), dprime)
+
+
+def report_rows(lines: DataFrame, dprime: bool = False) -> DataFrame:
+    """`read_reports` for lines of text."""
+
+    def typed(place: int, name: str) -> str:
+        field = f"get(fields, {place})"
+        if name in ("r2", "dprime"):
+            return f"nanvl(try_cast({field} AS double), NULL) AS {name}"
+        return f"try_cast({field} AS {'bigint' if name.startswith('bp') else 'string'}) AS {name}"
+
+    fields = lines.selectExpr(r"split(line_text, '\t') AS fields")
+    return fields.selectExpr(*starmap(typed, enumerate(report_columns(dprime)))).where("bp_a IS NOT NULL")
 
 
 def write_reports(
-    pairs: DataFrame, reports: DataFrame, folder: str, order: tuple[str, ...] = REPORT_COLUMNS
+    pairs: DataFrame,
+    reports: DataFrame,
+    folder: str,
+    order: Sequence[str] = REPORT_COLUMNS,
+    keep_others: bool = False,
 ) -> None:
-    """Write each `report_name` of `reports` as a tab-separated file of its `pairs`.
+    """Write each `report_name` of `reports`, even one without `pairs`, as a tab-separated file.
 
-    A report without pairs is still written, so it too replaces the earlier report of its name.
-    `pairs` is read twice.
+    They replace the reports of an earlier run, or with `keep_others` only those of their own names.
+    If `pairs`, which is read twice, has a column `dprime`, so have the reports.
     """
-    names = reports.select("report_name").distinct()
-    cells = ", ".join(REPORT_COLUMNS[:-1])
-    rows = pairs.selectExpr(
-        "report_name",
-        "true AS is_pair",
-        rf"concat_ws('\t', {cells}, coalesce(string(r2), 'nan')) AS line_text",
-        *order,
-    )
-    headers = names.withColumns({"is_pair": F.lit(False), "line_text": F.lit(HEADER)})
-    lines = headers.unionByName(rows, allowMissingColumns=True)
-    write_text_files(lines.withColumnRenamed("report_name", "file_name"), folder, ["is_pair", *order])
-    return pairs
+    lines = _report_lines(pairs, reports.select("report_name").distinct())
+    named, series = lines.withColumn("file_name", F.col("report_name")), None if keep_others else "files"
+    write_text_files(named, folder, ["is_pair", *order], series=series)
+
+
+def write_report(pairs: DataFrame, path: str) -> None:
+    """`write_reports` for all `pairs` as the one file `path`."""
+    write_text_file(_report_lines(pairs, pairs.sparkSession.range(1)), path, ["is_pair", *REPORT_COLUMNS])
+
+
+def _report_lines(pairs: DataFrame, reports: DataFrame) -> DataFrame:
+    """A header line for each row of `reports`, and a line for each pair."""
+    columns = report_columns("dprime" in pairs.columns)
+    cells = (f"coalesce(string({name}), '{'nan' if name in ('r2', 'dprime') else '.'}')" for name in columns)
+    rows = pairs.withColumns({"is_pair": F.lit(True), "line_text": F.concat_ws("\t", *map(F.expr, cells))})
+    headers = reports.withColumns({"is_pair": F.lit(False), "line_text": F.lit("\t".join(columns).upper())})
+    return headers.unionByName(rows, allowMissingColumns=True)

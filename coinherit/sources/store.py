@@ -3,39 +3,48 @@
 A change only ever writes new folders, and then a small numbered file that lists the folders that
 now make up each table. Readers follow the latest list, so a change that stops half way is simply
 not there, and can be repeated. A store has one writer at a time.
+
+An upsert only appends its own rows, and readers combine the rows of a key. Folders are merged once
+the later ones have grown as large as an earlier one, so a row is rewritten a logarithmic number of times.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coinherit.filesystem import FileSystem
-from coinherit.parallel.joins import first_per_key
+from coinherit.parallel.joins import attach, first_per_key
 
 VERSIONS = "_versions"
 
-# The folder name that Spark gives to the partition of the empty string.
-_BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Fewer folders than this are not worth merging.
+MIN_MERGED_FOLDERS = 4
+
+Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns, and the column by which its folders are partitioned."""
+    """A table's columns, and the column by which its folders are partitioned.
+
+    A table for upserts also has a `key` without nulls, and a way to `combine` a key's rows into one.
+    """
 
     schema: str
     partition: str | None = None
+    key: Sequence[str] = ()
+    combine: Combine | None = None
 
 
-def hash_bucket(n_buckets: int, *keys: str) -> Column:
-    """A partition value for tables that have no natural one."""
-    return F.expr(f"int(pmod(xxhash64({', '.join(keys)}), {n_buckets}))")
+def greatest_by(*expressions: str) -> Combine:
+    """Let the row with the greatest values of the SQL `expressions` win its key; null is least."""
+    return lambda rows, key: first_per_key(rows, key, *(F.expr(each).desc() for each in expressions))
 
 
 class Store:
@@ -59,11 +68,20 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now; later changes do not affect the returned frame."""
-        return self._scan(name, self._folders[name])
+        table, folders = self._tables[name], self._folders[name]
+        if not table.key or len(folders) < 2:
+            return self._scan(name, folders)
+        # The first folder is by far the largest. Only its rows with a changed key are shuffled.
+        base, changes = self._scan(name, folders[:1]), self._scan(name, folders[1:])
+        changed, unchanged = (
+            attach(base, changes.select(*table.key), table.key, table.key[0], how) for how in ("semi", "anti")
+        )
+        combined = table.combine(changes.unionByName(changed), table.key)
+        return combined.select(base.columns).unionByName(unchanged)
 
     @contextmanager
     def change(self, batch_id: int = -1) -> Iterator[None]:
-        """Publish the block's appends, replacements and upserts together, or none of them."""
+        """Publish the block's appends and upserts together, or none of them."""
         try:
             yield
             state = {
@@ -74,9 +92,7 @@ class Store:
             listing = f"{self._path}/{VERSIONS}/{state['version']:012}.json"
             if self._files.exists(listing):
                 raise RuntimeError(f"another job changed {self._path} meanwhile; run this one again")
-            draft = f"{listing}.{uuid.uuid4().hex}"
-            self._files.write(draft, json.dumps(state))
-            self._files.move(draft, listing)
+            self._files.publish(listing, json.dumps(state))
         finally:
             self._load()
 
@@ -90,49 +106,25 @@ class Store:
         self._folders[name].append(folder)
         return self._scan(name, [folder])
 
-    def rewrite(self, name: str, touching: DataFrame, edit) -> None:
-        """Replace the partitions in which `touching` has rows by `edit` of their present rows."""
-        partition, present = self._tables[name].partition, self.read(name)
-        if self._folders[name]:
-            values = [value for (value,) in touching.select(partition).distinct().collect()]
-            present = present.where(F.col(partition).isin(values))
-            dropped = {f"{partition}={str(value) or _BLANK_PARTITION}" for value in values}
-            self._folders[name] = [
-                folder
-                for folder in self._partition_folders(name, self._folders[name])
-                if unquote(folder.split("/")[1]) not in dropped
-            ]
-        self.append(name, edit(present))
-
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], *order: Column | str) -> None:
-        """Merge `rows`, which is read twice, into a table: the first in `order` wins its key."""
-
-        def merge(present: DataFrame) -> DataFrame:
-            return first_per_key(present.unionByName(rows.select(present.columns)), keys, *order)
-
-        self.rewrite(name, rows, merge)
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends have left in many small files."""
-        rows = self.read(name)
-        self._folders[name] = []
-        self.append(name, rows)
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        """Merge `rows` into a table that has a key, at the cost of writing just them."""
+        table = self._tables[name]
+        self.append(name, table.combine(rows, table.key))
+        sizes = [self._files.size(f"{self._path}/{name}/{folder}") for folder in self._folders[name]]
+        for first in range(len(sizes) - MIN_MERGED_FOLDERS + 1):
+            if sum(sizes[first + 1 :]) >= sizes[first]:
+                return self.compact(name, first)
+
+    def compact(self, name: str, first: int = 0) -> None:
+        """Merge a table's folders from the `first` on into one, with few files and one row per key."""
+        table, rows = self._tables[name], self._scan(name, self._folders[name][first:])
+        del self._folders[name][first:]
+        self.append(name, table.combine(rows, table.key) if table.key else rows)
 
     def unused_folders(self, name: str) -> list[str]:
-        """Folders that were replaced or never published. Removing them is left to the operator."""
-        changes = [path.rsplit("/", 1)[1] for path in self._files.glob(self._path, f"{name}/*=*")]
-        found, used = (self._partition_folders(name, each) for each in (changes, self._folders[name]))
-        return [f"{self._path}/{name}/{folder}" for folder in sorted(set(found) - set(used))]
-
-    def _partition_folders(self, name: str, folders: list[str]) -> list[str]:
-        if not self._tables[name].partition:
-            return folders
-        whole = (folder for folder in folders if "/" not in folder)
-        return [folder for folder in folders if "/" in folder] + [
-            "/".join(path.split("/")[-2:])
-            for folder in whole
-            for path in self._files.glob(self._path, f"{name}/{folder}/*=*")
-        ]
+        """Folders that were merged or never published. Removing them is left to the operator."""
+        found = {path.rsplit("/", 1)[1] for path in self._files.glob(self._path, f"{name}/*=*")}
+        return [f"{self._path}/{name}/{folder}" for folder in sorted(found - set(self._folders[name]))]
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         table, root = self._tables[name], f"{self._path}/{name}"

@@ -4,34 +4,48 @@ import logging
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import quote, unquote, unquote_plus
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinherit.filesystem import FileSystem, escape_glob
 from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import materialize, scratch_folder, write_table
+from coinherit.sources.outputs import OutputFolder
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
 _PART = re.compile(r"part-\d")
+_SECTION = re.compile(r"/section=\d+$")
 _SCHEME = "^[^/]*/+"
+_PARTS_OF = "file=-"
 
 # Names that Spark would hide, decompress or take for a part of another file.
-_MISLEADING = re.compile(r"^[._]|^p(?=art-\d)|\.(?=(b?gz|gzip|bz2|deflate|lz4|snappy|zstd?)$)")
+_MISLEADING = re.compile(r"^[._]|^p(?=art-\d)|^f(?=ile=-)|\.(?=(b?gz|gzip|bz2|deflate|lz4|snappy|zstd?)$)")
 
 
 def scan_text(spark: SparkSession, paths: Paths) -> DataFrame:
     """The lines of plain or compressed files, folders or glob patterns, as `line_text`."""
-    if isinstance(paths, str | os.PathLike):
-        # Given a lone pattern, Spark logs a stack trace before it thinks of expanding it.
-        paths = [*map(escape_glob, FileSystem(spark, paths).expand(str(paths)))] or [paths]
+    given = [paths] if isinstance(paths, str | os.PathLike) else paths
+    return scan_files(spark, [path for pattern in given for path in _resolve(spark, str(pattern))])
+
+
+def _resolve(spark: SparkSession, pattern: str) -> list[str]:
+    """Exact patterns for what `pattern` matches, following the manifests of output folders."""
+    files, (folder, _, name) = FileSystem(spark, pattern), pattern.rpartition("/")
+    matches = files.expand(pattern) or files.expand(OutputFolder(files, folder or ".").locate(name))
+    contents = (OutputFolder(files, path).contents() if files.is_folder(path) else [path] for path in matches)
+    return [escape_glob(path) for paths in contents for path in paths] if matches else [pattern]
+
+
+def scan_files(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    """`scan_text` for files whose places are known already."""
     try:
-        lines = spark.read.text([str(path) for path in paths], recursiveFileLookup=True)
+        lines = spark.read.text(patterns, recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -53,7 +67,7 @@ def _group_parts(uris: Iterable[str]) -> dict[str, list[str]]:
         folder, leaf = uri.rsplit("/", 1)
         if leaf.endswith(".bgz"):
             raise ValueError(f"Spark would not decompress {uri}; rename it to end in .gz")
-        location = folder if _PART.match(leaf) else uri
+        location = _SECTION.sub("", folder) if _PART.match(leaf) else uri
         name = _logical_name(unquote(location.rsplit("/", 1)[1]))
         if locations.setdefault(name, location) != location:
             raise ValueError(f"two inputs are named {name}: {locations[name]} and {location}")
@@ -72,27 +86,44 @@ def stored_name(name: str) -> str:
 
 
 def _logical_name(stored: str) -> str:
+    if stored.startswith(_PARTS_OF):
+        return unquote_plus(unquote(stored.removeprefix(_PARTS_OF)))
     stored = stored.removesuffix(".gz")
     return "" if stored == "%" else unquote(stored)
 
 
+def read_small_file(spark: SparkSession, path: str, max_lines: int) -> list[str]:
+    """The lines of one file, or of its parts, in order. More than `max_lines` are an error."""
+    columns = ("_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id()", "line_text")
+    found = scan_text(spark, path).selectExpr(*columns).limit(max_lines + 1).toArrow()
+    if len(found) > max_lines:
+        raise ValueError(f"{path} has more than {max_lines} lines")
+    uris, *rest = (column.to_pylist() for column in found.columns)
+    return [line for *_, line in sorted(zip(map(_natural_order, uris), *rest))]
+
+
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The lines at `paths`: `file_name`, `file_no` from 0, `line_no` from 1 and `line_text`.
+    """The lines at `paths`: `file_name`, `file_no` from 0, `line_no` from 1 and `line_text`."""
+    return number_lines(scan_text(spark, paths))
+
+
+def number_lines(text: DataFrame, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> DataFrame:
+    """`read_lines` for the result of `scan_text`, with whatever `parse` makes of each `line_text`.
 
-    The text is read once, into a scratch table. That fixes each line's place within its input
-    split, and lets later passes run in parallel even if the input is one unsplittable gzip file.
+    The text is read and parsed once, into a scratch table. That fixes each line's place within its
+    input split, and lets later passes read just their columns, in parallel even if the input is
+    one unsplittable gzip file. `parse` has to keep every row and all other columns.
     """
-    text = scan_text(spark, paths)
     placed = text.selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS place",
         "line_text",
     )
-    lines = write_table(placed, f"{scratch_folder(spark, 'text')}/lines")
+    lines = write_table(parse(placed), f"{scratch_folder(text.sparkSession, 'text')}/lines")
     splits = materialize(_number_splits(lines, _group_parts(text.inputFiles())))
     return attach(lines, splits, ["uri", "split_start"], "place").selectExpr(
-        "file_name", "file_no", "place + shift AS line_no", "line_text"
+        "file_name", "file_no", "place + shift AS line_no", *lines.drop("uri", "split_start", "place").columns
     )
 
 
@@ -117,47 +148,85 @@ def _number_splits(lines: DataFrame, files: dict[str, list[str]]) -> DataFrame:
 
 
 def write_text_files(
-    lines: DataFrame, folder: str, order: Sequence[str], compress: bool = False
+    lines: DataFrame,
+    folder: str,
+    order: Sequence[str],
+    compress: bool = False,
+    series: str | None = "files",
+    section: Column | None = None,
 ) -> list[str]:
-    """Write one file per `file_name` into `folder`, with its `line_text` in `order`.
+    """Write one file per `file_name` into `folder`, with its `line_text` in `order`; return the paths.
 
-    Tasks write ranges of lines, so a large file is shared among many, and the file system joins
-    the parts. A file appears only when it is complete, and replaces an earlier file of its name;
-    nothing else in `folder` is touched. Where the file system cannot join files, as on object stores,
-    each file is a folder of numbered parts. `lines` is read twice. Returns the paths written.
+    All at once, they replace the files that earlier runs wrote there for the same `series`; see
+    `OutputFolder`. A large file is shared among many tasks. These take ranges of lines, for which
+    `lines` is read twice, or else one `section` each: a number, from 0, that ascends with `order`.
     """
     folder, files = str(folder), FileSystem(lines.sparkSession, folder)
-    suffix = ".gz" if compress else ""
-    publish = _publish_file if files.can_concatenate(folder) else _publish_parts
-    with files.staging_folder(folder) as staging:
-        (
-            lines.withColumn("file", F.expr("concat('-', url_encode(file_name))"))
-            .repartitionByRange("file", *order)
-            .sortWithinPartitions("file", *order)
-            .select("file", "line_text")
-            .write.partitionBy("file")
-            .text(f"{staging}/parts", compression="gzip" if compress else "none")
-        )
-        targets = defaultdict(list)
-        for part in sorted(files.glob(staging, "parts/*/part-*"), key=_natural_order):
-            name = unquote_plus(unquote(part.split("/")[-2].removeprefix("file=-")))
-            targets[f"{folder}/{stored_name(name)}{suffix}"].append(part)
-        for target, parts in targets.items():
-            publish(files, parts, target, suffix)
-    return list(targets)
+    output = OutputFolder(files, folder)
+    with output.new_run() as run:
+        places = _write_run(files, lines, folder, run, order, compress, section)
+        output.publish(places, series)
+    return [f"{folder}/{name}" for name in places]
+
+
+def write_text_file(lines: DataFrame, path: str, order: Sequence[str], section: Column | None = None) -> str:
+    """Write all `lines` as the one file `path`, gzipped if it ends in .gz, and replace it in one step.
+
+    Where the file system cannot join parts, `path` becomes an output folder that holds just that file.
+    """
+    path, files = str(path), FileSystem(lines.sparkSession, path)
+    folder, name = path.rsplit("/", 1) if "/" in path else (".", path)
+    lines, compress = lines.withColumn("file_name", F.lit(_logical_name(name))), name.endswith(".gz")
+    if not files.can_concatenate(path):
+        write_text_files(lines, path, order, compress, section=section)
+        return path
+    run = files.temporary_folder(folder, "_run")
+    try:
+        for place in _write_run(files, lines, run, "parts", order, compress, section).values():
+            files.move(f"{run}/{place}", path)
+    finally:
+        files.remove(run)
+    return path
+
+
+def _write_run(
+    files: FileSystem,
+    lines: DataFrame,
+    folder: str,
+    run: str,
+    order: Sequence[str],
+    compress: bool,
+    section: Column | None,
+) -> dict[str, str]:
+    """Write the files into `folder`/`run`, and return each one's name and its place within `folder`."""
+    lines, keys = lines.withColumn("file", F.expr("concat('-', url_encode(file_name))")), ["file"]
+    if section is None:
+        dealt = lines.repartitionByRange("file", *order)
+    else:
+        keys.append("section")
+        dealt = lines.withColumn("section", section).repartition(*keys)
+    writer = dealt.sortWithinPartitions(*keys, *order).select(*keys, "line_text").write.partitionBy(keys)
+    writer.text(f"{folder}/{run}", compression="gzip" if compress else "none")
+
+    parts_of, places = defaultdict(list), {}
+    for part in sorted(files.glob(f"{folder}/{run}", "*/" * len(keys) + "part-*"), key=_natural_order):
+        parts_of[part.split("/")[-1 - len(keys)]].append(part)
+    joinable = files.can_concatenate(folder)
+    for parts_folder, parts in parts_of.items():
+        name = stored_name(_logical_name(parts_folder)) + (".gz" if compress else "")
+        places[name] = f"{run}/{name if joinable else parts_folder}"
+        if joinable:
+            files.concatenate(parts, f"{folder}/{places[name]}")
+    return places
 
 
 def write_tsv(rows: DataFrame, path: str) -> str:
     """Write `rows`, which is read twice, as one sorted, tab-separated file with a header line."""
-    folder, _, name = str(path).rpartition("/")
-    header = rows.sparkSession.sql("SELECT false AS _is_row, ? AS _line", ["\t".join(rows.columns)])
+    header = rows.sparkSession.sql("SELECT false AS is_row, ? AS line_text", ["\t".join(rows.columns)])
     cells = ", ".join(f"coalesce(string({column}), '')" for column in rows.columns)
-    body = rows.selectExpr("true AS _is_row", rf"concat_ws('\t', {cells}) AS _line", "struct(*) AS _row")
-    lines = header.unionByName(body, allowMissingColumns=True).withColumns(
-        {"file_name": F.lit(name.removesuffix(".gz")), "line_text": F.col("_line")}
-    )
-    (written,) = write_text_files(lines, folder or ".", ["_is_row", "_row"], name.endswith(".gz"))
-    return written
+    body = rows.select(F.expr(rf"concat_ws('\t', {cells})"), F.struct("*"), F.lit(True))
+    lines = header.unionByName(body.toDF("line_text", "row", "is_row"), allowMissingColumns=True)
+    return write_text_file(lines, path, ["is_row", "row"])
 
 
 def write_findings(findings: DataFrame, path: str) -> DataFrame:
@@ -167,25 +236,3 @@ def write_findings(findings: DataFrame, path: str) -> DataFrame:
     if count := findings.count():
         logging.getLogger(__name__).warning("%d findings are listed in %s", count, written)
     return findings
-
-
-def _publish_file(files: FileSystem, parts: list[str], target: str, suffix: str) -> None:
-    whole = parts[0]
-    if len(parts) > 1:
-        whole = f"{whole}.joined{suffix}"
-        files.concatenate(parts, whole)
-    files.move(whole, target)
-
-
-def _publish_parts(files: FileSystem, parts: list[str], target: str, suffix: str) -> None:
-    files.make_folder(target)
-    for surplus in files.glob(target, "part-*")[len(parts) :]:
-        files.write(surplus)
-    for number, part in enumerate(parts):
-        files.move(part, f"{target}/part-{number:07}{suffix}")
-    files.write(f"{target}/_SUCCESS")
-
-
-def is_complete(files: FileSystem, path: str) -> bool:
-    """Whether `write_text_files` has finished writing the file at `path`."""
-    return files.exists(f"{path}/_SUCCESS" if files.is_folder(path) else path)

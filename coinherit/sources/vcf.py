@@ -1,68 +1,89 @@
 """VCF text to call sets and back. No field is interpreted or rewritten on the way."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinherit.callset import FIELDS, CallSet, column_lines, header_lines, with_call_text
+from coinherit.callset import DROPPED_COLUMNS, FIELDS, CallSet, column_lines, header_lines, with_call_text
 from coinherit.functions.text import chomp, whole_number
 from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import materialize
-from coinherit.sources.text import Paths, read_lines, write_text_files
+from coinherit.sources.text import Paths, number_lines, scan_text, write_text_file, write_text_files
 
 # A record_id read from text is its file's number, shifted by this many bits, plus its line number.
 LINE_BITS = 36
 
+# One task writes the records that came from this many consecutive lines.
+SECTION_LINES = 2**14
 
-def _split_fields(lines: DataFrame) -> DataFrame:
-    """The data lines, with their fixed fields as the array `fields` and the rest as `calls`."""
-    head = r"substring_index(line_text, '\t', 9)"
-    return (
-        lines.where(r"line_text NOT IN ('', '\r') AND NOT startswith(line_text, '#')")
-        .withColumn("line_text", chomp("line_text"))
-        .selectExpr(
-            "*",
-            rf"split({head}, '\t') AS fields",
-            f"if({head} = line_text, NULL, substr(line_text, length({head}) + 2)) AS calls",
-        )
+_SPLIT_COLUMNS = ("comment", "fields", "calls", "n_found")
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Replace `line_text` by its parts, which is the only step that has to look at all the text.
+
+    A `#` line becomes a `comment`. A data line gives its fixed `fields`, the rest as `calls`, and
+    `n_found`, its number of fields. An empty line has none of these.
+    """
+    head = r"substring_index(data, '\t', 9)"
+    n_found = r"octet_length(data) - octet_length(replace(data, '\t')) + 1"
+    is_data = F.expr(r"line_text NOT IN ('', '\r') AND NOT startswith(line_text, '#')")
+    return lines.withColumn("data", F.when(is_data, chomp("line_text"))).selectExpr(
+        "* EXCEPT (line_text, data)",
+        "if(startswith(line_text, '#'), line_text, NULL) AS comment",
+        rf"split({head}, '\t') AS fields",
+        f"if({head} = data, NULL, string(substr(binary(data), octet_length({head}) + 2))) AS calls",
+        f"{n_found} AS n_found",
     )
 
 
-def _name_fields(pos: Column) -> dict[str, Column]:
-    """The fields by name. POS is there twice: as the number `pos` and verbatim as `pos_text`."""
+def comment_lines(split: DataFrame) -> DataFrame:
+    """The `#` lines among split lines, checkpointed."""
+    comments = split.where("comment IS NOT NULL")
+    return materialize(comments.selectExpr("file_name", "line_no", "comment AS line_text"))
+
+
+def _name_fields(split: DataFrame, pos: Column) -> DataFrame:
+    """The data lines with their fields by name. POS is the number `pos` and, verbatim, `pos_text`."""
     named = {name: F.expr(f"get(fields, {place})") for place, name in enumerate(FIELDS)}
-    return named | {"pos": pos, "pos_text": named["pos"]}
+    return split.where("fields IS NOT NULL").withColumns(named | {"pos": pos, "pos_text": named["pos"]})
 
 
-def check_lines(lines: DataFrame, columns: DataFrame) -> DataFrame:
-    """Every line that is neither empty nor a `#` line, parsed against its file's column line.
+def check_lines(split: DataFrame, columns: DataFrame) -> DataFrame:
+    """The data lines among split lines, judged by their file's column line.
 
     `columns` comes from `column_lines`. The result adds the fields of a record and `reason`,
     which names the line's first fault and is null for a sound record.
     """
     expected = columns.select("file_name", "column_line_no", "n_fields")
-    n_found = r"octet_length(line_text) - octet_length(replace(line_text, '\t')) + 1"
-    reason = f"""CASE
+    reason = """CASE
         WHEN column_line_no IS NULL OR line_no < column_line_no THEN 'no_header'
-        WHEN n_fields < 9 OR n_fields != {n_found} THEN 'field_count'
+        WHEN n_fields < 9 OR n_fields != n_found THEN 'field_count'
         WHEN chrom = '' OR ref_allele = '' THEN 'empty_field'
         WHEN pos IS NULL THEN 'bad_pos'
     END"""
-    return (
-        attach(_split_fields(lines), expected, ["file_name"], "line_no", "left")
-        .withColumns(_name_fields(whole_number(F.get("fields", 1))))
-        .withColumn("reason", F.expr(reason))
-        .drop("fields", "n_fields")
-    )
+    named = _name_fields(split, whole_number(F.get("fields", 1)))
+    return attach(named, expected, ["file_name"], "line_no", "left").withColumn("reason", F.expr(reason))
+
+
+def _check_tolerantly(split: DataFrame) -> DataFrame:
+    reason = F.expr("CASE WHEN info IS NULL THEN 'field_count' WHEN pos IS NULL THEN 'bad_pos' END")
+    return _name_fields(split, F.get("fields", 1).try_cast("bigint")).withColumn("reason", reason)
 
 
 def sound_records(checked: DataFrame) -> DataFrame:
-    return checked.where("reason IS NULL").drop("reason", "line_text")
+    return checked.where("reason IS NULL").drop("reason", "comment", "fields", "n_found", "n_fields")
+
+
+def rejected_text() -> Column:
+    """A checked line put together again if it is rejected, and else null."""
+    return F.expr(r"if(reason IS NULL, NULL, concat_ws('\t', fields, calls))")
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
-    return checked.where("reason IS NOT NULL").drop(*FIELDS, "calls")
+    whole = checked.where("reason IS NOT NULL").withColumn("line_text", rejected_text())
+    return whole.drop(*FIELDS, *_SPLIT_COLUMNS, "n_fields")
 
 
 def parse_vcf(lines: DataFrame, tolerant: bool = False) -> CallSet:
@@ -71,24 +92,36 @@ def parse_vcf(lines: DataFrame, tolerant: bool = False) -> CallSet:
     By default a line must pass `check_lines`. With `tolerant`, any line with eight fields and an
     integer position is a record, and samples beyond the end of its calls simply have no call.
     """
-    comments = lines.where("startswith(line_text, '#')")
-    headers = materialize(comments.select("file_name", "line_no", "line_text"))
-    if not tolerant:
-        return CallSet(sound_records(check_lines(lines, column_lines(headers))), headers)
-    named = _split_fields(lines).withColumns(_name_fields(F.get("fields", 1).try_cast("bigint")))
-    records = named.where("pos IS NOT NULL AND info IS NOT NULL").drop("fields", "line_text")
-    return CallSet(records, headers)
+    return _call_set(split_lines(lines), tolerant)
+
+
+def _call_set(split: DataFrame, tolerant: bool) -> CallSet:
+    headers = comment_lines(split)
+    checked = _check_tolerantly(split) if tolerant else check_lines(split, column_lines(headers))
+    return CallSet(sound_records(checked), headers, rejected_lines(checked).select(*DROPPED_COLUMNS))
+
+
+def split_text(text: DataFrame, first_file_no: int = 0, chroms: Collection[str] | None = None) -> DataFrame:
+    """The result of `scan_text` as numbered, split lines, each with a `record_id`.
+
+    With `chroms`, the data lines of other chromosomes count as empty, and are not copied.
+    """
 
+    def split(lines: DataFrame) -> DataFrame:
+        if chroms is not None:
+            wanted = F.col("line_text").startswith("#") | F.substring_index("line_text", "\t", 1).isin(*chroms)
+            lines = lines.withColumn("line_text", F.when(wanted, F.col("line_text")))
+        return split_lines(lines)
 
-def with_record_ids(lines: DataFrame, first_file_no: int = 0) -> DataFrame:
-    """Replace the `file_no` of `read_lines` by a `record_id`."""
     record_id = F.expr(f"(file_no + {first_file_no}) * {2**LINE_BITS} + line_no")
-    return lines.withColumn("record_id", record_id).drop("file_no")
+    return number_lines(text, split).withColumn("record_id", record_id).drop("file_no")
 
 
-def read_vcf(spark: SparkSession, paths: Paths, tolerant: bool = False) -> CallSet:
-    """Read plain or gzipped VCF files, which may all have different samples."""
-    return parse_vcf(with_record_ids(read_lines(spark, paths)), tolerant)
+def read_vcf(
+    spark: SparkSession, paths: Paths, tolerant: bool = False, chroms: Collection[str] | None = None
+) -> CallSet:
+    """Read plain or gzipped VCF files, which may all have different samples, or just their `chroms`."""
+    return _call_set(split_text(scan_text(spark, paths), chroms=chroms), tolerant)
 
 
 def n_calls() -> Column:
@@ -105,13 +138,26 @@ def record_line(records: DataFrame) -> Column:
     return F.expr(rf"concat_ws('\t', {fields}, calls)")
 
 
+def names_files(output: str) -> bool:
+    """Whether `output` is the path of a VCF file, or a pattern for such paths, rather than a folder."""
+    return str(output).endswith((".vcf", ".vcf.gz"))
+
+
 def write_vcf(
-    callset: CallSet, folder: str, order: Sequence[str] = ("record_id",), compress: bool = False
+    callset: CallSet,
+    output: str,
+    order: Sequence[str] = ("record_id",),
+    compress: bool = False,
+    keep_others: bool = False,
 ) -> None:
     """Write one VCF per `file_name`: its header lines, then its records with null spelled `.`.
 
-    `order` holds SQL expressions. Earlier files of the same names are replaced. The records are
-    read twice.
+    `output` is a folder, or else ends in .vcf or .vcf.gz. Then it is the path of the only file, or a
+    pattern with `{name}` for each file's name or `{stem}` for that name without .vcf. The files
+    replace those of an earlier run, or with `keep_others` only those of their own names.
+
+    `order` holds SQL expressions. Records that come from text and stay in their order are read
+    once, and others twice.
     """
     keys = {f"key_{number}": key for number, key in enumerate(order)}
     records = with_call_text(callset.records)
@@ -122,5 +168,26 @@ def write_vcf(
         *(f"{key} AS {name}" for name, key in keys.items()),
     )
     top = header_lines(callset.headers).withColumn("is_record", F.lit(False))
-    lines = top.unionByName(body, allowMissingColumns=True)
-    write_text_files(lines, folder, ["is_record", "line_no", *keys], compress)
+    lines, line_order = top.unionByName(body, allowMissingColumns=True), ["is_record", "line_no", *keys]
+    section = None
+    if "line_no" in records.columns and order[0] == "record_id":
+        section = F.expr(f"if(is_record, 1 + key_0 div {SECTION_LINES}, 0)")
+
+    folder, series = str(output), "files"
+    if names_files(output):
+        folder, _, series = folder.rpartition("/")
+        name, compress = _output_name(series.removesuffix(".gz"), top), series.endswith(".gz")
+        if "{name}" not in series and "{stem}" not in series:
+            write_text_file(lines, output, line_order, section)
+            return
+        lines = lines.withColumn("file_name", name)
+    write_text_files(lines, folder or ".", line_order, compress, None if keep_others else series, section)
+
+
+def _output_name(pattern: str, files: DataFrame) -> Column:
+    """The name that `pattern` gives to each `file_name`, which must differ for each of `files`."""
+    stem = F.regexp_replace("file_name", r"\.vcf\z", "")
+    name = F.replace(F.replace(F.lit(pattern), F.lit("{stem}"), stem), F.lit("{name}"), "file_name")
+    if files.agg(F.count_distinct("file_name") > F.count_distinct(name)).first()[0]:
+        raise ValueError(f"several inputs would be written to one {pattern}; put {{name}} in it")
+    return name

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coinherit.parallel.scratch import materialize
-from coinherit.session import tune
 from coinherit.sources.store import Store, Table
 
 
-class StreamJob(ABC):
-    """A stream whose results and progress live in `folder`."""
+class StoreJob(ABC):
+    """A stream that applies each batch in one change to the `Store` in `folder`.
+
+    The change records the batch's number, so a batch that Spark replays after a stop is skipped.
+    """
+
+    TABLES: dict[str, Table]
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = tune(spark), folder
+        self.spark, self.folder = spark, folder
 
     def follow(self, stream: DataFrame, every: str = "1 minute") -> StreamingQuery:
         """Keep processing `stream` until the returned query is stopped."""
@@ -25,31 +29,16 @@ class StreamJob(ABC):
         self._checkpointed(stream).trigger(availableNow=True).start().awaitTermination()
         return self.read()
 
-    def _checkpointed(self, stream: DataFrame) -> DataStreamWriter:
-        return self._writer(stream).option("checkpointLocation", f"{self.folder}/_checkpoint")
+    def store(self) -> Store:
+        return Store(self.spark, self.folder, **self.TABLES)
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The results so far."""
 
-    @abstractmethod
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The query, up to its trigger and checkpoint."""
-
-
-class StoreJob(StreamJob):
-    """A stream that applies each batch to a `Store` in one change.
-
-    The change records the batch's number, so a batch that Spark replays after a stop is skipped.
-    """
-
-    TABLES: dict[str, Table]
-
-    def store(self) -> Store:
-        return Store(self.spark, self.folder, **self.TABLES)
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._prepare(stream).writeStream.foreachBatch(self._commit)
+    def _checkpointed(self, stream: DataFrame) -> DataStreamWriter:
+        writer = self._prepare(stream).writeStream.foreachBatch(self._commit)
+        return writer.option("checkpointLocation", f"{self.folder}/_checkpoint")
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         # Even a replayed batch has to run once, for Spark to rebuild its own state.

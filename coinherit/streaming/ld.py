@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coinherit.callset import CallSet
+from coinherit.operators.cohorts import on_chromosomes_of
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.ld import MIN_R2, dosages_for, index_ld, select_index
+from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import concurrently, materialize
 from coinherit.sources.snp_lists import mentions
 from coinherit.sources.store import Store, Table
@@ -51,8 +53,7 @@ class GrowingReport(StoreJob):
             new_index = store.append("index", batch.join(self._snp_ids, "snp_id", "left_semi"))
             pairs = index_ld(store.read("index"), batch, min_r2=self._min_r2)
             if store.version:
-                chroms = [chrom for (chrom,) in new_index.select("chrom").distinct().collect()]
-                partners = earlier.where(earlier.chrom.isin(chroms))
+                partners = on_chromosomes_of(earlier, new_index)
                 pairs = pairs.union(index_ld(new_index, partners, min_r2=self._min_r2))
             store.append("pairs", pairs)
 
@@ -76,4 +77,4 @@ class ListAnswers(StoreJob):
 
     def _apply(self, batch: DataFrame, store: Store) -> None:
         pairs = index_ld(select_index(self._records, batch), self._records, min_r2=self._min_r2)
-        store.append("answers", pairs.join(batch.withColumnRenamed("snp_id", "snp_a"), "snp_a"))
+        store.append("answers", attach(pairs, batch.withColumnRenamed("snp_id", "snp_a"), ["snp_a"], "record_b"))

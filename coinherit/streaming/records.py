@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from coinherit.callset import FIELDS, RECORD_SCHEMA, CallSet, column_lines
 from coinherit.operators.genotypes import CohortCalls
@@ -10,8 +9,8 @@ from coinherit.operators.identifiers import update_ids
 from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import concurrently, materialize
 from coinherit.sources.store import Store, Table
-from coinherit.sources.vcf import check_lines, record_line, rejected_lines, sound_records
-from coinherit.streaming.jobs import StoreJob, StreamJob
+from coinherit.sources.vcf import check_lines, record_line, rejected_lines, sound_records, split_lines
+from coinherit.streaming.jobs import StoreJob
 
 _LINE = ("file_name", "line_no", "line_text")
 _READING = ["file_name", "column_line_no"]
@@ -58,7 +57,7 @@ class LineIngest(StoreJob):
         if store.version:
             changed = columns.join(former, _READING, "left_anti").select("file_name")
             batch = batch.union(_lines_to_reread(store, changed, former))
-        checked = check_lines(batch, columns)
+        checked = check_lines(split_lines(batch), columns)
 
         def add_records():
             sound = sound_records(checked).withColumn("all_calls", F.col("calls"))
@@ -88,10 +87,10 @@ def _lines_to_reread(store: Store, files: DataFrame, former: DataFrame) -> DataF
     return lines.join(files, "file_name", "left_semi")
 
 
-class FilterAndUpdate(StreamJob):
+class FilterAndUpdate(StoreJob):
     """Keeps a cohort's calls and renews the IDs of arriving records; it needs no state."""
 
-    _SCHEMA = f"record_id bigint, {RECORD_SCHEMA}"
+    TABLES = {"records": Table(f"record_id bigint, {RECORD_SCHEMA}", "chrom")}
 
     def __init__(
         self, spark: SparkSession, folder: str, headers: DataFrame, cohort: DataFrame, merges: DataFrame
@@ -100,11 +99,11 @@ class FilterAndUpdate(StreamJob):
         self._headers, self._cohort, self._merges = headers, cohort, merges
 
     def read(self) -> DataFrame:
-        records = self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/records")
-        return records.fillna("", ["chrom"])
+        return self.store().read("records")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _prepare(self, stream: DataFrame) -> DataFrame:
         calls = CohortCalls.bind(CallSet(stream, self._headers), self._cohort)
-        subset = calls.decode("record_id", "file_name", *FIELDS, "calls")
-        writer = update_ids(subset, self._merges).drop("old_id").writeStream
-        return writer.format("parquet").partitionBy("chrom").option("path", f"{self.folder}/records")
+        return calls.decode("record_id", "file_name", *FIELDS, "calls")
+
+    def _apply(self, batch: DataFrame, store: Store) -> None:
+        store.append("records", update_ids(batch, self._merges))

@@ -1,29 +1,25 @@
 """Lookup tables that are kept current as their source rows arrive in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinherit.functions.genome import rsid
 from coinherit.operators.reported import scored
 from coinherit.sources.reports import parse_reports
-from coinherit.sources.store import Store, Table, hash_bucket
+from coinherit.sources.store import Store, Table, greatest_by
 from coinherit.streaming.jobs import StoreJob
 
 
-class _BucketedJob(StoreJob):
-    """A batch rewrites only the hash buckets that it touches. A folder must keep its `n_buckets`."""
-
-    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 8):
-        super().__init__(spark, folder)
-        self._n_buckets = n_buckets
-
-
-class CurrentMerges(_BucketedJob):
+class CurrentMerges(StoreJob):
     """One replacement per retired ID, from archive rows: the latest build, then time, wins."""
 
     TABLES = {
         "merges": Table(
-            "old_num bigint, new_num bigint, build_no int, updated_at timestamp, bucket int", "bucket"
+            "old_num bigint, new_num bigint, build_no int, updated_at timestamp",
+            key=["old_num"],
+            combine=greatest_by("build_no", "updated_at", "~new_num"),
         )
     }
 
@@ -32,43 +28,35 @@ class CurrentMerges(_BucketedJob):
         return merges.select(rsid("old_num").alias("old_rsid"), rsid("new_num").alias("new_rsid"), "build_no")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        merges = stream.where("old_num != new_num")
-        return merges.withColumn("bucket", hash_bucket(self._n_buckets, "old_num"))
+        return stream.where("old_num != new_num")
 
     def _apply(self, batch: DataFrame, store: Store) -> None:
-        store.upsert("merges", batch, ["old_num"], F.desc("build_no"), F.desc("updated_at"), "new_num")
+        store.upsert("merges", batch)
+
 
+def _best_and_count(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    best = F.expr("min(struct(-r2, -unix_micros(written_at), snp_b, report_name, r2, written_at)) AS best")
+    return rows.groupBy(*key).agg(F.sum("n_pairs").alias("n_pairs"), best).select("*", "best.*")
 
-class BestProxies(_BucketedJob):
+
+class BestProxies(StoreJob):
     """Each reported SNP's best proxy per study, and its number of pairs, from report lines."""
 
     TABLES = {
         "proxies": Table(
             "study string, snp_a string, n_pairs bigint, snp_b string, r2 double,"
-            " report_name string, written_at timestamp, bucket int",
-            "bucket",
+            " report_name string, written_at timestamp",
+            key=["study", "snp_a"],
+            combine=_best_and_count,
         )
     }
 
     def read(self) -> DataFrame:
-        return self.store().read("proxies").drop("written_at", "bucket")
+        return self.store().read("proxies").drop("written_at")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            scored(parse_reports(stream.dropDuplicates(["report_name", "line_no"])))
-            .where("snp_a != snp_b AND '.' NOT IN (snp_a, snp_b)")
-            .withColumns({"n_pairs": F.lit(1), "bucket": hash_bucket(self._n_buckets, "study", "snp_a")})
-        )
+        pairs = scored(parse_reports(stream.dropDuplicates(["report_name", "line_no"])))
+        return pairs.where("snp_a != snp_b AND '.' NOT IN (snp_a, snp_b)").withColumn("n_pairs", F.lit(1))
 
     def _apply(self, batch: DataFrame, store: Store) -> None:
-        best = "min(struct(-r2, -unix_micros(written_at), snp_b, report_name, r2, written_at))"
-
-        def merge(present: DataFrame) -> DataFrame:
-            return (
-                present.union(batch.select(present.columns))
-                .groupBy("bucket", "study", "snp_a")
-                .agg(F.sum("n_pairs").alias("n_pairs"), F.expr(f"{best} AS best"))
-                .select("*", "best.*")
-            )
-
-        store.rewrite("proxies", batch, merge)
+        store.upsert("proxies", batch)

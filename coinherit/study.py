@@ -1,5 +1,6 @@
 """A study folder: one Parquet table for each kind of input."""
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,13 @@ from coinherit.callset import CallSet
 from coinherit.operators.cohorts import Selector
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.identifiers import merge_table
-from coinherit.session import tune
+from coinherit.plans.ingest import is_ingested, read_ingested
+from coinherit.sources.merges import read_merge_archive
+from coinherit.sources.panel import read_panel
 from coinherit.sources.reports import parse_reports
 from coinherit.sources.snp_lists import mentions
-from coinherit.sources.vcf import parse_vcf
+from coinherit.sources.text import read_lines
+from coinherit.sources.vcf import parse_vcf, read_vcf
 
 SCHEMAS = {
     "variants": (
@@ -36,17 +40,41 @@ SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class StudyFiles:
+    """An ingested store or VCF files, and the text files around them, in place of a study folder."""
+
+    variants: str
+    panel: str | None = None
+    snp_lists: str | None = None
+    merge_archive: str | None = None
+
+    def callset(self, spark: SparkSession) -> CallSet:
+        ingested = is_ingested(spark, self.variants)
+        return read_ingested(spark, self.variants) if ingested else read_vcf(spark, self.variants, tolerant=True)
+
+    def table(self, spark: SparkSession, name: str) -> DataFrame:
+        readers = {"panel": read_panel, "snp_lists": read_lines, "merge_archive": read_merge_archive}
+        if name not in readers or not getattr(self, name):
+            raise ValueError(f"the analysis needs {name}, which is not among the given inputs")
+        return readers[name](spark, getattr(self, name)).withColumnRenamed("file_name", "list_name")
+
+
 class Study:
     """The tables `<folder>/<name>.parquet`, each one file or a folder of files; see `SCHEMAS`."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self._folder = tune(spark), folder
+    def __init__(self, spark: SparkSession, folder: str | StudyFiles):
+        self.spark, self._folder = spark, folder
 
     def table(self, name: str) -> DataFrame:
+        if isinstance(self._folder, StudyFiles):
+            return self._folder.table(self.spark, name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
+        if isinstance(self._folder, StudyFiles):
+            raise ValueError("a stream needs a study folder")
         # By default Spark would skip files that are a week older than the newest one.
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         # A stream takes a plain path for a folder; a pattern also matches a single file.
@@ -60,6 +88,8 @@ class Study:
     @cached_property
     def callset(self) -> CallSet:
         """The loaded variants."""
+        if isinstance(self._folder, StudyFiles):
+            return self._folder.callset(self.spark)
         return CallSet(self.table("variants"), self.table("vcf_headers"))
 
     @cached_property

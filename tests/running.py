@@ -9,11 +9,17 @@ import pytest
 from coinherit.operators import (
     ancestry,
     blocks,
+    cohorts,
+    deliveries,
     genome_wide,
     genotypes,
     identifiers,
+    imputation,
+    ld,
     populations,
+    regions,
     relatedness,
+    sweeps,
 )
 from coinherit.parallel import graphs, joins, running, tiles
 from coinherit.queries.catalog import analyses
@@ -28,10 +34,16 @@ _TINY_LIMITS = [
     (genotypes, "CHUNK_BYTES", 5000),
     (blocks, "WINDOWS_PER_CONTEST", 5),
     (identifiers, "LAST_WALKS", 0),
-    (populations, "REQUESTS_PER_PASS", 4),
+    (populations, "COHORTS_PER_PASS", 4),
     (relatedness, "SAMPLES_PER_BLOCK", 11),
     (genome_wide, "BUCKET_RECORDS", 16),
-    (ancestry, "FULL_BASIS_SAMPLES", 0),
+    (deliveries, "SUSPECTS_PER_TASK", 7),
+    (deliveries, "LINES_PER_PORTION", 40),
+    (imputation, "BLOCK_RECORDS", 9),
+    (regions, "REGIONS_PER_SLICE", 1),
+    (sweeps, "HAPLOTYPES_PER_BLOCK", 25),
+    (cohorts, "MAX_NAMED_CHROMOSOMES", 1),
+    (ld, "MAX_PUSHED_RANGES", 6),
     (ancestry, "BASIS_WIDTH", 24),
 ]
 

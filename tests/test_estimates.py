@@ -10,9 +10,11 @@ from coinherit.operators import genome_wide as genome_wide_operators
 from coinherit.operators.cohorts import SUPERPOPULATIONS, Selector
 from coinherit.queries import genome_wide, genotypes, listed_snps, reports, sql, structure
 from coinherit.queries.defaults import EUROPEANS
+from coinherit.study import Study
 from tests import brute_force
 from tests.compare import run_sql
 from tests.made_up import write_study
+from tests.running import limits
 
 
 @pytest.fixture(scope="module")
@@ -46,12 +48,13 @@ def test_quantiles_are_scores_of_the_right_rank(spark, wide_study):
         assert np.abs(places - n_pairs * percent / 100).min() <= 0.001 * n_pairs + 1
 
 
-@pytest.mark.parametrize(("group", "error"), [(10**6, 1e-9), (100, 0.05)])
-def test_background_level(spark, study, tables, monkeypatch, group, error):
-    monkeypatch.setattr(genome_wide_operators, "BACKGROUND_GROUP", group)
-    monkeypatch.setattr(genome_wide_operators, "BACKGROUND_PAIRS", 1)
-    found = genome_wide.ld_background_level(spark, study).collect()
-    assert sorted(row.super_pop for row in found) == list(SUPERPOPULATIONS)
+@pytest.mark.parametrize(("deviations", "error"), [(1000, 1e-9), (0.5, 0.05)])
+def test_background_level(spark, study, tables, monkeypatch, deviations, error):
+    monkeypatch.setattr(genome_wide_operators, "BACKGROUND_GROUP", 100)
+    calls = Study(spark, study).calls()
+    groups = calls.groups("super_pop", SUPERPOPULATIONS)
+    found = genome_wide_operators.background_level(calls, groups, deviations=deviations).collect()
+    assert sorted(row.cohort for row in found) == list(SUPERPOPULATIONS)
     for label, n_records, n_pairs, mean_r2 in found:
         records = common_autosomal(tables, Selector("super_pop", (label,)))
         scores = [a.r2(b) for a, b in combinations(records, 2) if a.chrom != b.chrom]
@@ -167,6 +170,15 @@ def test_hidden_phase_is_recovered(spark, wide_study, wide_tables):
     assert np.mean(right) >= 0.85
 
 
+@pytest.mark.parametrize("analysis", [genotypes.genotype_impute, genotypes.genotype_phase])
+def test_predictions_do_not_depend_on_how_stretches_are_split(spark, wide_study, analysis):
+    whole = sorted(analysis(spark, wide_study).collect())
+    with limits(tiny=True):
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
+        assert sorted(analysis(session, wide_study).collect()) == whole
+
+
 def edit_calls(tables, edit) -> dict:
     """The tables with `edit` applied to each call of the file that lists its samples in panel order."""
     members = brute_force.samples(tables)

@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 
 from coinherit.cli import main
+from coinherit.filesystem import FileSystem
 from coinherit.operators.cohorts import Selector
 from coinherit.operators.genotypes import CohortCalls
-from coinherit.operators.ld import listed_dprime
-from coinherit.plans import genome, ingest, ld_reports, rewrite
+from coinherit.operators.ld import listed_ld
+from coinherit.plans import findings, genome, ingest, ld_reports
 from coinherit.queries import populations
 from coinherit.sources import text
+from coinherit.sources.outputs import MANIFEST
 from coinherit.sources.panel import read_panel
 from coinherit.sources.snp_lists import read_snp_ids
 from coinherit.sources.store import Store
@@ -62,6 +64,7 @@ EUROPEAN_REPORT = f"""{REPORT_HEADER}
     21 100 rs1 21 700 rs71 1.0
     21 100 rs1 21 800 rs8 1.0
     21 100 rs1 21 900 . {8 / 11}"""
+DPRIME_REPORT = "\n".join(map(" ".join, zip(EUROPEAN_REPORT.splitlines(), ["DPRIME", *["1.0"] * 6, "nan"])))
 
 
 def tabbed(aligned: str) -> str:
@@ -118,7 +121,7 @@ def test_pairs_across_chromosomes_match_samples_by_name(work):
 def test_d_and_dprime(spark, work):
     europeans = Selector.parse(superpopulations="EUR").select(read_panel(spark, work / "panel.tsv"))
     calls = CohortCalls.bind(read_vcf(spark, work / "vcf"), europeans)
-    pairs = listed_dprime(calls, read_snp_ids(spark, work / "snps.txt"), min_r2=None)
+    pairs = listed_ld(calls, read_snp_ids(spark, work / "snps.txt"), min_r2=None, dprime=True)
     assert pairs.sort("bp_b").select("n", "r2", "d", "dprime").collect() == [
         (4, 1, 1 / 4, 1),
         (4, 1, 1 / 4, 1),
@@ -132,10 +135,65 @@ def test_d_and_dprime(spark, work):
     ]
 
 
+def test_from_one_named_file_to_a_named_report_with_dprime(work):
+    run(work, "filter-samples -s EUR @panel.tsv @vcf/chr21.vcf @chr21-filtered.vcf")
+    run(work, "update-ids @merges.tsv @chr21-filtered.vcf @chr21-updated.vcf.gz")
+    run(work, "calculate-ld --dprime @snps.txt @chr21-updated.vcf.gz @chr21.ld")
+    assert (work / "chr21-filtered.vcf").read_text().count("\n") == 11
+    assert (work / "chr21.ld").read_text() == tabbed(DPRIME_REPORT)
+
+
+def test_dprime_below_one(work):
+    # rs1 and rs5 are each on 7 and 6 of 16 haplotypes and together on 4: (16 * 4 - 42) / (9 * 6).
+    edited = FILES["vcf/chr21.vcf"].replace("0|1   0|0   0|0   1|1", "0|0   0|1   0|0   1|1")
+    (work / "vcf/chr21.vcf").write_text(tabbed(edited))
+    run(work, "calculate-ld --dprime --min-r2 0 @snps.txt @vcf/chr21.vcf @all.ld")
+    (line,) = (line for line in (work / "all.ld").read_text().splitlines() if "rs5" in line)
+    assert float(line.split("\t")[-1]) == 22 / 54
+
+
+@pytest.mark.parametrize("source", ["vcf", "store"])
+def test_one_report_for_all_inputs_from_text_or_a_store(work, source):
+    with (work / "vcf/chrY.vcf").open("a") as file:
+        file.write(tabbed("Y 11 cut"))
+    run(work, "ingest @vcf @store")
+    outputs = "@out/{stem}-eur.vcf @out/{stem}-new.vcf @out/eur"
+    run(work, f"cohort-report -s EUR --dprime @panel.tsv @merges.tsv @snps.txt @{source} {outputs}")
+    assert (work / "out/eur.ld").read_text() == tabbed(DPRIME_REPORT)
+    assert "rs20\t" in (work / "out/chr21-eur.vcf").read_text() and "rs2\t" in (work / "out/chr21-new.vcf").read_text()
+    assert (work / "out/_findings/eur.ld.dropped_lines.tsv").read_text().endswith(tabbed("3 field_count Y 11 cut"))
+
+    run(work, f"cohort-report -s EUR @panel.tsv @merges.tsv @snps.txt @vcf/chr21.vcf {outputs}")
+    assert {path.name for path in work.glob("out/[!_]*")} == {"eur.ld", "chr21-eur.vcf", "chr21-new.vcf"}
+    assert (work / "out/eur.ld").read_text() == tabbed(EUROPEAN_REPORT)
+
+
+@pytest.mark.parametrize("job", ["filter-samples -p GBR,FIN,CHB,CHS,YRI", "export"])
+def test_a_short_record_stays_and_every_dropped_line_is_listed(work, job):
+    # Made-up faults: a record that lacks two calls, one without a position, and one cut short.
+    with (work / "vcf/chrY.vcf").open("a") as file:
+        file.write(tabbed("Y 20 . A G . . . GT 1 0\nY ? . A G . . . GT 0 0 0 0\nY 30"))
+    run(work, f"{job} @panel.tsv @vcf/chrY.vcf @out")
+    assert (work / "out/chrY.vcf").read_text().endswith(tabbed("Y 20 . A G . . . GT 1 . . 0 . . . ."))
+    assert (work / "out" / findings.DROPPED_LINES).read_text() == tabbed(
+        "file_name line_no reason line_text\nchrY.vcf 4 bad_pos Y ? . A G . . . GT 0 0 0 0\nchrY.vcf 5 field_count Y 30"
+    )
+    run(work, f"{job} --strict @panel.tsv @vcf/chrY.vcf @out")
+    assert "\t20\t" not in (work / "out/chrY.vcf").read_text()
+    assert "chrY.vcf\t3\tfield_count" in (work / "out" / findings.DROPPED_LINES).read_text()
+
+
+def test_an_analysis_of_an_ingested_store(spark, work):
+    run(work, "ingest @vcf @store")
+    run(work, "analyse population_ld_resolved --panel @panel.tsv --snp-lists @snps.txt --archive @archive.gz @store @out")
+    proxies = {row.snp_b for row in spark.read.parquet(f"{work}/out/result-1").collect()}
+    assert proxies == {"rs1", "rs2", "rs3", "rs4", "rs7", "rs8", "."}
+
+
 def test_binding_by_position_ignores_names_and_refuses_other_widths(work):
     run(work, "filter-samples --by-position -p GBR @panel.tsv @vcf @out")
     assert (work / "out/chr22.vcf").read_text().endswith("GT\t0|0\t0|1\n")
-    assert (work / "out" / rewrite.REFUSED_FILES).read_text() == tabbed("file_name n_samples\nchrY.vcf 4")
+    assert (work / "out" / findings.REFUSED_FILES).read_text() == tabbed("file_name n_samples\nchrY.vcf 4")
     assert not (work / "out/chrY.vcf").exists()
 
 
@@ -147,6 +205,8 @@ def test_binding_by_position_ignores_names_and_refuses_other_widths(work):
         ("genome-run -s eur @panel.tsv @merges.tsv @snps.txt @vcf @out", "selects nobody"),
         ("genome-run -s EUR @panel.tsv @absent.tsv @snps.txt @vcf @out", "no such input"),
         ("calculate-ld @snps.txt @vcf", "required"),
+        ("filter-samples -s EUR @panel.tsv @vcf @out/one.vcf", "several inputs"),
+        ("analyse ld_r2 --panel @panel.tsv @vcf @out", "needs snp_lists"),
     ],
 )
 def test_bad_arguments_fail_before_anything_is_written(work, capsys, command, message):
@@ -161,21 +221,27 @@ def test_a_missing_argument_is_named(spark, work):
 
 
 def test_a_stopped_genome_run_keeps_finished_files_and_makes_the_rest(spark, work, monkeypatch):
-    def start(**selector):
+    def start(**options):
         inputs = [f"{work}/{name}" for name in ("panel.tsv", "merges.tsv", "snps.txt", "vcf", "out")]
-        return genome.run_genome(spark, *inputs, chromosomes=[1, 21, 22, 24], **selector)
+        return genome.run_genome(spark, *inputs, **options)
 
-    def publish_until_stopped(files, parts, target, suffix, publish=text._publish_file):
-        if target.endswith("updated/chr22.vcf"):
+    def move_until_stopped(self, source, target, move=FileSystem.move):
+        if target.endswith(("updated/chr22.vcf", f"ld/{MANIFEST}")):
             raise InterruptedError
-        publish(files, parts, target, suffix)
+        move(self, source, target)
+
+    def keep_copy(lines, path, write=text.write_table):
+        copies.append(write(lines, path))
+        return copies[-1]
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(text, "_publish_file", publish_until_stopped)
-        start(superpopulations="EUR")
-    finished = {path: path.stat().st_mtime_ns for path in (work / "out").rglob("*.vcf")}
-    summary = start(superpopulations="EUR").sort("chrom").collect()
-    assert len(finished) == 6 and finished == {path: path.stat().st_mtime_ns for path in finished}
+        patch.setattr(FileSystem, "move", move_until_stopped)
+        start(superpopulations="EUR", chromosomes=[1, 21, 22])
+    finished, copies = {path: path.stat().st_mtime_ns for path in (work / "out").glob("*/*.vcf")}, []
+    monkeypatch.setattr(text, "write_table", keep_copy)
+    summary = start(superpopulations="EUR", chromosomes=[1, 21, 22, 24]).sort("chrom").collect()
+    assert len(finished) == 5 and finished == {path: path.stat().st_mtime_ns for path in finished}
+    assert {row.fields[0] for row in copies[-1].collect() if row.fields} == {"Y"}
     assert summary == [
         ("1", 0, 0, 0, 0, 0),
         ("21", 9, 9, 1, 7, pytest.approx(5.5 + 8 / 11)),
@@ -241,7 +307,7 @@ def test_requests_get_a_report_each_or_an_error(spark, study, tmp_path):
     pairs = populations.ld_by_request(spark, study, str(tmp_path)).groupBy("request_id").count()
     written = {path.name: len(path.read_text().splitlines()) - 1 for path in tmp_path.glob("*.ld")}
     assert written == {f"request{request_id}.ld": count for request_id, count in pairs.collect()}
-    assert (tmp_path / ld_reports.REQUEST_ERRORS).read_text() == tabbed(
+    assert (tmp_path / findings.REQUEST_ERRORS).read_text() == tabbed(
         "request_id error\n8 no_selector\n13 no_samples\n18 no_selector"
     )
 
@@ -254,7 +320,7 @@ def test_normalizing_reports_twice_changes_nothing(spark, work):
     run(work, "normalize-reports @once @twice")
     expected = tabbed(f"{REPORT_HEADER}\nX 7 rs1 Y 9 rs2 nan\n1 5 a 1 6 b 1.0E-5")
     assert (work / "once/raw.ld").read_text() == (work / "twice/raw.ld").read_text() == expected
-    assert (work / "once" / rewrite.MALFORMED_LINES).read_text().endswith("raw.ld\t5\t1 5 cut\n")
+    assert (work / "once" / findings.MALFORMED_LINES).read_text().endswith("raw.ld\t5\t1 5 cut\n")
 
 
 def test_an_analysis_takes_another_cohort(spark, study, tmp_path):

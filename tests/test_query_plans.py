@@ -5,14 +5,17 @@ import re
 import pytest
 
 from coinherit.operators.cohorts import select_chromosomes
-from coinherit.operators.genotypes import subset_samples
+from coinherit.operators.genotypes import CohortCalls, subset_samples
+from coinherit.operators.identifiers import _follow, resolve_merges
 from coinherit.operators.ld import listed_ld
 from coinherit.parallel import joins, tiles
 from coinherit.queries import identifiers, quality
+from coinherit.queries.catalog import analyses
 from coinherit.queries.defaults import EUROPEANS
 from coinherit.sources.store import Store, Table
 from coinherit.study import Study
 from tests.compare import assert_same_rows
+from tests.made_up import numbered, write_study
 
 
 @pytest.fixture
@@ -49,6 +52,59 @@ def test_choosing_chromosomes_prunes_partitions(spark, study, tmp_path, plan_of)
     assert re.search(r"PartitionFilters: .*IN \(21,X\)", plan)
 
 
+@pytest.fixture
+def one_snp_study(tables, tmp_path) -> str:
+    """A study whose only listed SNP is one record in the middle of chromosome 21."""
+    chosen = sorted((row for row in tables["variants"] if row["chrom"] == "21"), key=lambda row: row["pos"])[15]
+    variants = [row | {"snp_id": "rs0"} if row is chosen else row for row in tables["variants"]]
+    return write_study(tmp_path, tables | {"variants": variants, "snp_lists": numbered("list_name", "a", ["rs0"])})
+
+
+@pytest.fixture
+def decoded(monkeypatch) -> list[tuple]:
+    """The records handed to each reading of calls, and the schema that it makes of them."""
+    readings = []
+
+    def note(self, function, schema, carry=(), read=CohortCalls.map):
+        readings.append((self.records.select("chrom", "pos").collect(), schema))
+        return read(self, function, schema, carry)
+
+    monkeypatch.setattr(CohortCalls, "map", note)
+    return readings
+
+
+@pytest.mark.parametrize(
+    "name", ["population_ld", "ld_dprime", "ld_by_superpopulation", "ld_loci", "ld_region_matrix", "ld_clump"]
+)
+def test_only_chromosomes_with_a_listed_snp_are_decoded(spark, one_snp_study, decoded, name):
+    analyses()[name](spark, one_snp_study)
+    assert {row.chrom for rows, _ in decoded for row in rows} == {"21"}
+
+
+def test_haplotypes_fetch_only_the_calls_of_their_windows(spark, one_snp_study, decoded):
+    analyses()["haplotype_frequencies"](spark, one_snp_study)
+    assert [len(rows) for rows, schema in decoded if "calls" in schema] == [5]
+
+
+def test_a_lookup_scans_only_the_pairs_around_its_snps(spark, one_snp_study, plan_of):
+    plan = plan_of(analyses()["ld_table_lookup"](spark, one_snp_study))
+    assert re.search(r"PartitionFilters: .*chrom#\d+ = 21", plan) and re.search(r"PushedFilters: .*\(bp_a,", plan)
+
+
+def test_a_study_leaves_the_session_as_it_is(spark, study):
+    session = spark.newSession()
+    before = session.conf.getAll
+    analyses()["population_ld"](session, study)
+    assert session.conf.getAll == before
+
+
+def test_a_dominant_merge_target_is_salted(spark, plan_of, tiny_limits):
+    merges = spark.range(1, 200).selectExpr("concat('rs', id) AS old_rsid", "if(id = 1, 'rs0', 'rs1') AS new_rsid")
+    links = merges.selectExpr("old_rsid", "new_rsid AS reached", "1L AS hops", "false AS ended")
+    assert "_salt" in plan_of(_follow(links, links))
+    assert {row[1:] for row in resolve_merges(merges).collect()} == {("resolved", "rs0", 1), ("resolved", "rs0", 2)}
+
+
 @pytest.mark.parametrize(("limit", "method"), [(10**6, "Broadcast"), (10**4, "Broadcast"), (0, "_salt")])
 def test_a_lookup_is_broadcast_whole_or_in_part_or_else_hot_keys_are_salted(
     spark, monkeypatch, plan_of, limit, method

@@ -12,21 +12,26 @@ STATED = [name for name in analyses() if statement(name)]
 # Between them, these go through every split, salted and sliced path.
 SPLIT_WHEN_LARGE = [
     "delivery_concordance",
+    "delivery_sample_swaps",
     "haplotype_frequencies",
     "ld_by_request",
     "ld_decay",
     "ld_loci",
     "ld_r2",
     "ld_region_matrix",
+    "ld_report_replication",
     "ld_scores",
+    "ld_table_lookup",
     "ld_top_proxies",
     "ld_window_pairs",
+    "matched_control_snps",
     "population_ld",
     "proxy_counts_by_population",
     "rsid_resolve",
     "sample_kinship",
     "shard_summary",
     "stream_filter_and_update",
+    "variant_upsert",
     "vcf_export",
     "vcf_validate",
 ]

@@ -1,25 +1,27 @@
+import pyarrow.parquet as pq
 import pytest
 
+from coinherit.cli import main
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.plans.upserts import ScoreStore, SiteStore
 from coinherit.queries import genome_wide
-from coinherit.sources.store import Store, Table
+from coinherit.sources.store import Store, Table, greatest_by
 from coinherit.study import Study
 from tests.compare import assert_same_rows, run_sql
 
-TABLE = Table("chrom string, pos bigint, version bigint", partition="chrom")
+TABLE = Table("chrom string, pos bigint, version bigint", "chrom", ["chrom", "pos"], greatest_by("-version"))
 
 
 def upsert(spark, store: Store, *rows: tuple) -> None:
     frame = spark.createDataFrame(list(rows), TABLE.schema)
-    store.upsert("sites", frame, ["chrom", "pos"], "version")
+    store.upsert("sites", frame)
 
 
 def stored(spark, folder) -> list[tuple]:
     return sorted(Store(spark, folder, sites=TABLE).read("sites").collect())
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+def test_an_upsert_keeps_one_row_per_key_and_leaves_earlier_readers_alone(spark, tmp_path):
     store = Store(spark, tmp_path, sites=TABLE)
     with store.change():
         upsert(spark, store, ("01", 1, 5), ("", 1, 5), ("a/b=%", 1, 5), ("a/b=%", 2, 5))
@@ -28,7 +30,21 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
         upsert(spark, store, ("", 1, 4), ("a/b=%", 1, 9), ("a/b=%", 3, 5))
     assert stored(spark, tmp_path) == [("", 1, 4), ("01", 1, 5), *(("a/b=%", pos, 5) for pos in (1, 2, 3))]
     assert len([*tmp_path.glob("sites/*/chrom=01")]) == 1
-    assert len(store.unused_folders("sites")) == 2 and earlier.count() == 4
+    assert not store.unused_folders("sites") and earlier.count() == 4
+
+
+def test_small_batches_do_not_rewrite_a_large_store(spark, tmp_path):
+    store = Store(spark, tmp_path, sites=TABLE)
+    with store.change():
+        store.upsert("sites", spark.range(50_000).selectExpr("'1' AS chrom", "id AS pos", "99L AS version"))
+    for batch in range(12):
+        with store.change():
+            upsert(spark, store, *(("1", pos, 50 - batch) for pos in range(5 * batch, 5 * batch + 10)))
+    written = sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+    assert written - 50_000 <= 4 * 120 and store.unused_folders("sites")
+    assert len(store.read("sites").inputFiles()) <= 12
+    versions = [50 - min(pos // 5, 11) for pos in range(65)] + [99] * (50_000 - 65)
+    assert [row.version for row in stored(spark, tmp_path)] == versions
 
 
 def test_a_stopped_change_is_invisible(spark, tmp_path):
@@ -54,7 +70,8 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
 
 def test_a_stored_pair_table_answers_lists_like_a_fresh_one(spark, study, tmp_path):
     genome_wide.ld_window_pairs(spark, study, output=str(tmp_path))
-    answers = genome_wide.ld_table_lookup(spark, study, table=f"{tmp_path}/pairs")
+    main(["analyse", "ld_table_lookup", "--table", f"{tmp_path}/pairs", study, f"{tmp_path}/answers"])
+    answers = spark.read.parquet(f"{tmp_path}/answers/result-1")
     assert (tmp_path / "pairs/chrom=21").is_dir()
     assert_same_rows(answers.toArrow(), run_sql(genome_wide.LD_TABLE_LOOKUP_SQL, study))
 

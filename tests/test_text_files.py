@@ -1,13 +1,16 @@
 import gzip
+from contextlib import suppress
 
 import pytest
+from pyspark.sql import functions as F
 
 from coinherit.filesystem import FileSystem
+from coinherit.sources.outputs import MANIFEST, REPLACED
 from coinherit.sources.panel import read_panel
 from coinherit.sources.snp_lists import read_snp_lists
-from coinherit.sources.text import is_complete, list_files, read_lines, write_text_files
+from coinherit.sources.text import list_files, read_lines, write_text_files, write_tsv
 
-NAMES = ["plain.txt", "a b%20[1]*?.vcf", "_hidden", ".dot", "part-1", "x/y:é", "zipped.gz", ""]
+NAMES = ["plain.txt", "a b%20[1]*?.vcf", "_hidden", ".dot", "part-1", "x/y:é", "zipped.gz", "file=-a", ""]
 
 
 def lines_of(spark, names: list[str], count: int):
@@ -33,24 +36,63 @@ def many_tasks(spark):
 def test_lines_come_back_with_their_names_and_numbers(spark, tmp_path, many_tasks, compress):
     lines, folder = lines_of(spark, NAMES, 60), tmp_path / "odd folder"
     write_text_files(lines, str(folder), ["line_no"], compress)
-    assert [path.is_file() for path in folder.iterdir()] == [True] * len(NAMES)
+    assert [path.is_file() for path in folder.iterdir() if path.name != MANIFEST] == [True] * len(NAMES)
     assert sorted(read_lines(spark, folder).drop("file_no").collect()) == sorted(lines.collect())
 
 
-def test_only_files_of_the_same_name_are_replaced(spark, tmp_path):
-    (tmp_path / "a").write_text("earlier\n" * 9)
-    (tmp_path / "notes").write_text("mine")
-    write_text_files(lines_of(spark, ["a"], 1), str(tmp_path), ["line_no"])
-    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"a": "1\t'a' \n", "notes": "mine"}
+@pytest.fixture(params=[True, False], ids=["joined", "left_in_parts"])
+def joins_parts(request, monkeypatch) -> bool:
+    """A file system that can concatenate files, and one that cannot, like an object store."""
+    monkeypatch.setattr(FileSystem, "can_concatenate", lambda self, folder: request.param)
+    return request.param
+
+
+def read_back(spark, path) -> list[tuple]:
+    return sorted(read_lines(spark, path).drop("file_no").collect())
 
 
-def test_without_concatenation_a_file_is_a_folder_of_parts(spark, tmp_path, many_tasks, monkeypatch):
-    monkeypatch.setattr(FileSystem, "can_concatenate", lambda self, folder: False)
-    for count in (90, 2):
-        lines = lines_of(spark, ["a.txt"], count)
-        (path,) = write_text_files(lines, str(tmp_path), ["line_no"])
-        assert is_complete(FileSystem(spark, path), path) and len([*tmp_path.glob("a.txt/part-*")]) > 2
-        assert sorted(read_lines(spark, tmp_path).drop("file_no").collect()) == sorted(lines.collect())
+def test_a_run_replaces_all_files_of_the_last_and_leaves_others_alone(spark, tmp_path, many_tasks, joins_parts):
+    (tmp_path / "notes").write_text("mine")
+    for names, count, compress in ((["a", "b", "c d/é"], 90, False), (["a"], 2, False), (["a"], 3, True)):
+        lines = lines_of(spark, names, count)
+        (path, *_) = write_text_files(lines, str(tmp_path), ["line_no"], compress, section=F.expr("line_no div 7"))
+        assert read_back(spark, tmp_path) == sorted([*lines.collect(), ("notes", 1, "mine")])
+        assert len(read_back(spark, path)) == count
+    assert {path.name for path in tmp_path.glob("[!_]*")} == ({"a.gz", "notes"} if joins_parts else {"notes"})
+    assert len([*tmp_path.glob(f"{REPLACED}/*/*")]) == 3 * joins_parts
+
+    (tmp_path / "b").write_text("mine too")
+    write_text_files(lines, str(tmp_path), ["line_no"])
+    assert (tmp_path / "b").read_text() == "mine too"
+
+
+@pytest.mark.parametrize("stop_at", [MANIFEST, "b"])
+def test_a_stop_while_publishing_leaves_the_old_files_or_the_new(spark, tmp_path, monkeypatch, joins_parts, stop_at):
+    def move_until_stopped(self, source, target, move=FileSystem.move):
+        if target == f"{tmp_path}/{stop_at}":
+            raise InterruptedError
+        moved.append(target)
+        move(self, source, target)
+
+    old, new, moved = lines_of(spark, ["a", "b", "c"], 40), lines_of(spark, ["a", "b"], 30), []
+    write_text_files(old, str(tmp_path), ["line_no"])
+    with monkeypatch.context() as patch, suppress(InterruptedError):
+        patch.setattr(FileSystem, "move", move_until_stopped)
+        write_text_files(new, str(tmp_path), ["line_no"])
+    assert read_back(spark, tmp_path) == sorted((old if stop_at == MANIFEST else new).collect())
+    assert joins_parts or len(moved) <= 2
+    write_text_files(lines_of(spark, ["d"], 1), str(tmp_path), ["line_no"])
+    assert [name for name, *_ in read_back(spark, tmp_path)] == ["d"]
+
+
+def test_a_named_file_is_replaced_and_read_in_order(spark, tmp_path, many_tasks, joins_parts):
+    for count in (500, 300):
+        rows = spark.range(count).selectExpr("id", "string(-id) AS sample", "'GBR' AS pop", "'EUR' AS super_pop")
+        path = write_tsv(rows, f"{tmp_path}/panel.tsv")
+    assert [path.is_file() for path in tmp_path.iterdir()] == [joins_parts]
+    assert [row.sample_name for row in read_panel(spark, path).sort("line_no").collect()] == [
+        str(-number) for number in range(300)
+    ]
 
 
 def test_moving_over_a_file_as_on_a_distributed_file_system(spark, tmp_path):
