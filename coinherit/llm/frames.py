@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -94,9 +94,11 @@ def column_function(function: Callable[..., pa.Array | list], returns: str) -> C
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
-    def run(*columns: pa.Array) -> pa.Array:
-        parts = (function(*(column[rows] for column in columns)) for rows in slices(columns[0]))
-        return pa.chunked_array([pa.array(part, arrow_type) for part in parts], arrow_type).combine_chunks()
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in slices(columns[0]):
+                yield pa.array(function(*(column[rows] for column in columns)), arrow_type)
 
     # The mark keeps the optimizer from copying the costly call into filters and projections.
     return F.arrow_udf(run, spark_type).asNondeterministic()
