@@ -114,7 +114,10 @@ _COMMANDS = {
     "export": (rewrite.export_vcf, "panel", "variants", "output", "--compress", "--strict"),
     "normalize-reports": (rewrite.normalize_reports, "reports", "output"),
     "reidentify-reports": (rewrite.reidentify_reports, "merges", "reports", "output"),
-    "analyse": (analyse, "name", "study", "output", *_SELECTOR, "--panel", "--snp-lists", "--archive", "--table"),
+    "analyse": (
+        analyse,
+        *("name", "study", "output", *_SELECTOR, "--panel", "--snp-lists", "--archive", "--table"),
+    ),
 }
 
 # The jobs whose result is a short summary, which is printed.

@@ -98,7 +98,7 @@ def latest_per_site(records: DataFrame) -> DataFrame:
 
 
 def _with_stored_calls(stored: CohortCalls, delivered: CohortCalls) -> DataFrame:
-    """Each delivered record of a known site: `file_name`, `line_no`, `n_alts`, its `new` and the `old` calls."""
+    """Each delivered record of a known site, with its `new` calls and the `old` ones."""
     new = materialize(delivered.decode("file_name", "line_no", *SITE, "calls").distinct())
     first_ids = (
         attach(_with_site(stored.records), new.select(*SITE).distinct(), SITE, "record_id", "left_semi")
@@ -171,11 +171,12 @@ def sample_swaps(
     own = map_groups(portions, ["file_name", "portion"], with_itself, schema).groupBy(sample).agg(*sums)
     own = materialize(own.where(f"100 * n_discordant > {suspect_percent} * n_compared"))
 
-    turn = F.expr(f"(row_number() OVER (PARTITION BY file_name ORDER BY sample_name)) div {SUSPECTS_PER_TASK}")
+    turn = F.expr(f"row_number() OVER (PARTITION BY file_name ORDER BY sample_name) div {SUSPECTS_PER_TASK}")
     listed = F.concat_ws("\t", F.collect_list("sample_name")).alias("suspects")
     turns = materialize(own.withColumn("turn", turn).groupBy("file_name", "turn").agg(listed))
     meetings = attach(portions, turns, ["file_name"], "line_no")
-    counts = map_groups(meetings, ["file_name", "portion", "turn"], with_everybody, f"{schema}, candidate string")
+    schema += ", candidate string"
+    counts = map_groups(meetings, ["file_name", "portion", "turn"], with_everybody, schema)
     best = "min(struct(differing / compared AS discordance, -compared, candidate, compared)) AS best"
     return (
         counts.groupBy(*sample, "candidate")
@@ -185,7 +186,8 @@ def sample_swaps(
         .groupBy(*sample, *_COUNTS)
         .agg(F.expr(best), F.expr(f"count_if(100 * differing <= {match_percent} * compared) AS n_matches"))
         .selectExpr(
-            *(*sample, "n_compared", "n_discordant / n_compared AS discordance", "best.candidate AS best_match"),
+            *(*sample, "n_compared", "n_discordant / n_compared AS discordance"),
+            "best.candidate AS best_match",
             *("best.compared AS match_compared", "best.discordance AS match_discordance"),
             "CASE n_matches WHEN 0 THEN 'unmatched' WHEN 1 THEN 'swapped' ELSE 'ambiguous' END AS status",
         )

@@ -76,7 +76,8 @@ class CohortCalls:
         covered = F.sequence(stretch(f"pos - {radius_bp}", width), stretch(f"pos + {radius_bp}", width))
         wanted = materialize(centres.select("chrom", F.explode(covered).alias("_near")).distinct())
         records = on_chromosomes_of(self.records, wanted).withColumn("_near", stretch("pos", width))
-        return self.with_records(attach(records, wanted, wanted.columns, "record_id", "left_semi").drop("_near"))
+        nearby = attach(records, wanted, wanted.columns, "record_id", "left_semi")
+        return self.with_records(nearby.drop("_near"))
 
     def with_ids(self, record_ids: DataFrame) -> "CohortCalls":
         """The records whose `record_id` is in `record_ids`."""

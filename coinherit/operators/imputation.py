@@ -153,14 +153,17 @@ def _choose_neighbours(
         ids, pool_pos = pool["record_id"].to_numpy(), pool["pos"].to_numpy()
         for own in (slice(start, start + block) for start in range(0, len(targets), block)):
             bounds = pos[own].min() - WINDOW_BP, pos[own].max() + WINDOW_BP + 1
-            (low, high), dosages = first_new + np.searchsorted(pool_pos[first_new:], bounds), view(targets[own])[0]
+            low, high = first_new + np.searchsorted(pool_pos[first_new:], bounds)
+            dosages, _ = view(targets[own])
             for rows in (np.arange(start, min(start + block, high)) for start in range(low, high, block)):
                 theirs, usable = view(pool.take(rows))
                 distance = np.abs(pool_pos[rows] - pos[own, None])
-                r2 = np.nan_to_num(Scores(dosages, theirs).r2) * (usable & (distance > 0) & (distance <= WINDOW_BP))
-                rivals, r2 = np.hstack([chosen[own], np.where(r2 > 0, rows, -1)]), np.hstack([scores[own], r2])
+                eligible = usable & (distance > 0) & (distance <= WINDOW_BP)
+                r2 = np.nan_to_num(Scores(dosages, theirs).r2) * eligible
+                rivals = np.hstack([chosen[own], np.where(r2 > 0, rows, -1)])
+                r2 = np.hstack([scores[own], r2])
                 best = np.lexsort((ids[rivals], -r2))[:, :NEIGHBOURS]
-                chosen[own], scores[own] = np.take_along_axis(rivals, best, 1), np.take_along_axis(r2, best, 1)
+                chosen[own], scores[own] = (np.take_along_axis(each, best, 1) for each in (rivals, r2))
         needed, chosen[chosen >= 0] = np.unique(chosen[chosen >= 0], return_inverse=True)
         pool = pool.take(needed)
     return pool, chosen

@@ -200,7 +200,7 @@ def _starts_near(index: DataFrame, window_bp: int) -> Column:
     for width in (10 * window_bp + 1, 1000 * window_bp + 1, 2**62):
         bounds = index.groupBy("chrom", stretch("pos", width)).agg(F.min("pos") - window_bp, F.max("pos"))
         if len(ranges := bounds.take(MAX_PUSHED_RANGES + 1)) <= MAX_PUSHED_RANGES:
-            tests = ((F.col("chrom") == chrom) & F.col("bp_a").between(low, high) for chrom, _, low, high in ranges)
+            tests = ((F.col("chrom") == row.chrom) & F.col("bp_a").between(*row[2:]) for row in ranges)
             return F.col("chrom").isin([row.chrom for row in ranges]) & reduce(or_, tests, F.lit(False))
     return F.lit(True)
 

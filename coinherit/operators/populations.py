@@ -84,7 +84,8 @@ def ld_per_request(
         .withColumn("cohort", F.concat_ws("\t", "selected_by", "codes"))
     )
     wanted = requests.withColumn("chrom", F.explode_outer("chroms")).groupBy("cohort", "selected_by", "codes")
-    waiting = materialize(wanted.agg(F.expr("if(count(chrom) < count(*), NULL, collect_set(chrom)) AS chroms")))
+    all_asked = F.expr("if(count(chrom) < count(*), NULL, collect_set(chrom)) AS chroms")
+    waiting = materialize(wanted.agg(all_asked))
     answers, last = [], ""
     while last is not None:
         page = waiting.where(F.col("cohort") > last).sort("cohort").take(COHORTS_PER_PASS)
@@ -94,7 +95,8 @@ def ld_per_request(
         last = page[-1].cohort if len(page) == COHORTS_PER_PASS else None
     askers = requests.selectExpr("cohort", "request_id", "explode_outer(array_distinct(chroms)) AS asked")
     pairs = attach(reduce(DataFrame.union, answers), askers, ["cohort"], "record_b")
-    return pairs.where("asked IS NULL OR asked = chr_a").selectExpr("request_id", "* EXCEPT (cohort, request_id, asked)")
+    answered = pairs.where("asked IS NULL OR asked = chr_a")
+    return answered.selectExpr("request_id", "* EXCEPT (cohort, request_id, asked)")
 
 
 def proxy_counts(calls: CohortCalls, groups: Groups, snp_ids: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def cut_regions(
     """
     columns = (*LOCATION, "tracked_alt", "frequency", "dosages")
     common = materialize(calls.where(is_autosomal()).decode(*columns, "common").where("common"))
-    ranked = materialize(Ordered.by_columns(common, ["chrom"], ["pos", "record_id"]).sum_before(F.lit(1), "rank"))
+    in_order = Ordered.by_columns(common, ["chrom"], ["pos", "record_id"])
+    ranked = materialize(in_order.sum_before(F.lit(1), "rank"))
 
     width = REGIONS_PER_SLICE * max_records
     in_slices = ranked.selectExpr(
@@ -60,7 +61,8 @@ def cut_regions(
         order=["slice"],
     )
     schema = "chrom string, first_rank bigint, size bigint"
-    regions = map_partitions(slices.join(ends, ["chrom", "slice"]), partial(_cut_slices, width, max_records), schema)
+    cut = partial(_cut_slices, width, max_records)
+    regions = map_partitions(slices.join(ends, ["chrom", "slice"]), cut, schema)
     numbered = Ordered.by_number(materialize(regions), ["chrom"], "first_rank").sum_before(F.lit(1), "before")
     places = numbered.selectExpr(
         "chrom", "before + 1 AS region_no", "explode(sequence(first_rank, first_rank + size - 1)) AS rank"
@@ -84,7 +86,9 @@ def correlation_matrices(records: DataFrame) -> DataFrame:
     return map_groups(records, ["chrom", "region_no"], correlate, schema, order=["pos", "record_id"])
 
 
-def _summarize_slice(width: int, most: int, min_r2: float, window_bp: int, batches: Batches) -> Iterator[Columns]:
+def _summarize_slice(
+    width: int, most: int, min_r2: float, window_bp: int, batches: Batches
+) -> Iterator[Columns]:
     """A slice's `gains`: per record and length, the LD kept by a region that ends with the record."""
     rows = pa.concat_batches(list(batches)).sort_by("rank")
     pos, n_before = rows["pos"].to_numpy(), rows["slice"][0].as_py() * width - rows["rank"][0].as_py()
@@ -136,10 +140,12 @@ def _chain_slices(most: int, batches: Batches) -> Iterator[Columns]:
 
 
 def _cut_slices(width: int, most: int, batches: Batches) -> Iterator[Columns]:
-    for chrom, number, packed, entry, left_over in tuples(batches, "chrom", "slice", "gains", "entry", "exit"):
+    columns = ("chrom", "slice", "gains", "entry", "exit")
+    for chrom, number, packed, entry, left_over in tuples(batches, *columns):
         gains = np.frombuffer(packed, np.int64).reshape(-1, most)
         best, cuts = _best_totals(gains, np.array([entry]))[:, 0], [len(gains) - left_over]
         while (end := cuts[-1]) > 0:
             cuts.append(end - most + int(np.argmax(best[end - 1 : end - 1 + most] + gains[end - 1, ::-1])))
         starts = np.array(cuts[1:], np.int64)
-        yield {"chrom": [chrom] * len(starts), "first_rank": number * width + starts, "size": cuts[:-1] - starts}
+        sizes = cuts[:-1] - starts
+        yield {"chrom": [chrom] * len(starts), "first_rank": number * width + starts, "size": sizes}

@@ -11,7 +11,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinherit.functions.arrays import MISSING, Batches, Columns, membership, pack, ratio, to_lists, tuples, unpack
+from coinherit.functions.arrays import (
+    MISSING,
+    Batches,
+    Columns,
+    membership,
+    pack,
+    ratio,
+    to_lists,
+    tuples,
+    unpack,
+)
 from coinherit.functions.calls import keep_known
 from coinherit.functions.genome import is_autosomal, n_alts
 from coinherit.operators.genotypes import CohortCalls
@@ -139,14 +149,16 @@ def _sharing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.stack(products).astype(np.int64)
 
 
-def unrelated_samples(calls: CohortCalls, max_kinship: float = RELATIONS["second"]) -> tuple[DataFrame, DataFrame]:
+def unrelated_samples(
+    calls: CohortCalls, max_kinship: float = RELATIONS["second"]
+) -> tuple[DataFrame, DataFrame]:
     """A largest set of samples in which no kinship exceeds `max_kinship`, and the samples left out.
 
     Of equally large sets, the one with the earliest sample in which they differ wins. The set comes
     as panel rows, and each other `sample_name` with its kept `relatives`. Families are solved apart.
     """
     spark = calls.records.sparkSession
-    places = local_frame(spark, "name string, node bigint", name=calls.names, node=np.arange(len(calls.names)))
+    places = local_frame(spark, "name string, node bigint", name=calls.names, node=range(len(calls.names)))
     related = materialize(
         kinship(calls, level=None)
         .where(F.col("kinship") > max_kinship)

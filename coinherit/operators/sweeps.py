@@ -34,12 +34,14 @@ def shared_lengths(calls: CohortCalls, window_bp: int = WINDOW_BP, n_bins: int =
     is the log of their ratio, and `z` standardizes it within `n_bins` bins of frequency.
     """
     decoded = calls.where(is_autosomal()).decode(
-        "record_id", "chrom", "pos", "frequency", "n_dosages", "common", known=Measure("binary", _known_haplotypes)
+        *("record_id", "chrom", "pos", "frequency", "n_dosages", "common"),
+        known=Measure("binary", _known_haplotypes),
     )
     records = materialize(decoded.where("common"))
     runs = fold_consecutive_copies(records, "known")
     # Both directions count the record's own run, and each pair of carriers.
-    lengths = [f"2 * try_divide(reach_{each}, pairs_{each}) - n_records AS length_{each}" for each in ("ref", "alt")]
+    length = "2 * try_divide(reach_{0}, pairs_{0}) - n_records AS length_{0}"
+    lengths = map(length.format, ("ref", "alt"))
     frequency_bin = f"{n_bins} * bigint(round(2 * n_dosages * frequency)) div (2 * n_dosages) AS bin"
     scores = materialize(
         _sweep(runs.drop("members"), 2 * len(calls.samples), window_bp)
@@ -62,7 +64,7 @@ def _known_haplotypes(genotypes: Genotypes) -> pa.Array:
 
 def _sweep(runs: DataFrame, n_haplotypes: int, window_bp: int) -> DataFrame:
     """Per record and allele, its pairs of carriers and how far they agree, summed over both directions."""
-    blocks = [slice(start, start + HAPLOTYPES_PER_BLOCK) for start in range(0, n_haplotypes, HAPLOTYPES_PER_BLOCK)]
+    blocks = [slice(at, at + HAPLOTYPES_PER_BLOCK) for at in range(0, n_haplotypes, HAPLOTYPES_PER_BLOCK)]
     meetings = list(combinations_with_replacement(blocks, 2))
 
     def follow(batches: Batches) -> Iterator[Columns]:
@@ -90,7 +92,8 @@ def _sweep(runs: DataFrame, n_haplotypes: int, window_bp: int) -> DataFrame:
     width = WINDOWS_PER_STRETCH * window_bp + 1
     onward = into_stretches(runs, width, before=window_bp).withColumn("onward", F.lit(True))
     backward = into_stretches(runs, width, after=window_bp).withColumn("onward", F.lit(False))
-    both_ways = onward.union(backward).withColumn("meeting", F.expr(f"explode(sequence(0, {len(meetings) - 1}))"))
+    meeting = F.expr(f"explode(sequence(0, {len(meetings) - 1}))")
+    both_ways = onward.union(backward).withColumn("meeting", meeting)
     order = [F.expr(f"if(onward, {name}, ~{name})") for name in ("pos", "record_id")]
     schema = ", ".join(["record_id bigint", *(f"{name} bigint" for name in _SUMS)])
     partial = map_groups(both_ways, ["chrom", "_stretch", "onward", "meeting"], follow, schema, order)

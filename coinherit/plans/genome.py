@@ -73,7 +73,8 @@ def run_genome(
         if chroms:
             calls = CohortCalls.bind(updated, cohort).where(F.col("chrom").isin(chroms))
             labels = local_frame(spark, "chrom string", chrom=chroms)
-            write_pairs(listed_ld(calls, snp_ids, min_r2=min_r2), labels, f"{output}/{REPORTS}", keep_others=True)
+            pairs = listed_ld(calls, snp_ids, min_r2=min_r2)
+            write_pairs(pairs, labels, f"{output}/{REPORTS}", keep_others=True)
 
     if resumed := [chrom for chrom in dict.fromkeys(to_update + to_score) if chrom not in to_filter]:
         concurrently(spark, *update(read_vcf(spark, run.patterns(FILTERED, resumed), tolerant=True), resumed))

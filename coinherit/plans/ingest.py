@@ -112,8 +112,9 @@ def _load(
     counts = checked.groupBy("file_name").agg(
         F.expr("count_if(reason IS NULL) AS n_records"), F.expr("count(reason) AS n_bad")
     )
+    listing = {"file_name": [*numbers], "file_no": [*numbers.values()]}
     summary = (
-        local_frame(spark, "file_name string, file_no bigint", file_name=[*numbers], file_no=[*numbers.values()])
+        local_frame(spark, "file_name string, file_no bigint", **listing)
         .join(columns, "file_name", "left")
         .join(counts, "file_name", "left")
         .fillna(0, ["n_records", "n_bad"])

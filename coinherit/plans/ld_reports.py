@@ -31,7 +31,8 @@ def _write_by(pairs: DataFrame, keys: DataFrame, pattern: str, output: str, **op
     """Write one report per value of the single column of `keys`, and return the pairs."""
     (key,) = keys.columns
     pairs, name = materialize(pairs), F.format_string(pattern, key)
-    write_reports(*(rows.withColumn("report_name", name) for rows in (pairs, keys.distinct())), output, **options)
+    named, reports = (rows.withColumn("report_name", name) for rows in (pairs, keys.distinct()))
+    write_reports(named, reports, output, **options)
     return pairs
 
 
@@ -72,13 +73,14 @@ def calculate_ld(
     """
     require(snp_lists=snp_lists, variants=variants, output=output)
     snp_ids, callset = open_snp_ids(spark, snp_lists), open_variants(spark, variants)
-    calls = CohortCalls.bind(callset, samples_in_files(callset) if panel is None else open_panel(spark, panel))
+    cohort = samples_in_files(callset) if panel is None else open_panel(spark, panel)
+    calls = CohortCalls.bind(callset, cohort)
 
     def report() -> DataFrame:
         pairs = listed_ld(calls, snp_ids, min_r2=min_r2, across_chromosomes=across_chromosomes, dprime=dprime)
         if not across_chromosomes or str(output).endswith(REPORT_SUFFIX):
             return write_pairs(pairs, callset.records, output)
-        rows = pairs.select(*report_columns(dprime)).fillna(".", ["snp_b"]).withColumn("name", F.lit("genome"))
+        rows = pairs.select(*report_columns(dprime), F.lit("genome").alias("name")).fillna(".", ["snp_b"])
         return _write_by(rows, spark.sql("SELECT 'genome' AS name"), "%s.ld", output).drop("name")
 
     return listing_dropped(callset, output, report)

@@ -104,9 +104,11 @@ def export_vcf(
     require(panel=panel, variants=variants, output=output)
     panel, callset = open_panel(spark, panel), open_variants(spark, variants, strict)
     headed = materialize(column_lines(callset.headers).select("file_name"))
-    records, headless = (attach(callset.records, headed, ["file_name"], "record_id", how) for how in ("semi", "anti"))
+    records = attach(callset.records, headed, ["file_name"], "record_id", "left_semi")
+    headless = attach(callset.records, headed, ["file_name"], "record_id", "left_anti")
     headless, line_no = with_call_text(headless), "line_no" if "line_no" in records.columns else F.lit(None)
-    dropped = headless.select("file_name", line_no, F.lit("no_header"), record_line(headless)).toDF(*DROPPED_COLUMNS)
+    dropped = headless.select("file_name", line_no, F.lit("no_header"), record_line(headless))
+    dropped = dropped.toDF(*DROPPED_COLUMNS)
     dropped = dropped if callset.dropped is None else dropped.union(callset.dropped)
     aligned = subset_samples(CallSet(records, callset.headers, dropped), panel).materialized()
     listing_dropped(aligned, output, lambda: write_vcf(aligned, output, _POSITION_ORDER, compress))

@@ -139,7 +139,8 @@ matches AS (
 either AS (FROM sites_before WHERE record_id IN (SELECT old_id FROM matches)
            UNION ALL BY NAME FROM delivered),
 {sql.genotypes(source="either")},
-called AS (SELECT record_id, sample_name, list_sort([a1, a2])::VARCHAR AS alleles FROM genotypes WHERE is_called),
+called AS (
+    SELECT record_id, sample_name, list_sort([a1, a2])::VARCHAR AS alleles FROM genotypes WHERE is_called),
 fresh AS (SELECT file_name, old_id, sample_name, alleles FROM matches JOIN called ON record_id = new_id),
 suspects AS (
     SELECT file_name, a.sample_name, count(*) AS n_compared, avg((a.alleles != b.alleles)::INT) AS discordance

@@ -85,14 +85,17 @@ def ld_reference_panel(
 
     The regions' records go to the table `output`/records, and their matrices to `output`/matrices.
     """
-    records, output = materialize(regions.cut_regions(Study(spark, folder).calls(cohort))), output_folder(spark, output)
+    output = output_folder(spark, output)
+    records = materialize(regions.cut_regions(Study(spark, folder).calls(cohort)))
+    described = records.drop("dosages")
     members, matrices = concurrently(
         spark,
-        lambda: write_table(records.drop("dosages"), f"{output}/records", "chrom", sort_by=["pos", "record_id"]),
+        lambda: write_table(described, f"{output}/records", "chrom", sort_by=["pos", "record_id"]),
         lambda: write_table(regions.correlation_matrices(records), f"{output}/matrices", "chrom"),
     )
     sums = matrices.selectExpr("inline(arrays_zip(record_ids, r))").selectExpr(
-        "record_ids AS record_id", "aggregate(r, 0D, (total, cell) -> total + coalesce(cell * cell, 0)) AS region_r2"
+        "record_ids AS record_id",
+        "aggregate(r, 0D, (total, cell) -> total + coalesce(cell * cell, 0)) AS region_r2",
     )
     return members.join(sums, "record_id").select("record_id", "chrom", "pos", "region_no", "region_r2")
 

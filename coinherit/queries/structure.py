@@ -68,7 +68,7 @@ def unrelated_cohort(
     pairs, _, _ = concurrently(
         spark,
         lambda: listed_ld(calls, study.listed, ["record_id"]),
-        lambda: write_tsv(kept.select("line_no", "sample_name", "pop", "super_pop"), f"{output}/kept_samples.tsv"),
+        lambda: write_tsv(kept.select("line_no", "sample_name"), f"{output}/kept_samples.tsv"),
         lambda: write_tsv(removed, f"{output}/removed_samples.tsv"),
     )
     return pairs.drop("r").selectExpr("*", f"{len(calls.samples)}L AS cohort_size")

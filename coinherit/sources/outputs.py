@@ -54,7 +54,9 @@ class OutputFolder:
     def publish(self, places: Mapping[str, str], series: str | None) -> None:
         """Let the named files replace those of their `series`; with None, only those of their names."""
         self._retired = [
-            name for name, entry in self._entries.items() if series and entry["series"] == series and name not in places
+            name
+            for name, entry in self._entries.items()
+            if series and entry["series"] == series and name not in places
         ]
         self._entries = {name: entry for name, entry in self._entries.items() if name not in self._retired}
         self._entries |= {name: {"place": place, "series": series} for name, place in places.items()}

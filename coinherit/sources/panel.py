@@ -23,7 +23,8 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
     Other columns are ignored, an empty label is null, and `line_no` ascends in row order.
     """
     texts = read_small_file(spark, path, MAX_SAMPLES + 1)
-    lines = local_frame(spark, "line_no bigint, line_text string", line_no=range(1, len(texts) + 1), line_text=texts)
+    numbers = range(1, len(texts) + 1)
+    lines = local_frame(spark, "line_no bigint, line_text string", line_no=numbers, line_text=texts)
     titles = texts[0].split("\t") if texts else []
     fields = {}
     for name, accepted in _TITLES.items():

@@ -94,8 +94,8 @@ def _logical_name(stored: str) -> str:
 
 def read_small_file(spark: SparkSession, path: str, max_lines: int) -> list[str]:
     """The lines of one file, or of its parts, in order. More than `max_lines` are an error."""
-    columns = ("_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id()", "line_text")
-    found = scan_text(spark, path).selectExpr(*columns).limit(max_lines + 1).toArrow()
+    place = ("_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id()")
+    found = scan_text(spark, path).selectExpr(*place, "line_text").limit(max_lines + 1).toArrow()
     if len(found) > max_lines:
         raise ValueError(f"{path} has more than {max_lines} lines")
     uris, *rest = (column.to_pylist() for column in found.columns)

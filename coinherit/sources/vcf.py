@@ -109,7 +109,8 @@ def split_text(text: DataFrame, first_file_no: int = 0, chroms: Collection[str]
 
     def split(lines: DataFrame) -> DataFrame:
         if chroms is not None:
-            wanted = F.col("line_text").startswith("#") | F.substring_index("line_text", "\t", 1).isin(*chroms)
+            chrom = F.substring_index("line_text", "\t", 1)
+            wanted = chrom.startswith("#") | chrom.isin(*chroms)
             lines = lines.withColumn("line_text", F.when(wanted, F.col("line_text")))
         return split_lines(lines)
 

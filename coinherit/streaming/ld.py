@@ -77,4 +77,5 @@ class ListAnswers(StoreJob):
 
     def _apply(self, batch: DataFrame, store: Store) -> None:
         pairs = index_ld(select_index(self._records, batch), self._records, min_r2=self._min_r2)
-        store.append("answers", attach(pairs, batch.withColumnRenamed("snp_id", "snp_a"), ["snp_a"], "record_b"))
+        lists = batch.withColumnRenamed("snp_id", "snp_a")
+        store.append("answers", attach(pairs, lists, ["snp_a"], "record_b"))

@@ -50,8 +50,9 @@ class StudyFiles:
     merge_archive: str | None = None
 
     def callset(self, spark: SparkSession) -> CallSet:
-        ingested = is_ingested(spark, self.variants)
-        return read_ingested(spark, self.variants) if ingested else read_vcf(spark, self.variants, tolerant=True)
+        if is_ingested(spark, self.variants):
+            return read_ingested(spark, self.variants)
+        return read_vcf(spark, self.variants, tolerant=True)
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         readers = {"panel": read_panel, "snp_lists": read_lines, "merge_archive": read_merge_archive}

@@ -38,7 +38,7 @@ def study(tables, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
-    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the studies' folder"))
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"))
 
 
 @pytest.fixture

@@ -40,7 +40,8 @@ def test_regions_sever_the_least_ld(spark, study, chromosomes, any_limits, most)
             links[i, j] = a.r2(b) if a.is_near(b) and a.reaches(b, "0.1") else 0
         least = [0]
         for end in range(1, len(records) + 1):
-            least.append(min(least[cut] + links[:cut, cut:end].sum() for cut in range(max(end - most, 0), end)))
+            cuts = range(max(end - most, 0), end)
+            least.append(min(least[cut] + links[:cut, cut:end].sum() for cut in cuts))
         assert links[np.not_equal.outer(numbers, numbers)].sum() == pytest.approx(least[-1], abs=1e-6)
 
 
@@ -54,7 +55,8 @@ def test_the_reference_stores_each_regions_records_and_matrix(spark, study, chro
         np.testing.assert_allclose(np.array(region.r, float) ** 2, r2)
         np.testing.assert_allclose([sums.pop(member.id) for member in members], np.nansum(r2, axis=1))
     stored = spark.read.parquet(f"{tmp_path}/records").collect()
-    assert not sums and all(row.frequency == pytest.approx(np.mean(by_id[row.record_id].known) / 2) for row in stored)
+    assert all(row.frequency == pytest.approx(np.mean(by_id[row.record_id].known) / 2) for row in stored)
+    assert not sums
 
 
 def known_haplotypes(record: brute_force.Record) -> list[float]:
@@ -74,7 +76,8 @@ def test_shared_lengths_and_their_scores(spark, study, chromosomes, any_limits):
         agree = first + second != 1
         for at, record in enumerate(records):
             low, *_, high = [row for row, other in enumerate(records) if record.is_near(other)] * 2
-            run = sum(side.cumprod(axis=0).sum(axis=0) for side in (agree[low : at + 1][::-1], agree[at : high + 1])) - 1
+            sides = agree[low : at + 1][::-1], agree[at : high + 1]
+            run = sum(side.cumprod(axis=0).sum(axis=0) for side in sides) - 1
             carriers = ((first[at] == allele) & (second[at] == allele) for allele in (0, 1))
             ref, alt = (run[pairs].mean() if pairs.any() else np.nan for pairs in carriers)
             expected[record.id] = [np.mean(record.known) / 2, ref, alt, np.log(ref / alt)]
@@ -84,7 +87,8 @@ def test_shared_lengths_and_their_scores(spark, study, chromosomes, any_limits):
         for row in rows:
             row.append((row[3] - np.mean(scores)) / np.std(scores) if len(set(scores)) > 1 else np.nan)
     found = np.array(sorted(genome_wide.selection_scan(spark, study).collect()), float)
-    np.testing.assert_allclose(found, [[key, *expected[key]] for key in sorted(expected)], rtol=1e-9, atol=1e-12)
+    wanted = [[key, *expected[key]] for key in sorted(expected)]
+    np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-12)
 
 
 def test_the_earliest_of_the_largest_independent_sets():
@@ -119,4 +123,5 @@ def test_ld_among_the_unrelated(spark, study, tables, tmp_path):
     }
     panel = [row for row in tables["panel"] if row["sample_name"] not in dict(removed)]
     statement = f"SELECT *, {len(kept)} AS cohort_size FROM ({LD_R2_SQL}) WHERE r2 >= 0.5"
-    assert_same_rows(found.toArrow(), run_sql(statement, write_study(tmp_path / "study", tables | {"panel": panel})))
+    unrelated = write_study(tmp_path / "study", tables | {"panel": panel})
+    assert_same_rows(found.toArrow(), run_sql(statement, unrelated))

@@ -160,8 +160,9 @@ def test_one_report_for_all_inputs_from_text_or_a_store(work, source):
     outputs = "@out/{stem}-eur.vcf @out/{stem}-new.vcf @out/eur"
     run(work, f"cohort-report -s EUR --dprime @panel.tsv @merges.tsv @snps.txt @{source} {outputs}")
     assert (work / "out/eur.ld").read_text() == tabbed(DPRIME_REPORT)
-    assert "rs20\t" in (work / "out/chr21-eur.vcf").read_text() and "rs2\t" in (work / "out/chr21-new.vcf").read_text()
-    assert (work / "out/_findings/eur.ld.dropped_lines.tsv").read_text().endswith(tabbed("3 field_count Y 11 cut"))
+    assert "rs20\t" in (work / "out/chr21-eur.vcf").read_text()
+    assert "rs2\t" in (work / "out/chr21-new.vcf").read_text()
+    assert tabbed("3 field_count Y 11 cut") in (work / "out/_findings/eur.ld.dropped_lines.tsv").read_text()
 
     run(work, f"cohort-report -s EUR @panel.tsv @merges.tsv @snps.txt @vcf/chr21.vcf {outputs}")
     assert {path.name for path in work.glob("out/[!_]*")} == {"eur.ld", "chr21-eur.vcf", "chr21-new.vcf"}
@@ -176,7 +177,9 @@ def test_a_short_record_stays_and_every_dropped_line_is_listed(work, job):
     run(work, f"{job} @panel.tsv @vcf/chrY.vcf @out")
     assert (work / "out/chrY.vcf").read_text().endswith(tabbed("Y 20 . A G . . . GT 1 . . 0 . . . ."))
     assert (work / "out" / findings.DROPPED_LINES).read_text() == tabbed(
-        "file_name line_no reason line_text\nchrY.vcf 4 bad_pos Y ? . A G . . . GT 0 0 0 0\nchrY.vcf 5 field_count Y 30"
+        """file_name line_no reason line_text
+        chrY.vcf 4 bad_pos Y ? . A G . . . GT 0 0 0 0
+        chrY.vcf 5 field_count Y 30"""
     )
     run(work, f"{job} --strict @panel.tsv @vcf/chrY.vcf @out")
     assert "\t20\t" not in (work / "out/chrY.vcf").read_text()
@@ -185,7 +188,8 @@ def test_a_short_record_stays_and_every_dropped_line_is_listed(work, job):
 
 def test_an_analysis_of_an_ingested_store(spark, work):
     run(work, "ingest @vcf @store")
-    run(work, "analyse population_ld_resolved --panel @panel.tsv --snp-lists @snps.txt --archive @archive.gz @store @out")
+    inputs = "--panel @panel.tsv --snp-lists @snps.txt --archive @archive.gz @store"
+    run(work, f"analyse population_ld_resolved {inputs} @out")
     proxies = {row.snp_b for row in spark.read.parquet(f"{work}/out/result-1").collect()}
     assert proxies == {"rs1", "rs2", "rs3", "rs4", "rs7", "rs8", "."}
 

@@ -51,11 +51,11 @@ def read_back(spark, path) -> list[tuple]:
     return sorted(read_lines(spark, path).drop("file_no").collect())
 
 
-def test_a_run_replaces_all_files_of_the_last_and_leaves_others_alone(spark, tmp_path, many_tasks, joins_parts):
+def test_a_run_replaces_all_files_of_the_last_and_no_others(spark, tmp_path, many_tasks, joins_parts):
     (tmp_path / "notes").write_text("mine")
     for names, count, compress in ((["a", "b", "c d/é"], 90, False), (["a"], 2, False), (["a"], 3, True)):
         lines = lines_of(spark, names, count)
-        (path, *_) = write_text_files(lines, str(tmp_path), ["line_no"], compress, section=F.expr("line_no div 7"))
+        path, *_ = write_text_files(lines, tmp_path, ["line_no"], compress, section=F.expr("line_no div 7"))
         assert read_back(spark, tmp_path) == sorted([*lines.collect(), ("notes", 1, "mine")])
         assert len(read_back(spark, path)) == count
     assert {path.name for path in tmp_path.glob("[!_]*")} == ({"a.gz", "notes"} if joins_parts else {"notes"})
@@ -67,7 +67,7 @@ def test_a_run_replaces_all_files_of_the_last_and_leaves_others_alone(spark, tmp
 
 
 @pytest.mark.parametrize("stop_at", [MANIFEST, "b"])
-def test_a_stop_while_publishing_leaves_the_old_files_or_the_new(spark, tmp_path, monkeypatch, joins_parts, stop_at):
+def test_a_stop_leaves_the_old_files_or_the_new(spark, tmp_path, monkeypatch, joins_parts, stop_at):
     def move_until_stopped(self, source, target, move=FileSystem.move):
         if target == f"{tmp_path}/{stop_at}":
             raise InterruptedError
@@ -87,7 +87,7 @@ def test_a_stop_while_publishing_leaves_the_old_files_or_the_new(spark, tmp_path
 
 def test_a_named_file_is_replaced_and_read_in_order(spark, tmp_path, many_tasks, joins_parts):
     for count in (500, 300):
-        rows = spark.range(count).selectExpr("id", "string(-id) AS sample", "'GBR' AS pop", "'EUR' AS super_pop")
+        rows = spark.range(count).selectExpr("id", "-id AS sample", "'GBR' AS pop", "'EUR' AS super_pop")
         path = write_tsv(rows, f"{tmp_path}/panel.tsv")
     assert [path.is_file() for path in tmp_path.iterdir()] == [joins_parts]
     assert [row.sample_name for row in read_panel(spark, path).sort("line_no").collect()] == [
