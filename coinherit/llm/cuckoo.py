@@ -22,7 +22,8 @@ class CuckooFilter:
     def holding(cls, digests: np.ndarray, n_buckets: int = 16) -> "CuckooFilter":
         """A filter of the distinct `digests`; `n_buckets`, a power of two, is doubled until they fit."""
         while True:
-            if SLOTS * n_buckets >= len(digests) and (built := cls(bytes(2 * SLOTS * n_buckets))).add(digests):
+            built = cls(bytes(2 * SLOTS * n_buckets))
+            if built.add(digests):
                 return built
             n_buckets *= 2
 
@@ -43,8 +44,10 @@ class CuckooFilter:
             entered, newcomer = np.unique(bucket, return_index=True)
             free = self.slots[entered] == 0
             slot = np.where(free.any(axis=1), free.argmax(axis=1), random.integers(SLOTS, size=len(free)))
-            fingerprint[newcomer], self.slots[entered, slot] = self.slots[entered, slot], fingerprint[newcomer]
-            bucket, fingerprint = self._other(bucket, fingerprint)[fingerprint > 0], fingerprint[fingerprint > 0]
+            evicted = self.slots[entered, slot]
+            self.slots[entered, slot], fingerprint[newcomer] = fingerprint[newcomer], evicted
+            homeless = fingerprint > 0
+            bucket, fingerprint = self._other(bucket, fingerprint)[homeless], fingerprint[homeless]
         return not len(bucket)
 
     def remove(self, digests: np.ndarray) -> None:

@@ -59,7 +59,8 @@ class DigestIndex:
         """The index that `save` wrote to `path`."""
         n_shards = spark.read.parquet(f"{path}/layout").first().n_shards
         content = spark.read.schema(_CONTENT).parquet(f"{path}/content")
-        return cls(n_shards, spark.read.parquet(f"{path}/shards"), content.select("doc_id", "digest"), content)
+        shards = spark.read.parquet(f"{path}/shards")
+        return cls(n_shards, shards, content.select("doc_id", "digest"), content)
 
     def save(self, path: str) -> None:
         """Write the index to a new folder, which can only be loaded once it is complete."""
@@ -102,13 +103,15 @@ class DigestIndex:
         leaving = self.members.join(gone, "doc_id", "left_semi").withColumn("change", F.lit(-1))
         changes = (
             leaving.unionByName(members.withColumn("change", F.lit(1)))
-            .groupBy(lane(self.n_shards, "digest").alias("shard"), lane(WAVES, "doc_id").alias("wave"), "digest")
+            .withColumns({"shard": lane(self.n_shards, "digest"), "wave": lane(WAVES, "doc_id")})
+            .groupBy("shard", "wave", "digest")
             .agg(F.sum("change").alias("change"))
             .where("change != 0")
         )
+        by_shard = self.shards.groupBy("shard").cogroup(changes.groupBy("shard"))
         return DigestIndex(
             self.n_shards,
-            stored(self.shards.groupBy("shard").cogroup(changes.groupBy("shard")).applyInArrow(_apply, _SHARDS)),
+            stored(by_shard.applyInArrow(_apply, _SHARDS)),
             self.members.join(gone, "doc_id", "left_anti").unionByName(members),
             self.content.join(gone, "doc_id", "left_anti").unionByName(content),
         )
@@ -141,7 +144,8 @@ def _probe(shard: pa.Table, probes: pa.Table) -> pa.Table:
 
 def _apply(key: tuple[pa.Scalar], row: pa.Table, changes: pa.Table) -> pa.Table:
     shard = _Shard(row)
-    digests, waves, amounts = _digests(changes["digest"]), changes["wave"].to_numpy(), changes["change"].to_numpy()
+    digests = _digests(changes["digest"])
+    waves, amounts = changes["wave"].to_numpy(), changes["change"].to_numpy()
     for wave in np.unique(waves):
         shard.change(digests[waves == wave], amounts[waves == wave])
     return shard.to_row(key[0])
@@ -174,5 +178,6 @@ class _Shard:
 
     def to_row(self, number: pa.Scalar) -> pa.Table:
         digests = from_rows(self.keys.view(np.uint8).reshape(-1, DIGEST.itemsize))
-        keys = to_lists(pa.StructArray.from_arrays([digests, self.copies], ["digest", "copies"]), [len(digests)])
+        entries = pa.StructArray.from_arrays([digests, self.copies], ["digest", "copies"])
+        keys = to_lists(entries, [len(entries)])
         return pa.table({"shard": [number], "slots": [self.filter.slots.tobytes()], "keys": keys})

@@ -27,9 +27,9 @@ _ENDS["tr"] = {"td", "th", "tr"}
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "footer masthead menu nav navbar navigation newsletter notice popup promo related share sidebar social "
-    "sponsor sponsored".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
+    "cookies footer masthead menu nav navbar navigation newsletter notice popup promo related share "
+    "sidebar social sponsor sponsored".split()
 )
 
 _WHITE_SPACE = re.compile(r"[\t-\r][\t-\r ]*| [\t-\r ]+")

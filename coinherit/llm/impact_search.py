@@ -173,7 +173,9 @@ class _Shard:
                 return
             ids, queries, accumulators = ids[~proven], queries[~proven], accumulators[~proven]
 
-    def _possible(self, k: int, queries: np.ndarray, accumulators: np.ndarray, unread: np.ndarray) -> np.ndarray:
+    def _possible(
+        self, k: int, queries: np.ndarray, accumulators: np.ndarray, unread: np.ndarray
+    ) -> np.ndarray:
         """Which vectors could still reach the lowest exact score among a query's `k` leaders."""
         if len(self.ids) <= k:
             return accumulators > -np.inf

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from coinherit.functions.arrays import Batches, Columns, from_rows, unit_rows
 from coinherit.llm.frames import column_function, lane
 from coinherit.llm.hashing import Bags, code_points, ngram_cells
-from coinherit.llm.ragged import offsets_of, slices
+from coinherit.llm.ragged import offsets_of, text_blocks
 from coinherit.parallel.batches import map_groups, sum_matrices
 
 UNDETERMINED = "und"
@@ -104,23 +104,26 @@ class LanguageModel:
         points = (
             examples.select("lang", self.identify("text").alias("verdict"))
             .where("verdict.nearest = lang AND verdict.n_features > 0")
-            .groupBy(F.floor(2 * size))
+            .groupBy(F.floor(2 * size).alias("size_class"))
             .agg(F.count("*"), F.avg(size), F.avg("verdict.score") - max_deviations * spread)
+            .drop("size_class")
             .collect()
         )
-        floors = sorted((size, max(floor, 0.0)) for _, n, size, floor in points if n >= _MIN_CALIBRATION_TEXTS)
+        floors = sorted((at, max(floor, 0.0)) for n, at, floor in points if n >= _MIN_CALIBRATION_TEXTS)
         sizes, floors = zip((0.0, 0.0), *floors)
         return replace(self, floor_sizes=sizes, floors=floors)
 
     def _floor(self, n_features: int) -> float:
         """Beyond the longest examples it falls as a cosine does with each n-gram that no centroid has."""
         size = np.log2(n_features)
-        return np.interp(size, self.floor_sizes, self.floors) * min(2 ** ((self.floor_sizes[-1] - size) / 2), 1)
+        excess = max(size - self.floor_sizes[-1], 0)
+        return np.interp(size, self.floor_sizes, self.floors) / 2 ** (excess / 2)
 
 
 def _ngram_counts(texts: pa.Array) -> Bags:
     """Counts of the n-grams of lower-case letters, with a space for each run of anything else."""
-    points, lengths = code_points(pc.binary_join_element_wise("", pc.utf8_lower(texts.fill_null("")), "", " "))
+    padded = pc.binary_join_element_wise("", texts.fill_null(""), "", " ")
+    points, lengths = code_points(pc.utf8_lower(padded))
     is_letter, starts = np.strings.isalpha(points.view("<U1")), offsets_of(lengths)[:-1]
     kept = is_letter | np.roll(is_letter, 1)
     kept[starts] = np.logical_or.reduceat(is_letter, starts)
@@ -137,8 +140,8 @@ def _vectors(idf: np.ndarray, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.
 
 
 def _document_frequencies(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    for rows in slices(batch["text"]):
-        yield np.bincount(_ngram_counts(batch["text"][rows]).features, minlength=2**FEATURE_BITS)
+    for block in text_blocks([batch]):
+        yield np.bincount(_ngram_counts(block["text"]).features, minlength=2**FEATURE_BITS)
 
 
 def _sample(examples: DataFrame, sizes: dict[str, int], bound: int) -> DataFrame:
@@ -153,9 +156,8 @@ def _sample(examples: DataFrame, sizes: dict[str, int], bound: int) -> DataFrame
 def _cluster(idf: np.ndarray, k: int, batches: Batches) -> Iterator[Columns]:
     """Spherical k-means of one language's sample."""
     numbered = {}
-    for batch in batches:
-        for rows in slices(batch["text"]):
-            numbered.update(zip(batch["number"][rows].to_pylist(), _vectors(idf, batch["text"][rows])))
+    for batch in text_blocks(batches):
+        numbered.update(zip(batch["number"].to_pylist(), _vectors(idf, batch["text"])))
     vectors = [numbered[number] for number in sorted(numbered) if len(numbered[number][0])]
     assigned = np.arange(len(vectors)) % k
     for _ in range(_KMEANS_PASSES):
@@ -165,4 +167,5 @@ def _cluster(idf: np.ndarray, k: int, batches: Batches) -> Iterator[Columns]:
         centroids = unit_rows(centroids[centroids.any(axis=1)])
         columns = centroids.T.copy()
         assigned = [(weights @ columns.take(features, axis=0)).argmax() for features, weights in vectors]
-    yield {"lang": [batch["lang"][0].as_py()] * len(centroids), "centroid": from_rows(centroids.view(np.uint8))}
+    lang = pa.repeat(batch["lang"][0], len(centroids))
+    yield {"lang": lang, "centroid": from_rows(centroids.view(np.uint8))}

@@ -50,7 +50,8 @@ class JaccardJoin:
         firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("representative"))
         self._membership = stored(spread_join(sets, firsts, ["digest"], "doc_id", "left").drop("digest"))
 
-        n_shingles = self._membership.where("doc_id = representative").agg(F.sum("n_shingles")).first()[0] or 0
+        representatives = self._membership.where("doc_id = representative")
+        n_shingles = representatives.agg(F.sum("n_shingles")).first()[0] or 0
         texts = with_ids(docs, self._membership.where("NOT doc_id <=> representative"), "anti")
         schema = "pivot bigint, doc_id bigint, size bigint"
         self._members = stored(
@@ -75,7 +76,10 @@ class JaccardJoin:
         first compared within random, overlapping blocks, which joins up a crowd of near copies in
         linear time. Only the members left outside its largest component then meet all the others.
         """
-        forest = partial(self._compare, function=partial(_forest, self._scheme), schema="node long, other long")
+
+        def forest(tiles: DataFrame) -> DataFrame:
+            return self._compare(tiles, partial(_forest, self._scheme), "node bigint, other bigint")
+
         totals = self._members.groupBy("pivot").agg(F.count("*").alias("n"), _n_blocks().alias("n_blocks"))
         members = spread_join(self._members, totals.where("n > 1"), ["pivot"], "doc_id")
         blocks = (lane(F.col("n_blocks"), "pivot", "doc_id", F.lit(draw)) for draw in range(2))
@@ -123,7 +127,8 @@ def _tiles_of_outsiders(members: DataFrame) -> DataFrame:
 
 def _profiles(scheme: Scheme, texts: pa.Array) -> list[tuple[int, bytes]]:
     shingles, sizes = scheme.shingle_sets(texts)
-    return [(len(own), hashlib.sha256(own).digest()[:16]) for own in np.split(shingles, np.cumsum(sizes)[:-1])]
+    sets = np.split(shingles, np.cumsum(sizes)[:-1])
+    return [(len(own), hashlib.sha256(own).digest()[:16]) for own in sets]
 
 
 def _similar_pairs(scheme: Scheme, batches: Batches) -> tuple[np.ndarray, ...]:

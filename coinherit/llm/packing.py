@@ -29,7 +29,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     pieces = stored(pieces.drop("sequence_id", "offset"))
     counts, length = np.zeros(capacity + 1, np.int64), F.col("length")
-    for size, count in pieces.groupBy(F.when(length.between(1, capacity), length).otherwise(0)).count().collect():
+    checked = F.when(length.between(1, capacity), length).otherwise(0)
+    for size, count in pieces.groupBy(checked).count().collect():
         counts[size] = count
     if counts[0]:
         raise ValueError(f"{counts[0]} pieces do not have a length from 1 to {capacity}")

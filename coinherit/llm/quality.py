@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from coinherit.functions.arrays import Batches, Columns
 from coinherit.llm.frames import column_function
 from coinherit.llm.hashing import Bags, Words, code_points, mix, ngram_cells
-from coinherit.llm.ragged import owners_of, slices
+from coinherit.llm.ragged import owners_of, text_blocks
 from coinherit.parallel.batches import local_frame, map_groups
 
 CHARACTER_ORDERS = range(2, 5)
@@ -65,10 +65,10 @@ class SubwordClassifier:
         known = labels.where(F.col("label").between(0, training.n_classes - 1))
         known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
         drawn = known.join(docs.select("doc_id"), "doc_id", "left_semi").sort(F.xxhash64("doc_id"), "doc_id")
-        sample = drawn.limit(max_examples).toArrow().sort_by([("label", "ascending"), ("doc_id", "ascending")])
+        sample = drawn.limit(max_examples).sort("label", "doc_id").toArrow()
         # Dealing the examples out in the order of their labels gives every task the same mixture.
         n_tasks = math.ceil(len(sample) / EXAMPLES_PER_TASK) or 1
-        columns = {"doc_id": sample["doc_id"], "label": sample["label"], "task": np.arange(len(sample)) % n_tasks}
+        columns = sample.to_pydict() | {"task": np.arange(len(sample)) % n_tasks}
         dealt = local_frame(docs.sparkSession, "doc_id bigint, label int, task int", **columns)
         examples = docs.select("doc_id", "text").join(F.broadcast(dealt), "doc_id")
         examples = examples.groupBy(dealt.columns).agg(F.max("text").alias("text"))
@@ -127,7 +127,7 @@ def _initial_weights(training: Training) -> np.ndarray:
 
 def _descend(training: Training, batches: Batches) -> Iterator[Columns]:
     by_id = {}
-    for batch in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+    for batch in text_blocks(batches):
         ids, labels = batch["doc_id"].to_pylist(), batch["label"].to_pylist()
         for doc_id, label, (features, shares) in zip(ids, labels, _bags(batch["text"])):
             by_id[doc_id] = label, features.astype(np.int32), shares
@@ -138,7 +138,8 @@ def _descend(training: Training, batches: Batches) -> Iterator[Columns]:
     weights = _initial_weights(training)
     embeddings, output = _layers(weights, training)
     whole_rows = embeddings.view(f"V{embeddings[0].nbytes}")
-    for number, rate in zip(schedule, np.linspace(training.learning_rate, 0, len(schedule), dtype=np.float32)):
+    rates = np.linspace(training.learning_rate, 0, len(schedule), dtype=np.float32)
+    for number, rate in zip(schedule, rates):
         label, features, shares = examples[number]
         rows = embeddings.take(features, axis=0)
         hidden = shares @ rows

@@ -8,6 +8,7 @@ gives the same result by brute force, for the tests.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinherit.filesystem import FileSystem
 from coinherit.llm.digest_index import exact_duplicates
 from coinherit.llm.impact_search import ImpactIndex, quantise
 from coinherit.llm.language import LanguageModel
@@ -22,12 +23,17 @@ from coinherit.llm.tokens import cut_pieces, tokenizer_file
 
 MIN_QUALITY = 0.3
 SEQUENCE_TOKENS = 2048
+ROW_GROUP_BYTES = 128 * 2**20
 
 _WORD_SQL = r"'[^\x20\x09-\x0D]+'"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """A table of the corpus. One small file would be read by one task, so its rows are dealt out."""
+    path = f"{folder}/{name}.parquet"
+    table, files = spark.read.parquet(path), FileSystem(spark, path)
+    splits = files.is_folder(path) or files.size(path) > ROW_GROUP_BYTES
+    return table if splits else table.repartition(spark.sparkContext.defaultParallelism)
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:
@@ -66,12 +72,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, 4)
     model = LanguageModel.fit(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), model.identify("text").alias("found"))
-    return found.selectExpr("doc_id", "held_out", "found.nearest AS lang_pred", "found.score", "found.rejected")
+    return found.selectExpr(
+        "doc_id", "held_out", "found.nearest AS lang_pred", "found.score", "found.rejected"
+    )
 
 
 def quality_score(spark: SparkSession, folder: str) -> Column:
     """The probability that a `text` is good, as learned from four fifths of the folder's labels."""
-    labels = read_table(spark, folder, "labels").where(~_in_fold(0, 5)).selectExpr("doc_id", "quality AS label")
+    labels = read_table(spark, folder, "labels").where(~_in_fold(0, 5))
+    labels = labels.selectExpr("doc_id", "quality AS label")
     return SubwordClassifier.fit(read_table(spark, folder, "documents"), labels).probabilities("text")[1]
 
 
@@ -135,7 +144,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     kinds = [rule.kind for rule in BASE_RULES]
     scanned = read_table(spark, folder, "documents").select("doc_id", Scanner().find("text").alias("found"))

@@ -1,6 +1,6 @@
 """NumPy steps on many sequences that lie end to end in one array."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,11 @@ def slices(column: pa.Array, size: int = SLICE_SIZE, max_rows: int = SLICE_ROWS)
         start = end
 
 
+def text_blocks(batches: Iterable[pa.RecordBatch], size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
+    """The `slices` of each batch, by its column `text`."""
+    return (batch[rows] for batch in batches for rows in slices(batch["text"], size))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each sequence starts, followed by where the last one ends."""
     return np.cumulative_sum(lengths, dtype=np.int64, include_initial=True)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from coinherit.functions.arrays import Batches, Columns
 from coinherit.llm.hashing import mix
-from coinherit.llm.ragged import runs, slices
+from coinherit.llm.ragged import runs, text_blocks
 from coinherit.parallel.batches import map_groups, map_partitions, parallelism
 
 BLOCK_BYTES = 4 * 2**20
@@ -91,15 +91,13 @@ class _Dealing:
 
     def begin(self, batches: Batches) -> Iterator[Columns]:
         n_buckets = self.base**self.digits
-        for batch in batches:
-            for rows in slices(batch["text"], BLOCK_BYTES, len(batch)):
-                keys = self.keys_of(batch[rows])
-                if len(keys.hashes):
-                    home = int(mix(keys.doc_id[:1])[0]) % n_buckets
-                    asked = np.ones((_ASKED, len(keys.hashes)), np.int64)
-                    asked[_KEY], asked[_HOME] = keys.hashes % (n_buckets << self.key_bits), home
-                    asked[_DOC], asked[_POSITION] = keys.doc_id, keys.position
-                    yield from self._ask(0, home, asked)
+        for keys in map(self.keys_of, text_blocks(batches, BLOCK_BYTES)):
+            if len(keys.hashes):
+                home = int(mix(keys.doc_id[:1])[0]) % n_buckets
+                asked = np.ones((_ASKED, len(keys.hashes)), np.int64)
+                asked[_KEY], asked[_HOME] = keys.hashes % (n_buckets << self.key_bits), home
+                asked[_DOC], asked[_POSITION] = keys.doc_id, keys.position
+                yield from self._ask(0, home, asked)
 
     def relay(self, step: int, batches: Batches) -> Iterator[Columns]:
         bundles = pa.Table.from_batches(batches)

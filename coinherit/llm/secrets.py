@@ -75,7 +75,7 @@ CHECKSUM_RULES = (
     Rule(
         "token",
         ("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "npm_"),
-        r"(?<![A-Za-z0-9])(gh[pousr]|npm)_(?P<body>[A-Za-z0-9]{30})(?P<checksum>[A-Za-z0-9]{6})(?![A-Za-z0-9])",
+        r"\b(gh[pousr]|npm)_(?P<body>[A-Za-z0-9]{30})(?P<checksum>[A-Za-z0-9]{6})(?![A-Za-z0-9])",
         _has_crc32,
     ),
     Rule("wallet", ("xprv", "yprv", "zprv"), rf"\b[xyz]prv[{_BASE_58}]{{107}}\b", _has_double_sha256),
@@ -138,7 +138,7 @@ class Scanner:
     def _find(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         found = []
         for text in texts.to_pylist():
-            spans = sorted((match.start(), number, match.end()) for number, match in self._matches(text or ""))
+            spans = sorted((match.start(), rule, match.end()) for rule, match in self._matches(text or ""))
             found.append([(self._rules[number].kind, start, end) for start, number, end in spans])
         return found
 

@@ -52,7 +52,8 @@ def _recurring_subtrees(pages: DataFrame, min_pages: int) -> DataFrame:
     outline = column_function(_outlines, "struct<identity bigint, subtrees array<bigint>>")
     outlines = stored(pages.select("site", "page", outline("html", "site").alias("outline")))
     totals = outlines.groupBy("site").agg(F.count_distinct("outline.identity").alias("site_pages"))
-    sightings = outlines.select("site", "page", "outline.identity", F.explode("outline.subtrees").alias("subtree"))
+    subtree = F.explode("outline.subtrees").alias("subtree")
+    sightings = outlines.select("site", "page", "outline.identity", subtree)
     counts = sightings.groupBy("site", "subtree").agg(F.count_distinct("identity").alias("n_pages"))
     recurring = spread_join(counts.where(F.col("n_pages") >= min_pages), totals, ["site"], "subtree")
     # A subtree's hash is seeded with its site, so it is a key by itself.

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from coinherit.functions.arrays import Batches, Columns, raw_bytes, to_lists
 from coinherit.llm.frames import column_function, documents, spread_join, stored
 from coinherit.llm.hashing import Words, window_hashes
-from coinherit.llm.ragged import offsets_of, owners_of, ranges, runs, slices
+from coinherit.llm.ragged import offsets_of, owners_of, ranges, runs, text_blocks
 from coinherit.llm.recurrence import Keys, Recurrences, map_recurrences
 from coinherit.parallel.batches import map_partitions
 
@@ -109,10 +109,11 @@ def _verified(docs: DataFrame, traversals: DataFrame, window: int) -> DataFrame:
     """One row per document and wording that it traverses, with all the `starts` of that wording."""
 
     def digest_paths(batches: Batches) -> Iterator[Columns]:
-        for batch in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        for batch in text_blocks(batches):
             words, (row, start, end) = Words(batch["text"]), _spans(batch["paths"])
             text, text_offsets = raw_bytes(words.joined())
-            at, first_word, n_words = offsets_of(words.sizes + 1), words.offsets[row], end - start + window - 1
+            at, first_word = offsets_of(words.sizes + 1), words.offsets[row]
+            n_words = end - start + window - 1
             begin = text_offsets[row] + at[first_word + start] - at[first_word]
             stop = begin + at[first_word + start + n_words] - at[first_word + start] - 1
             paths = np.stack([batch["doc_id"].to_numpy()[row], start, n_words, begin, stop], axis=1)

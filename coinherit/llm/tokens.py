@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from coinherit.functions.arrays import Batches, Columns, from_bytes
 from coinherit.llm.frames import documents
-from coinherit.llm.ragged import offsets_of, owners_of, ranges, slices
+from coinherit.llm.ragged import offsets_of, owners_of, ranges, slices, text_blocks
 from coinherit.parallel.batches import map_partitions
 
 BLOCK_BYTES = 6 * 2**20
@@ -43,7 +43,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: in
     def cut(batches: Batches) -> Iterator[Columns]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = _Encoder(shared.value["definition"])
-        for batch in (batch[rows] for batch in batches for rows in slices(batch["text"], BLOCK_BYTES, len(batch))):
+        for batch in text_blocks(batches, BLOCK_BYTES):
             ids, counts = shared.value["encoder"].encode(batch["text"])
             ids = np.insert(ids, np.cumsum(counts), end_id)
             n_pieces = counts // max_length + 1

@@ -6,7 +6,7 @@ from fractions import Fraction
 from itertools import combinations
 
 _BASE_SECRETS = (
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]+", 0, 16),
 )
@@ -66,7 +66,7 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
 def top_k(vectors: dict, query_ids, k: int) -> list[tuple[int, int, int, int]]:
     rows = []
     for query in sorted(query_ids):
-        scores = {other: sum(map(int.__mul__, vectors[query], v)) for other, v in vectors.items() if other != query}
+        scores = {no: sum(map(int.__mul__, vectors[query], vectors[no])) for no in vectors if no != query}
         best = sorted(scores, key=lambda other: (-scores[other], other))[:k]
         rows += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
     return rows

@@ -29,4 +29,4 @@ def any_limits(request, monkeypatch):
 
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> str:
-    return os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR does not name the tokenizers' folder")
+    return os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")

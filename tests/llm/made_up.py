@@ -14,8 +14,9 @@ SYLLABLES = {
 
 # Names that the operators use for their own columns.
 CLASHING = (
-    "_rank _salt _slice bucket component_id count digest found ids keep_id kept label length n_shingles offset "
-    "page piece pivot rank redacted representative row score sequence_id shard site size spans start tile vector"
+    "_rank _salt _slice bucket component_id count digest found ids keep_id kept label length n_shingles "
+    "offset page piece pivot rank redacted representative row score sequence_id shard site size spans "
+    "start tile vector"
 ).split()
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "1234 ?!", "a\xa0b c\x00d \x1c e", "É é İ ß 𝒳 😀 漢字"]

@@ -38,7 +38,8 @@ def languages(spark, training_rows):
 def test_unseen_texts_get_their_language(spark, languages):
     rng = random.Random(2)
     truth = [lang for lang in KNOWN for _ in range(40)]
-    texts = [made_up.prose(rng, rng.randint(4, 150), lang) for lang in truth] + [made_up.prose(rng, 50_000, "cc")]
+    texts = [made_up.prose(rng, rng.randint(4, 150), lang) for lang in truth]
+    texts.append(made_up.prose(rng, 50_000, "cc"))
     found = apply(spark, languages.identify, [*texts, texts[0].upper()])
     assert [verdict.lang for verdict in found] == [*truth, "cc", "aa"] and found[0] == found[-1]
     assert all(0 < verdict.score <= 1 for verdict in found)
@@ -71,7 +72,8 @@ def graded_texts(seed: int, count: int) -> list[tuple[str, int]]:
     """Prose (1), and prose that is spoiled on purpose by symbols (0) or by stuttering (2)."""
     rng = random.Random(seed)
     spoil = [lambda word: f"{word}{rng.choice('#$%') * 3}", str, lambda word: f"{word} {word}"]
-    return [(" ".join(map(spoil[no % 3], made_up.words(rng, rng.randint(20, 60)))), no % 3) for no in range(count)]
+    texts = [made_up.words(rng, rng.randint(20, 60)) for _ in range(count)]
+    return [(" ".join(map(spoil[no % 3], words)), no % 3) for no, words in enumerate(texts)]
 
 
 def fit(spark, texts: list, labels: list[tuple], **options) -> SubwordClassifier:

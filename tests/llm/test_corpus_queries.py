@@ -66,7 +66,8 @@ def test_page_texts_are_the_articles(spark, corpus):
     expected = {}
     for page_id, page in column(corpus, "pages", "html").items():
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
-        blocks = (" ".join(brute_force.words(html.unescape(re.sub("<[^>]*>", " ", block)))) for block in blocks)
+        blocks = (html.unescape(re.sub("<[^>]*>", " ", block)) for block in blocks)
+        blocks = (" ".join(brute_force.words(block)) for block in blocks)
         expected[page_id] = "\n\n".join(filter(None, blocks))
     rows = queries.page_texts(spark, corpus).collect()
     assert {row.page_id: row.text for row in rows} == expected
@@ -75,18 +76,20 @@ def test_page_texts_are_the_articles(spark, corpus):
 
 def test_held_out_languages(spark, corpus):
     truth, rows = column(corpus, "documents", "lang"), queries.document_languages(spark, corpus).collect()
-    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows) and len(rows) == len(truth)
+    assert sorted(row[:2] for row in rows) == [(no, zlib.crc32(b"%d" % no) % 4 == 2) for no in sorted(truth)]
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.99
     assert np.mean([row.rejected for row in rows]) <= 0.02
 
 
 def test_held_out_quality_is_predicted_without_its_labels(spark, corpus, tmp_path):
-    truth, rows = column(corpus, "labels", "quality"), sorted(queries.document_quality(spark, corpus).collect())
+    truth = column(corpus, "labels", "quality")
+    rows = sorted(queries.document_quality(spark, corpus).collect())
     tested = [row for row in rows if row.held_out and row.doc_id in truth]
     assert len(tested) > 50 and np.mean([row.predicted == truth[row.doc_id] for row in tested]) >= 0.96
 
     flipped = truth | {row.doc_id: 1 - truth[row.doc_id] for row in tested}
-    pq.write_table(pa.table({"doc_id": list(flipped), "quality": list(flipped.values())}), tmp_path / "labels.parquet")
+    labels = pa.table({"doc_id": list(flipped), "quality": list(flipped.values())})
+    pq.write_table(labels, tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{corpus}/documents.parquet")
     assert sorted(queries.document_quality(spark, str(tmp_path)).collect()) == rows
 
@@ -117,7 +120,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tokenizer_di
     whole = queries.read_table(spark, corpus, "documents")
     good = next(doc_id for doc_id, quality in column(corpus, "labels", "quality").items() if quality)
     repeated = whole.where(whole.doc_id == good).first()
-    odd = [repeated, (None, *repeated[1:]), (-1, None, None, None, None), (-2, repeated.text * 40, None, None, None)]
+    odd = [repeated, (None, *repeated[1:]), (-1, *[None] * 4), (-2, repeated.text * 40, *[None] * 3)]
     docs = made_up.with_clashing_columns(whole.union(spark.createDataFrame(odd, whole.schema)))
     kept = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -138,7 +141,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tokenizer_di
     assert changed == {doc_id for doc_id, text in unlinked.items() if brute_force.base_secrets(text)} != set()
     assert not any(map(brute_force.base_secrets, redacted.values()))
     assert docs.where("n_chars != length(text)").isEmpty()
-    assert {row.doc_id for row in corpus_pipeline.pack_sequences(spark, docs, corpus).collect()} == redacted.keys()
+    packed = corpus_pipeline.pack_sequences(spark, docs, corpus)
+    assert {row.doc_id for row in packed.collect()} == redacted.keys()
 
 
 def test_the_pipeline_on_an_empty_corpus(spark, corpus, tokenizer_dir, tmp_path):

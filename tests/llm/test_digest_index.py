@@ -49,14 +49,16 @@ def test_groups_of_identical_texts(spark, any_limits):
     texts = dict(enumerate(texts + ["Hot", "hot ", long, long, f"{long}."], -5))
     groups = exact_duplicates(made_up.documents(spark, [*texts.items(), (0, "hot"), (None, "hot")]))
     assert listed(groups) == expected_groups(texts)
-    assert all(row.digest == hashlib.sha256((texts[row.doc_id] or "").encode()).digest() for row in groups.collect())
+    for row in groups.collect():
+        assert row.digest == hashlib.sha256((texts[row.doc_id] or "").encode()).digest()
 
 
 def test_inserts_deletes_and_lookups_through_a_saved_index(spark, tmp_path):
     def filter_bytes(index: DigestIndex) -> int:
         return index.shards.agg(F.sum(F.length("slots"))).first()[0]
 
-    first, second = {1: "a", 2: "a", 3: "b", 4: "c"}, {4: "a", 5: "d"} | {no: str(no) for no in range(10, 900)}
+    first = {1: "a", 2: "a", 3: "b", 4: "c"}
+    second = {4: "a", 5: "d"} | {no: str(no) for no in range(10, 900)}
     small = DigestIndex.empty(spark).insert(made_up.documents(spark, first.items()))
     small.save(f"{tmp_path}/index")
     grown = DigestIndex.load(spark, f"{tmp_path}/index").insert(made_up.documents(spark, second.items()))
@@ -69,7 +71,10 @@ def test_inserts_deletes_and_lookups_through_a_saved_index(spark, tmp_path):
 
 
 def test_a_hit_counts_only_if_the_text_is_the_same(spark, monkeypatch):
-    monkeypatch.setattr(digest_index.F, "sha2", lambda text, bits, sha2=F.sha2: sha2(F.substring(text, 1, 1), bits))
+    def of_first_letter(text, bits, sha2=F.sha2):
+        return sha2(F.substring(text, 1, 1), bits)
+
+    monkeypatch.setattr(digest_index.F, "sha2", of_first_letter)
     texts = dict(enumerate(["ab", "ac", "ab", "b"]))
     assert listed(exact_duplicates(made_up.documents(spark, texts.items()))) == expected_groups(texts)
 

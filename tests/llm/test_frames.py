@@ -30,7 +30,7 @@ def test_a_hot_key_is_joined_in_many_tasks(spark):
 def test_components_of_chains_stars_and_tangles(spark):
     rng = random.Random(1)
     zigzag = rng.sample(range(100, 140), 40)
-    links = [*zip(range(30), range(1, 31)), *zip(zigzag, zigzag[1:]), *((299, leaf) for leaf in range(200, 299))]
+    links = [*zip(range(30), range(1, 31)), *zip(zigzag, zigzag[1:]), *((299, no) for no in range(200, 299))]
     links += [tuple(rng.sample(range(400, 500), 2)) for _ in range(60)]
     edges = spark.createDataFrame([(max(link), min(link)) for link in links], "node bigint, other bigint")
     expected = brute_force.lowest_linked({node for link in links for node in link}, links)

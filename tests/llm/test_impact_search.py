@@ -18,7 +18,8 @@ def test_results_equal_brute_force(spark, any_limits):
     random = np.random.default_rng(1)
     centre = random.normal(0, 0.2, 16)
     rows = [*random.normal(0, 0.2, (250, 16)), *(centre + random.normal(0, 0.01, (60, 16))), *[centre] * 60]
-    rows = dict(enumerate([row.tolist() for row in rows] + [[0.0] * 16, [], [1.0, -2.0], [0.1] * 40, [9e5] * 16]))
+    odd = [[0.0] * 16, [], [1.0, -2.0], [0.1] * 40, [9e5] * 16]
+    rows = dict(enumerate([row.tolist() for row in rows] + odd))
     unusable = [None, [0.1, None], [math.nan] * 16, [math.inf], [-1e30] * 16]
     extra = [*enumerate(unusable, 1000), (None, rows[0]), (3, rows[3]), (4, None)]
     vectors = {vec_id: [math.floor(64 * x) for x in row] for vec_id, row in rows.items()}

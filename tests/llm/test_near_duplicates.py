@@ -37,7 +37,8 @@ def pivots_of(scheme: Scheme, texts: list[str]) -> dict[int, set]:
 @pytest.mark.parametrize("threshold", ["1/2", "4/5", "9/10", "1"])
 @pytest.mark.parametrize("width", [1, 5])
 def test_every_similar_pair_shares_a_pivot(threshold, width):
-    scheme, texts = Scheme(width, Fraction(threshold)), families(random.Random(width), [*range(1, 60), 200, 400])
+    scheme = Scheme(width, Fraction(threshold))
+    texts = families(random.Random(width), [*range(1, 60), 200, 400])
     sets = {no: brute_force.shingles(text, width) for no, text in enumerate(texts)}
     pairs, pivots = brute_force.similar_pairs(sets, scheme.threshold), pivots_of(scheme, texts)
     assert pairs and all(pivots[a] & pivots[b] for a, b in pairs)
@@ -46,7 +47,8 @@ def test_every_similar_pair_shares_a_pivot(threshold, width):
 def test_shared_boilerplate_makes_no_candidates():
     rng = random.Random(2)
     notice = made_up.prose(rng, 50)
-    assert not pivots_of(Scheme(5, Fraction(4, 5)), [f"{notice} {made_up.prose(rng, 100)}" for _ in range(300)])
+    texts = [f"{notice} {made_up.prose(rng, 100)}" for _ in range(300)]
+    assert not pivots_of(Scheme(5, Fraction(4, 5)), texts)
 
 
 def test_links_and_components_equal_brute_force(spark, any_limits):
@@ -64,7 +66,7 @@ def test_links_and_components_equal_brute_force(spark, any_limits):
     assert sorted(join.components().collect()) == [(no, len(sets[no]), lowest[no]) for no in sorted(sets)]
     first = {row.doc_id: row.representative for row in join.membership().collect()}
     assert all(sets[doc_id] == sets[first[doc_id]] for doc_id in sets)
-    between_firsts = [(a, b, float(score)) for (a, b), score in pairs.items() if (first[a], first[b]) == (a, b)]
+    between_firsts = [(*pair, float(pairs[pair])) for pair in pairs if set(pair) <= set(first.values())]
     assert sorted(join.links().collect()) == sorted(between_firsts)
 
 

@@ -41,14 +41,15 @@ def test_sequences_hold_every_token_once(spark, any_limits, tokenizer_dir, name)
     texts = dict(enumerate(texts + [texts[1]] * 60 + made_up.ODD_TEXTS))
     docs = made_up.documents(spark, [*texts.items(), (0, texts[0]), (None, "x")])
     packed = pack(made_up.with_clashing_columns(cut_pieces(docs, path, 64, end_id=7)), 64)
-    contents = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in sequences(packed).collect()}
+    contents = {no: np.frombuffer(ids, "<u4").tolist() for no, ids, *_ in sequences(packed).collect()}
 
     restored, rows = {doc_id: [] for doc_id in texts}, sorted(packed.collect())
     for row in rows:
         assert row.start == 64 * row.piece == len(restored[row.doc_id]) and row.rank == "rank"
         restored[row.doc_id] += contents[row.sequence_id][row.offset : row.offset + row.length]
     encode = Tokenizer.from_file(path).encode
-    assert restored == {no: encode(text or "", add_special_tokens=False).ids + [7] for no, text in texts.items()}
+    for doc_id, text in texts.items():
+        assert restored[doc_id] == encode(text or "", add_special_tokens=False).ids + [7]
     expected = planned([row.length for row in rows], 64)
     assert [len(contents[no]) for no in range(len(contents))] == [*map(sum, expected)]
 

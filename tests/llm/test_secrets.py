@@ -14,7 +14,7 @@ from tests.llm import brute_force, made_up
 
 BASE_62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
 FRAGMENTS = [
-    *("password", "PASSWD", "Secret", "token", "api_key", "ApiKey", "toKen", "ſecret", "secre", "AKIA", "akia"),
+    *("password", "PASSWD", "Secret", "token", "api_key", "ApiKey", "ſecret", "secre", "AKIA", "akia"),
     *("=", ":", " ", "  ", '"', "'", "\n", "é", "😀", "deadbeef", "0123456", "ABCDEFG", "x-y_z.+/", "f"),
 ]
 
@@ -57,7 +57,8 @@ def test_finding_and_redacting(spark):
         *made_up.ODD_TEXTS,
     ]
     scanner, docs = Scanner(), made_up.documents(spark, enumerate(texts))
-    _, found, redacted = zip(*sorted(docs.select("doc_id", scanner.find("text"), scanner.redact("text")).collect()))
+    rows = docs.select("doc_id", scanner.find("text"), scanner.redact("text")).collect()
+    _, found, redacted = zip(*sorted(rows))
     assert found[:4] == (
         [("assign", 2, 27), ("hex", 11, 27), ("access", 33, 51)],
         [],

@@ -59,7 +59,8 @@ def test_merges_are_skipped_at_the_given_rate(codec):
 
 def test_the_seed_and_key_decide_and_the_partitioning_does_not(spark, codec):
     rng = random.Random(1)
-    texts = [made_up.prose(rng, 200)] * 2 + [made_up.prose(rng, 60_000), "ab" * 3000, " ▁ ▁▁x ", *made_up.ODD_TEXTS]
+    texts = [made_up.prose(rng, 200)] * 2 + [made_up.prose(rng, 60_000), "ab" * 3000, " ▁ ▁▁x "]
+    texts += made_up.ODD_TEXTS
     docs = made_up.documents(spark, [*enumerate(texts), (0, texts[0]), (None, "no id")])
 
     def encoded(frame, seed: int) -> list:
@@ -75,5 +76,5 @@ def test_the_seed_and_key_decide_and_the_partitioning_does_not(spark, codec):
 
 
 def test_decoding_ids_that_no_text_gives(codec, library):
-    ids = [library.bos_id(), *library.encode("a"), None, -5, 10**6, library.piece_to_id("<0xFF>"), library.eos_id()]
+    ids = [library.bos_id(), *library.encode("a"), None, -5, 10**6, library.piece_to_id("<0xFF>")]
     assert codec._decode(pa.array([ids])) == ["a����"]

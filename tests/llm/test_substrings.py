@@ -11,7 +11,8 @@ def check(spark, texts: dict, window: int, more_rows=()) -> dict:
     found = {}
     for row in rows:
         removed = {at for span in row.removed for at in range(span.start, span.end)}
-        assert row.n_removed == len(removed) and all(a.end < b.start for a, b in zip(row.removed, row.removed[1:]))
+        assert row.n_removed == len(removed)
+        assert all(a.end < b.start for a, b in zip(row.removed, row.removed[1:]))
         found[row.doc_id] = row.n_words, removed, row.text
     assert len(rows) == len(texts) and found == brute_force.without_repeats(texts, window)
     return found
