@@ -26,6 +26,9 @@ class OutputFolder:
         self._files, self._folder, self._manifest = files, folder, f"{folder}/{MANIFEST}"
         state = json.loads(files.read(self._manifest)) if files.exists(self._manifest) else {}
         self._entries, self._retired = state.get("files", {}), state.get("retired", [])
+        named = [*self._retired, *self._entries, *(entry["place"] for entry in self._entries.values())]
+        if any({"", ".", ".."}.intersection(path.split("/")) for path in named):
+            raise ValueError(f"{self._manifest} names a path outside its folder")
 
     def locate(self, name: str) -> str:
         """Where the file of this name is now."""
