@@ -4,7 +4,8 @@ import re
 from collections import Counter
 from collections.abc import Container
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
+from itertools import batched
 from typing import NamedTuple
 
 import xxhash
@@ -16,9 +17,7 @@ _BLOCKS = frozenset(
     "tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INVISIBLE = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
+_INVISIBLE = frozenset("audio button canvas iframe noscript object select svg template video".split())
 # The open elements, besides a paragraph, that a start tag ends.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
@@ -32,7 +31,17 @@ _FURNITURE_WORDS = frozenset(
     "sidebar social sponsor sponsored".split()
 )
 
-_WHITE_SPACE = re.compile(r"[\t-\r][\t-\r ]*| [\t-\r ]+")
+_MARKUP = re.compile(
+    r"""<(?:
+        !--.*?(?:-->|\Z)                                                # a comment
+      | (script|style|textarea|title)(?=[\s/>]).*?(?:</\1[^>]*+>?|\Z)   # an element of raw text
+      | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?  # a tag and its attributes
+      | [!?/][^>]*+>?                                                   # a declaration
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|role|itemprop|style", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Za-z][a-z]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -58,7 +67,7 @@ class _Block(NamedTuple):
     linked: int
 
 
-class Page(HTMLParser):
+class Page:
     """A parsed page. Unclosed and stray tags are mended much as a browser would.
 
     A subtree's hash covers its block tags and its text, and is seeded with the `site`. It leaves out
@@ -66,14 +75,18 @@ class Page(HTMLParser):
     """
 
     def __init__(self, html: str | None, site: int | None):
-        super().__init__()
         self._seed = (site or 0) % 2**64
         self._current = _Element("", None)
         self._elements, self._blocks, self._open = [self._current], [], Counter()
         self._pending, self._linked, self._in_link = [], 0, False
-        # Browsers read "<![" as the start of a comment, but some versions of this parser reject it.
-        self.feed((html or "").replace("<![", "<! ["))
-        self.close()
+        leading, *rest = _MARKUP.split(html or "")
+        self._add_text(leading)
+        for _, closing, tag, attributes, text in batched(rest, 5):
+            if closing:
+                self._end_tag(tag.lower())
+            elif tag:
+                self._start_tag(tag.lower(), attributes)
+            self._add_text(text)
         self._end_block()
         while self._current:
             self._close_current()
@@ -100,44 +113,47 @@ class Page(HTMLParser):
         text = "\n\n".join(block.text for block in self._content if block.element not in deleted)
         return text, sum(block.element in deleted for block in self._blocks)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
             while self._current.tag == "p" or self._current.tag in _ENDS.get(tag, ()):
                 self._close_current()
         elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+            self._in_link = "href" in attributes.lower()
         elif tag == "br":
-            self.handle_data(" ")
-        if tag not in _VOID and tag not in ("html", "head", "body"):
-            element = _describe(tag, {name: value or "" for name, value in attrs}, self._current)
+            self._add_text(" ")
+        if tag in _VOID or tag in ("html", "head", "body") or (tag == "svg" and attributes.endswith("/")):
+            return
+        telling = _ATTRIBUTE.findall(attributes) if _TELLING_ATTRIBUTE.search(attributes) else ()
+        if telling or tag in _BLOCKS or tag in _INVISIBLE:
+            values = {name.lower(): value.strip("'\"") for name, value in telling}
+            element = _describe(tag, values, self._current)
             if tag in _BLOCKS or element.invisible:
                 self._elements.append(element)
                 self._current = element
                 self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
         elif tag == "a":
             self._in_link = False
-        still_open = self._open[tag] - 1
+        still_open = self._open.get(tag, 0) - 1
         while 0 <= still_open < self._open[tag]:
             self._close_current()
 
-    def handle_data(self, data: str) -> None:
-        if not self._current.invisible:
-            self._pending.append((self._current, data))
-            self._linked += self._in_link * len(data.strip())
-
-    def updatepos(self, start: int, end: int) -> int:
-        """Skip the parser's counting of lines, which nothing here reads."""
-        return end
+    def _add_text(self, text: str) -> None:
+        if text and not self._current.invisible:
+            self._pending.append((self._current, unescape(text)))
+            if self._in_link:
+                self._linked += len(text.strip())
 
     def _end_block(self) -> None:
         if self._pending:
             element = self._pending[0][0]
-            if text := _WHITE_SPACE.sub(" ", "".join(data for _, data in self._pending)).strip(" "):
+            # Bytes split at ASCII white space only, so a no-break space stays.
+            words = "".join([text for _, text in self._pending]).encode().split()
+            if text := b" ".join(words).decode():
                 self._blocks.append(_Block(element, text, self._linked))
                 element.parts.append(text)
             self._pending, self._linked = [], 0
