@@ -1,17 +1,17 @@
 """Haplotype blocks: stretches of a chromosome with little sign of recombination, by two definitions."""
 
 from bisect import bisect_right, insort
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
 from itertools import count, groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinherit.functions.arrays import Columns, tuples, unpack
+from coinherit.functions.arrays import Batches, Columns, tuples, unpack
 from coinherit.functions.dprime_bounds import dprime_bounds
 from coinherit.functions.genome import is_autosomal, stretch
 from coinherit.operators.copies import SAME, fold_consecutive_copies, fold_copies
@@ -31,26 +31,11 @@ STRONG_SHARE = 95  # Of a block's pairs of either kind, at least this share are
 # Competing blocks are weighed against each other in stretches of this many windows.
 WINDOWS_PER_CONTEST = 64
 
-
-class _Run(NamedTuple):
-    """Consecutive records of one block, and the last earlier record that the first conflicts with."""
-
-    chrom: str
-    start_bp: int
-    first_record: int
-    end_bp: int
-    last_record: int
-    n_records: int
-    conflict_bp: int | None
-    conflict_record: int | None
-    opens_block: bool
-    closed: bool
-
-    def cannot_join(self, chrom: str, bp: int, record_id: int, max_bp: int) -> bool:
-        """Whether no block that holds the given earlier record can take this run as well."""
-        conflict = (self.conflict_bp, self.conflict_record)
-        conflicts = self.conflict_bp is not None and conflict >= (bp, record_id)
-        return self.opens_block or self.chrom != chrom or self.start_bp - bp > max_bp or conflicts
+# A run is consecutive records of one block, with the last earlier record that its first conflicts with.
+_RUN = (
+    *("chrom", "start_bp", "first_record", "end_bp", "last_record", "n_records"),
+    *("conflict_bp", "conflict_record", "opens_block", "closed"),
+)
 
 
 def four_gamete_blocks(calls: CohortCalls, max_bp: int = WINDOW_BP, min_percent: int = 1) -> DataFrame:
@@ -83,7 +68,7 @@ def four_gamete_blocks(calls: CohortCalls, max_bp: int = WINDOW_BP, min_percent:
         .agg(F.expr("max(struct(conflict_bp, conflict_record)) AS last"))
         .selectExpr("chrom", "pos", "record_id", "pos", "last_record", "n_records", "last.*")
         .selectExpr("*", "false AS opens_block", "false AS closed")
-        .toDF(*_Run._fields)
+        .toDF(*_RUN)
     )
     blocks = _close_runs(materialize(runs), max_bp)
     return blocks.select("first_record", "last_record", "chrom", "start_bp", "end_bp", "n_records")
@@ -97,34 +82,49 @@ def _close_runs(runs: DataFrame, max_bp: int) -> DataFrame:
     lies before that point, and the slice's last block, is left for another pass.
     """
     sliced, whole = cut(runs, "start_bp", "first_record")
-
-    def join_runs(batches):
-        done = []
-        for *fields, nothing_before in tuples(batches, *_Run._fields, "nothing_before"):
-            run, last = _Run(*fields), done[-1] if done else None
-            if last is None:
-                done.append(run._replace(opens_block=run.opens_block or nothing_before))
-            elif not last.opens_block:
-                opens = run.cannot_join(last.chrom, last.end_bp, last.last_record, max_bp)
-                done.append(run._replace(opens_block=opens))
-            elif run.cannot_join(last.chrom, last.start_bp, last.first_record, max_bp):
-                done[-1:] = last._replace(closed=True), run._replace(opens_block=True)
-            else:
-                size = last.n_records + run.n_records
-                done[-1] = last._replace(end_bp=run.end_bp, last_record=run.last_record, n_records=size)
-        if done:
-            yield dict(zip(_Run._fields, map(list, zip(*done))))
-
     in_order = sliced.sortWithinPartitions("chrom", "start_bp", "first_record").selectExpr(
         "*", f"{whole} OR spark_partition_id() = 0 AS nothing_before"
     )
-    joined = map_partitions(in_order, join_runs, ", ".join(ddl(runs, runs.columns)))
+    joined = map_partitions(in_order, partial(_join_runs, max_bp), ", ".join(ddl(runs, runs.columns)))
     if whole:
         return joined
     joined = materialize(joined)
     return joined.where("closed").union(_close_runs(joined.where("NOT closed"), max_bp))
 
 
+def _join_runs(max_bp: int, batches: Batches) -> Iterator[Columns]:
+    if not (batches := list(batches)):
+        return
+    runs = pa.concat_batches(batches)
+    start, first, end, last, sizes = (runs[name].to_numpy() for name in _RUN[1:6])
+    conflict_bp, conflict_record = (runs[name].fill_null(-(2**63)).to_numpy() for name in _RUN[6:8])
+    chrom = runs["chrom"].dictionary_encode().indices.to_numpy()
+    opens = np.r_[runs["nothing_before"][0].as_py(), chrom[1:] != chrom[:-1]] | runs["opens_block"]
+
+    def cannot_join(row: int, bp: int, record_id: int) -> bool:
+        """Whether no block that holds the given earlier record can take this run as well."""
+        conflicts = (conflict_bp[row], conflict_record[row]) >= (bp, record_id)
+        return opens[row] or start[row] - bp > max_bp or conflicts
+
+    heads, closed = [0], np.zeros(len(runs), bool)
+    for row in range(1, len(runs)):
+        head = heads[-1]
+        if not opens[head]:
+            opens[row] = cannot_join(row, end[head], last[head])
+            heads.append(row)
+        elif cannot_join(row, start[head], first[head]):
+            closed[head] = opens[row] = True
+            heads.append(row)
+    tails = np.append(heads[1:], len(runs)).astype(np.int64) - 1
+    yield {name: runs[name].take(heads) for name in _RUN} | {
+        "end_bp": end[tails],
+        "last_record": last[tails],
+        "n_records": np.add.reduceat(sizes, heads),
+        "opens_block": opens[heads],
+        "closed": closed[heads],
+    }
+
+
 def confidence_blocks(calls: CohortCalls, max_bp: int = WINDOW_BP) -> DataFrame:
     """Haplotype blocks of common autosomal records by the confidence bounds of D'.
 

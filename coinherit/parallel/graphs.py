@@ -9,18 +9,16 @@ An edge table has `chrom`, `node`, `other` and `pos`, the position of `node`.
 
 import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinherit.functions.arrays import Batches, Columns, tuples
+from coinherit.functions.arrays import Batches, Columns
 from coinherit.parallel.batches import map_partitions
 from coinherit.parallel.scratch import materialize
 
@@ -29,6 +27,8 @@ ROWS_PER_SLICE = 500_000
 # Up to this many slices' worth of rows are only divided by chromosome, which takes a single pass.
 UNCUT_SLICES = 4
 
+_DROPPED, _WAITING, _KEPT = range(3)
+
 
 def cut(rows: DataFrame, *order: str) -> tuple[DataFrame, bool]:
     """Partition `rows` into bounded slices, and tell whether every chromosome stayed whole."""
@@ -62,12 +62,19 @@ def first_come(edges: DataFrame, rank: Sequence[str]) -> DataFrame:
 
 
 def _first_come(batches: Batches) -> Iterator[Columns]:
-    """One slice's verdicts: kept, dropped, or None for a node that has to wait."""
-    verdicts = {}
-    for node, edges in groupby(tuples(batches, "node", "other", "beaten"), itemgetter(0)):
-        rivals = {beaten or verdicts.get(other) for _, other, beaten in edges if other != node}
-        verdicts[node] = False if True in rivals else None if None in rivals else True
-    yield {"node": list(verdicts), "kept": list(verdicts.values())}
+    """One slice's verdicts: kept, dropped, or null for a node that has to wait."""
+    if not (batches := list(batches)):
+        return
+    node, other, beaten = map(np.asarray, pa.concat_batches(batches).columns)
+    starts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
+    # Three more entries stand for rivals whose verdicts are not made here, one for each verdict.
+    verdicts = np.r_[np.full(len(starts), _WAITING), _DROPPED, _WAITING, _KEPT]
+    rivals = pc.index_in(other, pa.array(node[starts])).fill_null(len(starts) + _WAITING)
+    rivals = np.select([other == node, beaten], [len(starts) + _DROPPED, len(starts) + _KEPT], rivals)
+    for number, own in enumerate(np.split(rivals, starts[1:])):
+        verdicts[number] = _KEPT - verdicts[own].max()
+    verdicts = verdicts[: len(starts)]
+    yield {"node": node[starts], "kept": pa.array(verdicts == _KEPT, mask=verdicts == _WAITING)}
 
 
 def greedy_cover(edges: DataFrame) -> DataFrame:
@@ -92,29 +99,32 @@ def greedy_cover(edges: DataFrame) -> DataFrame:
 
 def _greedy_cover(batches: Batches) -> Iterator[Columns]:
     """The assignments that one slice can be sure of."""
-    neighbours, weights = defaultdict(list), {}
-    for node, other, weight in tuples(batches, "node", "other", "weight"):
-        neighbours[node].append(other)
-        weights[other] = weight
+    if not (batches := list(batches)):
+        return
+    edges = pa.concat_batches(batches).sort_by("node")
+    ids, numbers = np.unique(np.concatenate([edges["node"], edges["other"]]), return_inverse=True)
+    node, other = np.split(numbers, 2)
+    degrees, weights = np.bincount(node, minlength=len(ids)), np.zeros(len(ids), np.int64)
+    neighbours, weights[other] = np.split(other, np.cumsum(degrees)), edges["weight"]
     # Nodes that another slice, or a choice that had to wait for one, may yet take.
-    contested = {node for node, near in neighbours.items() if not all(map(neighbours.get, near))}
-    bids = [(-sum(map(weights.get, near)), node) for node, near in neighbours.items()]
+    contested = np.bincount(node, degrees[other] == 0, len(ids)) > 0
+    bids = [(-gain, bidder) for bidder, gain in enumerate(np.bincount(node, weights[other]).tolist()) if gain]
     heapq.heapify(bids)
-    tags, covered = {}, {}
+    tags, covered = np.full(len(ids), -1), np.zeros(len(ids), np.int64)
     while bids:
-        bid, node = heapq.heappop(bids)
-        if node in tags:
+        bid, bidder = heapq.heappop(bids)
+        if tags[bidder] >= 0:
             continue
-        free = [other for other in neighbours[node] if other not in tags]
-        gain = sum(map(weights.get, free))
+        free = neighbours[bidder][tags[neighbours[bidder]] < 0]
+        gain = int(weights[free].sum())
         if gain != -bid:
-            heapq.heappush(bids, (-gain, node))
-        elif contested.isdisjoint(free):
-            tags.update(dict.fromkeys(free, node))
-            covered[node] = gain
+            heapq.heappush(bids, (-gain, bidder))
+        elif contested[free].any():
+            contested[free] = True
         else:
-            contested.update(free)
-    yield {"node": list(tags), "tag": list(tags.values()), "covered": [*map(covered.get, tags.values())]}
+            tags[free], covered[bidder] = bidder, gain
+    assigned = np.flatnonzero(tags >= 0)
+    yield {"node": ids[assigned], "tag": ids[tags[assigned]], "covered": covered[tags[assigned]]}
 
 
 def _unrivalled_tags(edges: DataFrame) -> DataFrame:
