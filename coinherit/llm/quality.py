@@ -25,6 +25,10 @@ from coinherit.parallel.batches import local_frame, map_groups
 
 CHARACTER_ORDERS = range(2, 5)
 FEATURE_BITS = 17
+
+# A text has far fewer words than character n-grams, so in its average a word or pair counts so many times.
+WORD_WEIGHT = 12
+
 EXAMPLES_PER_TASK = 1500
 
 # Each task returns a whole table of embeddings, so their number is limited.
@@ -92,15 +96,18 @@ def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     # A pair is hashed from its difference, so that every stuttered word gives the same feature.
     pairs, within = mix(hashes[1:] - hashes[:-1] + np.uint64(1)), row[1:] == row[:-1]
     characters = code_points(pc.binary_join_element_wise("", texts.fill_null(""), "", " "))
+    # Features of words are odd and those of characters even. Every text also has feature 0 once,
+    # which weighs the more the shorter the text is.
     cells = [
-        row | (hashes >> (64 - FEATURE_BITS)).astype(np.uint32),
-        (row[1:] | (pairs >> (64 - FEATURE_BITS)).astype(np.uint32))[within],
-        *ngram_cells(*characters, CHARACTER_ORDERS, FEATURE_BITS),
-        # Every text has feature 0 once, which weighs the more the shorter the text is.
+        row | (hashes >> (64 - FEATURE_BITS)).astype(np.uint32) | 1,
+        (row[1:] | (pairs >> (64 - FEATURE_BITS)).astype(np.uint32) | 1)[within],
+        *(each >> 1 << 1 for each in ngram_cells(*characters, CHARACTER_ORDERS, FEATURE_BITS)),
         np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS,
     ]
-    for features, counts in Bags.count(cells, len(texts), FEATURE_BITS).rows():
-        yield features, counts / counts.sum()
+    counts = Bags.count(cells, len(texts), FEATURE_BITS)
+    counts.values[counts.features & 1 == 1] *= WORD_WEIGHT
+    for features, weights in counts.rows():
+        yield features, weights / weights.sum()
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
