@@ -25,6 +25,9 @@ from coinherit.parallel.batches import map_groups
 
 MAX_IMPACT = 15
 
+# A proof costs more than reading a level of impact, so one is tried only after each of these.
+PROOF_IMPACTS = (8, 4, 2, 1)
+
 # A shard has about so many vectors, or fewer if they are wide; a block of queries a sixteenth of that.
 SHARD_VECTORS = 2**13
 SHARD_CELLS = 2**21
@@ -139,31 +142,28 @@ class _Shard:
         self.vectors = cells.astype(np.int64).reshape(len(self.ids), -1)
         self.dimensions = np.repeat(dimensions, sizes)
         self.weights = np.repeat(impacts * float(row["step"][0].as_py()), sizes)
-        level_starts = offsets_of(sizes)[np.searchsorted(-np.abs(impacts), np.arange(-MAX_IMPACT, 1))]
-        self.levels = [*map(slice, level_starts[:-1], level_starts[1:])]
+        ends = offsets_of(sizes)[np.searchsorted(-np.abs(impacts), np.negative(PROOF_IMPACTS), "right")]
+        self.levels = [*map(slice, [0, *ends], ends)]
 
+        # The accumulators have single precision, so the bounds allow for their worst rounding error.
         unread = self.vectors.astype(np.float64)
-        rounding = 1e-9 * np.linalg.norm(unread, axis=1)
+        rounding = (unread.shape[1] + 16) * 2.0**-21 * np.sqrt(np.vecdot(unread, unread))
         self.unread_lengths = []
         for level in self.levels:
             unread[self.postings[level], self.dimensions[level]] -= self.weights[level]
-            self.unread_lengths.append(np.linalg.norm(unread, axis=1) + rounding)
+            self.unread_lengths.append((np.sqrt(np.vecdot(unread, unread)) + rounding).astype(np.float32))
 
     def search(self, k: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         """For each query, its best vectors here as columns of query id, vector id and score."""
         width = self.vectors.shape[1]
         ids, queries = batch["vec_id"].to_numpy(), _matrix(batch["vector"], width)[:, :width]
-        accumulators = np.where(ids[:, None] == self.ids, -np.inf, 0.0)
-        for impact, level, unread in zip(range(MAX_IMPACT, 0, -1), self.levels, self.unread_lengths):
-            if level.start < level.stop:
-                segments = np.zeros((width, len(self.ids)))
-                segments[self.dimensions[level], self.postings[level]] = self.weights[level]
-                accumulators += queries.astype(np.float64) @ segments
-            # A proof costs more than a level, so one is tried only each time the impact has halved.
-            if impact.bit_count() > 1:
-                continue
+        accumulators = np.where(ids[:, None] == self.ids, np.float32(-np.inf), np.float32(0))
+        for impact, level, unread in zip(PROOF_IMPACTS, self.levels, self.unread_lengths):
+            segments = np.zeros((width, len(self.ids)), np.float32)
+            segments[self.dimensions[level], self.postings[level]] = self.weights[level]
+            accumulators += queries.astype(np.float32) @ segments
             possible = self._possible(k, queries, accumulators, unread)
-            proven = (possible.sum(axis=1) <= RESCORED_PER_RESULT * k) | (impact == 1)
+            proven = (np.count_nonzero(possible, axis=1) <= RESCORED_PER_RESULT * k) | (impact == 1)
             for row in np.flatnonzero(proven):
                 members = np.flatnonzero(possible[row])
                 scores = self.vectors[members] @ queries[row]
@@ -181,4 +181,5 @@ class _Shard:
             return accumulators > -np.inf
         leaders = np.argpartition(accumulators, -k, axis=1)[:, -k:]
         bars = [(self.vectors[own] @ query).min() for own, query in zip(leaders, queries)]
-        return accumulators + np.outer(np.linalg.norm(queries, axis=1), unread) >= np.array(bars)[:, None]
+        lacking = np.outer(np.linalg.norm(queries, axis=1).astype(np.float32), unread)
+        return accumulators + lacking >= np.array(bars, np.float32)[:, None]

@@ -37,6 +37,6 @@ def test_a_clear_lead_is_proved_before_the_low_impacts_are_read():
     vectors[:6, 0] = [150, 149, 148, 147, 146, 145]
     rows = pa.record_batch({"shard": [0] * 2000, "vec_id": np.arange(2000), "vector": list(vectors)})
     shard = impact_search._Shard(pa.table(next(impact_search._build_shard([rows]))))
-    shard.levels[-4:] = [None] * 4
+    shard.levels[1:] = [None] * 3
     (best,) = shard.search(5, rows[:1])
     assert sorted(best[1]) == [1, 2, 3, 4, 5] and (best[2] == vectors[best[1]] @ vectors[0]).all()
