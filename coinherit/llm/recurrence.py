@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from coinherit.functions.arrays import Batches, Columns
 from coinherit.llm.hashing import mix
 from coinherit.llm.ragged import runs, text_blocks
-from coinherit.parallel.batches import map_groups, map_partitions, parallelism
+from coinherit.parallel.batches import BatchFunction, map_groups, map_partitions, parallelism
 
 BLOCK_BYTES = 4 * 2**20
 KEYS_PER_BUCKET = 2**19
@@ -35,7 +35,7 @@ _KEY, _HOME, _DOC, _POSITION, _COUNT, _SOURCE_DOC, _SOURCE_POSITION = range(7)
 _ASKED, _ANSWERED = _COUNT + 1, _SOURCE_POSITION + 1
 
 # A bundle stays in its bucket, through any shuffles in between, until step number `due`.
-_BUNDLES = "bucket bigint, due int, data binary"
+_BUNDLES = "bucket int, due int, data binary"
 
 
 class Keys(NamedTuple):
@@ -75,8 +75,14 @@ def map_recurrences(
     # A repeated task has to form the same blocks as the lost one, some of whose output may be in use.
     bundles = map_partitions(docs.sortWithinPartitions("doc_id"), dealing.begin, _BUNDLES)
     for step in range(1, 2 * digits):
-        bundles = map_groups(bundles, ["bucket"], partial(dealing.relay, step), _BUNDLES)
-    return map_groups(bundles, ["bucket"], dealing.end, schema)
+        bundles = _map_buckets(bundles, partial(dealing.relay, step), _BUNDLES)
+    return _map_buckets(bundles, dealing.end, schema)
+
+
+def _map_buckets(bundles: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
+    """Buckets are large and few to a task, so they are dealt in turn, which is more even than by hash."""
+    n_tasks = parallelism(bundles.sparkSession)
+    return map_groups(bundles.repartitionById(n_tasks, "bucket"), ["bucket"], function, schema)
 
 
 @dataclass(frozen=True)
