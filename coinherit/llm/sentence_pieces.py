@@ -8,6 +8,7 @@ the same segmentation, however the rows are partitioned, and every segmentation
 
 import heapq
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -61,6 +62,7 @@ class PieceCodec:
         self._character_ids = np.full(max(characters) + 2, self._unknown, np.int32)
         self._character_ids[list(characters)] = list(characters.values())
 
+        self._neighbours = pd.Index({ord(a) << 32 | ord(b) for piece in ids for a, b in pairwise(piece)})
         merges = {
             ids[piece[:cut]] << _POSITION_SHIFT | ids[piece[cut:]]: n
             for piece, n in ids.items()
@@ -97,8 +99,9 @@ class PieceCodec:
     def _encode(self, dropout: float, texts: pa.Array, keys: pa.Array) -> pa.Array:
         prefixed = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
         points, lengths = code_points(prefixed.fill_null(""))
-        offsets, is_space = offsets_of(lengths), points == ord(" ")
-        opens = is_space & ~np.roll(is_space, 1)
+        # No merge can cross between two characters that no piece has side by side, so a word ends there.
+        neighbours = np.roll(points, 1).astype(np.int64) << 32 | points
+        offsets, opens = offsets_of(lengths), self._neighbours.get_indexer(neighbours) < 0
         opens[offsets[:-1][lengths > 0]] = True
         edges = np.append(np.flatnonzero(opens), len(points))
         words, is_long = np.stack([edges[:-1], edges[1:]], axis=1), np.diff(edges) > SIDE_BY_SIDE_CHARACTERS
