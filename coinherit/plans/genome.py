@@ -45,7 +45,8 @@ def run_genome(
     """Filter samples, update IDs and compute LD, with one file per stage and chromosome.
 
     The files are `filtered/chr<N>.vcf`, `updated/chr<N>.vcf` and `ld/chr<N>.ld` in `output`. Each
-    appears only when complete, so a repeated run keeps those that exist and makes the rest.
+    appears only when complete, so a repeated run keeps those that exist and makes the rest. The lines
+    that an attempt drops are listed beside the first file that it filters.
 
     Returns a row per chromosome, counted from the files: `n_filtered`, `n_updated`, `n_index`,
     `n_pairs` and `r2_sum`.
@@ -82,9 +83,10 @@ def run_genome(
         # The cohort's calls are checkpointed once, and all three stages are written from them.
         subset = subset_samples(open_variants(spark, variants, chroms=to_filter), cohort).materialized()
         filtered = _file_per_chromosome(subset, to_filter, names)
+        first_file = f"{output}/{FILTERED}/{_vcf_name(to_filter[0])}"
         concurrently(
             spark,
-            lambda: listing_dropped(subset, output, lambda: run.write(FILTERED, to_filter, filtered)),
+            lambda: listing_dropped(subset, first_file, lambda: run.write(FILTERED, to_filter, filtered)),
             lambda: concurrently(spark, *update(filtered, to_filter)),
         )
     return run.summary(snp_ids)
