@@ -1,5 +1,6 @@
 """The in-flight form of VCF data."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -120,9 +121,9 @@ def rename_samples(headers: DataFrame, sample_names: list[str]) -> DataFrame:
     return header_lines(headers).select("file_name", "line_no", text.alias("line_text"))
 
 
-def with_column_lines(headers: DataFrame, files: DataFrame) -> DataFrame:
-    """Give each of `files` a last-resort column line that names no sample."""
+def with_column_lines(headers: DataFrame, files: DataFrame, sample_names: Sequence[str] = ()) -> DataFrame:
+    """Give each of `files` a last-resort column line, which names only `sample_names`."""
     bare = files.select("file_name").distinct().withColumns(
-        {"line_no": F.lit(2**63 - 1), "line_text": F.lit("\t".join(FIELD_TITLES))}
+        {"line_no": F.lit(2**63 - 1), "line_text": F.lit("\t".join([*FIELD_TITLES, *sample_names]))}
     )
     return headers.select(bare.columns).union(bare)

@@ -1,18 +1,19 @@
 """The whole analysis from files to files, keeping every stage's files."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinherit.callset import CallSet, header_lines, rename_samples, with_column_lines
+from coinherit.callset import CallSet, with_column_lines
 from coinherit.filesystem import FileSystem, escape_glob
 from coinherit.functions.genome import CHROMOSOMES, parse_chromosome
 from coinherit.operators.cohorts import Selector, roster
 from coinherit.operators.genotypes import CohortCalls, subset_samples
 from coinherit.operators.identifiers import mark_listed, update_ids
-from coinherit.operators.ld import MIN_R2, listed_ld
+from coinherit.operators.ld import MIN_R2, updated_ld
 from coinherit.parallel.batches import local_frame
 from coinherit.parallel.scratch import concurrently, materialize
 from coinherit.plans.findings import REPORT_SUFFIX, listing_dropped
@@ -65,33 +66,30 @@ def run_genome(
     run.claim(inputs | {"level": selector.level, "codes": sorted(selector.codes), "min_r2": min_r2})
     to_filter, to_update, to_score = map(run.unfinished, (FILTERED, UPDATED, REPORTS))
 
-    def update(filtered: CallSet, chroms: list[str]) -> list[Callable]:
-        """The writes that the two later stages still lack for `chroms`."""
-        updated = filtered.with_records(update_ids(filtered.records, merges))
-        return [
-            lambda: run.write(UPDATED, [chrom for chrom in chroms if chrom in to_update], updated),
-            lambda: score(updated, [chrom for chrom in chroms if chrom in to_score]),
-        ]
+    def update(filtered: CallSet, chroms: list[str]) -> None:
+        if chroms := [chrom for chrom in chroms if chrom in to_update]:
+            run.write(UPDATED, chroms, filtered.with_records(update_ids(filtered.records, merges)))
 
-    def score(updated: CallSet, chroms: list[str]) -> None:
-        if chroms:
-            calls = CohortCalls.bind(updated, cohort).where(F.col("chrom").isin(chroms))
+    def score(filtered: CallSet, chroms: list[str]) -> None:
+        if chroms := [chrom for chrom in chroms if chrom in to_score]:
+            calls = CohortCalls.bind(filtered, cohort).where(F.col("chrom").isin(chroms))
+            pairs = updated_ld(calls, snp_ids, merges, min_r2)
             labels = local_frame(spark, "chrom string", chrom=chroms)
-            pairs = listed_ld(calls, snp_ids, min_r2=min_r2)
             write_pairs(pairs, labels, f"{output}/{REPORTS}", keep_others=True)
 
+    def write_vcfs(subset: CallSet) -> None:
+        filtered = _file_per_chromosome(subset, to_filter, names)
+        write = partial(run.write, FILTERED, to_filter, filtered)
+        concurrently(spark, write, lambda: update(filtered, to_filter))
+
     if resumed := [chrom for chrom in dict.fromkeys(to_update + to_score) if chrom not in to_filter]:
-        concurrently(spark, *update(read_vcf(spark, run.patterns(FILTERED, resumed), tolerant=True), resumed))
+        earlier = read_vcf(spark, run.patterns(FILTERED, resumed), tolerant=True)
+        concurrently(spark, lambda: update(earlier, resumed), lambda: score(earlier, resumed))
     if to_filter:
-        # The cohort's calls are checkpointed once, and all three stages are written from them.
+        # The cohort's calls are checkpointed once, and all three stages are made from them.
         subset = subset_samples(open_variants(spark, variants, chroms=to_filter), cohort).materialized()
-        filtered = _file_per_chromosome(subset, to_filter, names)
-        first_file = f"{output}/{FILTERED}/{_vcf_name(to_filter[0])}"
-        concurrently(
-            spark,
-            lambda: listing_dropped(subset, first_file, lambda: run.write(FILTERED, to_filter, filtered)),
-            lambda: concurrently(spark, *update(filtered, to_filter)),
-        )
+        stages = partial(concurrently, spark, lambda: write_vcfs(subset), lambda: score(subset, to_filter))
+        listing_dropped(subset, f"{output}/{FILTERED}/{_vcf_name(to_filter[0])}", stages)
     return run.summary(snp_ids)
 
 
@@ -122,15 +120,14 @@ def cohort_report(
     cohort = selector.select(read_panel(spark, panel))
     subset = subset_samples(open_variants(spark, variants, strict=True), cohort).materialized()
     subset = subset.with_headers(materialize(subset.headers))
-    renewed = subset.with_records(update_ids(subset.records, merges))
 
     def write_vcfs() -> None:
         write_vcf(subset, filtered)
-        write_vcf(renewed, updated, UPDATED_ORDER)
+        write_vcf(subset.with_records(update_ids(subset.records, merges)), updated, UPDATED_ORDER)
 
     def write_report() -> None:
-        pairs = listed_ld(CohortCalls.bind(renewed, cohort), snp_ids, min_r2=min_r2, dprime=dprime)
-        write_pairs(pairs, renewed.records, path)
+        pairs = updated_ld(CohortCalls.bind(subset, cohort), snp_ids, merges, min_r2, dprime)
+        write_pairs(pairs, subset.records, path)
 
     concurrently(spark, write_vcfs, lambda: listing_dropped(subset, path, write_report))
     return read_reports(spark, escape_glob(path), dprime)
@@ -141,20 +138,19 @@ def _vcf_name(chrom: str) -> str:
 
 
 def _file_per_chromosome(callset: CallSet, chroms: Sequence[str], names: list[str]) -> CallSet:
-    """Regroup records by chromosome; a file gets the meta lines of all inputs that it draws on."""
+    """Regroup a result of `subset_samples` by chromosome; a file gets the meta lines of all its inputs."""
     target = F.concat(F.lit("chr"), "chrom", F.lit(".vcf"))
     in_input_order = Window.partitionBy("chrom").orderBy("first_seen")
     meta = (
-        header_lines(callset.headers)
-        .where("is_meta")
+        callset.headers.where("NOT startswith(line_text, '#CHROM')")
         .join(callset.records.select("file_name", "chrom").distinct(), "file_name")
         .groupBy("chrom", "line_text")
         .agg(F.expr("min(struct(file_name, line_no)) AS first_seen"))
-        .withColumns({"file_name": target, "line_no": F.row_number().over(in_input_order)})
+        .select(target.alias("file_name"), F.row_number().over(in_input_order).alias("line_no"), "line_text")
     )
     files = local_frame(meta.sparkSession, "file_name string", file_name=[*map(_vcf_name, chroms)])
-    headers = rename_samples(materialize(with_column_lines(meta, files)), names)
-    return CallSet(callset.records.withColumn("file_name", target), materialize(headers))
+    headers = materialize(with_column_lines(meta, files, names))
+    return CallSet(callset.records.withColumn("file_name", target), headers)
 
 
 class _Run:

@@ -83,7 +83,9 @@ def ingest_vcf(spark: SparkSession, paths: Paths, folder: str) -> DataFrame:
     if store.version:
         known = store.read("files")
         seen = known.join(names, "file_name", "left_semi").groupBy("file_name").agg(F.max("loaded"))
-        was_loaded, next_no = dict(seen.collect()), known.agg(F.max("file_no")).first()[0] + 1
+        was_loaded, next_no = concurrently(
+            spark, lambda: dict(seen.collect()), lambda: known.agg(F.max("file_no")).first()[0] + 1
+        )
     pending = {name: uris for name, uris in offered.items() if not was_loaded.get(name)}
     if pending:
         _load(spark, store, pending, rejected_before=set(was_loaded), first_no=next_no)

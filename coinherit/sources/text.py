@@ -7,18 +7,21 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import quote, unquote, unquote_plus
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinherit.filesystem import FileSystem, escape_glob
+from coinherit.parallel.batches import local_frame
 from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import materialize, scratch_folder, write_table
 from coinherit.sources.outputs import OutputFolder
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
+# Lines are numbered from a local table with a row per input split. At 128 MB each, these are 256 TB.
+MAX_SPLITS = 2**21
+
 _PART = re.compile(r"part-\d")
 _SECTION = re.compile(r"/section=\d+$")
 _SCHEME = "^[^/]*/+"
@@ -121,7 +124,7 @@ def number_lines(text: DataFrame, parse: Callable[[DataFrame], DataFrame] = lamb
         "line_text",
     )
     lines = write_table(parse(placed), f"{scratch_folder(text.sparkSession, 'text')}/lines")
-    splits = materialize(_number_splits(lines, _group_parts(text.inputFiles())))
+    splits = _number_splits(lines, _group_parts(text.inputFiles()))
     return attach(lines, splits, ["uri", "split_start"], "place").selectExpr(
         "file_name", "file_no", "place + shift AS line_no", *lines.drop("uri", "split_start", "place").columns
     )
@@ -129,22 +132,23 @@ def number_lines(text: DataFrame, parse: Callable[[DataFrame], DataFrame] = lamb
 
 def _number_splits(lines: DataFrame, files: dict[str, list[str]]) -> DataFrame:
     """Per input split, its file and the `shift` that turns a line's place into its number."""
-    parts = [
-        {"path": re.sub(_SCHEME, "", uri), "file_name": name, "file_no": file_no, "part_no": part_no}
-        for file_no, (name, uris) in enumerate(files.items())
+    parts = {
+        re.sub(_SCHEME, "", uri): (file_no, part_no)
+        for file_no, uris in enumerate(files.values())
         for part_no, uri in enumerate(uris)
-    ]
-    kinds = {"path": "string", "file_name": "string", "file_no": "int64", "part_no": "int64"}
-    listing = lines.sparkSession.createDataFrame(pa.Table.from_pylist(parts, pa.schema(kinds)))
-    up_to_here = Window.partitionBy("file_no").orderBy("part_no", "split_start")
-    return (
-        lines.groupBy("uri", "split_start")
-        .agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
-        .withColumn("path", F.regexp_replace("uri", _SCHEME, ""))
-        .join(listing, "path")
-        .withColumn("shift", F.sum("n_lines").over(up_to_here) - F.col("last_place"))
-        .select("uri", "split_start", "file_name", "file_no", "shift")
-    )
+    }
+    extent = F.count("*").alias("n_lines"), F.max("place").alias("last")
+    sizes = lines.groupBy("uri", "split_start").agg(*extent)
+    splits = sizes.limit(MAX_SPLITS + 1).toArrow().to_pandas()
+    if len(splits) > MAX_SPLITS:
+        raise ValueError(f"the input has more than {MAX_SPLITS} splits; read it in several runs")
+    splits["part"] = [parts[re.sub(_SCHEME, "", uri)] for uri in splits["uri"]]
+    splits["file_no"] = [file_no for file_no, _ in splits["part"]]
+    splits["file_name"] = splits["file_no"].map(dict(enumerate(files)))
+    lines_so_far = splits.sort_values(["part", "split_start"]).groupby("file_no")["n_lines"].cumsum()
+    splits["shift"] = lines_so_far - splits["last"]
+    schema = "uri string, split_start bigint, file_name string, file_no bigint, shift bigint"
+    return local_frame(lines.sparkSession, schema, **splits)
 
 
 def write_text_files(
