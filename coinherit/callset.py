@@ -44,11 +44,13 @@ class CallSet:
     `headers` has `file_name`, `line_no` and `line_text`, and may hold other lines of the files too.
 
     A call set that comes from text also has the data lines that were `dropped`, with `DROPPED_COLUMNS`.
+    Its ids are `dense`: they are not negative, and mostly follow one another without gaps.
     """
 
     records: DataFrame
     headers: DataFrame
     dropped: DataFrame | None = None
+    dense: bool = False
 
     def with_records(self, records: DataFrame) -> "CallSet":
         return replace(self, records=records)

@@ -138,10 +138,8 @@ def name_by_position(callset: CallSet, panel: DataFrame) -> tuple[CallSet, DataF
         column_lines(callset.headers).selectExpr("file_name", "greatest(n_fields - 9, 0) AS n_samples")
     )
     accepted = counts.where(f"n_samples = {len(names)}").select("file_name")
-    renamed = CallSet(
-        attach(callset.records, accepted, ["file_name"], "record_id", "left_semi"),
-        # A spare last title keeps white space in the last name from being stripped off the line.
-        rename_samples(callset.headers, [*names, "."]).join(accepted, "file_name"),
-        callset.dropped,
-    )
+    records = attach(callset.records, accepted, ["file_name"], "record_id", "left_semi")
+    # A spare last title keeps white space in the last name from being stripped off the line.
+    headers = rename_samples(callset.headers, [*names, "."]).join(accepted, "file_name")
+    renamed = callset.with_records(records).with_headers(headers)
     return renamed, counts.where(f"n_samples != {len(names)}")

@@ -150,7 +150,7 @@ def _file_per_chromosome(callset: CallSet, chroms: Sequence[str], names: list[st
     )
     files = local_frame(meta.sparkSession, "file_name string", file_name=[*map(_vcf_name, chroms)])
     headers = materialize(with_column_lines(meta, files, names))
-    return CallSet(callset.records.withColumn("file_name", target), headers)
+    return callset.with_records(callset.records.withColumn("file_name", target)).with_headers(headers)
 
 
 class _Run:
@@ -184,7 +184,8 @@ class _Run:
     def write(self, stage: str, chroms: list[str], callset: CallSet) -> None:
         if chroms:
             wanted = F.col("file_name").isin(*map(_vcf_name, chroms))
-            chosen = CallSet(callset.records.where(wanted), callset.headers.where(wanted))
+            chosen = callset.with_records(callset.records.where(wanted))
+            chosen = chosen.with_headers(callset.headers.where(wanted))
             write_vcf(chosen, f"{self._folder}/{stage}", UPDATED_ORDER, keep_others=True)
 
     def summary(self, snp_ids: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def read_ingested(spark: SparkSession, folder: str) -> CallSet:
     # A file that was rejected and then delivered again has left its first lines in quarantine too.
     readings = store.read("files").groupBy("file_name").agg(F.max("file_no").alias("file_no"))
     dropped = store.read("quarantine").join(readings, ["file_name", "file_no"], "left_semi")
-    return CallSet(store.read("records"), store.read("headers"), dropped.select(*DROPPED_COLUMNS))
+    return CallSet(store.read("records"), store.read("headers"), dropped.select(*DROPPED_COLUMNS), dense=True)
 
 
 def validate_vcf(spark: SparkSession, paths: Paths | DataFrame, output: str) -> DataFrame:

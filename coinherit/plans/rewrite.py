@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinherit.callset import DROPPED_COLUMNS, CallSet, column_lines, with_call_text
+from coinherit.callset import DROPPED_COLUMNS, CallSet, column_lines, with_call_text, with_column_lines
 from coinherit.operators.cohorts import Selector, name_by_position
 from coinherit.operators.genotypes import subset_samples
 from coinherit.operators.identifiers import merge_table, update_ids, update_report_ids
 from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import concurrently, materialize
 from coinherit.plans.findings import MALFORMED_LINES, REFUSED_FILES, findings_path, listing_dropped
-from coinherit.plans.inputs import Rows, Variants, all_headed, open_merges, open_panel, open_variants, require
+from coinherit.plans.inputs import Rows, Variants, open_merges, open_panel, open_variants, require
 from coinherit.sources.merges import read_merge_archive, read_merge_table, write_merge_table
 from coinherit.sources.reports import (
     malformed_lines,
@@ -19,7 +19,7 @@ from coinherit.sources.reports import (
     write_reports,
 )
 from coinherit.sources.text import Paths, write_findings
-from coinherit.sources.vcf import record_line, write_vcf
+from coinherit.sources.vcf import measure_ids, record_line, write_vcf
 
 # Where a merge table gives a record several new IDs, its copies are written in the order of those.
 UPDATED_ORDER = ("record_id", "snp_id")
@@ -61,7 +61,7 @@ def filter_samples(
     """
     selector = Selector.parse(populations, superpopulations)
     require(panel=panel, variants=variants, output=output)
-    panel, callset = open_panel(spark, panel), all_headed(open_variants(spark, variants, strict))
+    panel, callset = open_panel(spark, panel), _open_to_rewrite(spark, variants, strict)
     if by_position:
         callset, refused = name_by_position(callset, panel)
         write_findings(refused, findings_path(output, REFUSED_FILES))
@@ -70,9 +70,15 @@ def filter_samples(
     return subset
 
 
+def _open_to_rewrite(spark: SparkSession, variants: Variants, strict: bool) -> CallSet:
+    """The variants, with a bare column line for each file that has records but none of its own."""
+    callset = measure_ids(open_variants(spark, variants, strict))
+    return callset.with_headers(with_column_lines(callset.headers, callset.records))
+
+
 def _ready_to_write(callset: CallSet) -> CallSet:
     """Checkpoint the records if `write_vcf` would otherwise compute them twice."""
-    return callset if "line_no" in callset.records.columns else callset.materialized()
+    return callset if callset.dense else callset.materialized()
 
 
 def update_identifiers(
@@ -83,7 +89,7 @@ def update_identifiers(
     `output` and `strict` are as for `filter_samples`.
     """
     require(merges=merges, variants=variants, output=output)
-    merges, callset = open_merges(spark, merges), all_headed(open_variants(spark, variants, strict))
+    merges, callset = open_merges(spark, merges), _open_to_rewrite(spark, variants, strict)
     updated = callset.with_records(update_ids(with_call_text(callset.records), merges))
     listing_dropped(updated, output, lambda: write_vcf(_ready_to_write(updated), output, UPDATED_ORDER))
     return updated

@@ -1,6 +1,7 @@
 """VCF text to call sets and back. No field is interpreted or rewritten on the way."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from coinherit.sources.text import Paths, number_lines, scan_text, write_text_fi
 # A record_id read from text is its file's number, shifted by this many bits, plus its line number.
 LINE_BITS = 36
 
-# One task writes the records that came from this many consecutive lines.
-SECTION_LINES = 2**14
+# One task writes the records of this many consecutive ids.
+SECTION_IDS = 2**14
 
 _SPLIT_COLUMNS = ("comment", "fields", "calls", "n_found")
 
@@ -98,7 +99,8 @@ def parse_vcf(lines: DataFrame, tolerant: bool = False) -> CallSet:
 def _call_set(split: DataFrame, tolerant: bool) -> CallSet:
     headers = comment_lines(split)
     checked = _check_tolerantly(split) if tolerant else check_lines(split, column_lines(headers))
-    return CallSet(sound_records(checked), headers, rejected_lines(checked).select(*DROPPED_COLUMNS))
+    dropped = rejected_lines(checked).select(*DROPPED_COLUMNS)
+    return CallSet(sound_records(checked), headers, dropped, dense=True)
 
 
 def split_text(text: DataFrame, first_file_no: int = 0, chroms: Collection[str] | None = None) -> DataFrame:
@@ -139,6 +141,15 @@ def record_line(records: DataFrame) -> Column:
     return F.expr(rf"concat_ws('\t', {fields}, calls)")
 
 
+def measure_ids(callset: CallSet) -> CallSet:
+    """Find out from its ids alone whether a call set is `dense`, unless that is known."""
+    if callset.dense:
+        return callset
+    n_sections = f"approx_count_distinct(record_id div {SECTION_IDS})"
+    well_filled = F.expr(f"min(record_id) >= 0 AND {n_sections} <= 100 + 16 * count(*) / {SECTION_IDS}")
+    return replace(callset, dense=bool(callset.records.agg(well_filled).first()[0]))
+
+
 def names_files(output: str) -> bool:
     """Whether `output` is the path of a VCF file, or a pattern for such paths, rather than a folder."""
     return str(output).endswith((".vcf", ".vcf.gz"))
@@ -157,8 +168,8 @@ def write_vcf(
     pattern with `{name}` for each file's name or `{stem}` for that name without .vcf. The files
     replace those of an earlier run, or with `keep_others` only those of their own names.
 
-    `order` holds SQL expressions. Records that come from text and stay in their order are read
-    once, and others twice.
+    `order` holds SQL expressions. Records with dense ids that stay in their order are read once, and
+    others twice.
     """
     keys = {f"key_{number}": key for number, key in enumerate(order)}
     records = with_call_text(callset.records)
@@ -171,8 +182,8 @@ def write_vcf(
     top = header_lines(callset.headers).withColumn("is_record", F.lit(False))
     lines, line_order = top.unionByName(body, allowMissingColumns=True), ["is_record", "line_no", *keys]
     section = None
-    if "line_no" in records.columns and order[0] == "record_id":
-        section = F.expr(f"if(is_record, 1 + key_0 div {SECTION_LINES}, 0)")
+    if callset.dense and order[0] == "record_id":
+        section = F.expr(f"if(is_record, 1 + key_0 div {SECTION_IDS}, 0)")
 
     folder, series = str(output), "files"
     if names_files(output):
