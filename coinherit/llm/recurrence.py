@@ -1,7 +1,7 @@
 """Finds which of a corpus's hashed keys occur more than once, how often, and where first.
 
 There is about one key per word, too many to shuffle as rows. Tasks therefore fold the equal keys of
-a block of documents and deal the rest to hash buckets as compressed bundles of about seven bytes a
+a block of documents and deal the rest to hash buckets as compressed bundles of five or six bytes a
 key. Each bucket answers only for the keys that recur, and the block passes the answers on to the
 occurrences that it folded. However frequent a key is, its bucket gets it once from each sender.
 
@@ -26,13 +26,17 @@ from coinherit.llm.hashing import mix
 from coinherit.llm.ragged import runs, text_blocks
 from coinherit.parallel.batches import BatchFunction, map_groups, map_partitions, parallelism
 
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2**21
 KEYS_PER_BUCKET = 2**19
 FAN_OUT = 2**14
 
-# The rows of a matrix of occurrences. `_HOME` is the bucket where the block awaits its answers.
-_KEY, _HOME, _DOC, _POSITION, _COUNT, _SOURCE_DOC, _SOURCE_POSITION = range(7)
-_ASKED, _ANSWERED = _COUNT + 1, _SOURCE_POSITION + 1
+# The rows of a matrix of occurrences. `_HOME` is the bucket where the block awaits its answers, and
+# `_NUMBER` counts the block's occurrences, which compresses better than their positions.
+_KEY, _HOME, _DOC, _NUMBER, _COUNT, _SOURCE_DOC, _SOURCE_NUMBER = range(7)
+
+# The heights of the three kinds of matrix. A layout has the document, first number and first position
+# of each run of consecutive positions.
+_LAYOUT, _ASKED, _ANSWERED = 3, _COUNT + 1, _SOURCE_NUMBER + 1
 
 # A bundle stays in its bucket, through any shuffles in between, until step number `due`.
 _BUNDLES = "bucket int, due int, data binary"
@@ -47,13 +51,16 @@ class Keys(NamedTuple):
 
 
 class Recurrences(NamedTuple):
-    """Occurrences, in order, of keys that the corpus holds `count` times and first at their source."""
+    """Occurrences, in order, of keys that the corpus holds `count` times and first at their source.
+
+    The source is a document and a number, which is consecutive for consecutive keys of that document.
+    """
 
     doc_id: np.ndarray
     position: np.ndarray
     count: np.ndarray
     source_id: np.ndarray
-    source_position: np.ndarray
+    source_number: np.ndarray
 
 
 def map_recurrences(
@@ -102,35 +109,44 @@ class _Dealing:
                 home = int(mix(keys.doc_id[:1])[0]) % n_buckets
                 asked = np.ones((_ASKED, len(keys.hashes)), np.int64)
                 asked[_KEY], asked[_HOME] = keys.hashes % (n_buckets << self.key_bits), home
-                asked[_DOC], asked[_POSITION] = keys.doc_id, keys.position
+                asked[_DOC], asked[_NUMBER] = keys.doc_id, np.arange(len(keys.hashes))
+                first, _ = runs(keys.doc_id, keys.position - asked[_NUMBER])
+                yield self._hold(0, home, np.stack([keys.doc_id[first], first, keys.position[first]]))
                 yield from self._ask(0, home, asked)
 
     def relay(self, step: int, batches: Batches) -> Iterator[Columns]:
         bundles = pa.Table.from_batches(batches)
         bucket, due = bundles["bucket"][0].as_py(), pc.field("due") == step
         yield bundles.filter(~due)
-        asked, answered = _open(bundles.filter(due))
+        _, asked, answered = _open(bundles.filter(due))
         if step < self.digits:
             yield from self._ask(step, bucket, asked)
             return
         if step == self.digits:
             firsts, asked = _fold(asked)
             firsts = firsts.compress(firsts[_COUNT] > 1, axis=1)
-            answered = np.vstack([firsts, firsts[[_DOC, _POSITION]]])
+            answered = np.vstack([firsts, firsts[[_DOC, _NUMBER]]])
         answered = _unfold(answered, asked)
         yield self._deal(step, bucket, answered, answered[_HOME], 2 * self.digits - 1 - step)
 
     def end(self, batches: Batches) -> Iterator[Columns]:
-        asked, answered = _open(pa.Table.from_batches(batches))
-        found = _unfold(answered, asked)
-        order = np.lexsort((found[_POSITION], found[_DOC]))
-        yield self.finish(Recurrences(*found[_DOC:].take(order, axis=1)))
+        layout, asked, answered = _open(pa.Table.from_batches(batches))
+        found, ids = _unfold(answered, asked)[_DOC:], np.unique(layout[0])
+        places, run_places = (np.searchsorted(ids, rows[0]) << 32 | rows[1] for rows in (found, layout))
+        order, run_order = np.argsort(places), np.argsort(run_places)
+        run = run_order[np.searchsorted(run_places[run_order], places[order], "right") - 1]
+        doc_id, number, *answers = found.take(order, axis=1)
+        yield self.finish(Recurrences(doc_id, number - layout[1, run] + layout[2, run], *answers))
 
     def _ask(self, step: int, bucket: int, asked: np.ndarray) -> Iterator[Columns]:
         firsts, folded = _fold(asked)
         yield self._deal(step, bucket, firsts, firsts[_KEY] >> self.key_bits, step)
         if folded.size:
-            yield {"bucket": [bucket], "due": [2 * self.digits - step], "data": _bundle(folded, [0])}
+            yield self._hold(step, bucket, folded)
+
+    def _hold(self, step: int, bucket: int, matrix: np.ndarray) -> Columns:
+        """Leave `matrix` in this bucket until the answers come back to it."""
+        return {"bucket": [bucket], "due": [2 * self.digits - step], "data": _bundle(matrix, [0])}
 
     def _deal(self, step: int, bucket: int, matrix: np.ndarray, goals: np.ndarray, digit: int) -> Columns:
         """Send each column to the bucket that differs from this one by taking a digit of its goal."""
@@ -151,7 +167,7 @@ def _fold(asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     _, sizes = runs(asked[_KEY, order])
     shared, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
     starts, least = np.cumsum(sizes) - sizes, np.ones(len(shared), bool)
-    for row in (_DOC, _POSITION):
+    for row in (_DOC, _NUMBER):
         values = np.where(least, asked[row, shared], np.iinfo(np.int64).max)
         least &= values == np.repeat(np.minimum.reduceat(values, starts), sizes)
     asked[_COUNT, shared[least]] = np.add.reduceat(asked[_COUNT, shared], starts)
@@ -176,12 +192,12 @@ def _bundle(matrix: np.ndarray, starts: np.ndarray | list[int]) -> list[bytes]:
     return [height + compress(part.tobytes()) for part in np.split(planes, starts, axis=2)[1:]]
 
 
-def _open(bundles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The occurrences in `bundles` that have no answer yet, and those that have."""
-    parts = {height: [np.zeros((height, 0), np.int64)] for height in (_ASKED, _ANSWERED)}
+def _open(bundles: pa.Table) -> list[np.ndarray]:
+    """The layouts in `bundles`, the occurrences that have no answer yet, and those that have."""
+    parts = {height: [np.zeros((height, 0), np.int64)] for height in (_LAYOUT, _ASKED, _ANSWERED)}
     decompress = zstandard.ZstdDecompressor().decompress
     for data in bundles["data"].to_pylist():
         planes = np.frombuffer(decompress(data[1:]), np.uint8).reshape(data[0], 8, -1)
         coded = np.stack(np.unstack(planes, axis=1), axis=2).view(np.uint64)[..., 0]
         parts[data[0]].append(((coded >> 1) ^ -(coded & 1)).view(np.int64).cumsum(axis=1))
-    return np.hstack(parts[_ASKED]), np.hstack(parts[_ANSWERED])
+    return [*map(np.hstack, parts.values())]

@@ -33,7 +33,7 @@ from coinherit.parallel.batches import map_partitions
 
 EDGE_BITS = 38
 
-# Paths are also cut at multiples of this position, which bounds the junctions that a walk is joined to.
+# Paths are also cut at multiples of this number, which bounds the junctions that a walk is joined to.
 STRETCH_EDGES = 512
 
 _BYTES_PER_WORD = 6
@@ -73,17 +73,17 @@ def _edges(window: int, docs: pa.RecordBatch) -> Keys:
 
 def _walks(edges: Recurrences) -> Columns:
     """From `start`, a document follows its source from the node at `enters` to that at `leaves`."""
-    number, stretch = np.arange(len(edges.position)), edges.source_position // STRETCH_EDGES
+    number, stretch = np.arange(len(edges.position)), edges.source_number // STRETCH_EDGES
     first, n_edges = runs(
-        edges.doc_id, edges.position - number, edges.source_id, edges.source_position - number, stretch
+        edges.doc_id, edges.position - number, edges.source_id, edges.source_number - number, stretch
     )
     return {
         "doc_id": edges.doc_id[first],
         "start": edges.position[first],
         "source_id": edges.source_id[first],
         "stretch": stretch[first],
-        "enters": edges.source_position[first],
-        "leaves": edges.source_position[first] + n_edges,
+        "enters": edges.source_number[first],
+        "leaves": edges.source_number[first] + n_edges,
     }
 
 
