@@ -70,7 +70,7 @@ class DigestIndex:
         self.shards.sparkSession.sql(f"SELECT {self.n_shards} AS n_shards").write.parquet(f"{path}/layout")
 
     def insert(self, docs: DataFrame) -> "DigestIndex":
-        """Add `docs`, each of which replaces a live document of its id."""
+        """Add `docs`, each of which replaces a live document of its id. Only `save` copies their texts."""
         content = _with_digests(docs)
         members = stored(content.select("doc_id", "digest"))
         return self._changed(members.select("doc_id"), members, content)

@@ -26,6 +26,12 @@ def text_blocks(batches: Iterable[pa.RecordBatch], size: int = SLICE_SIZE) -> It
     return (batch[rows] for batch in batches for rows in slices(batch["text"], size))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, since a worker lives on while its executor does other work."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each sequence starts, followed by where the last one ends."""
     return np.cumulative_sum(lengths, dtype=np.int64, include_initial=True)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from coinherit.functions.arrays import Batches, Columns
 from coinherit.llm.hashing import mix
-from coinherit.llm.ragged import runs, text_blocks
+from coinherit.llm.ragged import release_memory, runs, text_blocks
 from coinherit.parallel.batches import BatchFunction, map_groups, map_partitions, parallelism
 
 BLOCK_BYTES = 2**21
@@ -130,13 +130,8 @@ class _Dealing:
         yield self._deal(step, bucket, answered, answered[_HOME], 2 * self.digits - 1 - step)
 
     def end(self, batches: Batches) -> Iterator[Columns]:
-        layout, asked, answered = _open(pa.Table.from_batches(batches))
-        found, ids = _unfold(answered, asked)[_DOC:], np.unique(layout[0])
-        places, run_places = (np.searchsorted(ids, rows[0]) << 32 | rows[1] for rows in (found, layout))
-        order, run_order = np.argsort(places), np.argsort(run_places)
-        run = run_order[np.searchsorted(run_places[run_order], places[order], "right") - 1]
-        doc_id, number, *answers = found.take(order, axis=1)
-        yield self.finish(Recurrences(doc_id, number - layout[1, run] + layout[2, run], *answers))
+        yield self.finish(_recurrences(*_open(pa.Table.from_batches(batches))))
+        release_memory()
 
     def _ask(self, step: int, bucket: int, asked: np.ndarray) -> Iterator[Columns]:
         firsts, folded = _fold(asked)
@@ -183,6 +178,16 @@ def _unfold(answered: np.ndarray, folded: np.ndarray) -> np.ndarray:
     return np.hstack([answered, np.vstack([folded[:_COUNT], answered[_COUNT:].take(match, axis=1)])])
 
 
+def _recurrences(layout: np.ndarray, folded: np.ndarray, answered: np.ndarray) -> Recurrences:
+    """All answered occurrences of a home bucket in order, with their numbers turned back into positions."""
+    found, ids = _unfold(answered, folded)[_DOC:], np.unique(layout[0])
+    places, run_places = (np.searchsorted(ids, rows[0]) << 32 | rows[1] for rows in (found, layout))
+    order, run_order = np.argsort(places), np.argsort(run_places)
+    run = run_order[np.searchsorted(run_places[run_order], places[order], "right") - 1]
+    doc_id, number, *answers = found.take(order, axis=1)
+    return Recurrences(doc_id, number - layout[1, run] + layout[2, run], *answers)
+
+
 def _bundle(matrix: np.ndarray, starts: np.ndarray | list[int]) -> list[bytes]:
     """Compress runs of columns. Neighbours differ little, so their differences are stored, bytewise."""
     steps = np.diff(matrix, prepend=0)

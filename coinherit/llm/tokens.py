@@ -12,11 +12,11 @@ from tokenizers import Tokenizer
 
 from coinherit.functions.arrays import Batches, Columns, from_bytes
 from coinherit.llm.frames import documents
-from coinherit.llm.ragged import offsets_of, owners_of, ranges, slices, text_blocks
+from coinherit.llm.ragged import offsets_of, owners_of, ranges, release_memory, slices, text_blocks
 from coinherit.parallel.batches import map_partitions
 
-BLOCK_BYTES = 6 * 2**20
-REMEMBERED_BYTES = 64 * 2**20
+BLOCK_BYTES = 4 * 2**20
+REMEMBERED_BYTES = 40 * 2**20
 
 _TEXTS_PER_CALL = 512
 _SPACING_PROBES = ("It's one  small\tstep,\n\nisn't it ? 12 3 ", " a\rb\x0bc\x0cd é ́ New York")
@@ -56,6 +56,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: in
                 "length": length,
                 "ids": from_bytes(ids.astype("<u4", copy=False).view(np.uint8), 4 * length),
             }
+            release_memory()
 
     return map_partitions(documents(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
 
@@ -81,15 +82,23 @@ class _Encoder:
             ids = self._encode_column(texts)
             return ids.flatten().to_numpy(), pc.list_value_length(ids).to_numpy().astype(np.int64)
         split = pc.ascii_split_whitespace(texts)
-        # The remembered words come first, so they keep their numbers.
-        coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        known = pa.concat_arrays([self._ids, self._encode_column(coded.dictionary[len(self._words) :])])
-        ids = known.take(coded.indices[len(self._words) :])
-        if coded.dictionary.nbytes + known.nbytes <= REMEMBERED_BYTES:
-            self._words, self._ids = coded.dictionary, known
+        coded = split.flatten().dictionary_encode()
+        ids = self._encode_distinct(coded.dictionary).take(coded.indices)
         word_offsets = offsets_of(pc.list_value_length(split).to_numpy())
         return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[word_offsets]).astype(np.int64)
 
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct `words`. Only new ones are encoded, and remembered while there is room."""
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        new_ids = self._encode_column(words.take(new))
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
+        if self._words.nbytes + self._ids.nbytes < REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
     def _encode_column(self, texts: pa.Array) -> pa.Array:
         parts = (self._encode(texts[rows].to_pylist()) for rows in slices(texts, max_rows=_TEXTS_PER_CALL))
         return pa.concat_arrays([self._encode([]), *parts])
