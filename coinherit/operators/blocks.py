@@ -1,17 +1,15 @@
 """Haplotype blocks: stretches of a chromosome with little sign of recombination, by two definitions."""
 
-from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import count, groupby
-from operator import itemgetter
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinherit.functions.arrays import Batches, Columns, tuples, unpack
+from coinherit.functions.arrays import Batches, Columns, unpack
 from coinherit.functions.dprime_bounds import dprime_bounds
 from coinherit.functions.genome import is_autosomal, stretch
 from coinherit.operators.copies import SAME, fold_consecutive_copies, fold_copies
@@ -175,24 +173,7 @@ def _longest_first(candidates: DataFrame, max_bp: int) -> DataFrame:
     for the next pass, whose stretches are shifted by half their width.
     """
     width, columns = WINDOWS_PER_CONTEST * (max_bp + 1), candidates.columns
-
-    def decide(batches):
-        rows = tuples(batches, "chrom", "origin", "start_bp", "end_bp", *columns)
-        for (_, origin), contest in groupby(rows, itemgetter(0, 1)):
-            taken, verdicts = [(origin - 1, origin - 1)], []
-            doubtful = [(origin, origin + max_bp), (origin + width, origin + width + max_bp)]
-            for _, _, start, end, *row in contest:
-                if taken[bisect_right(taken, end, key=itemgetter(0)) - 1][1] >= start:
-                    continue
-                near = [(low, high) for low, high in doubtful if low <= end and start <= high]
-                if near:
-                    hull = (min(start, near[0][0]), max(end, near[-1][1]))
-                    doubtful = sorted([hull, *(span for span in doubtful if span not in near)])
-                else:
-                    insort(taken, (start, end))
-                verdicts.append((*row, not near))
-            yield dict(zip([*columns, "taken"], map(list, zip(*verdicts))))
-
+    decide = partial(_decide_contests, width, max_bp)
     schema = ", ".join([*ddl(candidates, columns), "taken boolean"])
     priority = [F.expr("start_bp - end_bp"), "start_bp", F.desc("n_records"), "first_record"]
     # Of candidates with the same ends only the first can be taken, however crowded those positions are.
@@ -209,3 +190,47 @@ def _longest_first(candidates: DataFrame, max_bp: int) -> DataFrame:
         candidates = decided.where("NOT taken").select(columns)
         if candidates.isEmpty():
             return reduce(DataFrame.union, blocks)
+
+
+def _decide_contests(width: int, max_bp: int, batches: Batches) -> Iterator[Columns]:
+    """The candidates that are `taken` or have to wait. Only a stretch's spans outlive a batch."""
+    current = None
+    for batch in batches:
+        chrom, origin = batch["chrom"].dictionary_encode().indices.to_numpy(), batch["origin"].to_numpy()
+        changes = np.flatnonzero((chrom[1:] != chrom[:-1]) | (origin[1:] != origin[:-1])) + 1
+        for first, end in pairwise([0, *changes, len(batch)]):
+            rows = batch[first:end]
+            if (key := (rows["chrom"][0].as_py(), origin[first])) != current:
+                current, spans = key, _Spans(origin[first], width, max_bp)
+            taken, waiting = spans.enter(rows["start_bp"].to_numpy(), rows["end_bp"].to_numpy())
+            left = rows.filter(taken | waiting)
+            yield dict(zip(left.column_names, left.columns)) | {"taken": taken[taken | waiting]}
+
+
+class _Spans:
+    """The parts of a stretch that are taken or in doubt, in order; at first its two ends are in doubt.
+
+    Candidates come by falling length, so none is longer than a span, and each overlaps two at most.
+    """
+
+    def __init__(self, origin: int, width: int, max_bp: int):
+        self._spans = np.array([(low, low + max_bp, False) for low in (origin, origin + width)])
+
+    def enter(self, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which candidates are taken, and which wait. A step is made per new span, not per candidate."""
+        taken, waiting = np.zeros((2, len(start)), bool)
+        rows = np.arange(len(start))
+        while True:
+            low, high, is_taken = self._spans.T
+            first, last = np.searchsorted(high, start[rows]), np.searchsorted(low, end[rows], "right") - 1
+            beaten = (first <= last) & (is_taken[first] + is_taken[last] > 0)
+            within = (low[first] <= start[rows]) & (end[rows] <= high[first])
+            waiting[rows[within & ~beaten]] = True
+            if not len(undecided := np.flatnonzero(~within & ~beaten)):
+                return taken, waiting
+            row, first, last = (column[undecided[0]] for column in (rows, first, last))
+            taken[row], waiting[row] = first > last, first <= last
+            ends = [start[row], end[row], *self._spans[first : last + 1, :2].ravel()]
+            hull = min(ends), max(ends), taken[row]
+            self._spans = np.vstack([self._spans[:first], hull, self._spans[last + 1 :]])
+            rows = rows[undecided[1:]]

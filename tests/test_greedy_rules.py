@@ -6,9 +6,13 @@ from functools import cache
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from coinherit.functions.dprime_bounds import dprime_bounds
+from coinherit.operators import blocks
 from coinherit.parallel import graphs
 from coinherit.queries.defaults import EUROPEANS
 from tests import brute_force
@@ -141,6 +145,26 @@ def test_confidence_blocks(rows_of, records):
     assert rows_of("haplotype_blocks_by_confidence") == sorted(sum(taken.values(), []))
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.sets(st.tuples(st.integers(0, 59), st.integers(0, 8)), min_size=15), st.integers(1, 40))
+def test_a_stretch_settles_blocks_alike_in_batches_of_any_size(candidates, batch_rows):
+    def one_by_one(spans: list[tuple]) -> list[tuple]:
+        taken = []
+        for start, end in spans:
+            taken += [(start, end)] * all(end < low or high < start for low, high in taken)
+        return taken
+
+    spans = [(start, start + size) for start, size in sorted(sorted(candidates), key=lambda each: -each[1])]
+    rows = [dict(chrom=chrom, origin=0, start_bp=start, end_bp=end) for chrom in "12" for start, end in spans]
+    batches, found = pa.Table.from_pylist(rows).to_batches(batch_rows), defaultdict(list)
+    for columns in blocks._decide_contests(60, 8, batches):
+        for row in pa.table(columns).to_pylist():
+            found[row["chrom"], row["taken"]].append((row["start_bp"], row["end_bp"]))
+    for chrom in "12":
+        assert all(8 < start and end < 60 for start, end in found[chrom, True])
+        assert sorted(found[chrom, True] + one_by_one(found[chrom, False])) == sorted(one_by_one(spans))
+
+
 def test_one_long_chain_is_settled_across_all_slices(spark, monkeypatch):
     monkeypatch.setattr(graphs, "ROWS_PER_SLICE", 20)
     nodes = range(60)
