@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from coinherit.functions.text import chomp, strip
-from coinherit.parallel.scratch import materialize
+from coinherit.parallel.scratch import concurrently, materialize, scratch_folder, write_table
 
 # The nine fixed fields of a VCF record, and their titles on the column line.
 FIELDS = (
@@ -59,7 +59,13 @@ class CallSet:
         return replace(self, headers=headers)
 
     def materialized(self) -> "CallSet":
-        return self.with_records(materialize(with_call_text(self.records)))
+        """Compute records and headers once. Later passes over IDs or positions then skip the calls."""
+        spark = self.records.sparkSession
+        path = f"{scratch_folder(spark, 'calls')}/records"
+        records, headers = concurrently(
+            spark, lambda: write_table(with_call_text(self.records), path), lambda: materialize(self.headers)
+        )
+        return replace(self, records=records, headers=headers)
 
 
 def has_call_arrays(records: DataFrame) -> bool:

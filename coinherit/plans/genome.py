@@ -4,10 +4,10 @@ import json
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinherit.callset import CallSet, with_column_lines
+from coinherit.callset import CallSet, header_lines, with_column_lines
 from coinherit.filesystem import FileSystem, escape_glob
 from coinherit.functions.genome import CHROMOSOMES, parse_chromosome
 from coinherit.operators.cohorts import Selector, roster
@@ -68,7 +68,7 @@ def run_genome(
 
     def update(filtered: CallSet, chroms: list[str]) -> None:
         if chroms := [chrom for chrom in chroms if chrom in to_update]:
-            run.write(UPDATED, chroms, filtered.with_records(update_ids(filtered.records, merges)))
+            run.write(UPDATED, filtered.with_records(update_ids(filtered.records, merges)), chroms)
 
     def score(filtered: CallSet, chroms: list[str]) -> None:
         if chroms := [chrom for chrom in chroms if chrom in to_score]:
@@ -77,19 +77,23 @@ def run_genome(
             labels = local_frame(spark, "chrom string", chrom=chroms)
             write_pairs(pairs, labels, f"{output}/{REPORTS}", keep_others=True)
 
-    def write_vcfs(subset: CallSet) -> None:
-        filtered = _file_per_chromosome(subset, to_filter, names)
-        write = partial(run.write, FILTERED, to_filter, filtered)
-        concurrently(spark, write, lambda: update(filtered, to_filter))
+    def all_stages(source: CallSet) -> None:
+        """The cohort's calls are stored once, and all three stages are made from them side by side."""
+        subset, headers = concurrently(
+            spark,
+            lambda: subset_samples(source, cohort).materialized(),
+            lambda: _chromosome_headers(source, to_filter, names),
+        )
+        filtered = subset.with_records(subset.records.withColumn("file_name", _vcf_of_chrom()))
+        steps = (partial(run.write, FILTERED), update, score)
+        concurrently(spark, *(partial(step, filtered.with_headers(headers), to_filter) for step in steps))
 
     if resumed := [chrom for chrom in dict.fromkeys(to_update + to_score) if chrom not in to_filter]:
         earlier = read_vcf(spark, run.patterns(FILTERED, resumed), tolerant=True)
         concurrently(spark, lambda: update(earlier, resumed), lambda: score(earlier, resumed))
     if to_filter:
-        # The cohort's calls are checkpointed once, and all three stages are made from them.
-        subset = subset_samples(open_variants(spark, variants, chroms=to_filter), cohort).materialized()
-        stages = partial(concurrently, spark, lambda: write_vcfs(subset), lambda: score(subset, to_filter))
-        listing_dropped(subset, f"{output}/{FILTERED}/{_vcf_name(to_filter[0])}", stages)
+        source = open_variants(spark, variants, chroms=to_filter)
+        listing_dropped(source, f"{output}/{FILTERED}/{_vcf_name(to_filter[0])}", lambda: all_stages(source))
     return run.summary(snp_ids)
 
 
@@ -119,7 +123,6 @@ def cohort_report(
     merges, snp_ids = read_merge_table(spark, merges), read_snp_ids(spark, snp_lists)
     cohort = selector.select(read_panel(spark, panel))
     subset = subset_samples(open_variants(spark, variants, strict=True), cohort).materialized()
-    subset = subset.with_headers(materialize(subset.headers))
 
     def write_vcfs() -> None:
         write_vcf(subset, filtered)
@@ -137,20 +140,23 @@ def _vcf_name(chrom: str) -> str:
     return f"chr{chrom}.vcf"
 
 
-def _file_per_chromosome(callset: CallSet, chroms: Sequence[str], names: list[str]) -> CallSet:
-    """Regroup a result of `subset_samples` by chromosome; a file gets the meta lines of all its inputs."""
-    target = F.concat(F.lit("chr"), "chrom", F.lit(".vcf"))
-    in_input_order = Window.partitionBy("chrom").orderBy("first_seen")
+def _vcf_of_chrom() -> Column:
+    return F.concat(F.lit("chr"), "chrom", F.lit(".vcf"))
+
+
+def _chromosome_headers(source: CallSet, chroms: Sequence[str], names: list[str]) -> DataFrame:
+    """The header of each chromosome's VCF: the meta lines of all its inputs, and the samples `names`."""
+    line_no = F.row_number().over(Window.partitionBy("chrom").orderBy("first_seen"))
     meta = (
-        callset.headers.where("NOT startswith(line_text, '#CHROM')")
-        .join(callset.records.select("file_name", "chrom").distinct(), "file_name")
+        header_lines(source.headers)
+        .where("is_meta")
+        .join(source.records.select("file_name", "chrom").distinct(), "file_name")
         .groupBy("chrom", "line_text")
         .agg(F.expr("min(struct(file_name, line_no)) AS first_seen"))
-        .select(target.alias("file_name"), F.row_number().over(in_input_order).alias("line_no"), "line_text")
+        .select(_vcf_of_chrom().alias("file_name"), line_no.alias("line_no"), "line_text")
     )
     files = local_frame(meta.sparkSession, "file_name string", file_name=[*map(_vcf_name, chroms)])
-    headers = materialize(with_column_lines(meta, files, names))
-    return callset.with_records(callset.records.withColumn("file_name", target)).with_headers(headers)
+    return materialize(with_column_lines(meta, files, names))
 
 
 class _Run:
@@ -181,7 +187,7 @@ class _Run:
         paths = zip(self._chroms, self._paths(stage, self._chroms))
         return [chrom for chrom, path in paths if not self._files.exists(path)]
 
-    def write(self, stage: str, chroms: list[str], callset: CallSet) -> None:
+    def write(self, stage: str, callset: CallSet, chroms: list[str]) -> None:
         if chroms:
             wanted = F.col("file_name").isin(*map(_vcf_name, chroms))
             chosen = callset.with_records(callset.records.where(wanted))
