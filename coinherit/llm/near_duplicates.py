@@ -3,6 +3,9 @@
 Documents with the same set of shingles are folded into one *representative*. PartEnum signatures put
 every similar pair of representatives under a common pivot. Each pivot's members are then compared in
 *tiles* of bounded size by a matrix product, so candidate pairs never become rows.
+
+Filled-in copies of one form share signatures even if none resembles another enough. Counting the
+shingles that each shares with anyone at all proves that in linear time, without comparing them.
 """
 
 import hashlib
@@ -19,8 +22,8 @@ from coinherit.functions.arrays import Batches, Columns, marked_cells
 from coinherit.llm.components import lowest_reachable
 from coinherit.llm.frames import column_function, documents, lane, spread_join, stored, with_ids
 from coinherit.llm.partenum import Scheme
-from coinherit.llm.ragged import owners_of, runs
-from coinherit.llm.recurrence import map_recurrences
+from coinherit.llm.ragged import owners_of, ranges, runs
+from coinherit.llm.recurrence import Keys, Recurrences, map_recurrences
 from coinherit.parallel.batches import BatchFunction, map_groups
 from coinherit.parallel.graphs import lowest_connected
 
@@ -32,6 +35,9 @@ SIGNATURE_BITS = 30
 
 _MATRIX_CELLS = 2**22
 
+# The bits of a member's kind. Two members are compared if they have both bits between them.
+_OUTSIDE, _OPEN, _KINDS = 1, 2, 4
+
 
 class JaccardJoin:
     """Links the documents whose sets of `width`-word shingles have a similarity of `threshold` or more.
@@ -65,7 +71,7 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every linked pair of representatives, `doc_a` below `doc_b`, with its `similarity`."""
-        tiles = _tiles_of_outsiders(self._members.withColumn("outside", F.lit(True)))
+        tiles = _tiles_of_outsiders(self._within_reach(self._members.withColumn("outside", F.lit(True))))
         schema = "doc_a bigint, doc_b bigint, similarity double"
         return self._compare(tiles, partial(_links, self._scheme), schema).distinct()
 
@@ -74,7 +80,8 @@ class JaccardJoin:
 
         A tile reports only a spanning forest of its links. A pivot that is too large for one tile is
         first compared within random, overlapping blocks, which joins up a crowd of near copies in
-        linear time. Only the members left outside its largest component then meet all the others.
+        linear time. Only the members left outside its largest component then meet the others, as far
+        as `_within_reach` leaves a link possible.
         """
 
         def forest(tiles: DataFrame) -> DataFrame:
@@ -87,15 +94,32 @@ class JaccardJoin:
         roots = lowest_reachable(forest(members.select("doc_id", F.explode(tiles).alias("tile"))))
 
         if not totals.where("n > 1 AND n_blocks > 1").isEmpty():
-            crowds = stored(_with_roots(members.where("n_blocks > 1"), roots, "doc_id"))
-            sizes = crowds.groupBy("pivot", "component_id").count()
-            largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "component_id")).alias("largest"))
-            crowds = spread_join(crowds, largest, ["pivot"], "doc_id")
-            crowds = stored(crowds.withColumn("outside", F.expr("component_id != largest.component_id")))
-            roots = lowest_reachable(roots.union(forest(_tiles_of_outsiders(crowds))))
+            divided = _divided(stored(_with_roots(members.where("n_blocks > 1"), roots, "doc_id")))
+            if not divided.isEmpty():
+                tiles = _tiles_of_outsiders(self._within_reach(divided))
+                roots = lowest_reachable(roots.union(forest(tiles)))
         found = _with_roots(self.membership(), roots, "representative")
         return found.select("doc_id", "n_shingles", "component_id")
 
+    def _within_reach(self, members: DataFrame) -> DataFrame:
+        """The stored `members` that may have a link within their pivot, and whether each is `open`.
+
+        Two sets have no more in common than either has with all members together. That limits the
+        size of a set's partners to its *reach*. The smaller set of a link reaches its own size, which
+        makes it open; so every link has an open end, and sets that are not open need not meet.
+        """
+        sets = stored(members.select("doc_id", "size").distinct())
+        texts, n_shingles = with_ids(self._candidates, sets), sets.agg(F.sum("size")).first()[0] or 0
+        counting = partial(_shingles, self._scheme), _count_shared, "doc_id bigint, n_shared bigint"
+        shared = map_recurrences(texts, *counting, n_shingles, SIGNATURE_BITS)
+        numerator, denominator = self._scheme.threshold.as_integer_ratio()
+        reach = F.expr(f"n_shared * {numerator + denominator} DIV {numerator} - size")
+        marks = {"reach": reach, "open": reach >= F.col("size")}
+        members = stored(members.join(shared, "doc_id").withColumns(marks))
+        bounds = members.where("open").groupBy("pivot").agg(F.min("size"), F.max("reach"))
+        bounded = spread_join(members, bounds.toDF("pivot", "min_size", "max_reach"), ["pivot"], "doc_id")
+        return stored(bounded.where("reach >= min_size AND size <= max_reach"))
+
     def _compare(self, tiles: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
         return map_groups(tiles.join(self._candidates, "doc_id"), ["tile"], function, schema)
 
@@ -110,21 +134,42 @@ def _n_blocks(counted: Column | bool = True) -> Column:
     return F.ceil(F.sum(F.when(F.lit(counted), weight).otherwise(0)) / BLOCK_SHINGLES)
 
 
+def _divided(crowds: DataFrame) -> DataFrame:
+    """The members of pivots with several components, and whether each is `outside` the largest."""
+    sizes = crowds.groupBy("pivot", "component_id").count().groupBy("pivot")
+    largest = sizes.agg(F.max(F.struct("count", "component_id")).alias("largest"), F.count("*").alias("n"))
+    members = spread_join(crowds, largest.where("n > 1"), ["pivot"], "doc_id")
+    outside = F.expr("component_id != largest.component_id").alias("outside")
+    return stored(members.select("pivot", "doc_id", "size", outside))
+
+
 def _tiles_of_outsiders(members: DataFrame) -> DataFrame:
-    """`doc_id` and `tile` such that every member marked `outside` meets every member of its pivot."""
-    outside, n_outer, n_inner = F.col("outside"), F.col("n_outer"), F.col("n_inner")
-    totals = members.groupBy("pivot").agg(_n_blocks(outside), _n_blocks(~outside))
-    totals = totals.toDF("pivot", "n_outer", "n_inner")
-    own = F.when(outside, lane(n_outer, "doc_id")).otherwise(n_outer + lane(n_inner, "doc_id"))
-    others = F.sequence(F.lit(0), n_outer + F.when(outside, n_inner).otherwise(0) - 1)
+    """`doc_id` and `tile` such that two members of a pivot meet if one is `outside` and one is `open`."""
+    members = members.withColumn("kind", F.expr(f"{_OUTSIDE} * int(outside) + {_OPEN} * int(open)"))
+    kind, n_blocks = F.col("kind"), F.col("n_blocks")
+    per_kind = F.array(*(_n_blocks(kind == each) for each in range(_KINDS)))
+    own = lane(n_blocks[kind], "doc_id") * _KINDS + kind
+    others = F.expr(f"sequence(other_kind, n_other * {_KINDS} - 1, {_KINDS})")
     tile = F.xxhash64("pivot", F.least("own", "other"), F.greatest("own", "other"))
     return (
-        spread_join(members, totals.where(n_outer > 0), ["pivot"], "doc_id")
-        .select("pivot", "doc_id", own.alias("own"), F.explode(others).alias("other"))
+        spread_join(members, members.groupBy("pivot").agg(per_kind.alias("n_blocks")), ["pivot"], "doc_id")
+        .select("*", own.alias("own"), F.posexplode(n_blocks).alias("other_kind", "n_other"))
+        .where(f"(kind | other_kind) = {_OUTSIDE | _OPEN} AND n_other > 0")
+        .withColumn("other", F.explode(others))
         .select("doc_id", tile.alias("tile"))
     )
 
 
+def _shingles(scheme: Scheme, docs: pa.RecordBatch) -> Keys:
+    shingles, sizes = scheme.shingle_sets(docs["text"])
+    return Keys(shingles, np.repeat(docs["doc_id"].to_numpy(), sizes), ranges(0, sizes))
+
+
+def _count_shared(shared: Recurrences) -> Columns:
+    starts, counts = runs(shared.doc_id)
+    return {"doc_id": shared.doc_id[starts], "n_shared": counts}
+
+
 def _profiles(scheme: Scheme, texts: pa.Array) -> list[tuple[int, bytes]]:
     shingles, sizes = scheme.shingle_sets(texts)
     sets = np.split(shingles, np.cumsum(sizes)[:-1])

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from coinherit.llm import near_duplicates
 from coinherit.llm.near_duplicates import JaccardJoin
 from coinherit.llm.partenum import Scheme
 from coinherit.llm.recurrence import Recurrences
@@ -70,6 +71,40 @@ def test_links_and_components_equal_brute_force(spark, any_limits):
     assert sorted(join.links().collect()) == sorted(between_firsts)
 
 
+def filled_forms(own_words: list[int]) -> dict[int, str]:
+    """Texts of the same 100 shingles, each followed by so many words that no other text has."""
+    form = [f"form{no}" for no in range(104)]
+    return {no: " ".join(form + [f"own{no}.{k}" for k in range(n)]) for no, n in enumerate(own_words)}
+
+
+@pytest.fixture
+def compared_again(monkeypatch) -> list[int]:
+    """With small blocks, the `doc_id` of each row in the tiles that follow the random blocks."""
+    rows, make_tiles = [], near_duplicates._tiles_of_outsiders
+
+    def recording(members):
+        tiles = make_tiles(members)
+        rows.extend(row.doc_id for row in tiles.collect())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 6)
+    monkeypatch.setattr(near_duplicates, "_tiles_of_outsiders", recording)
+    return rows
+
+
+def test_filled_forms_link_through_the_blank_one_without_meeting_each_other(spark, compared_again):
+    # With 25 words of its own a form is exactly 0.8 similar to the blank one, and with 26 just less.
+    texts = filled_forms([25] * 60 + [26] * 60 + [0])
+    found = JaccardJoin(made_up.documents(spark, texts.items())).components().sort("doc_id").collect()
+    assert [row.component_id for row in found] == [0] * 60 + [*range(60, 120)] + [0]
+    assert compared_again and set(compared_again).isdisjoint(range(60, 120))
+
+
+def test_a_crowd_of_near_misses_is_not_compared_in_full(spark, compared_again):
+    found = JaccardJoin(made_up.documents(spark, filled_forms([13] * 120).items())).components()
+    assert found.where("doc_id != component_id").isEmpty() and not compared_again
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_lower_cased(spark):
     texts = ["a b c d e f g h i", "A B C D E F G H", "k l m n o p q r", "k l m n o p q", "É", "é"]
     found = JaccardJoin(made_up.documents(spark, enumerate(texts))).components()
