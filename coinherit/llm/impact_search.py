@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from coinherit.functions.arrays import Batches, Columns, marked_cells, to_lists
 from coinherit.llm.frames import lane, one_per_id, stored
 from coinherit.llm.ragged import offsets_of, owners_of, ranges, runs
-from coinherit.parallel.batches import map_groups
+from coinherit.parallel.batches import map_groups, parallelism
 
 MAX_IMPACT = 15
 
 # A proof costs more than reading a level of impact, so one is tried only after each of these.
 PROOF_IMPACTS = (8, 4, 2, 1)
 
-# A shard has about so many vectors, or fewer if they are wide; a block of queries a sixteenth of that.
+# A shard or a block of queries has up to about so many vectors, or fewer if they are wide.
 SHARD_VECTORS = 2**13
 SHARD_CELLS = 2**21
 
@@ -36,6 +36,8 @@ SHARD_CELLS = 2**21
 RESCORED_PER_RESULT = 16
 
 _QUERIES_AT_ONCE = 128
+_TILES_PER_TASK = 4
+_MIN_BLOCK_SHARE = 1 / 16
 _SHARDS = (
     "shard bigint, step bigint, vec_ids array<bigint>, cells array<int>, impacts array<int>, "
     "dimensions array<int>, sizes array<int>, postings array<int>"
@@ -64,7 +66,7 @@ class ImpactIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame) -> "ImpactIndex":
-        n_shards = _n_parts(vectors, 1)
+        n_shards = math.ceil(_shards_filled(vectors)) or 1
         dealt = vectors.withColumn("shard", lane(n_shards, "vec_id"))
         return cls(stored(map_groups(dealt, ["shard"], _build_shard, _SHARDS)), n_shards)
 
@@ -76,7 +78,7 @@ class ImpactIndex:
         """
         if k < 1:
             raise ValueError("k is at least 1")
-        n_blocks, tile = _n_parts(queries, 16), ["shard", "block"]
+        n_blocks, tile = self._n_blocks(queries), ["shard", "block"]
         shards = self.shards.withColumn("block", F.expr(f"explode(sequence(0L, {n_blocks - 1}))"))
         blocks = queries.select(
             "vec_id",
@@ -97,10 +99,16 @@ class ImpactIndex:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
+    def _n_blocks(self, queries: DataFrame) -> int:
+        """The index is shuffled once per block, so blocks are only made small if tasks would be idle."""
+        filled = _shards_filled(queries)
+        to_keep_busy = _TILES_PER_TASK * parallelism(queries.sparkSession) / self.n_shards
+        return math.ceil(np.clip(to_keep_busy, filled, filled / _MIN_BLOCK_SHARE)) or 1
 
-def _n_parts(vectors: DataFrame, parts_per_shard: int) -> int:
+
+def _shards_filled(vectors: DataFrame) -> float:
     count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return math.ceil(parts_per_shard * count * max(1 / SHARD_VECTORS, (width or 0) / SHARD_CELLS)) or 1
+    return count * max(1 / SHARD_VECTORS, (width or 0) / SHARD_CELLS)
 
 
 def _matrix(vectors: pa.Array, min_width: int = 0) -> np.ndarray:

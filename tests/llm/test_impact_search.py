@@ -32,6 +32,12 @@ def test_few_or_no_candidates(spark):
     assert search(spark, [(1, [])], 20) == search(spark, [], 20) == []
 
 
+def test_a_large_index_is_sent_to_few_full_blocks_of_queries(spark):
+    queries = spark.range(3 * impact_search.SHARD_VECTORS).selectExpr("id AS vec_id", "array(1) AS vector")
+    assert ImpactIndex(None, n_shards=10_000)._n_blocks(queries) == 3
+    assert 8 <= ImpactIndex(None, n_shards=1)._n_blocks(queries) <= 48
+
+
 def test_a_clear_lead_is_proved_before_the_low_impacts_are_read():
     vectors = np.random.default_rng(2).integers(-20, 21, (2000, 16), np.int32)
     vectors[:6, 0] = [150, 149, 148, 147, 146, 145]
