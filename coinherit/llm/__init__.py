@@ -1,8 +1,9 @@
 """Preparation of text corpora for training language models.
 
 Pages become texts (`site_templates`), which are classified (`language`, `quality`), deduplicated
-(`digest_index`, `near_duplicates`, `substrings`), cleaned (`secrets`), tokenised (`sentence_pieces`,
-`tokens`) and packed (`packing`); `impact_search` finds the neighbours of their embeddings.
+(`digest_index`, `near_duplicates`, `substrings`), cleaned (`secrets`, `winnowing`), tokenised
+(`sentence_pieces`, `tokens`) and packed (`packing`). `max_sketches` searches them by their words;
+`impact_search` and `hard_negatives` search their embeddings.
 
 The subpackage is optional: nothing else in the library imports it.
 """

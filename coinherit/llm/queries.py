@@ -1,17 +1,22 @@
 """The corpus operators with their production settings, as functions of `(spark, folder)`.
 
 The folder holds the Parquet tables `documents` (doc_id, text, lang, ...), `labels` (doc_id, quality),
-`pages` (page_id, url, html) and `embeddings` (vec_id, embedding). A DuckDB statement beside a query
-gives the same result by brute force, for the tests.
+`pages` (page_id, url, html), `embeddings` (vec_id, embedding, label) and `benchmark` (item_id, text).
+A DuckDB statement beside a query gives the same result by brute force, for the tests.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinherit.filesystem import FileSystem
+from coinherit.llm import vectors as whole_vectors
 from coinherit.llm.digest_index import exact_duplicates
+from coinherit.llm.hard_negatives import mine_hard_negatives
 from coinherit.llm.impact_search import ImpactIndex, quantise
 from coinherit.llm.language import LanguageModel
+from coinherit.llm.max_sketches import SketchIndex
 from coinherit.llm.near_duplicates import JaccardJoin
 from coinherit.llm.packing import pack
 from coinherit.llm.quality import SubwordClassifier
@@ -20,12 +25,17 @@ from coinherit.llm.sentence_pieces import PieceCodec
 from coinherit.llm.site_templates import extract_main_text
 from coinherit.llm.substrings import remove_repeats
 from coinherit.llm.tokens import cut_pieces, tokenizer_file
+from coinherit.llm.winnowing import find_contamination
 
 MIN_QUALITY = 0.3
 SEQUENCE_TOKENS = 2048
 ROW_GROUP_BYTES = 128 * 2**20
 
 _WORD_SQL = r"'[^\x20\x09-\x0D]+'"
+_TERMS_SQL = (
+    f"regexp_extract_all(translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), "
+    r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,6 +46,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table if splits else table.repartition(spark.sparkContext.defaultParallelism)
 
 
+def _benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/benchmark.parquet")
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether a document is held out from training. One without an id always is."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == fold, F.lit(True))
@@ -183,3 +197,99 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         (codec.decode("ids") == F.col("text")).alias("lossless"),
     )
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding and five positives, the ten best negatives at 30% to 90% of their score.
+
+    Every seventh row counts under the next of ten labels, as label noise.
+    """
+    label = F.expr("if(vec_id % 7 = 0, (label + 1L) % 10, label)")
+    embeddings = read_table(spark, folder, "embeddings").withColumn("label", label)
+    rows = whole_vectors.quantise(embeddings, 256, "label")
+    return mine_hard_negatives(rows, rows.where("vec_id % 100 = 0"), 5, 10, window=(0.3, 0.9))
+
+
+HARD_NEGATIVES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector,
+        if(vec_id % 7 = 0, (label + 1) % 10, label) AS label
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT a.vec_id AS anchor_id, v.vec_id, a.label = v.label AS alike,
+        list_inner_product(a.vector, v.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors v ON a.vec_id != v.vec_id WHERE a.vec_id % 100 = 0
+), positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scores WHERE alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive_id,
+    row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scores USING (anchor_id)
+WHERE NOT alike AND 100 * score BETWEEN 30 * positive_score AND 90 * positive_score QUALIFY rank <= 10
+"""
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words lie in a run of ten from the benchmark, and from which items."""
+    found = find_contamination(read_table(spark, folder, "documents"), _benchmark(spark, folder), window=10)
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH texts AS (SELECT doc_id, {_TERMS_SQL} AS words FROM documents),
+items AS (SELECT item_id, {_TERMS_SQL} AS words, least(len(words), 10) AS width FROM benchmark),
+passages AS (
+    SELECT item_id, unnest([words[i + 1:i + width] FOR i IN range(len(words) - width + 1)]) AS passage
+    FROM items WHERE width > 0
+), placed AS (
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
+), hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + width)) AS hit
+    FROM (SELECT *, ahead[:width] AS passage FROM placed, (SELECT DISTINCT width FROM items))
+    JOIN passages USING (passage) WHERE len(passage) = width
+)
+SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT hit) AS n_hit,
+    count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+    n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+"""
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, the ten documents with the highest BM25 score."""
+    index = SketchIndex.build(read_table(spark, folder, "documents"), k1=0.8, b=0.9)
+    items = _benchmark(spark, folder).selectExpr("item_id AS query_id", "text")
+    return index.search(items, k=10).withColumnRenamed("query_id", "item_id")
+
+
+RANKED_DOCUMENTS_SQL = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS length
+    FROM (SELECT doc_id, unnest({_TERMS_SQL}) AS term FROM documents) GROUP BY doc_id, term
+), corpus AS (SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM counts),
+gains AS (
+    SELECT doc_id, term,
+        floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT
+        * ((1000000000 * tf) // (1000 * tf + 8 * (10 + (90 * length * n_documents) // n_terms))) AS gain
+    FROM counts, corpus
+), scores AS (
+    SELECT item_id, doc_id, sum(gain)::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, unnest({_TERMS_SQL}) AS term FROM benchmark) JOIN gains USING (term)
+    GROUP BY item_id, doc_id HAVING score > 0
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores QUALIFY rank <= 10
+"""

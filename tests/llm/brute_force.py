@@ -1,5 +1,6 @@
 """Plain versions of the corpus operators, for small inputs."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -91,3 +92,54 @@ def best_two_fit(lengths: list[int], capacity: int) -> list[list[int]]:
             unpacked.sort(reverse=True)
         bins.append(sorted(content))
     return bins
+
+
+def hard_negatives(rows: dict, anchors, n_positives: int, n_negatives: int) -> list[tuple]:
+    """`rows` has each id's vector and label. The window is from 30% to 90%."""
+    found = []
+    for anchor in anchors:
+        vector, label = rows[anchor]
+        score = {no: sum(map(int.__mul__, vector, rows[no][0])) for no in rows if no != anchor}
+        ranked = sorted(score, key=lambda no: (-score[no], no))
+        for positive in [no for no in ranked if rows[no][1] == label][:n_positives]:
+            top = score[positive]
+            hard = [no for no in ranked if rows[no][1] != label and 30 * top <= 100 * score[no] <= 90 * top]
+            numbered = enumerate(hard[:n_negatives], 1)
+            found += [(anchor, positive, rank, no, top, score[no]) for rank, no in numbered]
+    return sorted(found)
+
+
+def terms(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
+def contamination(text: str | None, items: list[tuple], window: int) -> tuple[int, set, set]:
+    """The text's number of words, the positions of those that are hit, and the ids of the items that hit."""
+    own, hit, ids = terms(text), set(), set()
+    for item_id, item in items:
+        width = min(len(item := terms(item)), window)
+        passages = {tuple(item[at : at + width]) for at in range(len(item) - width + 1) if width}
+        for at in range(len(own) - width + 1):
+            if tuple(own[at : at + width]) in passages:
+                hit.update(range(at, at + width))
+                ids.add(item_id)
+    return len(own), hit, ids
+
+
+def bm25_ranking(texts: dict, queries: dict, k: int) -> list[tuple]:
+    counts = {doc_id: Counter(terms(text)) for doc_id, text in texts.items() if terms(text)}
+    total = sum(own.total() for own in counts.values())
+    holders = Counter(term for own in counts.values() for term in own)
+
+    def gain(term: str, own: Counter) -> int:
+        weight = math.floor(1000 * math.log((2 * len(counts) + 2) / (2 * holders[term] + 1)))
+        norm = 10 + 90 * own.total() * len(counts) // total
+        return weight * (10**9 * own[term] // (1000 * own[term] + 8 * norm))
+
+    rows = []
+    for query_id, text in sorted(queries.items()):
+        sought = set(terms(text))
+        scores = {no: sum(gain(term, own) for term in sought & own.keys()) for no, own in counts.items()}
+        best = sorted(filter(scores.get, scores), key=lambda no: (-scores[no], no))[:k]
+        rows += [(query_id, rank, no, scores[no]) for rank, no in enumerate(best, 1)]
+    return rows

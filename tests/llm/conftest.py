@@ -2,7 +2,18 @@ import os
 
 import pytest
 
-from coinherit.llm import digest_index, impact_search, near_duplicates, recurrence, substrings, tokens
+from coinherit.llm import (
+    digest_index,
+    hard_negatives,
+    impact_search,
+    max_sketches,
+    near_duplicates,
+    ranking,
+    recurrence,
+    substrings,
+    tokens,
+    winnowing,
+)
 
 _TINY_LIMITS = [
     (recurrence, "BLOCK_BYTES", 3000),
@@ -17,6 +28,11 @@ _TINY_LIMITS = [
     (impact_search, "RESCORED_PER_RESULT", 2),
     (tokens, "BLOCK_BYTES", 2000),
     (tokens, "REMEMBERED_BYTES", 9000),
+    (ranking, "BLOCK_QUERIES", 20),
+    (hard_negatives, "GROUP_VECTORS", 50),
+    (max_sketches, "CELLS_PER_TERM", 0.3),
+    (max_sketches, "_LOOKUPS", 5000),
+    (winnowing, "MAX_SIEVE_CELLS", 1),
 ]
 
 

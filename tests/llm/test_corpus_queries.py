@@ -22,6 +22,8 @@ from coinherit.parallel import batches
 from tests.compare import assert_same_rows
 from tests.llm import brute_force, made_up
 
+STATED = [name for name in dir(queries) if name.islower() and hasattr(queries, f"{name.upper()}_SQL")]
+
 
 @pytest.fixture(scope="module")
 def corpus(data_dir) -> str:
@@ -35,7 +37,7 @@ def column(corpus: str, table: str, name: str) -> dict:
 
 def run_sql(statement: str, corpus: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "benchmark"):
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{Path(corpus, name)}.parquet'")
         return pa.table(connection.sql(statement))
 
@@ -56,7 +58,7 @@ def first_attempts_fail(spark, monkeypatch):
     spark.sparkContext.setLogLevel("ERROR")
 
 
-@pytest.mark.parametrize("name", ["nearest_vectors", "repeated_passages", "exact_copies"])
+@pytest.mark.parametrize("name", STATED)
 def test_queries_equal_their_statements_although_tasks_are_lost(spark, corpus, first_attempts_fail, name):
     expected = run_sql(getattr(queries, f"{name.upper()}_SQL"), corpus)
     assert_same_rows(getattr(queries, name)(spark, corpus).toArrow(), expected)
