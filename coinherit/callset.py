@@ -1,14 +1,15 @@
 """The in-flight form of VCF data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from coinherit.functions.text import chomp, strip
 from coinherit.parallel.scratch import concurrently, materialize, scratch_folder, write_table
+from coinherit.parallel.sections import Placement, Sections, sections_by_bytes
 
 # The nine fixed fields of a VCF record, and their titles on the column line.
 FIELDS = (
@@ -32,6 +33,9 @@ RECORD_SCHEMA = (
     " calls string"
 )
 
+# About what the other fields of a record take in a line.
+_SHORT_FIELDS_BYTES = 40
+
 
 @dataclass(frozen=True)
 class CallSet:
@@ -43,17 +47,39 @@ class CallSet:
 
     `headers` has `file_name`, `line_no` and `line_text`, and may hold other lines of the files too.
 
-    A call set that comes from text also has the data lines that were `dropped`, with `DROPPED_COLUMNS`.
-    Its ids are `dense`: they are not negative, and mostly follow one another without gaps.
+    For a call set that comes from text, `dropped` gives the data lines that are no records, with
+    `DROPPED_COLUMNS`, or None if there are known to be none. `sections` says how far the records lie in
+    the order of their files. A `census` has the `file_name`, `chrom` and `snp_id` of at least these
+    records, and is cheaper to read.
     """
 
     records: DataFrame
     headers: DataFrame
-    dropped: DataFrame | None = None
-    dense: bool = False
-
-    def with_records(self, records: DataFrame) -> "CallSet":
-        return replace(self, records=records)
+    dropped: Callable[[], DataFrame | None] | None = None
+    sections: Sections | None = None
+    census: DataFrame | None = None
+
+    @property
+    def ids(self) -> DataFrame:
+        """The `census`, or else the records."""
+        return self.records if self.census is None else self.census
+
+    def with_records(self, records: DataFrame, in_place: bool = False) -> "CallSet":
+        """The call set with records made from its own; `in_place` if none has left its task or its turn."""
+        sections = self.sections if "section" in records.columns else None
+        if sections and not in_place:
+            sections = sections.placed(Placement.SCATTERED)
+        return replace(self, records=records, sections=sections, census=None)
+
+    def sectioned(self) -> "CallSet":
+        """The call set with `sections`. If it has none, they are cut by bytes, which reads the records."""
+        if self.sections:
+            return self
+        long_fields = ("ref_allele", "alt_alleles", "info", "calls")
+        texts = (f"coalesce(octet_length({name}), 0)" for name in long_fields)
+        n_bytes = F.expr(" + ".join([str(_SHORT_FIELDS_BYTES), *texts]))
+        records, sections = sections_by_bytes(with_call_text(self.records), n_bytes)
+        return replace(self, records=records, sections=sections)
 
     def with_headers(self, headers: DataFrame) -> "CallSet":
         return replace(self, headers=headers)
@@ -65,7 +91,7 @@ class CallSet:
         records, headers = concurrently(
             spark, lambda: write_table(with_call_text(self.records), path), lambda: materialize(self.headers)
         )
-        return replace(self, records=records, headers=headers)
+        return self.with_records(records).with_headers(headers)
 
 
 def has_call_arrays(records: DataFrame) -> bool:
@@ -112,10 +138,10 @@ def header_lines(lines: DataFrame) -> DataFrame:
     """Each file's column line and the `#` lines before it (`is_meta`), which are stripped."""
     is_meta = F.expr("line_no < column_line_no")
     text = F.when(is_meta, strip("line_text")).otherwise(chomp("line_text"))
-    first = F.min("column_line_no").alias("column_line_no")
+    first = F.min(F.expr("if(startswith(line_text, '#CHROM'), line_no, NULL)"))
     return (
         lines.where("startswith(line_text, '#')")
-        .join(column_line_candidates(lines).groupBy("file_name").agg(first), "file_name")
+        .withColumn("column_line_no", first.over(Window.partitionBy("file_name")))
         .where("line_no <= column_line_no")
         .select("file_name", "line_no", text.alias("line_text"), is_meta.alias("is_meta"))
         .distinct()

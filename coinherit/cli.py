@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from coinherit.filesystem import FileSystem
 from coinherit.functions.text import parse_codes
 from coinherit.operators.cohorts import Selector
-from coinherit.plans import genome, ingest, ld_reports, rewrite
+from coinherit.plans import catch_up, fetch, genome, ingest, ld_reports, rewrite
 from coinherit.queries.catalog import analyses
 from coinherit.session import build_session
 from coinherit.study import StudyFiles
@@ -29,9 +29,15 @@ _ARGUMENTS = {
     "report": {"help": "path of the report, to which .ld is added"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(analyses()), "metavar": "name"},
     "study": {"help": "folder of a study's Parquet tables, an ingested store, or VCF files"},
+    "indexed": {"help": "folder of block-gzipped VCFs, as the command index writes it"},
+    "chromosome_map": {"help": "file in which the map is kept"},
     "-p --populations": {"help": "comma-separated population codes, which are pooled"},
     "-s --superpopulations": {"help": "comma-separated super-population codes; these win over -p"},
     "--chromosomes": {"help": "comma-separated chromosomes; 23 is X and 24 is Y", "type": parse_codes},
+    "--chromosome-map": {"help": "file that keeps which VCF holds which chromosomes"},
+    "--wave-bytes": {"help": "input bytes that are loaded and published together", "type": int},
+    "--flank-bp": {"help": "positions on either side of a listed SNP (default 50000)", "type": int},
+    "--in-parts": {"help": "leave large VCFs in parts on an object store", "action": "store_true"},
     "--min-r2": {"help": "least r2 that is reported (default 0.5)", "type": float},
     "--panel": {"help": "use only the samples of this panel"},
     "--merges": {"help": "update identifiers from this merge table first"},
@@ -46,6 +52,7 @@ _ARGUMENTS = {
     "--compress": {"help": "write gzipped files", "action": "store_true"},
 }
 _SELECTOR = ("-p --populations", "-s --superpopulations")
+_CHOICE = ("--chromosomes", "--chromosome-map")
 
 
 def analyse(
@@ -83,20 +90,24 @@ def analyse(
 # Each command's job, and its arguments under the names of that job's parameters.
 _COMMANDS = {
     "validate": (ingest.validate_vcf, "paths", "output"),
-    "ingest": (ingest.ingest_vcf, "paths", "folder"),
+    "headers": (ingest.read_headers, "paths", "output"),
+    "map-chromosomes": (ingest.map_chromosomes, "paths", "chromosome_map", "--chromosomes"),
+    "ingest": (ingest.ingest_vcf, "paths", "folder", "--wave-bytes"),
     "merge-table": (rewrite.build_merge_table, "archive", "output"),
     "filter-samples": (
         rewrite.filter_samples,
-        *("panel", "variants", "output", *_SELECTOR, "--by-position", "--strict"),
+        *("panel", "variants", "output", *_SELECTOR, "--by-position", "--strict", *_CHOICE),
     ),
-    "update-ids": (rewrite.update_identifiers, "merges", "variants", "output", "--strict"),
+    "update-ids": (rewrite.update_identifiers, "merges", "variants", "output", "--strict", *_CHOICE),
     "calculate-ld": (
         ld_reports.calculate_ld,
         *("snp_lists", "variants", "output", "--panel", "--min-r2", "--across-chromosomes", "--dprime"),
+        *_CHOICE,
     ),
     "population-ld": (
         ld_reports.population_ld,
         *("panel", "snp_lists", "variants", "output", *_SELECTOR, "--merges", "--min-r2", "--dprime"),
+        *_CHOICE,
     ),
     "cohort-report": (
         genome.cohort_report,
@@ -109,8 +120,15 @@ _COMMANDS = {
     ),
     "genome-run": (
         genome.run_genome,
-        *("panel", "merges", "snp_lists", "variants", "output", *_SELECTOR, "--chromosomes", "--min-r2"),
+        *("panel", "merges", "snp_lists", "variants", "output", *_SELECTOR, "--min-r2", "--in-parts"),
+        *_CHOICE,
     ),
+    "catch-up": (
+        catch_up.catch_up,
+        *("panel", "merges", "snp_lists", "paths", "output", *_SELECTOR, "--min-r2"),
+    ),
+    "index": (fetch.index_vcf, "variants", "output", "--strict"),
+    "fetch": (fetch.fetch_listed, "snp_lists", "indexed", "output", "--flank-bp"),
     "export": (rewrite.export_vcf, "panel", "variants", "output", "--compress", "--strict"),
     "normalize-reports": (rewrite.normalize_reports, "reports", "output"),
     "reidentify-reports": (rewrite.reidentify_reports, "merges", "reports", "output"),
@@ -121,7 +139,7 @@ _COMMANDS = {
 }
 
 # The jobs whose result is a short summary, which is printed.
-_SUMMARIZING = (ingest.ingest_vcf, genome.run_genome)
+_SUMMARIZING = (ingest.ingest_vcf, ingest.map_chromosomes, genome.run_genome, catch_up.catch_up)
 
 
 def build_parser() -> argparse.ArgumentParser:

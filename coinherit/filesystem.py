@@ -1,31 +1,148 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
+import os
 import re
+import shutil
 import uuid
+from collections.abc import Iterator
+from functools import cached_property
+from pathlib import Path
+from typing import NamedTuple
 
 from py4j.java_collections import JavaArray
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaClass, JavaGateway, JavaObject
 from pyspark.sql import SparkSession
 
+_GLOB = re.compile(r"[\\*?\[\]{}]")
+
+# The names that Spark's readers pass over.
+_HIDDEN = re.compile(r"/(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)$")
+
 
 def escape_glob(path: str) -> str:
     """A pattern for Hadoop and Spark's readers that matches exactly `path`."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return _GLOB.sub(r"\\\g<0>", path)
+
+
+class Status(NamedTuple):
+    """A stored file's full path, its bytes (None for a folder), and the time of its last change."""
+
+    path: str
+    size: int | None
+    modified: int
+
+
+def _hadoop_class(gateway: JavaGateway, name: str) -> JavaClass:
+    return JavaClass(f"org.apache.hadoop.fs.{name}", gateway._gateway_client)
+
+
+class _HadoopFiles:
+    """Single files on any Hadoop file system."""
+
+    def __init__(self, gateway: JavaGateway, system: JavaObject):
+        self._gateway, self._fs, self._path = gateway, system, _hadoop_class(gateway, "Path")
+
+    def expand(self, pattern: str) -> list[str]:
+        return [found.getPath().toString() for found in self._fs.globStatus(self._path(pattern)) or []]
+
+    def entries(self, path: str) -> Iterator[Status]:
+        for found in self._fs.listStatus(self._path(path)):
+            size = None if found.isDirectory() else found.getLen()
+            yield Status(found.getPath().toString(), size, found.getModificationTime())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
+
+    def read(self, path: str) -> bytes:
+        stream = self._fs.open(self._path(path))
+        try:
+            return stream.readAllBytes()
+        finally:
+            stream.close()
+
+    def write(self, path: str, content: bytes) -> None:
+        stream = self._fs.create(self._path(path), True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def move(self, source: str, target: str) -> None:
+        old, new = self._path(source), self._path(target)
+        if self._fs.exists(new):
+            rename, tools = (_hadoop_class(self._gateway, name) for name in ("Options$Rename", "FileUtil"))
+            tools.rename(self._fs, old, new, self._array(rename, [rename.OVERWRITE]))
+        elif not self._fs.rename(old, new):
+            raise OSError(f"cannot move {source} to {target}")
+
+    def concatenate(self, parts: list[str], target: str) -> None:
+        self.write(target, b"")
+        self._fs.concat(self._path(target), self._array(self._path, [*map(self._path, parts)]))
+
+    def _array(self, java_class: JavaClass, items: list) -> JavaArray:
+        array = self._gateway.new_array(java_class, len(items))
+        for place, item in enumerate(items):
+            array[place] = item
+        return array
+
+
+class _MountedFiles(_HadoopFiles):
+    """The same on a mounted file system, without a dozen calls to the JVM for each file."""
+
+    @cached_property
+    def _working_folder(self) -> str:
+        return self._fs.getWorkingDirectory().toUri().getPath()
+
+    def _local(self, path: str) -> Path:
+        path = re.sub("^file:(//)?", "", str(path))
+        return Path(os.path.normpath(path if path.startswith("/") else f"{self._working_folder}/{path}"))
+
+    def expand(self, pattern: str) -> list[str]:
+        if _GLOB.search(pattern):
+            return super().expand(pattern)
+        return [f"file:{self._local(pattern)}"] * self.exists(pattern)
+
+    def entries(self, path: str) -> Iterator[Status]:
+        for entry in self._local(path).iterdir() if self.is_folder(path) else [self._local(path)]:
+            found = entry.stat()
+            yield Status(f"file:{entry}", None if entry.is_dir() else found.st_size, found.st_mtime_ns)
+
+    def exists(self, path: str) -> bool:
+        return self._local(path).exists()
+
+    def is_folder(self, path: str) -> bool:
+        return self._local(path).is_dir()
+
+    def read(self, path: str) -> bytes:
+        return self._local(path).read_bytes()
+
+    def write(self, path: str, content: bytes) -> None:
+        self._local(path).parent.mkdir(parents=True, exist_ok=True)
+        self._local(path).write_bytes(content)
+
+    def move(self, source: str, target: str) -> None:
+        self._local(source).replace(self._local(target))
+
+    def concatenate(self, parts: list[str], target: str) -> None:
+        with self._local(target).open("wb") as whole:
+            for path in parts:
+                with self._local(path).open("rb") as part:
+                    shutil.copyfileobj(part, whole)
 
 
 class FileSystem:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._gateway = spark.sparkContext._gateway
-        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
+        gateway = spark.sparkContext._gateway
+        self._path = _hadoop_class(gateway, "Path")
         self._fs = self._path(str(location)).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._is_local = self._fs.getUri().getScheme() == "file"
-        self._on_one_machine = spark.sparkContext.master.startswith("local")
-        if self._is_local:
-            # The checksumming wrapper cannot concatenate, and litters folders with .crc files.
-            self._fs = self._fs.getRawFileSystem()
+        self._is_mounted = self._fs.getUri().getScheme() == "file"
+        self._on_one_machine = bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+        self._files = (_MountedFiles if self._is_mounted else _HadoopFiles)(gateway, self._fs)
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The paths below `folder` that match `pattern`, sorted."""
@@ -33,14 +150,19 @@ class FileSystem:
 
     def expand(self, pattern: str) -> list[str]:
         """The paths that match `pattern`, sorted."""
-        found = self._fs.globStatus(self._path(pattern))
-        return sorted(path.toString() for path in self._hadoop.FileUtil.stat2Paths(found) or [])
+        return sorted(self._files.expand(pattern))
+
+    def walk(self, path: str) -> Iterator[Status]:
+        """The file `path`, or the files below that folder, except those that Spark's readers pass over."""
+        for entry in self._files.entries(path):
+            if not _HIDDEN.search(entry.path):
+                yield from self.walk(entry.path) if entry.size is None else [entry]
 
     def exists(self, path: str) -> bool:
-        return self._fs.exists(self._path(path))
+        return self._files.exists(path)
 
     def is_folder(self, path: str) -> bool:
-        return self._fs.isDirectory(self._path(path))
+        return self._files.is_folder(path)
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
@@ -51,19 +173,11 @@ class FileSystem:
 
     def read(self, path: str) -> str:
         """The content of a small text file."""
-        stream = self._fs.open(self._path(path))
-        try:
-            return stream.readAllBytes().decode()
-        finally:
-            stream.close()
+        return self._files.read(path).decode()
 
     def write(self, path: str, text: str = "") -> None:
         """Create or replace a small text file."""
-        stream = self._fs.create(self._path(path), True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self._files.write(path, text.encode())
 
     def publish(self, path: str, text: str) -> None:
         """`write`, such that a reader sees either the whole earlier text or the whole new one."""
@@ -73,31 +187,17 @@ class FileSystem:
 
     def move(self, source: str, target: str) -> None:
         """Rename the file `source`, replacing an earlier file `target` in one step."""
-        old, new = self._path(source), self._path(target)
-        if not self._is_local and self._fs.exists(new):
-            rename = self._hadoop.Options.Rename
-            self._hadoop.FileUtil.rename(self._fs, old, new, self._array(rename, [rename.OVERWRITE]))
-        elif not self._fs.rename(old, new):
-            raise OSError(f"cannot move {source} to {target}")
+        self._files.move(source, target)
 
     def can_concatenate(self, folder: str) -> bool:
         """Whether files can be joined without pulling a cluster's output through this process."""
-        if self._is_local:
+        if self._is_mounted:
             return self._on_one_machine
         return self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
 
     def concatenate(self, parts: list[str], target: str) -> None:
-        """Turn `parts` into the new file `target`; on HDFS no byte is copied."""
-        if len(parts) == 1:
-            return self.move(parts[0], target)
-        if not self._is_local:
-            # HDFS only joins files of one folder.
-            gathered = [f"{target.rpartition('/')[0]}/_part-{number}" for number in range(len(parts))]
-            for part, place in zip(parts, gathered):
-                self.move(part, place)
-            parts = gathered
-        self.write(target)
-        self._fs.concat(self._path(target), self._array(self._path, [*map(self._path, parts)]))
+        """Join `parts` as the new file `target`, all in one folder. On HDFS no byte is copied."""
+        self._files.concatenate(parts, target)
 
     def temporary_folder(self, parent: str, label: str) -> str:
         """Make a new folder in `parent` that is removed when the application ends."""
@@ -109,9 +209,3 @@ class FileSystem:
     def remove(self, folder: str) -> None:
         """Remove a folder that the caller has just made under a new, random name."""
         self._fs.delete(self._path(folder), True)
-
-    def _array(self, java_class: JavaClass, items: list) -> JavaArray:
-        array = self._gateway.new_array(java_class, len(items))
-        for place, item in enumerate(items):
-            array[place] = item
-        return array

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coinherit.callset import CallSet, column_lines, rename_samples
 from coinherit.functions.genome import chromosome_label, parse_chromosome
 from coinherit.functions.text import codes, parse_codes
-from coinherit.parallel.joins import attach
+from coinherit.parallel.joins import attach, fits_broadcast
 from coinherit.parallel.scratch import materialize
 
 SUPERPOPULATIONS = ("AFR", "AMR", "EAS", "EUR", "SAS")
@@ -141,5 +141,5 @@ def name_by_position(callset: CallSet, panel: DataFrame) -> tuple[CallSet, DataF
     records = attach(callset.records, accepted, ["file_name"], "record_id", "left_semi")
     # A spare last title keeps white space in the last name from being stripped off the line.
     headers = rename_samples(callset.headers, [*names, "."]).join(accepted, "file_name")
-    renamed = callset.with_records(records).with_headers(headers)
+    renamed = callset.with_records(records, in_place=fits_broadcast(accepted)).with_headers(headers)
     return renamed, counts.where(f"n_samples != {len(names)}")

@@ -24,7 +24,7 @@ from coinherit.parallel.batches import map_groups, map_partitions
 from coinherit.parallel.joins import attach, first_per_key
 from coinherit.parallel.running import Ordered
 from coinherit.parallel.scratch import materialize
-from coinherit.sources.vcf import check_lines, rejected_text, split_lines
+from coinherit.sources.vcf_lines import check_lines, rejected_text, split_lines
 
 # A task compares so many suspects with everybody, at the records of so many lines of one file.
 SUSPECTS_PER_TASK = 256

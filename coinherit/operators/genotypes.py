@@ -16,7 +16,7 @@ from coinherit.functions.calls import Calls, Genotypes
 from coinherit.functions.genome import n_alts, stretch
 from coinherit.functions.measures import MEASURES, Measure
 from coinherit.operators.cohorts import Selector, on_chromosomes_of, roster
-from coinherit.operators.layouts import Layouts, find_columns, read_layouts
+from coinherit.operators.layouts import BroadcastLayouts, Layouts, find_columns, read_layouts
 from coinherit.parallel.batches import ddl, map_partitions
 from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import concurrently, materialize
@@ -32,12 +32,14 @@ Chunks = Iterator[tuple[pa.RecordBatch, Calls]]
 class CohortCalls:
     """Records whose calls can be read in the order of a cohort's `samples`.
 
-    Calls are matched to samples by name, through the column line of each record's own file.
+    Calls are matched to samples by name, through the column line of each record's own file. `ids` has the
+    chromosomes and IDs of at least these records, and may be cheaper to read.
     """
 
     records: DataFrame
     samples: pa.Table
     _layouts: Layouts
+    ids: DataFrame
 
     @classmethod
     def bind(cls, callset: CallSet, cohort: DataFrame) -> "CohortCalls":
@@ -45,14 +47,19 @@ class CohortCalls:
         samples, layouts = concurrently(
             cohort.sparkSession, lambda: roster(cohort), lambda: read_layouts(callset.headers)
         )
-        return cls(callset.records, samples, layouts)
+        return cls(callset.records, samples, layouts, callset.ids)
 
     @property
     def names(self) -> pa.Array:
         return self.samples["sample_name"].combine_chunks()
 
+    @property
+    def in_place(self) -> bool:
+        """Whether reading the calls leaves every record in its task and its turn."""
+        return isinstance(self._layouts, BroadcastLayouts)
+
     def with_records(self, records: DataFrame) -> "CohortCalls":
-        return replace(self, records=records)
+        return replace(self, records=records, ids=records)
 
     def with_samples(self, cohort: DataFrame) -> "CohortCalls":
         return replace(self, samples=roster(cohort))
@@ -67,8 +74,9 @@ class CohortCalls:
 
     def on_listed_chromosomes(self, snp_ids: DataFrame) -> "CohortCalls":
         """The records of the chromosomes that have an index record, which are found from the IDs alone."""
-        index = self.records.join(snp_ids.select("snp_id"), "snp_id", "left_semi")
-        return self.with_records(on_chromosomes_of(self.records, index.where("snp_id != '.'")))
+        index = self.ids.join(snp_ids.select("snp_id"), "snp_id", "left_semi")
+        records = on_chromosomes_of(self.records, index.where("snp_id != '.'"))
+        return self.with_records(records) if self.ids is self.records else replace(self, records=records)
 
     def near(self, centres: DataFrame, radius_bp: int) -> "CohortCalls":
         """The records within `radius_bp` of a `chrom` and `pos` of `centres`, and some a little beyond."""
@@ -222,4 +230,4 @@ def subset_samples(callset: CallSet, cohort: DataFrame) -> CallSet:
     """
     calls = CohortCalls.bind(callset, cohort)
     headers = rename_samples(callset.headers, calls.names.to_pylist())
-    return callset.with_records(calls.decode(*callset.records.columns)).with_headers(headers)
+    return callset.with_records(calls.decode(*callset.records.columns), calls.in_place).with_headers(headers)

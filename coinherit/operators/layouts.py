@@ -11,7 +11,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinherit.callset import (
@@ -37,12 +37,10 @@ MIN_SLICED_BYTES = 32 * 2**20
 
 
 class BroadcastLayouts:
-    """For the usual case: few enough files for every executor to hold all their layouts."""
+    """For the usual case: few enough different layouts for every executor to hold them all."""
 
-    def __init__(self, headers: DataFrame):
-        lines = column_line_candidates(headers).toArrow().sort_by([("column_line_no", "descending")])
-        self._by_file = dict(zip(lines["file_name"].to_pylist(), lines["sample_names"].to_pylist()))
-        self._shared = headers.sparkSession.sparkContext.broadcast(self._by_file)
+    def __init__(self, spark: SparkSession, by_file: dict[str, str | None]):
+        self._by_file, self._shared = by_file, spark.sparkContext.broadcast(by_file)
 
     def attach(self, records: DataFrame, samples: pa.Array) -> tuple[DataFrame, NamesOf]:
         shared, runs = self._shared, {}
@@ -94,8 +92,17 @@ Layouts = BroadcastLayouts | JoinedLayouts
 
 
 def read_layouts(headers: DataFrame) -> Layouts:
-    small = fits_broadcast(column_line_candidates(headers))
-    return BroadcastLayouts(headers) if small else JoinedLayouts(headers)
+    spark, candidates = headers.sparkSession, column_line_candidates(headers)
+    if fits_broadcast(candidates):
+        lines = candidates.toArrow().sort_by([("column_line_no", "descending")]).to_pydict()
+        return BroadcastLayouts(spark, dict(zip(lines["file_name"], lines["sample_names"])))
+    # The files of a large cohort mostly have one and the same long layout, which is then sent once.
+    named = column_lines(headers).withColumn("digest", F.sha2("sample_names", 256))
+    files, different = named.select("file_name", "digest"), named.select("digest", "sample_names").distinct()
+    if not (fits_broadcast(files) and fits_broadcast(different)):
+        return JoinedLayouts(headers)
+    layouts = dict(different.collect())
+    return BroadcastLayouts(spark, {name: layouts[digest] for name, digest in files.collect()})
 
 
 def find_columns(samples: pa.Array, layout: str | None) -> np.ndarray:

@@ -137,8 +137,8 @@ def updated_ld(
     The update is applied to the decoded records, as they are far cheaper to move than the calls.
     """
     carry = _with_haplotypes(LOCATION, dprime)
-    calls = calls.on_listed_chromosomes(_with_former_ids(snp_ids, merges, "new_rsid"))
-    updated = update_ids(dosages_for(calls, carry), merges, census=calls.records).drop("old_id")
+    calls = calls.on_listed_chromosomes(with_former_ids(snp_ids, merges, "new_rsid"))
+    updated = update_ids(dosages_for(calls, carry), merges, census=calls.ids).drop("old_id")
     pairs = index_ld(*index_and_partners(updated, snp_ids), carry, min_r2)
     return with_dprime(pairs) if dprime else pairs
 
@@ -148,12 +148,12 @@ def newest_ld(
 ) -> DataFrame:
     """`listed_ld` with records and list both at their newest IDs, so that an old list matches."""
     renewed_list = update_to_newest(snp_ids.select("snp_id"), resolved, spread_by="snp_id")
-    calls = calls.on_listed_chromosomes(_with_former_ids(renewed_list, resolved, "newest_rsid"))
-    renewed = update_to_newest(dosages_for(calls), resolved, census=calls.records).drop("old_id", "status")
+    calls = calls.on_listed_chromosomes(with_former_ids(renewed_list, resolved, "newest_rsid"))
+    renewed = update_to_newest(dosages_for(calls), resolved, census=calls.ids).drop("old_id", "status")
     return index_ld(*index_and_partners(renewed, renewed_list), min_r2=min_r2)
 
 
-def _with_former_ids(snp_ids: DataFrame, merges: DataFrame, new_id: str) -> DataFrame:
+def with_former_ids(snp_ids: DataFrame, merges: DataFrame, new_id: str) -> DataFrame:
     """The listed IDs, and those that an update would turn into one of them."""
     former = merges.withColumnRenamed(new_id, "snp_id").join(snp_ids, "snp_id", "left_semi")
     return snp_ids.select("snp_id").union(former.select("old_rsid"))

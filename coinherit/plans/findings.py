@@ -2,9 +2,10 @@
 
 from collections.abc import Callable
 
-from coinherit.callset import CallSet
+from pyspark.sql import DataFrame, SparkSession
+
+from coinherit.callset import DROPPED_COLUMNS, CallSet
 from coinherit.filesystem import FileSystem
-from coinherit.parallel.scratch import concurrently
 from coinherit.sources.text import write_findings
 from coinherit.sources.vcf import names_files
 
@@ -17,23 +18,40 @@ REQUEST_ERRORS = "_findings/request_errors.tsv"
 REPORT_SUFFIX = ".ld"
 
 
+def _is_folder(output: str) -> bool:
+    return not (names_files(output) or str(output).endswith(REPORT_SUFFIX))
+
+
+def output_folder_of(output: str) -> str:
+    """The folder `output`, or the one in which the file or pattern `output` lies."""
+    return str(output) if _is_folder(output) else str(output).rpartition("/")[0] or "."
+
+
 def findings_path(output: str, kind: str) -> str:
     """The place for findings of `kind`: in the folder `output`, or beside the file and named after it."""
-    if not (names_files(output) or str(output).endswith(REPORT_SUFFIX)):
+    if _is_folder(output):
         return f"{output}/{kind}"
-    folder, _, name = str(output).rpartition("/")
-    name = name.replace("{name}", "all").replace("{stem}", "all")
-    return f"{folder or '.'}/{kind.replace('/', f'/{name}.')}"
+    name = str(output).rpartition("/")[2].replace("{name}", "all").replace("{stem}", "all")
+    return findings_of(output_folder_of(output), name, kind)
 
 
-def listing_dropped[Result](callset: CallSet, output: str, work: Callable[[], Result]) -> Result:
-    """Do `work`, and meanwhile list any input lines that are no records in `DROPPED_LINES`."""
-    if callset.dropped is None:
-        return work()
-    spark, path = callset.records.sparkSession, findings_path(output, DROPPED_LINES)
+def findings_of(folder: str, name: str, kind: str) -> str:
+    """The place in `folder` for the findings of `kind` that go with `name`."""
+    return f"{folder}/{kind.replace('/', f'/{name}.')}"
+
 
-    def list_any() -> None:
-        if FileSystem(spark, path).exists(path) or not callset.dropped.isEmpty():
-            write_findings(callset.dropped, path)
+def list_dropped(spark: SparkSession, dropped: DataFrame | None, path: str) -> None:
+    """Write any `dropped` lines to `path`. Without some, an earlier list there is emptied."""
+    files = FileSystem(spark, path)
+    if dropped is not None and not dropped.isEmpty():
+        write_findings(dropped, path)
+    elif files.exists(path):
+        files.publish(path, "\t".join(DROPPED_COLUMNS) + "\n")
 
-    return concurrently(spark, work, list_any)[0]
+
+def listing_dropped[Result](callset: CallSet, output: str, work: Callable[[], Result]) -> Result:
+    """Do `work`, and then list any input lines that are no records in `DROPPED_LINES`."""
+    result = work()
+    if callset.dropped:
+        list_dropped(callset.records.sparkSession, callset.dropped(), findings_path(output, DROPPED_LINES))
+    return result

@@ -2,34 +2,41 @@
 
 import json
 from collections.abc import Iterable, Sequence
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinherit.callset import CallSet, header_lines, with_column_lines
+from coinherit.callset import CallSet, column_lines, header_lines, with_column_lines
 from coinherit.filesystem import FileSystem, escape_glob
-from coinherit.functions.genome import CHROMOSOMES, parse_chromosome
+from coinherit.functions.genome import CHROMOSOMES
 from coinherit.operators.cohorts import Selector, roster
 from coinherit.operators.genotypes import CohortCalls, subset_samples
-from coinherit.operators.identifiers import mark_listed, update_ids
+from coinherit.operators.identifiers import mark_listed
 from coinherit.operators.ld import MIN_R2, updated_ld
+from coinherit.operators.patches import patch_ids
 from coinherit.parallel.batches import local_frame
 from coinherit.parallel.scratch import concurrently, materialize
-from coinherit.plans.findings import REPORT_SUFFIX, listing_dropped
-from coinherit.plans.inputs import open_variants, require
-from coinherit.plans.ld_reports import chromosome_report, write_pairs
-from coinherit.plans.rewrite import UPDATED_ORDER
+from coinherit.parallel.waves import finish_each
+from coinherit.plans.findings import DROPPED_LINES, REPORT_SUFFIX, findings_of, list_dropped, listing_dropped
+from coinherit.plans.inputs import Choice, Loaded, open_source, open_to_rewrite, require
+from coinherit.plans.ld_reports import CHROMOSOME_REPORT, write_pairs
+from coinherit.sources.chromosome_map import find_holdings
+from coinherit.sources.listing import Paths, list_files, stored_name
 from coinherit.sources.merges import read_merge_table
 from coinherit.sources.outputs import OutputFolder
 from coinherit.sources.panel import read_panel
 from coinherit.sources.reports import read_reports, report_rows
 from coinherit.sources.snp_lists import read_snp_ids
-from coinherit.sources.text import Paths, scan_files, scan_text, stored_name
-from coinherit.sources.vcf import read_vcf, write_vcf
+from coinherit.sources.splits import Splits
+from coinherit.sources.text import scan_files
+from coinherit.sources.vcf import VcfFiles, write_vcf
 
 FILTERED, UPDATED, REPORTS = "filtered", "updated", "ld"
 
+_CHROMOSOME_VCF = "chr%s.vcf"
+_CALL_BYTES = len("0|0\t")
+
 
 def run_genome(
     spark: SparkSession,
@@ -42,12 +49,18 @@ def run_genome(
     superpopulations: str | None = None,
     chromosomes: Iterable[int | str] = CHROMOSOMES,
     min_r2: float = MIN_R2,
+    chromosome_map: str | None = None,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Filter samples, update IDs and compute LD, with one file per stage and chromosome.
 
-    The files are `filtered/chr<N>.vcf`, `updated/chr<N>.vcf` and `ld/chr<N>.ld` in `output`. Each
-    appears only when complete, so a repeated run keeps those that exist and makes the rest. The lines
-    that an attempt drops are listed beside the first file that it filters.
+    The files are `filtered/chr<N>.vcf`, `updated/chr<N>.vcf` and `ld/chr<N>.ld` in `output`. Several
+    chromosomes run at once, and each of their files appears as soon as it is complete. If one fails, the
+    others are finished before its error is raised. A repeated run makes only the files that are missing,
+    and opens only the inputs that hold their chromosomes: which those are is kept in `chromosome_map`, by
+    default in `output`. Input lines that are no records are listed under `filtered/_findings`.
+
+    `in_parts` leaves each VCF a folder of parts where the file system cannot join them.
 
     Returns a row per chromosome, counted from the files: `n_filtered`, `n_updated`, `n_index`,
     `n_pairs` and `r2_sum`.
@@ -55,46 +68,55 @@ def run_genome(
     selector = Selector.parse(populations, superpopulations)
     inputs = {"panel": panel, "merges": merges, "snp_lists": snp_lists, "variants": variants}
     require(**inputs, output=output)
-    scan_text(spark, variants)
-    merges, snp_ids = read_merge_table(spark, merges), read_snp_ids(spark, snp_lists)
-    cohort = selector.select(read_panel(spark, panel))
-    names = roster(cohort)["sample_name"].to_pylist()
-    if not names:
-        raise ValueError(f"the selector {','.join(selector.codes)} selects nobody")
-
-    run = _Run(spark, output, list(dict.fromkeys(map(parse_chromosome, chromosomes))))
+    source, merges, snp_ids, (cohort, names) = concurrently(
+        spark,
+        lambda: open_source(spark, variants),
+        lambda: read_merge_table(spark, inputs["merges"]),
+        lambda: read_snp_ids(spark, snp_lists),
+        lambda: read_cohort(spark, panel, selector),
+    )
+    choice = Choice.of(chromosomes, output, chromosome_map)
+    run = _Run(spark, output, choice.chroms, whole=not in_parts)
     run.claim(inputs | {"level": selector.level, "codes": sorted(selector.codes), "min_r2": min_r2})
-    to_filter, to_update, to_score = map(run.unfinished, (FILTERED, UPDATED, REPORTS))
-
-    def update(filtered: CallSet, chroms: list[str]) -> None:
-        if chroms := [chrom for chrom in chroms if chrom in to_update]:
-            run.write(UPDATED, filtered.with_records(update_ids(filtered.records, merges)), chroms)
+    origins = _Origins(source, replace(choice, chroms=run.unfinished(FILTERED)), f"{output}/{FILTERED}")
+
+    def finish(wave: list[str]) -> None:
+        """Each stage reads the files of the one before, so a restart takes the same path as a first run."""
+        headers = None
+        if to_filter := run.unfinished(FILTERED, wave):
+            filtered = origins.filtered(to_filter, cohort, names)
+            run.write(FILTERED, filtered)
+            headers = filtered.headers if to_filter == wave else None
+        written = VcfFiles(Splits.of(spark, list_files(spark, run.patterns(FILTERED, wave))), True, headers)
+
+        def update() -> None:
+            if chroms := run.unfinished(UPDATED, wave):
+                run.write(UPDATED, patch_ids(written.only(_vcf_names(chroms)).callset(), merges))
+
+        def score() -> None:
+            if chroms := run.unfinished(REPORTS, wave):
+                calls = CohortCalls.bind(written.only(_vcf_names(chroms)).callset(), cohort)
+                labels = local_frame(spark, "chrom string", chrom=chroms)
+                pairs = updated_ld(calls, snp_ids, merges, min_r2)
+                write_pairs(pairs, labels, f"{output}/{REPORTS}", keep_others=True)
+
+        concurrently(spark, update, score)
+
+    pending = {chrom for stage in (FILTERED, UPDATED, REPORTS) for chrom in run.unfinished(stage)}
+    sizes = run.filtered_bytes(sorted(pending.difference(origins.sizes))) | origins.sizes
+    failures = finish_each(spark, sizes, finish)
+    for error in failures.values():
+        error.add_note(f"unfinished chromosomes: {', '.join(failures)}; all others are complete")
+        raise error
+    return run.summary(snp_ids)
 
-    def score(filtered: CallSet, chroms: list[str]) -> None:
-        if chroms := [chrom for chrom in chroms if chrom in to_score]:
-            calls = CohortCalls.bind(filtered, cohort).where(F.col("chrom").isin(chroms))
-            pairs = updated_ld(calls, snp_ids, merges, min_r2)
-            labels = local_frame(spark, "chrom string", chrom=chroms)
-            write_pairs(pairs, labels, f"{output}/{REPORTS}", keep_others=True)
 
-    def all_stages(source: CallSet) -> None:
-        """The cohort's calls are stored once, and all three stages are made from them side by side."""
-        subset, headers = concurrently(
-            spark,
-            lambda: subset_samples(source, cohort).materialized(),
-            lambda: _chromosome_headers(source, to_filter, names),
-        )
-        filtered = subset.with_records(subset.records.withColumn("file_name", _vcf_of_chrom()))
-        steps = (partial(run.write, FILTERED), update, score)
-        concurrently(spark, *(partial(step, filtered.with_headers(headers), to_filter) for step in steps))
-
-    if resumed := [chrom for chrom in dict.fromkeys(to_update + to_score) if chrom not in to_filter]:
-        earlier = read_vcf(spark, run.patterns(FILTERED, resumed), tolerant=True)
-        concurrently(spark, lambda: update(earlier, resumed), lambda: score(earlier, resumed))
-    if to_filter:
-        source = open_variants(spark, variants, chroms=to_filter)
-        listing_dropped(source, f"{output}/{FILTERED}/{_vcf_name(to_filter[0])}", lambda: all_stages(source))
-    return run.summary(snp_ids)
+def read_cohort(spark: SparkSession, panel: str, selector: Selector) -> tuple[DataFrame, list[str]]:
+    """The selected rows of the panel file, and their names in order. Selecting nobody is an error."""
+    cohort = selector.select(read_panel(spark, panel))
+    if not (names := roster(cohort)["sample_name"].to_pylist()):
+        raise ValueError(f"the selector {','.join(selector.codes)} selects nobody")
+    return cohort, names
 
 
 def cohort_report(
@@ -122,48 +144,94 @@ def cohort_report(
     require(filtered=filtered, updated=updated, report=report)
     merges, snp_ids = read_merge_table(spark, merges), read_snp_ids(spark, snp_lists)
     cohort = selector.select(read_panel(spark, panel))
-    subset = subset_samples(open_variants(spark, variants, strict=True), cohort).materialized()
-
-    def write_vcfs() -> None:
-        write_vcf(subset, filtered)
-        write_vcf(subset.with_records(update_ids(subset.records, merges)), updated, UPDATED_ORDER)
+    subset = subset_samples(open_to_rewrite(spark, variants, strict=True).sectioned(), cohort)
+    files = [
+        replace(list_files(spark, escape_glob(place))[0], name=name)
+        for name, place in write_vcf(subset, filtered).items()
+    ]
+    written = VcfFiles(Splits.of(spark, files), True, materialize(subset.headers)).callset()
 
     def write_report() -> None:
-        pairs = updated_ld(CohortCalls.bind(subset, cohort), snp_ids, merges, min_r2, dprime)
-        write_pairs(pairs, subset.records, path)
+        pairs = updated_ld(CohortCalls.bind(written, cohort), snp_ids, merges, min_r2, dprime)
+        write_pairs(pairs, written.records, path)
+
+    def write_updated() -> None:
+        write_vcf(patch_ids(written, merges), updated)
 
-    concurrently(spark, write_vcfs, lambda: listing_dropped(subset, path, write_report))
+    concurrently(spark, write_report, lambda: listing_dropped(subset, path, write_updated))
     return read_reports(spark, escape_glob(path), dprime)
 
 
-def _vcf_name(chrom: str) -> str:
-    return f"chr{chrom}.vcf"
+def _vcf_names(chroms: Iterable[str]) -> list[str]:
+    return [_CHROMOSOME_VCF % chrom for chrom in chroms]
 
 
 def _vcf_of_chrom() -> Column:
     return F.concat(F.lit("chr"), "chrom", F.lit(".vcf"))
 
 
-def _chromosome_headers(source: CallSet, chroms: Sequence[str], names: list[str]) -> DataFrame:
-    """The header of each chromosome's VCF: the meta lines of all its inputs, and the samples `names`."""
-    line_no = F.row_number().over(Window.partitionBy("chrom").orderBy("first_seen"))
-    meta = (
-        header_lines(source.headers)
-        .where("is_meta")
-        .join(source.records.select("file_name", "chrom").distinct(), "file_name")
-        .groupBy("chrom", "line_text")
-        .agg(F.expr("min(struct(file_name, line_no)) AS first_seen"))
-        .select(_vcf_of_chrom().alias("file_name"), line_no.alias("line_no"), "line_text")
-    )
-    files = local_frame(meta.sparkSession, "file_name string", file_name=[*map(_vcf_name, chroms)])
-    return materialize(with_column_lines(meta, files, names))
+class _Origins:
+    """Which inputs hold each chosen chromosome, and about how many bytes of it (`sizes`)."""
+
+    def __init__(self, source: VcfFiles | Loaded, choice: Choice, findings: str):
+        self._source, self._holdings = source, []
+        if choice.chroms and isinstance(source, Loaded):
+            self._holdings = self._count(source.on(choice.chroms).callset, findings)
+        elif choice.chroms:
+
+            def list_faults(wave: VcfFiles) -> None:
+                path = findings_of(findings, stored_name(wave.files[0].name), DROPPED_LINES)
+                list_dropped(wave.spark, wave.dropped(), path)
+
+            found = find_holdings(source, choice.map_path, choice.chroms, list_faults)
+            self._holdings = [(held.file_name, held.chrom, held.n_bytes) for held in found]
+        self.sizes = dict.fromkeys(choice.chroms, 0)
+        for _, chrom, n_bytes in self._holdings:
+            self.sizes[chrom] += n_bytes
+
+    @staticmethod
+    def _count(callset: CallSet, findings: str) -> list[tuple[str, str, int]]:
+        counts = callset.records.groupBy("file_name", "chrom").count()
+        sized = counts.join(column_lines(callset.headers), "file_name", "left").selectExpr(
+            "file_name", "chrom", f"count * coalesce(n_fields, 1) * {_CALL_BYTES}"
+        )
+        return listing_dropped(callset, findings, sized.collect)
+
+    def filtered(self, chroms: list[str], cohort: DataFrame, names: list[str]) -> CallSet:
+        """One file for each of `chroms`, with the meta lines of all its inputs and the cohort's calls."""
+        spark, held = cohort.sparkSession, [row for row in self._holdings if row[1] in chroms]
+        columns = {"file_name": [row[0] for row in held], "chrom": [row[1] for row in held]}
+        if isinstance(self._source, Loaded):
+            callset = self._source.on(chroms).to_write("chrom")
+        else:
+            callset = self._source.only(columns["file_name"]).callset(chroms)
+
+        def pool_headers() -> DataFrame:
+            line_no = F.row_number().over(Window.partitionBy("chrom").orderBy("first_seen"))
+            meta = (
+                header_lines(callset.headers)
+                .where("is_meta")
+                .join(local_frame(spark, "file_name string, chrom string", **columns), "file_name")
+                .repartition("chrom")
+                .groupBy("chrom", "line_text")
+                .agg(F.expr("min(struct(file_name, line_no)) AS first_seen"))
+                .select(_vcf_of_chrom().alias("file_name"), line_no.alias("line_no"), "line_text")
+            )
+            files = local_frame(spark, "file_name string", file_name=_vcf_names(chroms)).coalesce(1)
+            return materialize(with_column_lines(meta, files, names))
+
+        subset, headers = concurrently(
+            spark, lambda: subset_samples(callset.sectioned(), cohort), pool_headers
+        )
+        pooled = subset.records.withColumn("file_name", _vcf_of_chrom())
+        return subset.with_records(pooled, in_place=True).with_headers(headers)
 
 
 class _Run:
     """The output folder of a run."""
 
-    def __init__(self, spark: SparkSession, folder: str, chroms: list[str]):
-        self._spark, self._folder, self._chroms = spark, folder, chroms
+    def __init__(self, spark: SparkSession, folder: str, chroms: list[str], whole: bool):
+        self._spark, self._folder, self._chroms, self._whole = spark, folder, chroms, whole
         self._files = FileSystem(spark, folder)
 
     def claim(self, settings: dict) -> None:
@@ -173,26 +241,27 @@ class _Run:
             self._files.publish(path, text)
         elif self._files.read(path) != text:
             raise ValueError(f"{self._folder} holds a run with other settings; see {path}")
+        for stage in (FILTERED, UPDATED, REPORTS):
+            OutputFolder(self._files, f"{self._folder}/{stage}").settle()
 
     def _paths(self, stage: str, chroms: Sequence[str]) -> list[str]:
-        name = chromosome_report if stage == REPORTS else _vcf_name
+        pattern = CHROMOSOME_REPORT if stage == REPORTS else _CHROMOSOME_VCF
         folder = OutputFolder(self._files, f"{self._folder}/{stage}")
-        return [folder.locate(stored_name(name(chrom))) for chrom in chroms]
+        return [folder.locate(stored_name(pattern % chrom)) for chrom in chroms]
 
     def patterns(self, stage: str, chroms: Sequence[str]) -> list[str]:
         return [*map(escape_glob, self._paths(stage, chroms))]
 
-    def unfinished(self, stage: str) -> list[str]:
-        OutputFolder(self._files, f"{self._folder}/{stage}").settle()
-        paths = zip(self._chroms, self._paths(stage, self._chroms))
+    def unfinished(self, stage: str, chroms: Sequence[str] | None = None) -> list[str]:
+        chroms = self._chroms if chroms is None else chroms
+        paths = zip(chroms, self._paths(stage, chroms))
         return [chrom for chrom, path in paths if not self._files.exists(path)]
 
-    def write(self, stage: str, callset: CallSet, chroms: list[str]) -> None:
-        if chroms:
-            wanted = F.col("file_name").isin(*map(_vcf_name, chroms))
-            chosen = callset.with_records(callset.records.where(wanted))
-            chosen = chosen.with_headers(callset.headers.where(wanted))
-            write_vcf(chosen, f"{self._folder}/{stage}", UPDATED_ORDER, keep_others=True)
+    def filtered_bytes(self, chroms: Sequence[str]) -> dict[str, int]:
+        return dict(zip(chroms, map(self._files.size, self._paths(FILTERED, chroms))))
+
+    def write(self, stage: str, callset: CallSet) -> None:
+        write_vcf(callset, f"{self._folder}/{stage}", keep_others=True, whole=self._whole)
 
     def summary(self, snp_ids: DataFrame) -> DataFrame:
         def records(stage: str) -> DataFrame:

@@ -1,34 +1,37 @@
 """Checking VCF files, and loading them into a Parquet store once each."""
 
-from urllib.parse import unquote
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinherit.callset import DROPPED_COLUMNS, RECORD_SCHEMA, CallSet, column_lines, header_lines
-from coinherit.filesystem import FileSystem, escape_glob
-from coinherit.operators.deliveries import validate_lines
+from coinherit.filesystem import FileSystem
+from coinherit.functions.genome import CHROMOSOMES, parse_chromosome
+from coinherit.functions.text import strip
+from coinherit.operators.deliveries import leading_header, validate_lines
+from coinherit.parallel import waves
 from coinherit.parallel.batches import local_frame
 from coinherit.parallel.joins import first_per_key
 from coinherit.parallel.scratch import concurrently, materialize
+from coinherit.sources.chromosome_map import HOLDINGS, Holding, find_holdings
+from coinherit.sources.headers import can_stop_early, opening_comments
+from coinherit.sources.listing import Paths, TextFile
+from coinherit.sources.splits import Splits
 from coinherit.sources.store import VERSIONS, Store, Table
-from coinherit.sources.text import Paths, list_files, read_lines, scan_files, write_findings
-from coinherit.sources.vcf import (
-    LINE_BITS,
-    check_lines,
-    comment_lines,
-    rejected_lines,
-    sound_records,
-    split_text,
-)
+from coinherit.sources.text import read_lines, write_findings, write_tsv
+from coinherit.sources.vcf import VcfFiles, list_vcf
 
+FILES_PER_WAVE = 10_000
+
+# A file's `file_no` is its first section, and the store's next file starts at the greatest `next_no`.
 TABLES = {
-    "records": Table(f"record_id bigint, line_no bigint, pos_text string, {RECORD_SCHEMA}", "chrom"),
+    "records": Table(f"record_id bigint, pos_text string, {RECORD_SCHEMA}", "chrom"),
     "headers": Table("file_name string, line_no bigint, line_text string"),
     "samples": Table("file_name string, sample_idx int, sample_name string"),
     "quarantine": Table("file_name string, file_no bigint, line_no bigint, reason string, line_text string"),
     "files": Table(
-        "file_name string, file_no bigint, loaded boolean,"
+        "file_name string, file_no bigint, next_no bigint, loaded boolean,"
         " n_samples bigint, n_records bigint, n_bad bigint"
     ),
 }
@@ -45,10 +48,46 @@ def is_ingested(spark: SparkSession, folder: str) -> bool:
 def read_ingested(spark: SparkSession, folder: str) -> CallSet:
     """Everything that `ingest_vcf` has loaded into the store at `folder`."""
     store = open_store(spark, folder)
-    # A file that was rejected and then delivered again has left its first lines in quarantine too.
-    readings = store.read("files").groupBy("file_name").agg(F.max("file_no").alias("file_no"))
-    dropped = store.read("quarantine").join(readings, ["file_name", "file_no"], "left_semi")
-    return CallSet(store.read("records"), store.read("headers"), dropped.select(*DROPPED_COLUMNS), dense=True)
+
+    def dropped() -> DataFrame:
+        # A file that was rejected and then delivered again has left its first lines in quarantine too.
+        readings = store.read("files").groupBy("file_name").agg(F.max("file_no").alias("file_no"))
+        lines = store.read("quarantine").join(readings, ["file_name", "file_no"], "left_semi")
+        return lines.select(*DROPPED_COLUMNS)
+
+    return CallSet(store.read("records"), store.read("headers"), dropped)
+
+
+def read_headers(spark: SparkSession, paths: Paths, output: str | None = None) -> DataFrame:
+    """List the `#` lines that open each VCF file, without reading the records after them.
+
+    The rows are `file_name`, `header_no` from 1 and the stripped `line_text`. They are also written to
+    the tab-separated file `output`, if that is given.
+    """
+    files = list_vcf(spark, paths)
+    opened = can_stop_early(files)
+    named = "file_name", F.col("line_no").alias("header_no"), strip("line_text").alias("line_text")
+    headers = opening_comments(spark, opened).select(*named)
+    if len(opened) < len(files):
+        others = Splits.of(spark, sorted(set(files).difference(opened), key=lambda file: file.name))
+        headers = headers.union(leading_header(others.scan().withColumnRenamed("line_id", "line_no")))
+    if output:
+        write_tsv(headers := materialize(headers), output)
+    return headers
+
+
+def map_chromosomes(
+    spark: SparkSession, paths: Paths, chromosome_map: str, chromosomes: Iterable[int | str] = CHROMOSOMES
+) -> DataFrame:
+    """Show which VCF file holds which chromosomes, and keep that for the jobs that choose some.
+
+    Only the files that are new or have changed since `chromosome_map` was saved are read. Returns a row
+    per file and chromosome with `n_records`, `first_pos` and `last_pos`.
+    """
+    source = VcfFiles.open(spark, paths, tolerant=True)
+    found = find_holdings(source, chromosome_map, [*map(parse_chromosome, chromosomes)])
+    columns = {name: [getattr(held, name) for held in found] for name in Holding._fields}
+    return local_frame(spark, HOLDINGS, **columns).drop("n_bytes")
 
 
 def validate_vcf(spark: SparkSession, paths: Paths | DataFrame, output: str) -> DataFrame:
@@ -67,29 +106,31 @@ def validate_vcf(spark: SparkSession, paths: Paths | DataFrame, output: str) ->
     return written[0].union(written[1])
 
 
-def ingest_vcf(spark: SparkSession, paths: Paths, folder: str) -> DataFrame:
+def ingest_vcf(spark: SparkSession, paths: Paths, folder: str, wave_bytes: int | None = None) -> DataFrame:
     """Load the plain or gzipped VCF files at `paths` that the store at `folder` does not have yet.
 
-    Records, headers, sample names, quarantined lines and the list of files are published in one
-    change, so a run that stops has loaded nothing and can be repeated. A file without a column line
-    is rejected, and is looked at again whenever it is offered.
+    The files load in waves of at most `wave_bytes`, by default a few splits for each core. A wave's
+    records, headers, sample names, quarantined lines and list of files are published in one change.
+    So a run that stops keeps its finished waves, and the next skips their files. A file without a column
+    line is rejected, and is looked at again whenever it is offered.
 
     Returns a row per offered file: its `status` (`loaded`, `skipped` or `rejected`) and its numbers
     of samples, stored records and bad lines.
     """
-    store, offered = open_store(spark, folder), list_files(spark, paths)
+    store, offered = open_store(spark, folder), {file.name: file for file in list_vcf(spark, paths)}
     names = local_frame(spark, "file_name string", file_name=list(offered))
-    was_loaded, next_no = {}, 0
+    was_loaded, first_no = {}, 0
     if store.version:
         known = store.read("files")
         seen = known.join(names, "file_name", "left_semi").groupBy("file_name").agg(F.max("loaded"))
-        was_loaded, next_no = concurrently(
-            spark, lambda: dict(seen.collect()), lambda: known.agg(F.max("file_no")).first()[0] + 1
+        was_loaded, first_no = concurrently(
+            spark, lambda: dict(seen.collect()), lambda: known.agg(F.max("next_no")).first()[0]
         )
-    pending = {name: uris for name, uris in offered.items() if not was_loaded.get(name)}
-    if pending:
-        _load(spark, store, pending, rejected_before=set(was_loaded), first_no=next_no)
-    status = f"CASE WHEN NOT loaded THEN 'rejected' WHEN file_no < {next_no} THEN 'skipped' ELSE 'loaded' END"
+    pending = {name: file.size for name, file in offered.items() if not was_loaded.get(name)}
+    next_no = first_no
+    for wave in waves.cut_waves(pending, wave_bytes or waves.wave_bytes(spark), FILES_PER_WAVE):
+        next_no = _load(spark, store, [offered[name] for name in wave], set(was_loaded), next_no)
+    status = f"if(loaded, if(file_no < {first_no}, 'skipped', 'loaded'), 'rejected')"
     files = store.read("files").join(names, "file_name", "left_semi")
     return first_per_key(files, ["file_name"], F.desc("file_no")).selectExpr(
         "file_name", f"{status} AS status", "n_samples", "n_records", "n_bad"
@@ -97,38 +138,40 @@ def ingest_vcf(spark: SparkSession, paths: Paths, folder: str) -> DataFrame:
 
 
 def _load(
-    spark: SparkSession, store: Store, files: dict[str, list[str]], rejected_before: set, first_no: int
-) -> None:
-    paths = [escape_glob(unquote(uri)) for uris in files.values() for uri in uris]
-    lines = split_text(scan_files(spark, paths), first_no)
-    comments = comment_lines(lines)
-    columns = materialize(column_lines(comments))
-    unchanged = rejected_before.intersection(files)
-    if unchanged:
-        unchanged -= {name for (name,) in columns.select("file_name").collect()}
-    numbers = {name: no for no, name in enumerate(files, first_no) if name not in unchanged}
-    if not numbers:
-        return
-    checked = check_lines(lines.where(~F.col("file_name").isin(unchanged)), columns)
+    spark: SparkSession, store: Store, files: list[TextFile], rejected_before: set, first_no: int
+) -> int:
+    """Publish one wave, whose records go straight from their splits to the store; return the next number."""
+    source = VcfFiles(Splits.of(spark, files, first_no))
+    unchanged = rejected_before.intersection(source.headless())
+    source = source.only([file.name for file in files if file.name not in unchanged])
+    if not source.files:
+        return first_no
+    numbers, next_no = source.splits.first_sections(), source.splits.sections.stop
+    by_column = {"file_name": [*numbers], "file_no": [*numbers.values()]}
+    listing = local_frame(spark, "file_name string, file_no bigint", **by_column)
+    callset, columns = source.callset(watch=True), column_lines(source.headers)
     samples = r"posexplode(split(sample_names, '\t')) AS (sample_idx, sample_name)"
-    counts = checked.groupBy("file_name").agg(
-        F.expr("count_if(reason IS NULL) AS n_records"), F.expr("count(reason) AS n_bad")
-    )
-    listing = {"file_name": [*numbers], "file_no": [*numbers.values()]}
-    summary = (
-        local_frame(spark, "file_name string, file_no bigint", **listing)
-        .join(columns, "file_name", "left")
-        .join(counts, "file_name", "left")
-        .fillna(0, ["n_records", "n_bad"])
-        .selectExpr("*", "n_fields IS NOT NULL AS loaded", "greatest(n_fields - 9, 0L) AS n_samples")
-    )
-    bad = rejected_lines(checked).withColumn("file_no", F.shiftright("record_id", LINE_BITS))
+
+    def store_lines() -> None:
+        stored = store.append("records", callset.records, rebalance=False)
+        lines = stored.selectExpr("file_name", "false AS is_bad")
+        if (dropped := callset.dropped()) is not None:
+            bad = store.append("quarantine", dropped.join(F.broadcast(listing), "file_name"))
+            lines = lines.union(bad.selectExpr("file_name", "true"))
+        counts = F.expr("count_if(NOT is_bad) AS n_records"), F.expr("count_if(is_bad) AS n_bad")
+        summary = (
+            listing.join(columns, "file_name", "left")
+            .join(lines.groupBy("file_name").agg(*counts), "file_name", "left")
+            .fillna(0, ["n_records", "n_bad"])
+            .selectExpr("*", "n_fields IS NOT NULL AS loaded", "greatest(n_fields - 9, 0L) AS n_samples")
+        )
+        store.append("files", summary.withColumn("next_no", F.lit(next_no).cast("bigint")))
+
     with store.change():
         concurrently(
             spark,
-            lambda: store.append("records", sound_records(checked)),
-            lambda: store.append("quarantine", bad),
-            lambda: store.append("headers", header_lines(comments)),
+            store_lines,
+            lambda: store.append("headers", header_lines(source.headers)),
             lambda: store.append("samples", columns.selectExpr("file_name", samples)),
-            lambda: store.append("files", summary),
         )
+    return next_no

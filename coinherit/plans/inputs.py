@@ -1,19 +1,26 @@
 """Opening a job's inputs, each of which may be given as paths or as data already loaded."""
 
 import os
-from collections.abc import Collection
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinherit.callset import CallSet
+from coinherit.callset import CallSet, with_column_lines
 from coinherit.filesystem import FileSystem
+from coinherit.functions.genome import parse_chromosome
 from coinherit.operators.cohorts import select_chromosomes
+from coinherit.parallel.sections import sections_as_stored
+from coinherit.parallel.sessions import moved_to, split_bytes, with_fixed_splits
+from coinherit.plans.findings import output_folder_of
 from coinherit.plans.ingest import is_ingested, read_ingested
+from coinherit.sources.chromosome_map import MAP_NAME, find_holdings
+from coinherit.sources.listing import Paths
 from coinherit.sources.merges import read_merge_table
 from coinherit.sources.panel import read_panel
 from coinherit.sources.snp_lists import read_snp_ids
-from coinherit.sources.text import Paths
-from coinherit.sources.vcf import read_vcf
+from coinherit.sources.splits import COMPRESSION
+from coinherit.sources.vcf import VcfFiles
 from coinherit.study import Study
 
 Variants = Paths | CallSet
@@ -27,21 +34,107 @@ def require(**arguments) -> None:
         raise ValueError(f"missing argument: {', '.join(missing)}")
 
 
-def open_variants(
-    spark: SparkSession, source: Variants, strict: bool = False, chroms: Collection[str] | None = None
-) -> CallSet:
-    """Open VCF files, a store made by `ingest_vcf` or a study folder, or just the given `chroms` of it.
+@dataclass(frozen=True)
+class Choice:
+    """The `chroms` to which a job is restricted, and where the map of its text files is kept."""
+
+    chroms: list[str]
+    map_path: str
+
+    @classmethod
+    def of(cls, chromosomes: Iterable[int | str] | None, output: str, path: str | None) -> "Choice | None":
+        """Read chromosomes of which X and Y may be 23 and 24. By default the map lies with the `output`."""
+        if chromosomes is None:
+            return None
+        chroms = list(dict.fromkeys(map(parse_chromosome, chromosomes)))
+        return cls(chroms, path or f"{output_folder_of(output)}/{MAP_NAME}")
+
+
+@dataclass(frozen=True)
+class Loaded:
+    """Variants that are no text files. They have `fixed_splits` if they come straight from a table."""
+
+    callset: CallSet
+    fixed_splits: bool = False
+
+    def on(self, chroms: list[str]) -> "Loaded":
+        records = select_chromosomes(self.callset.records, chroms)
+        return replace(self, callset=self.callset.with_records(records, in_place=True))
+
+    def to_write(self, file_key: str = "file_name") -> CallSet:
+        """The call set, with the table's splits as sections if that keeps each `file_key` in order."""
+        found = self.fixed_splits and sections_as_stored(self.callset.records, file_key)
+        return replace(self.callset, records=found[0], sections=found[1]) if found else self.callset
+
+
+def open_source(spark: SparkSession, source: Variants, strict: bool = False) -> VcfFiles | Loaded:
+    """Open VCF files, a store made by `ingest_vcf` or a study folder, without reading any record.
 
     With `strict`, a line of text is only a record if it has exactly the fields of its column line.
     """
+    if isinstance(source, CallSet):
+        return Loaded(source)
     if isinstance(source, str | os.PathLike):
-        if is_ingested(spark, source):
-            source = read_ingested(spark, source)
-        elif FileSystem(spark, source).exists(f"{source}/variants.parquet"):
-            source = Study(spark, source).callset
-    if not isinstance(source, CallSet):
-        return read_vcf(spark, source, not strict, chroms)
-    return source if chroms is None else source.with_records(select_chromosomes(source.records, chroms))
+        files, ingested = FileSystem(spark, source), is_ingested(spark, source)
+        table = f"{source}/{'records' if ingested else 'variants.parquet'}"
+        if files.exists(table):
+            size = split_bytes(spark, files.size(table) * COMPRESSION) // COMPRESSION + 1
+            reader = with_fixed_splits(spark, size)
+            stored = read_ingested(reader, source) if ingested else Study(reader, source).callset
+            records, headers = (moved_to(frame, spark) for frame in (stored.records, stored.headers))
+            return Loaded(replace(stored, records=records, headers=headers), fixed_splits=True)
+    return VcfFiles.open(spark, source, tolerant=not strict)
+
+
+def _open_chosen(
+    spark: SparkSession, source: Variants, strict: bool, choice: Choice | None
+) -> VcfFiles | Loaded:
+    opened = open_source(spark, source, strict)
+    if choice is None:
+        return opened
+    if isinstance(opened, Loaded):
+        return opened.on(choice.chroms)
+    return opened.only({held.file_name for held in find_holdings(opened, choice.map_path, choice.chroms)})
+
+
+def open_variants(spark: SparkSession, source: Variants, strict: bool = False) -> CallSet:
+    """`open_source` for a job whose first pass takes every record."""
+    opened = open_source(spark, source, strict)
+    return opened.callset if isinstance(opened, Loaded) else opened.callset(watch=True)
+
+
+def open_to_rewrite(
+    spark: SparkSession, source: Variants, strict: bool = False, choice: Choice | None = None
+) -> CallSet:
+    """`open_variants`, ready to be written in order. A file with records but no column line gets one."""
+    opened, chroms = _open_chosen(spark, source, strict, choice), choice and choice.chroms
+    if isinstance(opened, Loaded):
+        callset, unsure = opened.to_write(), opened.callset.records
+    else:
+        callset = opened.callset(chroms, watch=True)
+        if strict or not opened.headless():
+            return callset
+        unsure = opened.only(opened.headless()).callset(chroms).records
+    return callset.with_headers(with_column_lines(callset.headers, unsure))
+
+
+def open_to_score(
+    spark: SparkSession, source: Variants, snp_ids: DataFrame | None = None, choice: Choice | None = None
+) -> CallSet:
+    """`open_source` for a job that looks at the IDs first. Text is read once for those, without its calls.
+
+    With `snp_ids`, the calls come only from the files that hold a chromosome on which one of them lies.
+    """
+    opened, chroms = _open_chosen(spark, source, False, choice), choice and choice.chroms
+    if isinstance(opened, Loaded):
+        return opened.callset
+    needed, census = opened, opened.census()
+    census = census if choice is None else select_chromosomes(census, chroms)
+    if snp_ids is not None:
+        listed = census.join(snp_ids.select("snp_id"), "snp_id", "left_semi").select("chrom").distinct()
+        holders = census.select("file_name", "chrom").distinct().join(listed, "chrom", "left_semi")
+        needed = opened.only(holders.select("file_name").distinct().toArrow()["file_name"].to_pylist())
+    return replace(needed.callset(chroms), headers=opened.headers, dropped=opened.dropped, census=census)
 
 
 def open_panel(spark: SparkSession, source: Rows) -> DataFrame:

@@ -1,30 +1,31 @@
 """Jobs that compute LD for a SNP list and write it as reports."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinherit.callset import CallSet
 from coinherit.operators.cohorts import Selector, request_errors, samples_in_files
 from coinherit.operators.genotypes import CohortCalls
-from coinherit.operators.ld import MIN_R2, listed_ld, updated_ld
+from coinherit.operators.ld import MIN_R2, listed_ld, updated_ld, with_former_ids
 from coinherit.operators.populations import ld_per_cohort, ld_per_request
 from coinherit.parallel.scratch import concurrently, materialize
 from coinherit.plans.findings import REPORT_SUFFIX, REQUEST_ERRORS, listing_dropped
 from coinherit.plans.inputs import (
+    Choice,
     Rows,
     Variants,
     open_merges,
     open_panel,
     open_snp_ids,
-    open_variants,
+    open_to_score,
     require,
 )
 from coinherit.sources.reports import report_columns, write_report, write_reports
 from coinherit.sources.text import write_findings
 
-
-def chromosome_report(chrom: str) -> str:
-    return f"chr{chrom}.ld"
+CHROMOSOME_REPORT = "chr%s.ld"
 
 
 def _write_by(pairs: DataFrame, keys: DataFrame, pattern: str, output: str, **options) -> DataFrame:
@@ -36,8 +37,10 @@ def _write_by(pairs: DataFrame, keys: DataFrame, pattern: str, output: str, **op
     return pairs
 
 
-def write_pairs(pairs: DataFrame, chroms: DataFrame, output: str, **options) -> DataFrame:
-    """Write `chr<N>.ld` for each `chrom` of `chroms`, or one report if `output` ends in .ld.
+def write_pairs(
+    pairs: DataFrame, chroms: DataFrame, output: str, pattern: str = CHROMOSOME_REPORT, **options
+) -> DataFrame:
+    """Write a report named by `pattern` for each `chrom` of `chroms`, or one if `output` ends in .ld.
 
     Returns the reports' rows. `options` are those of `write_reports`.
     """
@@ -45,7 +48,7 @@ def write_pairs(pairs: DataFrame, chroms: DataFrame, output: str, **options) ->
     if str(output).endswith(REPORT_SUFFIX):
         write_report(rows := materialize(rows), output)
         return rows
-    return _write_by(rows, chroms.selectExpr("chrom AS chr_a"), chromosome_report("%s"), output, **options)
+    return _write_by(rows, chroms.selectExpr("chrom AS chr_a"), pattern, output, **options)
 
 
 def bind_selected(callset: CallSet, panel: DataFrame, selector: Selector) -> CohortCalls:
@@ -64,22 +67,25 @@ def calculate_ld(
     min_r2: float = MIN_R2,
     across_chromosomes: bool = False,
     dprime: bool = False,
+    chromosomes: Iterable[int | str] | None = None,
+    chromosome_map: str | None = None,
 ) -> DataFrame:
     """Report the records in LD with each listed SNP, over the samples of `panel` or else all.
 
     An `output` that ends in .ld is the report. Any other is a folder, which gets one report per
     chromosome of the input, or the one report `genome.ld` with `across_chromosomes`. `dprime` adds
-    D-prime to r2. Returns the reports' rows.
+    D-prime to r2. `chromosomes` and `chromosome_map` are as for `filter_samples`. Returns the reports' rows.
     """
     require(snp_lists=snp_lists, variants=variants, output=output)
-    snp_ids, callset = open_snp_ids(spark, snp_lists), open_variants(spark, variants)
+    snp_ids, choice = open_snp_ids(spark, snp_lists), Choice.of(chromosomes, output, chromosome_map)
+    callset = open_to_score(spark, variants, None if across_chromosomes else snp_ids, choice)
     cohort = samples_in_files(callset) if panel is None else open_panel(spark, panel)
     calls = CohortCalls.bind(callset, cohort)
 
     def report() -> DataFrame:
         pairs = listed_ld(calls, snp_ids, min_r2=min_r2, across_chromosomes=across_chromosomes, dprime=dprime)
         if not across_chromosomes or str(output).endswith(REPORT_SUFFIX):
-            return write_pairs(pairs, callset.records, output)
+            return write_pairs(pairs, callset.ids, output)
         rows = pairs.select(*report_columns(dprime), F.lit("genome").alias("name")).fillna(".", ["snp_b"])
         return _write_by(rows, spark.sql("SELECT 'genome' AS name"), "%s.ld", output).drop("name")
 
@@ -97,22 +103,26 @@ def population_ld(
     merges: Rows | None = None,
     min_r2: float = MIN_R2,
     dprime: bool = False,
+    chromosomes: Iterable[int | str] | None = None,
+    chromosome_map: str | None = None,
 ) -> DataFrame:
     """Keep a cohort, update IDs if `merges` is given, and report LD per chromosome, in one plan.
 
-    No intermediate VCF is written. `output` and `dprime` are as for `calculate_ld`. Returns the
-    reports' rows.
+    No intermediate VCF is written. `output` and the last three options are as for `calculate_ld`.
+    Returns the reports' rows.
     """
     selector = Selector.parse(populations, superpopulations)
     require(panel=panel, snp_lists=snp_lists, variants=variants, output=output)
     panel, snp_ids = open_panel(spark, panel), open_snp_ids(spark, snp_lists)
-    merges, callset = None if merges is None else open_merges(spark, merges), open_variants(spark, variants)
+    merges = None if merges is None else open_merges(spark, merges)
+    sought = snp_ids if merges is None else with_former_ids(snp_ids, merges, "new_rsid")
+    callset = open_to_score(spark, variants, sought, Choice.of(chromosomes, output, chromosome_map))
     calls = bind_selected(callset, panel, selector)
     if merges is None:
         pairs = listed_ld(calls, snp_ids, min_r2=min_r2, dprime=dprime)
     else:
         pairs = updated_ld(calls, snp_ids, merges, min_r2, dprime)
-    return listing_dropped(callset, output, lambda: write_pairs(pairs, calls.records, output))
+    return listing_dropped(callset, output, lambda: write_pairs(pairs, callset.ids, output))
 
 
 def ld_by_label(
@@ -127,7 +137,7 @@ def ld_by_label(
     """Write `<label>.ld` for every super-population, or population, and return all their pairs."""
     require(panel=panel, snp_lists=snp_lists, variants=variants, output=output)
     labelled, snp_ids = open_panel(spark, panel).dropna(subset=[level]), open_snp_ids(spark, snp_lists)
-    callset = open_variants(spark, variants)
+    callset = open_to_score(spark, variants, snp_ids)
     calls = CohortCalls.bind(callset, labelled)
     pairs = ld_per_cohort(calls, calls.groups(level), snp_ids, min_r2).withColumnRenamed("cohort", level)
     return listing_dropped(callset, output, lambda: _write_by(pairs, labelled.select(level), "%s.ld", output))
@@ -148,7 +158,7 @@ def answer_requests(
     """
     require(panel=panel, snp_lists=snp_lists, variants=variants, output=output)
     panel, snp_ids = open_panel(spark, panel), open_snp_ids(spark, snp_lists)
-    callset = open_variants(spark, variants)
+    callset = open_to_score(spark, variants, snp_ids)
     calls = CohortCalls.bind(callset, panel)
     errors, pairs = concurrently(
         spark,

@@ -1,16 +1,29 @@
 """Jobs that rewrite VCF files, merge tables and LD reports."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinherit.callset import DROPPED_COLUMNS, CallSet, column_lines, with_call_text, with_column_lines
+from coinherit.callset import DROPPED_COLUMNS, CallSet, column_lines, with_call_text
 from coinherit.operators.cohorts import Selector, name_by_position
 from coinherit.operators.genotypes import subset_samples
-from coinherit.operators.identifiers import merge_table, update_ids, update_report_ids
+from coinherit.operators.identifiers import merge_table, update_report_ids
+from coinherit.operators.patches import patch_ids
 from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import concurrently, materialize
 from coinherit.plans.findings import MALFORMED_LINES, REFUSED_FILES, findings_path, listing_dropped
-from coinherit.plans.inputs import Rows, Variants, open_merges, open_panel, open_variants, require
+from coinherit.plans.inputs import (
+    Choice,
+    Rows,
+    Variants,
+    open_merges,
+    open_panel,
+    open_to_rewrite,
+    open_variants,
+    require,
+)
+from coinherit.sources.listing import Paths
 from coinherit.sources.merges import read_merge_archive, read_merge_table, write_merge_table
 from coinherit.sources.reports import (
     malformed_lines,
@@ -18,11 +31,9 @@ from coinherit.sources.reports import (
     read_report_lines,
     write_reports,
 )
-from coinherit.sources.text import Paths, write_findings
-from coinherit.sources.vcf import measure_ids, record_line, write_vcf
-
-# Where a merge table gives a record several new IDs, its copies are written in the order of those.
-UPDATED_ORDER = ("record_id", "snp_id")
+from coinherit.sources.text import write_findings
+from coinherit.sources.vcf import write_vcf
+from coinherit.sources.vcf_lines import record_line
 
 _POSITION_ORDER = (
     "chrom",
@@ -51,6 +62,8 @@ def filter_samples(
     superpopulations: str | None = None,
     by_position: bool = False,
     strict: bool = False,
+    chromosomes: Iterable[int | str] | None = None,
+    chromosome_map: str | None = None,
 ) -> CallSet:
     """Write each input VCF with only the selected samples' calls.
 
@@ -58,43 +71,59 @@ def filter_samples(
     has no call, unless `strict` drops every line that does not fit its column line. Dropped lines
     are listed in `DROPPED_LINES`. With `by_position` the files' own sample names are ignored (see
     `name_by_position`), and the files refused for their number of samples are listed in `REFUSED_FILES`.
+
+    With `chromosomes`, only the files that hold them are read and written. Which those are is kept in
+    `chromosome_map`, by default beside the output.
     """
     selector = Selector.parse(populations, superpopulations)
+    choice = Choice.of(chromosomes, output, chromosome_map)
     require(panel=panel, variants=variants, output=output)
-    panel, callset = open_panel(spark, panel), _open_to_rewrite(spark, variants, strict)
+    panel, callset = concurrently(
+        spark, lambda: open_panel(spark, panel), lambda: open_to_rewrite(spark, variants, strict, choice)
+    )
     if by_position:
         callset, refused = name_by_position(callset, panel)
         write_findings(refused, findings_path(output, REFUSED_FILES))
-    subset = _ready_to_write(subset_samples(callset, selector.select(panel)))
+    subset = subset_samples(callset.sectioned(), selector.select(panel))
     listing_dropped(subset, output, lambda: write_vcf(subset, output))
     return subset
 
 
-def _open_to_rewrite(spark: SparkSession, variants: Variants, strict: bool) -> CallSet:
-    """The variants, with a bare column line for each file that has records but none of its own."""
-    callset = measure_ids(open_variants(spark, variants, strict))
-    return callset.with_headers(with_column_lines(callset.headers, callset.records))
-
-
-def _ready_to_write(callset: CallSet) -> CallSet:
-    """Checkpoint the records if `write_vcf` would otherwise compute them twice."""
-    return callset if callset.dense else callset.materialized()
-
-
 def update_identifiers(
-    spark: SparkSession, merges: Rows, variants: Variants, output: str, strict: bool = False
+    spark: SparkSession,
+    merges: Rows,
+    variants: Variants,
+    output: str,
+    strict: bool = False,
+    chromosomes: Iterable[int | str] | None = None,
+    chromosome_map: str | None = None,
 ) -> CallSet:
     """Write each input VCF with retired IDs replaced, by one hop.
 
-    `output` and `strict` are as for `filter_samples`.
+    `output` and the options are as for `filter_samples`.
     """
     require(merges=merges, variants=variants, output=output)
-    merges, callset = open_merges(spark, merges), _open_to_rewrite(spark, variants, strict)
-    updated = callset.with_records(update_ids(with_call_text(callset.records), merges))
-    listing_dropped(updated, output, lambda: write_vcf(_ready_to_write(updated), output, UPDATED_ORDER))
+    merges, choice = open_merges(spark, merges), Choice.of(chromosomes, output, chromosome_map)
+    updated = patch_ids(open_to_rewrite(spark, variants, strict, choice), merges)
+    listing_dropped(updated, output, lambda: write_vcf(updated, output))
     return updated
 
 
+def headed_only(callset: CallSet) -> CallSet:
+    """The files that have a column line. The records of the others count as dropped."""
+    headed = materialize(column_lines(callset.headers).select("file_name"))
+
+    def dropped() -> DataFrame:
+        headless = with_call_text(attach(callset.records, headed, ["file_name"], "record_id", "left_anti"))
+        line_no = "line_no" if "line_no" in headless.columns else F.lit(None)
+        lines = headless.select("file_name", line_no, F.lit("no_header"), record_line(headless))
+        lines, others = lines.toDF(*DROPPED_COLUMNS), callset.dropped and callset.dropped()
+        return lines if others is None else lines.union(others)
+
+    records = attach(callset.records, headed, ["file_name"], "record_id", "left_semi")
+    return CallSet(records, callset.headers, dropped)
+
+
 def export_vcf(
     spark: SparkSession,
     panel: Rows,
@@ -108,15 +137,8 @@ def export_vcf(
     `output` and `strict` are as for `filter_samples`. The records of other files count as dropped.
     """
     require(panel=panel, variants=variants, output=output)
-    panel, callset = open_panel(spark, panel), open_variants(spark, variants, strict)
-    headed = materialize(column_lines(callset.headers).select("file_name"))
-    records = attach(callset.records, headed, ["file_name"], "record_id", "left_semi")
-    headless = attach(callset.records, headed, ["file_name"], "record_id", "left_anti")
-    headless, line_no = with_call_text(headless), "line_no" if "line_no" in records.columns else F.lit(None)
-    dropped = headless.select("file_name", line_no, F.lit("no_header"), record_line(headless))
-    dropped = dropped.toDF(*DROPPED_COLUMNS)
-    dropped = dropped if callset.dropped is None else dropped.union(callset.dropped)
-    aligned = subset_samples(CallSet(records, callset.headers, dropped), panel).materialized()
+    panel, callset = open_panel(spark, panel), headed_only(open_variants(spark, variants, strict))
+    aligned = subset_samples(callset, panel).materialized()
     listing_dropped(aligned, output, lambda: write_vcf(aligned, output, _POSITION_ORDER, compress))
 
 

@@ -10,6 +10,7 @@ from coinherit.operators.cohorts import Selector
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.identifiers import mark_listed
 from coinherit.parallel.scratch import concurrently
+from coinherit.plans.fetch import FLANK_BP, fetch_listed, index_vcf
 from coinherit.plans.findings import REFUSED_FILES
 from coinherit.plans.rewrite import export_vcf
 from coinherit.queries import sql
@@ -106,7 +107,7 @@ def vcf_export(spark: SparkSession, folder: str, output: str | None = None) -> D
     """Write position-sorted VCFs that all have the panel's samples, and return their lines."""
     study, output = Study(spark, folder), output_folder(spark, output)
     export_vcf(spark, study.panel, study.callset, output)
-    return read_lines(spark, output).drop("file_no")
+    return read_lines(spark, output)
 
 
 VCF_EXPORT_SQL = f"""
@@ -129,3 +130,26 @@ SELECT file_name,
            ORDER BY section, lines.line_no, chrom, pos, ref_allele, alts, id, record_id) AS line_no,
        line_text
 FROM lines"""
+
+
+def vcf_region_fetch(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the calls as block-gzipped, indexed VCFs, and fetch the records around each list's SNPs."""
+    study, output = Study(spark, folder), output_folder(spark, output)
+    index_vcf(spark, study.callset, output)
+    records = fetch_listed(spark, study.listed, output).fillna("", ["calls"])
+    return records.drop("qual", "filter_status", "info", "format_keys")
+
+
+VCF_REGION_FETCH_SQL = f"""
+WITH {sql.LOADED}, {sql.LISTED},
+written AS (FROM loaded WHERE sample_names IS NOT NULL),
+wanted AS (
+    SELECT DISTINCT list_name, near.record_id
+    FROM listed JOIN written centre USING (snp_id) JOIN written near
+    ON near.chrom = centre.chrom AND near.pos <= centre.pos + {FLANK_BP}
+       AND near.pos + greatest(length(near.ref_allele), 1) > centre.pos - {FLANK_BP})
+SELECT list_name, file_name, chrom, pos, coalesce(snp_id, '.') AS snp_id, ref_allele,
+       coalesce(alt_alleles, '.') AS alt_alleles,
+       coalesce(array_to_string([coalesce(calls[i + 1], '.') FOR i IN range(len(sample_names))], chr(9)), '')
+           AS calls
+FROM wanted JOIN written USING (record_id)"""

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinherit.sources.text import Paths, scan_text, write_tsv
+from coinherit.sources.listing import Paths
+from coinherit.sources.text import scan_text, write_tsv
 
 
 def _first_two_fields(lines: DataFrame) -> DataFrame:

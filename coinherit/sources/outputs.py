@@ -4,11 +4,11 @@ Tasks write into a new, hidden run folder, and the folder's manifest is then swi
 files. Readers follow the manifest, so they see the earlier files or the new ones, never a mixture.
 After that, whole files are moved to their plain names, and earlier files that the run did not write
 again are moved to `REPLACED`. A file that the manifest never named is not touched, unless a run writes
-one of the same name. Where the file system cannot join parts, as on object stores, a file stays in the
-run folder as a folder of parts, and nothing is renamed.
+one of the same name. A file that was left in parts stays in the run folder, where readers find it.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -18,13 +18,19 @@ from coinherit.filesystem import FileSystem
 MANIFEST = "_files.json"
 REPLACED = "_replaced"
 
+# A job's threads may publish into one folder side by side.
+_CHANGING = threading.RLock()
+
 
 class OutputFolder:
     """The manifest gives each file's place and its series: the files that replace each other."""
 
     def __init__(self, files: FileSystem, folder: str):
         self._files, self._folder, self._manifest = files, folder, f"{folder}/{MANIFEST}"
-        state = json.loads(files.read(self._manifest)) if files.exists(self._manifest) else {}
+        self._load()
+
+    def _load(self) -> None:
+        state = json.loads(self._files.read(self._manifest)) if self._files.exists(self._manifest) else {}
         self._entries, self._retired = state.get("files", {}), state.get("retired", [])
         named = [*self._retired, *self._entries, *(entry["place"] for entry in self._entries.values())]
         if any({"", ".", ".."}.intersection(path.split("/")) for path in named):
@@ -56,18 +62,23 @@ class OutputFolder:
 
     def publish(self, places: Mapping[str, str], series: str | None) -> None:
         """Let the named files replace those of their `series`; with None, only those of their names."""
-        self._retired = [
-            name
-            for name, entry in self._entries.items()
-            if series and entry["series"] == series and name not in places
-        ]
-        self._entries = {name: entry for name, entry in self._entries.items() if name not in self._retired}
-        self._entries |= {name: {"place": place, "series": series} for name, place in places.items()}
-        self._save()
-        self.settle()
+        with _CHANGING:
+            self.settle()
+            replaced = (name for name, entry in self._entries.items() if series and entry["series"] == series)
+            self._retired = [name for name in replaced if name not in places]
+            for name in self._retired:
+                del self._entries[name]
+            self._entries |= {name: {"place": place, "series": series} for name, place in places.items()}
+            self._save()
+            self._settle()
 
     def settle(self) -> None:
         """Make the folder look as the manifest says. After a stop, the next run takes this up again."""
+        with _CHANGING:
+            self._load()
+            self._settle()
+
+    def _settle(self) -> None:
         aside, changed = f"{self._folder}/{REPLACED}/{uuid.uuid4().hex}", bool(self._retired)
         for name in self._retired:
             if self._files.exists(f"{self._folder}/{name}"):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from coinherit.functions.genome import chromosome_label
 from coinherit.functions.text import tokens
-from coinherit.sources.text import Paths, read_lines, scan_text, write_text_file, write_text_files
+from coinherit.sources.listing import Paths
+from coinherit.sources.text import read_lines, scan_text, write_text_file, write_text_files
 
 # The columns of a report; its header line spells them in capitals.
 REPORT_COLUMNS = ("chr_a", "bp_a", "snp_a", "chr_b", "bp_b", "snp_b", "r2")
@@ -85,7 +86,7 @@ def write_reports(
     order: Sequence[str] = REPORT_COLUMNS,
     keep_others: bool = False,
 ) -> None:
-    """Write each `report_name` of `reports`, even one without `pairs`, as a tab-separated file.
+    """Write each `report_name` of `reports`, even one without `pairs`, as a real, tab-separated file.
 
     They replace the reports of an earlier run, or with `keep_others` only those of their own names.
     If `pairs`, which is read twice, has a column `dprime`, so have the reports.

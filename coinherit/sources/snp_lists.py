@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinherit.functions.text import tokens
-from coinherit.sources.text import Paths, read_lines, scan_text
+from coinherit.sources.listing import Paths
+from coinherit.sources.text import read_lines, scan_text
 
 
 def mentions(lines: DataFrame) -> DataFrame:

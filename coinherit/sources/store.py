@@ -96,12 +96,13 @@ class Store:
         finally:
             self._load()
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a table, and return them as read from there."""
+    def append(self, name: str, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        """Add `rows` to a table, and return them as read from there. Only `rebalance` shuffles them."""
         table, folder = self._tables[name], f"change={uuid.uuid4()}"
         partition = [table.partition] if table.partition else []
         columns = rows.select(StructType.fromDDL(table.schema).names)
-        writer = columns.hint("rebalance", *partition).write.partitionBy(*partition)
+        dealt = columns.hint("rebalance", *partition) if rebalance else columns
+        writer = dealt.write.partitionBy(*partition)
         writer.parquet(f"{self._path}/{name}/{folder}")
         self._folders[name].append(folder)
         return self._scan(name, [folder])

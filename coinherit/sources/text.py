@@ -1,227 +1,96 @@
 """Named text files as tables of lines, and back."""
 
 import logging
-import os
-import re
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from urllib.parse import quote, unquote, unquote_plus
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinherit.filesystem import FileSystem, escape_glob
-from coinherit.parallel.batches import local_frame
-from coinherit.parallel.joins import attach
-from coinherit.parallel.scratch import materialize, scratch_folder, write_table
+from coinherit.parallel.scratch import materialize
+from coinherit.sources.listing import Paths, list_files, natural_order, resolve, stored_name
 from coinherit.sources.outputs import OutputFolder
-
-Paths = str | os.PathLike | Sequence[str | os.PathLike]
-
-# Lines are numbered from a local table with a row per input split. At 128 MB each, these are 256 TB.
-MAX_SPLITS = 2**21
-
-_PART = re.compile(r"part-\d")
-_SECTION = re.compile(r"/section=\d+$")
-_SCHEME = "^[^/]*/+"
-_PARTS_OF = "file=-"
-
-# Names that Spark would hide, decompress or take for a part of another file.
-_MISLEADING = re.compile(r"^[._]|^p(?=art-\d)|^f(?=ile=-)|\.(?=(b?gz|gzip|bz2|deflate|lz4|snappy|zstd?)$)")
+from coinherit.sources.parts import Arranged, stage_files
+from coinherit.sources.splits import Splits
 
 
 def scan_text(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The lines of plain or compressed files, folders or glob patterns, as `line_text`."""
-    given = [paths] if isinstance(paths, str | os.PathLike) else paths
-    return scan_files(spark, [path for pattern in given for path in _resolve(spark, str(pattern))])
-
-
-def _resolve(spark: SparkSession, pattern: str) -> list[str]:
-    """Exact patterns for what `pattern` matches, following the manifests of output folders."""
-    files, (folder, _, name) = FileSystem(spark, pattern), pattern.rpartition("/")
-    matches = files.expand(pattern) or files.expand(OutputFolder(files, folder or ".").locate(name))
-    contents = (OutputFolder(files, path).contents() if files.is_folder(path) else [path] for path in matches)
-    return [escape_glob(path) for paths in contents for path in paths] if matches else [pattern]
+    """The lines of plain or compressed files, folders or glob patterns, as `line_text` in no order."""
+    return scan_files(spark, [escape_glob(path) for _, path in resolve(spark, paths)])
 
 
 def scan_files(spark: SparkSession, patterns: list[str]) -> DataFrame:
     """`scan_text` for files whose places are known already."""
-    try:
-        lines = spark.read.text(patterns, recursiveFileLookup=True)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise FileNotFoundError(f"no such input: {error.getMessageParameters()['path']}") from None
-    return lines.withColumnRenamed("value", "line_text")
-
-
-def list_files(spark: SparkSession, paths: Paths) -> dict[str, list[str]]:
-    """The name of each file at `paths`, with the URIs of its parts in order.
-
-    A name has no `.gz` ending, and a folder of numbered `part-` files counts as one file.
-    """
-    return _group_parts(scan_text(spark, paths).inputFiles())
-
-
-def _group_parts(uris: Iterable[str]) -> dict[str, list[str]]:
-    files, locations = defaultdict(list), {}
-    for uri in sorted(uris, key=_natural_order):
-        folder, leaf = uri.rsplit("/", 1)
-        if leaf.endswith(".bgz"):
-            raise ValueError(f"Spark would not decompress {uri}; rename it to end in .gz")
-        location = _SECTION.sub("", folder) if _PART.match(leaf) else uri
-        name = _logical_name(unquote(location.rsplit("/", 1)[1]))
-        if locations.setdefault(name, location) != location:
-            raise ValueError(f"two inputs are named {name}: {locations[name]} and {location}")
-        files[name].append(uri)
-    return dict(files)
-
-
-def _natural_order(path: str) -> str:
-    return re.sub(r"\d+", lambda digits: digits[0].zfill(12), path)
-
-
-def stored_name(name: str) -> str:
-    """A name on disk from which the readers recover `name`; ordinary names stay as they are."""
-    escaped = quote(name, safe=" +=@()")
-    return _MISLEADING.sub(lambda match: f"%{ord(match[0]):02X}", escaped) or "%"
-
-
-def _logical_name(stored: str) -> str:
-    if stored.startswith(_PARTS_OF):
-        return unquote_plus(unquote(stored.removeprefix(_PARTS_OF)))
-    stored = stored.removesuffix(".gz")
-    return "" if stored == "%" else unquote(stored)
+    return spark.read.text(patterns, recursiveFileLookup=True).withColumnRenamed("value", "line_text")
 
 
 def read_small_file(spark: SparkSession, path: str, max_lines: int) -> list[str]:
-    """The lines of one file, or of its parts, in order. More than `max_lines` are an error."""
+    """The lines of one file, or of its numbered parts, in order. More than `max_lines` are an error."""
     place = ("_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id()")
     found = scan_text(spark, path).selectExpr(*place, "line_text").limit(max_lines + 1).toArrow()
     if len(found) > max_lines:
         raise ValueError(f"{path} has more than {max_lines} lines")
     uris, *rest = (column.to_pylist() for column in found.columns)
-    return [line for *_, line in sorted(zip(map(_natural_order, uris), *rest))]
+    return [line for *_, line in sorted(zip(map(natural_order, uris), *rest))]
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The lines at `paths`: `file_name`, `file_no` from 0, `line_no` from 1 and `line_text`."""
-    return number_lines(scan_text(spark, paths))
-
+    """The lines at `paths`: `file_name`, `line_no` from 1 and `line_text`. Nothing is copied."""
+    splits = Splits.of(spark, list_files(spark, paths))
+    return splits.number(splits.scan()).select("file_name", "line_no", "line_text")
 
-def number_lines(text: DataFrame, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> DataFrame:
-    """`read_lines` for the result of `scan_text`, with whatever `parse` makes of each `line_text`.
-
-    The text is read and parsed once, into a scratch table. That fixes each line's place within its
-    input split, and lets later passes read just their columns, in parallel even if the input is
-    one unsplittable gzip file. `parse` has to keep every row and all other columns.
-    """
-    placed = text.selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS place",
-        "line_text",
-    )
-    lines = write_table(parse(placed), f"{scratch_folder(text.sparkSession, 'text')}/lines")
-    splits = _number_splits(lines, _group_parts(text.inputFiles()))
-    return attach(lines, splits, ["uri", "split_start"], "place").selectExpr(
-        "file_name", "file_no", "place + shift AS line_no", *lines.drop("uri", "split_start", "place").columns
-    )
-
-
-def _number_splits(lines: DataFrame, files: dict[str, list[str]]) -> DataFrame:
-    """Per input split, its file and the `shift` that turns a line's place into its number."""
-    parts = {
-        re.sub(_SCHEME, "", uri): (file_no, part_no)
-        for file_no, uris in enumerate(files.values())
-        for part_no, uri in enumerate(uris)
-    }
-    extent = F.count("*").alias("n_lines"), F.max("place").alias("last")
-    sizes = lines.groupBy("uri", "split_start").agg(*extent)
-    splits = sizes.limit(MAX_SPLITS + 1).toArrow().to_pandas()
-    if len(splits) > MAX_SPLITS:
-        raise ValueError(f"the input has more than {MAX_SPLITS} splits; read it in several runs")
-    splits["part"] = [parts[re.sub(_SCHEME, "", uri)] for uri in splits["uri"]]
-    splits["file_no"] = [file_no for file_no, _ in splits["part"]]
-    splits["file_name"] = splits["file_no"].map(dict(enumerate(files)))
-    lines_so_far = splits.sort_values(["part", "split_start"]).groupby("file_no")["n_lines"].cumsum()
-    splits["shift"] = lines_so_far - splits["last"]
-    schema = "uri string, split_start bigint, file_name string, file_no bigint, shift bigint"
-    return local_frame(lines.sparkSession, schema, **splits)
 
-
-def write_text_files(
-    lines: DataFrame,
+def publish_files(
+    arranged: Arranged,
     folder: str,
-    order: Sequence[str],
     compress: bool = False,
     series: str | None = "files",
-    section: Column | None = None,
-) -> list[str]:
-    """Write one file per `file_name` into `folder`, with its `line_text` in `order`; return the paths.
+    whole: bool = True,
+    rename: Callable[[str], str] = str,
+) -> dict[str, str]:
+    """Write one file per `file_name` into `folder`, under the name that `rename` gives; return their paths.
 
     All at once, they replace the files that earlier runs wrote there for the same `series`; see
-    `OutputFolder`. A large file is shared among many tasks. These take ranges of lines, for which
-    `lines` is read twice, or else one `section` each: a number, from 0, that ascends with `order`.
+    `OutputFolder`. Without `whole`, a file stays in parts where the file system cannot join them.
     """
-    folder, files = str(folder), FileSystem(lines.sparkSession, folder)
-    output = OutputFolder(files, folder)
+
+    def leaf(name: str) -> str:
+        return stored_name(rename(name)) + ".gz" * compress
+
+    output = OutputFolder(FileSystem(arranged.lines.sparkSession, folder), str(folder))
     with output.new_run() as run:
-        places = _write_run(files, lines, folder, run, order, compress, section)
-        output.publish(places, series)
-    return [f"{folder}/{name}" for name in places]
+        places = stage_files(arranged, f"{folder}/{run}", leaf, compress, whole)
+        output.publish({leaf(name): f"{run}/{place}" for name, place in sorted(places.items())}, series)
+    return {name: f"{folder}/{leaf(name)}" for name in sorted(places)}
 
 
-def write_text_file(lines: DataFrame, path: str, order: Sequence[str], section: Column | None = None) -> str:
-    """Write all `lines` as the one file `path`, gzipped if it ends in .gz, and replace it in one step.
+def publish_file(arranged: Arranged, path: str) -> str:
+    """Write the lines of one file as `path`, gzipped if it ends in .gz, and replace it in one step.
 
-    Where the file system cannot join parts, `path` becomes an output folder that holds just that file.
+    It is a real file on every file system.
     """
-    path, files = str(path), FileSystem(lines.sparkSession, path)
-    folder, name = path.rsplit("/", 1) if "/" in path else (".", path)
-    lines, compress = lines.withColumn("file_name", F.lit(_logical_name(name))), name.endswith(".gz")
-    if not files.can_concatenate(path):
-        write_text_files(lines, path, order, compress, section=section)
-        return path
-    run = files.temporary_folder(folder, "_run")
+    path, files = str(path), FileSystem(arranged.lines.sparkSession, path)
+    unnamed = replace(arranged, lines=arranged.lines.withColumn("file_name", F.lit("")))
+    run = files.temporary_folder(path.rpartition("/")[0] or ".", "_run")
     try:
-        for place in _write_run(files, lines, run, "parts", order, compress, section).values():
+        for place in stage_files(unnamed, run, stored_name, path.endswith(".gz")).values():
             files.move(f"{run}/{place}", path)
     finally:
         files.remove(run)
     return path
 
 
-def _write_run(
-    files: FileSystem,
-    lines: DataFrame,
-    folder: str,
-    run: str,
-    order: Sequence[str],
-    compress: bool,
-    section: Column | None,
-) -> dict[str, str]:
-    """Write the files into `folder`/`run`, and return each one's name and its place within `folder`."""
-    lines, keys = lines.withColumn("file", F.expr("concat('-', url_encode(file_name))")), ["file"]
-    if section is None:
-        dealt = lines.repartitionByRange("file", *order)
-    else:
-        keys.append("section")
-        dealt = lines.withColumn("section", section).repartition(*keys)
-    writer = dealt.sortWithinPartitions(*keys, *order).select(*keys, "line_text").write.partitionBy(keys)
-    writer.text(f"{folder}/{run}", compression="gzip" if compress else "none")
-
-    parts_of, places = defaultdict(list), {}
-    for part in sorted(files.glob(f"{folder}/{run}", "*/" * len(keys) + "part-*"), key=_natural_order):
-        parts_of[part.split("/")[-1 - len(keys)]].append(part)
-    joinable = files.can_concatenate(folder)
-    for parts_folder, parts in parts_of.items():
-        name = stored_name(_logical_name(parts_folder)) + (".gz" if compress else "")
-        places[name] = f"{run}/{name if joinable else parts_folder}"
-        if joinable:
-            files.concatenate(parts, f"{folder}/{places[name]}")
-    return places
+def write_text_files(
+    lines: DataFrame, folder: str, order: Sequence[str], compress: bool = False, **options
+) -> list[str]:
+    """`publish_files` for `lines` that have yet to be put in `order`, and are read twice for that."""
+    return [*publish_files(Arranged.by_sorting(lines, order), folder, compress, **options).values()]
+
+
+def write_text_file(lines: DataFrame, path: str, order: Sequence[str]) -> str:
+    """`publish_file` for `lines` that have yet to be put in `order`, and are read twice for that."""
+    return publish_file(Arranged.by_sorting(lines.withColumn("file_name", F.lit("")), order), path)
 
 
 def write_tsv(rows: DataFrame, path: str) -> str:

@@ -1,153 +1,149 @@
-"""VCF text to call sets and back. No field is interpreted or rewritten on the way."""
+"""VCF files to call sets and back. Calls are read where they lie, and written from where they are."""
 
+import math
+import re
 from collections.abc import Collection, Sequence
-from dataclasses import replace
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from coinherit.callset import DROPPED_COLUMNS, FIELDS, CallSet, column_lines, header_lines, with_call_text
-from coinherit.functions.text import chomp, whole_number
-from coinherit.parallel.joins import attach
-from coinherit.parallel.scratch import materialize
-from coinherit.sources.text import Paths, number_lines, scan_text, write_text_file, write_text_files
+from coinherit.callset import DROPPED_COLUMNS, CallSet, column_lines, header_lines, with_call_text
+from coinherit.parallel.batches import local_frame
+from coinherit.parallel.scratch import concurrently, materialize, scratch_folder, write_table
+from coinherit.parallel.sections import Placement, Sections
+from coinherit.parallel.sessions import split_bytes
+from coinherit.sources import vcf_lines
+from coinherit.sources.headers import can_stop_early, opening_comments
+from coinherit.sources.listing import Paths, TextFile, list_files
+from coinherit.sources.parts import OPENING, Arranged
+from coinherit.sources.splits import Splits
+from coinherit.sources.text import publish_file, publish_files
 
-# A record_id read from text is its file's number, shifted by this many bits, plus its line number.
-LINE_BITS = 36
+# The indexes that lie beside block-gzipped VCF files: the customary two, and this library's.
+_INDEX = re.compile(r"\.gz\.(tbi|csi|chunks|ids)$")
 
-# One task writes the records of this many consecutive ids.
-SECTION_IDS = 2**14
+_EXPECTED = "file_name string, column_line_no bigint, n_fields int"
 
-_SPLIT_COLUMNS = ("comment", "fields", "calls", "n_found")
 
+def is_index(file: TextFile) -> bool:
+    return bool(_INDEX.search(file.name))
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Replace `line_text` by its parts, which is the only step that has to look at all the text.
 
-    A `#` line becomes a `comment`. A data line gives its fixed `fields`, the rest as `calls`, and
-    `n_found`, its number of fields. An empty line has none of these.
-    """
-    head = r"substring_index(data, '\t', 9)"
-    n_found = r"octet_length(data) - octet_length(replace(data, '\t')) + 1"
-    is_data = F.expr(r"line_text NOT IN ('', '\r') AND NOT startswith(line_text, '#')")
-    return lines.withColumn("data", F.when(is_data, chomp("line_text"))).selectExpr(
-        "* EXCEPT (line_text, data)",
-        "if(startswith(line_text, '#'), line_text, NULL) AS comment",
-        rf"split({head}, '\t') AS fields",
-        f"if({head} = data, NULL, string(substr(binary(data), octet_length({head}) + 2))) AS calls",
-        f"{n_found} AS n_found",
-    )
-
-
-def comment_lines(split: DataFrame) -> DataFrame:
-    """The `#` lines among split lines, checkpointed."""
-    comments = split.where("comment IS NOT NULL")
-    return materialize(comments.selectExpr("file_name", "line_no", "comment AS line_text"))
-
-
-def _name_fields(split: DataFrame, pos: Column) -> DataFrame:
-    """The data lines with their fields by name. POS is the number `pos` and, verbatim, `pos_text`."""
-    named = {name: F.expr(f"get(fields, {place})") for place, name in enumerate(FIELDS)}
-    return split.where("fields IS NOT NULL").withColumns(named | {"pos": pos, "pos_text": named["pos"]})
-
-
-def check_lines(split: DataFrame, columns: DataFrame) -> DataFrame:
-    """The data lines among split lines, judged by their file's column line.
-
-    `columns` comes from `column_lines`. The result adds the fields of a record and `reason`,
-    which names the line's first fault and is null for a sound record.
-    """
-    expected = columns.select("file_name", "column_line_no", "n_fields")
-    reason = """CASE
-        WHEN column_line_no IS NULL OR line_no < column_line_no THEN 'no_header'
-        WHEN n_fields < 9 OR n_fields != n_found THEN 'field_count'
-        WHEN chrom = '' OR ref_allele = '' THEN 'empty_field'
-        WHEN pos IS NULL THEN 'bad_pos'
-    END"""
-    named = _name_fields(split, whole_number(F.get("fields", 1)))
-    return attach(named, expected, ["file_name"], "line_no", "left").withColumn("reason", F.expr(reason))
+def list_vcf(spark: SparkSession, paths: Paths) -> list[TextFile]:
+    """The files at `paths`, without any indexes."""
+    return [file for file in list_files(spark, paths) if not is_index(file)]
 
 
-def _check_tolerantly(split: DataFrame) -> DataFrame:
-    reason = F.expr("CASE WHEN info IS NULL THEN 'field_count' WHEN pos IS NULL THEN 'bad_pos' END")
-    return _name_fields(split, F.get("fields", 1).try_cast("bigint")).withColumn("reason", reason)
+class VcfFiles:
+    """Plain or compressed VCF files, which may all have different samples. None is read until need be.
 
-
-def sound_records(checked: DataFrame) -> DataFrame:
-    return checked.where("reason IS NULL").drop("reason", "comment", "fields", "n_found", "n_fields")
-
-
-def rejected_text() -> Column:
-    """A checked line put together again if it is rejected, and else null."""
-    return F.expr(r"if(reason IS NULL, NULL, concat_ws('\t', fields, calls))")
-
-
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    whole = checked.where("reason IS NOT NULL").withColumn("line_text", rejected_text())
-    return whole.drop(*FIELDS, *_SPLIT_COLUMNS, "n_fields")
-
-
-def parse_vcf(lines: DataFrame, tolerant: bool = False) -> CallSet:
-    """The records among numbered VCF lines; further columns of `lines` are kept.
-
-    By default a line must pass `check_lines`. With `tolerant`, any line with eight fields and an
-    integer position is a record, and samples beyond the end of its calls simply have no call.
+    By default a line must fit its file's column line to be a record. With `tolerant`, eight fields and an
+    integer position are enough, and samples beyond the end of a line simply have no call.
     """
-    return _call_set(split_lines(lines), tolerant)
-
 
-def _call_set(split: DataFrame, tolerant: bool) -> CallSet:
-    headers = comment_lines(split)
-    checked = _check_tolerantly(split) if tolerant else check_lines(split, column_lines(headers))
-    dropped = rejected_lines(checked).select(*DROPPED_COLUMNS)
-    return CallSet(sound_records(checked), headers, dropped, dense=True)
-
-
-def split_text(text: DataFrame, first_file_no: int = 0, chroms: Collection[str] | None = None) -> DataFrame:
-    """The result of `scan_text` as numbered, split lines, each with a `record_id`.
-
-    With `chroms`, the data lines of other chromosomes count as empty, and are not copied.
-    """
-
-    def split(lines: DataFrame) -> DataFrame:
+    def __init__(self, splits: Splits, tolerant: bool = False, headers: DataFrame | None = None):
+        """`headers` spares reading those of files that have just been written."""
+        self.spark, self.splits, self.tolerant, self._known_headers = splits.spark, splits, tolerant, headers
+
+    @classmethod
+    def open(cls, spark: SparkSession, paths: Paths, tolerant: bool = False) -> "VcfFiles":
+        return cls(Splits.of(spark, list_vcf(spark, paths)), tolerant)
+
+    @property
+    def files(self) -> list[TextFile]:
+        return self.splits.files
+
+    def only(self, names: Collection[str]) -> "VcfFiles":
+        """Just the named files. Their records keep their ids, and what has been read is not read again."""
+        if set(names) >= {file.name for file in self.files}:
+            return self
+        headers = self._known_headers
+        if headers is not None:
+            chosen = local_frame(self.spark, "file_name string", file_name=list(names))
+            headers = headers.join(chosen, "file_name", "left_semi")
+        return VcfFiles(self.splits.only(names), self.tolerant, headers)
+
+    @property
+    def headers(self) -> DataFrame:
+        """Each file's `#` lines, at least as far as its column line.
+
+        Only a file's opening is read, unless its column line is not there.
+        """
+        if self._known_headers is None:
+            self._known_headers = materialize(opening_comments(self.spark, can_stop_early(self.files)))
+            if unusual := self.headless():
+                comments = self.splits.only(unusual).scan().where("startswith(line_text, '#')")
+                found = self._known_headers.join(column_lines(self._known_headers), "file_name", "left_semi")
+                self._known_headers = materialize(found.union(comments.drop("section")))
+                del self._expected
+        return self._known_headers
+
+    @cached_property
+    def _expected(self) -> dict[str, list]:
+        """A short row for each file that has a column line, which is less than the listing holds of it."""
+        return column_lines(self.headers).drop("sample_names").toArrow().to_pydict()
+
+    def headless(self) -> list[str]:
+        """The files without a column line."""
+        headed = set(self._expected["file_name"])
+        return [file.name for file in self.files if file.name not in headed]
+
+    def _checked(self, chroms: Collection[str] | None = None) -> DataFrame:
+        lines = self.splits.scan()
         if chroms is not None:
-            chrom = F.substring_index("line_text", "\t", 1)
-            wanted = chrom.startswith("#") | chrom.isin(*chroms)
-            lines = lines.withColumn("line_text", F.when(wanted, F.col("line_text")))
-        return split_lines(lines)
-
-    record_id = F.expr(f"(file_no + {first_file_no}) * {2**LINE_BITS} + line_no")
-    return number_lines(text, split).withColumn("record_id", record_id).drop("file_no")
+            lines = lines.where(F.substring_index("line_text", "\t", 1).isin(list(chroms)))
+        split = vcf_lines.split_lines(lines)
+        if self.tolerant:
+            return vcf_lines.judge_tolerantly(split)
+        expected = F.broadcast(local_frame(self.spark, _EXPECTED, **self._expected))
+        return vcf_lines.judge_strictly(split.join(expected, "file_name", "left"), "line_id")
+
+    @cached_property
+    def outline(self) -> DataFrame:
+        """Every line without its calls, from one pass: a record's site and ID, or a dropped line's fault."""
+        kept = ("file_name", "section", "line_id", "chrom", "pos", "snp_id", "reason")
+        n_bytes = F.expr("coalesce(octet_length(calls), 0) + octet_length(info) AS n_bytes")
+        lines = self._checked().select(*kept, n_bytes, vcf_lines.rejected_text().alias("line_text"))
+        path = f"{scratch_folder(self.spark, 'outline')}/lines"
+        return concurrently(self.spark, lambda: write_table(lines, path), lambda: self.headers)[0]
+
+    def census(self) -> DataFrame:
+        """The records in the `outline`."""
+        records = self.outline.where("chrom IS NOT NULL AND reason IS NULL")
+        return records.withColumnRenamed("line_id", "record_id").drop("reason", "line_text")
+
+    def dropped(self) -> DataFrame | None:
+        """The data lines that are no records, with their numbers; None if there are no files."""
+        if not self.files:
+            return None
+        numbered = self.splits.number(self.outline.where("reason IS NOT NULL"), self.outline)
+        return numbered.select(*DROPPED_COLUMNS)
+
+    def callset(self, chroms: Collection[str] | None = None, watch: bool = False) -> CallSet:
+        """The records, or just those of `chroms`. Every pass over them reads the files.
+
+        `watch` is for a job whose first pass takes all records. That pass then notes which files have
+        lines to drop, and only those are read again to list them.
+        """
+        checked, dropped = self._checked(chroms), self.dropped
+        if watch:
+            faults = Observation()
+            checked = checked.observe(faults, F.expr("collect_set(nvl2(reason, file_name, NULL)) AS files"))
+            dropped = partial(self._dropped_from, faults)
+        records = vcf_lines.sound_records(checked).withColumnRenamed("line_id", "record_id")
+        sections = Sections(self.splits.sections, Placement.IN_ORDER)
+        return CallSet(records.drop("column_line_no"), self.headers, dropped, sections)
+
+    def _dropped_from(self, faults: Observation) -> DataFrame | None:
+        return self.only(faults.get["files"]).dropped() if self.files else None
 
 
 def read_vcf(
     spark: SparkSession, paths: Paths, tolerant: bool = False, chroms: Collection[str] | None = None
 ) -> CallSet:
-    """Read plain or gzipped VCF files, which may all have different samples, or just their `chroms`."""
-    return _call_set(split_text(scan_text(spark, paths), chroms=chroms), tolerant)
-
-
-def n_calls() -> Column:
-    """The number of calls that a record holds."""
-    return F.expr(r"coalesce(octet_length(calls) - octet_length(replace(calls, '\t')) + 1L, 0)")
-
-
-def record_line(records: DataFrame) -> Column:
-    """A row of `records` as a line of text."""
-    pos = "string(pos)"
-    if "pos_text" in records.columns:
-        pos = f"if(try_cast(pos_text AS bigint) = pos, pos_text, {pos})"
-    fields = ", ".join(pos if name == "pos" else f"coalesce({name}, '.')" for name in FIELDS)
-    return F.expr(rf"concat_ws('\t', {fields}, calls)")
-
-
-def measure_ids(callset: CallSet) -> CallSet:
-    """Find out from its ids alone whether a call set is `dense`, unless that is known."""
-    if callset.dense:
-        return callset
-    n_sections = f"approx_count_distinct(record_id div {SECTION_IDS})"
-    well_filled = F.expr(f"min(record_id) >= 0 AND {n_sections} <= 100 + 16 * count(*) / {SECTION_IDS}")
-    return replace(callset, dense=bool(callset.records.agg(well_filled).first()[0]))
+    """The call set of the `VcfFiles` at `paths`, or of just their `chroms`."""
+    return VcfFiles.open(spark, paths, tolerant).callset(chroms)
 
 
 def names_files(output: str) -> bool:
@@ -158,48 +154,63 @@ def names_files(output: str) -> bool:
 def write_vcf(
     callset: CallSet,
     output: str,
-    order: Sequence[str] = ("record_id",),
+    order: Sequence[str] | None = None,
     compress: bool = False,
     keep_others: bool = False,
-) -> None:
-    """Write one VCF per `file_name`: its header lines, then its records with null spelled `.`.
+    whole: bool = False,
+) -> dict[str, str]:
+    """Write one VCF per `file_name`, with null spelled `.`, and return each one's path.
 
     `output` is a folder, or else ends in .vcf or .vcf.gz. Then it is the path of the only file, or a
     pattern with `{name}` for each file's name or `{stem}` for that name without .vcf. The files
-    replace those of an earlier run, or with `keep_others` only those of their own names.
+    replace those of an earlier run, or with `keep_others` only those of their own names. Named files
+    are real files everywhere; a folder's are so with `whole`, or where the file system joins parts.
 
-    `order` holds SQL expressions. Records with dense ids that stay in their order are read once, and
-    others twice.
+    The records stay in the order of their ids, and are not shuffled if their sections are in place.
+    An `order` of SQL expressions sorts them instead, and reads them three times.
     """
-    keys = {f"key_{number}": key for number, key in enumerate(order)}
+    arranged = in_file_order(callset) if order is None else sorted_by(callset, order)
+    if not names_files(output):
+        return publish_files(arranged, output, compress, None if keep_others else "files", whole)
+
+    folder, _, pattern = str(output).rpartition("/")
+
+    def rename(name: str) -> str:
+        known = {"{name}": name, "{stem}": name.removesuffix(".vcf")}
+        return re.sub(r"\{(name|stem)\}", lambda found: known[found[0]], pattern.removesuffix(".gz"))
+
+    names = column_lines(callset.headers).select("file_name").toArrow()["file_name"].to_pylist()
+    if len({*map(rename, names)}) < len(names):
+        raise ValueError(f"several inputs would be written to one {pattern}; put {{name}} in it")
+    if "{name}" not in pattern and "{stem}" not in pattern:
+        return dict.fromkeys(names, publish_file(arranged, output))
+    series = None if keep_others else pattern
+    return publish_files(arranged, folder or ".", pattern.endswith(".gz"), series, rename=rename)
+
+
+def in_file_order(callset: CallSet) -> Arranged:
+    """The files' lines with a task for each section. Calls only move, once, if those are scattered."""
+    callset = callset.sectioned()
+    records, sections = with_call_text(callset.records), callset.sections
+    # Where a merge table has given a record several new IDs, its copies are in the order of those.
+    order = () if sections.placement is Placement.IN_ORDER else ("record_id", "snp_id")
+    body = records.select("file_name", "section", *order, vcf_lines.record_line(records).alias("line_text"))
+    if sections.placement is Placement.SCATTERED:
+        body = sections.gather(body)
+    text = r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n') AS line_text"
+    top = header_lines(callset.headers).groupBy("file_name").agg(F.expr(text))
+    lines = top.withColumn("section", F.lit(OPENING)).unionByName(body, allowMissingColumns=True)
+    return Arranged(lines, order, sections.order)
+
+
+def sorted_by(callset: CallSet, order: Sequence[str]) -> Arranged:
+    """The files' lines in ranges of about a split's bytes; the values of `order` are `key_0` and so on."""
+    keys = {f"key_{number}": F.expr(key) for number, key in enumerate(order)}
     records = with_call_text(callset.records)
-    body = records.withColumn("line_text", record_line(records)).selectExpr(
-        "file_name",
-        "true AS is_record",
-        "line_text",
-        *(f"{key} AS {name}" for name, key in keys.items()),
-    )
+    body = records.withColumns(keys | {"is_record": F.lit(True), "line_text": vcf_lines.record_line(records)})
+    n_bytes = body.agg(F.expr("coalesce(sum(octet_length(line_text)), 1)")).first()[0]
     top = header_lines(callset.headers).withColumn("is_record", F.lit(False))
-    lines, line_order = top.unionByName(body, allowMissingColumns=True), ["is_record", "line_no", *keys]
-    section = None
-    if callset.dense and order[0] == "record_id":
-        section = F.expr(f"if(is_record, 1 + key_0 div {SECTION_IDS}, 0)")
-
-    folder, series = str(output), "files"
-    if names_files(output):
-        folder, _, series = folder.rpartition("/")
-        name, compress = _output_name(series.removesuffix(".gz"), top), series.endswith(".gz")
-        if "{name}" not in series and "{stem}" not in series:
-            write_text_file(lines, output, line_order, section)
-            return
-        lines = lines.withColumn("file_name", name)
-    write_text_files(lines, folder or ".", line_order, compress, None if keep_others else series, section)
-
-
-def _output_name(pattern: str, files: DataFrame) -> Column:
-    """The name that `pattern` gives to each `file_name`, which must differ for each of `files`."""
-    stem = F.regexp_replace("file_name", r"\.vcf\z", "")
-    name = F.replace(F.replace(F.lit(pattern), F.lit("{stem}"), stem), F.lit("{name}"), "file_name")
-    if files.agg(F.count_distinct("file_name") > F.count_distinct(name)).first()[0]:
-        raise ValueError(f"several inputs would be written to one {pattern}; put {{name}} in it")
-    return name
+    keyed = body.select("file_name", "is_record", "line_text", *keys)
+    lines = top.unionByName(keyed, allowMissingColumns=True)
+    n_parts = math.ceil(n_bytes / split_bytes(records.sparkSession, n_bytes))
+    return Arranged.by_sorting(lines, ["is_record", "line_no", *keys], n_parts)

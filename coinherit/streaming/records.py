@@ -9,7 +9,7 @@ from coinherit.operators.identifiers import update_ids
 from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import concurrently, materialize
 from coinherit.sources.store import Store, Table
-from coinherit.sources.vcf import check_lines, record_line, rejected_lines, sound_records, split_lines
+from coinherit.sources.vcf_lines import check_lines, record_line, rejected_lines, sound_records, split_lines
 from coinherit.streaming.jobs import StoreJob
 
 _LINE = ("file_name", "line_no", "line_text")

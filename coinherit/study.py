@@ -15,7 +15,8 @@ from coinherit.sources.panel import read_panel
 from coinherit.sources.reports import parse_reports
 from coinherit.sources.snp_lists import mentions
 from coinherit.sources.text import read_lines
-from coinherit.sources.vcf import parse_vcf, read_vcf
+from coinherit.sources.vcf import read_vcf
+from coinherit.sources.vcf_lines import parse_vcf
 
 SCHEMAS = {
     "variants": (
@@ -50,9 +51,10 @@ class StudyFiles:
     merge_archive: str | None = None
 
     def callset(self, spark: SparkSession) -> CallSet:
+        """The store's records. Text is first stored by column, since an analysis may make many passes."""
         if is_ingested(spark, self.variants):
             return read_ingested(spark, self.variants)
-        return read_vcf(spark, self.variants, tolerant=True)
+        return read_vcf(spark, self.variants, tolerant=True).materialized()
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         readers = {"panel": read_panel, "snp_lists": read_lines, "merge_archive": read_merge_archive}

@@ -1,9 +1,12 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
+from coinherit.filesystem import FileSystem
 from coinherit.session import build_session
+from tests.eight_samples import write_files
 from tests.made_up import make_tables, write_study
 from tests.running import limits
 
@@ -19,7 +22,9 @@ def spark():
             # Tests are thousands of tiny jobs, for which splitting and optimizing do not pay.
             "spark.sql.files.openCostInBytes": "4m",
             "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn256m"
+            ),
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -41,6 +46,11 @@ def data_dir() -> Path:
     return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"))
 
 
+@pytest.fixture
+def work(spark, tmp_path) -> Path:
+    return write_files(tmp_path)
+
+
 @pytest.fixture
 def tiny_limits():
     with limits(tiny=True):
@@ -51,3 +61,32 @@ def tiny_limits():
 def any_limits(request):
     with limits(tiny=request.param):
         yield
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Splits of a few hundred bytes and no merging of tasks, so that files span many of them."""
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "700",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+@pytest.fixture(params=[True, False], ids=["concatenating", "not_concatenating"])
+def joins_parts(request, monkeypatch) -> bool:
+    """A file system that can concatenate files, and one that cannot, like an object store."""
+    monkeypatch.setattr(FileSystem, "can_concatenate", lambda self, folder: request.param)
+    return request.param
+
+
+@pytest.fixture
+def remote(spark, tmp_path) -> str:
+    """`tmp_path` under an address that only Hadoop can open, and where it cannot concatenate."""
+    table = f"t{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./data", tmp_path.as_uri())
+    return f"viewfs://{table}/data"

@@ -65,3 +65,19 @@ def side_by_side(spark, folder: str, names: Iterable[str], tiny: bool = False) -
 
     with limits(tiny), ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(run, name) for name in names}
+
+
+@contextmanager
+def executed_plans(spark) -> Iterator[list[str]]:
+    """After the block, the list has the physical plan of everything that ran in it."""
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    plans, earlier = [], executions()
+    last = -1 if earlier.isEmpty() else earlier.last().executionId()
+    yield plans
+    newest_first = executions().reverseIterator()
+    while newest_first.hasNext() and (run := newest_first.next()).executionId() > last:
+        plans.insert(0, run.physicalPlanDescription())

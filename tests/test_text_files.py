@@ -2,13 +2,14 @@ import gzip
 from contextlib import suppress
 
 import pytest
-from pyspark.sql import functions as F
 
 from coinherit.filesystem import FileSystem
+from coinherit.sources.listing import list_files
 from coinherit.sources.outputs import MANIFEST, REPLACED
 from coinherit.sources.panel import read_panel
+from coinherit.sources.parts import Arranged
 from coinherit.sources.snp_lists import read_snp_lists
-from coinherit.sources.text import list_files, read_lines, write_text_files, write_tsv
+from coinherit.sources.text import publish_files, read_lines, write_text_files, write_tsv
 
 NAMES = ["plain.txt", "a b%20[1]*?.vcf", "_hidden", ".dot", "part-1", "x/y:é", "zipped.gz", "file=-a", ""]
 
@@ -18,44 +19,59 @@ def lines_of(spark, names: list[str], count: int):
     return spark.createDataFrame(rows, "file_name string, line_no bigint, line_text string")
 
 
-@pytest.fixture
-def many_tasks(spark):
-    """Splits of a few hundred bytes and no merging of tasks, so that files span many of them."""
-    settings = {
-        "spark.sql.files.maxPartitionBytes": "700",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
-
-
 @pytest.mark.parametrize("compress", [False, True])
 def test_lines_come_back_with_their_names_and_numbers(spark, tmp_path, many_tasks, compress):
     lines, folder = lines_of(spark, NAMES, 60), tmp_path / "odd folder"
     write_text_files(lines, str(folder), ["line_no"], compress)
     assert [path.is_file() for path in folder.iterdir() if path.name != MANIFEST] == [True] * len(NAMES)
-    assert sorted(read_lines(spark, folder).drop("file_no").collect()) == sorted(lines.collect())
+    assert sorted(read_lines(spark, folder).collect()) == sorted(lines.collect())
+
 
+def read_back(spark, path) -> list[tuple]:
+    return sorted(read_lines(spark, path).collect())
 
-@pytest.fixture(params=[True, False], ids=["joined", "left_in_parts"])
-def joins_parts(request, monkeypatch) -> bool:
-    """A file system that can concatenate files, and one that cannot, like an object store."""
-    monkeypatch.setattr(FileSystem, "can_concatenate", lambda self, folder: request.param)
-    return request.param
 
+def backwards(lines, count: int) -> Arranged:
+    """The lines in sections, of which the first task has the last."""
+    sectioned = lines.selectExpr("*", f"int(({count} - line_no) * 12 div {count}) AS section")
+    return Arranged(sectioned.repartitionById(12, "section"), ["line_no"], range(11, -1, -1))
 
-def read_back(spark, path) -> list[tuple]:
-    return sorted(read_lines(spark, path).drop("file_no").collect())
+
+@pytest.mark.parametrize("compress", [False, True])
+@pytest.mark.parametrize("by_arrow", [False, True], ids=["only_hadoop_reaches_it", "tasks_reach_it"])
+def test_real_files_without_concatenation(spark, tmp_path, remote, monkeypatch, by_arrow, compress):
+    monkeypatch.setattr(FileSystem, "can_concatenate", lambda self, folder: False)
+    lines, folder = lines_of(spark, ["a", "b"], 50), f"{tmp_path if by_arrow else remote}/out"
+    publish_files(backwards(lines, 50), folder, compress)
+    stored = (tmp_path / "out" / ("a.gz" if compress else "a")).read_bytes()
+    text = "".join(f"{row.line_text}\n" for row in lines.collect()[:50])
+    assert (gzip.decompress(stored) if compress else stored).decode() == text
+    assert read_back(spark, folder) == sorted(lines.collect())
+
+
+def test_no_part_is_renamed(spark, tmp_path, monkeypatch, joins_parts):
+    def note(self, source, target, move=FileSystem.move):
+        moved.append(target.rpartition("/")[2])
+        move(self, source, target)
+
+    moved = []
+    monkeypatch.setattr(FileSystem, "move", note)
+    publish_files(backwards(lines_of(spark, ["a", "b"], 50), 50), tmp_path)
+    assert [name for name in moved if name != MANIFEST] == ["a", "b"]
+
+
+def test_lines_that_have_left_their_sections_are_not_published(spark, tmp_path):
+    lines = lines_of(spark, ["a"], 50).selectExpr("*", "int(line_no div 10) AS section").repartition(3)
+    with pytest.raises(RuntimeError, match="order is lost"):
+        publish_files(Arranged(lines, ["line_no"], range(6)), tmp_path)
+    assert not [*tmp_path.iterdir()]
 
 
 def test_a_run_replaces_all_files_of_the_last_and_no_others(spark, tmp_path, many_tasks, joins_parts):
     (tmp_path / "notes").write_text("mine")
     for names, count, compress in ((["a", "b", "c d/é"], 90, False), (["a"], 2, False), (["a"], 3, True)):
         lines = lines_of(spark, names, count)
-        path, *_ = write_text_files(lines, tmp_path, ["line_no"], compress, section=F.expr("line_no div 7"))
+        path = publish_files(backwards(lines, count), tmp_path, compress, whole=False)["a"]
         assert read_back(spark, tmp_path) == sorted([*lines.collect(), ("notes", 1, "mine")])
         assert len(read_back(spark, path)) == count
     assert {path.name for path in tmp_path.glob("[!_]*")} == ({"a.gz", "notes"} if joins_parts else {"notes"})
@@ -75,10 +91,10 @@ def test_a_stop_leaves_the_old_files_or_the_new(spark, tmp_path, monkeypatch, jo
         move(self, source, target)
 
     old, new, moved = lines_of(spark, ["a", "b", "c"], 40), lines_of(spark, ["a", "b"], 30), []
-    write_text_files(old, str(tmp_path), ["line_no"])
+    publish_files(backwards(old, 40), str(tmp_path), whole=False)
     with monkeypatch.context() as patch, suppress(InterruptedError):
         patch.setattr(FileSystem, "move", move_until_stopped)
-        write_text_files(new, str(tmp_path), ["line_no"])
+        publish_files(backwards(new, 30), str(tmp_path), whole=False)
     assert read_back(spark, tmp_path) == sorted((old if stop_at == MANIFEST else new).collect())
     assert joins_parts or len(moved) <= 2
     write_text_files(lines_of(spark, ["d"], 1), str(tmp_path), ["line_no"])
@@ -89,19 +105,18 @@ def test_a_named_file_is_replaced_and_read_in_order(spark, tmp_path, many_tasks,
     for count in (500, 300):
         rows = spark.range(count).selectExpr("id", "-id AS sample", "'GBR' AS pop", "'EUR' AS super_pop")
         path = write_tsv(rows, f"{tmp_path}/panel.tsv")
-    assert [path.is_file() for path in tmp_path.iterdir()] == [joins_parts]
+    assert [path.is_file() for path in tmp_path.iterdir()] == [True]
     assert [row.sample_name for row in read_panel(spark, path).sort("line_no").collect()] == [
         str(-number) for number in range(300)
     ]
 
 
-def test_moving_over_a_file_as_on_a_distributed_file_system(spark, tmp_path):
-    files = FileSystem(spark, tmp_path)
-    files._is_local = False
+def test_moving_over_a_file_as_on_a_distributed_file_system(spark, tmp_path, remote):
+    files = FileSystem(spark, remote)
     for text in ("first", "second"):
-        files.write(f"{tmp_path}/draft", text)
-        files.move(f"{tmp_path}/draft", f"{tmp_path}/final")
-    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"final": "second"}
+        files.write(f"{remote}/draft", text)
+        files.move(f"{remote}/draft", f"{remote}/final")
+    assert {path.name: path.read_text() for path in tmp_path.glob("[!.]*")} == {"final": "second"}
 
 
 def test_unreadable_ambiguous_and_missing_inputs_are_refused(spark, tmp_path):
