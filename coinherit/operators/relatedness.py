@@ -3,7 +3,6 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -24,6 +23,7 @@ from coinherit.functions.arrays import (
 )
 from coinherit.functions.calls import keep_known
 from coinherit.functions.genome import is_autosomal, n_alts
+from coinherit.functions.independent_sets import largest_independent_set
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.parallel.batches import local_frame, map_groups, parallelism
 from coinherit.parallel.graphs import components
@@ -32,6 +32,9 @@ from coinherit.parallel.scratch import materialize
 # Samples are compared block against block, which bounds the matrices that a task holds.
 SAMPLES_PER_BLOCK = 1024
 
+# One task adds up the matrices of a pair of blocks, so its records are shared among at most so many.
+MAX_PORTIONS = 128
+
 # The kinship that a pair must exceed for each relation (Manichaikul et al. 2010).
 RELATIONS = {"duplicate": 0.354, "first": 0.177, "second": 0.0884}
 
@@ -76,11 +79,12 @@ def population_distances(calls: CohortCalls) -> DataFrame:
     )
 
 
-def kinship(calls: CohortCalls, level: str | None = "super_pop") -> DataFrame:
+def kinship(calls: CohortCalls, level: str | None = "super_pop", above: float | None = None) -> DataFrame:
     """The KING-robust kinship of every two samples that share a label at `level`, or with None of all.
 
-    Each pair of sample blocks receives its two-bit genotypes in many portions of records, turns
-    each portion into counts with matrix products, and Spark adds the counts up.
+    Each pair of sample blocks receives its two-bit genotypes in many portions of records, and turns
+    each portion into matrices of counts. Those are added up before any pair becomes a row, which
+    with `above` only the pairs of a greater kinship do.
     """
     samples, spark = calls.names, calls.records.sparkSession
     meetings = [
@@ -107,12 +111,23 @@ def kinship(calls: CohortCalls, level: str | None = "super_pop") -> DataFrame:
             for packed in batch["dosages"]:
                 dosages = unpack(packed.values, len(present)).reshape(-1, len(present))
                 counts += _sharing(*(dosages[:, np.searchsorted(present, side)] for side in (a, b)))
-        rows, columns = np.nonzero(a[:, None] < b)
+        yield {"meeting": batch["meeting"][:1], "counts": [counts.tobytes()]}
+
+    def add_up(batches):
+        counts = 0
+        for meeting, cells in tuples(batches, "meeting", "counts"):
+            a, b = meetings[meeting]
+            counts += np.frombuffer(cells, np.int64).reshape(len(names), len(a), len(b))
+        wanted = a[:, None] < b
+        if above is not None:
+            _, both_het, opposite, het = counts
+            wanted &= (het > 0) & (ratio(both_het - 2 * opposite, het) > above)
+        rows, columns = np.nonzero(wanted)
         pairs = {"sample_a": samples.take(a[rows]), "sample_b": samples.take(b[columns])}
         yield pairs | dict(zip(names, counts[:, rows, columns]))
 
     names = ("n_records", "n_both_het", "n_opposite", "n_het")
-    n_portions = math.ceil(2 * parallelism(spark) / max(len(meetings), 1))
+    n_portions = min(math.ceil(2 * parallelism(spark) / max(len(meetings), 1)), MAX_PORTIONS)
     no_records = spark.range(len(meetings), numPartitions=1).selectExpr("id", "0", "array()")
     portions = (
         _biallelic_autosomal(calls)
@@ -122,13 +137,11 @@ def kinship(calls: CohortCalls, level: str | None = "super_pop") -> DataFrame:
     )
     schema = ", ".join(["sample_a string, sample_b string", *(f"{name} bigint" for name in names)])
     cases = " ".join(f"WHEN kinship > {bound}D THEN '{name}'" for name, bound in RELATIONS.items())
+    matrices = map_groups(portions, ["meeting", "portion"], count, "meeting bigint, counts binary")
+    in_order = "least(sample_a, sample_b) AS sample_a", "greatest(sample_a, sample_b) AS sample_b"
     return (
-        map_groups(portions, ["meeting", "portion"], count, schema)
-        .groupBy(
-            F.least("sample_a", "sample_b").alias("sample_a"),
-            F.greatest("sample_a", "sample_b").alias("sample_b"),
-        )
-        .agg(*(F.sum(name).alias(name) for name in names))
+        map_groups(matrices, ["meeting"], add_up, schema)
+        .selectExpr(*in_order, *names)
         .selectExpr("* EXCEPT (n_het)", "try_divide(n_both_het - 2 * n_opposite, n_het) AS kinship")
         .selectExpr("*", f"CASE {cases} WHEN kinship IS NOT NULL THEN 'unrelated' END AS relation")
     )
@@ -160,8 +173,7 @@ def unrelated_samples(
     spark = calls.records.sparkSession
     places = local_frame(spark, "name string, node bigint", name=calls.names, node=range(len(calls.names)))
     related = materialize(
-        kinship(calls, level=None)
-        .where(F.col("kinship") > max_kinship)
+        kinship(calls, level=None, above=max_kinship)
         .join(places.toDF("sample_a", "node"), "sample_a")
         .join(places.toDF("sample_b", "other"), "sample_b")
         .selectExpr("'' AS chrom", "node AS pos", "node", "other")
@@ -186,29 +198,3 @@ def _removals(batches: Batches) -> Iterator[Columns]:
     kept = largest_independent_set(relatives)
     pairs = [(node, relative) for node in relatives for relative in relatives[node] & kept]
     yield dict(zip(("node", "relative"), zip(*pairs)))
-
-
-def largest_independent_set(neighbours: dict[int, set[int]]) -> frozenset[int]:
-    """The exact solution by branching, which is quick on pedigrees as they soon fall apart."""
-
-    def reachable(start: int, nodes: frozenset[int]) -> frozenset[int]:
-        found, border = set(), {start}
-        while border:
-            found |= border
-            border = {other for node in border for other in neighbours[node] & nodes} - found
-        return frozenset(found)
-
-    @cache
-    def solve(nodes: frozenset[int]) -> frozenset[int]:
-        options, settled = [], frozenset()
-        while nodes:
-            hub = max(nodes, key=lambda node: len(neighbours[node] & nodes))
-            if not neighbours[hub] & nodes:
-                break
-            part = reachable(hub, nodes)
-            settled |= solve(nodes - part)
-            options.append(settled | {hub} | solve(part - neighbours[hub] - {hub}))
-            nodes = part - {hub}
-        return min([*options, settled | nodes], key=lambda chosen: (-len(chosen), sorted(chosen)))
-
-    return solve(frozenset(neighbours))
