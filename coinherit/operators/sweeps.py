@@ -2,28 +2,24 @@
 
 from collections import deque
 from collections.abc import Iterator
-from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinherit.functions.arrays import Batches, Columns, pack, tuples, unpack
-from coinherit.functions.calls import Genotypes
+from coinherit.functions.arrays import Batches, Columns, tuples
 from coinherit.functions.genome import is_autosomal
 from coinherit.functions.measures import Measure
 from coinherit.operators.copies import fold_consecutive_copies
 from coinherit.operators.genotypes import CohortCalls, rechunk
+from coinherit.operators.haplotype_pairs import HaplotypeBlocks
 from coinherit.operators.ld import WINDOW_BP
 from coinherit.parallel.batches import map_groups
 from coinherit.parallel.scratch import materialize
 from coinherit.parallel.tiles import WINDOWS_PER_STRETCH, into_stretches
 
-# A task follows the pairs between two blocks of so many haplotypes.
-HAPLOTYPES_PER_BLOCK = 512
-
 _SUMS = ("pairs_ref", "pairs_alt", "reach_ref", "reach_alt")
+_PLACE = ("pos", "n_records", "_owned")
 
 
 def shared_lengths(calls: CohortCalls, window_bp: int = WINDOW_BP, n_bins: int = 20) -> DataFrame:
@@ -33,9 +29,10 @@ def shared_lengths(calls: CohortCalls, window_bp: int = WINDOW_BP, n_bins: int =
     without a difference that two carriers share. An unknown allele differs from nothing. `score`
     is the log of their ratio, and `z` standardizes it within `n_bins` bins of frequency.
     """
+    blocks = HaplotypeBlocks.of(len(calls.samples))
     decoded = calls.where(is_autosomal()).decode(
         *("record_id", "chrom", "pos", "frequency", "n_dosages", "common"),
-        known=Measure("binary", _known_haplotypes),
+        known=Measure("binary", blocks.pack_known),
     )
     records = materialize(decoded.where("common"))
     runs = fold_consecutive_copies(records, "known")
@@ -44,7 +41,7 @@ def shared_lengths(calls: CohortCalls, window_bp: int = WINDOW_BP, n_bins: int =
     lengths = map(length.format, ("ref", "alt"))
     frequency_bin = f"{n_bins} * bigint(round(2 * n_dosages * frequency)) div (2 * n_dosages) AS bin"
     scores = materialize(
-        _sweep(runs.drop("members"), 2 * len(calls.samples), window_bp)
+        _sweep(runs.drop("members"), blocks, window_bp)
         .join(runs.select("record_id", "n_records", "members"), "record_id")
         .selectExpr("explode(members) AS record_id", *lengths)
         .join(records.selectExpr("record_id", "frequency", frequency_bin), "record_id")
@@ -57,44 +54,36 @@ def shared_lengths(calls: CohortCalls, window_bp: int = WINDOW_BP, n_bins: int =
     )
 
 
-def _known_haplotypes(genotypes: Genotypes) -> pa.Array:
-    known = genotypes.phased | (genotypes.diploid & (genotypes.dosages != 1))
-    return pack(genotypes.haplotypes(known, known))
-
-
-def _sweep(runs: DataFrame, n_haplotypes: int, window_bp: int) -> DataFrame:
+def _sweep(runs: DataFrame, blocks: HaplotypeBlocks, window_bp: int) -> DataFrame:
     """Per record and allele, its pairs of carriers and how far they agree, summed over both directions."""
-    blocks = [slice(at, at + HAPLOTYPES_PER_BLOCK) for at in range(0, n_haplotypes, HAPLOTYPES_PER_BLOCK)]
-    meetings = list(combinations_with_replacement(blocks, 2))
 
     def follow(batches: Batches) -> Iterator[Columns]:
         """Records stream by, and `reach` holds for each pair the length of its run so far."""
         reach, window, in_window = np.float32(0), deque(), 0
-        for chunk in rechunk(batches, n_haplotypes):
-            a, b = meetings[chunk["meeting"][0].as_py()]
-            carries = (unpack(chunk["known"], n_haplotypes)[:, None] == [[0], [1]]).astype(np.float32)
+        for chunk in rechunk(batches, 2 * blocks.size):
+            alone = chunk["block_a"][0] == chunk["block_b"][0]
+            carries = ((side[:, None] == [[0], [1]]).astype(np.float32) for side in blocks.sides(chunk))
             sums = []
-            for alleles, (pos, size, owned) in zip(carries, tuples([chunk], "pos", "n_records", "_owned")):
+            for left, right, (pos, size, owned) in zip(*carries, tuples([chunk], *_PLACE)):
                 window.append((pos, size))
                 in_window += size
                 while abs(window[0][0] - pos) > window_bp:
                     in_window -= window.popleft()[1]
-                left, right = alleles[:, a], alleles[:, b]
                 reach = np.minimum(reach + size, in_window) * (left.T @ right[::-1] == 0)
                 if owned:
                     n_left, n_right = left.sum(axis=1), right.sum(axis=1)
                     both = np.array([n_left * n_right, np.vecdot(left @ reach.astype(np.float64), right)])
                     # Within one block, each pair is there twice, and each haplotype once with itself.
-                    sums.append((both - np.outer([1, in_window], n_left)) / 2 if a == b else both)
+                    sums.append((both - np.outer([1, in_window], n_left)) / 2 if alone else both)
             columns = np.reshape(sums, (-1, len(_SUMS))).T
             yield {"record_id": chunk["record_id"].filter(chunk["_owned"])} | dict(zip(_SUMS, columns))
 
     width = WINDOWS_PER_STRETCH * window_bp + 1
     onward = into_stretches(runs, width, before=window_bp).withColumn("onward", F.lit(True))
     backward = into_stretches(runs, width, after=window_bp).withColumn("onward", F.lit(False))
-    meeting = F.expr(f"explode(sequence(0, {len(meetings) - 1}))")
-    both_ways = onward.union(backward).withColumn("meeting", meeting)
+    both_ways = blocks.deal(onward.union(backward))
     order = [F.expr(f"if(onward, {name}, ~{name})") for name in ("pos", "record_id")]
     schema = ", ".join(["record_id bigint", *(f"{name} bigint" for name in _SUMS)])
-    partial = map_groups(both_ways, ["chrom", "_stretch", "onward", "meeting"], follow, schema, order)
+    task = ["chrom", "_stretch", "onward", "block_a", "block_b"]
+    partial = map_groups(both_ways, task, follow, schema, order)
     return partial.groupBy("record_id").agg(*(F.sum(name).alias(name) for name in _SUMS))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinherit.operators import blocks, genome_wide, ld, regions, selection, sweeps
+from coinherit.operators import blocks, genome_wide, ld, regions, segments, selection, sweeps
 from coinherit.operators.cohorts import SUPERPOPULATIONS, Selector
 from coinherit.parallel.scratch import concurrently, materialize, write_table
 from coinherit.queries import sql
@@ -130,3 +130,8 @@ def haplotype_blocks_by_confidence(
 ) -> DataFrame:
     """Haplotype blocks by confidence bounds of D-prime, which also works on unphased calls."""
     return blocks.confidence_blocks(Study(spark, folder).calls(cohort))
+
+
+def shared_haplotype_segments(spark: SparkSession, folder: str, cohort: Selector = EUROPEANS) -> DataFrame:
+    """Every stretch of at least 50 common records and 100,000 bp that two haplotypes of a cohort share."""
+    return segments.shared_segments(Study(spark, folder).calls(cohort))

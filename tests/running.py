@@ -13,13 +13,14 @@ from coinherit.operators import (
     deliveries,
     genome_wide,
     genotypes,
+    haplotype_pairs,
     identifiers,
     imputation,
     ld,
     populations,
     regions,
     relatedness,
-    sweeps,
+    segments,
 )
 from coinherit.parallel import graphs, joins, running, tiles
 from coinherit.queries.catalog import analyses
@@ -41,7 +42,8 @@ _TINY_LIMITS = [
     (deliveries, "LINES_PER_PORTION", 40),
     (imputation, "BLOCK_RECORDS", 9),
     (regions, "REGIONS_PER_SLICE", 1),
-    (sweeps, "HAPLOTYPES_PER_BLOCK", 25),
+    (segments, "RECORDS_PER_SLICE", 20),
+    (haplotype_pairs, "HAPLOTYPES_PER_BLOCK", 25),
     (cohorts, "MAX_NAMED_CHROMOSOMES", 1),
     (ld, "MAX_PUSHED_RANGES", 6),
     (ancestry, "BASIS_WIDTH", 24),

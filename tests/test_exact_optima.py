@@ -1,15 +1,18 @@
 """Regions, shared haplotypes and unrelated cohorts, against their definitions."""
 
 import random
+import time
 from collections import defaultdict
 from fractions import Fraction
-from itertools import combinations, groupby
+from functools import cache
+from itertools import combinations, groupby, pairwise
 
 import numpy as np
 import pytest
 
+from coinherit.functions.independent_sets import largest_independent_set
 from coinherit.operators.regions import cut_regions
-from coinherit.operators.relatedness import largest_independent_set
+from coinherit.operators.segments import shared_segments
 from coinherit.queries import genome_wide, structure
 from coinherit.queries.defaults import EUROPEANS
 from coinherit.queries.listed_snps import LD_R2_SQL
@@ -125,3 +128,56 @@ def test_ld_among_the_unrelated(spark, study, tables, tmp_path):
     statement = f"SELECT *, {len(kept)} AS cohort_size FROM ({LD_R2_SQL}) WHERE r2 >= 0.5"
     unrelated = write_study(tmp_path / "study", tables | {"panel": panel})
     assert_same_rows(found.toArrow(), run_sql(statement, unrelated))
+
+
+def graph_of(edges) -> dict[int, set[int]]:
+    neighbours = defaultdict(set)
+    for a, b in edges:
+        neighbours[a] |= {b} - {a}
+        neighbours[b] |= {a} - {b}
+    return dict(neighbours)
+
+
+@pytest.mark.parametrize("n_links", [1, 2, 3, 5])
+def test_ties_in_tangles_equal_plain_recursion(n_links):
+    @cache
+    def best(nodes: frozenset) -> tuple:
+        if not nodes:
+            return ()
+        first = min(nodes)
+        return max((first, *best(nodes - graph[first] - {first})), best(nodes - {first}), key=len)
+
+    for seed in range(40):
+        rng = random.Random(seed)
+        graph = graph_of((node, rng.randrange(26)) for node in range(26) for _ in range(n_links))
+        best.cache_clear()
+        assert largest_independent_set(graph) == set(best(frozenset(graph)))
+
+
+def test_large_families_take_seconds():
+    rng, started = random.Random(1), time.process_time()
+    assert largest_independent_set(graph_of(pairwise(range(5000)))) == set(range(0, 5000, 2))
+    assert len(largest_independent_set(graph_of(pairwise(rng.sample(range(5001), 5001))))) == 2501
+    assert largest_independent_set(graph_of(combinations(range(400), 2))) == {0}
+    tangle = graph_of((node, rng.randrange(120)) for node in range(120) for _ in range(2))
+    for graph in (tangle, graph_of((node, rng.randrange(node)) for node in range(1, 5000))):
+        kept = largest_independent_set(graph)
+        assert all(bool(graph[node] & kept) != (node in kept) for node in graph)
+    assert time.process_time() - started < 20
+
+
+@pytest.mark.parametrize(("min_records", "min_bp"), [(3, 5000), (33, 0)])
+def test_shared_segments_equal_a_walk_along_each_pair(
+    spark, study, chromosomes, any_limits, min_records, min_bp
+):
+    calls, expected = Study(spark, study).calls(EUROPEANS), []
+    names = [(name, number) for name in calls.names.to_pylist() for number in (1, 2)]
+    for records in chromosomes:
+        haplotypes = sorted(zip(names, np.array([*map(known_haplotypes, records)], float).T.tolist()))
+        for (a, left), (b, right) in combinations(haplotypes, 2):
+            known = [(x == y, record.pos) for x, y, record in zip(left, right, records) if x + y >= 0]
+            for agree, run in groupby(known, lambda cell: cell[0]):
+                run = [pos for _, pos in run]
+                if agree and len(run) >= min_records and run[-1] - run[0] >= min_bp:
+                    expected.append((*a, *b, records[0].chrom, run[0], run[-1], len(run)))
+    assert expected and sorted(shared_segments(calls, min_records, min_bp).collect()) == sorted(expected)
