@@ -5,6 +5,9 @@ and sign in a dimension form a posting *segment*, and segments are stored by des
 search adds them to its accumulators in that order, for many queries at once. What an accumulator
 still lacks is at most the query's length times the length of the vector's unread part, so the search
 can prove vectors out. It stops when the proof leaves few, and scores those exactly.
+
+Shards are built where the vectors lie, and stay there. Queries go to them in bounded blocks, and take
+their k-th best score from each shard to the next, so the proofs come sooner the larger the index is.
 """
 
 import math
@@ -14,180 +17,156 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from coinherit.functions.arrays import Batches, Columns, marked_cells, to_lists
-from coinherit.llm.frames import lane, one_per_id, stored
-from coinherit.llm.ragged import offsets_of, owners_of, ranges, runs
-from coinherit.parallel.batches import map_groups, parallelism
+from coinherit.llm.frames import stored
+from coinherit.llm.ragged import offsets_of, runs
+from coinherit.llm.ranking import NO_SCORE, Leaders, best_per, in_few_tasks, search_in_blocks
+from coinherit.llm.vectors import Vectors, bounded_groups, checked, vector_bytes
+from coinherit.parallel.batches import map_partitions
 
 MAX_IMPACT = 15
 
 # A proof costs more than reading a level of impact, so one is tried only after each of these.
-PROOF_IMPACTS = (8, 4, 2, 1)
+PROOF_IMPACTS = (4, 2, 1)
 
-# A shard or a block of queries has up to about so many vectors, or fewer if they are wide.
+# A shard has up to so many vectors, or fewer if they are wide.
 SHARD_VECTORS = 2**13
 SHARD_CELLS = 2**21
 
-# A query stops once no more than so many times k vectors can still be among its best.
+# A query stops once no more than so many times k vectors of a shard can still be among its best.
 RESCORED_PER_RESULT = 16
 
+# A longer vector would overflow the accumulators. It has no postings, so all of it counts as unread.
+_MAX_POSTED_LENGTH = 2.0**100
+
 _QUERIES_AT_ONCE = 128
-_TILES_PER_TASK = 4
-_MIN_BLOCK_SHARE = 1 / 16
 _SHARDS = (
-    "shard bigint, step bigint, vec_ids array<bigint>, cells array<int>, impacts array<int>, "
+    "step double, vec_ids array<bigint>, cells array<double>, impacts array<int>, "
     "dimensions array<int>, sizes array<int>, postings array<int>"
 )
 
 
-def quantise(embeddings: DataFrame, scale: float = 64) -> DataFrame:
-    """Each `vec_id` with its `embedding` as the integer `vector` of floor(`scale` * component).
-
-    Left out are rows without an id, vectors that are null or hold a null or non-finite component,
-    and those of length 2 ** 30 or more after scaling, whose scores need not fit in 64 bits. Of rows
-    that share an id, the greatest vector counts. Other columns are ignored.
-    """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    usable = embeddings.where(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < 2.0**60)
-    vector = F.transform(scaled, lambda x: F.floor(x).cast("int"))
-    return one_per_id(usable.select(F.col("vec_id").cast("long"), vector.alias("vector")))
-
-
 @dataclass(frozen=True)
 class ImpactIndex:
-    """An index of the vectors that `quantise` gives. A shorter vector counts as padded with zeros."""
+    """An index of the vectors that `vectors.quantise` gives. A shorter one counts as padded with zeros."""
 
     shards: DataFrame
-    n_shards: int
 
     @classmethod
     def build(cls, vectors: DataFrame) -> "ImpactIndex":
-        n_shards = math.ceil(_shards_filled(vectors)) or 1
-        dealt = vectors.withColumn("shard", lane(n_shards, "vec_id"))
-        return cls(stored(map_groups(dealt, ["shard"], _build_shard, _SHARDS)), n_shards)
+        limits = SHARD_VECTORS, SHARD_CELLS
+
+        def build_shards(batches: Batches) -> Iterator[Columns]:
+            return map(_build_shard, bounded_groups(batches, *limits))
+
+        return cls(stored(map_partitions(vectors.select("vec_id", "vector"), build_shards, _SHARDS)))
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """The `k` best vectors for each of `queries`: `query_id`, `rank` from 1, `vec_id` and `score`.
 
         Ties go to the smaller id, and a query never finds the vector with its own id. With fewer
-        than `k` candidates it gets them all; an empty index or query table gives no rows.
+        than `k` candidates it gets them all; an empty index or query table gives no rows. Vectors
+        may be of any magnitude, but a score in the result that does not fit in 64 bits is an error.
         """
         if k < 1:
             raise ValueError("k is at least 1")
-        n_blocks, tile = self._n_blocks(queries), ["shard", "block"]
-        shards = self.shards.withColumn("block", F.expr(f"explode(sequence(0L, {n_blocks - 1}))"))
-        blocks = queries.select(
-            "vec_id",
-            "vector",
-            lane(n_blocks, "vec_id").alias("block"),
-            F.expr(f"explode(sequence(0L, {self.n_shards - 1})) AS shard"),
-        )
-
-        def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-            found = [np.zeros((3, 0), np.int64)]
-            if len(shard) and len(block):
-                search = partial(_Shard(shard).search, k)
-                found += [best for batch in block.to_batches(_QUERIES_AT_ONCE) for best in search(batch)]
-            return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
-
-        tiles = shards.groupBy(tile).cogroup(blocks.groupBy(tile))
-        best = tiles.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-    def _n_blocks(self, queries: DataFrame) -> int:
-        """The index is shuffled once per block, so blocks are only made small if tasks would be idle."""
-        filled = _shards_filled(queries)
-        to_keep_busy = _TILES_PER_TASK * parallelism(queries.sparkSession) / self.n_shards
-        return math.ceil(np.clip(to_keep_busy, filled, filled / _MIN_BLOCK_SHARE)) or 1
-
-
-def _shards_filled(vectors: DataFrame) -> float:
-    count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return count * max(1 / SHARD_VECTORS, (width or 0) / SHARD_CELLS)
-
-
-def _matrix(vectors: pa.Array, min_width: int = 0) -> np.ndarray:
-    widths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(widths), widths.max(initial=min_width)), np.int64)
-    matrix[owners_of(widths), ranges(0, widths)] = vectors.flatten()
-    return matrix
-
-
-def _build_shard(batches: Batches) -> Iterator[Columns]:
-    rows = pa.concat_batches(list(batches)).sort_by("vec_id")
-    vectors = _matrix(rows["vector"])
-    step = math.ceil(np.abs(vectors).max(initial=1) / MAX_IMPACT)
-    quantised = np.rint(vectors / step).astype(np.int32)
+        queries = queries.select("vec_id", "vector")
+        found = search_in_blocks(queries, vector_bytes(), ["vec_id"], partial(self._search, k))
+        return found.select("query_id", "rank", "vec_id", checked("score"))
+
+    def _search(self, k: int, queries: pa.Table) -> DataFrame:
+        block = self.shards.sparkSession.sparkContext.broadcast(Vectors.of(queries))
+
+        def search_task(batches: Batches) -> Iterator[Columns]:
+            leaders = Leaders(len(block.value.ids), k)
+            for batch in batches:
+                for row in range(len(batch)):
+                    _Shard(batch.slice(row, 1)).search(block.value, leaders)
+            query, vec_id, score = leaders.entries()
+            yield {"query_id": block.value.ids[query], "vec_id": vec_id, "score": score}
+
+        schema = "query_id bigint, vec_id bigint, score bigint"
+        found = map_partitions(in_few_tasks(self.shards), search_task, schema)
+        return best_per(found, ["query_id"], k, "score", "vec_id")
+
+
+def _build_shard(rows: pa.RecordBatch) -> Columns:
+    vectors = Vectors.of(rows)
+    posted = np.where(vectors.lengths[:, None] < _MAX_POSTED_LENGTH, vectors.cells, 0)
+    step = float(math.ceil(np.abs(posted).max(initial=1) / MAX_IMPACT))
+    quantised = np.rint(posted / step).astype(np.int32)
     member, dimension = marked_cells(quantised != 0)
     impact = quantised[member, dimension]
     order = np.lexsort((dimension, impact, -np.abs(impact)))
     starts, sizes = runs(impact[order], dimension[order])
     lists = {
-        "vec_ids": rows["vec_id"],
-        "cells": vectors.ravel(),
+        "vec_ids": vectors.ids,
+        "cells": vectors.cells.ravel(),
         "impacts": impact[order[starts]],
         "dimensions": dimension[order[starts]],
         "sizes": sizes,
         "postings": member[order],
     }
-    one_row = {name: to_lists(values, [len(values)]) for name, values in lists.items()}
-    yield {"shard": rows["shard"][:1], "step": [step], **one_row}
+    return {"step": [step]} | {name: to_lists(values, [len(values)]) for name, values in lists.items()}
 
 
 class _Shard:
-    """One row of the index, ready to be searched."""
+    """One row of the index, ready to be searched. `n_read` counts the postings that queries have taken."""
 
-    def __init__(self, row: pa.Table):
-        self.ids, cells, impacts, dimensions, sizes, self.postings = (
+    def __init__(self, row: pa.RecordBatch):
+        ids, cells, impacts, dimensions, sizes, postings = (
             row[name][0].values.to_numpy()
             for name in ("vec_ids", "cells", "impacts", "dimensions", "sizes", "postings")
         )
-        self.vectors = cells.astype(np.int64).reshape(len(self.ids), -1)
-        self.dimensions = np.repeat(dimensions, sizes)
-        self.weights = np.repeat(impacts * float(row["step"][0].as_py()), sizes)
+        self.vectors, self.n_read = Vectors.from_cells(ids, cells.reshape(len(ids), -1)), 0
+        dimensions, weights = np.repeat(dimensions, sizes), np.repeat(impacts * row["step"][0].as_py(), sizes)
         ends = offsets_of(sizes)[np.searchsorted(-np.abs(impacts), np.negative(PROOF_IMPACTS), "right")]
-        self.levels = [*map(slice, [0, *ends], ends)]
 
         # The accumulators have single precision, so the bounds allow for their worst rounding error.
-        unread = self.vectors.astype(np.float64)
-        rounding = (unread.shape[1] + 16) * 2.0**-21 * np.sqrt(np.vecdot(unread, unread))
-        self.unread_lengths = []
-        for level in self.levels:
-            unread[self.postings[level], self.dimensions[level]] -= self.weights[level]
-            self.unread_lengths.append((np.sqrt(np.vecdot(unread, unread)) + rounding).astype(np.float32))
-
-    def search(self, k: int, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        """For each query, its best vectors here as columns of query id, vector id and score."""
-        width = self.vectors.shape[1]
-        ids, queries = batch["vec_id"].to_numpy(), _matrix(batch["vector"], width)[:, :width]
-        accumulators = np.where(ids[:, None] == self.ids, np.float32(-np.inf), np.float32(0))
-        for impact, level, unread in zip(PROOF_IMPACTS, self.levels, self.unread_lengths):
-            segments = np.zeros((width, len(self.ids)), np.float32)
-            segments[self.dimensions[level], self.postings[level]] = self.weights[level]
-            accumulators += queries.astype(np.float32) @ segments
-            possible = self._possible(k, queries, accumulators, unread)
-            proven = (np.count_nonzero(possible, axis=1) <= RESCORED_PER_RESULT * k) | (impact == 1)
-            for row in np.flatnonzero(proven):
-                members = np.flatnonzero(possible[row])
-                scores = self.vectors[members] @ queries[row]
-                best = np.argsort(-scores, kind="stable")[:k]
-                yield np.stack([np.full(len(best), ids[row]), self.ids[members[best]], scores[best]])
+        unread, self.levels = self.vectors.cells.copy(), []
+        rounding = (unread.shape[1] + 16) * 2.0**-21 * self.vectors.lengths
+        for level in map(slice, [0, *ends], ends):
+            segments = np.zeros(unread.T.shape)
+            segments[dimensions[level], postings[level]] = weights[level]
+            unread -= segments.T
+            lacking = (np.sqrt(np.vecdot(unread, unread)) + rounding).astype(np.float32)
+            self.levels.append((len(postings[level]), segments.astype(np.float32), lacking))
+
+    def search(self, queries: Vectors, leaders: Leaders) -> None:
+        """Offer each query's list in `leaders` every vector here that may belong on it."""
+        queries = queries.fitted_to(self.vectors)
+        for start in range(0, len(queries.ids), _QUERIES_AT_ONCE):
+            self._search(queries, np.arange(len(queries.ids))[start : start + _QUERIES_AT_ONCE], leaders)
+
+    def _search(self, queries: Vectors, active: np.ndarray, leaders: Leaders) -> None:
+        """Queries are scaled to unit length, so that one bound on the unread parts holds for them all."""
+        scales = np.maximum(queries.lengths, 1)
+        is_itself = queries.ids[active, None] == self.vectors.ids
+        accumulators = np.where(is_itself, np.float32(-np.inf), np.float32(0))
+        for impact, (n_postings, segments, lacking) in zip(PROOF_IMPACTS, self.levels):
+            self.n_read += n_postings * len(active)
+            accumulators += (queries.cells[active] / scales[active, None]).astype(np.float32) @ segments
+            bars = (self._bars(queries, active, accumulators, leaders) / scales[active]).astype(np.float32)
+            possible = (accumulators + lacking >= bars[:, None]) & (accumulators > -np.inf)
+            proven = (np.count_nonzero(possible, axis=1) <= RESCORED_PER_RESULT * leaders.k) | (impact == 1)
+            members = [*map(np.flatnonzero, possible[proven])]
+            if members:
+                scores = np.concatenate([*map(partial(self._scores, queries), active[proven], members)])
+                lists = np.repeat(active[proven], [*map(len, members)])
+                leaders.offer(lists, self.vectors.ids[np.concatenate(members)], scores)
             if proven.all():
                 return
-            ids, queries, accumulators = ids[~proven], queries[~proven], accumulators[~proven]
-
-    def _possible(
-        self, k: int, queries: np.ndarray, accumulators: np.ndarray, unread: np.ndarray
-    ) -> np.ndarray:
-        """Which vectors could still reach the lowest exact score among a query's `k` leaders."""
-        if len(self.ids) <= k:
-            return accumulators > -np.inf
-        leaders = np.argpartition(accumulators, -k, axis=1)[:, -k:]
-        bars = [(self.vectors[own] @ query).min() for own, query in zip(leaders, queries)]
-        lacking = np.outer(np.linalg.norm(queries, axis=1).astype(np.float32), unread)
-        return accumulators + lacking >= np.array(bars, np.float32)[:, None]
+            active, accumulators = active[~proven], accumulators[~proven]
+
+    def _scores(self, queries: Vectors, query: int, members: np.ndarray) -> np.ndarray:
+        return self.vectors.scores(members, queries.cells[query], queries.lengths[query])
+
+    def _bars(self, queries: Vectors, active: np.ndarray, totals: np.ndarray, leaders: Leaders) -> np.ndarray:
+        """Each query's k-th best score so far or, before it has one, the lowest of its k leaders here."""
+        bars, k = np.where(leaders.bars[active] == NO_SCORE, -np.inf, leaders.bars[active]), leaders.k
+        if len(self.vectors.ids) > k:
+            for row in np.flatnonzero(bars == -np.inf):
+                bars[row] = self._scores(queries, active[row], np.argpartition(totals[row], -k)[-k:]).min()
+        return bars

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinherit.filesystem import FileSystem
-from coinherit.llm import vectors as whole_vectors
 from coinherit.llm.digest_index import exact_duplicates
 from coinherit.llm.hard_negatives import mine_hard_negatives
-from coinherit.llm.impact_search import ImpactIndex, quantise
+from coinherit.llm.impact_search import ImpactIndex
 from coinherit.llm.language import LanguageModel
 from coinherit.llm.max_sketches import SketchIndex
 from coinherit.llm.near_duplicates import JaccardJoin
@@ -25,6 +24,7 @@ from coinherit.llm.sentence_pieces import PieceCodec
 from coinherit.llm.site_templates import extract_main_text
 from coinherit.llm.substrings import remove_repeats
 from coinherit.llm.tokens import cut_pieces, tokenizer_file
+from coinherit.llm.vectors import quantise
 from coinherit.llm.winnowing import find_contamination
 
 MIN_QUALITY = 0.3
@@ -78,7 +78,8 @@ FROM scores QUALIFY rank <= 20
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, without its site's templates."""
     texts = extract_main_text(read_table(spark, folder, "pages"))
-    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_template_blocks")
+    n_chars = "bigint(length(text)) AS n_chars"
+    return texts.selectExpr("page_id", "url", "text", n_chars, "n_template_blocks", "n_markup_blocks")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +207,7 @@ def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """
     label = F.expr("if(vec_id % 7 = 0, (label + 1L) % 10, label)")
     embeddings = read_table(spark, folder, "embeddings").withColumn("label", label)
-    rows = whole_vectors.quantise(embeddings, 256, "label")
+    rows = quantise(embeddings, 256, "label")
     return mine_hard_negatives(rows, rows.where("vec_id % 100 = 0"), 5, 10, window=(0.3, 0.9))
 
 

@@ -2,9 +2,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from coinherit.llm import impact_search
-from coinherit.llm.impact_search import ImpactIndex, quantise
+from coinherit.llm.impact_search import ImpactIndex
+from coinherit.llm.ranking import Leaders
+from coinherit.llm.vectors import Vectors, quantise
 from tests.llm import brute_force, made_up
 
 
@@ -20,7 +23,7 @@ def test_results_equal_brute_force(spark, any_limits):
     rows = [*random.normal(0, 0.2, (250, 16)), *(centre + random.normal(0, 0.01, (60, 16))), *[centre] * 60]
     odd = [[0.0] * 16, [], [1.0, -2.0], [0.1] * 40, [9e5] * 16]
     rows = dict(enumerate([row.tolist() for row in rows] + odd))
-    unusable = [None, [0.1, None], [math.nan] * 16, [math.inf], [-1e30] * 16]
+    unusable = [None, [0.1, None], [math.nan] * 16, [math.inf]]
     extra = [*enumerate(unusable, 1000), (None, rows[0]), (3, rows[3]), (4, None)]
     vectors = {vec_id: [math.floor(64 * x) for x in row] for vec_id, row in rows.items()}
     expected = brute_force.top_k(vectors, [no for no in vectors if no % 10 == 0 or no > 369], 7)
@@ -32,17 +35,21 @@ def test_few_or_no_candidates(spark):
     assert search(spark, [(1, [])], 20) == search(spark, [], 20) == []
 
 
-def test_a_large_index_is_sent_to_few_full_blocks_of_queries(spark):
-    queries = spark.range(3 * impact_search.SHARD_VECTORS).selectExpr("id AS vec_id", "array(1) AS vector")
-    assert ImpactIndex(None, n_shards=10_000)._n_blocks(queries) == 3
-    assert 8 <= ImpactIndex(None, n_shards=1)._n_blocks(queries) <= 48
-
-
-def test_a_clear_lead_is_proved_before_the_low_impacts_are_read():
-    vectors = np.random.default_rng(2).integers(-20, 21, (2000, 16), np.int32)
-    vectors[:6, 0] = [150, 149, 148, 147, 146, 145]
-    rows = pa.record_batch({"shard": [0] * 2000, "vec_id": np.arange(2000), "vector": list(vectors)})
-    shard = impact_search._Shard(pa.table(next(impact_search._build_shard([rows]))))
-    shard.levels[1:] = [None] * 3
-    (best,) = shard.search(5, rows[:1])
-    assert sorted(best[1]) == [1, 2, 3, 4, 5] and (best[2] == vectors[best[1]] @ vectors[0]).all()
+def test_large_vectors_are_found_and_answered_and_only_a_real_overflow_is_refused(spark):
+    rows = {1: [1.0, 0.0], 2: [2e7, 0.0], 3: [3e7 + 1 / 64, 1.0], 4: [0.5, 0.5], 5: [0.5, 0.0, -1e38]}
+    vectors = {vec_id: [math.floor(64 * x) for x in row] for vec_id, row in rows.items()}
+    assert search(spark, rows.items(), 3) == brute_force.top_k(vectors, vectors, 3)
+    with pytest.raises(Exception, match="does not fit in 64 bits"):
+        search(spark, [(1, [1e9]), (2, [1e9])], 1)
+
+
+def test_a_clear_lead_is_proved_before_the_low_impacts_are_read_and_carries_to_the_next_shard():
+    cells = np.random.default_rng(2).integers(-20, 21, (4000, 16)).astype(float)
+    cells[:6, 0] = [150, 149, 148, 147, 146, 145]
+    rows, leaders = pa.record_batch({"vec_id": np.arange(4000), "vector": list(cells)}), Leaders(1, 5)
+    for start in (0, 2000):
+        shard = impact_search._Shard(pa.record_batch(impact_search._build_shard(rows.slice(start, 2000))))
+        shard.search(Vectors.of(rows[:1]), leaders)
+        assert shard.n_read == shard.levels[0][0]
+    assert sorted(leaders.ids[0]) == [1, 2, 3, 4, 5]
+    assert (leaders.scores[0] == cells[leaders.ids[0]] @ cells[0]).all()
