@@ -1,8 +1,8 @@
-"""One HTML page as a tree of block elements, each with a hash of its subtree, and blocks of text."""
+"""One HTML page as a tree of block elements, with hashes of their subtrees and slots, and blocks of text."""
 
 import re
-from collections import Counter
-from collections.abc import Container
+from collections import Counter, defaultdict
+from collections.abc import Container, Iterable
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import batched
@@ -23,13 +23,17 @@ _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"
 _ENDS["tr"] = {"td", "th", "tr"}
 
 # How pages mark what surrounds an article: by tag, by ARIA role, and by a word of a class or id.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies footer masthead menu nav navbar navigation newsletter notice popup promo related share "
     "sidebar social sponsor sponsored".split()
 )
+_COMMENT_WORDS = frozenset(["comment", "comments"])
+# The first words of class names that say what an element has or is about, not what it is.
+_QUALIFIERS = frozenset("category has no tag with without".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -48,17 +52,33 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # How surely an element holds the page's own content.
 _UNMARKED, _MAIN, _ARTICLE = range(3)
 
+# How surely it is furniture: by a name that may mislead, as reader comments, or by its tag or role.
+_PLAIN, _SUSPECT, _COMMENTS, _FURNITURE = range(4)
+
+
+class Templates(NamedTuple):
+    """What a host's counts say of a page: hashes of subtrees, and then hashes of slots."""
+
+    recurring: Container[int] = ()
+    pervasive: Container[int] = ()
+    rotating_slots: Container[int] = ()
+    prose_slots: Container[int] = ()
+
 
 @dataclass(eq=False)
 class _Element:
     tag: str
     parent: "_Element | None"
+    name: str = ""
     mark: int = _UNMARKED
-    furniture: bool = False
+    furniture: int = _PLAIN
     invisible: bool = False
     holds_content: bool = False
     parts: list[str] = field(default_factory=list)
+    child_tags: set[str] = field(default_factory=set)
+    place: int = 0
     subtree: int | None = None
+    slot: int | None = None
 
 
 class _Block(NamedTuple):
@@ -66,16 +86,23 @@ class _Block(NamedTuple):
     text: str
     linked: int
 
+    @property
+    def weight(self) -> int:
+        """Its characters outside links."""
+        return max(len(self.text) - self.linked, 0)
+
 
 class Page:
     """A parsed page. Unclosed and stray tags are mended much as a browser would.
 
     A subtree's hash covers its block tags and its text, and is seeded with the `site`. It leaves out
-    attributes and inline markup, in which the copies of a template often differ.
+    attributes and inline markup, in which the copies of a template often differ. A slot's hash covers the
+    tags and first class names on the way to the element, and which tags its children have. Without
+    `use_markup`, no tag, role or name is taken for a sign of content or of furniture.
     """
 
-    def __init__(self, html: str | None, site: int | None):
-        self._seed = (site or 0) % 2**64
+    def __init__(self, html: str | None, site: int | None, use_markup: bool = True):
+        self._seed, self._use_markup = (site or 0) % 2**64, use_markup
         self._current = _Element("", None)
         self._elements, self._blocks, self._open = [self._current], [], Counter()
         self._pending, self._linked, self._in_link = [], 0, False
@@ -90,28 +117,53 @@ class Page:
         self._end_block()
         while self._current:
             self._close_current()
-        self._content = self._find_content()
+        self._content = self._find_content() if use_markup else self._blocks
+        self._prose = self._guess_prose()
 
     def subtrees(self) -> list[int]:
         """The distinct hashes of the subtrees that hold text."""
         return list({element.subtree for element in self._elements} - {None})
 
+    def slots(self) -> list[tuple[int, int, bool]]:
+        """Each slot that holds text, a hash of all that fills it, and whether it seems to hold the prose."""
+        fillings, prose = defaultdict(list), {element.slot for element in _around(self._prose)}
+        for element in self._elements:
+            if element.parts:
+                fillings[element.slot].append(str(element.subtree))
+        return [(slot, self._hash(filling), slot in prose) for slot, filling in fillings.items()]
+
     def identity(self) -> int:
-        """A hash that copies of an article share, whatever is marked as surrounding them."""
-        return self._hash([block.text for block in self._content])
+        """A hash that the copies of an article and most of its revisions share: that of its longest block."""
+        return self._hash([max((block.text for block in self._prose), key=len, default="")])
 
-    def main_text(self, recurring: Container[int], pervasive: Container[int]) -> tuple[str, int]:
-        """The text that is left without templates and furniture, and how many blocks were templates.
+    def main_text(self, templates: Templates = Templates()) -> tuple[str, int, int]:
+        """The text that is left, the number of blocks that were templates, and that which markup took then.
 
-        A `recurring` subtree is a template, except that authors also repeat themselves: one that
-        is part of the page's prose, or holds it, has to be `pervasive`.
+        Authors also repeat themselves, so a subtree that is part of the prose, or holds it, has to be
+        pervasive to count as a template. Even so it stays if most of the prose would go.
         """
-        prose, deleted = self._prose(), set()
+        prose = self._prose
+        if not (prose and prose[0].element.mark):
+            prose = [block for block in self._content if block.element.slot in templates.prose_slots] or prose
+        deleted = self._find_templates(templates, _around(prose), templates.pervasive)
+        lost = sum(len(block.text) for block in prose if block.element in deleted)
+        if 2 * lost > sum(len(block.text) for block in prose):
+            deleted = self._find_templates(templates, _around(prose), ())
+        n_left = sum(block.element not in deleted for block in self._blocks)
+        kept = [block.text for block in self._content if block.element not in deleted]
+        return "\n\n".join(kept), len(self._blocks) - n_left, n_left - len(kept)
+
+    def _find_templates(self, known: Templates, prose: set[_Element], in_prose: Container[int]) -> set:
+        deleted = set()
         for element in self._elements:
-            if element.parent in deleted or element.subtree in (pervasive if element in prose else recurring):
+            if element in prose:
+                is_template = element.subtree in in_prose
+            else:
+                recurs = element.subtree in known.recurring or element.subtree in known.pervasive
+                is_template = recurs or element.slot in known.rotating_slots
+            if is_template or element.parent in deleted:
                 deleted.add(element)
-        text = "\n\n".join(block.text for block in self._content if block.element not in deleted)
-        return text, sum(block.element in deleted for block in self._blocks)
+        return deleted
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -127,8 +179,9 @@ class Page:
         telling = _ATTRIBUTE.findall(attributes) if _TELLING_ATTRIBUTE.search(attributes) else ()
         if telling or tag in _BLOCKS or tag in _INVISIBLE:
             values = {name.lower(): value.strip("'\"") for name, value in telling}
-            element = _describe(tag, values, self._current)
+            element = _describe(tag, values, self._current, self._use_markup)
             if tag in _BLOCKS or element.invisible:
+                element.place = self._hash([str(self._current.place), tag, element.name])
                 self._elements.append(element)
                 self._current = element
                 self._open[tag] += 1
@@ -163,7 +216,9 @@ class Page:
         self._open[element.tag] -= 1
         if element.parts:
             element.subtree = self._hash([element.tag, *element.parts])
+            element.slot = self._hash([str(element.place), *sorted(element.child_tags)])
             if element.parent:
+                element.parent.child_tags.add(element.tag)
                 element.parent.parts.append(f"\r{element.subtree}")
         if element.parent and element.holds_content:
             element.parent.holds_content = True
@@ -172,53 +227,93 @@ class Page:
         return xxhash.xxh3_64_intdigest("\n".join(parts).encode(), self._seed) - 2**63
 
     def _find_content(self) -> list[_Block]:
-        """The blocks outside furniture that have the surest mark, or else are not mostly links."""
+        """The blocks outside furniture that have the surest mark, or else are not mostly links.
+
+        A mark counts only if its blocks have the title or half of the text, which a teaser has not.
+        """
+        self._spare_wrappers()
         for element in self._elements[1:]:
-            element.furniture = element.parent.furniture or (element.furniture and not element.holds_content)
+            own = _PLAIN if element.holds_content else element.furniture
+            element.furniture = element.parent.furniture or own
         blocks = [block for block in self._blocks if not block.element.furniture]
-        if surest := max((block.element.mark for block in blocks), default=_UNMARKED):
-            return [block for block in blocks if block.element.mark == surest]
-        return [block for block in blocks if 3 * block.linked < 2 * len(block.text)]
-
-    def _prose(self) -> set[_Element]:
-        """The elements around the marked content, or else around the longest run of sibling blocks."""
-        elements = [block.element for block in self._content]
-        if elements and not elements[0].mark:
-            lengths = Counter()
-            for block in self._content:
-                lengths[block.element.parent, block.element.tag] += len(block.text)
-            longest = max(lengths, key=lengths.get)
-            elements = [element for element in elements if (element.parent, element.tag) == longest]
-        prose = set()
-        for element in elements:
-            while element and element not in prose:
-                prose.add(element)
-                element = element.parent
-        return prose
-
-
-def _describe(tag: str, attributes: dict[str, str], parent: _Element) -> _Element:
-    role, words = attributes.get("role", "").lower(), set()
-    if "class" in attributes or "id" in attributes:
-        # A long id is usually a heading's anchor, made of the heading's own words.
-        id_words = _NAME_WORD.findall(attributes.get("id", ""))
-        words = _NAME_WORD.findall(attributes.get("class", "")) + (id_words if len(id_words) <= 2 else [])
-        words = set(map(str.lower, words))
+        content = [block for block in blocks if 3 * block.linked < 2 * len(block.text)]
+        for mark in (_MAIN, _ARTICLE):
+            marked = [block for block in blocks if block.element.mark >= mark]
+            titles = [block.element.mark >= mark for block in content if block.element.tag == "h1"]
+            if marked and (2 * _weight(marked) >= _weight(content) or titles and all(titles)):
+                content = marked
+        return content
+
+    def _spare_wrappers(self) -> None:
+        """Neither its name nor being a form makes furniture of what holds most of the page's prose."""
+        worst, nearest, held = {None: _PLAIN}, {None: None}, defaultdict(Counter)
+        for element in self._elements:
+            own = _PLAIN if element.holds_content else element.furniture
+            worst[element] = max(own, worst[element.parent])
+            nearest[element] = element if own else nearest[element.parent]
+        blocks = [block for block in self._blocks if worst[block.element] <= _SUSPECT]
+        for block in blocks:
+            held[nearest[block.element]].update(weight=block.weight, blocks=1, marked=block.element.mark)
+        is_marked_elsewhere, total = held[None]["marked"], _weight(blocks)
+        for element in reversed(self._elements):
+            if nearest[element] is element:
+                own = held[element]
+                held[nearest[element.parent]].update(own)
+                is_story = (own["blocks"] > 1 or element.tag == "form") and not is_marked_elsewhere
+                element.holds_content = 2 * own["weight"] > total and bool(own["marked"] or is_story)
+
+    def _guess_prose(self) -> list[_Block]:
+        """The marked content, or else the longest run of sibling blocks with the headings among them."""
+        if not self._content or all(block.element.mark for block in self._content):
+            return self._content
+        lengths = Counter()
+        for block in self._content:
+            lengths[block.element.parent, block.element.tag] += block.weight
+        parent, tag = max(lengths, key=lengths.get)
+        siblings = (block for block in self._content if block.element.parent is parent)
+        return [block for block in siblings if block.element.tag == tag or block.element.tag in _HEADINGS]
+
+
+def _weight(blocks: Iterable[_Block]) -> int:
+    return sum(block.weight for block in blocks)
+
+
+def _around(blocks: Iterable[_Block]) -> set[_Element]:
+    """The elements that hold any of `blocks`."""
+    found = set()
+    for element in (block.element for block in blocks):
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
+def _describe(tag: str, attributes: dict[str, str], parent: _Element, use_markup: bool) -> _Element:
+    names = [[*map(str.lower, _NAME_WORD.findall(name))] for name in attributes.get("class", "").split()]
+    hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    element = _Element(tag, parent, "-".join(names[0]) if names else "")
+    if use_markup:
+        _read_markup(element, attributes, names)
+    # A link is part of its sentence, whatever it is called.
+    is_inline_furniture = bool(element.furniture) and tag not in _BLOCKS and tag != "a"
+    element.invisible = parent.invisible or tag in _INVISIBLE or hidden or is_inline_furniture
+    return element
+
+
+def _read_markup(element: _Element, attributes: dict[str, str], names: list[list[str]]) -> None:
+    tag, parent, role = element.tag, element.parent, attributes.get("role", "").lower()
+    # A long id is usually a heading's anchor, made of the heading's own words.
+    id_words = [*map(str.lower, _NAME_WORD.findall(attributes.get("id", "")))]
+    names = [*names, id_words] if len(id_words) <= 2 else names
+    words = {word for name in names if _QUALIFIERS.isdisjoint(name[:1]) for word in name}
     is_main, is_body = "main" in (tag, role), attributes.get("itemprop") == "articleBody"
-    mark = _ARTICLE if is_body or "article" in (tag, role) else _MAIN if is_main else _UNMARKED
-    furniture = (
-        tag in _FURNITURE_TAGS
-        or role in _FURNITURE_ROLES
-        or not words.isdisjoint(_FURNITURE_WORDS)
-        or ((tag == "header" or "header" in words) and not parent.mark)
-    )
-    invisible = (
-        parent.invisible
-        or tag in _INVISIBLE
-        or (furniture and tag not in _BLOCKS)
-        or "hidden" in attributes
-        or ("style" in attributes and bool(_HIDING_STYLE.search(attributes["style"])))
-    )
+    own_mark = _ARTICLE if is_body or "article" in (tag, role) else _MAIN if is_main else _UNMARKED
+    element.mark = max(own_mark, parent.mark)
+    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or (tag == "header" and not parent.mark):
+        element.furniture = _FURNITURE
+    elif words & _COMMENT_WORDS:
+        element.furniture = _COMMENTS
+    elif tag == "form" or words & _FURNITURE_WORDS or ("header" in words and not parent.mark):
+        element.furniture = _SUSPECT
     # Whatever its name suggests, a wrapper around one of these is no furniture.
-    holds_content = is_main or is_body or (tag == "h1" and parent.mark == _ARTICLE)
-    return _Element(tag, parent, max(mark, parent.mark), furniture, invisible, holds_content)
+    element.holds_content = is_main or is_body or (tag == "h1" and parent.mark == _ARTICLE)

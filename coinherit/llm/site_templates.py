@@ -1,56 +1,71 @@
 """Main-text extraction that learns each site's templates from the site's own pages.
 
-Every element subtree is hashed, Spark counts the hashes per host, and the subtrees that recur on many
-of a host's pages are deleted. No count can expose what is unique to a page, such as reader comments,
-or the menus of a host with a page or two, so the page's markup decides about what is left.
+Every element subtree is hashed twice, and Spark counts both hashes per host. The hash of its text exposes
+what recurs word for word. That of its *slot*, which is its place and shape without any text, exposes
+menus and adverts that rotate: the slot is on many pages, and what fills it repeats. The slots also show
+where the host keeps its prose. Templates are deleted first.
+
+No count can expose what is unique to a page, such as reader comments, or the menus of a host with a page
+or two. For that remainder, the page's markup is the fallback.
 """
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinherit.llm.frames import column_function, spread_join, stored
-from coinherit.llm.html_page import Page
+from coinherit.llm.html_page import Page, Templates
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/:?#\s]+)"
+_SLOT = "struct<slot bigint, filling bigint, is_prose boolean>"
+_OUTLINE = f"struct<identity bigint, subtrees array<bigint>, slots array<{_SLOT}>>"
+_MAIN_TEXT = "struct<text string, n_template_blocks bigint, n_markup_blocks bigint>"
 
 
 def extract_main_text(
-    pages: DataFrame, min_pages: int = 3, min_prose_pages: int = 5, min_prose_share: float = 0.8
+    pages: DataFrame,
+    min_pages: int = 3,
+    min_prose_pages: int = 5,
+    min_prose_share: float = 0.8,
+    min_repeat_share: float = 0.1,
+    use_markup: bool = True,
 ) -> DataFrame:
-    """Each page's `page_id`, `url`, main `text` and `n_template_blocks`, the blocks that templates took.
+    """Each page's `page_id`, `url` and main `text`, with how many blocks templates and then markup took.
 
-    A subtree is a template if `min_pages` different pages of its host have it; copies of an article
-    count once. Within the article itself it takes `min_prose_pages` pages that make up
-    `min_prose_share` of the host. Character references are decoded, white space within a block
-    becomes one space, and the trimmed blocks are joined by two line feeds.
+    A subtree is a template if `min_pages` different pages of its host have it; copies and revisions of an
+    article count once. So is a slot of that many pages, of which `min_repeat_share` repeat another's
+    filling. Within the prose it takes `min_prose_pages` pages that make up `min_prose_share` of the host,
+    and most of a page's prose is never deleted. Character references are decoded, white space within a
+    block becomes one space, and the trimmed blocks are joined by two line feeds.
 
-    Every row gives one row, repeated ones and those without an id too. Null or empty `html` gives an
-    empty text, and long pages are read whole. A page without a host has no templates. Other
-    columns are ignored.
+    Every row gives one row, repeated ones and those without an id too, and no rows give none. Null or
+    empty `html` gives an empty text, and long pages are read whole. A page without a host has no
+    templates. Other columns are ignored.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     site, page = F.when(host.isNotNull(), F.xxhash64(host)), F.xxhash64("page_id", "url", "html")
     pages = pages.select("page_id", "url", "html", site.alias("site"), page.alias("page"))
+    outline = column_function(partial(_outlines, use_markup), _OUTLINE)("html", "site").alias("outline")
+    outlines = stored(pages.where("site IS NOT NULL").select("site", "page", outline))
 
-    counted = _recurring_subtrees(pages.where("site IS NOT NULL"), min_pages)
     pervasive = F.col("n_pages") >= F.greatest(F.lit(min_prose_pages), min_prose_share * F.col("site_pages"))
-    templates = counted.groupBy("page").agg(
-        F.collect_set("subtree").alias("recurring"),
-        F.collect_set(F.when(pervasive, F.col("subtree"))).alias("pervasive"),
-    )
-    extract = column_function(_main_texts, "struct<text string, n_template_blocks bigint>")
+    kind = F.when(pervasive, "pervasive").otherwise("recurring").alias("kind")
+    by_text = _recurring_subtrees(outlines, min_pages).select("page", F.col("subtree").alias("hash"), kind)
+    found = by_text.union(stored(_known_slots(outlines, min_pages, min_repeat_share)))
+    kinds = Templates._fields
+    hashes = (F.expr(f"collect_set(if(kind = '{kind}', hash, NULL)) AS {kind}") for kind in kinds)
+    extract = column_function(partial(_main_texts, use_markup), _MAIN_TEXT)
     return (
-        pages.join(stored(templates), "page", "left")
-        .select("page_id", "url", extract("html", "site", "recurring", "pervasive").alias("main"))
+        pages.join(stored(found.groupBy("page").agg(*hashes)), "page", "left")
+        .select("page_id", "url", extract("html", "site", *kinds).alias("main"))
         .select("page_id", "url", "main.*")
     )
 
 
-def _recurring_subtrees(pages: DataFrame, min_pages: int) -> DataFrame:
+def _recurring_subtrees(outlines: DataFrame, min_pages: int) -> DataFrame:
     """Each `page`'s subtrees that `n_pages` of its host's `site_pages` have, `min_pages` at least."""
-    outline = column_function(_outlines, "struct<identity bigint, subtrees array<bigint>>")
-    outlines = stored(pages.select("site", "page", outline("html", "site").alias("outline")))
     totals = outlines.groupBy("site").agg(F.count_distinct("outline.identity").alias("site_pages"))
     subtree = F.explode("outline.subtrees").alias("subtree")
     sightings = outlines.select("site", "page", "outline.identity", subtree)
@@ -60,12 +75,28 @@ def _recurring_subtrees(pages: DataFrame, min_pages: int) -> DataFrame:
     return spread_join(sightings.select("page", "subtree"), recurring.drop("site"), ["subtree"], "page")
 
 
-def _outlines(html: pa.Array, sites: pa.Array) -> list[tuple[int, list[int]]]:
-    return [(page.identity(), page.subtrees()) for page in map(Page, html.to_pylist(), sites.to_pylist())]
+def _known_slots(outlines: DataFrame, min_pages: int, min_repeat_share: float) -> DataFrame:
+    """Each `page`'s slots of the `kind` that mostly holds its host's prose, or that has rotating fillings."""
+    sightings = outlines.select("page", "outline.identity", F.inline("outline.slots"))
+    once = sightings.groupBy("slot", "identity").agg(F.min("filling"), F.max("is_prose"))
+    kind = f"""CASE
+        WHEN count(*) < {min_pages} THEN NULL
+        WHEN 2 * count_if(is_prose) >= count(*) THEN 'prose_slots'
+        WHEN count(*) - count(DISTINCT filling) >= greatest({min_pages} - 1, {min_repeat_share} * count(*))
+            THEN 'rotating_slots'
+    END AS kind"""
+    slots = once.toDF("slot", "identity", "filling", "is_prose").groupBy("slot").agg(F.expr(kind)).dropna()
+    known = spread_join(sightings.select("page", "slot"), slots, ["slot"], "page")
+    return known.select("page", "slot", "kind")
+
+
+def _outlines(use_markup: bool, html: pa.Array, sites: pa.Array) -> list[tuple]:
+    pages = (Page(*each, use_markup) for each in zip(html.to_pylist(), sites.to_pylist()))
+    return [(page.identity(), page.subtrees(), page.slots()) for page in pages]
 
 
-def _main_texts(*columns: pa.Array) -> list[tuple[str, int]]:
+def _main_texts(use_markup: bool, *columns: pa.Array) -> list[tuple[str, int, int]]:
     return [
-        Page(html, site).main_text(set(recurring or ()), set(pervasive or ()))
-        for html, site, recurring, pervasive in zip(*(column.to_pylist() for column in columns))
+        Page(html, site, use_markup).main_text(Templates(*(set(hashes or ()) for hashes in known)))
+        for html, site, *known in zip(*(column.to_pylist() for column in columns))
     ]

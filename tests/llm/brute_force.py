@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 _BASE_SECRETS = (
     ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
@@ -143,3 +143,57 @@ def bm25_ranking(texts: dict, queries: dict, k: int) -> list[tuple]:
         best = sorted(filter(scores.get, scores), key=lambda no: (-scores[no], no))[:k]
         rows += [(query_id, rank, no, scores[no]) for rank, no in enumerate(best, 1)]
     return rows
+
+
+def as_html(tree: tuple | str) -> str:
+    """A tree is a text, or a tag followed by trees."""
+    return tree if isinstance(tree, str) else f"<{tree[0]}>{''.join(map(as_html, tree[1:]))}</{tree[0]}>"
+
+
+def without_templates(pages: list[tuple[str, list]], min_pages: int) -> list[str]:
+    """The text of each host's page of trees, without the subtrees that so many of its pages have."""
+
+    def subtrees(trees) -> set:
+        return {each for tree in trees if isinstance(tree, tuple) for each in {tree} | subtrees(tree[1:])}
+
+    def texts(host: str, tree: tuple | str) -> list[str]:
+        if isinstance(tree, str):
+            return [tree]
+        return [text for child in tree[1:] if counts[host, tree] < min_pages for text in texts(host, child)]
+
+    counts = Counter((host, subtree) for host, trees in pages for subtree in subtrees(trees))
+    return ["\n\n".join(text for tree in trees for text in texts(host, tree)) for host, trees in pages]
+
+
+def tf_idf(text: str, corpus: list[str]) -> dict[str, float]:
+    """The unit vector of a text's letter n-grams, spelled out instead of hashed."""
+
+    def ngrams(text: str) -> Counter:
+        letters = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+        return Counter(letters[at : at + n] for n in range(1, 5) for at in range(len(letters) - n + 1))
+
+    holders = Counter(gram for each in corpus for gram in ngrams(each))
+    vector = {
+        gram: (1 + math.log(count)) * (1 + math.log((1 + len(corpus)) / (1 + holders[gram])))
+        for gram, count in ngrams(text).items()
+    }
+    length = math.hypot(*vector.values())
+    return {gram: weight / length for gram, weight in vector.items()}
+
+
+def class_probabilities(embeddings: dict, output: list[list[float]], shares: dict) -> list[float]:
+    hidden = [sum(share * embeddings[no][k] for no, share in shares.items()) for k in range(len(output))]
+    odds = [math.exp(math.sumprod(hidden, column)) for column in zip(*output)]
+    return [each / sum(odds) for each in odds]
+
+
+def merge_with_dropout(text: str, scores: dict[str, float], is_skipped) -> list[str]:
+    """Make the best and then leftmost merge that `is_skipped` allows for its place, until there is none."""
+    pieces = list(enumerate(text))
+    while True:
+        merges = [(at, left + right, no) for no, ((at, left), (_, right)) in enumerate(pairwise(pieces))]
+        allowed = [merge for merge in merges if merge[1] in scores and not is_skipped(*merge[:2])]
+        if not allowed:
+            return [piece for _, piece in pieces]
+        at, piece, no = max(allowed, key=lambda merge: scores[merge[1]])
+        pieces[no : no + 2] = [(at, piece)]

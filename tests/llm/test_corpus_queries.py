@@ -1,8 +1,10 @@
 """The queries and the pipeline on a whole corpus."""
 
+import hashlib
 import html
 import re
 import zlib
+from collections import Counter
 from fractions import Fraction
 from pathlib import Path
 
@@ -17,6 +19,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from coinherit.llm import queries
 from coinherit.llm.frames import stored
+from coinherit.llm.site_templates import extract_main_text
 from coinherit.llm.tokens import tokenizer_file
 from coinherit.parallel import batches
 from tests.compare import assert_same_rows
@@ -64,18 +67,38 @@ def test_queries_equal_their_statements_although_tasks_are_lost(spark, corpus, f
     assert_same_rows(getattr(queries, name)(spark, corpus).toArrow(), expected)
 
 
-def test_page_texts_are_the_articles(spark, corpus):
+def articles(corpus: str) -> dict:
     expected = {}
     for page_id, page in column(corpus, "pages", "html").items():
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
         blocks = (html.unescape(re.sub("<[^>]*>", " ", block)) for block in blocks)
         blocks = (" ".join(brute_force.words(block)) for block in blocks)
         expected[page_id] = "\n\n".join(filter(None, blocks))
+    return expected
+
+
+def test_page_texts_are_the_articles(spark, corpus):
     rows = queries.page_texts(spark, corpus).collect()
-    assert {row.page_id: row.text for row in rows} == expected
+    assert {row.page_id: row.text for row in rows} == articles(corpus)
     assert all(row.n_chars == len(row.text) for row in rows) and any(row.n_template_blocks for row in rows)
 
 
+def test_templates_alone_give_the_articles_of_large_hosts(spark, data_dir):
+    corpus = str(data_dir / "sf0.1")
+    hosts = {no: url.split("/")[2].lower() for no, url in column(corpus, "pages", "url").items()}
+    sizes, expected = Counter(hosts.values()), articles(corpus)
+    rows = extract_main_text(queries.read_table(spark, corpus, "pages"), use_markup=False).collect()
+    large = [row for row in rows if sizes[hosts[row.page_id]] >= 40]
+    assert len(large) > 1000 and all(row.text == expected[row.page_id] for row in large)
+
+
+def test_near_copies_equal_brute_force(spark, corpus):
+    sets = {no: brute_force.shingles(text, 5) for no, text in column(corpus, "documents", "text").items()}
+    lowest = brute_force.lowest_linked(sets, brute_force.similar_pairs(sets, Fraction(4, 5)))
+    expected = [(no, len(sets[no]), lowest[no]) for no in sorted(sets)]
+    assert sorted(queries.near_copies(spark, corpus).collect()) == expected
+
+
 def test_held_out_languages(spark, corpus):
     truth, rows = column(corpus, "documents", "lang"), queries.document_languages(spark, corpus).collect()
     assert sorted(row[:2] for row in rows) == [(no, zlib.crc32(b"%d" % no) % 4 == 2) for no in sorted(truth)]
@@ -103,6 +126,7 @@ def test_secret_spans(spark, corpus):
         base = [":".join(map(str, span)) for span in brute_force.base_secrets(texts[row.doc_id])]
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == base
         assert row.n_assign + row.n_access + row.n_hex == len(base)
+        assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
 
 
 def test_packed_pieces_have_the_tokenizers_ids_and_waste_little(spark, corpus, tokenizer_dir):
@@ -147,6 +171,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tokenizer_di
     assert {row.doc_id for row in packed.collect()} == redacted.keys()
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("exact_dedup", [2, 4, 5]),
+        ("ngram_jaccard_join", [1, 2, 3]),
+        ("secret_scan", [1, 2, 3, 4, 4, 5, None]),
+        ("best_fit_packing", [1, 2, 3, 4, 5]),
+    ],
+)
+def test_each_stage_takes_odd_rows_directly(spark, corpus, tokenizer_dir, name, kept):
+    long = " ".join(f"w{no}" for no in range(30_000))
+    rows = [(1, None), (2, ""), (3, long), (4, long), (4, long), (5, f"{long} more"), (None, "x")]
+    result = dict(corpus_pipeline.STAGES)[name](spark, made_up.documents(spark, rows), corpus)
+    firsts = result.where("piece = 0") if name == "best_fit_packing" else result
+    assert sorted((row.doc_id for row in firsts.select("doc_id").collect()), key=str) == kept
+
+
 def test_the_pipeline_on_an_empty_corpus(spark, corpus, tokenizer_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(f"{corpus}/{name}")[:0], tmp_path / name)

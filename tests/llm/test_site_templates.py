@@ -6,15 +6,16 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from coinherit.llm.html_page import Page
+from coinherit.llm.html_page import Page, Templates
 from coinherit.llm.site_templates import extract_main_text
-from tests.llm import made_up
+from tests.llm import brute_force, made_up
 
 
-def main_texts(spark, pages) -> list[str]:
+def main_texts(spark, pages, **options) -> list[str]:
     rows = [(page_id, url, html) for page_id, (url, html) in enumerate(pages)]
     table = spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(3)
-    return [row.text for row in sorted(extract_main_text(made_up.with_clashing_columns(table)).collect())]
+    found = extract_main_text(made_up.with_clashing_columns(table), **options)
+    return [row.text for row in sorted(found.collect())]
 
 
 @pytest.mark.parametrize(
@@ -33,16 +34,54 @@ def main_texts(spark, pages) -> list[str]:
         ("<div>" * 5000 + "deep", "deep"),
         ("<![if x]>a < b", "a < b"),
         ("<nav>only</nav>", ""),
+        ("<div class='content has-sidebar'><article><h2>t</h2><p>a</article></div>", "t\n\na"),
+        ("<div class=sidebar-layout><h2>t</h2><p>story</p><div class=sidebar>s</div></div>", "t\n\nstory"),
+        ("<article class='post category-social tag-ads promo'><h2>t</h2><p>a</article>", "t\n\na"),
+        ("<form><div class=menu>m</div><div>a story</div></form>", "a story"),
+        ("<main><h1>t</h1><p>Long body</p><article>teaser</article></main>", "t\n\nLong body\n\nteaser"),
+        ("See <a class='related' href=x>this study</a> now", "See this study now"),
+        ("<div class=ad><p>a long advert<p>in two parts</div><article>a</article><form>sign up</form>", "a"),
     ],
 )
 def test_markup_alone(html, text):
-    assert Page(html, None).main_text((), ()) == (text, 0)
+    assert Page(html, None).main_text()[:2] == (text, 0)
 
 
 @given(st.lists(st.sampled_from("<p> </p> <li> <td> <nav> <a </ <!-- <![ > &# x <script> <div>".split())))
 def test_tag_soup_never_fails(pieces):
     page = Page("".join(pieces), 1)
-    assert page.main_text(page.subtrees(), page.subtrees())[0] == ""
+    everything = Templates(page.subtrees(), page.subtrees(), [slot for slot, _, _ in page.slots()])
+    assert bool(page.main_text(everything)[0]) == bool(page.main_text()[0])
+
+
+def test_deleted_subtrees_equal_a_plain_count(spark):
+    rng, trees = random.Random(4), []
+    for no in range(40):
+        boxes = [("div", *(("li", f"item {rng.randrange(40)}") for _ in range(2))) for _ in range(3)]
+        trees.append((f"//host{no % 3}", [*boxes, ("section", ("p", made_up.prose(rng, 30)))]))
+    pages = [(host, "".join(map(brute_force.as_html, page))) for host, page in trees]
+    found = main_texts(spark, pages, min_repeat_share=1, use_markup=False)
+    assert found == brute_force.without_templates(trees, 3) != brute_force.without_templates(trees, 99)
+
+
+def test_rotating_adverts_go_even_where_they_are_new(spark):
+    rng = random.Random(5)
+    articles = [(made_up.prose(rng, 4), made_up.prose(rng, 2 if no == 7 else 40)) for no in range(20)]
+    pages = [
+        ("//a", f"<div>Buy our fine product number {no % 16} today</div><h1>{title}</h1><div><p>{body}</div>")
+        for no, (title, body) in enumerate(articles)
+    ]
+    assert main_texts(spark, pages) == [*map("\n\n".join, articles)]
+
+
+def test_revisions_of_one_story_keep_it(spark):
+    rng = random.Random(6)
+    story = [made_up.prose(rng, count) for count in (30, 40, 30)]
+    dated = [[f"Updated {no} May", *story] for no in range(5)]
+    reworded = [[story[0], f"{story[1]} {no}", story[2]] for no in range(5)]
+    pages = [("//a", f"<div>{blocks[0]}</div><p>{'<p>'.join(blocks[1:])}") for blocks in dated]
+    pages += [("//b", f"<article><p>{'<p>'.join(blocks)}</article>") for blocks in reworded]
+    assert main_texts(spark, pages) == [*map("\n\n".join, dated + reworded)]
 
 
 def test_templates_are_found_without_any_telling_markup_and_per_host(spark):
