@@ -7,7 +7,7 @@ to the centroid with the greatest cosine, and is rejected if even that one is un
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,28 +15,64 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinherit.functions.arrays import Batches, Columns, from_rows, unit_rows
-from coinherit.llm.frames import column_function, lane
+from coinherit.functions.arrays import Batches, Columns, to_lists, unit_rows
+from coinherit.llm.frames import column_function, lane, stored
 from coinherit.llm.hashing import Bags, code_points, ngram_cells
-from coinherit.llm.ragged import offsets_of, text_blocks
-from coinherit.parallel.batches import map_groups, sum_matrices
+from coinherit.llm.ragged import offsets_of, owners_of, ranges, text_blocks
+from coinherit.parallel.batches import map_groups, parallelism, sum_matrices
+from coinherit.parallel.joins import attach
 
 UNDETERMINED = "und"
 
 ORDERS = range(1, 5)
 FEATURE_BITS = 16
 
-# Every task holds the centroids, which this limits to 128 MB.
-MAX_CENTROIDS = 512
+# Every task holds the centroids. They share this many weights, and each keeps its heaviest n-grams.
+MAX_WEIGHTS = 2**23
 
 _KMEANS_PASSES = 8
 _MIN_CALIBRATION_TEXTS = 10
 _VERDICT = "struct<lang string, nearest string, score double, rejected boolean, n_features int>"
 
 
+@dataclass(frozen=True)
+class Centroids:
+    """So many sparse vectors, as the numbers of those that have each n-gram and their weights for it."""
+
+    count: int
+    by_feature: Bags
+
+    @classmethod
+    def of(cls, features: pa.Array, weights: pa.Array) -> "Centroids":
+        """From each centroid's list of features and its list of their weights."""
+        flat = features.flatten().to_numpy()
+        order = np.argsort(flat, kind="stable")
+        offsets = offsets_of(np.bincount(flat, minlength=2**FEATURE_BITS))
+        numbers = features.value_parent_indices().to_numpy().astype(np.int32)
+        return cls(len(features), Bags(offsets, numbers[order], weights.flatten().to_numpy()[order]))
+
+    def cosines(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        if self._table is not None:
+            return weights @ self._table.take(features, axis=0)
+        offsets, numbers, values = self.by_feature
+        sizes = offsets[features + 1] - offsets[features]
+        entries = ranges(offsets[features], sizes)
+        return np.bincount(numbers[entries], values[entries] * np.repeat(weights, sizes), self.count)
+
+    @cached_property
+    def _table(self) -> np.ndarray | None:
+        """The same weights with all zeros written out, which is quicker to read where there is room."""
+        if self.count * 2**FEATURE_BITS > MAX_WEIGHTS:
+            return None
+        offsets, numbers, values = self.by_feature
+        table = np.zeros((2**FEATURE_BITS, self.count), np.float32)
+        table[owners_of(np.diff(offsets)), numbers] = values
+        return table
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Column i of `centroids` belongs to `languages[i]`.
+    """Number i of the `centroids` belongs to `languages[i]`.
 
     Short texts lie further from any centroid than long ones, so the least accepted cosine is given
     by `floors` for texts with 2 ** `floor_sizes` distinct n-grams.
@@ -44,7 +80,7 @@ class LanguageModel:
 
     idf: np.ndarray
     languages: tuple[str, ...]
-    centroids: np.ndarray
+    centroids: Centroids
     floor_sizes: tuple[float, ...] = (0.0,)
     floors: tuple[float, ...] = (0.0,)
 
@@ -60,21 +96,20 @@ class LanguageModel:
 
         Document frequencies and the rejection distances, `max_deviations` standard deviations
         beyond the mean, come from all of them. Only the centroids are fitted on a sample: at most
-        `sample_per_language` distinct texts of each language, chosen by hash.
+        `sample_per_language` distinct texts of each language, chosen by hash, however often each is
+        repeated. There may be any number of languages. Other columns are ignored.
         """
         examples = examples.select("text", "lang").dropna()
-        counts = examples.groupBy("lang").count()
-        sizes = dict(counts.take(MAX_CENTROIDS // centroids_per_language + 1))
-        if len(sizes) * centroids_per_language > MAX_CENTROIDS:
-            raise ValueError(f"the languages would need more than {MAX_CENTROIDS} centroids")
+        n_examples, n_languages = examples.agg(F.count("*"), F.count_distinct("lang")).first()
         frequencies = sum_matrices(examples.select("text"), _document_frequencies, [2**FEATURE_BITS])
-        idf = (np.log((1 + sum(sizes.values())) / (1 + frequencies)) + 1).astype(np.float32)
-
-        cluster = partial(_cluster, idf, centroids_per_language)
-        sample = _sample(examples, sizes, sample_per_language)
-        found = sorted(map_groups(sample, ["lang"], cluster, "lang string, centroid binary").collect())
-        centroids = np.frombuffer(b"".join(row.centroid for row in found), np.float32).reshape(-1, len(idf))
-        model = cls(idf, tuple(row.lang for row in found), centroids.T.copy())
+        idf = (np.log((1 + n_examples) / (1 + frequencies)) + 1).astype(np.float32)
+
+        n_kept = max(MAX_WEIGHTS // max(n_languages * centroids_per_language, 1), 1)
+        cluster = partial(_cluster, idf, centroids_per_language, n_kept)
+        schema = "lang string, features array<int>, weights array<float>"
+        found = map_groups(_sample(examples, sample_per_language), ["lang"], cluster, schema).toArrow()
+        languages, *lists = (column.combine_chunks() for column in found.sort_by("lang").columns)
+        model = cls(idf, tuple(languages.to_pylist()), Centroids.of(*lists))
         return model._calibrated(examples, max_deviations)
 
     def identify(self, text: Column | str) -> Column:
@@ -91,7 +126,7 @@ class LanguageModel:
         for features, weights in _vectors(self.idf, texts):
             nearest, score, rejected = UNDETERMINED, 0.0, True
             if len(features) and self.languages:
-                cosines = weights @ self.centroids.take(features, axis=0)
+                cosines = self.centroids.cosines(features, weights)
                 nearest, score = self.languages[cosines.argmax()], min(float(cosines.max()), 1.0)
                 rejected = bool(score <= self._floor(len(features)))
             verdicts.append((UNDETERMINED if rejected else nearest, nearest, score, rejected, len(features)))
@@ -144,17 +179,22 @@ def _document_frequencies(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield np.bincount(_ngram_counts(block["text"]).features, minlength=2**FEATURE_BITS)
 
 
-def _sample(examples: DataFrame, sizes: dict[str, int], bound: int) -> DataFrame:
-    """At most `bound` distinct texts per language; large languages are thinned before any shuffle."""
-    strides = (F.lit(value) for lang, size in sizes.items() for value in (lang, size // (2 * bound) + 1))
-    stride = F.create_map(*strides).cast("map<string, bigint>")[F.col("lang")]
-    drawn = examples.where(lane(stride, "text") == 0).distinct()
-    number = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    return drawn.withColumn("number", number).where(F.col("number") <= bound)
+def _sample(examples: DataFrame, bound: int) -> DataFrame:
+    """Each language's `bound` distinct texts with the smallest hashes. Only hashes move to find those."""
+
+    def smallest(hashes: DataFrame, *keys: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("number"))
+        return hashes.withColumn("place", place).where(F.col("place") <= bound)
+
+    hashed = examples.withColumn("number", F.xxhash64("text"))
+    salted = hashed.select("lang", "number", lane(parallelism(examples.sparkSession), "number").alias("salt"))
+    drawn = smallest(smallest(salted.distinct(), "lang", "salt"), "lang")
+    limits = stored(drawn.groupBy("lang").agg(F.max("number").alias("last")))
+    return attach(hashed, limits, ["lang"], "number").where("number <= last").distinct()
 
 
-def _cluster(idf: np.ndarray, k: int, batches: Batches) -> Iterator[Columns]:
-    """Spherical k-means of one language's sample."""
+def _cluster(idf: np.ndarray, k: int, n_kept: int, batches: Batches) -> Iterator[Columns]:
+    """Spherical k-means of one language's sample. A centroid keeps `n_kept` n-grams at most."""
     numbered = {}
     for batch in text_blocks(batches):
         numbered.update(zip(batch["number"].to_pylist(), _vectors(idf, batch["text"])))
@@ -167,5 +207,7 @@ def _cluster(idf: np.ndarray, k: int, batches: Batches) -> Iterator[Columns]:
         centroids = unit_rows(centroids[centroids.any(axis=1)])
         columns = centroids.T.copy()
         assigned = [(weights @ columns.take(features, axis=0)).argmax() for features, weights in vectors]
-    lang = pa.repeat(batch["lang"][0], len(centroids))
-    yield {"lang": lang, "centroid": from_rows(centroids.view(np.uint8))}
+    for centroid in centroids:
+        kept = np.argsort(-centroid, kind="stable")[: min(n_kept, np.count_nonzero(centroid))]
+        lists = {"features": kept, "weights": centroid[kept] / np.linalg.norm(centroid[kept])}
+        yield {"lang": batch["lang"][:1]} | {name: to_lists(lists[name], [len(kept)]) for name in lists}

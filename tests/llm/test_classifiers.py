@@ -3,13 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from coinherit.llm import language, quality
 from coinherit.llm.language import LanguageModel
 from coinherit.llm.quality import SubwordClassifier, Training
-from tests.llm import made_up
+from tests.llm import brute_force, made_up
 
 KNOWN = ("aa", "bb", "cc")
 
@@ -44,7 +45,7 @@ def test_unseen_texts_get_their_language(spark, languages):
     assert [verdict.lang for verdict in found] == [*truth, "cc", "aa"] and found[0] == found[-1]
     assert all(0 < verdict.score <= 1 for verdict in found)
     assert set(languages.languages) == set(KNOWN) and len(languages.languages) > 2 * len(KNOWN)
-    np.testing.assert_allclose(np.linalg.norm(languages.centroids, axis=0), 1, rtol=1e-4)
+    np.testing.assert_allclose(np.linalg.norm(languages.centroids._table, axis=0), 1, rtol=1e-4)
 
 
 def test_an_unknown_language_is_rejected_and_no_letters_are_undetermined(spark, languages):
@@ -54,18 +55,45 @@ def test_an_unknown_language_is_rejected_and_no_letters_are_undetermined(spark,
     assert blank == [("und", "und", 0.0, True, 0)] * 3
 
 
+def test_scores_equal_plain_tf_idf_cosines(spark):
+    rng = random.Random(4)
+    corpus, texts = ([made_up.prose(rng, 8, lang) for lang in KNOWN] for _ in range(2))
+    model = LanguageModel.fit(examples(spark, [*zip(corpus, KNOWN)]))
+    for text, verdict in zip(texts, apply(spark, model.identify, texts)):
+        vector, centroids = brute_force.tf_idf(text, corpus), [brute_force.tf_idf(x, corpus) for x in corpus]
+        cosines = [sum(vector[gram] * centroid.get(gram, 0) for gram in vector) for centroid in centroids]
+        assert verdict.nearest == KNOWN[np.argmax(cosines)]
+        assert verdict.score == pytest.approx(max(cosines), abs=0.02)
+
+
+def test_many_copies_of_one_text_teach_its_language(spark):
+    rows = [(made_up.prose(random.Random(5), 6, lang), lang) for lang in made_up.SYLLABLES]
+    copies = examples(spark, rows).withColumn("copy", F.expr("explode(sequence(1, 20000))"))
+    found = apply(spark, LanguageModel.fit(copies).identify, [text for text, _ in rows])
+    assert [verdict.lang for verdict in found] == [*made_up.SYLLABLES]
+
+
+def test_two_hundred_languages_fit_in_a_model_of_bounded_size(spark, monkeypatch):
+    def text(lang: int) -> str:
+        return "".join(rng.choices([" ", *(chr(0x4E00 + 3 * lang + no) for no in range(6))], k=150))
+
+    rng = random.Random(6)
+    monkeypatch.setattr(language, "MAX_WEIGHTS", 80_000)
+    model = LanguageModel.fit(examples(spark, [(text(no), str(no)) for no in [*range(200)] * 8]))
+    assert len(model.centroids.by_feature.values) <= 80_000
+    found = apply(spark, model.identify, [*map(text, range(200))])
+    assert [verdict.nearest for verdict in found] == [*map(str, range(200))]
+
+
 def test_the_language_model_does_not_depend_on_row_order(spark, languages, training_rows):
     again = LanguageModel.fit(examples(spark, training_rows[::-1]), sample_per_language=60)
-    assert np.array_equal(again.centroids, languages.centroids)
+    assert np.array_equal(again.centroids._table, languages.centroids._table)
 
 
-def test_ties_no_examples_and_too_many_languages(spark, monkeypatch):
+def test_ties_and_no_examples(spark):
     twins = examples(spark, [("same", "zz"), ("same", "yy")])
     assert apply(spark, LanguageModel.fit(twins).identify, ["same"])[0].lang == "yy"
     assert apply(spark, LanguageModel.fit(examples(spark, [])).identify, ["text"])[0].nearest == "und"
-    monkeypatch.setattr(language, "MAX_CENTROIDS", 4)
-    with pytest.raises(ValueError, match="centroids"):
-        LanguageModel.fit(twins)
 
 
 def graded_texts(seed: int, count: int) -> list[tuple[str, int]]:
@@ -102,3 +130,22 @@ def test_one_class_or_no_examples(spark):
     model = fit(spark, [(1, "good text")], [(1, 1)])
     assert apply(spark, model.probabilities, ["other text"])[0][1] > 0.5
     assert made_up.documents(spark, []).where(model.probabilities(F.col("text"))[1] > 0).isEmpty()
+
+
+def test_a_step_follows_the_numerical_gradient_of_a_plain_forward_pass():
+    text, training = "tako mi mi", Training(epochs=1, min_steps=1)
+    example = pa.record_batch({"doc_id": [1], "label": [1], "task": [0], "text": [text]})
+    (trained,) = quality._descend(training, [example])
+    learned, output = quality._layers(np.frombuffer(trained["weights"][0], np.float32), training)
+    shares = dict(zip(*(each.tolist() for each in next(quality._bags(pa.array([text]))))))
+
+    def forward(embeddings: np.ndarray) -> list[float]:
+        rows = {no: embeddings[no].tolist() for no in shares}
+        return brute_force.class_probabilities(rows, output.tolist(), shares)
+
+    assert quality._probabilities(learned @ output, pa.array([text]))[0] == pytest.approx(forward(learned))
+    rate, nudged = training.learning_rate / sum(np.square([*shares.values()])), np.zeros(learned.shape)
+    for cell in ((no, no % training.dimensions) for no in shares):
+        nudged[cell] = 1e-4
+        assert learned[cell] == pytest.approx(rate * np.log(2 * forward(nudged)[1]) / 1e-4, rel=1e-3)
+        nudged[cell] = 0
