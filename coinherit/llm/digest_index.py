@@ -30,7 +30,7 @@ _CONTENT = "doc_id bigint, text string, digest binary, bucket bigint"
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """`DigestIndex.groups` of a new index of `docs`."""
+    """`DigestIndex.groups` of a new index of `docs`. An empty table gives no rows."""
     return DigestIndex.empty(docs.sparkSession, docs.count()).insert(docs).groups()
 
 

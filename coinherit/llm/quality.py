@@ -62,7 +62,8 @@ class SubwordClassifier:
 
         At most `max_examples` labelled documents are used, chosen by a hash of their ids. Labels
         that are null, out of range or of no document are ignored; of several labels or texts for
-        one id the greatest counts. Without any example, all classes are equally likely.
+        one id the greatest counts. Without any example, all classes are equally likely. Other columns
+        are ignored.
         """
         if max_examples > MAX_EXAMPLES:
             raise ValueError(f"at most {MAX_EXAMPLES} examples can be used")

@@ -114,6 +114,8 @@ class Scanner:
         """An array of each secret's `kind`, `start` and `end` in code points, the end exclusive.
 
         It is ordered by start and then as the rules are. A null or empty text has no secrets.
+        Each row is taken by itself, so repeated rows get equal results, other columns play no part, and
+        an empty table stays empty.
         """
         return column_function(self._find, "array<struct<kind string, start int, end int>>")(text)
 

@@ -83,6 +83,9 @@ class PieceCodec:
         draw anew; null is a key like any other. A null text gives null, and an empty one no ids.
         Without dropout the ids are SentencePiece's own, except that a literal U+2581, which that
         would turn into a space, is spelled in bytes.
+
+        Each row is taken by itself, so repeated rows get equal results, other columns play no part, and
+        an empty table stays empty.
         """
         if not 0 <= dropout <= 1:
             raise ValueError("dropout is a probability")

@@ -51,6 +51,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Null and empty texts have no words, texts shorter than the window lose none, and long texts are
     read whole. Null and repeated ids and other columns are treated as `frames.documents` says.
+    An empty table gives no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

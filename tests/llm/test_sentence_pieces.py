@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from coinherit.llm import sentence_pieces
+from coinherit.llm.hashing import GOLDEN, mix
 from coinherit.llm.sentence_pieces import PieceCodec
 from coinherit.llm.tokens import tokenizer_file
-from tests.llm import made_up
+from tests.llm import brute_force, made_up
 
 FRAGMENTS = st.sampled_from([" ", "   ", "the", "ing", "aaaa", "tion", "\n", "==", "é", "漢", "<s>", "<0x41>"])
 TEXTS = st.lists(st.lists(FRAGMENTS | st.text(max_size=3), max_size=20).map("".join), min_size=1, max_size=4)
@@ -52,6 +54,18 @@ def test_any_segmentation_decodes_and_equals_that_of_a_plain_heap(codec, texts,
         assert encode(codec, texts, dropout) == ids
 
 
+@pytest.mark.parametrize("dropout", [0.1, 0.4])
+def test_dropout_equals_merging_one_pair_at_a_time(codec, library, dropout):
+    def is_skipped(at: int, piece: str) -> bool:
+        draw = (at + library.piece_to_id(piece) * int(GOLDEN)) % 2**64
+        return int(mix(np.array([draw], np.uint64))[0]) >> 32 < int(dropout * 2**32)
+
+    text = f"unbelievably  interesting notation {made_up.prose(random.Random(1), 25)}"
+    scores = {library.id_to_piece(no): library.get_score(no) for no in range(len(library))}
+    pieces = brute_force.merge_with_dropout(f" {text}".replace(" ", "▁"), scores, is_skipped)
+    assert encode(codec, [text], dropout)[0].as_py() == library.piece_to_id(pieces) != library.encode(text)
+
+
 def test_merges_are_skipped_at_the_given_rate(codec):
     lengths = [len(encode(codec, [" ".join("a" * 20_000)], dropout)[0]) for dropout in (0, 0.1, 1)]
     assert lengths == [20_000, pytest.approx(22_000, abs=150), 40_000]
