@@ -49,6 +49,10 @@ _TELLING_ATTRIBUTE = re.compile("class|hidden|id|role|itemprop|style", re.IGNORE
 _NAME_WORD = re.compile(r"[A-Za-z][a-z]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A site's pages repeat the same few start tags, so what those come to is remembered.
+_REMEMBERED, _REMEMBERED_CHARACTERS = 2**12, 200
+_DESCRIPTIONS = {}
+
 # How surely an element holds the page's own content.
 _UNMARKED, _MAIN, _ARTICLE = range(3)
 
@@ -65,31 +69,27 @@ class Templates(NamedTuple):
     prose_slots: Container[int] = ()
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class _Element:
     tag: str
     parent: "_Element | None"
-    name: str = ""
+    place: int
     mark: int = _UNMARKED
     furniture: int = _PLAIN
     invisible: bool = False
     holds_content: bool = False
     parts: list[str] = field(default_factory=list)
     child_tags: set[str] = field(default_factory=set)
-    place: int = 0
     subtree: int | None = None
     slot: int | None = None
 
 
 class _Block(NamedTuple):
+    """A block's `weight` is the number of its characters outside links."""
+
     element: _Element
     text: str
-    linked: int
-
-    @property
-    def weight(self) -> int:
-        """Its characters outside links."""
-        return max(len(self.text) - self.linked, 0)
+    weight: int
 
 
 class Page:
@@ -103,7 +103,7 @@ class Page:
 
     def __init__(self, html: str | None, site: int | None, use_markup: bool = True):
         self._seed, self._use_markup = (site or 0) % 2**64, use_markup
-        self._current = _Element("", None)
+        self._current = _Element("", None, self._seed)
         self._elements, self._blocks, self._open = [self._current], [], Counter()
         self._pending, self._linked, self._in_link = [], 0, False
         leading, *rest = _MARKUP.split(html or "")
@@ -176,12 +176,14 @@ class Page:
             self._add_text(" ")
         if tag in _VOID or tag in ("html", "head", "body") or (tag == "svg" and attributes.endswith("/")):
             return
-        telling = _ATTRIBUTE.findall(attributes) if _TELLING_ATTRIBUTE.search(attributes) else ()
+        telling = attributes if attributes and _TELLING_ATTRIBUTE.search(attributes) else ""
         if telling or tag in _BLOCKS or tag in _INVISIBLE:
-            values = {name.lower(): value.strip("'\"") for name, value in telling}
-            element = _describe(tag, values, self._current, self._use_markup)
+            parent = self._current
+            describe = _describe if len(telling) > _REMEMBERED_CHARACTERS else _described
+            name, *traits = describe(tag, telling, parent.mark, self._use_markup)
+            element = _Element(tag, parent, _extended(parent.place, tag, name), *traits)
+            element.invisible |= parent.invisible
             if tag in _BLOCKS or element.invisible:
-                element.place = self._hash([str(self._current.place), tag, element.name])
                 self._elements.append(element)
                 self._current = element
                 self._open[tag] += 1
@@ -207,7 +209,7 @@ class Page:
             # Bytes split at ASCII white space only, so a no-break space stays.
             words = "".join([text for _, text in self._pending]).encode().split()
             if text := b" ".join(words).decode():
-                self._blocks.append(_Block(element, text, self._linked))
+                self._blocks.append(_Block(element, text, max(len(text) - self._linked, 0)))
                 element.parts.append(text)
             self._pending, self._linked = [], 0
 
@@ -216,7 +218,7 @@ class Page:
         self._open[element.tag] -= 1
         if element.parts:
             element.subtree = self._hash([element.tag, *element.parts])
-            element.slot = self._hash([str(element.place), *sorted(element.child_tags)])
+            element.slot = _extended(element.place, "/", *sorted(element.child_tags))
             if element.parent:
                 element.parent.child_tags.add(element.tag)
                 element.parent.parts.append(f"\r{element.subtree}")
@@ -236,7 +238,7 @@ class Page:
             own = _PLAIN if element.holds_content else element.furniture
             element.furniture = element.parent.furniture or own
         blocks = [block for block in self._blocks if not block.element.furniture]
-        content = [block for block in blocks if 3 * block.linked < 2 * len(block.text)]
+        content = [block for block in blocks if 3 * block.weight > len(block.text)]
         for mark in (_MAIN, _ARTICLE):
             marked = [block for block in blocks if block.element.mark >= mark]
             titles = [block.element.mark >= mark for block in content if block.element.tag == "h1"]
@@ -252,9 +254,12 @@ class Page:
             worst[element] = max(own, worst[element.parent])
             nearest[element] = element if own else nearest[element.parent]
         blocks = [block for block in self._blocks if worst[block.element] <= _SUSPECT]
+        total = _weight(blocks)
+        if 2 * _weight(block for block in blocks if worst[block.element]) <= total:
+            return
         for block in blocks:
             held[nearest[block.element]].update(weight=block.weight, blocks=1, marked=block.element.mark)
-        is_marked_elsewhere, total = held[None]["marked"], _weight(blocks)
+        is_marked_elsewhere = held[None]["marked"]
         for element in reversed(self._elements):
             if nearest[element] is element:
                 own = held[element]
@@ -288,32 +293,47 @@ def _around(blocks: Iterable[_Block]) -> set[_Element]:
     return found
 
 
-def _describe(tag: str, attributes: dict[str, str], parent: _Element, use_markup: bool) -> _Element:
+def _extended(place: int, *steps: str) -> int:
+    return xxhash.xxh3_64_intdigest("\n".join(steps).encode(), place % 2**64) - 2**63
+
+
+def _describe(tag: str, spelled: str, parent_mark: int, use_markup: bool) -> tuple[str, int, int, bool, bool]:
+    """A start tag's first class name, and its `mark`, `furniture`, `invisible` and `holds_content`."""
+    attributes = {name.lower(): value.strip("'\"") for name, value in _ATTRIBUTE.findall(spelled)}
     names = [[*map(str.lower, _NAME_WORD.findall(name))] for name in attributes.get("class", "").split()]
+    first_name = "-".join(names[0]) if names else ""
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-    element = _Element(tag, parent, "-".join(names[0]) if names else "")
-    if use_markup:
-        _read_markup(element, attributes, names)
-    # A link is part of its sentence, whatever it is called.
-    is_inline_furniture = bool(element.furniture) and tag not in _BLOCKS and tag != "a"
-    element.invisible = parent.invisible or tag in _INVISIBLE or hidden or is_inline_furniture
-    return element
+    if not use_markup:
+        return first_name, _UNMARKED, _PLAIN, hidden or tag in _INVISIBLE, False
 
-
-def _read_markup(element: _Element, attributes: dict[str, str], names: list[list[str]]) -> None:
-    tag, parent, role = element.tag, element.parent, attributes.get("role", "").lower()
     # A long id is usually a heading's anchor, made of the heading's own words.
     id_words = [*map(str.lower, _NAME_WORD.findall(attributes.get("id", "")))]
-    names = [*names, id_words] if len(id_words) <= 2 else names
+    names, role = [*names, id_words] if len(id_words) <= 2 else names, attributes.get("role", "").lower()
     words = {word for name in names if _QUALIFIERS.isdisjoint(name[:1]) for word in name}
+    furniture = _furniture(tag, role, words, parent_mark)
     is_main, is_body = "main" in (tag, role), attributes.get("itemprop") == "articleBody"
-    own_mark = _ARTICLE if is_body or "article" in (tag, role) else _MAIN if is_main else _UNMARKED
-    element.mark = max(own_mark, parent.mark)
-    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or (tag == "header" and not parent.mark):
-        element.furniture = _FURNITURE
-    elif words & _COMMENT_WORDS:
-        element.furniture = _COMMENTS
-    elif tag == "form" or words & _FURNITURE_WORDS or ("header" in words and not parent.mark):
-        element.furniture = _SUSPECT
+    mark = _ARTICLE if is_body or "article" in (tag, role) else _MAIN if is_main else _UNMARKED
+    # A link is part of its sentence, whatever it is called.
+    invisible = hidden or tag in _INVISIBLE or (bool(furniture) and tag not in _BLOCKS and tag != "a")
     # Whatever its name suggests, a wrapper around one of these is no furniture.
-    element.holds_content = is_main or is_body or (tag == "h1" and parent.mark == _ARTICLE)
+    holds_content = is_main or is_body or (tag == "h1" and parent_mark == _ARTICLE)
+    return first_name, max(mark, parent_mark), furniture, invisible, holds_content
+
+
+def _described(*arguments) -> tuple[str, int, int, bool, bool]:
+    """`_describe` from a plain table, which unlike `functools.cache` travels with a task's code."""
+    if arguments not in _DESCRIPTIONS:
+        if len(_DESCRIPTIONS) >= _REMEMBERED:
+            _DESCRIPTIONS.clear()
+        _DESCRIPTIONS[arguments] = _describe(*arguments)
+    return _DESCRIPTIONS[arguments]
+
+
+def _furniture(tag: str, role: str, words: set[str], parent_mark: int) -> int:
+    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or (tag == "header" and not parent_mark):
+        return _FURNITURE
+    if words & _COMMENT_WORDS:
+        return _COMMENTS
+    if tag == "form" or words & _FURNITURE_WORDS or ("header" in words and not parent_mark):
+        return _SUSPECT
+    return _PLAIN

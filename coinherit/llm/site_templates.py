@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinherit.llm.frames import column_function, spread_join, stored
+from coinherit.llm.frames import column_function, stored
 from coinherit.llm.html_page import Page, Templates
+from coinherit.parallel.joins import attach
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/:?#\s]+)"
 _SLOT = "struct<slot bigint, filling bigint, is_prose boolean>"
@@ -50,11 +51,11 @@ def extract_main_text(
     outline = column_function(partial(_outlines, use_markup), _OUTLINE)("html", "site").alias("outline")
     outlines = stored(pages.where("site IS NOT NULL").select("site", "page", outline))
 
-    pervasive = F.col("n_pages") >= F.greatest(F.lit(min_prose_pages), min_prose_share * F.col("site_pages"))
-    kind = F.when(pervasive, "pervasive").otherwise("recurring").alias("kind")
-    by_text = _recurring_subtrees(outlines, min_pages).select("page", F.col("subtree").alias("hash"), kind)
-    found = by_text.union(stored(_known_slots(outlines, min_pages, min_repeat_share)))
-    kinds = Templates._fields
+    by_text = _recurring_subtrees(outlines, min_pages, min_prose_pages, min_prose_share)
+    known = stored(by_text.union(_known_slots(outlines, min_pages, min_repeat_share)).toDF("hash", "kind"))
+    # Both kinds of hash are seeded with their site, so each is a key by itself.
+    sightings = outlines.selectExpr("page", "explode(concat(outline.subtrees, outline.slots.slot)) AS hash")
+    found, kinds = attach(sightings, known, ["hash"], "page"), Templates._fields
     hashes = (F.expr(f"collect_set(if(kind = '{kind}', hash, NULL)) AS {kind}") for kind in kinds)
     extract = column_function(partial(_main_texts, use_markup), _MAIN_TEXT)
     return (
@@ -64,20 +65,19 @@ def extract_main_text(
     )
 
 
-def _recurring_subtrees(outlines: DataFrame, min_pages: int) -> DataFrame:
-    """Each `page`'s subtrees that `n_pages` of its host's `site_pages` have, `min_pages` at least."""
+def _recurring_subtrees(outlines: DataFrame, min_pages: int, many_pages: int, share: float) -> DataFrame:
+    """The subtrees of `min_pages` pages, which are pervasive on `many_pages` and that `share` of the host."""
     totals = outlines.groupBy("site").agg(F.count_distinct("outline.identity").alias("site_pages"))
-    subtree = F.explode("outline.subtrees").alias("subtree")
-    sightings = outlines.select("site", "page", "outline.identity", subtree)
+    sightings = outlines.selectExpr("site", "outline.identity", "explode(outline.subtrees) AS subtree")
     counts = sightings.groupBy("site", "subtree").agg(F.count_distinct("identity").alias("n_pages"))
-    recurring = spread_join(counts.where(F.col("n_pages") >= min_pages), totals, ["site"], "subtree")
-    # A subtree's hash is seeded with its site, so it is a key by itself.
-    return spread_join(sightings.select("page", "subtree"), recurring.drop("site"), ["subtree"], "page")
+    recurring = attach(stored(counts.where(f"n_pages >= {min_pages}")), stored(totals), ["site"], "subtree")
+    is_pervasive = f"n_pages >= greatest({many_pages}, {share} * site_pages)"
+    return recurring.selectExpr("subtree", f"if({is_pervasive}, 'pervasive', 'recurring') AS kind")
 
 
 def _known_slots(outlines: DataFrame, min_pages: int, min_repeat_share: float) -> DataFrame:
-    """Each `page`'s slots of the `kind` that mostly holds its host's prose, or that has rotating fillings."""
-    sightings = outlines.select("page", "outline.identity", F.inline("outline.slots"))
+    """The slots of the `kind` that mostly holds their host's prose, or that has rotating fillings."""
+    sightings = outlines.select("outline.identity", F.inline("outline.slots"))
     once = sightings.groupBy("slot", "identity").agg(F.min("filling"), F.max("is_prose"))
     kind = f"""CASE
         WHEN count(*) < {min_pages} THEN NULL
@@ -85,9 +85,7 @@ def _known_slots(outlines: DataFrame, min_pages: int, min_repeat_share: float) -
         WHEN count(*) - count(DISTINCT filling) >= greatest({min_pages} - 1, {min_repeat_share} * count(*))
             THEN 'rotating_slots'
     END AS kind"""
-    slots = once.toDF("slot", "identity", "filling", "is_prose").groupBy("slot").agg(F.expr(kind)).dropna()
-    known = spread_join(sightings.select("page", "slot"), slots, ["slot"], "page")
-    return known.select("page", "slot", "kind")
+    return once.toDF("slot", "identity", "filling", "is_prose").groupBy("slot").agg(F.expr(kind)).dropna()
 
 
 def _outlines(use_markup: bool, html: pa.Array, sites: pa.Array) -> list[tuple]:
