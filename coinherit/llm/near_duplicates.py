@@ -45,7 +45,8 @@ class JaccardJoin:
     Words are the runs between ASCII white space, with A to Z in lower case, and shingles are
     compared by 64-bit hashes. A text of fewer words is one shingle, and a long text is read whole.
     A null or blank text has no shingle and no link. A similarity right at the threshold links.
-    Null and repeated ids and other columns are treated as `frames.documents` says.
+    Null and repeated ids and other columns are treated as `frames.documents` says. An empty table
+    gives no rows.
     """
 
     def __init__(self, docs: DataFrame, threshold: float = 0.8, width: int = 5):
