@@ -8,8 +8,7 @@ from coinherit.parallel.intervals import merged, overlapping
 from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import materialize
 from coinherit.plans.findings import listing_dropped
-from coinherit.plans.inputs import Rows, Variants, open_variants, require
-from coinherit.plans.rewrite import headed_only
+from coinherit.plans.inputs import Rows, Variants, open_headed, require
 from coinherit.sources.indexed import IDS, LAST_POS, IndexedFiles, write_indexed
 from coinherit.sources.listing import Paths
 from coinherit.sources.snp_lists import read_snp_lists
@@ -25,7 +24,7 @@ def index_vcf(spark: SparkSession, variants: Variants, output: str, strict: bool
     `.` where it has none. `strict` and the listing of dropped lines are as for `export_vcf`.
     """
     require(variants=variants, output=output)
-    callset = _fit_calls(headed_only(open_variants(spark, variants, strict))).materialized()
+    callset = _fit_calls(open_headed(spark, variants, strict)).materialized()
     listing_dropped(callset, output, lambda: write_indexed(callset, output))
 
 

@@ -3,13 +3,17 @@
 import os
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coinherit.callset import CallSet, with_column_lines
+from coinherit.callset import DROPPED_COLUMNS, CallSet, column_lines, with_call_text, with_column_lines
 from coinherit.filesystem import FileSystem
 from coinherit.functions.genome import parse_chromosome
 from coinherit.operators.cohorts import select_chromosomes
+from coinherit.parallel.joins import attach
+from coinherit.parallel.scratch import materialize
 from coinherit.parallel.sections import sections_as_stored
 from coinherit.parallel.sessions import moved_to, split_bytes, with_fixed_splits
 from coinherit.plans.findings import output_folder_of
@@ -21,6 +25,7 @@ from coinherit.sources.panel import read_panel
 from coinherit.sources.snp_lists import read_snp_ids
 from coinherit.sources.splits import COMPRESSION
 from coinherit.sources.vcf import VcfFiles
+from coinherit.sources.vcf_lines import record_line
 from coinherit.study import Study
 
 Variants = Paths | CallSet
@@ -97,16 +102,42 @@ def _open_chosen(
     return opened.only({held.file_name for held in find_holdings(opened, choice.map_path, choice.chroms)})
 
 
-def open_variants(spark: SparkSession, source: Variants, strict: bool = False) -> CallSet:
-    """`open_source` for a job whose first pass takes every record."""
+def open_headed(spark: SparkSession, source: Variants, strict: bool = False) -> CallSet:
+    """The files that have a column line, for a job whose first pass takes all their records.
+
+    The records of other files count as dropped.
+    """
     opened = open_source(spark, source, strict)
-    return opened.callset if isinstance(opened, Loaded) else opened.callset(watch=True)
+    if isinstance(opened, VcfFiles):
+        callset = opened.only({file.name for file in opened.files} - {*opened.headless()}).callset(watch=True)
+        headless = VcfFiles(opened.splits.only(opened.headless()), False, opened.headers).dropped
+    else:
+        headed, records = materialize(column_lines(opened.callset.headers)), opened.callset.records
+        kept, others = (
+            attach(records, headed.select("file_name"), ["file_name"], "record_id", how)
+            for how in ("left_semi", "left_anti")
+        )
+        callset, others = opened.callset.with_records(kept), with_call_text(others)
+
+        def headless() -> DataFrame:
+            line_no = "line_no" if "line_no" in others.columns else F.lit(None)
+            lines = others.select("file_name", line_no, F.lit("no_header"), record_line(others))
+            return lines.toDF(*DROPPED_COLUMNS)
+
+    def dropped() -> DataFrame | None:
+        found = [lines for find in (headless, callset.dropped) if find and (lines := find()) is not None]
+        return reduce(lambda one, other: one.union(other), found) if found else None
+
+    return replace(callset, dropped=dropped)
 
 
 def open_to_rewrite(
     spark: SparkSession, source: Variants, strict: bool = False, choice: Choice | None = None
 ) -> CallSet:
-    """`open_variants`, ready to be written in order. A file with records but no column line gets one."""
+    """`open_source` for a job whose first pass takes all records, to write them in order.
+
+    A file that has records but no column line gets a bare one.
+    """
     opened, chroms = _open_chosen(spark, source, strict, choice), choice and choice.chroms
     if isinstance(opened, Loaded):
         callset, unsure = opened.to_write(), opened.callset.records

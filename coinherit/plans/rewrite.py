@@ -3,24 +3,22 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from coinherit.callset import DROPPED_COLUMNS, CallSet, column_lines, with_call_text
+from coinherit.callset import CallSet
 from coinherit.operators.cohorts import Selector, name_by_position
 from coinherit.operators.genotypes import subset_samples
 from coinherit.operators.identifiers import merge_table, update_report_ids
 from coinherit.operators.patches import patch_ids
-from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import concurrently, materialize
 from coinherit.plans.findings import MALFORMED_LINES, REFUSED_FILES, findings_path, listing_dropped
 from coinherit.plans.inputs import (
     Choice,
     Rows,
     Variants,
+    open_headed,
     open_merges,
     open_panel,
     open_to_rewrite,
-    open_variants,
     require,
 )
 from coinherit.sources.listing import Paths
@@ -33,7 +31,6 @@ from coinherit.sources.reports import (
 )
 from coinherit.sources.text import write_findings
 from coinherit.sources.vcf import write_vcf
-from coinherit.sources.vcf_lines import record_line
 
 _POSITION_ORDER = (
     "chrom",
@@ -109,21 +106,6 @@ def update_identifiers(
     return updated
 
 
-def headed_only(callset: CallSet) -> CallSet:
-    """The files that have a column line. The records of the others count as dropped."""
-    headed = materialize(column_lines(callset.headers).select("file_name"))
-
-    def dropped() -> DataFrame:
-        headless = with_call_text(attach(callset.records, headed, ["file_name"], "record_id", "left_anti"))
-        line_no = "line_no" if "line_no" in headless.columns else F.lit(None)
-        lines = headless.select("file_name", line_no, F.lit("no_header"), record_line(headless))
-        lines, others = lines.toDF(*DROPPED_COLUMNS), callset.dropped and callset.dropped()
-        return lines if others is None else lines.union(others)
-
-    records = attach(callset.records, headed, ["file_name"], "record_id", "left_semi")
-    return CallSet(records, callset.headers, dropped)
-
-
 def export_vcf(
     spark: SparkSession,
     panel: Rows,
@@ -137,7 +119,7 @@ def export_vcf(
     `output` and `strict` are as for `filter_samples`. The records of other files count as dropped.
     """
     require(panel=panel, variants=variants, output=output)
-    panel, callset = open_panel(spark, panel), headed_only(open_variants(spark, variants, strict))
+    panel, callset = open_panel(spark, panel), open_headed(spark, variants, strict)
     aligned = subset_samples(callset, panel).materialized()
     listing_dropped(aligned, output, lambda: write_vcf(aligned, output, _POSITION_ORDER, compress))
 

@@ -5,6 +5,7 @@ import re
 from collections.abc import Collection, Sequence
 from functools import cached_property, partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,7 +137,12 @@ class VcfFiles:
         return CallSet(records.drop("column_line_no"), self.headers, dropped, sections)
 
     def _dropped_from(self, faults: Observation) -> DataFrame | None:
-        return self.only(faults.get["files"]).dropped() if self.files else None
+        try:
+            faulty = faults.get["files"] if self.files else []
+        except Py4JJavaError:
+            # Spark observes nothing if it has found that the pass need not read the files at all.
+            return self.dropped()
+        return self.only(faulty).dropped()
 
 
 def read_vcf(

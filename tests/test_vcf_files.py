@@ -154,6 +154,10 @@ def test_files_without_a_column_line_or_records_and_empty_folders(spark, work):
         "bare.vcf": tabbed(TITLES) + text_of(made_up_records(1)),
         "titles.vcf": text_of(HEADER),
     }
+    run(work, "export @panel.tsv @in @sorted")
+    assert "bare.vcf\t1\tno_header" in (work / "sorted" / findings.DROPPED_LINES).read_text()
+    run(work, "filter-samples --by-position -s EUR @panel.tsv @vcf/chrY.vcf @refused")
+    assert not [*work.glob("refused/*.vcf")]
 
 
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
@@ -179,7 +183,7 @@ def test_the_bytes_read_for_a_header_do_not_grow_with_the_records(spark, tmp_pat
 
 
 def test_a_header_ends_at_the_first_other_line_on_any_file_system(spark, work, remote):
-    (work / "vcf/gap.vcf").write_bytes("﻿##a \r\n##a\n\n#CHROM\n".encode())
+    (work / "vcf/gap.vcf").write_bytes("\ufeff##a \r\n##a\n\n#CHROM\n".encode())
     (work / "vcf/none.vcf").write_text(" #\n#CHROM\n")
     found = sorted(ingest.read_headers(spark, work / "vcf", work / "headers.tsv").collect())
     assert found == sorted(ingest.read_headers(spark, f"{remote}/vcf").collect())
