@@ -63,7 +63,10 @@ class VcfFiles:
         if headers is not None:
             chosen = local_frame(self.spark, "file_name string", file_name=list(names))
             headers = headers.join(chosen, "file_name", "left_semi")
-        return VcfFiles(self.splits.only(names), self.tolerant, headers)
+        subset = VcfFiles(self.splits.only(names), self.tolerant, headers)
+        if "_expected" in vars(self):
+            subset._expected = self._expected
+        return subset
 
     @property
     def headers(self) -> DataFrame:
