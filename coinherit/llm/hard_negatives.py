@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from coinherit.functions.arrays import Batches, Columns, marked_cells
 from coinherit.llm.ragged import offsets_of
-from coinherit.llm.ranking import Leaders, best_per, in_few_tasks, search_in_blocks
+from coinherit.llm.ranking import Leaders, best_per, in_few_tasks, search_in_blocks, send_block
 from coinherit.llm.vectors import OVERFLOW, Vectors, bounded_groups, checked, vector_bytes
 from coinherit.parallel.batches import map_partitions
 
@@ -160,11 +160,11 @@ def _search(
     candidates: DataFrame, tree: AnchorTree, windows: Windows, about: Columns, k: int, same_label: bool
 ) -> DataFrame:
     """The `k` best of each `window` by `rank`, `vec_id` and `score`, with the integers known `about` it."""
-    block = candidates.sparkSession.sparkContext.broadcast((tree, windows, about))
+    receive = send_block(candidates.sparkSession, (tree, windows, about))
     limits = GROUP_VECTORS, GROUP_CELLS
 
     def search_task(batches: Batches) -> Iterator[Columns]:
-        *sought, known = block.value
+        *sought, known = receive()
         search = TreeSearch(*sought, k, same_label)
         for rows in bounded_groups(batches, *limits):
             search.take_in(rows)

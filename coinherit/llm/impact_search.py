@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from coinherit.functions.arrays import Batches, Columns, marked_cells, to_lists
 from coinherit.llm.frames import stored
 from coinherit.llm.ragged import offsets_of, runs
-from coinherit.llm.ranking import NO_SCORE, Leaders, best_per, in_few_tasks, search_in_blocks
+from coinherit.llm.ranking import NO_SCORE, Leaders, best_per, in_few_tasks, search_in_blocks, send_block
 from coinherit.llm.vectors import Vectors, bounded_groups, checked, vector_bytes
 from coinherit.parallel.batches import map_partitions
 
@@ -77,15 +77,16 @@ class ImpactIndex:
         return found.select("query_id", "rank", "vec_id", checked("score"))
 
     def _search(self, k: int, queries: pa.Table) -> DataFrame:
-        block = self.shards.sparkSession.sparkContext.broadcast(Vectors.of(queries))
+        receive = send_block(self.shards.sparkSession, Vectors.of(queries))
 
         def search_task(batches: Batches) -> Iterator[Columns]:
-            leaders = Leaders(len(block.value.ids), k)
+            block = receive()
+            leaders = Leaders(len(block.ids), k)
             for batch in batches:
                 for row in range(len(batch)):
-                    _Shard(batch.slice(row, 1)).search(block.value, leaders)
+                    _Shard(batch.slice(row, 1)).search(block, leaders)
             query, vec_id, score = leaders.entries()
-            yield {"query_id": block.value.ids[query], "vec_id": vec_id, "score": score}
+            yield {"query_id": block.ids[query], "vec_id": vec_id, "score": score}
 
         schema = "query_id bigint, vec_id bigint, score bigint"
         found = map_partitions(in_few_tasks(self.shards), search_task, schema)

@@ -24,7 +24,7 @@ from coinherit.functions.arrays import Batches, Columns, from_bytes, marked_cell
 from coinherit.llm.frames import documents, one_per_id, stored
 from coinherit.llm.hashing import Bags
 from coinherit.llm.ragged import offsets_of, owners_of, ranges, runs, slices, text_blocks
-from coinherit.llm.ranking import Leaders, best_per, in_few_tasks, search_in_blocks
+from coinherit.llm.ranking import Leaders, best_per, in_few_tasks, search_in_blocks, send_block
 from coinherit.llm.terms import Terms
 from coinherit.parallel.batches import ddl, map_partitions, sum_matrices
 
@@ -109,10 +109,10 @@ class SketchIndex:
         bags = _count_terms(Terms(queries["text"].combine_chunks()))
         vocabulary, numbers = np.unique(bags.features, return_inverse=True)
         weighted = Bags(bags.offsets, numbers, self.model.weights(self._frequencies(vocabulary))[numbers])
-        block = self.rows.sparkSession.sparkContext.broadcast((queries["query_id"], vocabulary, weighted))
+        receive = send_block(self.rows.sparkSession, (queries["query_id"], vocabulary, weighted))
 
         def search_task(batches: Batches) -> Iterator[Columns]:
-            query_ids, *terms = block.value
+            query_ids, *terms = receive()
             search = SketchSearch(*terms, k)
             for batch in batches:
                 for rows in slices(batch["sketch"], _SKETCH_BYTES, search.documents_at_once):

@@ -5,7 +5,8 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinherit.llm.ragged import ranges, runs
@@ -43,6 +44,15 @@ def search_in_blocks(
     return queries.sparkSession.read.schema(found.schema).parquet(f"{folder}/found", recursiveFileLookup=True)
 
 
+def send_block[Block](spark: SparkSession, block: Block) -> Callable[[], Block]:
+    """Broadcast what has been made of one block, and return the function with which a task gets it.
+
+    The code of its classes goes along, as executors need not have this package.
+    """
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(block))
+    return lambda: cloudpickle.loads(sent.value)
+
+
 def in_few_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(TASKS_PER_CORE * parallelism(rows.sparkSession))
 
