@@ -31,6 +31,7 @@ _ARGUMENTS = {
     "study": {"help": "folder of a study's Parquet tables, an ingested store, or VCF files"},
     "indexed": {"help": "folder of block-gzipped VCFs, as the command index writes it"},
     "chromosome_map": {"help": "file in which the map is kept"},
+    "chromosomes": {"help": "comma-separated chromosomes; 23 is X and 24 is Y", "type": parse_codes},
     "-p --populations": {"help": "comma-separated population codes, which are pooled"},
     "-s --superpopulations": {"help": "comma-separated super-population codes; these win over -p"},
     "--chromosomes": {"help": "comma-separated chromosomes; 23 is X and 24 is Y", "type": parse_codes},
@@ -99,6 +100,10 @@ _COMMANDS = {
         *("panel", "variants", "output", *_SELECTOR, "--by-position", "--strict", *_CHOICE),
     ),
     "update-ids": (rewrite.update_identifiers, "merges", "variants", "output", "--strict", *_CHOICE),
+    "extract": (
+        rewrite.extract_chromosomes,
+        *("chromosomes", "variants", "output", "--strict", "--chromosome-map"),
+    ),
     "calculate-ld": (
         ld_reports.calculate_ld,
         *("snp_lists", "variants", "output", "--panel", "--min-r2", "--across-chromosomes", "--dprime"),

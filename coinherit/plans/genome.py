@@ -21,7 +21,7 @@ from coinherit.parallel.waves import finish_each
 from coinherit.plans.findings import DROPPED_LINES, REPORT_SUFFIX, findings_of, list_dropped, listing_dropped
 from coinherit.plans.inputs import Choice, Loaded, open_source, open_to_rewrite, require
 from coinherit.plans.ld_reports import CHROMOSOME_REPORT, write_pairs
-from coinherit.sources.chromosome_map import find_holdings
+from coinherit.sources.chromosome_map import find_holdings, narrowed
 from coinherit.sources.listing import Paths, list_files, stored_name
 from coinherit.sources.merges import read_merge_table
 from coinherit.sources.outputs import OutputFolder
@@ -57,7 +57,7 @@ def run_genome(
     The files are `filtered/chr<N>.vcf`, `updated/chr<N>.vcf` and `ld/chr<N>.ld` in `output`. Several
     chromosomes run at once, and each of their files appears as soon as it is complete. If one fails, the
     others are finished before its error is raised. A repeated run makes only the files that are missing,
-    and opens only the inputs that hold their chromosomes: which those are is kept in `chromosome_map`, by
+    and reads only the bytes that hold their chromosomes: where those are is kept in `chromosome_map`, by
     default in `output`. Input lines that are no records are listed under `filtered/_findings`.
 
     `in_parts` leaves each VCF a folder of parts where the file system cannot join them.
@@ -174,7 +174,7 @@ class _Origins:
     """Which inputs hold each chosen chromosome, and about how many bytes of it (`sizes`)."""
 
     def __init__(self, source: VcfFiles | Loaded, choice: Choice, findings: str):
-        self._source, self._holdings = source, []
+        self._source, self._holdings, self._mapped = source, [], []
         if choice.chroms and isinstance(source, Loaded):
             self._holdings = self._count(source.on(choice.chroms).callset, findings)
         elif choice.chroms:
@@ -183,8 +183,8 @@ class _Origins:
                 path = findings_of(findings, stored_name(wave.files[0].name), DROPPED_LINES)
                 list_dropped(wave.spark, wave.dropped(), path)
 
-            found = find_holdings(source, choice.map_path, choice.chroms, list_faults)
-            self._holdings = [(held.file_name, held.chrom, held.n_bytes) for held in found]
+            self._mapped = find_holdings(source, choice.map_path, choice.chroms, list_faults)
+            self._holdings = [(held.file_name, held.chrom, held.n_bytes) for held in self._mapped]
         self.sizes = dict.fromkeys(choice.chroms, 0)
         for _, chrom, n_bytes in self._holdings:
             self.sizes[chrom] += n_bytes
@@ -204,7 +204,8 @@ class _Origins:
         if isinstance(self._source, Loaded):
             callset = self._source.on(chroms).to_write("chrom")
         else:
-            callset = self._source.only(columns["file_name"]).callset(chroms)
+            needed = narrowed(self._source, (each for each in self._mapped if each.chrom in chroms))
+            callset = needed.callset(chroms)
 
         def pool_headers() -> DataFrame:
             line_no = F.row_number().over(Window.partitionBy("chrom").orderBy("first_seen"))

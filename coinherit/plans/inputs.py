@@ -18,7 +18,7 @@ from coinherit.parallel.sections import sections_as_stored
 from coinherit.parallel.sessions import moved_to, split_bytes, with_fixed_splits
 from coinherit.plans.findings import output_folder_of
 from coinherit.plans.ingest import is_ingested, read_ingested
-from coinherit.sources.chromosome_map import MAP_NAME, find_holdings
+from coinherit.sources.chromosome_map import MAP_NAME, find_holdings, narrowed
 from coinherit.sources.listing import Paths
 from coinherit.sources.merges import read_merge_table
 from coinherit.sources.panel import read_panel
@@ -99,7 +99,7 @@ def _open_chosen(
         return opened
     if isinstance(opened, Loaded):
         return opened.on(choice.chroms)
-    return opened.only({held.file_name for held in find_holdings(opened, choice.map_path, choice.chroms)})
+    return narrowed(opened, find_holdings(opened, choice.map_path, choice.chroms))
 
 
 def open_headed(spark: SparkSession, source: Variants, strict: bool = False) -> CallSet:

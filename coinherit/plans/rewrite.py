@@ -106,6 +106,26 @@ def update_identifiers(
     return updated
 
 
+def extract_chromosomes(
+    spark: SparkSession,
+    chromosomes: Iterable[int | str],
+    variants: Variants,
+    output: str,
+    strict: bool = False,
+    chromosome_map: str | None = None,
+) -> CallSet:
+    """Write each input VCF that has records of the chosen chromosomes with only those, unchanged.
+
+    A text file is surveyed once. After that, only the stretches that hold the chromosomes are read, so a
+    whole-genome file needs neither an index nor any order. `output` and the options are as for
+    `filter_samples`.
+    """
+    require(chromosomes=chromosomes, variants=variants, output=output)
+    chosen = open_to_rewrite(spark, variants, strict, Choice.of(chromosomes, output, chromosome_map))
+    listing_dropped(chosen, output, lambda: write_vcf(chosen, output))
+    return chosen
+
+
 def export_vcf(
     spark: SparkSession,
     panel: Rows,

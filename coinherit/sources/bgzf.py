@@ -5,18 +5,12 @@ Any gzip reader accepts such a file, and a task can start to read it at any bloc
 
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import suppress
-from itertools import count
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
 
 from coinherit.filesystem import Status
-from coinherit.functions.arrays import tuples
-from coinherit.parallel.batches import local_frame, map_partitions
 from coinherit.sources.direct import are_reachable, open_file
 
 # The most text in a block, which leaves room in 64 KiB for text that does not shrink.
@@ -30,7 +24,6 @@ _HEADER_BYTES = struct.calcsize(_HEADER)
 _UNKNOWN_SYSTEM = 0xFF
 
 _READ_BYTES = 2**20
-_BATCH_BYTES = 2**22
 
 
 def pack_block(text: bytes) -> bytes:
@@ -79,7 +72,7 @@ def _next_block(file: pa.NativeFile, start: int) -> int:
     return file.size()
 
 
-def _owned_text(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
+def owned_text(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
     """The lines that follow a line feed in a block that begins in the range, or that open the file."""
     owned = start == 0
     for offset, text in unpack(file, 0 if owned else _next_block(file, start), file.size()):
@@ -92,50 +85,3 @@ def _owned_text(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
             yield line_end + feed
         if feed or not owned:
             return
-
-
-def line_batches(texts: Iterable[bytes]) -> Iterator[pa.Array]:
-    """The lines of consecutive pieces of text, without their endings, a few megabytes at a time."""
-
-    def lines(text: bytearray) -> pa.Array:
-        if b"\r" in text:
-            text = text.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
-        return pc.split_pattern(pa.array([text.removesuffix(b"\n")], pa.binary()), b"\n").flatten()
-
-    held = bytearray()
-    for text in texts:
-        held += text
-        if len(held) >= _BATCH_BYTES and b"\n" in text:
-            whole = held.rfind(b"\n") + 1
-            yield lines(held[:whole])
-            del held[:whole]
-    if held:
-        yield lines(held)
-
-
-def scan_ranges(spark: SparkSession, parts: list[tuple[str, Status, range]], size: int) -> DataFrame:
-    """The lines of named files, each `size` bytes of which are one of its sections and get a task.
-
-    The columns are `file_name`, `section`, the line's `place` in that from 0, and `line_text`.
-    """
-    ranges = [
-        (name, status.path, section, start)
-        for name, status, sections in parts
-        for section, start in zip(sections, count(0, size))
-    ]
-    columns = dict(zip(("file_name", "path", "section", "start"), zip(*ranges)))
-    schema = "task int, file_name string, path string, section int, start bigint"
-    listing = local_frame(spark, schema, task=range(len(ranges)), **columns)
-    tasks = listing.repartitionById(len(ranges), "task")
-
-    def read(batches):
-        for name, path, section, start in tuples(batches, "file_name", "path", "section", "start"):
-            with open_file(path) as file:
-                n_before = 0
-                for lines in line_batches(_owned_text(file, start, start + size)):
-                    places = np.arange(n_before, n_before := n_before + len(lines))
-                    names, sections = pa.repeat(name, len(lines)), np.full(len(lines), section)
-                    yield {"file_name": names, "section": sections, "place": places, "line": lines}
-
-    lines = map_partitions(tasks, read, "file_name string, section int, place bigint, line binary")
-    return lines.selectExpr("file_name", "section", "place", "string(line) AS line_text")

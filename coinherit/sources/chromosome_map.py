@@ -1,26 +1,38 @@
-"""Which VCF file holds which chromosomes, kept so that later runs open only the files that they need.
+"""Where in which VCF file each chromosome lies, kept so that later runs read only what they need.
 
 Names cannot be trusted for that, so each file is surveyed once. Its entry stands until the file is
 written again. Large inputs are surveyed in waves, and the map is saved after each.
+
+The map has byte extents as well as names. So the chromosomes of one whole-genome file can be worked on
+one by one, and the file is still read only about once in all.
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator
 from typing import NamedTuple
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from coinherit.filesystem import FileSystem
 from coinherit.functions.genome import CHROMOSOMES
 from coinherit.parallel.waves import cut_waves, wave_bytes
+from coinherit.sources.splits import Extent
 from coinherit.sources.vcf import VcfFiles
 
 MAP_NAME = "_chromosomes.json"
 FILES_PER_WAVE = 10_000
 
+# Of the gaps between a chromosome's lines in a file, the widest are remembered and the others read through.
+MAX_GAPS = 15
+
+# Entries in another form than this one are made again.
+_FORM = 2
+
 
 class Holding(NamedTuple):
-    """What one file has of one chromosome."""
+    """What one file has of one chromosome. All lines that name it, faulty too, lie in the `extents`."""
 
     file_name: str
     chrom: str
@@ -28,6 +40,7 @@ class Holding(NamedTuple):
     first_pos: int
     last_pos: int
     n_bytes: int
+    extents: list[Extent]
 
 
 HOLDINGS = (
@@ -49,7 +62,7 @@ def find_holdings(
     system, labels = FileSystem(source.spark, path), sorted({*CHROMOSOMES, *chroms})
     entries = json.loads(system.read(path)) if system.exists(path) else {}
     others = sorted(set(chroms).difference(CHROMOSOMES))
-    versions = {file.name: [file.version, source.tolerant] for file in source.files}
+    versions = {file.name: [file.version, source.tolerant, _FORM] for file in source.files}
 
     def is_known(name: str) -> bool:
         entry = entries.get(name, {})
@@ -59,9 +72,7 @@ def find_holdings(
     for names in cut_waves(unknown, wave_bytes(source.spark), FILES_PER_WAVE):
         wave = source.only(names)
         entries |= {name: {"version": versions[name], "other_labels": others, "holds": {}} for name in names}
-        extent = F.count("*"), F.min("pos"), F.max("pos"), F.sum("n_bytes")
-        found = wave.census().where(F.col("chrom").isin(labels)).groupBy("file_name", "chrom").agg(*extent)
-        for name, chrom, *figures in found.collect():
+        for name, chrom, *figures in _survey(wave, labels):
             entries[name]["holds"][chrom] = figures
         surveyed(wave)
         system.publish(path, json.dumps(entries))
@@ -71,3 +82,34 @@ def find_holdings(
         for chrom, figures in entries[name]["holds"].items()
         if chrom in chroms
     ]
+
+
+def narrowed(source: VcfFiles, holdings: Iterable[Holding]) -> VcfFiles:
+    """`source`, cut down to the files and extents of `holdings`."""
+    extents = defaultdict(list)
+    for held in holdings:
+        extents[held.file_name] += held.extents
+    return source.within(extents)
+
+
+def _survey(source: VcfFiles, labels: list[str]) -> Iterator[Holding]:
+    sound = "FILTER (WHERE reason IS NULL)"
+    figures = f"count(*) {sound}", f"min(pos) {sound}", f"max(pos) {sound}", f"sum(n_bytes) {sound}"
+    gap = "if(section - before > 1, struct(section - before AS width, before, section), NULL)"
+    widest = f"slice(sort_array(collect_list({gap}), false), 1, {MAX_GAPS})"
+    totals = "sum(n) AS n", "min(first_pos)", "max(last_pos)", "sum(n_bytes)", "min(section)", "max(section)"
+    along = Window.partitionBy("file_name", "chrom").orderBy("section")
+    found = (
+        source.outline.where(F.col("chrom").isin(labels))
+        .groupBy("file_name", "chrom", "section")
+        .agg(*map(F.expr, figures))
+        .toDF("file_name", "chrom", "section", "n", "first_pos", "last_pos", "n_bytes")
+        .withColumn("before", F.lag("section").over(along))
+        .groupBy("file_name", "chrom")
+        .agg(*map(F.expr, [*totals, widest]))
+        .where("n > 0")
+    )
+    for *held, first, last, gaps in found.collect():
+        starts = sorted(source.splits.extent(each)[0] for each in [first, *(gap.section for gap in gaps)])
+        ends = sorted(source.splits.extent(each)[1] for each in [last, *(gap.before for gap in gaps)])
+        yield Holding(*held, list(zip(starts, ends)))

@@ -23,11 +23,12 @@ from coinherit.parallel.joins import attach
 from coinherit.parallel.running import Ordered
 from coinherit.parallel.scratch import concurrently, materialize
 from coinherit.sources import bgzf
-from coinherit.sources.bgzf import line_batches, pack, pack_block, unpack
+from coinherit.sources.bgzf import pack, pack_block, unpack
 from coinherit.sources.direct import are_reachable, open_file
 from coinherit.sources.listing import Paths, TextFile, list_files, stored_name
 from coinherit.sources.outputs import OutputFolder
 from coinherit.sources.parts import Arranged, stage_files
+from coinherit.sources.ranges import line_batches
 from coinherit.sources.splits import Splits
 from coinherit.sources.vcf import is_index, sorted_by
 

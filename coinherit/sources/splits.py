@@ -4,10 +4,14 @@ Every input split is a `section` with a task of its own, and sections are number
 files. A line's `line_id` is its section followed by its place there. So ids are unique, ascend within a
 file and are the same in every pass, although no line is counted beforehand. Line numbers without gaps
 take a pass of their own, and are made only for those who ask.
+
+An *extent* is a range of a file's stored bytes, counted through all its parts. Unlike a section, it
+means the same however the file is cut, so it can be kept from one run to the next.
 """
 
 import math
-from collections.abc import Collection
+from bisect import bisect_right
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -20,7 +24,11 @@ from coinherit.parallel.joins import attach
 from coinherit.parallel.scratch import materialize
 from coinherit.parallel.sessions import moved_to, split_bytes, with_fixed_splits
 from coinherit.sources import bgzf
+from coinherit.sources.direct import are_reachable
 from coinherit.sources.listing import TextFile, codec
+from coinherit.sources.ranges import Range, scan_ranges
+
+Extent = tuple[int, int]
 
 # As many bits as Spark keeps for a row's place in its task.
 PLACE_BITS = 33
@@ -31,6 +39,9 @@ MAX_LISTING_BYTES = 256 * 2**20
 # Genotype text shrinks about thirtyfold, so block-gzipped files are cut that much finer.
 COMPRESSION = 32
 
+# Spark's own scan is faster than seeking, which only pays for at most this share of a plain file.
+MAX_SOUGHT_SHARE = 0.5
+
 # Up to so many parts are looked up without a Spark job.
 _LISTED_AT_ONCE = 500
 
@@ -38,10 +49,37 @@ _PLACE = f"(line_id & {2**PLACE_BITS - 1})"
 
 
 class _Part(NamedTuple):
+    """A stored part that starts at `offset` in its file, with a section for every `step` bytes."""
+
     file_name: str
     status: Status
-    sections: range
+    offset: int
+    step: int
     in_blocks: bool
+    sections: range
+    wanted: Sequence[int]
+
+    @property
+    def is_partial(self) -> bool:
+        return len(self.wanted) < len(self.sections)
+
+    def bytes_of(self, section: int) -> Extent:
+        start = (section - self.sections.start) * self.step
+        return start, min(start + self.step, self.status.size)
+
+    def ranges(self) -> Iterator[Range]:
+        for section in self.wanted:
+            yield Range(self.file_name, self.status.path, section, *self.bytes_of(section), self.in_blocks)
+
+    def within(self, extents: Iterable[Extent]) -> "_Part":
+        touched = set()
+        for start, end in extents:
+            start, end = max(start - self.offset, 0), min(end - self.offset, self.status.size)
+            if start < end:
+                touched.update(self.sections[start // self.step : (end - 1) // self.step + 1])
+        pays = codec(self.status) is None and len(touched) <= MAX_SOUGHT_SHARE * len(self.sections)
+        can_skip = not touched or self.in_blocks or pays and are_reachable([self.status])
+        return self._replace(wanted=sorted(touched)) if can_skip else self
 
 
 @dataclass(frozen=True)
@@ -61,13 +99,13 @@ class Splits:
             raise ValueError(f"{len(named)} files are too many to read at once; ingest them into a store")
         unpacked = sum(part.size * (COMPRESSION if codec(part) else 1) for _, part in named)
         size, parts, end = split_bytes(spark, unpacked), [], first_section
+        offsets = dict.fromkeys((file.name for file in files), 0)
         for name, part in named:
             in_blocks = codec(part) == "gz" and part.size > _packed(size) and bgzf.is_block_gzipped(part)
-            if in_blocks:
-                count = math.ceil(part.size / _packed(size))
-            else:
-                count = math.ceil(part.size / size) if codec(part) in (None, "bz2") else 1
-            parts.append(_Part(name, part, range(end, end := end + max(count, 1)), in_blocks))
+            step = _packed(size) if in_blocks else size if codec(part) in (None, "bz2") else part.size + 1
+            sections = range(end, end := end + max(math.ceil(part.size / step), 1))
+            parts.append(_Part(name, part, offsets[name], step, in_blocks, sections, sections))
+            offsets[name] += part.size
         return cls(spark, files, range(first_section, end), parts, size)
 
     def only(self, names: Collection[str]) -> "Splits":
@@ -76,14 +114,38 @@ class Splits:
         parts = [part for part in self._parts if part.file_name in names]
         return replace(self, files=[file for file in self.files if file.name in names], _parts=parts)
 
+    def extent(self, section: int) -> Extent:
+        """The bytes of its file that `section` stands for."""
+        part = self._parts[bisect_right(self._parts, section, key=lambda part: part.sections.start) - 1]
+        start, end = part.bytes_of(section)
+        return part.offset + start, part.offset + end
+
+    def within(self, extents: Mapping[str, Sequence[Extent]]) -> "Splits":
+        """At least the lines in these `extents` of the named files, which keep their ids.
+
+        Other parts are not opened, and other sections are skipped where tasks can seek.
+        """
+        named = self.only(extents)
+        return replace(named, _parts=[part.within(extents[part.file_name]) for part in named._parts])
+
+    @property
+    def is_partial(self) -> bool:
+        return any(part.is_partial for part in self._parts)
+
+    def whole(self) -> "Splits":
+        """The same files with nothing skipped."""
+        return replace(self, _parts=[part._replace(wanted=part.sections) for part in self._parts])
+
     def first_sections(self) -> dict[str, int]:
         return {part.file_name: part.sections.start for part in reversed(self._parts)}
 
     def scan(self, separator: str | None = None) -> DataFrame:
         """The lines, each section's in order: `file_name`, `section`, `line_id` and `line_text`."""
-        lines = self._scan_with_spark([part for part in self._parts if not part.in_blocks], separator)
-        if blocked := [part[:3] for part in self._parts if part.in_blocks]:
-            lines = lines.unionByName(bgzf.scan_ranges(self.spark, blocked, _packed(self._size)))
+        ordinary = [part for part in self._parts if not (part.in_blocks or part.is_partial)]
+        sought = [part for part in self._parts if part.in_blocks or part.is_partial]
+        lines = self._scan_with_spark(ordinary, separator)
+        if ranges := [each for part in sought for each in part.ranges()]:
+            lines = lines.unionByName(scan_ranges(self.spark, ranges))
         line_id = f"shiftleft(bigint(section), {PLACE_BITS}) + place + 1 AS line_id"
         return lines.selectExpr("file_name", "section", line_id, "line_text")
 
@@ -118,7 +180,7 @@ class Splits:
         divided = {part.file_name for part in self._parts if part.sections[-1] > first[part.file_name]}
         if not divided:
             return lines.withColumn("line_no", F.expr(_PLACE))
-        all_lines = self.only(divided).scan() if all_lines is None else all_lines
+        all_lines = self.only(divided).whole().scan() if all_lines is None else all_lines
         in_file = Window.partitionBy("file_name").orderBy("section")
         earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
         counts = all_lines.groupBy("file_name", "section").agg(F.expr(f"max({_PLACE}) AS n_lines"))

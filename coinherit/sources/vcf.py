@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import cached_property, partial
 
 from py4j.protocol import Py4JJavaError
@@ -18,7 +18,7 @@ from coinherit.sources import vcf_lines
 from coinherit.sources.headers import can_stop_early, opening_comments
 from coinherit.sources.listing import Paths, TextFile, list_files
 from coinherit.sources.parts import OPENING, Arranged
-from coinherit.sources.splits import Splits
+from coinherit.sources.splits import Extent, Splits
 from coinherit.sources.text import publish_file, publish_files
 
 # The indexes that lie beside block-gzipped VCF files: the customary two, and this library's.
@@ -63,10 +63,21 @@ class VcfFiles:
         if headers is not None:
             chosen = local_frame(self.spark, "file_name string", file_name=list(names))
             headers = headers.join(chosen, "file_name", "left_semi")
-        subset = VcfFiles(self.splits.only(names), self.tolerant, headers)
+        return self._over(self.splits.only(names), headers)
+
+    def within(self, extents: Mapping[str, Sequence[Extent]]) -> "VcfFiles":
+        """Just the named files, of which little more than these `extents` is read."""
+        named, splits = self.only(extents), self.splits.within(extents)
+        return named._over(splits, named._known_headers) if splits.is_partial else named
+
+    def _whole(self) -> "VcfFiles":
+        return self._over(self.splits.whole(), self._known_headers) if self.splits.is_partial else self
+
+    def _over(self, splits: Splits, headers: DataFrame | None) -> "VcfFiles":
+        other = VcfFiles(splits, self.tolerant, headers)
         if "_expected" in vars(self):
-            subset._expected = self._expected
-        return subset
+            other._expected = self._expected
+        return other
 
     @property
     def headers(self) -> DataFrame:
@@ -77,7 +88,7 @@ class VcfFiles:
         if self._known_headers is None:
             self._known_headers = materialize(opening_comments(self.spark, can_stop_early(self.files)))
             if unusual := self.headless():
-                comments = self.splits.only(unusual).scan().where("startswith(line_text, '#')")
+                comments = self.splits.only(unusual).whole().scan().where("startswith(line_text, '#')")
                 found = self._known_headers.join(column_lines(self._known_headers), "file_name", "left_semi")
                 self._known_headers = materialize(found.union(comments.drop("section")))
                 del self._expected
@@ -118,9 +129,15 @@ class VcfFiles:
         return records.withColumnRenamed("line_id", "record_id").drop("reason", "line_text")
 
     def dropped(self) -> DataFrame | None:
-        """The data lines that are no records, with their numbers; None if there are no files."""
+        """The data lines that are no records, with their numbers; None if no file can have any.
+
+        A file that is read in part is read whole for this, but only if that part has such a line.
+        """
         if not self.files:
             return None
+        if self.splits.is_partial:
+            faulty = self.outline.where("reason IS NOT NULL").select("file_name").distinct().toArrow()
+            return self.only(faulty["file_name"].to_pylist())._whole().dropped()
         numbered = self.splits.number(self.outline.where("reason IS NOT NULL"), self.outline)
         return numbered.select(*DROPPED_COLUMNS)
 
@@ -145,7 +162,7 @@ class VcfFiles:
         except Py4JJavaError:
             # Spark observes nothing if it has found that the pass need not read the files at all.
             return self.dropped()
-        return self.only(faulty).dropped()
+        return self.only(faulty)._whole().dropped()
 
 
 def read_vcf(
