@@ -6,10 +6,14 @@ every similar pair of representatives under a common pivot. Each pivot's members
 
 Filled-in copies of one form share signatures even if none resembles another enough. Counting the
 shingles that each shares with anyone at all proves that in linear time, without comparing them.
+
+Near misses that the count cannot rule out, such as copies with scattered edits, do have to meet. Their
+pivots are merged first, so that a pair meets once. Each text then moves once more, into a `SetBlock`
+that keeps only its shared shingles, and it is these compressed blocks that are copied to the tiles.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -18,26 +22,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinherit.functions.arrays import Batches, Columns, marked_cells
+from coinherit.functions.arrays import Batches, Columns, from_bytes, raw_bytes
 from coinherit.llm.components import lowest_reachable
+from coinherit.llm.crowds import merge_pivots
 from coinherit.llm.frames import column_function, documents, lane, spread_join, stored, with_ids
 from coinherit.llm.partenum import Scheme
-from coinherit.llm.ragged import owners_of, ranges, runs
+from coinherit.llm.ragged import offsets_of, owners_of, ranges, runs
 from coinherit.llm.recurrence import Keys, Recurrences, map_recurrences
-from coinherit.parallel.batches import BatchFunction, map_groups
+from coinherit.llm.set_blocks import SetBlock
+from coinherit.parallel.batches import map_groups, parallelism
 from coinherit.parallel.graphs import lowest_connected
 
 # A block, of which a tile holds two at most, has about so many shingles or else documents.
-BLOCK_SHINGLES = 2**18
-BLOCK_DOCUMENTS = 768
+BLOCK_SHINGLES = 2**19
+BLOCK_DOCUMENTS = 2048
 
-SIGNATURE_BITS = 30
+# Within a crowd, the first comparisons are made in random tiles of about so many documents.
+SAMPLED_DOCUMENTS = 256
 
-_MATRIX_CELLS = 2**22
+SIGNATURE_BITS = 30
 
 # The bits of a member's kind. Two members are compared if they have both bits between them.
 _OUTSIDE, _OPEN, _KINDS = 1, 2, 4
 
+_EDGES = "node bigint, other bigint"
+
+_Report = Callable[[SetBlock, SetBlock, Fraction], Columns]
+
 
 class JaccardJoin:
     """Links the documents whose sets of `width`-word shingles have a similarity of `threshold` or more.
@@ -72,36 +83,38 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every linked pair of representatives, `doc_a` below `doc_b`, with its `similarity`."""
-        tiles = _tiles_of_outsiders(self._within_reach(self._members.withColumn("outside", F.lit(True))))
-        schema = "doc_a bigint, doc_b bigint, similarity double"
-        return self._compare(tiles, partial(_links, self._scheme), schema).distinct()
+        members = self._within_reach(self._pivots()[0].withColumn("outside", F.lit(True)))
+        return self._compare(members, _links, "doc_a bigint, doc_b bigint, similarity double").distinct()
 
     def components(self) -> DataFrame:
         """Each `doc_id` with its `n_shingles` and `component_id`, the lowest id that links reach.
 
         A tile reports only a spanning forest of its links. A pivot that is too large for one tile is
-        first compared within random, overlapping blocks, which joins up a crowd of near copies in
+        first compared within random, overlapping tiles, which joins up a crowd of near copies in
         linear time. Only the members left outside its largest component then meet the others, as far
         as `_within_reach` leaves a link possible.
         """
-
-        def forest(tiles: DataFrame) -> DataFrame:
-            return self._compare(tiles, partial(_forest, self._scheme), "node bigint, other bigint")
-
-        totals = self._members.groupBy("pivot").agg(F.count("*").alias("n"), _n_blocks().alias("n_blocks"))
-        members = spread_join(self._members, totals.where("n > 1"), ["pivot"], "doc_id")
-        blocks = (lane(F.col("n_blocks"), "pivot", "doc_id", F.lit(draw)) for draw in range(2))
-        tiles = F.array_distinct(F.array(*(F.xxhash64("pivot", block) for block in blocks)))
-        roots = lowest_reachable(forest(members.select("doc_id", F.explode(tiles).alias("tile"))))
-
-        if not totals.where("n > 1 AND n_blocks > 1").isEmpty():
-            divided = _divided(stored(_with_roots(members.where("n_blocks > 1"), roots, "doc_id")))
+        members, crowded = self._pivots()
+        members = spread_join(members, _tile_counts(members), ["pivot"], "doc_id")
+        drawn = (lane(F.col("n_tiles"), "pivot", "doc_id", F.lit(draw)) for draw in range(2))
+        tiles = F.array_distinct(F.array(*(F.xxhash64("pivot", tile) for tile in drawn)))
+        texts = members.select("doc_id", F.explode(tiles).alias("tile")).join(self._candidates, "doc_id")
+        roots = lowest_reachable(map_groups(texts, ["tile"], partial(_compare_texts, self._scheme), _EDGES))
+
+        if crowded:
+            divided = _divided(stored(_with_roots(members.where("n_tiles > 1"), roots, "doc_id")))
             if not divided.isEmpty():
-                tiles = _tiles_of_outsiders(self._within_reach(divided))
-                roots = lowest_reachable(roots.union(forest(tiles)))
+                further = self._compare(self._within_reach(divided), _forest, _EDGES)
+                roots = lowest_reachable(roots.union(further))
         found = _with_roots(self.membership(), roots, "representative")
         return found.select("doc_id", "n_shingles", "component_id")
 
+    def _pivots(self) -> tuple[DataFrame, bool]:
+        """The members of each pivot, and whether there are crowds, whose pivots have then been merged."""
+        if _tile_counts(self._members).where("n_tiles > 1").isEmpty():
+            return self._members, False
+        return merge_pivots(self._members), True
+
     def _within_reach(self, members: DataFrame) -> DataFrame:
         """The stored `members` that may have a link within their pivot, and whether each is `open`.
 
@@ -111,8 +124,8 @@ class JaccardJoin:
         """
         sets = stored(members.select("doc_id", "size").distinct())
         texts, n_shingles = with_ids(self._candidates, sets), sets.agg(F.sum("size")).first()[0] or 0
-        counting = partial(_shingles, self._scheme), _count_shared, "doc_id bigint, n_shared bigint"
-        shared = map_recurrences(texts, *counting, n_shingles, SIGNATURE_BITS)
+        shingles, schema = partial(_shingles, self._scheme), "doc_id bigint, n_shared bigint, shared binary"
+        shared = map_recurrences(texts, shingles, _mark_shared, schema, n_shingles, SIGNATURE_BITS)
         numerator, denominator = self._scheme.threshold.as_integer_ratio()
         reach = F.expr(f"n_shared * {numerator + denominator} DIV {numerator} - size")
         marks = {"reach": reach, "open": reach >= F.col("size")}
@@ -121,8 +134,15 @@ class JaccardJoin:
         bounded = spread_join(members, bounds.toDF("pivot", "min_size", "max_reach"), ["pivot"], "doc_id")
         return stored(bounded.where("reach >= min_size AND size <= max_reach"))
 
-    def _compare(self, tiles: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
-        return map_groups(tiles.join(self._candidates, "doc_id"), ["tile"], function, schema)
+    def _compare(self, members: DataFrame, report: _Report, schema: str) -> DataFrame:
+        """`report` on all pairs of a pivot's `members` of which one is `outside` and one is `open`."""
+        texts = _in_blocks(members).join(with_ids(self._candidates, members), "doc_id")
+        packed = "pivot bigint, block bigint, n_blocks array<bigint>, sets binary"
+        blocks = stored(map_groups(texts, ["pivot", "block"], partial(_pack, self._scheme), packed))
+        # Tiles cost far more time than bytes, so their number of tasks must not follow their size.
+        tiles = _tiles(blocks).repartition(parallelism(members.sparkSession), "pivot", "tile")
+        compare = partial(_compare_blocks, report, self._scheme.threshold)
+        return map_groups(tiles, ["pivot", "tile"], compare, schema)
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame, key: str) -> DataFrame:
@@ -130,11 +150,18 @@ def _with_roots(rows: DataFrame, roots: DataFrame, key: str) -> DataFrame:
     return found.withColumn("component_id", F.coalesce("component_id", key))
 
 
-def _n_blocks(counted: Column | bool = True) -> Column:
-    weight = F.expr(f"least(greatest(size, {BLOCK_SHINGLES // BLOCK_DOCUMENTS}), {BLOCK_SHINGLES})")
+def _n_blocks(max_documents: int, counted: Column | bool = True) -> Column:
+    weight = F.expr(f"least(greatest(size, {BLOCK_SHINGLES // max_documents}), {BLOCK_SHINGLES})")
     return F.ceil(F.sum(F.when(F.lit(counted), weight).otherwise(0)) / BLOCK_SHINGLES)
 
 
+def _tile_counts(members: DataFrame) -> DataFrame:
+    """The `n_tiles` of each pivot that has a pair: one if all fit there, or enough for two draws each."""
+    filled = _n_blocks(min(SAMPLED_DOCUMENTS, BLOCK_DOCUMENTS))
+    totals = members.groupBy("pivot").agg(F.count("*").alias("n"), filled.alias("filled"))
+    return totals.where("n > 1").selectExpr("pivot", "if(filled > 1, 2 * filled, 1) AS n_tiles")
+
+
 def _divided(crowds: DataFrame) -> DataFrame:
     """The members of pivots with several components, and whether each is `outside` the largest."""
     sizes = crowds.groupBy("pivot", "component_id").count().groupBy("pivot")
@@ -144,20 +171,24 @@ def _divided(crowds: DataFrame) -> DataFrame:
     return stored(members.select("pivot", "doc_id", "size", outside))
 
 
-def _tiles_of_outsiders(members: DataFrame) -> DataFrame:
-    """`doc_id` and `tile` such that two members of a pivot meet if one is `outside` and one is `open`."""
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Each member's `block`, whose number ends in its kind, and its pivot's `n_blocks` of each kind."""
     members = members.withColumn("kind", F.expr(f"{_OUTSIDE} * int(outside) + {_OPEN} * int(open)"))
-    kind, n_blocks = F.col("kind"), F.col("n_blocks")
-    per_kind = F.array(*(_n_blocks(kind == each) for each in range(_KINDS)))
-    own = lane(n_blocks[kind], "doc_id") * _KINDS + kind
-    others = F.expr(f"sequence(other_kind, n_other * {_KINDS} - 1, {_KINDS})")
-    tile = F.xxhash64("pivot", F.least("own", "other"), F.greatest("own", "other"))
+    kind = F.col("kind")
+    per_kind = F.array(*(_n_blocks(BLOCK_DOCUMENTS, kind == each) for each in range(_KINDS)))
+    counts = members.groupBy("pivot").agg(per_kind.alias("n_blocks"))
+    block = lane(F.col("n_blocks")[kind], "doc_id") * _KINDS + kind
+    counted = spread_join(members, counts, ["pivot"], "doc_id")
+    return counted.select("pivot", "doc_id", "shared", "n_blocks", block.alias("block"))
+
+
+def _tiles(blocks: DataFrame) -> DataFrame:
+    """The `sets` of each block, once for every `tile` in which it meets a block of a fitting kind."""
     return (
-        spread_join(members, members.groupBy("pivot").agg(per_kind.alias("n_blocks")), ["pivot"], "doc_id")
-        .select("*", own.alias("own"), F.posexplode(n_blocks).alias("other_kind", "n_other"))
-        .where(f"(kind | other_kind) = {_OUTSIDE | _OPEN} AND n_other > 0")
-        .withColumn("other", F.explode(others))
-        .select("doc_id", tile.alias("tile"))
+        blocks.select("*", F.posexplode("n_blocks").alias("other_kind", "n_other"))
+        .where(f"(block % {_KINDS} | other_kind) = {_OUTSIDE | _OPEN} AND n_other > 0")
+        .withColumn("other", F.expr(f"explode(sequence(other_kind, n_other * {_KINDS} - 1, {_KINDS}))"))
+        .selectExpr("pivot", "shiftleft(least(block, other), 32) + greatest(block, other) AS tile", "sets")
     )
 
 
@@ -166,9 +197,14 @@ def _shingles(scheme: Scheme, docs: pa.RecordBatch) -> Keys:
     return Keys(shingles, np.repeat(docs["doc_id"].to_numpy(), sizes), ranges(0, sizes))
 
 
-def _count_shared(shared: Recurrences) -> Columns:
+def _mark_shared(shared: Recurrences) -> Columns:
+    """How many of each set's shingles recur, and a bitmap of their places in it."""
     starts, counts = runs(shared.doc_id)
-    return {"doc_id": shared.doc_id[starts], "n_shared": counts}
+    n_bytes = shared.position[starts + counts - 1] // 8 + 1
+    marks = np.zeros(8 * n_bytes.sum(), bool)
+    marks[np.repeat(8 * offsets_of(n_bytes)[:-1], counts) + shared.position] = True
+    bitmaps = from_bytes(np.packbits(marks), n_bytes)
+    return {"doc_id": shared.doc_id[starts], "n_shared": counts, "shared": bitmaps}
 
 
 def _profiles(scheme: Scheme, texts: pa.Array) -> list[tuple[int, bytes]]:
@@ -177,35 +213,36 @@ def _profiles(scheme: Scheme, texts: pa.Array) -> list[tuple[int, bytes]]:
     return [(len(own), hashlib.sha256(own).digest()[:16]) for own in sets]
 
 
-def _similar_pairs(scheme: Scheme, batches: Batches) -> tuple[np.ndarray, ...]:
-    """A tile's ids in order, the row numbers of its linked pairs, and their similarities."""
-    tile = pa.concat_batches(list(batches)).sort_by("doc_id")
-    shingles, sizes = scheme.shingle_sets(tile["text"])
-    order = np.argsort(shingles)
-    _, n_holders = runs(shingles[order])
-    holder = owners_of(sizes)[order[np.repeat(n_holders > 1, n_holders)]]
-    width = min(_MATRIX_CELLS // len(tile), np.count_nonzero(n_holders > 1)) or 1
-    chunk, column = np.divmod(owners_of(n_holders[n_holders > 1]), width)
-
-    common = np.zeros((len(tile), len(tile)), np.int32)
-    for start, length in zip(*runs(chunk)):
-        holds = np.zeros((len(tile), width), np.float32)
-        holds[holder[start : start + length], column[start : start + length]] = 1
-        common += (holds @ holds.T).astype(np.int32)
-    numerator, denominator = scheme.threshold.as_integer_ratio()
-    a, b = marked_cells(np.triu(common >= sizes * numerator // denominator, 1))
-    both = common[a, b].astype(np.int64)
-    either = sizes[a] + sizes[b] - both
-    linked = both * denominator >= either * numerator
-    return tile["doc_id"].to_numpy(), a[linked], b[linked], both[linked] / either[linked]
-
-
-def _links(scheme: Scheme, batches: Batches) -> Iterator[Columns]:
-    ids, a, b, similarity = _similar_pairs(scheme, batches)
-    yield {"doc_a": ids[a], "doc_b": ids[b], "similarity": similarity}
-
-
-def _forest(scheme: Scheme, batches: Batches) -> Iterator[Columns]:
-    ids, a, b, _ = _similar_pairs(scheme, batches)
-    roots = ids[lowest_connected(len(ids), a, b)]
-    yield {"node": ids[roots < ids], "other": roots[roots < ids]}
+def _pack(scheme: Scheme, batches: Batches) -> Iterator[Columns]:
+    rows = pa.concat_batches(list(batches))
+    (shingles, sizes), (bitmaps, offsets) = scheme.shingle_sets(rows["text"]), raw_bytes(rows["shared"])
+    marked = np.flatnonzero(np.unpackbits(bitmaps))
+    holders = owners_of(np.diff(offsets))[marked // 8]
+    shared = shingles[marked + (offsets_of(sizes) - 8 * offsets)[holders]]
+    sets = SetBlock.of(rows["doc_id"].to_numpy(), sizes, shared, holders)
+    yield {name: rows[name][:1] for name in ("pivot", "block", "n_blocks")} | {"sets": [sets.to_bytes()]}
+
+
+def _compare_texts(scheme: Scheme, batches: Batches) -> Iterator[Columns]:
+    rows = pa.concat_batches(list(batches))
+    shingles, sizes = scheme.shingle_sets(rows["text"])
+    sets = SetBlock.of(rows["doc_id"].to_numpy(), sizes, shingles, owners_of(sizes))
+    yield _forest(sets, sets, scheme.threshold)
+
+
+def _compare_blocks(report: _Report, threshold: Fraction, batches: Batches) -> Iterator[Columns]:
+    blocks = [SetBlock.from_bytes(data) for batch in batches for data in batch["sets"].to_pylist()]
+    yield report(blocks[0], blocks[-1], threshold)
+
+
+def _links(left: SetBlock, right: SetBlock, threshold: Fraction) -> Columns:
+    a, b, similarity = left.links(right, threshold)
+    ends = left.ids[a], right.ids[b]
+    return {"doc_a": np.minimum(*ends), "doc_b": np.maximum(*ends), "similarity": similarity}
+
+
+def _forest(left: SetBlock, right: SetBlock, threshold: Fraction) -> Columns:
+    (a, b, _), ids = left.links(right, threshold), np.union1d(left.ids, right.ids)
+    ends = np.searchsorted(ids, left.ids)[a], np.searchsorted(ids, right.ids)[b]
+    roots = ids[lowest_connected(len(ids), *ends)]
+    return {"node": ids[roots < ids], "other": roots[roots < ids]}

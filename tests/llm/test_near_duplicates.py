@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 
 from coinherit.llm import near_duplicates
+from coinherit.llm.crowds import merge_pivots
 from coinherit.llm.near_duplicates import JaccardJoin
 from coinherit.llm.partenum import Scheme
 from coinherit.llm.recurrence import Recurrences
+from coinherit.llm.set_blocks import SetBlock
 from tests.llm import brute_force, made_up
 
 
@@ -79,16 +81,16 @@ def filled_forms(own_words: list[int]) -> dict[int, str]:
 
 @pytest.fixture
 def compared_again(monkeypatch) -> list[int]:
-    """With small blocks, the `doc_id` of each row in the tiles that follow the random blocks."""
-    rows, make_tiles = [], near_duplicates._tiles_of_outsiders
+    """With small blocks, the `doc_id` of each row in the blocks that follow the random tiles."""
+    rows, make_blocks = [], near_duplicates._in_blocks
 
     def recording(members):
-        tiles = make_tiles(members)
-        rows.extend(row.doc_id for row in tiles.collect())
-        return tiles
+        blocks = make_blocks(members)
+        rows.extend(row.doc_id for row in blocks.collect())
+        return blocks
 
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 6)
-    monkeypatch.setattr(near_duplicates, "_tiles_of_outsiders", recording)
+    monkeypatch.setattr(near_duplicates, "_in_blocks", recording)
     return rows
 
 
@@ -105,6 +107,62 @@ def test_a_crowd_of_near_misses_is_not_compared_in_full(spark, compared_again):
     assert found.where("doc_id != component_id").isEmpty() and not compared_again
 
 
+def scattered_edits(count: int) -> dict[int, str]:
+    """Copies of one text of 200 words, in each of which four words are its own."""
+    rng = random.Random(4)
+    edits = (set(rng.sample(range(200), 4)) for _ in range(count))
+    return {
+        no: " ".join(f"own{no}.{at}" if at in own else f"word{at}" for at in range(200))
+        for no, own in enumerate(edits)
+    }
+
+
+def test_twice_the_scattered_edits_move_about_twice_the_bytes(spark, monkeypatch):
+    def measuring(rows, *rest, map_groups=near_duplicates.map_groups):
+        payload = "text" if "text" in rows.columns else "sets"
+        count, n_bytes = rows.selectExpr("count(*)", f"sum(octet_length({payload}))").first()
+        moved[-1].update({payload: count, "bytes": n_bytes})
+        return map_groups(rows, *rest)
+
+    moved = []
+    monkeypatch.setattr(near_duplicates, "map_groups", measuring)
+    for count in (2000, 4000):
+        moved.append(Counter())
+        texts = scattered_edits(count)
+        found = JaccardJoin(made_up.documents(spark, texts.items())).components().collect()
+        assert moved[-1]["sets"] and moved[-1]["text"] <= 3.2 * count
+    print(moved)
+    assert moved[1]["bytes"] < 2.2 * moved[0]["bytes"]
+
+    # All sets have 196 shingles and share only those of the original, so 175 of those make a link.
+    original = sorted(brute_force.shingles(" ".join(f"word{at}" for at in range(200)), 5))
+    sets = (brute_force.shingles(text, 5) for text in texts.values())
+    holds = np.array([[shingle in own for shingle in original] for own in sets], np.float32)
+    pairs = [tuple(pair) for pair in np.argwhere(np.triu(holds @ holds.T >= 175, 1)).tolist()]
+    lowest = brute_force.lowest_linked(texts, pairs)
+    assert pairs and sorted(found) == [(no, 196, lowest[no]) for no in texts]
+
+
+def test_overlapping_pivots_are_merged_and_a_chain_is_not(spark):
+    crowd = {pivot: set(range(10)) - {pivot} for pivot in range(4)}
+    chain = {pivot: set(range(pivot, pivot + 6)) for pivot in range(100, 160, 5)}
+    rows = [(pivot, doc_id, 9) for pivot, ids in (crowd | chain | {500: {500}}).items() for doc_id in ids]
+    merged = merge_pivots(spark.createDataFrame(rows, "pivot bigint, doc_id bigint, size bigint"))
+    expected = {0: range(10)} | chain
+    assert sorted(merged.collect()) == sorted((pivot, no, 9) for pivot in expected for no in expected[pivot])
+
+
+def test_a_block_survives_its_bytes_even_without_shared_shingles():
+    ids, sizes = np.array([-(2**63), 7, 2**63 - 1]), np.array([2, 9, 2])
+    shingles, holders = np.array([5, 2**64 - 1, 5, 2**64 - 1], np.uint64), np.array([0, 0, 2, 2])
+    full, bare = (
+        SetBlock.from_bytes(SetBlock.of(ids, sizes, shingles[:n], holders[:n]).to_bytes()) for n in (4, 0)
+    )
+    assert full.ids.tolist() == bare.ids.tolist() == ids.tolist()
+    assert [each.tolist() for each in full.links(full, Fraction(4, 5))] == [[0], [2], [1]]
+    assert not len(full.links(bare, Fraction(1, 100))[0])
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_lower_cased(spark):
     texts = ["a b c d e f g h i", "A B C D E F G H", "k l m n o p q r", "k l m n o p q", "É", "é"]
     found = JaccardJoin(made_up.documents(spark, enumerate(texts))).components()
