@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from coinherit.functions.arrays import from_rows, raw_bytes, to_lists
 from coinherit.llm.cuckoo import DIGEST, CuckooFilter
 from coinherit.llm.frames import documents, lane, spread_join, stored, with_ids
+from coinherit.llm.layers import Layered
 from coinherit.parallel.batches import parallelism
 
 KEYS_PER_SHARD = 2**18
@@ -40,19 +41,38 @@ class DigestIndex:
 
     Texts are equal only if identical, whatever their length, and a null text is empty. Null and
     repeated ids and other columns are treated as `frames.documents` says.
+
+    A change rewrites only the shards that it touches, and `save` folds all changes into one table.
     """
 
     n_shards: int
-    shards: DataFrame
-    members: DataFrame
-    content: DataFrame
+    _shards: Layered
+    _members: Layered
+    _content: Layered
+
+    @property
+    def shards(self) -> DataFrame:
+        return self._shards.rows()
+
+    @property
+    def members(self) -> DataFrame:
+        return self._members.rows()
+
+    @property
+    def content(self) -> DataFrame:
+        return self._content.rows()
+
+    @classmethod
+    def _of(cls, n_shards: int, shards: DataFrame, content: DataFrame) -> "DigestIndex":
+        members = content.select("doc_id", "digest")
+        return cls(n_shards, Layered("shard", shards), Layered("doc_id", members), Layered("doc_id", content))
 
     @classmethod
     def empty(cls, spark: SparkSession, expected_documents: int = 0) -> "DigestIndex":
         """An index with enough shards for `expected_documents`; beyond that, the shards grow."""
         n_shards = max(parallelism(spark), math.ceil(expected_documents / KEYS_PER_SHARD))
         shards, content = (spark.createDataFrame([], schema).limit(0) for schema in (_SHARDS, _CONTENT))
-        return cls(n_shards, shards, content.select("doc_id", "digest"), content)
+        return cls._of(n_shards, shards, content)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DigestIndex":
@@ -60,7 +80,7 @@ class DigestIndex:
         n_shards = spark.read.parquet(f"{path}/layout").first().n_shards
         content = spark.read.schema(_CONTENT).parquet(f"{path}/content")
         shards = spark.read.parquet(f"{path}/shards")
-        return cls(n_shards, shards, content.select("doc_id", "digest"), content)
+        return cls._of(n_shards, shards, content)
 
     def save(self, path: str) -> None:
         """Write the index to a new folder, which can only be loaded once it is complete."""
@@ -77,7 +97,8 @@ class DigestIndex:
 
     def delete(self, ids: DataFrame) -> "DigestIndex":
         """Drop the documents whose `doc_id` is in `ids`. A digest goes with its last live copy."""
-        return self._changed(ids.select("doc_id").distinct(), self.members.limit(0), self.content.limit(0))
+        nothing = self.empty(ids.sparkSession)
+        return self._changed(ids.select("doc_id").distinct(), nothing.members, nothing.content)
 
     def groups(self) -> DataFrame:
         """Each live `doc_id` with its `digest`, `group_size` and `keep_id`, the largest id of its text."""
@@ -100,20 +121,23 @@ class DigestIndex:
         return _verify(probes, content)
 
     def _changed(self, gone: DataFrame, members: DataFrame, content: DataFrame) -> "DigestIndex":
-        leaving = self.members.join(gone, "doc_id", "left_semi").withColumn("change", F.lit(-1))
+        leaving = stored(self.members.join(gone, "doc_id", "left_semi"))
         changes = (
-            leaving.unionByName(members.withColumn("change", F.lit(1)))
+            leaving.withColumn("change", F.lit(-1))
+            .unionByName(members.withColumn("change", F.lit(1)))
             .withColumns({"shard": lane(self.n_shards, "digest"), "wave": lane(WAVES, "doc_id")})
             .groupBy("shard", "wave", "digest")
             .agg(F.sum("change").alias("change"))
             .where("change != 0")
         )
-        by_shard = self.shards.groupBy("shard").cogroup(changes.groupBy("shard"))
+        numbers = leaving.unionByName(members).select(lane(self.n_shards, "digest").alias("shard"))
+        touched = self.shards.join(numbers.distinct(), "shard", "left_semi").groupBy("shard")
+        shards = stored(touched.cogroup(changes.groupBy("shard")).applyInArrow(_apply, _SHARDS))
         return DigestIndex(
             self.n_shards,
-            stored(by_shard.applyInArrow(_apply, _SHARDS)),
-            self.members.join(gone, "doc_id", "left_anti").unionByName(members),
-            self.content.join(gone, "doc_id", "left_anti").unionByName(content),
+            self._shards.changed(shards, shards),
+            self._members.changed(leaving, members),
+            self._content.changed(leaving, content),
         )
 
 

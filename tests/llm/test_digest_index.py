@@ -70,6 +70,19 @@ def test_inserts_deletes_and_lookups_through_a_saved_index(spark, tmp_path):
     assert index.shards.agg(F.sum(F.size("keys"))).first()[0] == len(second)
 
 
+def test_a_change_rewrites_only_its_shard_and_adds_no_join(spark):
+    def n_joins(frame) -> int:
+        return frame._jdf.queryExecution().analyzed().toString().count("Join ")
+
+    texts = {no: str(no) for no in range(200)}
+    first = DigestIndex.empty(spark).insert(made_up.documents(spark, texts.items()))
+    index = first.delete(spark.range(3, 5).toDF("doc_id")).insert(made_up.documents(spark, [(3, "7")]))
+    assert index._shards.newest.count() == 1 and index.shards.count() == index.n_shards
+    assert [*map(n_joins, (index.shards, index.members, index.content))] == [1, 1, 1]
+    del texts[4]
+    assert listed(index.groups()) == expected_groups(texts | {3: "7"})
+
+
 def test_a_hit_counts_only_if_the_text_is_the_same(spark, monkeypatch):
     def of_first_letter(text, bits, sha2=F.sha2):
         return sha2(F.substring(text, 1, 1), bits)
