@@ -1,9 +1,11 @@
 """DataFrame steps that the corpus operators share."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,6 +17,28 @@ from coinherit.parallel.scratch import scratch_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session with writes under way, their number and its own value of that setting.
+_WRITING: dict[SparkSession, tuple[int, str]] = {}
+_COUNTING = threading.Lock()
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each job's shuffle files, until the last of any overlapping blocks has ended."""
+    with _COUNTING:
+        count, own = _WRITING.get(spark) or (0, spark.conf.get(_FREE_SHUFFLES))
+        _WRITING[spark] = count + 1, own
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _COUNTING:
+            count, own = _WRITING.pop(spark)
+            if count > 1:
+                _WRITING[spark] = count - 1, own
+            else:
+                spark.conf.set(_FREE_SHUFFLES, own)
+
 
 def stored(frame: DataFrame) -> DataFrame:
     """Write `frame` to the shared folder and read it back, so that it outlives any executor.
@@ -22,12 +46,9 @@ def stored(frame: DataFrame) -> DataFrame:
     The shuffle files behind it are freed at once, which keeps a job's disk use at that of one step.
     """
     spark = frame.sparkSession
-    path, earlier = f"{scratch_folder(spark, 'corpus')}/rows", spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    path = f"{scratch_folder(spark, 'corpus')}/rows"
+    with freeing_shuffles(spark):
         frame.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, earlier)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -1,4 +1,5 @@
 import random
+from contextlib import ExitStack
 
 from pyspark.sql import functions as F
 
@@ -14,6 +15,14 @@ def test_an_id_has_one_text_and_a_null_id_none(spark):
     assert kept.columns == docs.columns and sorted(row[:2] for row in kept.collect()) == [(1, "b"), (2, None)]
 
 
+def test_overlapping_writes_leave_the_session_as_it_was(spark):
+    with ExitStack() as later:
+        with frames.freeing_shuffles(spark):
+            later.enter_context(frames.freeing_shuffles(spark))
+        assert spark.conf.get(frames._FREE_SHUFFLES) == "true"
+    assert spark.conf.get(frames._FREE_SHUFFLES) == "false"
+
+
 def test_a_hot_key_is_joined_in_many_tasks(spark):
     rows = spark.range(4000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id > 9 THEN id END AS key")
     lookup = spark.range(3000).selectExpr("id div 2 * 3 AS key", "id AS value")
