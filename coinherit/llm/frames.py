@@ -1,7 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from coinherit.filesystem import FileSystem
 from coinherit.llm.ragged import slices
 from coinherit.parallel.batches import parallelism
 from coinherit.parallel.joins import attach, first_per_key
@@ -45,13 +46,32 @@ def stored(frame: DataFrame) -> DataFrame:
 
     The shuffle files behind it are freed at once, which keeps a job's disk use at that of one step.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'corpus')}/rows"
+    return _stored_in(scratch_folder(frame.sparkSession, "corpus"), frame)
+
+
+def _stored_in(folder: str, frame: DataFrame) -> DataFrame:
+    spark, path = frame.sparkSession, f"{folder}/rows"
     with freeing_shuffles(spark):
         frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the `stages` in turn, each to the `stored` result of the one before.
+
+    A result is removed once the next is complete, so the shared folder holds two of them at most. The
+    table behind `rows` is never touched.
+    """
+    spark, spent = rows.sparkSession, None
+    for stage in stages:
+        folder = scratch_folder(spark, "corpus")
+        rows = _stored_in(folder, stage(rows))
+        if spent:
+            FileSystem(spark, spent).remove(spent)
+        spent = folder
+    return rows
+
+
 def lane(n_lanes: Column | int, *columns: Column | str) -> Column:
     """A repeatable, evenly spread number below `n_lanes`."""
     return F.pmod(F.xxhash64(*columns), n_lanes)

@@ -1,5 +1,7 @@
 import random
 from contextlib import ExitStack
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
@@ -23,6 +25,23 @@ def test_overlapping_writes_leave_the_session_as_it_was(spark):
     assert spark.conf.get(frames._FREE_SHUFFLES) == "false"
 
 
+def test_stages_keep_the_input_and_only_their_latest_result(spark, tmp_path):
+    def present() -> list[bool]:
+        return [Path(urlparse(file).path).exists() for file in read]
+
+    def double(rows):
+        read.append(rows.inputFiles()[0])
+        seen.append(present())
+        return rows.selectExpr("2 * id AS id")
+
+    read, seen = [], []
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    given = spark.read.parquet(f"{tmp_path}/input")
+    assert sorted(frames.in_stages(given, [double] * 3).collect()) == [(0,), (8,), (16,)]
+    assert seen == [[True], [True, True], [True, False, True]] and present() == [True, False, False]
+    assert frames.in_stages(given, []) is given and frames.in_stages(given.limit(0), [lambda x: x]).isEmpty()
+
+
 def test_a_hot_key_is_joined_in_many_tasks(spark):
     rows = spark.range(4000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id > 9 THEN id END AS key")
     lookup = spark.range(3000).selectExpr("id div 2 * 3 AS key", "id AS value")
