@@ -6,12 +6,13 @@ Texts of any length are read whole, a null text is judged as an empty one, and n
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinherit.llm.digest_index import exact_duplicates
-from coinherit.llm.frames import drop_documents, stored
+from coinherit.llm.frames import drop_documents, in_stages
 from coinherit.llm.near_duplicates import JaccardJoin
 from coinherit.llm.packing import pack
 from coinherit.llm.queries import MIN_QUALITY, SEQUENCE_TOKENS, quality_score, read_table, token_pieces
@@ -64,10 +65,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus's documents; each result is written as Parquet and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    stages = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return in_stages(read_table(spark, sf_dir, "documents"), stages)
 
 
 if __name__ == "__main__":
