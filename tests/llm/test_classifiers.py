@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from coinherit.llm import language, quality
+from coinherit.llm import frames, language, quality
 from coinherit.llm.language import LanguageModel
 from coinherit.llm.quality import SubwordClassifier, Training
 from tests.llm import brute_force, made_up
@@ -96,6 +96,12 @@ def test_ties_and_no_examples(spark):
     assert apply(spark, LanguageModel.fit(examples(spark, [])).identify, ["text"])[0].nearest == "und"
 
 
+def test_a_model_reaches_the_tasks_while_the_session_is_writing(spark):
+    with frames.freeing_shuffles(spark):
+        model = LanguageModel.fit(examples(spark, [("abab", "aa"), ("xyxy", "bb")]))
+        assert [verdict.nearest for verdict in apply(spark, model.identify, ["xy", "ab"])] == ["bb", "aa"]
+
+
 def graded_texts(seed: int, count: int) -> list[tuple[str, int]]:
     """Prose (1), and prose that is spoiled on purpose by symbols (0) or by stuttering (2)."""
     rng = random.Random(seed)
