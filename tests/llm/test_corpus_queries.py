@@ -99,6 +99,23 @@ def test_near_copies_equal_brute_force(spark, corpus):
     assert sorted(queries.near_copies(spark, corpus).collect()) == expected
 
 
+def test_every_document_gets_a_language_that_was_not_held_out(spark, tmp_path):
+    held, learned = ([no for no in range(40) if (zlib.crc32(b"%d" % no) % 4 == 2) == out] for out in (1, 0))
+    cases = [
+        (learned[0], "abab", "aa", "aa"),
+        (learned[1], "xyxy", "bb", "bb"),
+        (learned[2], "abab ab", None, "aa"),
+        (learned[3], None, "aa", "und"),
+        (held[0], "xyxy xy", "cc", "bb"),
+        (held[1], "12 ?", "aa", "und"),
+    ]
+    docs = pa.table(dict(zip(("doc_id", "text", "lang"), zip(*cases))))
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    found = sorted(queries.document_languages(spark, str(tmp_path)).collect())
+    assert [row[:3] for row in found] == sorted((no, no in held, lang) for no, *_, lang in cases)
+    assert all(row.score == 0 if row.lang_pred == "und" else 0 < row.score <= 1 for row in found)
+
+
 def test_held_out_languages(spark, corpus):
     truth, rows = column(corpus, "documents", "lang"), queries.document_languages(spark, corpus).collect()
     assert sorted(row[:2] for row in rows) == [(no, zlib.crc32(b"%d" % no) % 4 == 2) for no in sorted(truth)]
