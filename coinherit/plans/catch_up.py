@@ -11,6 +11,7 @@ from coinherit.filesystem import FileSystem, escape_glob
 from coinherit.functions.genome import CHROMOSOMES
 from coinherit.operators.cohorts import Selector
 from coinherit.operators.genotypes import CohortCalls
+from coinherit.operators.identifiers import matching_merges
 from coinherit.operators.ld import MIN_R2, updated_ld
 from coinherit.parallel.batches import local_frame
 from coinherit.parallel.waves import finish_each
@@ -89,7 +90,8 @@ def catch_up(
             callset = opened.only([file.name for chrom in chroms for file in owned[chrom]]).callset(chroms)
             in_own_file = F.endswith("file_name", F.format_string(_OWNED, "chrom"))
             calls = CohortCalls.bind(callset, cohort).where(in_own_file)
-            reports.publish(updated_ld(calls, snp_ids, merges, min_r2), chroms)
+            own_merges = merges if len(wave) == len(due) else matching_merges(merges, calls.ids)
+            reports.publish(updated_ld(calls, snp_ids, own_merges, min_r2), chroms)
 
     due = {chrom: sum(file.size for file in owned[chrom]) for chrom in owned if not reports.is_current(chrom)}
     for chrom, error in finish_each(spark, due, build).items():

@@ -12,7 +12,7 @@ from coinherit.filesystem import FileSystem, escape_glob
 from coinherit.functions.genome import CHROMOSOMES
 from coinherit.operators.cohorts import Selector, roster
 from coinherit.operators.genotypes import CohortCalls, subset_samples
-from coinherit.operators.identifiers import mark_listed
+from coinherit.operators.identifiers import mark_listed, matching_merges
 from coinherit.operators.ld import MIN_R2, updated_ld
 from coinherit.operators.patches import patch_ids
 from coinherit.parallel.batches import local_frame
@@ -88,16 +88,17 @@ def run_genome(
             run.write(FILTERED, filtered)
             headers = filtered.headers if to_filter == wave else None
         written = VcfFiles(Splits.of(spark, list_files(spark, run.patterns(FILTERED, wave))), True, headers)
+        own_merges = merges if len(wave) == len(sizes) else matching_merges(merges, written.callset().ids)
 
         def update() -> None:
             if chroms := run.unfinished(UPDATED, wave):
-                run.write(UPDATED, patch_ids(written.only(_vcf_names(chroms)).callset(), merges))
+                run.write(UPDATED, patch_ids(written.only(_vcf_names(chroms)).callset(), own_merges))
 
         def score() -> None:
             if chroms := run.unfinished(REPORTS, wave):
                 calls = CohortCalls.bind(written.only(_vcf_names(chroms)).callset(), cohort)
                 labels = local_frame(spark, "chrom string", chrom=chroms)
-                pairs = updated_ld(calls, snp_ids, merges, min_r2)
+                pairs = updated_ld(calls, snp_ids, own_merges, min_r2)
                 write_pairs(pairs, labels, f"{output}/{REPORTS}", keep_others=True)
 
         concurrently(spark, update, score)

@@ -122,6 +122,20 @@ def test_a_lookup_is_broadcast_whole_or_in_part_or_else_hot_keys_are_salted(
     assert_same_rows(joined.toArrow(), rows.join(lookup, "key", "left").toArrow())
 
 
+@pytest.mark.parametrize(("n_rows", "fits"), [(0, True), (1000, True), (1001, False), (5000, False)])
+def test_measuring_a_lookup_fetches_one_row(spark, monkeypatch, n_rows, fits):
+    lookup, fetched = spark.range(n_rows).selectExpr("if(id % 2 = 0, 'rs123456', NULL) AS key"), []
+    for name in ("collect", "toArrow"):
+
+        def note(self, fetch=getattr(type(lookup), name)):
+            fetched.append(len(rows := fetch(self)))
+            return rows
+
+        monkeypatch.setattr(type(lookup), name, note)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 20_000)
+    assert joins.fits_broadcast(lookup) == fits and fetched == [1]
+
+
 def test_a_hot_key_is_reduced_before_the_shuffle(spark, study, plan_of):
     records = Study(spark, study).callset.records
     assert re.search("row_number.*Partial", plan_of(joins.first_per_key(records, ["chrom"], "pos")))

@@ -4,6 +4,7 @@ import gzip
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from coinherit.filesystem import FileSystem
 from coinherit.parallel import waves
@@ -68,6 +69,32 @@ def test_a_stop_inside_a_stage_costs_only_its_own_chromosome(spark, work, monkey
     assert summary["22"] == summary["Y"] == (1, 1, 0, 0, 0)
 
 
+@pytest.mark.parametrize(
+    ("job", "options"), [(genome.run_genome, {"chromosomes": [1, 21, 22]}), (catch_up.catch_up, {})]
+)
+def test_each_wave_broadcasts_only_its_own_merges(spark, work, monkeypatch, job, options):
+    def outcome(output: Path) -> tuple[list, dict[str, str]]:
+        inputs = [f"{work}/{name}" for name in ("panel.tsv", "merges.tsv", "snps.txt", "vcf")]
+        summary = sorted(job(spark, *inputs, str(output), superpopulations="EUR", **options).collect())
+        paths = [*output.glob("chr*"), *output.glob("[!_]*/chr*")]
+        return summary, {str(path.relative_to(output)): path.read_text() for path in paths}
+
+    def note(frame, broadcast=F.broadcast):
+        sent.append(frame.count())
+        return broadcast(frame)
+
+    more = ["rs22 rs404", "rs22 rs404", "rs22 rs23", ". rs1", *(f"rs{no} rs1" for no in range(1000, 1500))]
+    (work / "merges.tsv").write_text(tabbed("\n".join([FILES["merges.tsv"], *more])))
+    summary, files = outcome(work / "together")
+    assert "22\t50\trs404\t22\t50\trs23\t1.0\n" * 2 in "".join(files.values())
+
+    sent = []
+    monkeypatch.setattr(waves, "SHARED_BYTES", 1)
+    monkeypatch.setattr(F, "broadcast", note)
+    assert outcome(work / "apart") == (summary, files)
+    assert 0 < max(sent) <= 3
+
+
 def test_a_genome_run_from_a_store_pools_the_files_of_a_chromosome(spark, work):
     (work / "vcf/more.vcf").write_text("##source=later\n" + tabbed(FILES["vcf/chr21.vcf"]))
     run(work, "ingest @vcf @store")
