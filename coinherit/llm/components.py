@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinherit.llm.frames import spread_join, stored
+from coinherit.llm.frames import SizeBound, stored
 
 
 def lowest_reachable(edges: DataFrame) -> DataFrame:
@@ -14,15 +14,17 @@ def lowest_reachable(edges: DataFrame) -> DataFrame:
     multiply, and a chain's length halves.
     """
     edges = stored(edges)
+    bound = SizeBound.of(edges)
     while True:
         parents = edges.groupBy("node").agg(F.min("other").alias("parent"))
         askers = edges.select("node", "other").union(parents.select("parent", "node"))
-        edges = stored(
-            spread_join(askers, parents, ["node"], "other", "left")
+        following = (
+            bound.spread_join(askers, parents, ["node"], "other", "left")
             .selectExpr("other AS node", "coalesce(parent, node) AS other", "parent IS NOT NULL AS moved")
             .where("node != other")
             .groupBy("node", "other")
             .agg(F.max("moved").alias("moved"))
         )
+        edges = stored(bound.gathered(following))
         if edges.where("moved").isEmpty():
             return edges.drop("moved")

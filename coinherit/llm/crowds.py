@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinherit.llm.frames import spread_join, stored
+from coinherit.llm.frames import SizeBound, stored
 
 # A pivot looks so many shared members far for a lower pivot. Within a crowd, all are that close.
 HOPS = 2
@@ -15,15 +15,16 @@ def merge_pivots(members: DataFrame) -> DataFrame:
     Documents that shared a pivot still share one, so no link is lost. Pivots are merged only if their union
     has no more pairs than they have together, which keeps a long chain of small pivots apart.
     """
-    named = members.withColumn("crowd", F.col("pivot"))
+    bound, named = SizeBound.of(members), members.withColumn("crowd", F.col("pivot"))
     for _ in range(HOPS):
         lowest = named.groupBy("doc_id").agg(F.min("crowd").alias("crowd"))
-        found = members.join(lowest, "doc_id").groupBy("pivot").agg(F.min("crowd"), F.count("*"))
-        pivots = stored(found.toDF("pivot", "crowd", "n").where("n > 1"))
-        named = spread_join(members, pivots.drop("n"), ["pivot"], "doc_id")
+        found = bound.join(members, lowest, "doc_id").groupBy("pivot").agg(F.min("crowd"), F.count("*"))
+        pivots = stored(bound.gathered(found.toDF("pivot", "crowd", "n").where("n > 1")))
+        named = bound.spread_join(members, pivots.drop("n"), ["pivot"], "doc_id")
     together = named.groupBy("crowd").agg(F.expr("pow(count(DISTINCT doc_id), 2) AS together"))
     apart = pivots.groupBy("crowd").agg(F.expr("sum(pow(n, 2)) AS apart"), F.min("pivot").alias("first"))
     paying = apart.join(together, "crowd").where("together <= apart").select("crowd", "first")
-    merged = spread_join(pivots, paying, ["crowd"], "pivot", "left")
-    renamed = spread_join(members, merged.select("pivot", "first"), ["pivot"], "doc_id")
-    return stored(renamed.selectExpr("coalesce(first, pivot) AS pivot", "doc_id", "size").distinct())
+    merged = bound.spread_join(pivots, paying, ["crowd"], "pivot", "left")
+    renamed = bound.spread_join(members, merged.select("pivot", "first"), ["pivot"], "doc_id")
+    renamed = renamed.selectExpr("coalesce(first, pivot) AS pivot", "doc_id", "size").distinct()
+    return stored(bound.gathered(renamed))

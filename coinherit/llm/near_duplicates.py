@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from coinherit.functions.arrays import Batches, Columns, from_bytes, raw_bytes
 from coinherit.llm.components import lowest_reachable
 from coinherit.llm.crowds import merge_pivots
-from coinherit.llm.frames import column_function, documents, lane, spread_join, stored, with_ids
+from coinherit.llm.frames import SizeBound, column_function, documents, lane, stored, with_ids
 from coinherit.llm.partenum import Scheme
 from coinherit.llm.ragged import offsets_of, owners_of, ranges, runs
 from coinherit.llm.recurrence import Keys, Recurrences, map_recurrences
@@ -65,8 +65,7 @@ class JaccardJoin:
         docs = documents(docs)
         profile = column_function(partial(_profiles, scheme), "struct<n_shingles bigint, digest binary>")
         sets = stored(docs.select("doc_id", profile("text").alias("set")).select("doc_id", "set.*"))
-        firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("representative"))
-        self._membership = stored(spread_join(sets, firsts, ["digest"], "doc_id", "left").drop("digest"))
+        self._membership = _with_representatives(sets)
 
         representatives = self._membership.where("doc_id = representative")
         n_shingles = representatives.agg(F.sum("n_shingles")).first()[0] or 0
@@ -75,7 +74,8 @@ class JaccardJoin:
         self._members = stored(
             map_recurrences(texts, scheme.signatures, scheme.candidates, schema, n_shingles, SIGNATURE_BITS)
         )
-        self._candidates = with_ids(docs, self._members.select("doc_id").distinct())
+        ids = SizeBound.of(self._members).gathered(self._members.select("doc_id").distinct())
+        self._candidates = with_ids(docs, stored(ids))
 
     def membership(self) -> DataFrame:
         """Each `doc_id` with its `n_shingles` and `representative`, the first document with its set."""
@@ -83,7 +83,8 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every linked pair of representatives, `doc_a` below `doc_b`, with its `similarity`."""
-        members = self._within_reach(self._pivots()[0].withColumn("outside", F.lit(True)))
+        members, _ = self._pivots()
+        members = self._within_reach(members.withColumn("outside", F.lit(True)), SizeBound.of(members))
         return self._compare(members, _links, "doc_a bigint, doc_b bigint, similarity double").distinct()
 
     def components(self) -> DataFrame:
@@ -95,16 +96,19 @@ class JaccardJoin:
         as `_within_reach` leaves a link possible.
         """
         members, crowded = self._pivots()
-        members = spread_join(members, _tile_counts(members), ["pivot"], "doc_id")
+        bound = SizeBound.of(members)
+        members = bound.spread_join(members, _tile_counts(members), ["pivot"], "doc_id")
         drawn = (lane(F.col("n_tiles"), "pivot", "doc_id", F.lit(draw)) for draw in range(2))
         tiles = F.array_distinct(F.array(*(F.xxhash64("pivot", tile) for tile in drawn)))
-        texts = members.select("doc_id", F.explode(tiles).alias("tile")).join(self._candidates, "doc_id")
-        roots = lowest_reachable(map_groups(texts, ["tile"], partial(_compare_texts, self._scheme), _EDGES))
+        placed = members.select("doc_id", F.explode(tiles).alias("tile"))
+        texts = bound.join(self._candidates, placed, "doc_id")
+        forests = map_groups(texts, ["tile"], partial(_compare_texts, self._scheme), _EDGES)
+        roots = lowest_reachable(bound.gathered(forests))
 
         if crowded:
-            divided = _divided(stored(_with_roots(members.where("n_tiles > 1"), roots, "doc_id")))
+            divided = _divided(stored(_with_roots(members.where("n_tiles > 1"), roots, "doc_id")), bound)
             if not divided.isEmpty():
-                further = self._compare(self._within_reach(divided), _forest, _EDGES)
+                further = self._compare(self._within_reach(divided, bound), _forest, _EDGES)
                 roots = lowest_reachable(roots.union(further))
         found = _with_roots(self.membership(), roots, "representative")
         return found.select("doc_id", "n_shingles", "component_id")
@@ -115,14 +119,14 @@ class JaccardJoin:
             return self._members, False
         return merge_pivots(self._members), True
 
-    def _within_reach(self, members: DataFrame) -> DataFrame:
+    def _within_reach(self, members: DataFrame, bound: SizeBound) -> DataFrame:
         """The stored `members` that may have a link within their pivot, and whether each is `open`.
 
         Two sets have no more in common than either has with all members together. That limits the
         size of a set's partners to its *reach*. The smaller set of a link reaches its own size, which
         makes it open; so every link has an open end, and sets that are not open need not meet.
         """
-        sets = stored(members.select("doc_id", "size").distinct())
+        sets = stored(bound.gathered(members.select("doc_id", "size").distinct()))
         texts, n_shingles = with_ids(self._candidates, sets), sets.agg(F.sum("size")).first()[0] or 0
         shingles, schema = partial(_shingles, self._scheme), "doc_id bigint, n_shared bigint, shared binary"
         shared = map_recurrences(texts, shingles, _mark_shared, schema, n_shingles, SIGNATURE_BITS)
@@ -130,13 +134,15 @@ class JaccardJoin:
         reach = F.expr(f"n_shared * {numerator + denominator} DIV {numerator} - size")
         marks = {"reach": reach, "open": reach >= F.col("size")}
         members = stored(members.join(shared, "doc_id").withColumns(marks))
-        bounds = members.where("open").groupBy("pivot").agg(F.min("size"), F.max("reach"))
-        bounded = spread_join(members, bounds.toDF("pivot", "min_size", "max_reach"), ["pivot"], "doc_id")
+        spans = members.where("open").groupBy("pivot").agg(F.min("size"), F.max("reach"))
+        spans = spans.toDF("pivot", "min_size", "max_reach")
+        bounded = bound.spread_join(members, spans, ["pivot"], "doc_id")
         return stored(bounded.where("reach >= min_size AND size <= max_reach"))
 
     def _compare(self, members: DataFrame, report: _Report, schema: str) -> DataFrame:
         """`report` on all pairs of a pivot's `members` of which one is `outside` and one is `open`."""
-        texts = _in_blocks(members).join(with_ids(self._candidates, members), "doc_id")
+        texts = with_ids(self._candidates, members)
+        texts = SizeBound.of(members).join(texts, _in_blocks(members), "doc_id")
         packed = "pivot bigint, block bigint, n_blocks array<bigint>, sets binary"
         blocks = stored(map_groups(texts, ["pivot", "block"], partial(_pack, self._scheme), packed))
         # Tiles cost far more time than bytes, so their number of tasks must not follow their size.
@@ -145,8 +151,19 @@ class JaccardJoin:
         return map_groups(tiles, ["pivot", "tile"], compare, schema)
 
 
+def _with_representatives(sets: DataFrame) -> DataFrame:
+    """The stored `sets` with their `representative`, if not empty. Only repeated digests are looked up."""
+    firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id"), F.count("*"))
+    repeated = firsts.toDF("digest", "first", "n").where("n > 1").drop("n")
+    repeated = stored(SizeBound.of(sets).gathered(repeated))
+    found = SizeBound.of(repeated).spread_join(sets, repeated, ["digest"], "doc_id", "left")
+    representative = "if(n_shingles > 0, coalesce(first, doc_id), NULL) AS representative"
+    return stored(found.selectExpr("doc_id", "n_shingles", representative))
+
+
 def _with_roots(rows: DataFrame, roots: DataFrame, key: str) -> DataFrame:
-    found = spread_join(rows, roots.toDF(key, "component_id"), [key], "doc_id", "left")
+    roots = roots.toDF(key, "component_id")
+    found = SizeBound.of(roots).spread_join(rows, roots, [key], "doc_id", "left")
     return found.withColumn("component_id", F.coalesce("component_id", key))
 
 
@@ -162,23 +179,24 @@ def _tile_counts(members: DataFrame) -> DataFrame:
     return totals.where("n > 1").selectExpr("pivot", "if(filled > 1, 2 * filled, 1) AS n_tiles")
 
 
-def _divided(crowds: DataFrame) -> DataFrame:
+def _divided(crowds: DataFrame, bound: SizeBound) -> DataFrame:
     """The members of pivots with several components, and whether each is `outside` the largest."""
     sizes = crowds.groupBy("pivot", "component_id").count().groupBy("pivot")
     largest = sizes.agg(F.max(F.struct("count", "component_id")).alias("largest"), F.count("*").alias("n"))
-    members = spread_join(crowds, largest.where("n > 1"), ["pivot"], "doc_id")
+    members = bound.spread_join(crowds, largest.where("n > 1"), ["pivot"], "doc_id")
     outside = F.expr("component_id != largest.component_id").alias("outside")
     return stored(members.select("pivot", "doc_id", "size", outside))
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
     """Each member's `block`, whose number ends in its kind, and its pivot's `n_blocks` of each kind."""
+    bound = SizeBound.of(members)
     members = members.withColumn("kind", F.expr(f"{_OUTSIDE} * int(outside) + {_OPEN} * int(open)"))
     kind = F.col("kind")
     per_kind = F.array(*(_n_blocks(BLOCK_DOCUMENTS, kind == each) for each in range(_KINDS)))
     counts = members.groupBy("pivot").agg(per_kind.alias("n_blocks"))
     block = lane(F.col("n_blocks")[kind], "doc_id") * _KINDS + kind
-    counted = spread_join(members, counts, ["pivot"], "doc_id")
+    counted = bound.spread_join(members, counts, ["pivot"], "doc_id")
     return counted.select("pivot", "doc_id", "shared", "n_blocks", block.alias("block"))
 
 

@@ -6,13 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from coinherit.llm import near_duplicates
+from coinherit.llm import frames, near_duplicates
 from coinherit.llm.crowds import merge_pivots
 from coinherit.llm.near_duplicates import JaccardJoin
 from coinherit.llm.partenum import Scheme
 from coinherit.llm.recurrence import Recurrences
 from coinherit.llm.set_blocks import SetBlock
+from coinherit.parallel import joins
 from tests.llm import brute_force, made_up
+from tests.running import executed_plans
 
 
 def families(rng: random.Random, sizes) -> list[str]:
@@ -143,6 +145,54 @@ def test_twice_the_scattered_edits_move_about_twice_the_bytes(spark, monkeypatch
     assert pairs and sorted(found) == [(no, 196, lowest[no]) for no in texts]
 
 
+def test_a_crowd_is_salted_only_if_its_lookups_are_too_large_to_broadcast(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 6)
+    forms = filled_forms([25] * 20 + [26] * 20 + [0])
+    texts = forms | {41: forms[0], 42: forms[20], 43: "alone", 44: "", 45: ""}
+    lowest = [0] * 20 + [*range(20, 40)] + [0, 0, 20, 43, 44, 45]
+    expected = [(no, len(brute_force.shingles(text, 5)), lowest[no]) for no, text in texts.items()]
+
+    for limit, salted in (joins.BROADCAST_BYTES, False), (0, True):
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+        with executed_plans(session) as plans:
+            found = JaccardJoin(made_up.documents(session, texts.items())).components().collect()
+        assert sorted(found) == expected
+        assert any("_salt" in plan for plan in plans) == salted
+
+
+def test_small_tables_do_not_take_a_file_for_each_shuffle_partition(spark, monkeypatch):
+    def counting(folder, frame, store=frames._stored_in):
+        table = store(folder, frame)
+        n_files.append(len(table.inputFiles()))
+        return table
+
+    n_files, session = [], spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(frames, "_stored_in", counting)
+    texts = families(random.Random(6), [100] * 20)
+    found = JaccardJoin(made_up.documents(session, enumerate(texts * 2)).coalesce(2)).components()
+    assert found.where("doc_id != component_id").count() > len(texts)
+    assert n_files and max(n_files) <= 4
+
+
+def test_links_and_components_equal_brute_force_without_broadcasts(spark, any_limits, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    texts = scattered_edits(40) | dict(enumerate(families(random.Random(5), [3, 30, 100]), 40))
+    sets = {doc_id: brute_force.shingles(text, 5) for doc_id, text in texts.items()}
+    pairs = brute_force.similar_pairs(sets, Fraction(4, 5))
+    lowest = brute_force.lowest_linked(sets, pairs)
+
+    join = JaccardJoin(made_up.documents(spark, texts.items()))
+    assert sorted(join.components().collect()) == [(no, len(sets[no]), lowest[no]) for no in sorted(sets)]
+    firsts = {row.representative for row in join.membership().collect()}
+    between_firsts = [(*pair, float(pairs[pair])) for pair in pairs if set(pair) <= firsts]
+    assert between_firsts and sorted(join.links().collect()) == sorted(between_firsts)
+
+
 def test_overlapping_pivots_are_merged_and_a_chain_is_not(spark):
     crowd = {pivot: set(range(10)) - {pivot} for pivot in range(4)}
     chain = {pivot: set(range(pivot, pivot + 6)) for pivot in range(100, 160, 5)}
