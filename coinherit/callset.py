vcf_to_dprime_report: read the merge table once

Symptom: The report job parsed the whole merge table five times and broadcast it twice, although few of its rows concern the input.
Evidence: At 10x sf0.1 those scans were 669,935 of 1,290,184 rows read, and only 2,501 of about 134,000 merges matched a record.
Fix: The pass over the filtered files' IDs is stored, the matching merges are picked with it once, and the ID update and the LD step share both.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1745 -> 1453 s, shuffle 0.88 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.46 GB, longest task 35 -> 41 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 8046 -> 6327 s, shuffle 5.34 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 25.40 -> 20.81 GB, longest task 224 -> 228 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 1727 -> 1439 s, shuffle 0.88 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.46 GB, longest task 36 -> 40 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -49,8 +49,8 @@ class CallSet:
 
     For a call set that comes from text, `dropped` gives the data lines that are no records, with
     `DROPPED_COLUMNS`, or None if there are known to be none. `sections` says how far the records lie in
-    the order of their files. A `census` has the `file_name`, `chrom` and `snp_id` of at least these
-    records, and is cheaper to read.
+    the order of their files. A `census` has the `chrom` and `snp_id` of at least these records, and is
+    cheaper to read.
     """
 
     records: DataFrame

@@ -76,7 +76,10 @@ class CohortCalls:
         """The records of the chromosomes that have an index record, which are found from the IDs alone."""
         index = self.ids.join(snp_ids.select("snp_id"), "snp_id", "left_semi")
         records = on_chromosomes_of(self.records, index.where("snp_id != '.'"))
-        return self.with_records(records) if self.ids is self.records else replace(self, records=records)
+        if self.ids is self.records:
+            return self.with_records(records)
+        labels = F.broadcast(index.select("chrom").distinct())
+        return replace(self, records=records, ids=self.ids.join(labels, "chrom", "left_semi"))
 
     def near(self, centres: DataFrame, radius_bp: int) -> "CohortCalls":
         """The records within `radius_bp` of a `chrom` and `pos` of `centres`, and some a little beyond."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coinherit.functions.genome import SITE, rsid
 from coinherit.parallel.batches import map_partitions
-from coinherit.parallel.joins import attach
+from coinherit.parallel.joins import attach, first_per_key
 from coinherit.parallel.scratch import materialize
 
 # Once no more than this many long walks are left, one task finishes them without further passes.
@@ -26,10 +26,11 @@ def merge_table(archive: DataFrame) -> DataFrame:
 def matching_merges(merges: DataFrame, records: DataFrame) -> DataFrame:
     """The `merges`, repeats too, that retire a `snp_id` of `records`, checkpointed.
 
-    They are all that one hop needs, so a job in waves does not broadcast the whole table for each wave.
-    Neither side passes through the driver to find them.
+    They are all that one hop needs, so a job does not read and broadcast the whole table for each step
+    or wave. Neither side passes through the driver to find them.
     """
-    ids = records.selectExpr("snp_id AS old_rsid").distinct()
+    # The join sorts the IDs anyway, so their repeats are dropped in that order, without a hash table.
+    ids = first_per_key(records.selectExpr("snp_id AS old_rsid"), ["old_rsid"], "old_rsid")
     return materialize(merges.join(ids.hint("merge"), "old_rsid", "left_semi"))
 
 

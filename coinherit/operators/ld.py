@@ -15,7 +15,7 @@ from coinherit.functions.genome import stretch
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.identifiers import update_ids, update_to_newest
 from coinherit.parallel.joins import attach
-from coinherit.parallel.scratch import materialize
+from coinherit.parallel.scratch import materialize, scratch_folder, write_table
 from coinherit.parallel.tiles import Kernel, Tile, map_index_tiles, map_nearby_tiles
 
 # The score from which two variants are reported as linked, and from which the link is strong.
@@ -137,7 +137,9 @@ def updated_ld(
     The update is applied to the decoded records, as they are far cheaper to move than the calls.
     """
     carry = _with_haplotypes(LOCATION, dprime)
-    calls = calls.on_listed_chromosomes(with_former_ids(snp_ids, merges, "new_rsid"))
+    # Spark sees the true size of a stored table, so a short list is not met by shuffling every record's ID.
+    path = f"{scratch_folder(snp_ids.sparkSession, 'sought')}/ids"
+    calls = calls.on_listed_chromosomes(write_table(with_former_ids(snp_ids, merges, "new_rsid"), path))
     updated = update_ids(dosages_for(calls, carry), merges, census=calls.ids).drop("old_id")
     pairs = index_ld(*index_and_partners(updated, snp_ids), carry, min_r2)
     return with_dprime(pairs) if dprime else pairs

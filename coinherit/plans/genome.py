@@ -151,18 +151,35 @@ def cohort_report(
         for name, place in write_vcf(subset, filtered).items()
     ]
     written = VcfFiles(Splits.of(spark, files), True, materialize(subset.headers)).callset()
+    census = _take_census(spark, [escape_glob(part.path) for file in files for part in file.parts])
+    own_merges = matching_merges(merges, census)
 
     def write_report() -> None:
-        pairs = updated_ld(CohortCalls.bind(written, cohort), snp_ids, merges, min_r2, dprime)
-        write_pairs(pairs, written.records, path)
+        calls = CohortCalls.bind(replace(written, census=census), cohort)
+        write_pairs(updated_ld(calls, snp_ids, own_merges, min_r2, dprime), written.records, path)
 
     def write_updated() -> None:
-        write_vcf(patch_ids(written, merges), updated)
+        write_vcf(patch_ids(written, own_merges), updated)
 
     concurrently(spark, write_report, lambda: listing_dropped(subset, path, write_updated))
     return read_reports(spark, escape_glob(path), dprime)
 
 
+def _scan_ids(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    """The `chrom`, `pos` and `snp_id` of each record in VCFs that a job wrote, whose lines need no check."""
+    return (
+        scan_files(spark, patterns)
+        .where("NOT startswith(line_text, '#')")
+        .selectExpr(r"split(substring_index(line_text, '\t', 3), '\t') AS fields")
+        .selectExpr("fields[0] AS chrom", "get(fields, 1) AS pos", "get(fields, 2) AS snp_id")
+    )
+
+
+def _take_census(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    """The `chrom` and `snp_id` of `_scan_ids`, stored so that steps which need no calls skip the text."""
+    return materialize(_scan_ids(spark, patterns).drop("pos"))
+
+
 def _vcf_names(chroms: Iterable[str]) -> list[str]:
     return [_CHROMOSOME_VCF % chrom for chrom in chroms]
 
