@@ -1,8 +1,9 @@
 """The whole analysis from files to files, keeping every stage's files."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -79,6 +80,7 @@ def run_genome(
     run = _Run(spark, output, choice.chroms, whole=not in_parts)
     run.claim(inputs | {"level": selector.level, "codes": sorted(selector.codes), "min_r2": min_r2})
     origins = _Origins(source, replace(choice, chroms=run.unfinished(FILTERED)), f"{output}/{FILTERED}")
+    censuses = {}
 
     def finish(wave: list[str]) -> None:
         """Each stage reads the files of the one before, so a restart takes the same path as a first run."""
@@ -88,7 +90,8 @@ def run_genome(
             run.write(FILTERED, filtered)
             headers = filtered.headers if to_filter == wave else None
         written = VcfFiles(Splits.of(spark, list_files(spark, run.patterns(FILTERED, wave))), True, headers)
-        own_merges = merges if len(wave) == len(sizes) else matching_merges(merges, written.callset().ids)
+        census = _take_census(spark, run.patterns(FILTERED, wave))
+        own_merges = matching_merges(merges, census)
 
         def update() -> None:
             if chroms := run.unfinished(UPDATED, wave):
@@ -96,12 +99,13 @@ def run_genome(
 
         def score() -> None:
             if chroms := run.unfinished(REPORTS, wave):
-                calls = CohortCalls.bind(written.only(_vcf_names(chroms)).callset(), cohort)
+                callset = replace(written.only(_vcf_names(chroms)).callset(), census=census)
                 labels = local_frame(spark, "chrom string", chrom=chroms)
-                pairs = updated_ld(calls, snp_ids, own_merges, min_r2)
+                pairs = updated_ld(CohortCalls.bind(callset, cohort), snp_ids, own_merges, min_r2)
                 write_pairs(pairs, labels, f"{output}/{REPORTS}", keep_others=True)
 
         concurrently(spark, update, score)
+        censuses[tuple(wave)] = census
 
     pending = {chrom for stage in (FILTERED, UPDATED, REPORTS) for chrom in run.unfinished(stage)}
     sizes = run.filtered_bytes(sorted(pending.difference(origins.sizes))) | origins.sizes
@@ -109,7 +113,7 @@ def run_genome(
     for error in failures.values():
         error.add_note(f"unfinished chromosomes: {', '.join(failures)}; all others are complete")
         raise error
-    return run.summary(snp_ids)
+    return run.summary(snp_ids, censuses)
 
 
 def read_cohort(spark: SparkSession, panel: str, selector: Selector) -> tuple[DataFrame, list[str]]:
@@ -282,16 +286,13 @@ class _Run:
     def write(self, stage: str, callset: CallSet) -> None:
         write_vcf(callset, f"{self._folder}/{stage}", keep_others=True, whole=self._whole)
 
-    def summary(self, snp_ids: DataFrame) -> DataFrame:
-        def records(stage: str) -> DataFrame:
-            return (
-                scan_files(self._spark, self.patterns(stage, self._chroms))
-                .where("NOT startswith(line_text, '#')")
-                .selectExpr(r"split(substring_index(line_text, '\t', 3), '\t') AS fields")
-                .selectExpr("fields[0] AS chrom", "fields[1] AS pos", "fields[2] AS snp_id")
-                .withColumn("stage", F.lit(stage))
-            )
-
+    def summary(self, snp_ids: DataFrame, censuses: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
+        """The files' counts. `censuses` have been read from the filtered files of their chromosomes."""
+        unread = [chrom for chrom in self._chroms if not any(chrom in wave for wave in censuses)]
+        others = _scan_ids(self._spark, self.patterns(FILTERED, unread)).drop("pos")
+        filtered = reduce(lambda one, other: one.union(other), censuses.values(), others)
+        updated = _scan_ids(self._spark, self.patterns(UPDATED, self._chroms))
+        marked = mark_listed(updated, snp_ids, "is_index", "pos")
         pairs = report_rows(scan_files(self._spark, self.patterns(REPORTS, self._chroms)))
         counts = (
             f"count_if(stage = '{FILTERED}') AS n_filtered",
@@ -302,8 +303,8 @@ class _Run:
         )
         return (
             local_frame(self._spark, "chrom string", chrom=self._chroms)
-            .unionByName(records(FILTERED), allowMissingColumns=True)
-            .unionByName(mark_listed(records(UPDATED), snp_ids, "is_index", "pos"), allowMissingColumns=True)
+            .unionByName(filtered.withColumn("stage", F.lit(FILTERED)), allowMissingColumns=True)
+            .unionByName(marked.withColumn("stage", F.lit(UPDATED)), allowMissingColumns=True)
             .unionByName(pairs.selectExpr("chr_a AS chrom", "r2"), allowMissingColumns=True)
             .groupBy("chrom")
             .agg(*map(F.expr, counts))

@@ -7,6 +7,7 @@ import pytest
 
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.identifiers import matching_merges
+from coinherit.plans import genome
 from coinherit.plans.inputs import open_to_score
 from coinherit.sources.panel import read_panel
 from tests.eight_samples import DPRIME_REPORT, REPORT_HEADER, TITLES, run, tabbed
@@ -23,7 +24,8 @@ def passes_over(plans: list[str], path: str) -> int:
 
 def vcf_of(*sites: str) -> str:
     """A file of made-up records on chromosome 21, given by position and ID, that all have the same calls."""
-    return tabbed("\n".join([f"{TITLES} N1 N2 N4 N6", *(f"21 {site} A G . . . GT 0 1 0 1" for site in sites)]))
+    records = (f"21 {site} A G . . . GT 0 1 0 1" for site in sites)
+    return tabbed("\n".join([f"{TITLES} N1 N2 N4 N6", *records]))
 
 
 @pytest.fixture
@@ -42,6 +44,12 @@ def texts(folder: Path, *names: str) -> tuple[str, ...]:
     return tuple((folder / name).read_text() for name in names)
 
 
+def genome_counts(spark, work: Path, variants: str, *chromosomes: int) -> list[tuple]:
+    paths = [f"{work}/{name}" for name in ("panel.tsv", "merges.tsv", "snps.txt", variants, "out")]
+    summary = genome.run_genome(spark, *paths, superpopulations="EUR", chromosomes=chromosomes)
+    return sorted(summary.drop("r2_sum").collect())
+
+
 def test_a_cohort_report_reads_the_merge_table_once(spark, work):
     with executed_plans(spark) as plans:
         run(work, f"cohort-report --dprime {INPUTS} @vcf {NAMED_OUTPUTS}")
@@ -73,3 +81,29 @@ def test_a_census_is_cut_down_to_the_listed_chromosomes_with_its_records(spark,
     calls = CohortCalls.bind(open_to_score(spark, work / "vcf"), read_panel(spark, work / "panel.tsv"))
     listed = calls.on_listed_chromosomes(spark.createDataFrame([("rs22",), ("rs22",), (None,)], ["snp_id"]))
     assert [row.snp_id for row in listed.ids.collect()] == ["rs22"]
+
+
+def test_a_genome_run_reads_the_merge_table_and_the_filtered_ids_once(spark, work):
+    with executed_plans(spark) as plans:
+        assert genome_counts(spark, work, "vcf", 21, 22) == [("21", 9, 9, 1, 7), ("22", 1, 1, 0, 0)]
+    assert passes_over(plans, "merges.tsv") == 1
+    # One pass takes the IDs, one writes the updated files, and one decodes the calls.
+    assert passes_over(plans, "filtered/chr") == 3
+
+
+def test_a_genome_run_counts_unnamed_and_repeated_ids_as_a_later_run_does(spark, work, odd_ids, any_limits):
+    for _ in range(2):
+        assert genome_counts(spark, work, "odd", 1, 21) == [("1", 0, 0, 0, 0), ("21", 4, 6, 2, 12)]
+    assert texts(work / "out", "updated/chr21.vcf", "ld/chr21.ld") == odd_ids
+
+
+def test_chromosomes_that_are_tried_again_one_by_one_count_once(spark, work, monkeypatch):
+    def fail_once(self, stage, callset, write=genome._Run.write):
+        if stage == genome.UPDATED and stops:
+            raise stops.pop()
+        write(self, stage, callset)
+
+    stops = [InterruptedError()]
+    monkeypatch.setattr(genome._Run, "write", fail_once)
+    assert genome_counts(spark, work, "vcf", 21, 22) == [("21", 9, 9, 1, 7), ("22", 1, 1, 0, 0)]
+    assert not stops
