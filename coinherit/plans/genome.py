@@ -203,7 +203,9 @@ class _Origins:
 
             def list_faults(wave: VcfFiles) -> None:
                 path = findings_of(findings, stored_name(wave.files[0].name), DROPPED_LINES)
-                list_dropped(wave.spark, wave.dropped(), path)
+                # Numbering faulty lines takes a count of all lines, which sound files do not need.
+                is_sound = wave.outline.where("reason IS NOT NULL").isEmpty()
+                list_dropped(wave.spark, None if is_sound else wave.dropped(), path)
 
             self._mapped = find_holdings(source, choice.map_path, choice.chroms, list_faults)
             self._holdings = [(held.file_name, held.chrom, held.n_bytes) for held in self._mapped]

@@ -107,3 +107,15 @@ def test_chromosomes_that_are_tried_again_one_by_one_count_once(spark, work, mon
     monkeypatch.setattr(genome._Run, "write", fail_once)
     assert genome_counts(spark, work, "vcf", 21, 22) == [("21", 9, 9, 1, 7), ("22", 1, 1, 0, 0)]
     assert not stops
+
+
+@pytest.mark.parametrize("is_sound", [True, False])
+def test_a_genome_run_numbers_lines_only_if_one_is_faulty(spark, work, many_tasks, is_sound):
+    # The last line of the faulty file is cut short on purpose.
+    records = vcf_of(*(f"{pos} ." for pos in range(1, 61)))
+    (work / "long.vcf").write_text(records + "\n" + ("" if is_sound else "21\tcut\n"))
+    with executed_plans(spark) as plans:
+        assert genome_counts(spark, work, "long.vcf", 21) == [("21", 60, 60, 0, 0)]
+    listed = [path.read_text().splitlines()[1:] for path in work.glob("out/filtered/_findings/*.tsv")]
+    assert listed == ([] if is_sound else [["long.vcf\t63\tfield_count\t21\tcut"]])
+    assert any("_n_before" in plan for plan in plans) != is_sound
