@@ -1,6 +1,6 @@
 """Keeping calls as block-gzipped, indexed VCF files, and fetching regions from those."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coinherit.callset import FIELDS, CallSet, column_lines, with_call_text
@@ -12,6 +12,7 @@ from coinherit.plans.inputs import Rows, Variants, open_headed, require
 from coinherit.sources.indexed import IDS, LAST_POS, IndexedFiles, write_indexed
 from coinherit.sources.listing import Paths
 from coinherit.sources.snp_lists import read_snp_lists
+from coinherit.sources.vcf import text_bytes
 from coinherit.sources.vcf_lines import n_calls
 
 FLANK_BP = 50_000
@@ -24,8 +25,9 @@ def index_vcf(spark: SparkSession, variants: Variants, output: str, strict: bool
     `.` where it has none. `strict` and the listing of dropped lines are as for `export_vcf`.
     """
     require(variants=variants, output=output)
-    callset = _fit_calls(open_headed(spark, variants, strict)).materialized()
-    listing_dropped(callset, output, lambda: write_indexed(callset, output))
+    fitted, size = _fit_calls(open_headed(spark, variants, strict)), Observation()
+    callset = fitted.with_records(fitted.records.observe(size, text_bytes(fitted.records))).materialized()
+    listing_dropped(callset, output, lambda: write_indexed(callset, output, size.get["n_bytes"]))
 
 
 def _fit_calls(callset: CallSet) -> CallSet:

@@ -46,14 +46,15 @@ FETCH_BYTES = 4 * 2**20
 LAST_POS = "pos + greatest(length(ref_allele), 1) - 1"
 
 
-def write_indexed(callset: CallSet, folder: str) -> None:
+def write_indexed(callset: CallSet, folder: str, n_bytes: int | None = None) -> None:
     """Write each file of `callset` in position order, block-gzipped and with its indexes.
 
     Every task compresses its own range of lines. Files and indexes replace those of an earlier run
-    together. All records must have a column line, and are read several times.
+    together. All records must have a column line, and are read several times. `n_bytes` is as for
+    `sorted_by`.
     """
     spark, folder = callset.records.sparkSession, str(folder)
-    chunks = materialize(_compress(sorted_by(callset, ("chrom", "pos", "record_id", LAST_POS))))
+    chunks = materialize(_compress(sorted_by(callset, ("chrom", "pos", "record_id", LAST_POS), n_bytes)))
     in_files = Ordered.by_number(chunks.drop("data"), ["file_name"], "chunk_no")
     placed = in_files.sum_before(F.col("n_bytes"), "offset")
     files = column_lines(callset.headers).select("file_name")

@@ -1,15 +1,19 @@
 """The jobs from files to files make no more passes over their data than they need."""
 
+import gzip
 import re
 from pathlib import Path
 
 import pytest
 
+from coinherit.callset import RECORD_SCHEMA, CallSet
 from coinherit.operators.genotypes import CohortCalls
 from coinherit.operators.identifiers import matching_merges
 from coinherit.plans import genome
+from coinherit.plans.fetch import index_vcf
 from coinherit.plans.inputs import open_to_score
 from coinherit.sources.panel import read_panel
+from coinherit.study import SCHEMAS
 from tests.eight_samples import DPRIME_REPORT, REPORT_HEADER, TITLES, run, tabbed
 from tests.running import executed_plans
 
@@ -119,3 +123,26 @@ def test_a_genome_run_numbers_lines_only_if_one_is_faulty(spark, work, many_task
     listed = [path.read_text().splitlines()[1:] for path in work.glob("out/filtered/_findings/*.tsv")]
     assert listed == ([] if is_sound else [["long.vcf\t63\tfield_count\t21\tcut"]])
     assert any("_n_before" in plan for plan in plans) != is_sound
+
+
+def test_indexing_reads_the_stored_calls_only_to_sort_them(spark, work):
+    with executed_plans(spark) as plans:
+        index_vcf(spark, work / "vcf", work / "out")
+    assert sum(bool(re.search("ReadSchema: .*calls:string", plan)) for plan in plans) == 1
+
+
+@pytest.mark.parametrize("headed", [["a.vcf", "empty.vcf"], ["empty.vcf"], []])
+def test_indexing_keeps_null_fields_repeats_and_empty_files(spark, tmp_path, headed):
+    # The records are made up: one comes twice, and two belong to no file with a column line.
+    sites = [("a.vcf", 7, "0|1"), ("a.vcf", 7, "0|1"), ("a.vcf", 3, None), ("b.vcf", 1, "1"), (None, 2, "0")]
+    rows = [(pos, name, "1", pos, None, "A", *[None] * 5, calls) for name, pos, calls in sites]
+    header = tabbed(f"{TITLES} N1 N2")
+    records = spark.createDataFrame(rows, f"record_id bigint, {RECORD_SCHEMA}")
+    headers = spark.createDataFrame([(name, 1, header.strip()) for name in headed], SCHEMAS["vcf_headers"])
+    index_vcf(spark, CallSet(records, headers), tmp_path)
+
+    bodies = {"a.vcf": tabbed("1 3 . A . . . . . . .") + tabbed("1 7 . A . . . . . 0|1 .") * 2}
+    written = {path.stem: gzip.decompress(path.read_bytes()).decode() for path in tmp_path.glob("*.gz")}
+    assert written == {name: header + bodies.get(name, "") for name in headed}
+    dropped = (tmp_path / "_findings/dropped_lines.tsv").read_text().splitlines()[1:]
+    assert len(dropped) == sum(name not in headed for name, *_ in sites)
