vcf_to_dprime_report: store only the lines that the quarantine needs

Symptom: To list a few bad lines, the job stored a row for every line of their files, and then read that table twice.
Evidence: At 10x sf0.1 it stored 43,839 rows and read 55,088 back, for 1,355 bad lines.
Fix: Sound lines are filtered out before the table is written. Only a file of several splits keeps their ids, which its line numbers need, so such a file saves columns but no rows.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1745 -> 1453 s, shuffle 0.88 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.46 GB, longest task 35 -> 41 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 8046 -> 6327 s, shuffle 5.34 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 25.40 -> 20.81 GB, longest task 224 -> 228 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 1727 -> 1439 s, shuffle 0.88 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.46 GB, longest task 36 -> 40 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -139,6 +139,11 @@ class Splits:
     def first_sections(self) -> dict[str, int]:
         return {part.file_name: part.sections.start for part in reversed(self._parts)}
 
+    def divided(self) -> set[str]:
+        """The names of the files that have several sections."""
+        first = self.first_sections()
+        return {part.file_name for part in self._parts if part.sections[-1] > first[part.file_name]}
+
     def scan(self, separator: str | None = None) -> DataFrame:
         """The lines, each section's in order: `file_name`, `section`, `line_id` and `line_text`."""
         ordinary = [part for part in self._parts if not (part.in_blocks or part.is_partial)]
@@ -176,9 +181,7 @@ class Splits:
         The lines of each section are counted in `all_lines`, which has the ids of the whole scan, or
         else in the files. That is not needed for a file of one section.
         """
-        first = self.first_sections()
-        divided = {part.file_name for part in self._parts if part.sections[-1] > first[part.file_name]}
-        if not divided:
+        if not (divided := self.divided()):
             return lines.withColumn("line_no", F.expr(_PLACE))
         all_lines = self.only(divided).whole().scan() if all_lines is None else all_lines
         in_file = Window.partitionBy("file_name").orderBy("section")

@@ -117,9 +117,21 @@ class VcfFiles:
     @cached_property
     def outline(self) -> DataFrame:
         """Every line without its calls, from one pass: a record's site and ID, or a dropped line's fault."""
+        return self._store(self._without_calls())
+
+    @cached_property
+    def _lines_to_number(self) -> DataFrame:
+        """The dropped lines, and the ids of all lines in files whose sections must be counted."""
+        is_counted = F.col("file_name").isin(sorted(self.splits.divided()))
+        lines = self._without_calls().where(is_counted | F.col("reason").isNotNull())
+        return self._store(lines.select("file_name", "section", "line_id", "reason", "line_text"))
+
+    def _without_calls(self) -> DataFrame:
         kept = ("file_name", "section", "line_id", "chrom", "pos", "snp_id", "reason")
         n_bytes = F.expr("coalesce(octet_length(calls), 0) + octet_length(info) AS n_bytes")
-        lines = self._checked().select(*kept, n_bytes, vcf_lines.rejected_text().alias("line_text"))
+        return self._checked().select(*kept, n_bytes, vcf_lines.rejected_text().alias("line_text"))
+
+    def _store(self, lines: DataFrame) -> DataFrame:
         path = f"{scratch_folder(self.spark, 'outline')}/lines"
         return concurrently(self.spark, lambda: write_table(lines, path), lambda: self.headers)[0]
 
@@ -135,10 +147,11 @@ class VcfFiles:
         """
         if not self.files:
             return None
+        lines = self.outline if "outline" in vars(self) else self._lines_to_number
         if self.splits.is_partial:
-            faulty = self.outline.where("reason IS NOT NULL").select("file_name").distinct().toArrow()
+            faulty = lines.where("reason IS NOT NULL").select("file_name").distinct().toArrow()
             return self.only(faulty["file_name"].to_pylist())._whole().dropped()
-        numbered = self.splits.number(self.outline.where("reason IS NOT NULL"), self.outline)
+        numbered = self.splits.number(lines.where("reason IS NOT NULL"), lines)
         return numbered.select(*DROPPED_COLUMNS)
 
     def callset(self, chroms: Collection[str] | None = None, watch: bool = False) -> CallSet:

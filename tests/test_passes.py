@@ -12,6 +12,7 @@ from coinherit.operators.identifiers import matching_merges
 from coinherit.plans import genome
 from coinherit.plans.fetch import index_vcf
 from coinherit.plans.inputs import open_to_score
+from coinherit.sources import vcf
 from coinherit.sources.panel import read_panel
 from coinherit.study import SCHEMAS
 from tests.eight_samples import DPRIME_REPORT, REPORT_HEADER, TITLES, run, tabbed
@@ -146,3 +147,33 @@ def test_indexing_keeps_null_fields_repeats_and_empty_files(spark, tmp_path, hea
     assert written == {name: header + bodies.get(name, "") for name in headed}
     dropped = (tmp_path / "_findings/dropped_lines.tsv").read_text().splitlines()[1:]
     assert len(dropped) == sum(name not in headed for name, *_ in sites)
+
+
+@pytest.fixture
+def outlines(monkeypatch) -> list:
+    """The tables that are stored of the input lines."""
+
+    def write_table(lines, path, write=vcf.write_table):
+        stored.append(write(lines, path))
+        return stored[-1]
+
+    stored = []
+    monkeypatch.setattr(vcf, "write_table", write_table)
+    return stored
+
+
+def test_a_cohort_report_stores_only_the_faulty_lines_of_its_input(work, odd_ids, outlines):
+    run(work, f"cohort-report {INPUTS} @odd {NAMED_OUTPUTS}")
+    assert texts(work / "out", "a %5B1%5D.vcf.updated.vcf", "eur.ld") == odd_ids
+    assert [row.line_text for lines in outlines for row in lines.collect()] == ["21\tcut"]
+
+
+def test_dropped_lines_have_the_same_numbers_in_whole_and_in_divided_files(spark, tmp_path, many_tasks):
+    # After an empty line, two equal lines are cut short on purpose.
+    text = vcf_of(*(f"{pos} ." for pos in range(1, 61))) + "\n" + "21\tcut\n" * 2
+    (tmp_path / "divided.vcf").write_text(text)
+    (tmp_path / "whole.vcf.gz").write_bytes(gzip.compress(text.encode()))
+    (tmp_path / "empty.vcf").touch()
+    dropped = sorted(vcf.read_vcf(spark, tmp_path).dropped().collect())
+    names = ("divided.vcf", "whole.vcf")
+    assert dropped == [(name, no, "field_count", "21\tcut") for name in names for no in (63, 64)]
